@@ -22,6 +22,7 @@ from gleanery.tables import CAPTURE_ORDER
 
 # Wanting more than this share of a large crawl, it is cheaper to read every page where it lies.
 _READ_ALL_SHARE = 0.125
+_PAGES_PER_CORE = 1000
 
 
 def loaded(captures: DataFrame, *columns: str | Column) -> DataFrame:
@@ -97,16 +98,11 @@ class Crawl:
         scan, and a larger one by a join. A batch that needs much of the crawl has all pages read
         once, without a shuffle, and shares them between listings, items and records.
         """
-        n_wanted = row_bound(wanted)
-        is_small = n_wanted <= limits.broadcast_rows(wanted.sparkSession)
-        if not is_small and n_wanted > _READ_ALL_SHARE * row_bound(self.captures):
+        is_large = row_bound(wanted) > limits.broadcast_rows(wanted.sparkSession)
+        if is_large and row_bound(wanted) > _READ_ALL_SHARE * self._n_captures:
             pages = self._all_pages
         else:
-            kept = kept_captures(narrow(self.captures, "url", wanted, column), "address", "html")
-            if not is_small:
-                urls = wanted.selectExpr(f"{column} AS url").distinct()
-                kept = kept.join(urls.hint("merge"), "url", "left_semi")
-            pages = extract(kept.select("url", "address", "html"), fields, self.profile)
+            pages = extract(self._picked(wanted, column), fields, self.profile)
         return pages.selectExpr(f"url AS {column}", "address", *fields)
 
     def files(self, wanted: DataFrame, column: str) -> DataFrame:
@@ -122,6 +118,22 @@ class Crawl:
         contents = captures.selectExpr("capture_id", "coalesce(body, X'') AS content")
         return contents.dropDuplicates(["capture_id"])
 
+    def _picked(self, wanted: DataFrame, column: str) -> DataFrame:
+        spark, n_wanted = wanted.sparkSession, row_bound(wanted)
+        kept = kept_captures(narrow(self.captures, "url", wanted, column), "address", "html")
+        kept = kept.selectExpr("url", "address", "html")
+        if n_wanted > limits.broadcast_rows(spark):
+            urls = wanted.selectExpr(f"{column} AS url").distinct()
+            return kept.join(urls.hint("merge"), "url", "left_semi")
+        if _PAGES_PER_CORE < n_wanted <= limits.rows_per_task(spark):
+            # Spark sizes tasks by bytes, and would leave so few pages to one or two cores.
+            return kept.repartition(min(n_wanted // _PAGES_PER_CORE + 1, limits.task_count(spark)), "url")
+        return kept
+
+    @cached_property
+    def _n_captures(self) -> int:
+        return self.captures.count()
+
     @cached_property
     def _all_pages(self) -> DataFrame:
         return write_scratch(kept_pages(self.captures, list(FIELDS), self.profile))

@@ -103,8 +103,7 @@ def write_metadata_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WRITE_METADATA_CSV_SQL = f"""
-SELECT DISTINCT {STEM_SQL} AS stem, item_url, row_no,
-       nullif(label, '') AS label, nullif(value, '') AS value, nullif(lang, '') AS lang
+SELECT DISTINCT {STEM_SQL} AS stem, item_url, row_no, label, value, lang
 FROM metadata_rows
 JOIN (SELECT item_url, arg_min(coalesce(identifier, title), item_index) AS identifier
       FROM catalog_rows GROUP BY item_url) USING (item_url)

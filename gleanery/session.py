@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # A stream or a long harvest would otherwise keep every intermediate checkpoint on disk.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every batch runs the same few hundred generated classes; Spark keeps only 100 compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column costs more than planning a small batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
