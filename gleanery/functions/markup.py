@@ -56,6 +56,8 @@ _QUERY_NAME = re.compile(r"&([a-z0-9]+)([;=]?)", _FLAGS)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _ODD_SPACES = re.compile(f"[{WHITE_SPACE}]{{2,}}|[{WHITE_SPACE.replace(' ', '')}]")
 _BREAK = "\0"
+# How many unclosed elements one tag can close at once. Browsers nest no deeper than this either.
+_REACH = 512
 
 
 class Tag(NamedTuple):
@@ -151,7 +153,7 @@ class Matcher:
 
     def _close(self, names, barriers, inside: bool = False) -> bool:
         """Close the innermost open element among ``names``, or only what is open inside it."""
-        for depth in range(len(self._open) - 1, 0, -1):
+        for depth in range(len(self._open) - 1, 0, -1)[:_REACH]:
             name = self._open[depth].tag.name
             if name in names:
                 del self._open[depth + inside :]
@@ -215,7 +217,9 @@ def _walk(element: Element) -> Iterator[Element | str]:
         node = ahead.pop()
         yield node
         if isinstance(node, Element):
-            ahead += [_BREAK, *node[::-1], _BREAK] if node.tag.name in _LINE_BREAKING else node[::-1]
+            ahead += (
+                [_BREAK, *node[::-1], _BREAK] if node.tag.name in _LINE_BREAKING else node[::-1]
+            )
 
 
 def _decoded(text: str) -> str:

@@ -6,27 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.scale.claims import first_come
-from gleanery.scale.joins import hot_keys, lookup
+from gleanery.scale.joins import hot_keys, lookup, narrow
 from gleanery.scale.ordering import numbered
+from gleanery.scale.scratch import materialize
 
 CATALOG_KEYS = ("title", "item_url")
 
 
 def sightings(staged: DataFrame, *columns: str) -> DataFrame:
-    """``sighting_id`` and ``columns`` of each staged sighting, once however often it was delivered."""
+    """``sighting_id`` and ``columns`` of each staged sighting, once however often it arrived."""
     return staged.selectExpr(*dict.fromkeys(["sighting_id", *columns])).distinct()
 
 
 def titled_sightings(staged: DataFrame, *columns: str) -> DataFrame:
-    """Like ``sightings``, with the ``title``, for those that have one. An empty title is a title."""
+    """Like ``sightings``, with the ``title``, for those that have one. An empty one counts."""
     return sightings(staged.where("title IS NOT NULL"), "title", *columns)
 
 
-def drop_known(items: DataFrame, catalog: DataFrame, keys: Sequence[str] = CATALOG_KEYS) -> DataFrame:
+def drop_known(
+    items: DataFrame, catalog: DataFrame, keys: Sequence[str] = CATALOG_KEYS
+) -> DataFrame:
     """The items that share none of ``keys`` with a catalog row."""
-    unknown, hot = items, hot_keys(items, *keys)
+    unknown = items = materialize(items)
+    hot = hot_keys(items, *keys)
     for key in keys:
-        unknown = lookup(unknown, catalog.select(key).distinct(), key, "left_anti", hot)
+        known = narrow(catalog.select(key), key, items).distinct()
+        unknown = lookup(unknown, known, key, "left_anti", hot)
     return unknown.selectExpr(*items.columns)
 
 
@@ -41,6 +46,7 @@ def accepted_places(items: DataFrame, catalog: DataFrame, order: Sequence[str])
 
 def accept_new(items: DataFrame, catalog: DataFrame, order: Sequence[str]) -> DataFrame:
     """The items that the catalog takes, each with the ``item_index`` that continues it."""
+    items = materialize(items)
     accepted = items.join(accepted_places(items, catalog, order), list(order), "left_semi")
     return assign_index(accepted, catalog, order)
 

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery import wording
 from gleanery.functions import sizes, urls
 from gleanery.operators.captures import Crawl
 from gleanery.scale import limits
-from gleanery.scale.joins import hot_keys, is_hot, lookup
+from gleanery.scale.joins import HotKeys, hot_keys, is_hot, lookup, narrow
 from gleanery.scale.scratch import materialize, subset
 from gleanery.tables import FAILED_DOWNLOADS
 
@@ -25,10 +25,9 @@ def choose_attachments(items: DataFrame, *carried: str) -> DataFrame:
     flagged = items.selectExpr(
         "*", "NOT coalesce(exists(primary_links, link -> link IS NOT NULL), false) AS from_fallback"
     )
+    chosen = "array_compact(if(from_fallback, fallback_links, primary_links))"
     links = flagged.selectExpr(
-        *carried,
-        "from_fallback",
-        "posexplode(array_compact(if(from_fallback, fallback_links, primary_links))) AS (position, url)",
+        *carried, "from_fallback", f"posexplode({chosen}) AS (position, url)"
     )
     return links.selectExpr(*carried, "position + 1 AS ordinal", "url", "from_fallback")
 
@@ -42,19 +41,23 @@ def with_storage_path(links: DataFrame) -> DataFrame:
 def plan_downloads(items: DataFrame, documents: DataFrame, *carried: str) -> DataFrame:
     """Each item's chosen links with their ``path``, and whether that is ``already_stored``."""
     links = materialize(with_storage_path(choose_attachments(items, *carried, "stem")))
-    stored = documents.selectExpr("path", "true AS already_stored")
+    stored = narrow(documents.selectExpr("path", "true AS already_stored"), "path", links)
     planned = lookup(links, stored, "path")
     return planned.selectExpr(*links.columns, "already_stored IS TRUE AS already_stored")
 
 
-def settle_downloads(planned: DataFrame, crawl: Crawl, order: Sequence[str]) -> DataFrame:
-    """Add each planned link's answer and its ``outcome``: ``downloaded``, ``existing`` or ``failed``.
+def settle_downloads(
+    planned: DataFrame, crawl: Crawl, order: Sequence[str], measured: bool = True
+) -> DataFrame:
+    """Add each link's answer and ``outcome``: ``downloaded``, ``existing`` or ``failed``.
 
     Items can share a path. It goes to the first in ``order`` whose link answers 200; those before
     it have failed, and those after it find the document there whatever their own link would say.
+    A job that goes on to store the documents learns their ``n_bytes`` then, and needs none
+    ``measured`` here.
     """
     planned = materialize(planned)
-    answers = crawl.files(subset(planned, "NOT already_stored"), "url")
+    answers = crawl.files(subset(planned, "NOT already_stored"), "url", measured)
     answered = materialize(lookup(planned, answers, "url"))
     turn = f"struct({', '.join(order)})"
     can_download = answered.where("NOT already_stored AND http_status = 200")
@@ -74,7 +77,9 @@ def with_attachments(items: DataFrame, outcomes: DataFrame, item_key: str) -> Da
     message = F.when(F.col("outcome") == "existing", wording.ALREADY_STORED).otherwise(
         sizes.download_status("n_bytes", "content_length")
     )
-    present = F.struct("ordinal", "path", urls.extension("url").alias("ext"), "url", message.alias("status"))
+    present = F.struct(
+        "ordinal", "path", urls.extension("url").alias("ext"), "url", message.alias("status")
+    )
     failure = F.expr(
         f"struct(ordinal, '{wording.FAILED_PATH}' AS path, '' AS ext, '' AS url,"
         f" '{wording.DOWNLOAD_FAILED}' AS status)"
@@ -92,19 +97,28 @@ def failed_downloads(outcomes: DataFrame) -> DataFrame:
 
 
 def new_documents(outcomes: DataFrame, crawl: Crawl) -> DataFrame:
-    """A document for each link that was downloaded.
+    """A document, with its ``n_bytes``, for each link that was downloaded.
 
-    Contents cross one shuffle, and are never broadcast however well they compress. A file that
-    many items link to, such as a licence, is copied out by many tasks.
+    Contents cross one shuffle, and are never broadcast however well they compress. The few files
+    that very many items link to, such as a licence, are joined apart and copied out by many tasks.
     """
     downloads = subset(outcomes, "outcome = 'downloaded'")
+    targets, bodies = (
+        downloads.selectExpr("capture_id", "path", "item_url"), crawl.bodies(downloads)
+    )
+
+    def copies(which: Column, hot: HotKeys) -> DataFrame:
+        return lookup(
+            targets.where(which), bodies.where(which).hint("merge"), "capture_id", "inner", hot
+        )
+
     per_task = max(limits.rows_per_task(outcomes.sparkSession) // _DOCUMENT_WEIGHT, 1)
-    hot = hot_keys(downloads, "capture_id", per_task=per_task)
-    bodies = crawl.bodies(downloads)
-    targets = downloads.select("capture_id", "path", "item_url")
-    is_shared = is_hot("capture_id", hot)
-    documents = targets.where(~is_shared).join(bodies.hint("merge"), "capture_id")
-    if hot:
-        shared = bodies.where(is_shared).hint("merge")
-        documents = documents.unionByName(lookup(targets.where(is_shared), shared, "capture_id", "inner", hot))
-    return documents.withColumn("stored_at", F.current_timestamp())
+    if hot := hot_keys(downloads, "capture_id", per_task=per_task):
+        shared = targets.where(is_hot("capture_id", hot)).select("capture_id").distinct().collect()
+        is_shared = F.col("capture_id").isin([row.capture_id for row in shared])
+        documents = copies(~is_shared, {}).unionByName(copies(is_shared, hot))
+    else:
+        documents = copies(F.lit(True), {})
+    return documents.withColumns(
+        {"stored_at": F.current_timestamp(), "n_bytes": sizes.byte_length("content")}
+    )

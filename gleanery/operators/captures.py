@@ -7,12 +7,13 @@ its HTTP status, and its *address* is where that capture ended after redirects.
 from collections.abc import Sequence
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.page_fields import FIELDS
 from gleanery.functions.sizes import byte_length, download_status
-from gleanery.operators.extraction import extract
+from gleanery.operators.extraction import extract, promising_html
 from gleanery.profiles import REPOSITORY, Profile
 from gleanery.scale import limits
 from gleanery.scale.joins import narrow
@@ -22,12 +23,15 @@ from gleanery.tables import CAPTURE_ORDER
 
 # Wanting more than this share of a large crawl, it is cheaper to read every page where it lies.
 _READ_ALL_SHARE = 0.125
-_PAGES_PER_CORE = 1000
+_PAGES_PER_TASK = 1000
+_MAX_PICKED_FILES = 2000
 
 
 def loaded(captures: DataFrame, *columns: str | Column) -> DataFrame:
-    """The captures that did not fail: ``url``, capture order and ``columns``, such as ``address``."""
-    answered = captures.where("error IS NULL").selectExpr("*", "coalesce(final_url, url) AS address")
+    """The captures that did not fail: ``url``, their order and ``columns`` such as ``address``."""
+    answered = captures.where("error IS NULL").selectExpr(
+        "*", "coalesce(final_url, url) AS address"
+    )
     return answered.select("url", *CAPTURE_ORDER, *columns)
 
 
@@ -41,9 +45,12 @@ def kept_captures(captures: DataFrame, *columns: str | Column) -> DataFrame:
     return first_loaded(loaded(captures, *columns))
 
 
-def kept_pages(captures: DataFrame, fields: Sequence[str], profile: Profile = REPOSITORY) -> DataFrame:
+def kept_pages(
+    captures: DataFrame, fields: Sequence[str], profile: Profile = REPOSITORY
+) -> DataFrame:
     """The fields of every kept capture, extracted on the scan so that no HTML is shuffled."""
-    return first_loaded(extract(limits.spread(loaded(captures, "address", "html")), fields, profile))
+    pages = loaded(captures, "address", promising_html(fields, profile).alias("html"))
+    return first_loaded(extract(limits.spread(pages), fields, profile))
 
 
 def downloaded_files(captures: DataFrame) -> DataFrame:
@@ -65,7 +72,7 @@ def download_sizes(captures: DataFrame) -> DataFrame:
 
 
 def pending(wanted: DataFrame, captures: DataFrame) -> DataFrame:
-    """The distinct rows of ``wanted`` whose ``url`` has no kept capture, with its failures so far."""
+    """The distinct rows of ``wanted`` whose ``url`` has no kept capture, with its failures."""
     attempts = (
         captures.select("url", *CAPTURE_ORDER, "error")
         .distinct()
@@ -102,38 +109,68 @@ class Crawl:
         if is_large and row_bound(wanted) > _READ_ALL_SHARE * self._n_captures:
             pages = self._all_pages
         else:
-            pages = extract(self._picked(wanted, column), fields, self.profile)
+            pages = extract(self._picked_pages(wanted, column), fields, self.profile)
         return pages.selectExpr(f"url AS {column}", "address", *fields)
 
-    def files(self, wanted: DataFrame, column: str) -> DataFrame:
-        """``capture_id``, ``http_status``, ``content_length`` and ``n_bytes`` of the wanted files."""
-        captures = narrow(self.captures, "url", wanted, column)
-        n_bytes = byte_length("body").alias("n_bytes")
-        kept = kept_captures(captures, "http_status", "content_length", n_bytes)
+    def files(self, wanted: DataFrame, column: str, measured: bool) -> DataFrame:
+        """``capture_id``, ``http_status`` and ``content_length`` of the wanted files.
+
+        If ``measured``, their ``n_bytes`` too, for which the contents have to be read.
+        """
+        sizes = [byte_length("body").alias("n_bytes")] if measured else []
+        kept = kept_captures(
+            self._near("url", wanted, column), "http_status", "content_length", *sizes
+        )
         return kept.drop("fetched_at").withColumnRenamed("url", column)
 
     def bodies(self, wanted: DataFrame) -> DataFrame:
         """The ``content`` of each wanted ``capture_id``, once."""
-        captures = narrow(self.captures.where("error IS NULL"), "capture_id", wanted)
+        captures = self._near("capture_id", wanted, "capture_id").where("http_status = 200")
         contents = captures.selectExpr("capture_id", "coalesce(body, X'') AS content")
         return contents.dropDuplicates(["capture_id"])
 
-    def _picked(self, wanted: DataFrame, column: str) -> DataFrame:
+    def _near(self, key: str, wanted: DataFrame, column: str) -> DataFrame:
+        """The captures that may be wanted.
+
+        Those of a small batch lie in a few recent files of a long crawl. The key column tells
+        which, and then the contents of the other files are not read at all.
+        """
+        captures, spark = self.captures, wanted.sparkSession
+        is_small = row_bound(wanted) <= limits.broadcast_rows(spark)
+        if is_small and self._n_files > limits.task_count(spark):
+            file = F.col("_metadata.file_path")
+            holding = narrow(captures.select(key, file), key, wanted, column).drop(key).distinct()
+            paths = [row.file_path for row in holding.take(_MAX_PICKED_FILES + 1)]
+            if len(paths) <= _MAX_PICKED_FILES:
+                captures = captures.where(file.isin(paths))
+        return narrow(captures, key, wanted, column)
+
+    def _picked_pages(self, wanted: DataFrame, column: str) -> DataFrame:
         spark, n_wanted = wanted.sparkSession, row_bound(wanted)
-        kept = kept_captures(narrow(self.captures, "url", wanted, column), "address", "html")
+        kept = kept_captures(self._near("url", wanted, column), "address", "html")
         kept = kept.selectExpr("url", "address", "html")
         if n_wanted > limits.broadcast_rows(spark):
             urls = wanted.selectExpr(f"{column} AS url").distinct()
             return kept.join(urls.hint("merge"), "url", "left_semi")
-        if _PAGES_PER_CORE < n_wanted <= limits.rows_per_task(spark):
+        if _PAGES_PER_TASK < n_wanted <= limits.rows_per_task(spark):
             # Spark sizes tasks by bytes, and would leave so few pages to one or two cores.
-            return kept.repartition(min(n_wanted // _PAGES_PER_CORE + 1, limits.task_count(spark)), "url")
+            n_tasks = min(n_wanted // _PAGES_PER_TASK + 1, limits.task_count(spark))
+            return kept.repartition(n_tasks, "url")
         return kept
 
+    @cached_property
+    def _all_pages(self) -> DataFrame:
+        return write_scratch(kept_pages(self.captures, list(FIELDS), self.profile))
+
     @cached_property
     def _n_captures(self) -> int:
         return self.captures.count()
 
     @cached_property
-    def _all_pages(self) -> DataFrame:
-        return write_scratch(kept_pages(self.captures, list(FIELDS), self.profile))
+    def _n_files(self) -> int:
+        """0 unless the captures come straight from files that a filter can skip."""
+        try:
+            self.captures.metadataColumn("_metadata")
+        except AnalysisException:
+            return 0
+        return len(self.captures.inputFiles())

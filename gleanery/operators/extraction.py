@@ -1,9 +1,11 @@
 """Turn a column of HTML into columns of fields, reading each page once."""
 
+import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -31,6 +33,14 @@ def match_selectors(pages: DataFrame, profile: Profile = REPOSITORY) -> DataFram
     return _read_pages(pages, dict.fromkeys(FIELDS, Field(FLAG, lambda *_: True)), profile)
 
 
+def promising_html(fields: Sequence[str], profile: Profile) -> Column:
+    """The ``html`` column, but null where a substring search shows that no selector can match."""
+    classes = [re.findall(r"\.([A-Za-z0-9-]+)", getattr(profile, field)) for field in fields]
+    # A class name could also be spelled with numeric entities.
+    signs = ["&#", *[max(names, key=len, default="") for names in classes]]
+    return F.when(F.expr(" OR ".join(f"contains(html, '{sign}')" for sign in signs)), F.col("html"))
+
+
 def _read_pages(pages: DataFrame, fields: dict[str, Field], profile: Profile) -> DataFrame:
     carried = [column for column in pages.schema if column.name != "html"]
     added = [T.StructField(name, field.kind) for name, field in fields.items()]
@@ -39,11 +49,12 @@ def _read_pages(pages: DataFrame, fields: dict[str, Field], profile: Profile) ->
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher({name: getattr(profile, name) for name in fields})
         for batch in batches:
-            values: dict[str, list] = {name: [] for name in fields}
-            for html, address in zip(batch["html"], batch["address"].to_pylist()):
-                text = str(html.as_buffer(), "utf-8", "replace") if html.is_valid else ""
-                for name, found in matcher.match(text).items():
-                    values[name].append(fields[name].read(found, address, profile) if found else None)
+            values: dict[str, list] = {name: [None] * len(batch) for name in fields}
+            for row, (html, address) in enumerate(zip(batch["html"], batch["address"].to_pylist())):
+                if html.is_valid:
+                    matches = matcher.match(str(html.as_buffer(), "utf-8", "replace"))
+                    for name in filter(matches.get, fields):
+                        values[name][row] = fields[name].read(matches[name], address, profile)
             result = batch.drop_columns("html")
             for name, column in values.items():
                 result = result.append_column(name, pa.array(column, arrow_types[name]))

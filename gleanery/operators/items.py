@@ -28,7 +28,9 @@ def item_links(listings: DataFrame) -> DataFrame:
     )
 
 
-def join_item_pages(links: DataFrame, crawl: Crawl, fields: Sequence[str] = ITEM_FIELDS) -> DataFrame:
+def join_item_pages(
+    links: DataFrame, crawl: Crawl, fields: Sequence[str] = ITEM_FIELDS
+) -> DataFrame:
     """Add ``item_url``, ``state``, the ``title`` and other ``fields`` of each link's page.
 
     The state is ``no_page``, ``no_title`` or ``ok``. Only an item that is ``ok`` has fields.
@@ -44,7 +46,9 @@ def join_item_pages(links: DataFrame, crawl: Crawl, fields: Sequence[str] = ITEM
     )
 
 
-def follow_listings(frontier: DataFrame, crawl: Crawl, fields: Sequence[str] = ITEM_FIELDS) -> DataFrame:
+def follow_listings(
+    frontier: DataFrame, crawl: Crawl, fields: Sequence[str] = ITEM_FIELDS
+) -> DataFrame:
     """Every item link on the pages of ``frontier``, joined to its own page."""
     return join_item_pages(item_links(join_listing_pages(frontier, crawl)), crawl, fields)
 
@@ -54,7 +58,9 @@ def readable(items: DataFrame) -> DataFrame:
     return subset(items, "state = 'ok'")
 
 
-def join_record_pages(items: DataFrame, crawl: Crawl, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+def join_record_pages(
+    items: DataFrame, crawl: Crawl, fields: Sequence[str] = RECORD_FIELDS
+) -> DataFrame:
     """Add ``has_record`` and the ``fields`` of each item's record page. Items without one stay."""
     items = materialize(items)
     records = crawl.pages(items, "record_url", fields)

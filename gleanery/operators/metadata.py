@@ -23,7 +23,7 @@ CATALOG_LABELS = {
 
 
 def explode_records(pages: DataFrame, *carried: str) -> DataFrame:
-    """One row per entry of ``record_rows``: ``row_no``, ``cells``, ``label``, ``value``, ``own_text``."""
+    """One row per entry of ``record_rows``, with its ``row_no`` and the entry's fields."""
     rows = pages.selectExpr(*carried, "posexplode(record_rows) AS (position, entry)")
     return rows.selectExpr(*carried, "position + 1 AS row_no", "entry.*")
 
@@ -31,17 +31,21 @@ def explode_records(pages: DataFrame, *carried: str) -> DataFrame:
 def pivot_metadata(rows: DataFrame, labels: Mapping[str, str] = CATALOG_LABELS) -> DataFrame:
     """One row per ``item_url``, with the first value of each label under the name given to it."""
     is_wanted = F.col("label").isin(*labels.values())
-    values = rows.select("item_url", "row_no", "label", F.when(is_wanted, F.col("value")).alias("value"))
+    values = rows.select(
+        "item_url", "row_no", "label", F.when(is_wanted, F.col("value")).alias("value")
+    )
 
     def first_value(label: str) -> Column:
         is_candidate = (F.col("label") == label) & F.col("value").isNotNull()
         return F.min_by("value", F.when(is_candidate, F.col("row_no")))
 
-    return values.groupBy("item_url").agg(*[first_value(label).alias(name) for name, label in labels.items()])
+    return values.groupBy("item_url").agg(
+        *[first_value(label).alias(name) for name, label in labels.items()]
+    )
 
 
 def with_saved_fields(items: DataFrame, metadata_rows: DataFrame) -> DataFrame:
-    """Add ``record``, the catalog's fields from saved rows; null for an item without a record link."""
+    """Add ``record``, the catalog's fields from saved rows; null without a record link."""
     wanted = metadata_rows.where(F.col("label").isin(*CATALOG_LABELS.values()))
     records = pivot_metadata(wanted).select("item_url", F.struct(*CATALOG_LABELS).alias("record"))
     joined = lookup(items, records, "item_url")
@@ -79,6 +83,6 @@ def identify(items: DataFrame) -> DataFrame:
 
 
 def cataloged_identifiers(catalog: DataFrame) -> DataFrame:
-    """``item_url``, ``identifier`` and ``stem`` of catalog rows; old rows without one use the title."""
+    """``item_url``, ``identifier`` and ``stem`` of catalog rows; the title may stand in."""
     named = catalog.selectExpr("item_url", "coalesce(identifier, title) AS identifier")
     return named.withColumn("stem", text.stem("identifier"))

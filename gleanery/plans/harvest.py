@@ -1,15 +1,13 @@
 """The harvest: from listing pages to new catalog rows, record texts, documents and rejects."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
-from gleanery.operators import attachments, items, metadata, rejects
+from gleanery.operators import attachments, items, metadata, records, rejects
 from gleanery.operators.admission import accept_new
 from gleanery.operators.captures import Crawl
 from gleanery.operators.frontier import resumed_frontier
-from gleanery.operators.records import new_record_texts
 from gleanery.profiles import REPOSITORY, Profile
+from gleanery.scale.joins import narrow
 from gleanery.scale.scratch import materialize, row_bound
 from gleanery.sources.inputs import BadInputError, read_table
 from gleanery.sources.store import Store
@@ -17,11 +15,13 @@ from gleanery.tables import (
     CAPTURES,
     CATALOG,
     CRAWL_ORDER,
+    DISPLACED_RECORDS,
     DOCUMENTS,
     FAILED_DOWNLOADS,
     LISTING_SOURCES,
     RECORD_TEXTS,
     REJECTS,
+    SIZED_DOCUMENTS,
     Table,
 )
 
@@ -66,7 +66,9 @@ def checked_catalog(store: Store) -> DataFrame:
     return catalog
 
 
-def harvest_listings(listings: DataFrame, crawl: Crawl, store: Store, label: str | None = None) -> int:
+def harvest_listings(
+    listings: DataFrame, crawl: Crawl, store: Store, label: str | None = None
+) -> int:
     """Harvest the items of some listing pages as one batch, and count the publications added.
 
     Items are checked against the catalog as soon as their title is known, so that records and
@@ -76,33 +78,63 @@ def harvest_listings(listings: DataFrame, crawl: Crawl, store: Store, label: str
     listings = materialize(listings)
     linked = materialize(items.join_item_pages(items.item_links(listings), crawl))
     accepted = accept_new(items.readable(linked), catalog, CRAWL_ORDER)
-
-    parts: dict[Table, DataFrame] = {}
-    set_aside = [rejects.listing_rejects(listings), rejects.item_rejects(linked)]
-    if row_bound(accepted):
-        recorded = metadata.with_page_fields(items.join_record_pages(accepted, crawl))
-        publications = materialize(metadata.identify(recorded))
-        parts = publication_tables(publications, crawl, store)
-        parts[RECORD_TEXTS] = new_record_texts(publications, store.read(RECORD_TEXTS))
-        set_aside += [rejects.record_rejects(publications), rejects.stem_rejects(publications, catalog)]
-
-    # A resumed run reads some pages again, and must not report their faults again.
-    faults = reduce(DataFrame.unionByName, set_aside)
-    new_faults = faults.join(store.read(REJECTS), REJECTS.columns, "left_anti")
-    if parts or not new_faults.isEmpty():
-        parts[REJECTS] = new_faults.hint("rebalance")
-    if parts or label:
-        store.commit(parts, label)
+    faults = rejects.listing_rejects(listings).union(rejects.item_rejects(linked))
+    if not row_bound(accepted):
+        faults = materialize(_unreported(faults, listings, store))
+        if row_bound(faults) or label:
+            store.commit({REJECTS: faults} if row_bound(faults) else {}, label)
+        return 0
+
+    recorded = metadata.with_page_fields(items.join_record_pages(accepted, crawl))
+    publications = materialize(metadata.identify(recorded))
+    faults = faults.union(rejects.record_rejects(publications))
+    faults = faults.union(rejects.stem_rejects(publications, catalog))
+    outcomes = settle_attachments(publications, crawl, store)
+    written = store.write_all(
+        {
+            **download_tables(outcomes, crawl),
+            RECORD_TEXTS: records.new_record_texts(publications, store.read(RECORD_TEXTS)),
+            REJECTS: _unreported(faults, listings, store),
+        }
+    )
+    documents, texts = (
+        store.read_unpublished(table, written) for table in (SIZED_DOCUMENTS, RECORD_TEXTS)
+    )
+    written |= store.write_all(
+        {
+            DISPLACED_RECORDS: records.displaced_records(publications, texts),
+            CATALOG: catalog_rows(publications, outcomes, documents),
+        }
+    )
+    store.publish(written, label)
     return row_bound(accepted)
 
 
-def publication_tables(publications: DataFrame, crawl: Crawl, store: Store) -> dict[Table, DataFrame]:
-    """Settle the downloads of numbered, identified items, and give what they add to ``store``."""
-    planned = attachments.plan_downloads(publications, store.read(DOCUMENTS), "item_index", "item_url")
-    outcomes = materialize(attachments.settle_downloads(planned, crawl, ["item_index"]))
-    rows = attachments.with_attachments(items.with_joined_names(publications), outcomes, "item_index")
+def settle_attachments(publications: DataFrame, crawl: Crawl, store: Store) -> DataFrame:
+    """The outcome of each file link of numbered, identified items, without reading any file."""
+    planned = attachments.plan_downloads(
+        publications, store.read(DOCUMENTS), "item_index", "item_url"
+    )
+    return materialize(attachments.settle_downloads(planned, crawl, ["item_index"], measured=False))
+
+
+def download_tables(outcomes: DataFrame, crawl: Crawl) -> dict[Table, DataFrame]:
+    """The documents to store for ``outcomes``, and the failures to keep beside them."""
     return {
-        DOCUMENTS: attachments.new_documents(outcomes, crawl),
+        SIZED_DOCUMENTS: attachments.new_documents(outcomes, crawl),
         FAILED_DOWNLOADS: attachments.failed_downloads(outcomes),
-        CATALOG: rows,
     }
+
+
+def catalog_rows(publications: DataFrame, outcomes: DataFrame, documents: DataFrame) -> DataFrame:
+    """The finished rows. Sizes come from the written ``documents``, so contents are read once."""
+    sized = outcomes.join(
+        documents.select("item_url", "path", "n_bytes"), ["item_url", "path"], "left"
+    )
+    return attachments.with_attachments(items.with_joined_names(publications), sized, "item_index")
+
+
+def _unreported(faults: DataFrame, listings: DataFrame, store: Store) -> DataFrame:
+    """A resumed run reads some pages again, and must not report their faults again."""
+    reported = narrow(store.read(REJECTS), "source_id", listings)
+    return faults.join(reported, REJECTS.columns, "left_anti").hint("rebalance")

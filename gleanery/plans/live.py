@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from gleanery.operators.captures import Crawl, loaded
 from gleanery.plans.restart import Retry, harvest_in_saves
 from gleanery.profiles import REPOSITORY, Profile
+from gleanery.scale.joins import narrow
 from gleanery.scale.scratch import materialize, row_bound
 from gleanery.sources.fetch import Pace, fetch_urls
 from gleanery.sources.store import Store
@@ -20,21 +21,26 @@ URL_RETRY = Retry(attempts=3)
 class LiveCrawl(Crawl):
     """A crawl that fetches what it is asked for and has not loaded yet, keeping it in ``log``."""
 
-    def __init__(self, log: Store, transport: Transport, pace: Pace, retry: Retry, profile: Profile):
+    def __init__(
+        self, log: Store, transport: Transport, pace: Pace, retry: Retry, profile: Profile
+    ):
         super().__init__(log.read(CAPTURES), profile)
         self._log, self._transport, self._pace, self._retry = log, transport, pace, retry
 
     def pages(self, wanted: DataFrame, column: str, fields: Sequence[str]) -> DataFrame:
         return self._fetched(wanted, column, as_files=False).pages(wanted, column, fields)
 
-    def files(self, wanted: DataFrame, column: str) -> DataFrame:
-        return self._fetched(wanted, column, as_files=True).files(wanted, column)
+    def files(self, wanted: DataFrame, column: str, measured: bool) -> DataFrame:
+        return self._fetched(wanted, column, as_files=True).files(wanted, column, measured)
+
+    def bodies(self, wanted: DataFrame) -> DataFrame:
+        return Crawl(self.captures).bodies(wanted)
 
     def _fetched(self, wanted: DataFrame, column: str, as_files: bool) -> Crawl:
         """Failed URLs are tried again together after a wait, which lets an outage pass."""
         pending = wanted.selectExpr(f"{column} AS url").where("url IS NOT NULL").distinct()
         for attempt in range(1, self._retry.attempts + 1):
-            done = loaded(self.captures).select("url").distinct()
+            done = narrow(loaded(self.captures).select("url"), "url", wanted, column).distinct()
             pending = materialize(pending.join(done, "url", "left_anti"))
             if not row_bound(pending):
                 break
@@ -66,6 +72,8 @@ def harvest_live(
 
     def start() -> None:
         log = Store(store.spark, f"{store.root}/crawls/{run}")
-        harvest_in_saves(sources, LiveCrawl(log, transport, pace, url_retry, profile), store, run, saves)
+        harvest_in_saves(
+            sources, LiveCrawl(log, transport, pace, url_retry, profile), store, run, saves
+        )
 
     run_retry.run(start)

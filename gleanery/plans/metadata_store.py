@@ -48,7 +48,9 @@ def load_record_files(files: DataFrame, store: Store) -> None:
     store.commit(
         {
             RECORD_CELLS: records.file_rows(new_files),
-            MALFORMED_FILES: faults.join(store.read(MALFORMED_FILES), ["path", "reason"], "left_anti"),
+            MALFORMED_FILES: faults.join(
+                store.read(MALFORMED_FILES), ["path", "reason"], "left_anti"
+            ),
         }
     )
 
@@ -59,6 +61,16 @@ def export_record_rows(metadata_rows: DataFrame, catalog: DataFrame, path: str)
     This is the bulk alternative to a file per record. A line holds ``RECORD_LINES``' columns, and
     the lines are in order of stem, item and row.
     """
-    stems = cataloged_identifiers(first_per_key(catalog.select("item_url", "item_index", "identifier", "title"), "item_url", ["item_index"]))
-    lines = lookup(metadata_rows.distinct(), stems, "item_url", "inner", hot_keys(metadata_rows, "item_url"))
-    write_csv(lines.select(*RECORD_LINES.columns).orderBy("stem", "item_url", "row_no"), path, sep="|")
+    stems = cataloged_identifiers(
+        first_per_key(
+            catalog.select("item_url", "item_index", "identifier", "title"),
+            "item_url",
+            ["item_index"],
+        )
+    )
+    lines = lookup(
+        metadata_rows.distinct(), stems, "item_url", "inner", hot_keys(metadata_rows, "item_url")
+    )
+    write_csv(
+        lines.select(*RECORD_LINES.columns).orderBy("stem", "item_url", "row_no"), path, sep="|"
+    )

@@ -1,9 +1,9 @@
 """A long harvest that saves as it goes, and after a stop goes on from its last save."""
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from time import sleep
 from typing import TypeVar
 
 from pyspark.errors import AnalysisException
@@ -39,7 +39,7 @@ class Retry:
                 raise
             except Exception as failure:
                 _log.warning("Attempt %d of %d failed: %s", attempt, self.attempts, failure)
-                time.sleep(self.wait)
+                sleep(self.wait)
         return job()
 
 

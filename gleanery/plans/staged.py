@@ -7,33 +7,56 @@ from gleanery.functions import text
 from gleanery.operators import attachments, metadata
 from gleanery.operators.admission import accept_new, titled_sightings
 from gleanery.operators.captures import Crawl
-from gleanery.plans.harvest import checked_catalog, publication_tables
+from gleanery.plans.harvest import (
+    catalog_rows,
+    checked_catalog,
+    download_tables,
+    settle_attachments,
+)
 from gleanery.scale.scratch import materialize, row_bound
 from gleanery.sources.store import Store
-from gleanery.tables import DOCUMENTS, FAILED_DOWNLOADS, SIGHTING_ORDER, STAGED_ITEMS
+from gleanery.tables import (
+    CATALOG,
+    DOCUMENTS,
+    FAILED_DOWNLOADS,
+    SIGHTING_ORDER,
+    SIZED_DOCUMENTS,
+    STAGED_ITEMS,
+)
 
 
 def append_staged(staged: DataFrame, metadata_rows: DataFrame, crawl: Crawl, store: Store) -> int:
-    """Add the new publications among ``staged`` with their documents as one batch, and count them."""
-    sightings = materialize(titled_sightings(staged, *STAGED_ITEMS.columns))
+    """Add the new publications among ``staged``, with their documents, and count them."""
+    sightings = titled_sightings(staged, *STAGED_ITEMS.columns)
     accepted = accept_new(sightings, checked_catalog(store), SIGHTING_ORDER)
-    if row_bound(accepted):
-        identified = metadata.identify(metadata.with_saved_fields(accepted, metadata_rows))
-        publications = identified.withColumns(
-            {"abstract": text.unless_blank("abstract"), "uri": F.expr("nullif(uri, '')")}
-        )
-        store.commit(publication_tables(materialize(publications), crawl, store))
+    if not row_bound(accepted):
+        return 0
+    identified = metadata.identify(metadata.with_saved_fields(accepted, metadata_rows))
+    blanks_as_null = {"abstract": text.unless_blank("abstract"), "uri": F.expr("nullif(uri, '')")}
+    publications = materialize(identified.withColumns(blanks_as_null))
+    outcomes = settle_attachments(publications, crawl, store)
+    written = store.write_all(download_tables(outcomes, crawl))
+    rows = catalog_rows(publications, outcomes, store.read_unpublished(SIZED_DOCUMENTS, written))
+    store.publish(written | store.write_all({CATALOG: rows}))
     return row_bound(accepted)
 
 
-def download_staged(sightings: DataFrame, crawl: Crawl, store: Store, keep_documents: bool = True) -> DataFrame:
+def download_staged(
+    sightings: DataFrame, crawl: Crawl, store: Store, keep_documents: bool = True
+) -> DataFrame:
     """Settle the links of identified sightings, cataloged or not, and give each link's outcome.
 
     The failures are committed to ``store``, and with ``keep_documents`` so are the downloads.
     """
-    planned = attachments.plan_downloads(sightings, store.read(DOCUMENTS), "item_url", *SIGHTING_ORDER)
+    planned = attachments.plan_downloads(
+        sightings, store.read(DOCUMENTS), "item_url", *SIGHTING_ORDER
+    )
     outcomes = materialize(attachments.settle_downloads(planned, crawl, SIGHTING_ORDER))
-    parts = {FAILED_DOWNLOADS: attachments.failed_downloads(outcomes).subtract(store.read(FAILED_DOWNLOADS))}
+    parts = {
+        FAILED_DOWNLOADS: attachments.failed_downloads(outcomes).subtract(
+            store.read(FAILED_DOWNLOADS)
+        )
+    }
     if keep_documents:
         parts[DOCUMENTS] = attachments.new_documents(outcomes, crawl)
     store.commit(parts)

@@ -8,9 +8,9 @@ from gleanery.queries.common import (
     WHITE_SPACE_SQL,
     fresh_store,
     identified_sightings,
+    load,
 )
 from gleanery.reports import catalog, collisions, subject_areas, title_similarity
-from gleanery.sources.inputs import load
 from gleanery.tables import CATALOG, METADATA_ROWS, STAGED_ITEMS
 
 
@@ -42,8 +42,8 @@ FIELD_COMPLETENESS_SQL = f"""
 SELECT source_id, field, count(*) - count(value) AS n_absent,
        count(*) FILTER (NOT regexp_matches(value, '[^{WHITE_SPACE_SQL}]')) AS n_blank,
        count(value) - n_blank AS n_filled, n_filled / count(*) AS filled_share
-FROM catalog_rows UNPIVOT INCLUDE NULLS (
-    value FOR field IN (identifier, authors, abstract, collections, date_issued, uri, metadata_path))
+FROM catalog_rows UNPIVOT INCLUDE NULLS (value FOR field IN (
+    identifier, authors, abstract, collections, date_issued, uri, metadata_path))
 GROUP BY source_id, field
 """
 
@@ -54,13 +54,17 @@ def publications_by_collection_year(spark: SparkSession, data_dir: str) -> DataF
 
 
 PUBLICATIONS_BY_COLLECTION_YEAR_SQL = """
-SELECT collection, issue_year, count(*) AS n_publications, count(*) FILTER (has_document) AS n_with_document,
+SELECT collection, issue_year, count(*) AS n_publications,
+       count(*) FILTER (has_document) AS n_with_document,
        if(issue_year IS NULL, NULL,
-          sum(count(*)) OVER (PARTITION BY collection ORDER BY issue_year NULLS LAST))::BIGINT AS running_total
+          sum(count(*)) OVER (PARTITION BY collection ORDER BY issue_year NULLS LAST)
+       )::BIGINT AS running_total
 FROM (SELECT *, unnest(if(len(pieces) > 0, pieces, ['No disponible'])) AS collection
-      FROM (SELECT list_distinct([piece FOR piece IN split(collections, ', ') IF piece != '']) AS pieces,
+      FROM (SELECT list_distinct([piece FOR piece IN split(collections, ', ') IF piece != ''])
+                       AS pieces,
                    try_cast(regexp_extract(date_issued, '[0-9]{4}') AS INT) AS issue_year,
-                   len([entry FOR entry IN attachments IF entry.path LIKE 'doc/%']) > 0 AS has_document
+                   len([entry FOR entry IN attachments IF entry.path LIKE 'doc/%']) > 0
+                       AS has_document
             FROM catalog_rows))
 GROUP BY collection, issue_year
 """
@@ -74,18 +78,24 @@ def search_catalog(
     last_year: int = 2023,
 ) -> DataFrame:
     """A bibliography: the publications of some years that have all the search words."""
-    return catalog.search_catalog(load(spark, data_dir, CATALOG), search_text, first_year, last_year)
+    return catalog.search_catalog(
+        load(spark, data_dir, CATALOG), search_text, first_year, last_year
+    )
 
 
 def title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles that different items share."""
-    return collisions.title_collisions(load(spark, data_dir, STAGED_ITEMS), load(spark, data_dir, CATALOG))
+    return collisions.title_collisions(
+        load(spark, data_dir, STAGED_ITEMS), load(spark, data_dir, CATALOG)
+    )
 
 
 TITLE_COLLISIONS_SQL = f"""
 SELECT title, count(DISTINCT item_url) AS n_urls, count(DISTINCT source_id) AS n_sources,
-       count(DISTINCT item_url) FILTER (item_url NOT IN (SELECT item_url FROM catalog_rows)) AS n_uncataloged,
-       count(DISTINCT abstract) FILTER (regexp_matches(abstract, '[^{WHITE_SPACE_SQL}]')) AS n_abstracts,
+       count(DISTINCT item_url) FILTER (item_url NOT IN (SELECT item_url FROM catalog_rows))
+           AS n_uncataloged,
+       count(DISTINCT abstract) FILTER (regexp_matches(abstract, '[^{WHITE_SPACE_SQL}]'))
+           AS n_abstracts,
        bool_or(cataloged) AS in_catalog
 FROM (SELECT title, item_url, source_id, abstract, false AS cataloged FROM staged_items
       UNION ALL SELECT title, item_url, source_id, abstract, true FROM catalog_rows)
@@ -95,7 +105,9 @@ WHERE title IS NOT NULL GROUP BY title HAVING n_urls > 1
 
 def stem_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file stems that several items claim."""
-    return collisions.stem_collisions(identified_sightings(spark, data_dir), load(spark, data_dir, CATALOG))
+    return collisions.stem_collisions(
+        identified_sightings(spark, data_dir), load(spark, data_dir, CATALOG)
+    )
 
 
 STEM_COLLISIONS_SQL = f"""
@@ -110,7 +122,9 @@ GROUP BY 1 HAVING n_items > 1
 
 def same_work_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item pages that are deposits of one work."""
-    return collisions.same_work_groups(load(spark, data_dir, STAGED_ITEMS), load(spark, data_dir, CATALOG))
+    return collisions.same_work_groups(
+        load(spark, data_dir, STAGED_ITEMS), load(spark, data_dir, CATALOG)
+    )
 
 
 def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,5 +135,7 @@ def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_subject_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """A subject area for every publication, predicted without having learned from it."""
     store = fresh_store(spark)
-    subject_areas.predict_subject_areas(load(spark, data_dir, CATALOG), load(spark, data_dir, METADATA_ROWS), store)
+    subject_areas.predict_subject_areas(
+        load(spark, data_dir, CATALOG), load(spark, data_dir, METADATA_ROWS), store
+    )
     return store.read(subject_areas.AREA_PREDICTIONS)

@@ -1,14 +1,30 @@
 """Inputs, stores and SQL fragments that several queries share."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gleanery.operators import metadata
-from gleanery.operators.admission import titled_sightings
+from gleanery.operators.admission import next_index, titled_sightings
 from gleanery.operators.captures import Crawl
 from gleanery.scale.scratch import fresh_folder, materialize
-from gleanery.sources.inputs import load, table_path
+from gleanery.sources.inputs import read_table
 from gleanery.sources.store import Store
-from gleanery.tables import CAPTURES, METADATA_ROWS, STAGED_ITEMS, Table
+from gleanery.tables import CAPTURES, CATALOG, METADATA_ROWS, METADATA_STORE, STAGED_ITEMS, Table
+
+
+def table_path(data_dir: str, table: Table) -> str:
+    """Where a folder of input tables keeps ``table``."""
+    return f"{data_dir}/{table.name}.parquet"
+
+
+def load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Read ``table`` from a folder of input tables, or from the store if the folder is one."""
+    store = Store(spark, data_dir)
+    if table is METADATA_ROWS and store.folders(METADATA_STORE):
+        return store.read(METADATA_STORE).drop("origin")
+    if store.folders(table):
+        return store.read(table)
+    return read_table(spark, table_path(data_dir, table), table)
 
 
 def load_crawl(spark: SparkSession, data_dir: str) -> Crawl:
@@ -28,10 +44,20 @@ def store_from(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     return store
 
 
+def added_rows(store: Store, data_dir: str) -> DataFrame:
+    """The rows of the store's catalog that come after those of the folder's."""
+    first_added = next_index(load(store.spark, data_dir, CATALOG)).scalar()
+    return store.read(CATALOG).where(F.col("item_index") >= first_added)
+
+
 def identified_sightings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """``columns`` of the titled sightings, with the identifier and stem from their saved records."""
-    titled = titled_sightings(load(spark, data_dir, STAGED_ITEMS), "item_url", "record_url", *columns)
-    return metadata.identify(metadata.with_saved_fields(materialize(titled), load(spark, data_dir, METADATA_ROWS)))
+    """``columns`` of the titled sightings, with the identifier and stem from their records."""
+    titled = titled_sightings(
+        load(spark, data_dir, STAGED_ITEMS), "item_url", "record_url", *columns
+    )
+    return metadata.identify(
+        metadata.with_saved_fields(materialize(titled), load(spark, data_dir, METADATA_ROWS))
+    )
 
 
 WHITE_SPACE_SQL = r"\t-\r\x85\p{Z}"
@@ -43,9 +69,11 @@ QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at, capture_id) = 1
 """
 
 CHOSEN_LINKS_SQL = """
-SELECT sighting_id, generate_subscripts(links, 1)::INT AS ordinal, unnest(links) AS url, from_fallback
+SELECT sighting_id, generate_subscripts(links, 1)::INT AS ordinal, unnest(links) AS url,
+       from_fallback
 FROM (SELECT sighting_id, coalesce(list_count(primary_links), 0) = 0 AS from_fallback,
-             [link FOR link IN if(from_fallback, fallback_links, primary_links) IF link IS NOT NULL] AS links
+             [link FOR link IN if(from_fallback, fallback_links, primary_links)
+              IF link IS NOT NULL] AS links
       FROM (SELECT DISTINCT * FROM staged_items))
 """
 
@@ -63,7 +91,8 @@ FROM metadata_rows GROUP BY item_url
 IDENTIFIED_SIGHTINGS_SQL = f"""
 SELECT *, {STEM_SQL} AS stem
 FROM (SELECT DISTINCT sighting_id, s.item_url, record_url,
-             coalesce(nullif(replace(coalesce(f.identifier, f.isbn, f.uri), '/', '|'), ''), title) AS identifier
+             coalesce(nullif(replace(coalesce(f.identifier, f.isbn, f.uri), '/', '|'), ''), title)
+                 AS identifier
       FROM staged_items s
       LEFT JOIN ({FIRST_VALUES_SQL}) f ON f.item_url = s.item_url AND record_url IS NOT NULL
       WHERE title IS NOT NULL)

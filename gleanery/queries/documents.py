@@ -2,20 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gleanery.queries.common import load
 from gleanery.reports import documents
-from gleanery.sources.inputs import load
 from gleanery.tables import CATALOG, DOCUMENTS
 
 _ATTACHMENTS_SQL = """
 SELECT item_index, source_id, position, entry.*
-FROM (SELECT *, unnest(attachments) AS entry, generate_subscripts(attachments, 1) AS position FROM catalog_rows)
+FROM (SELECT *, unnest(attachments) AS entry, generate_subscripts(attachments, 1) AS position
+      FROM catalog_rows)
 WHERE entry IS NOT NULL
 """
 
 
 def reconcile_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which cataloged documents are missing or empty, and which stored ones were never cataloged."""
-    return documents.reconcile_store(load(spark, data_dir, CATALOG), load(spark, data_dir, DOCUMENTS))
+    """Which cataloged documents are missing or empty, and which stored ones are not cataloged."""
+    return documents.reconcile_store(
+        load(spark, data_dir, CATALOG), load(spark, data_dir, DOCUMENTS)
+    )
 
 
 RECONCILE_STORE_SQL = f"""
@@ -31,7 +34,9 @@ GROUP BY path
 
 def document_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real format of each document, against the extension in the catalog."""
-    return documents.document_type_check(load(spark, data_dir, CATALOG), load(spark, data_dir, DOCUMENTS))
+    return documents.document_type_check(
+        load(spark, data_dir, CATALOG), load(spark, data_dir, DOCUMENTS)
+    )
 
 
 DOCUMENT_TYPE_CHECK_SQL = f"""
@@ -54,7 +59,9 @@ LEFT JOIN (SELECT path, first(ext ORDER BY item_index, position) AS ext
 
 def attachment_format_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's attachments by file extension: their outcomes and the bytes stored."""
-    return documents.attachment_format_summary(load(spark, data_dir, CATALOG), load(spark, data_dir, DOCUMENTS))
+    return documents.attachment_format_summary(
+        load(spark, data_dir, CATALOG), load(spark, data_dir, DOCUMENTS)
+    )
 
 
 ATTACHMENT_FORMAT_SUMMARY_SQL = f"""

@@ -10,12 +10,12 @@ from gleanery.queries.common import (
     IDENTIFIED_SIGHTINGS_SQL,
     KEPT_CAPTURES_SQL,
     identified_sightings,
+    load,
     load_crawl,
     store_from,
 )
 from gleanery.reports.documents import fingerprinted
 from gleanery.scale.scratch import materialize
-from gleanery.sources.inputs import load
 from gleanery.tables import CAPTURES, CATALOG, DOCUMENTS, SIGHTING_ORDER, STAGED_ITEMS
 
 _LINKS = ("primary_links", "fallback_links")
@@ -44,13 +44,15 @@ WHERE right(url, 4) IN ('.mp4', '.avi', '.mov', '.wmv', '.flv')
 
 def url_extension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file extension of every distinct attachment URL."""
-    lists = load(spark, data_dir, STAGED_ITEMS).selectExpr("explode(array(primary_links, fallback_links)) AS links")
+    lists = load(spark, data_dir, STAGED_ITEMS).selectExpr(
+        "explode(array(primary_links, fallback_links)) AS links"
+    )
     distinct = lists.selectExpr("explode(links) AS url").where("url IS NOT NULL").distinct()
     return distinct.withColumn("ext", urls.extension("url"))
 
 
 def download_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bytes received against bytes declared for each downloaded file, with the catalog's message."""
+    """Bytes received against bytes declared for each file, with the catalog's message."""
     return captures.download_sizes(load(spark, data_dir, CAPTURES))
 
 
@@ -65,7 +67,9 @@ FROM ({KEPT_CAPTURES_SQL}) WHERE http_status = 200 AND html IS NULL
 
 def storage_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The path under which each chosen link of a titled sighting is stored."""
-    links = attachments.choose_attachments(identified_sightings(spark, data_dir, *_LINKS), "sighting_id", "stem")
+    links = attachments.choose_attachments(
+        identified_sightings(spark, data_dir, *_LINKS), "sighting_id", "stem"
+    )
     return attachments.with_storage_path(links)
 
 
@@ -108,4 +112,6 @@ def collect_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = admission.accept_new(sighted, load(spark, data_dir, CATALOG), SIGHTING_ORDER)
     planned = attachments.plan_downloads(accepted, load(spark, data_dir, DOCUMENTS), "item_index")
     outcomes = attachments.settle_downloads(planned, load_crawl(spark, data_dir), ["item_index"])
-    return attachments.with_attachments(accepted.select("item_index", "item_url"), outcomes, "item_index")
+    return attachments.with_attachments(
+        accepted.select("item_index", "item_url"), outcomes, "item_index"
+    )

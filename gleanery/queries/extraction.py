@@ -6,10 +6,9 @@ from gleanery.functions import urls
 from gleanery.operators import admission, attachments, frontier, items, metadata, rejects
 from gleanery.operators.captures import Crawl, kept_pages
 from gleanery.profiles import ARTICLE_SITE
-from gleanery.queries.common import load_crawl
+from gleanery.queries.common import load, load_crawl
 from gleanery.reports.pages import preview_profile
 from gleanery.scale.scratch import materialize
-from gleanery.sources.inputs import load
 from gleanery.tables import CAPTURES, CATALOG, CRAWL_ORDER, LISTING_SOURCES, PAGES
 
 
@@ -19,7 +18,8 @@ def listing_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LISTING_FRONTIER_SQL = """
-SELECT source_id, listing_offset, replace(url_template, '{offset}', listing_offset::VARCHAR) AS listing_url
+SELECT source_id, listing_offset,
+       replace(url_template, '{offset}', listing_offset::VARCHAR) AS listing_url
 FROM (SELECT *, unnest(generate_series(0, coalesce(last_offset, 3000), 20)) AS listing_offset
       FROM listing_sources)
 """
@@ -41,7 +41,8 @@ def url_offset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 URL_OFFSET_SQL = """
 SELECT item_index, source_id,
-       coalesce(try_cast(regexp_extract(listing_url, 'offset=([0-9]+)', 1) AS BIGINT), 0) AS listing_offset
+       coalesce(try_cast(regexp_extract(listing_url, 'offset=([0-9]+)', 1) AS BIGINT), 0)
+           AS listing_offset
 FROM catalog_rows
 """
 
@@ -55,7 +56,9 @@ FROM listing_sources LEFT JOIN ({URL_OFFSET_SQL}) USING (source_id) GROUP BY sou
 
 def extract_item_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links to publications on every captured listing page, in page order."""
-    listings = items.join_listing_pages(listing_frontier(spark, data_dir), load_crawl(spark, data_dir))
+    listings = items.join_listing_pages(
+        listing_frontier(spark, data_dir), load_crawl(spark, data_dir)
+    )
     return items.item_links(listings)
 
 
@@ -110,7 +113,9 @@ def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_metadata_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the metadata table of every captured page."""
-    return metadata.explode_records(kept_pages(load(spark, data_dir, CAPTURES), ["record_rows"]), "url")
+    return metadata.explode_records(
+        kept_pages(load(spark, data_dir, CAPTURES), ["record_rows"]), "url"
+    )
 
 
 def join_record_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +125,8 @@ def join_record_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "item_url",
         "record_url",
         "has_record",
-        "array_size(record_rows) AS n_rows",
-        "array_size(primary_links) AS n_links",
+        "coalesce(array_size(record_rows), 0) AS n_rows",
+        "coalesce(array_size(primary_links), 0) AS n_links",
     )
 
 
@@ -133,7 +138,9 @@ def resolve_issued_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_attachment_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's file links, from its record page or, if that has none, from its own page."""
-    links = attachments.choose_attachments(_recorded(spark, data_dir, "primary_links"), *CRAWL_ORDER, "item_url")
+    links = attachments.choose_attachments(
+        _recorded(spark, data_dir, "primary_links"), *CRAWL_ORDER, "item_url"
+    )
     return links.select(*CRAWL_ORDER, "ordinal", "item_url", "url", "from_fallback")
 
 

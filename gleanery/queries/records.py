@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gleanery.queries.common import WHITE_SPACE_SQL
+from gleanery.queries.common import WHITE_SPACE_SQL, load
 from gleanery.reports import authors, people, records
-from gleanery.sources.inputs import load
 from gleanery.tables import METADATA_ROWS
 
 
@@ -14,8 +13,9 @@ def metadata_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 METADATA_LABEL_PROFILE_SQL = f"""
-SELECT host, label, count(*) AS n_rows, count(DISTINCT item_url) AS n_items, max(in_item) AS max_per_item,
-       count(*) FILTER (filled IS NOT TRUE) AS n_blank, count(DISTINCT value) FILTER (filled) AS n_values,
+SELECT host, label, count(*) AS n_rows, count(DISTINCT item_url) AS n_items,
+       max(in_item) AS max_per_item, count(*) FILTER (filled IS NOT TRUE) AS n_blank,
+       count(DISTINCT value) FILTER (filled) AS n_values,
        max(length(value))::INT AS max_length
 FROM (SELECT *, count(*) OVER (PARTITION BY host, label, item_url) AS in_item,
              regexp_matches(value, '[^{WHITE_SPACE_SQL}]') AS filled
@@ -31,7 +31,8 @@ def frequent_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FREQUENT_SUBJECTS_SQL = f"""
 SELECT subject, count(DISTINCT item_url) AS n_items
-FROM (SELECT item_url, lower(regexp_replace(value, '^[{WHITE_SPACE_SQL}]+|[{WHITE_SPACE_SQL}]+$', '', 'g')) AS subject
+FROM (SELECT item_url, lower(regexp_replace(
+                 value, '^[{WHITE_SPACE_SQL}]+|[{WHITE_SPACE_SQL}]+$', '', 'g')) AS subject
       FROM metadata_rows WHERE label = 'dc.subject')
 WHERE subject != '' GROUP BY subject QUALIFY 500 * n_items >= sum(n_items) OVER ()
 """

@@ -4,21 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.functions import text
 from gleanery.operators import admission, items, metadata
-from gleanery.queries.common import FIRST_VALUES_SQL, IDENTIFIED_SIGHTINGS_SQL, identified_sightings
-from gleanery.scale.scratch import materialize
-from gleanery.sources.inputs import load
+from gleanery.queries.common import (
+    FIRST_VALUES_SQL,
+    IDENTIFIED_SIGHTINGS_SQL,
+    identified_sightings,
+    load,
+)
 from gleanery.tables import CATALOG, METADATA_ROWS, SIGHTING_ORDER, STAGED_ITEMS
 
 
 def normalize_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct author name among the sightings, with the plain form that the catalog shows."""
+    """Every distinct author name among the sightings, with its plain form."""
     names = load(spark, data_dir, STAGED_ITEMS).selectExpr("explode(authors) AS name")
-    return names.where(text.is_filled("name")).distinct().withColumn("plain_form", text.plain_form("name"))
+    return names.where(text.is_filled("name")).distinct().withColumn(
+        "plain_form", text.plain_form("name")
+    )
 
 
 def concat_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sighting's authors and collections as the catalog's single text fields."""
-    return items.with_joined_names(admission.sightings(load(spark, data_dir, STAGED_ITEMS), "authors", "collections"))
+    return items.with_joined_names(
+        admission.sightings(load(spark, data_dir, STAGED_ITEMS), "authors", "collections")
+    )
 
 
 def pivot_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +38,9 @@ PIVOT_METADATA_SQL = FIRST_VALUES_SQL
 
 def resolve_identifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each titled sighting's identifier, with the file stem and the record path made from it."""
-    return identified_sightings(spark, data_dir).select("sighting_id", "identifier", "stem", "metadata_path")
+    return identified_sightings(spark, data_dir).select(
+        "sighting_id", "identifier", "stem", "metadata_path"
+    )
 
 
 RESOLVE_IDENTIFIER_SQL = f"""
@@ -56,7 +65,9 @@ def drop_known_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return _unknown(spark, data_dir, "title", "item_url")
 
 
-_TITLED_SQL = "SELECT DISTINCT sighting_id, title, item_url FROM staged_items WHERE title IS NOT NULL"
+_TITLED_SQL = (
+    "SELECT DISTINCT sighting_id, title, item_url FROM staged_items WHERE title IS NOT NULL"
+)
 DROP_KNOWN_TITLES_SQL = f"{_TITLED_SQL} AND title NOT IN (SELECT title FROM catalog_rows)"
 DROP_KNOWN_URLS_SQL = f"{_TITLED_SQL} AND item_url NOT IN (SELECT item_url FROM catalog_rows)"
 DROP_KNOWN_ITEMS_SQL = f"{DROP_KNOWN_TITLES_SQL} INTERSECT {DROP_KNOWN_URLS_SQL}"
@@ -78,29 +89,34 @@ FROM (SELECT *, count(*) OVER (PARTITION BY title) AS n_sightings
 
 
 def assign_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All titled sightings, numbered in crawl order and without gaps from the catalog's next index."""
-    indexed = admission.assign_index(_in_crawl(spark, data_dir), load(spark, data_dir, CATALOG), SIGHTING_ORDER)
+    """All titled sightings, numbered in crawl order from the catalog's next index."""
+    indexed = admission.assign_index(
+        _in_crawl(spark, data_dir), load(spark, data_dir, CATALOG), SIGHTING_ORDER
+    )
     return indexed.select("sighting_id", "item_index")
 
 
 ASSIGN_INDEX_SQL = f"""
 SELECT sighting_id,
-       (SELECT coalesce(max(item_index), 0) FROM catalog_rows) + row_number() OVER ({_ORDER_SQL}) AS item_index
+       (SELECT coalesce(max(item_index), 0) FROM catalog_rows)
+           + row_number() OVER ({_ORDER_SQL}) AS item_index
 FROM (SELECT DISTINCT * FROM staged_items WHERE title IS NOT NULL)
 """
 
 
 def accept_new_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sightings that the catalog would take, one title and one URL each, with their indexes."""
-    candidates = materialize(_in_crawl(spark, data_dir))
+    candidates = _in_crawl(spark, data_dir)
     accepted = admission.accept_new(candidates, load(spark, data_dir, CATALOG), SIGHTING_ORDER)
     return accepted.select("item_index", "sighting_id", "title", "item_url")
 
 
 def _in_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
-    return admission.titled_sightings(load(spark, data_dir, STAGED_ITEMS), "item_url", *SIGHTING_ORDER)
+    return admission.titled_sightings(
+        load(spark, data_dir, STAGED_ITEMS), "item_url", *SIGHTING_ORDER
+    )
 
 
 def _unknown(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
     titled = admission.titled_sightings(load(spark, data_dir, STAGED_ITEMS), "item_url")
-    return admission.drop_known(materialize(titled), load(spark, data_dir, CATALOG), keys)
+    return admission.drop_known(titled, load(spark, data_dir, CATALOG), keys)

@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gleanery import wording
 from gleanery.operators import frontier, sheets
 from gleanery.plans import metadata_store, worksheets
-from gleanery.queries.common import STEM_SQL, fresh_store, load_crawl, store_from
+from gleanery.queries.common import STEM_SQL, fresh_store, load, load_crawl, store_from, table_path
 from gleanery.reports.documents import fingerprinted, sized
 from gleanery.scale.scratch import fresh_folder
 from gleanery.sources import folders, inputs
 from gleanery.sources.csv_files import read_csv
-from gleanery.sources.inputs import load
 from gleanery.tables import (
     CATALOG,
     DOCUMENTS,
@@ -29,7 +28,7 @@ from gleanery.tables import (
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog under its declared schema; empty if the folder has none."""
-    return inputs.read_catalog(spark, inputs.table_path(data_dir, CATALOG))
+    return inputs.read_catalog(spark, table_path(data_dir, CATALOG))
 
 
 READ_CATALOG_SQL = "SELECT * FROM catalog_rows"
@@ -53,7 +52,7 @@ FROM catalog_rows
 
 
 def catalog_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog in the 131 columns of a worksheet, with underscores for the dots in its headers."""
+    """The catalog in the 131 columns of a worksheet, with underscores for the dots in headers."""
     wide = sheets.catalog_wide(load(spark, data_dir, CATALOG))
     return wide.toDF(*[header.replace(".", "_") for header in wide.columns])
 
@@ -69,12 +68,14 @@ def import_catalog_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the old worksheets, as a catalog row or with the reason why it is broken."""
     store = fresh_store(spark)
     worksheets.import_sheets(load(spark, data_dir, SHEET_ROWS), store)
-    rows = store.read(SHEET_CATALOG).unionByName(store.read(SHEET_QUARANTINE), allowMissingColumns=True)
+    rows = store.read(SHEET_CATALOG).unionByName(
+        store.read(SHEET_QUARANTINE), allowMissingColumns=True
+    )
     return rows.select("source_id", "row_no", "reason", *wording.SHEET_HEADERS, "attachments")
 
 
 def merge_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog with the old worksheets merged in, and the sheet row that each addition came from."""
+    """The catalog with the old worksheets merged in, and each addition's sheet row."""
     store = store_from(spark, data_dir, CATALOG)
     worksheets.merge_sheets(load(spark, data_dir, SHEET_ROWS), store)
     return store.read(CATALOG).join(store.read(SHEET_ORIGINS), "item_index", "left")
@@ -82,7 +83,9 @@ def merge_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_metadata_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved records after replacing or adding those that the crawl captured."""
-    store, pages = fresh_store(spark), frontier.listing_frontier(load(spark, data_dir, LISTING_SOURCES))
+    store, pages = (
+        fresh_store(spark), frontier.listing_frontier(load(spark, data_dir, LISTING_SOURCES))
+    )
     metadata_store.start_metadata_store(load(spark, data_dir, METADATA_ROWS), store)
     metadata_store.refresh_records(pages, load_crawl(spark, data_dir), store)
     return store.read(METADATA_STORE).drop("host", "lang")
@@ -98,7 +101,9 @@ def load_metadata_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_metadata_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved records of the cataloged items, as read back from a bulk pipe-delimited export."""
     path = fresh_folder(spark, "export")
-    metadata_store.export_record_rows(load(spark, data_dir, METADATA_ROWS), load(spark, data_dir, CATALOG), path)
+    metadata_store.export_record_rows(
+        load(spark, data_dir, METADATA_ROWS), load(spark, data_dir, CATALOG), path
+    )
     return read_csv(spark, path, RECORD_LINES, sep="|")
 
 

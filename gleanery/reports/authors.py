@@ -1,4 +1,4 @@
-"""Who published what, and with whom. An author's *key* is the lower-cased plain form of the name."""
+"""Who published what, and with whom. An author's *key* is the name's lower-cased plain form."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +26,9 @@ def authorships(metadata_rows: DataFrame) -> DataFrame:
 
 def author_index(metadata_rows: DataFrame) -> DataFrame:
     """Each author key with its spellings, the commonest of them, and its items and hosts."""
-    rows = author_rows(metadata_rows).select("item_url", "row_no", "host", "value", "author_key").distinct()
+    rows = author_rows(metadata_rows).select(
+        "item_url", "row_no", "host", "value", "author_key"
+    ).distinct()
     names = rows.groupBy("author_key", "value").count().groupBy("author_key").agg(
         F.expr("min_by(value, struct(-count, value)) AS display_name"),
         F.expr("sort_array(collect_list(value)) AS spellings"),
@@ -38,7 +40,7 @@ def author_index(metadata_rows: DataFrame) -> DataFrame:
 
 
 def top_authors_per_host(metadata_rows: DataFrame, top: int = 10) -> DataFrame:
-    """Each host's most published authors. Spark cuts to ``top`` in every task before it shuffles."""
+    """Each host's most published authors. Spark cuts to ``top`` in every task first."""
     published = author_rows(metadata_rows).groupBy("host", "author_key").agg(
         F.count_distinct("item_url").alias("n_items")
     )
@@ -54,7 +56,9 @@ def coauthor_pairs(metadata_rows: DataFrame) -> DataFrame:
     """
     members = materialize(authorships(metadata_rows))
     teams = members.groupBy("item_url").count().where("count > 1")
-    weighted = lookup(members, teams, "item_url", "inner").withColumnRenamed("author_key", "author_a")
+    weighted = lookup(members, teams, "item_url", "inner").withColumnRenamed(
+        "author_key", "author_a"
+    )
     pairs = tiled_join(materialize(weighted), members, "item_url").where("author_a < author_key")
     return pairs.groupBy("author_a", F.col("author_key").alias("author_b")).agg(
         F.count("*").alias("n_items"), F.expr("sum(1 / (count - 1)) AS strength")
@@ -65,7 +69,13 @@ def coauthor_groups(metadata_rows: DataFrame) -> DataFrame:
     """Each author's collaboration network: its smallest key, its authors and its items."""
     members = materialize(authorships(metadata_rows))
     # An item lies in one group, so it is counted with just one of its authors.
-    led = members.groupBy("item_url").agg(F.min("author_key").alias("author_key")).groupBy("author_key").count()
-    authors = materialize(connected_groups(members, "author_key", "item_url").join(led, "author_key", "left"))
+    led = members.groupBy("item_url").agg(
+        F.min("author_key").alias("author_key")
+    ).groupBy("author_key").count()
+    authors = materialize(
+        connected_groups(members, "author_key", "item_url").join(led, "author_key", "left")
+    )
     totals = authors.groupBy("group").agg(F.sum("count").alias("group_items"))
-    return lookup(authors, totals, "group").selectExpr("author_key", "group AS group_key", "group_size", "group_items")
+    return lookup(authors, totals, "group").selectExpr(
+        "author_key", "group AS group_key", "group_size", "group_items"
+    )

@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 
 from gleanery import wording
 from gleanery.functions import text, urls
+from gleanery.reports.documents import is_document_path
 
-OPTIONAL_FIELDS = ("identifier", "authors", "abstract", "collections", "date_issued", "uri", "metadata_path")
+OPTIONAL_FIELDS = (
+    "identifier",
+    "authors",
+    "abstract",
+    "collections",
+    "date_issued",
+    "uri",
+    "metadata_path",
+)
 
 
 def catalog_faults(catalog: DataFrame) -> DataFrame:
@@ -24,7 +33,9 @@ def catalog_faults(catalog: DataFrame) -> DataFrame:
     own_faults = F.array(
         F.when(~text.is_filled("identifier"), "no_identifier"),
         F.when(~F.col("listing_url").rlike(urls.OFFSET_PATTERN), "no_offset"),
-        F.when(F.size(F.array_compact("attachments")) > wording.SHEET_SLOTS, "too_many_attachments"),
+        F.when(
+            F.size(F.array_compact("attachments")) > wording.SHEET_SLOTS, "too_many_attachments"
+        ),
     )
     faults = [
         all_but(rows.selectExpr("item_index + 1 AS item_index").union(first_per()), "index_gap"),
@@ -45,7 +56,9 @@ def field_completeness(catalog: DataFrame) -> DataFrame:
         )
         for field in OPTIONAL_FIELDS
     ]
-    sources = catalog.groupBy("source_id").agg(F.count("*").alias("n_rows"), F.array(*counts).alias("counts"))
+    sources = catalog.groupBy("source_id").agg(
+        F.count("*").alias("n_rows"), F.array(*counts).alias("counts")
+    )
     return sources.selectExpr("*", "inline(counts)").selectExpr(
         "source_id",
         "field",
@@ -61,13 +74,17 @@ def publications_by_collection_year(catalog: DataFrame) -> DataFrame:
 
     A year has four digits, which bounds the rows in a collection's window.
     """
-    pieces = F.array_distinct(F.array_remove(F.split("collections", wording.COLLECTION_SEPARATOR), ""))
+    pieces = F.array_distinct(
+        F.array_remove(F.split("collections", wording.COLLECTION_SEPARATOR), "")
+    )
     rows = catalog.select(
         F.explode_outer(pieces).alias("collection"),
         text.year("date_issued").alias("issue_year"),
-        F.expr(f"exists(attachments.path, path -> path LIKE '{wording.DOCUMENT_FOLDER}/%') AS has_document"),
+        F.exists("attachments.path", is_document_path).alias("has_document"),
     )
-    years = rows.fillna(wording.NOT_AVAILABLE, "collection").groupBy("collection", "issue_year").agg(
+    years = rows.fillna(wording.NOT_AVAILABLE, "collection").groupBy(
+        "collection", "issue_year"
+    ).agg(
         F.count("*").alias("n_publications"), F.count_if("has_document").alias("n_with_document")
     )
     dated = F.when(F.col("issue_year").isNotNull(), F.col("n_publications"))
@@ -75,7 +92,9 @@ def publications_by_collection_year(catalog: DataFrame) -> DataFrame:
     return years.withColumn("running_total", F.sum(dated).over(so_far))
 
 
-def search_catalog(catalog: DataFrame, search_text: str, first_year: int, last_year: int) -> DataFrame:
+def search_catalog(
+    catalog: DataFrame, search_text: str, first_year: int, last_year: int
+) -> DataFrame:
     """Publications of the given years with every search word in their title or abstract.
 
     Only whole words match, without regard to case and accents. The search is one scan.
@@ -94,7 +113,7 @@ def search_catalog(catalog: DataFrame, search_text: str, first_year: int, last_y
         f"size(filter({field}_words, word -> array_contains(wanted, word))) AS {field}_hits"
         for field in ("title", "abstract")
     )
-    is_match = "forall(wanted, word -> array_contains(title_words, word) OR array_contains(abstract_words, word))"
+    is_match = "forall(wanted, word -> array_contains(title_words || abstract_words, word))"
     # A generator keeps the matches here; a filter would be pushed down and split each text again.
     return split.selectExpr(
         "item_index",

@@ -18,7 +18,12 @@ def title_collisions(staged: DataFrame, catalog: DataFrame) -> DataFrame:
 
     More than one abstract under a title hints that distinct works are being lost.
     """
-    columns = ("title", "item_url", "source_id", F.sha2(text.unless_blank("abstract"), 256).alias("abstract"))
+    columns = (
+        "title",
+        "item_url",
+        "source_id",
+        F.sha2(text.unless_blank("abstract"), 256).alias("abstract"),
+    )
     pooled = staged.where("title IS NOT NULL").select(*columns, F.lit(False).alias("in_catalog"))
     pooled = materialize(pooled.union(catalog.select(*columns, F.lit(True))).distinct())
     known_urls = catalog.selectExpr("item_url", "true AS is_known_url").distinct()
@@ -49,8 +54,12 @@ def stem_collisions(identified: DataFrame, catalog: DataFrame) -> DataFrame:
 def same_work_groups(staged: DataFrame, catalog: DataFrame) -> DataFrame:
     """Group the item URLs that a permanent URI or a distinctive title links, through any chain."""
     columns = ("item_url", "uri", "title")
-    pooled = staged.select(*columns).union(catalog.select(*columns)).withColumn("words", text.words("title"))
+    pooled = staged.select(*columns).union(catalog.select(*columns)).withColumn(
+        "words", text.words("title")
+    )
     by_uri = F.concat(F.lit("uri "), text.unless_blank("uri"))
-    by_title = F.when(F.size("words") >= DISTINCTIVE_WORDS, F.concat_ws(" ", F.lit("title"), "words"))
+    by_title = F.when(
+        F.size("words") >= DISTINCTIVE_WORDS, F.concat_ws(" ", F.lit("title"), "words")
+    )
     links = pooled.select("item_url", F.explode(F.array(by_uri, by_title)).alias("link"))
     return connected_groups(links, "item_url", "link").withColumnRenamed("group", "group_url")

@@ -23,7 +23,7 @@ _QUANTILE_ACCURACY = 2000
 
 
 def pending_urls(sources: DataFrame, crawl: Crawl) -> DataFrame:
-    """The listings, items, records and files that the captured pages lead to but the crawl lacks."""
+    """The listings, items, records and files that captured pages lead to but the crawl lacks."""
     listings = materialize(items.join_listing_pages(listing_frontier(sources), crawl))
     links = materialize(items.item_links(listings))
     readable = items.readable(items.join_item_pages(links, crawl, ["record_url", "fallback_links"]))
@@ -39,7 +39,7 @@ def pending_urls(sources: DataFrame, crawl: Crawl) -> DataFrame:
 
 
 def harvest_funnel(sources: DataFrame, crawl: Crawl, catalog: DataFrame) -> DataFrame:
-    """Per source, the pages that the next harvest would read and the fate of each of their links."""
+    """Per source, the pages that the next harvest would read and the fate of their links."""
     listings = materialize(items.join_listing_pages(resumed_frontier(sources, catalog), crawl))
     linked = items.join_item_pages(items.item_links(listings), crawl, ["title"])
     linked = materialize(linked.drop("listing_url", "link_url"))
@@ -64,7 +64,8 @@ def _link_fates(linked: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     return lookup(linked, holders, "title").selectExpr(
         "source_id",
-        f"CASE WHEN state != 'ok' THEN state WHEN is_cataloged OR holder < {turn} THEN 'known_title'"
+        "CASE WHEN state != 'ok' THEN state"
+        f" WHEN is_cataloged OR holder < {turn} THEN 'known_title'"
         f" WHEN holder = {turn} THEN 'added' ELSE 'known_url' END AS fate",
     )
 
@@ -99,7 +100,9 @@ def host_outages(captures: DataFrame) -> DataFrame:
 
     A window per host would put a large host in one task, so requests are numbered instead.
     """
-    requests = captures.selectExpr("host", *CAPTURE_ORDER, "if(error IS NULL, NULL, url) AS failed_url")
+    requests = captures.selectExpr(
+        "host", *CAPTURE_ORDER, "if(error IS NULL, NULL, url) AS failed_url"
+    )
     requests = numbered(requests.distinct(), ["host", *CAPTURE_ORDER], "turn")
     failures = with_runs(requests.where("failed_url IS NOT NULL"), "host", "turn")
     spells = failures.groupBy("host", "run").agg(

@@ -40,15 +40,24 @@ def fingerprinted(documents: DataFrame) -> DataFrame:
     return sized(documents.withColumn("sha256", F.sha2("content", 256)))
 
 
+def is_document_path(path: Column) -> Column:
+    """Whether an attachment's path names a document. A failed download has a message there."""
+    return path.startswith(f"{wording.DOCUMENT_FOLDER}/")
+
+
 def cataloged_attachments(catalog: DataFrame) -> DataFrame:
-    """Every attachment with its row's ``item_index`` and ``source_id`` and its list ``position``."""
-    entries = catalog.selectExpr("item_index", "source_id", "posexplode(attachments) AS (position, entry)")
-    return entries.where("entry IS NOT NULL").select("item_index", "source_id", "position", "entry.*")
+    """Every attachment with its row's ``item_index`` and ``source_id`` and its ``position``."""
+    entries = catalog.selectExpr(
+        "item_index", "source_id", "posexplode(attachments) AS (position, entry)"
+    )
+    return entries.where("entry IS NOT NULL").select(
+        "item_index", "source_id", "position", "entry.*"
+    )
 
 
 def reconcile_store(catalog: DataFrame, documents: DataFrame) -> DataFrame:
     """Each path that is cataloged or stored, as ``missing``, ``orphan``, ``empty`` or ``ok``."""
-    named = cataloged_attachments(catalog).where(f"path LIKE '{wording.DOCUMENT_FOLDER}/%'")
+    named = cataloged_attachments(catalog).where(is_document_path(F.col("path")))
     uses = named.groupBy("path").agg(
         F.count("*").alias("n_references"),
         F.min("item_index").alias("first_index"),
@@ -66,7 +75,7 @@ def reconcile_store(catalog: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def document_type_check(catalog: DataFrame, documents: DataFrame) -> DataFrame:
-    """Each document's real ``format``, and whether that contradicts its extension in the catalog."""
+    """Each document's real ``format``, and whether that contradicts its cataloged extension."""
     extensions = cataloged_attachments(catalog).groupBy("path").agg(
         F.min_by("ext", F.struct("item_index", "position")).alias("ext")
     )
@@ -78,7 +87,9 @@ def document_type_check(catalog: DataFrame, documents: DataFrame) -> DataFrame:
 
 def _format(content: str) -> Column:
     start = F.decode(F.substring(content, 1, _SIGNATURE_BYTES), "ISO-8859-1")
-    matches = [F.when(start.rlike(rf"\A{pattern}"), name) for name, pattern in FORMAT_SIGNATURES.items()]
+    matches = [
+        F.when(start.rlike(rf"\A{pattern}"), name) for name, pattern in FORMAT_SIGNATURES.items()
+    ]
     return F.coalesce(*matches, F.lit("other"))
 
 

@@ -31,7 +31,11 @@ def selector_coverage(captures: DataFrame, profile: Profile = REPOSITORY) -> Dat
     """Per host, how many of its pages each selector matches, and how many none does."""
     is_page = "http_status = 200 AND html IS NOT NULL"
     candidates = loaded(
-        captures, "host", "address", F.expr(f"{is_page} AS is_page"), F.expr(f"if({is_page}, html, NULL) AS html")
+        captures,
+        "host",
+        "address",
+        F.expr(f"{is_page} AS is_page"),
+        F.expr(f"if({is_page}, html, NULL) AS html"),
     )
     pages = first_loaded(match_selectors(limits.spread(candidates), profile).drop("address"))
     return pages.where("is_page").groupBy("host").agg(
@@ -71,14 +75,17 @@ def changed_items(captures: DataFrame, profile: Profile = REPOSITORY) -> DataFra
         .selectExpr("url", "seen_at", "posexplode(array(old, new)) AS (version, page)")
         .select("url", "seen_at", "version", "page.*")
     )
-    read, values = with_joined_names(extract(versions, _COMPARED_FIELDS, profile)), F.struct(*_COMPARED_FIELDS)
+    read = with_joined_names(extract(versions, _COMPARED_FIELDS, profile))
+    values = F.struct(*_COMPARED_FIELDS)
     compared = read.groupBy("url", "seen_at").agg(
         F.min_by(values, "version").alias("old"), F.max_by(values, "version").alias("new")
     )
     triples = ", ".join(f"'{field}', old.{field}, new.{field}" for field in _COMPARED_FIELDS)
     return (
         compared.where("old.title IS NOT NULL")
-        .selectExpr("*", f"stack({len(_COMPARED_FIELDS)}, {triples}) AS (field, old_value, new_value)")
+        .selectExpr(
+            "*", f"stack({len(_COMPARED_FIELDS)}, {triples}) AS (field, old_value, new_value)"
+        )
         .where("NOT old_value <=> new_value AND (field = 'title' OR new.title IS NOT NULL)")
         .select("url", "field", "old_value", "new_value", "seen_at")
     )
@@ -90,9 +97,13 @@ def preview_profile(pages: DataFrame, profile: Profile = REPOSITORY) -> DataFram
     ``pages`` has ``page_id``, ``url`` and ``html``. Use it to fit a profile before harvesting.
     """
     scanned = limits.spread(pages.selectExpr("page_id", "url AS address", "html"))
-    read = materialize(extract(scanned, ["title", "abstract", "item_links", "collections"], profile))
+    read = materialize(
+        extract(scanned, ["title", "abstract", "item_links", "collections"], profile)
+    )
     firsts = read.where("title IS NOT NULL").groupBy("title").agg(F.min("page_id").alias("page_id"))
-    return read.join(firsts.selectExpr("page_id", "true AS is_first"), "page_id", "left").selectExpr(
+    return read.join(
+        firsts.selectExpr("page_id", "true AS is_first"), "page_id", "left"
+    ).selectExpr(
         "page_id",
         "title",
         "abstract",

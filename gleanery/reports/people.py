@@ -10,16 +10,14 @@ compared in pairs. They meet on a name together with a clue, in two steps:
    ("Ruiz, Ana M.") that their clues point to. If the clues point to two equally, they join neither.
 """
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions import text
 from gleanery.reports.authors import AUTHOR_LABEL
 from gleanery.reports.records import AREA_LABEL, SUBJECT_LABEL, item_subjects
 from gleanery.scale.components import connected_groups
-from gleanery.scale.joins import lookup, tiled_join
+from gleanery.scale.joins import hot_keys, lookup, tiled_join
 from gleanery.scale.scratch import materialize
 
 # How much each kind of clue counts when a shortened name could belong to several people.
@@ -43,79 +41,114 @@ def disambiguate_authors(metadata_rows: DataFrame) -> DataFrame:
     """
     mentions = materialize(_mentions(metadata_rows))
     clues = materialize(_clues(mentions, metadata_rows))
-    # One repository may well have two "Ruiz, A.", so initials need a better clue than that.
     links = clues.selectExpr(
-        "mention", "if(has_given_name OR kind != 'host', concat_ws('|', spelled, kind, clue), NULL) AS link"
+        "mention", "if(joins_equal_names, struct(spelling, clue), NULL) AS link"
     )
-    people = connected_groups(links, "mention", "link").selectExpr("mention", "group AS person_id")
-    people = materialize(mentions.join(people, "mention"))
+    people = connected_groups(links, "mention", "link").selectExpr("mention", "group AS person")
+    people = materialize(people)
     for shortenings in _SHORTENINGS:
-        merged = lookup(people, _fuller_persons(people, clues, shortenings), "person_id")
-        people = materialize(merged.withColumn("person_id", F.coalesce("fuller", "person_id")).drop("fuller"))
+        fuller = _fuller_persons(people, clues, _short_forms(mentions, shortenings))
+        merged = lookup(people, fuller, "person")
+        people = materialize(merged.selectExpr("mention", "coalesce(fuller, person) AS person"))
 
-    fullest = "struct(-length(spelled), -size(given), name IN (upper(name), lower(name)), length(name), name)"
-    persons = people.groupBy("person_id").agg(
+    named = mentions.join(people, "mention")
+    fullest = (
+        "struct(-n_letters, -size(given), name IN (upper(name), lower(name)), length(name), name)"
+    )
+    persons = named.groupBy("person").agg(
+        F.expr("min(concat_ws('#', item_url, row_no)) AS person_id"),
         text.trimmed(F.expr(f"min_by(name, {fullest})")).alias("person_name"),
         F.count_distinct("item_url").alias("n_items"),
     )
-    return lookup(people, persons, "person_id").select("item_url", "row_no", "name", "person_id", "person_name", "n_items")
+    result = lookup(named, persons, "person", hot=hot_keys(people, "person"))
+    return result.select("item_url", "row_no", "name", "person_id", "person_name", "n_items")
 
 
 def _mentions(metadata_rows: DataFrame) -> DataFrame:
-    """Each name with its words: all as ``spelled``, and the ``surname`` and ``given`` ones."""
-    rows = metadata_rows.where(F.col("label") == AUTHOR_LABEL).where(F.col("value").rlike(r"[\p{L}\p{N}]"))
+    """Each name with its ``surname`` and ``given`` words, and ``spelling``, a hash of them all."""
+    rows = metadata_rows.where(
+        (F.col("label") == AUTHOR_LABEL) & F.col("value").rlike(r"[\p{L}\p{N}]")
+    )
     names = rows.selectExpr("item_url", "row_no", "host", "value AS name").distinct()
     folded = names.withColumn("folded", F.regexp_replace(text.folded("name"), "['’]", ""))
-    return folded.select(
+    split = folded.select(
         *names.columns,
-        F.concat_ws("#", "item_url", "row_no").alias("mention"),
-        F.array_join(text.split_words("folded"), " ").alias("spelled"),
         text.split_words(F.substring_index("folded", ",", 1)).alias("surname"),
         text.split_words(F.regexp_extract("folded", "(?s),(.*)", 1)).alias("given"),
-    ).selectExpr("*", "size(given) = 0 OR exists(given, word -> length(word) > 1) AS has_given_name")
+    )
+    return split.selectExpr(
+        "*",
+        "monotonically_increasing_id() AS mention",
+        "xxhash64(concat_ws(' ', surname, given)) AS spelling",
+        "length(concat_ws('', surname, given)) AS n_letters",
+        "size(given) > 0 AND forall(given, word -> length(word) = 1) AS has_only_initials",
+    )
 
 
 def _clues(mentions: DataFrame, metadata_rows: DataFrame) -> DataFrame:
-    """The distinct clues of each mention, as ``kind`` and ``clue``."""
+    """The distinct clues of each mention, hashed, with their ``weight``."""
+
+    def clues(rows: DataFrame, kind: str, value: str) -> DataFrame:
+        return rows.selectExpr(
+            "mention",
+            "spelling",
+            f"xxhash64('{kind}', {value}) AS clue",
+            f"{CLUE_WEIGHTS[kind]} AS weight",
+            # One repository may well have two "Ruiz, A.", so initials need a better clue.
+            f"NOT (has_only_initials AND '{kind}' = 'host') AS joins_equal_names",
+        )
+
+    bare = mentions.select("item_url", "row_no", "mention", "spelling", "has_only_initials")
+    ends = bare.groupBy("item_url").agg(
+        F.expr("array(min_by(spelling, row_no), max_by(spelling, row_no)) AS ends")
+    )
+    at_ends = lookup(bare, ends, "item_url", hot=hot_keys(mentions, "item_url"))
+    nearby_rows = ", ".join(f"row_no + {step}" for step in _NEARBY_ROWS)
+    nearby = bare.selectExpr(
+        "item_url", f"explode(array({nearby_rows})) AS row_no", "spelling AS coauthor"
+    )
+    coauthors = at_ends.selectExpr(*bare.columns, "explode(ends) AS coauthor").unionByName(
+        bare.join(nearby, ["item_url", "row_no"])
+    )
+    subjects = materialize(item_subjects(metadata_rows, SUBJECT_LABEL, AREA_LABEL))
+    return (
+        clues(mentions, "host", "host")
+        .union(clues(tiled_join(bare, subjects, "item_url"), "subject", "subject"))
+        .union(clues(coauthors.where("coauthor != spelling"), "coauthor", "coauthor").distinct())
+    )
 
-    def clue(rows: DataFrame, kind: str, value: Column) -> DataFrame:
-        return rows.select("mention", "spelled", "has_given_name", F.lit(kind).alias("kind"), value.alias("clue"))
 
-    ends = mentions.groupBy("item_url").agg(
-        F.array(F.min_by("spelled", "row_no"), F.max_by("spelled", "row_no")).alias("ends")
+def _short_forms(mentions: DataFrame, shortenings: tuple[str, ...]) -> DataFrame:
+    """Pairs of a ``spelling`` and a ``short`` form of it that also occurs as a name."""
+    forms = ", ".join(
+        f"xxhash64(concat_ws(' ', {parts}))"
+        for given in shortenings
+        for parts in (f"surname, {given}", f"{given}, surname")
     )
-    nearby_rows = F.explode(F.array(*[F.col("row_no") + step for step in _NEARBY_ROWS]))
-    nearby = mentions.select("item_url", nearby_rows.alias("row_no"), F.col("spelled").alias("neighbour"))
-    subjects = materialize(item_subjects(metadata_rows, SUBJECT_LABEL, AREA_LABEL))
-    kinds = [
-        clue(mentions, "host", F.col("host")),
-        clue(tiled_join(mentions, subjects, "item_url"), "subject", F.col("subject")),
-        clue(lookup(mentions, ends, "item_url"), "coauthor", F.explode("ends")),
-        clue(mentions.join(nearby, ["item_url", "row_no"]), "coauthor", F.col("neighbour")),
-    ]
-    return reduce(DataFrame.unionByName, kinds).where("kind != 'coauthor' OR clue != spelled").distinct()
-
-
-def _fuller_persons(people: DataFrame, clues: DataFrame, shortenings: tuple[str, ...]) -> DataFrame:
-    """For each person with a shortened name, the one ``fuller`` person that their clues favour."""
-    known = lookup(clues, people.select("mention", "person_id", "surname", "given"), "mention")
-    forms = [f"concat_ws(' ', {names})" for given in shortenings for names in (f"surname, {given}", f"{given}, surname")]
-    offers = known.where("size(given) > 0").selectExpr(
-        "person_id", "kind", "clue", f"explode(array_except(array({', '.join(forms)}), array(spelled))) AS short"
+    names = mentions.where("size(given) > 0").select("spelling", "surname", "given").distinct()
+    shortened = names.selectExpr(
+        "spelling", f"explode(array_remove(array({forms}), spelling)) AS short"
     )
+    occurring = mentions.selectExpr("spelling AS short").distinct()
+    return materialize(lookup(materialize(shortened.distinct()), occurring, "short", "left_semi"))
+
+
+def _fuller_persons(people: DataFrame, clues: DataFrame, short_forms: DataFrame) -> DataFrame:
+    """For each ``person`` with a shortened name, the ``fuller`` one that their clues favour."""
+    involved = short_forms.selectExpr("explode(array(spelling, short)) AS spelling").distinct()
+    known = lookup(clues, involved, "spelling", "left_semi").join(people, "mention")
+    known = materialize(known.select("person", "spelling", "clue", "weight").distinct())
     # A clue that two fuller persons share cannot tell between them.
     pointers = (
-        offers.groupBy("short", "kind", "clue")
-        .agg(F.min("person_id").alias("fuller"), F.max("person_id").alias("rival"))
+        lookup(known, short_forms, "spelling", "inner")
+        .groupBy(F.col("short").alias("spelling"), "clue")
+        .agg(F.min("person").alias("fuller"), F.max("person").alias("rival"))
         .where("fuller = rival")
     )
-    # Step 1 gave each name and clue to one person, except for initials that share only a host.
-    asks = materialize(known.selectExpr("person_id", "spelled AS short", "kind", "clue").distinct())
-    weight = F.coalesce(*[F.when(F.col("kind") == kind, value) for kind, value in CLUE_WEIGHTS.items()])
-    votes = lookup(asks, pointers, ["short", "kind", "clue"], "inner")
-    support = votes.groupBy("person_id", "fuller").agg(F.sum(weight).alias("weight"))
-    best = support.groupBy("person_id").agg(
+    votes = lookup(known, pointers, ["spelling", "clue"], "inner")
+    support = votes.groupBy("person", "fuller").agg(F.sum("weight").alias("weight"))
+    best = support.groupBy("person").agg(
         F.expr("max_by(fuller, struct(weight, fuller)) AS fuller"),
         F.expr("min_by(fuller, struct(-weight, fuller)) AS rival"),
     )
-    return best.where("fuller = rival").select("person_id", "fuller")
+    return best.where("fuller = rival").select("person", "fuller")

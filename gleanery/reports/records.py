@@ -13,16 +13,19 @@ AREA_LABEL = "dc.subject.classification"
 def label_profile(metadata_rows: DataFrame) -> DataFrame:
     """Per host and label, how often it is used, how it repeats in a record, and its values."""
     group = ["host", "label"]
-    # Abstracts make up most of the table, so only a digest of each value is shuffled.
+    # Abstracts make up most of the table, so a value longer than its digest is shuffled as that.
+    digest = F.expr("if(octet_length(value) < 64, value, sha2(value, 256))")
     rows = metadata_rows.where("label IS NOT NULL").select(
         *group,
         "item_url",
         "row_no",
         F.length("value").alias("length"),
-        F.sha2(text.unless_blank("value"), 256).alias("digest"),
+        F.when(text.is_filled("value"), digest).alias("digest"),
     ).distinct()
     uses = rows.groupBy(*group, "item_url").count().groupBy(*group).agg(
-        F.sum("count").alias("n_rows"), F.count("*").alias("n_items"), F.max("count").alias("max_per_item")
+        F.sum("count").alias("n_rows"),
+        F.count("*").alias("n_items"),
+        F.max("count").alias("max_per_item"),
     )
     values = rows.groupBy(*group).agg(
         F.expr("count_if(digest IS NULL) AS n_blank"),
@@ -41,7 +44,7 @@ def item_subjects(metadata_rows: DataFrame, *labels: str) -> DataFrame:
 def frequent_subjects(metadata_rows: DataFrame, one_in: int = 500) -> DataFrame:
     """The subject keywords that make up at least one in ``one_in`` uses, with their items.
 
-    Removing repeats already takes the one large shuffle, so the counts are exact at no further cost.
+    Removing repeats already takes the one large shuffle, so exact counts cost little more.
     """
     subjects = item_subjects(metadata_rows, SUBJECT_LABEL)
     counts = materialize(subjects.groupBy("subject").agg(F.count("*").alias("n_items")))

@@ -5,6 +5,8 @@ Counts can also be taken back: a row with a known area is scored after its own i
 which makes every such prediction a held-out one without training more than once.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,27 +18,37 @@ from gleanery.scale import limits
 from gleanery.scale.joins import hot_keys, lookup
 from gleanery.scale.scratch import materialize
 from gleanery.sources.store import Store
-from gleanery.tables import LONG, TEXT, Table, struct_of
+from gleanery.tables import LONG, TEXT, Table
 
-# Per word and area: the items that have the word, and how many words those items have in all.
+# Per word and area: the items that have the word and how many words those items have, followed by
+# the same two counts over all areas.
 AREA_MODEL = Table(
-    "area_model", dict(word=TEXT, areas=T.ArrayType(struct_of(area=TEXT, n_items=LONG, n_words=LONG)))
+    "area_model",
+    dict(word=TEXT, area=TEXT, n_items=LONG, n_words=LONG, all_items=LONG, all_words=LONG),
+)
+AREA_PREDICTIONS = Table(
+    "area_predictions", dict(item_index=LONG, known_area=TEXT, predicted_area=TEXT)
 )
-AREA_PREDICTIONS = Table("area_predictions", dict(item_index=LONG, known_area=TEXT, predicted_area=TEXT))
 AREA_ACCURACY = Table("area_accuracy", dict(n_known=LONG, n_correct=LONG, accuracy=T.DoubleType()))
 
 # Every text is given this word, so its entry in the model holds the totals of each area.
 _ANY = ""
 # The weight with which a word's use in all areas is mixed into its use in one.
 _SMOOTHING = 0.2
+_log = logging.getLogger(__name__)
 
 
-def predict_subject_areas(catalog: DataFrame, metadata_rows: DataFrame, store: Store) -> None:
-    """Save a model, its prediction for every catalog row and its held-out accuracy to ``store``."""
+def predict_subject_areas(
+    catalog: DataFrame, metadata_rows: DataFrame, store: Store
+) -> float | None:
+    """Save a model and its prediction for every row; save and give its held-out accuracy."""
     examples = materialize(labelled_texts(catalog, metadata_rows))
     store.replace(AREA_MODEL, train(examples))
     store.replace(AREA_PREDICTIONS, predict(examples, store.read(AREA_MODEL)))
     store.replace(AREA_ACCURACY, held_out_accuracy(store.read(AREA_PREDICTIONS)))
+    n_known, _, accuracy = store.read(AREA_ACCURACY).first()
+    _log.info("Held-out accuracy on %d rows with a known area: %s", n_known, accuracy)
+    return accuracy
 
 
 def labelled_texts(catalog: DataFrame, metadata_rows: DataFrame) -> DataFrame:
@@ -44,13 +56,17 @@ def labelled_texts(catalog: DataFrame, metadata_rows: DataFrame) -> DataFrame:
 
     ``own_words`` counts the words that the row's item brings to a model.
     """
-    recorded = pivot_metadata(metadata_rows.where(F.col("label") == AREA_LABEL), {"area": AREA_LABEL})
+    recorded = pivot_metadata(
+        metadata_rows.where(F.col("label") == AREA_LABEL), {"area": AREA_LABEL}
+    )
     areas = recorded.select("item_url", text.trimmed(text.unless_blank("area")).alias("known_area"))
     words = F.array_distinct(text.words(F.concat_ws(" ", "title", "abstract")))
     texts = limits.spread(catalog).select("item_index", "item_url", words.alias("words"))
     hot = hot_keys(catalog, "item_url")
     labelled = materialize(lookup(texts, areas, "item_url", hot=hot))
-    taught = labelled.where("known_area IS NOT NULL").selectExpr("item_url", "explode(words) AS word")
+    taught = labelled.where("known_area IS NOT NULL").selectExpr(
+        "item_url", "explode(words) AS word"
+    )
     sizes = taught.groupBy("item_url").agg(F.count_distinct("word").alias("own_words"))
     return lookup(labelled, sizes, "item_url", hot=hot).fillna(0, "own_words")
 
@@ -61,44 +77,54 @@ def train(examples: DataFrame) -> DataFrame:
     counts = uses.groupBy("word", F.col("known_area").alias("area")).agg(
         F.count("*").alias("n_items"), F.sum("own_words").alias("n_words")
     )
-    return counts.groupBy("word").agg(F.expr("collect_list(struct(area, n_items, n_words)) AS areas"))
+    return counts.selectExpr(
+        "*",
+        "sum(n_items) OVER (PARTITION BY word) AS all_items",
+        "sum(n_words) OVER (PARTITION BY word) AS all_words",
+    )
 
 
 def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
     """The likeliest area of each example. Those with a known area must be the model's own."""
-    entries = lookup(_word_uses(examples).drop("item_url"), model, "word", "inner").selectExpr(
+    entries = lookup(
+        _word_uses(examples).drop("item_url"), model.hint("shuffle_hash"), "word", "inner"
+    )
+    others = entries.selectExpr(
         "item_index",
-        "known_area",
-        "own_words",
+        "area",
         f"word = '{_ANY}' AS is_total",
-        "aggregate(areas, 0L, (sum, entry) -> sum + entry.n_items) - int(known_area IS NOT NULL) AS all_items",
-        "aggregate(areas, 0L, (sum, entry) -> sum + entry.n_words) - own_words AS all_words",
-        "inline(areas)",
-    )
-    others = entries.withColumns(
-        {
-            "n_items": F.expr("n_items - int(area <=> known_area)"),
-            "n_words": F.expr("n_words - if(area <=> known_area, own_words, 0)"),
-        }
+        "n_items - int(area <=> known_area) AS n_items",
+        "n_words - if(area <=> known_area, own_words, 0) AS n_words",
+        "all_items - int(known_area IS NOT NULL) AS all_items",
+        "all_words - own_words AS all_words",
     ).where("n_items > 0")
+    lift = f"log1p(n_items / ({_SMOOTHING}D * all_items))"
+    word_cost = f"ln(greatest(n_words + {_SMOOTHING}D * all_words, 1))"
     terms = others.groupBy("item_index", "area").agg(
-        F.expr(f"sum(if(is_total, ln(n_items), log1p(n_items / ({_SMOOTHING}D * all_items)))) AS evidence"),
-        F.expr(f"max(if(is_total, ln(greatest(n_words + {_SMOOTHING}D * all_words, 1)), 0)) AS word_cost"),
+        F.expr(f"sum(if(is_total, ln(n_items), {lift})) AS evidence"),
+        F.expr(f"max(if(is_total, {word_cost}, 0)) AS word_cost"),
         # Over a row's areas, these shares add up to the number of its words that the model knows.
         F.expr("sum(if(is_total, 0, n_items / all_items)) AS known_share"),
     )
     scores = terms.selectExpr(
-        "*", "round(evidence - word_cost * sum(known_share) OVER (PARTITION BY item_index), 6) AS score"
+        "*",
+        "round(evidence - word_cost * sum(known_share) OVER (PARTITION BY item_index), 6) AS score",
+    )
+    best = scores.groupBy("item_index").agg(
+        F.expr("min_by(area, struct(-score, area)) AS predicted_area")
     )
-    best = scores.groupBy("item_index").agg(F.expr("min_by(area, struct(-score, area)) AS predicted_area"))
     return examples.select("item_index", "known_area").join(best, "item_index", "left")
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     """One row: how many rows have a known area, and the share of them predicted rightly."""
-    counts = predictions.selectExpr("count(known_area) AS n_known", "count_if(known_area = predicted_area) AS n_correct")
+    counts = predictions.selectExpr(
+        "count(known_area) AS n_known", "count_if(known_area = predicted_area) AS n_correct"
+    )
     return counts.selectExpr("*", "try_divide(n_correct, n_known) AS accuracy")
 
 
 def _word_uses(examples: DataFrame) -> DataFrame:
-    return examples.selectExpr("* EXCEPT (words)", f"explode(array_append(words, '{_ANY}')) AS word")
+    return examples.selectExpr(
+        "* EXCEPT (words)", f"explode(array_append(words, '{_ANY}')) AS word"
+    )

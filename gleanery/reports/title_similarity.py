@@ -28,11 +28,17 @@ def similar_titles(catalog: DataFrame, threshold: Fraction = Fraction(4, 5)) ->
     if not Fraction(1, 2) <= threshold <= 1:
         raise ValueError("The threshold must be from 1/2 to 1, so that a pair shares three words.")
     word_set = F.array_sort(F.array_distinct(text.words("title")))
-    titles = subset(catalog.select("item_index", word_set.alias("words")), f"size(words) >= {DISTINCTIVE_WORDS}")
+    titles = subset(
+        catalog.select("item_index", word_set.alias("words")), f"size(words) >= {DISTINCTIVE_WORDS}"
+    )
     sets = materialize(
-        titles.groupBy("words").agg(F.min("item_index").alias("set_id"), F.count("*").alias("n_rows"))
+        titles.groupBy("words").agg(
+            F.min("item_index").alias("set_id"), F.count("*").alias("n_rows")
+        )
+    )
+    repeated = sets.where("n_rows > 1").selectExpr(
+        "set_id AS one", "set_id AS other", "1D AS similarity"
     )
-    repeated = sets.where("n_rows > 1").selectExpr("set_id AS one", "set_id AS other", "1D AS similarity")
     matches = materialize(_similar_sets(sets, threshold).unionByName(repeated))
 
     members = materialize(lookup(titles, sets, "words").select("set_id", "item_index"))
@@ -49,7 +55,9 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of different word sets, ``one`` no longer than the ``other``, with their similarity."""
     shared, whole = threshold.numerator, threshold.denominator
     signatures = materialize(_signatures(_rarest_first(sets), threshold))
-    shorter = signatures.where("as_shorter").selectExpr("signature", "set_id AS one", "n_words AS n_one")
+    shorter = signatures.where("as_shorter").selectExpr(
+        "signature", "set_id AS one", "n_words AS n_one"
+    )
     longer = signatures.selectExpr("signature", "set_id AS other", "n_words AS n_other")
     candidates = materialize(
         tiled_join(shorter, longer, "signature")
@@ -59,7 +67,12 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     hot = hot_keys(candidates, "one", "other")
     for side in ("one", "other"):
-        candidates = lookup(candidates, sets.selectExpr(f"set_id AS {side}", f"words AS {side}_words"), side, hot=hot)
+        candidates = lookup(
+            candidates,
+            sets.selectExpr(f"set_id AS {side}", f"words AS {side}_words"),
+            side,
+            hot=hot,
+        )
     overlaps = candidates.selectExpr(
         "one",
         "other",
@@ -73,7 +86,9 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _rarest_first(sets: DataFrame) -> DataFrame:
     uses = sets.selectExpr("set_id", "explode(words) AS word")
     counted = lookup(uses, uses.groupBy("word").count(), "word")
-    return counted.groupBy("set_id").agg(F.expr("sort_array(collect_list(struct(count, word))).word AS words"))
+    return counted.groupBy("set_id").agg(
+        F.expr("sort_array(collect_list(struct(count, word))).word AS words")
+    )
 
 
 def _signatures(ordered: DataFrame, threshold: Fraction) -> DataFrame:
@@ -94,7 +109,9 @@ def _signatures(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     triples = """flatten(transform(sequence(0, spare), k -> flatten(transform(sequence(0, k), j ->
         transform(sequence(0, j), i -> struct(
             xxhash64(words[i], words[j + 1], words[k + 2]) AS signature, k AS skipped))))))"""
-    singles = "transform(sequence(0, spare), i -> struct(xxhash64(words[i]) AS signature, i AS skipped))"
+    singles = (
+        "transform(sequence(0, spare), i -> struct(xxhash64(words[i]) AS signature, i AS skipped))"
+    )
     may_have_short_partner = f"n_words * {shared} <= {_MAX_WORDS_FOR_TRIPLES * whole}"
     return sized.selectExpr(
         "*",

@@ -50,9 +50,9 @@ def is_hot(key: Key, hot: HotKeys) -> Column:
 def lookup(
     rows: DataFrame, table: DataFrame, key: Key, how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has at most one row per key.
+    """Join ``rows`` to a ``table`` that has one row, or only a few, per key.
 
-    The rows of a hot key are dealt into slices, and each slice gets a copy of the table's row.
+    The rows of a hot key are dealt into slices, and each slice gets a copy of the table's rows.
     Without hot keys this is a plain join.
     """
     columns = key_columns(key)
@@ -60,6 +60,7 @@ def lookup(
         hot = hot_keys(rows, columns)
     if not hot:
         return rows.join(table, columns, how)
+    _require_same_types(rows.select(columns), table.select(columns))
     dealt = rows.withColumn("_slice", _own_slice(rows, columns, hot))
     copied = table.withColumn("_slice", _every_slice(columns, hot))
     return dealt.join(copied, [*columns, "_slice"], how).drop("_slice")
@@ -77,6 +78,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Key) -> DataFrame:
     hot_left, hot_right = (hot_keys(side, columns, per_task=edge) for side in (left, right))
     if not hot_left and not hot_right:
         return left.hint("merge").join(right, columns)
+    _require_same_types(left.select(columns), right.select(columns))
     tile = [*columns, "_tile_row", "_tile_column"]
     left = left.withColumn("_tile_row", _own_slice(left, columns, hot_left))
     left = left.withColumn("_tile_column", _every_slice(columns, hot_right))
@@ -86,24 +88,35 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Key) -> DataFrame:
     return left.hint("merge").join(right, tile).drop("_tile_row", "_tile_column")
 
 
-def narrow(table: DataFrame, key: str, wanted: DataFrame, wanted_key: str | None = None) -> DataFrame:
+def narrow(
+    table: DataFrame, key: str, wanted: DataFrame, wanted_key: str | None = None
+) -> DataFrame:
     """Drop rows of ``table`` that cannot match ``wanted``, without shuffling ``table``.
 
     A few wanted keys are broadcast as hashes. Beyond the broadcast limit they are folded into a
-    bitmap of that fixed size, which lets more strangers through; an exact join has to follow.
+    bitmap of that fixed size, which lets more strangers through, and once they would fill it
+    nothing is dropped. So an exact join has to follow.
     """
-    limit = limits.broadcast_rows(table.sparkSession)
-    hashes = wanted.select(F.xxhash64(wanted_key or key).alias("_hash"))
-    own = F.xxhash64(key)
-    if row_bound(wanted) <= limit:
-        return table.join(F.broadcast(hashes), own == F.col("_hash"), "left_semi")
+    limit, n_wanted = limits.broadcast_rows(table.sparkSession), row_bound(wanted)
+    if n_wanted > 64 * limit:
+        return table
+    _require_same_types(table.selectExpr(key), wanted.selectExpr(wanted_key or key))
+    hashes = wanted.selectExpr(f"xxhash64({wanted_key or key}) AS _hash")
+    if n_wanted <= limit:
+        return table.join(F.broadcast(hashes), F.expr(f"xxhash64({key}) = _hash"), "left_semi")
     word, bit = _bitmap_place(F.col("_hash"), limit)
     bitmap = hashes.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    word, bit = _bitmap_place(own, limit)
+    word, bit = _bitmap_place(F.xxhash64(key), limit)
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
     return table.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
+def _require_same_types(keys: DataFrame, other_keys: DataFrame) -> None:
+    """Equal numbers of different types hash differently, and their matches would be lost."""
+    if [kind for _, kind in keys.dtypes] != [kind for _, kind in other_keys.dtypes]:
+        raise TypeError(f"Keys must have the same types: {keys.dtypes} and {other_keys.dtypes}")
+
+
 def _bitmap_place(hashed: Column, n_words: int) -> tuple[Column, Column]:
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
     return F.shiftrightunsigned(hashed, 6) % n_words, bit

@@ -57,9 +57,13 @@ def fetch_urls(
     """
     spark = store.spark
     if pace.pause and spark.conf.get("spark.speculation", "false") == "true":
-        raise ValueError("Turn spark.speculation off: it would send every slow host's requests twice.")
+        raise ValueError(
+            "Turn spark.speculation off: it would send every slow host's requests twice."
+        )
     distinct = wanted.select("url").where("url IS NOT NULL").distinct()
-    requests = materialize(distinct.withColumns({"host": urls.host("url"), "is_file": F.lit(as_files)}))
+    requests = materialize(
+        distinct.withColumns({"host": urls.host("url"), "is_file": F.lit(as_files)})
+    )
     n_urls = row_bound(requests)
     if not n_urls:
         return 0
@@ -79,7 +83,9 @@ def _waves(requests: DataFrame, prepared: DataFrame, pace: Pace) -> list[DataFra
     n_waves = math.ceil(busiest / pace.urls_per_wave)
     if n_waves == 1:
         return [prepared]
-    dealt = write_scratch(prepared.withColumn("wave", F.pmod(F.hash("url"), F.lit(n_waves))), "wave")
+    dealt = write_scratch(
+        prepared.withColumn("wave", F.pmod(F.hash("url"), F.lit(n_waves))), "wave"
+    )
     return [dealt.where(f"wave = {wave}") for wave in range(n_waves)]
 
 
@@ -108,7 +114,9 @@ def _answers(requests: DataFrame, client: Client, pace: Pace, first_id: int) ->
 
 def _capture(client: Client, request: dict, timeout: float, capture_id: int) -> dict:
     url = request["url"]
-    capture = dict(capture_id=capture_id, url=url, host=request["host"], fetched_at=datetime.now(UTC))
+    capture = dict(
+        capture_id=capture_id, url=url, host=request["host"], fetched_at=datetime.now(UTC)
+    )
     try:
         answer = client.get(request, timeout)
     except Exception as failure:

@@ -25,20 +25,12 @@ def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     if table is CATALOG:
         problems += [f"column {name} is not part of it" for name in found]
     if problems:
-        raise BadInputError(f"{path} does not fit the schema of {table.name}: {'; '.join(problems)}")
+        raise BadInputError(
+            f"{path} does not fit the schema of {table.name}: {'; '.join(problems)}"
+        )
     return spark.read.schema(table.schema).parquet(path)
 
 
-def table_path(data_dir: str, table: Table) -> str:
-    """Where a folder of input tables keeps ``table``."""
-    return f"{data_dir}/{table.name}.parquet"
-
-
-def load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read ``table`` from a folder of input tables."""
-    return read_table(spark, table_path(data_dir, table), table)
-
-
 def empty(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins against them."""
     return spark.createDataFrame([], table.schema).limit(0)
@@ -46,4 +38,8 @@ def empty(spark: SparkSession, table: Table) -> DataFrame:
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The catalog at ``path``, or an empty one with all its columns if there is none yet."""
-    return read_table(spark, path, CATALOG) if Location(spark, path).exists() else empty(spark, CATALOG)
+    return (
+        read_table(spark, path, CATALOG)
+        if Location(spark, path).exists()
+        else empty(spark, CATALOG)
+    )

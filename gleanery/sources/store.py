@@ -1,6 +1,6 @@
 """A folder of Parquet tables that gain rows together, one batch at a time.
 
-A harvest writes five tables, and a stop between two of them must not leave catalog rows without
+A harvest writes several tables, and a stop between two of them must not leave catalog rows without
 their documents. So each batch goes to new subfolders, and becomes visible only when a small file
 that lists them appears under ``_commits``. Nothing is overwritten or removed::
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gleanery.scale.joins import lookup
 from gleanery.scale.scratch import write_scratch
-from gleanery.sources.inputs import empty, read_table
+from gleanery.sources.inputs import BadInputError, empty, read_table
 from gleanery.sources.paths import Location
 from gleanery.tables import LONG, Table
 
@@ -57,11 +57,11 @@ class Store:
         """The Parquet folders that make up ``table``."""
         folders: list[str] = []
         for commit in self._commits:
-            if table.name in commit["parts"]:
-                part = commit["parts"][table.name]
+            if part := commit["parts"].get(table.name):
                 if commit["replaces"]:
-                    folders = []
-                folders.append(part if ":" in part else f"{self.root}/{part}")
+                    folders.clear()
+                is_adopted = ":" in part
+                folders.append(part if is_adopted else f"{self.root}/{part}")
         return folders
 
     def read(self, table: Table) -> DataFrame:
@@ -77,45 +77,38 @@ class Store:
         return rows.selectExpr(*table.columns)
 
     def read_versions(self, table: Table) -> DataFrame:
-        """A plain scan of ``table``, with any replaced rows and the ``_batch`` of keyed ones."""
+        """A plain scan of ``table``. A keyed one includes replaced rows and ``_batch``."""
         stored = Table(table.name, dict(table.types, _batch=LONG)) if table.key else table
         folders = self.folders(table)
         if not folders:
             return empty(self.spark, stored)
         return self.spark.read.schema(stored.schema).parquet(*folders)
 
-    def commit(self, parts: dict[Table, DataFrame], label: str | None = None) -> None:
-        """Add rows to several tables, all or none. In a keyed table they replace their key's rows."""
-        with ThreadPoolExecutor(max(len(parts), 1)) as pool:
-            writes = {
-                table.name: pool.submit(inheritable_thread_target(self.spark)(self.write), table, rows)
-                for table, rows in parts.items()
-            }
-        self._publish({name: write.result() for name, write in writes.items()}, label)
-
-    def adopt(self, paths: dict[Table, str]) -> None:
-        """Start tables from existing Parquet files, which stay where they are and are only read."""
-        parts = {}
-        for table, path in paths.items():
-            read_table(self.spark, path, table)
-            part = Location(self.spark, path).qualified()
-            if not self.folders(table):
-                parts[table.name] = part
-            elif not any(commit["parts"].get(table.name) == part for commit in self._commits):
-                raise ValueError(f"{self.root} already has a table {table.name}")
-        if parts:
-            self._publish(parts)
+    def commit(self, tables: dict[Table, DataFrame], label: str | None = None) -> None:
+        """Add rows to several tables, all or none. In a keyed one they replace their key's rows."""
+        self.publish(self.write_all(tables), label)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole of ``table``. Its earlier folders stay on disk, unlisted."""
-        self._publish({table.name: self.write(table, rows)}, replaces=True)
+        self.publish(self.write_all({table: rows}), replaces=True)
 
     def compact(self, table: Table) -> None:
         """Rewrite ``table`` as one folder, without the rows that upserts have replaced."""
         self.replace(table, self.read(table))
 
+    def adopt(self, paths: dict[Table, str]) -> None:
+        """Start tables from existing Parquet files, which stay where they are and are only read."""
+        for table, path in paths.items():
+            if table.key or self.folders(table):
+                raise BadInputError(
+                    f"Only a new table without a key can be adopted, not {table.name}."
+                )
+            read_table(self.spark, path, table)
+        if paths:
+            self.publish({t.name: Location(self.spark, p).qualified() for t, p in paths.items()})
+
     def write(self, table: Table, rows: DataFrame) -> str:
-        """Write rows to a new subfolder, which no reader sees before a commit lists it."""
+        """Write rows to a new subfolder, which no reader sees before it is published."""
         part = f"{table.name}/{self.next_batch:08d}-{uuid.uuid4().hex[:12]}"
         rows = rows.to(table.schema)
         if table.key:
@@ -123,7 +116,25 @@ class Store:
         rows.write.parquet(f"{self.root}/{part}")
         return part
 
-    def _publish(self, parts: dict[str, str], label: str | None = None, replaces: bool = False) -> None:
+    def write_all(self, tables: dict[Table, DataFrame]) -> dict[str, str]:
+        """Write several tables side by side, and give their subfolders by table name."""
+        with ThreadPoolExecutor(max(len(tables), 1)) as pool:
+            writes = {
+                table.name: pool.submit(
+                    inheritable_thread_target(self.spark)(self.write), table, rows
+                )
+                for table, rows in tables.items()
+            }
+        return {name: write.result() for name, write in writes.items()}
+
+    def read_unpublished(self, table: Table, parts: dict[str, str]) -> DataFrame:
+        """The rows of ``table`` that ``write_all`` has just written."""
+        return self.spark.read.schema(table.schema).parquet(f"{self.root}/{parts[table.name]}")
+
+    def publish(
+        self, parts: dict[str, str], label: str | None = None, replaces: bool = False
+    ) -> None:
+        """Make written subfolders visible together, as the next batch."""
         commit = {"label": label, "parts": parts, "replaces": replaces}
         if not self._next_marker().publish_text(json.dumps(commit)):
             raise StoreChangedError(f"Batch {self.next_batch} of {self.root} is already taken.")

@@ -1,6 +1,5 @@
 """How a request is answered: over HTTP, or from the captures of an earlier crawl."""
 
-import codecs
 import re
 import urllib.request
 from http.client import IncompleteRead
@@ -8,16 +7,18 @@ from typing import Any, NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote, urlsplit
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery import __version__
 from gleanery.scale.joins import narrow
+from gleanery.scale.ordering import first_per_key
 from gleanery.tables import CAPTURE_ORDER
 
 # Statuses that ask to come back later. They count as failures, so the URL stays pending.
 RETRY_STATUSES = (429, 502, 503, 504)
 PAGE_TYPES = ("text/html", "application/xhtml+xml")
+_URL_SYNTAX = "%/:=&?~+!$,;'@()*[]"
 
 
 class Answer(NamedTuple):
@@ -50,7 +51,7 @@ class Client:
 
 
 class Http(Transport, Client):
-    """Real requests. Redirects are followed, certificates checked, and only HTTP(S) is spoken."""
+    """Real requests. Redirects are followed and certificates are checked."""
 
     def __init__(self, *handlers: urllib.request.BaseHandler, user_agent: str | None = None):
         self._handlers = handlers
@@ -66,11 +67,12 @@ class Http(Transport, Client):
         # Links come from other people's pages, and must not reach this machine's files.
         if parts.scheme not in ("http", "https"):
             raise ValueError(f"unsupported scheme: {parts.scheme}")
-        path, query = (quote(part, safe="%/:=&?~+!$,;'@()*[]") for part in (parts.path, parts.query))
+        path, query = quote(parts.path, _URL_SYNTAX), quote(parts.query, _URL_SYNTAX)
         sent = parts._replace(path=path, query=query).geturl()
         self._opener = self._opener or urllib.request.build_opener(*self._handlers)
+        message = urllib.request.Request(sent, headers=self._headers)
         try:
-            response = self._opener.open(urllib.request.Request(sent, None, self._headers), None, timeout)
+            response = self._opener.open(message, timeout=timeout)
         except HTTPError as refusal:
             response = refusal
         with response:
@@ -92,7 +94,7 @@ def _page_text(content: bytes, charset: str | None) -> str:
     if not charset and (meta := re.search(rb"""(?i)<meta[^>]*charset=["']?([\w-]+)""", content)):
         charset = meta[1].decode()
     try:
-        return content.decode(codecs.lookup(charset or "utf-8").name, "replace")
+        return content.decode(charset or "utf-8", "replace")
     except LookupError:
         return content.decode("utf-8", "replace")
 
@@ -100,28 +102,22 @@ def _page_text(content: bytes, charset: str | None) -> str:
 class Replay(Transport):
     """Plays back a recorded crawl, to try out profiles and retry settings without a network.
 
-    The n-th attempt at a URL gets its n-th capture, failed or not, and later attempts its last.
+    The first attempt at a URL gets its earliest capture, failed or not. A retry finds the outage
+    over, and gets the first capture that loaded if there is one.
     """
 
     def __init__(self, captures: DataFrame):
         self._captures = captures
 
     def prepare(self, requests: DataFrame, attempt: int) -> DataFrame:
-        recorded = narrow(self._captures, "url", requests)
-        turn = F.row_number().over(Window.partitionBy("url").orderBy(*CAPTURE_ORDER))
-        # Spark applies a row-number bound before the shuffle, so a much-polled URL stays small.
-        played = (
-            recorded.select("url", *CAPTURE_ORDER)
-            .distinct()
-            .withColumn("turn", turn)
-            .where(f"turn <= {attempt}")
-            .groupBy("url")
-            .agg(F.max_by("capture_id", "turn").alias("capture_id"))
+        recorded = narrow(self._captures.drop("host"), "url", requests)
+        loaded_first = [F.col("error").isNotNull()] if attempt > 1 else []
+        played = first_per_key(recorded, "url", [*loaded_first, *CAPTURE_ORDER])
+        return requests.join(played.hint("merge"), "url", "left").selectExpr(
+            *requests.columns,
+            *Answer._fields,
+            "if(capture_id IS NULL, 'not recorded', error) AS error",
         )
-        answers = recorded.select("capture_id", *Answer._fields, "error").dropDuplicates(["capture_id"])
-        known = requests.join(played, "url").join(answers.hint("merge"), "capture_id")
-        unknown = requests.join(played, "url", "left_anti").withColumn("error", F.lit("not recorded"))
-        return known.unionByName(unknown, allowMissingColumns=True).drop("capture_id")
 
     def client(self) -> Client:
         return _Recorded()

@@ -28,26 +28,36 @@ URL_STATES = Table(
 )
 FETCH_HEALTH = Table(
     "fetch_health",
-    dict(host=TEXT, hour_start=TIME, n_requests=LONG, n_failed=LONG, n_not_ok=LONG, body_bytes=LONG),
+    dict(
+        host=TEXT, hour_start=TIME, n_requests=LONG, n_failed=LONG, n_not_ok=LONG, body_bytes=LONG
+    ),
     key=("host", "hour_start"),
 )
 
 
-def track_url_states(captures: DataFrame, store: Store, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Keep each URL's attempts and kept capture in ``URL_STATES``; a late, earlier success takes over."""
-    attempts = _once(captures.selectExpr("url", *CAPTURE_ORDER, "http_status", "error IS NOT NULL AS failed"))
+def track_url_states(
+    captures: DataFrame, store: Store, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep each URL's attempts and kept capture in ``URL_STATES`` as captures arrive."""
+    attempts = _once(
+        captures.selectExpr("url", *CAPTURE_ORDER, "http_status", "error IS NOT NULL AS failed")
+    )
     states = attempts.groupBy("url").agg(
         F.count("*").alias("n_attempts"),
         F.count_if("failed").alias("n_failed"),
         F.min(F.when(~F.col("failed"), F.struct(*CAPTURE_ORDER, "http_status"))).alias("kept"),
         F.max("fetched_at").alias("last_attempt_at"),
     )
-    updates = states.selectExpr("*", "kept.capture_id AS kept_capture_id", "kept.http_status", "kept IS NULL AS is_pending")
+    updates = states.selectExpr(
+        "*", "kept.capture_id AS kept_capture_id", "kept.http_status", "kept IS NULL AS is_pending"
+    )
     return start_upserts(updates, URL_STATES, store, checkpoint, every)
 
 
-def track_fetch_health(captures: DataFrame, store: Store, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Keep requests, failures, other answers than 200 and bytes per host and UTC hour in ``FETCH_HEALTH``."""
+def track_fetch_health(
+    captures: DataFrame, store: Store, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep requests, failures and bytes per host and UTC hour in ``FETCH_HEALTH``."""
     requests = captures.select(
         "capture_id",
         "host",

@@ -36,4 +36,6 @@ def harvest_stream(
         listings = pages.selectExpr(*place, "url AS listing_url", "true AS has_page", "item_links")
         harvest_listings(listings, crawl, store, label)
 
-    return start_stream(loaded(listing_pages, *place, "address", "html"), store, checkpoint, harvest, every)
+    return start_stream(
+        loaded(listing_pages, *place, "address", "html"), store, checkpoint, harvest, every
+    )

@@ -18,12 +18,16 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_COMPACT_AFTER_BATCHES = 100
+COMPACT_AFTER_BATCHES = 100
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 10_000) -> DataFrame:
-    """The rows of the files that appear in ``folder``, oldest file first, as a stream of ``table``."""
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def read_arrivals(
+    spark: SparkSession, folder: str, table: Table, files_per_batch: int = 10_000
+) -> DataFrame:
+    """The rows of the files that appear in ``folder``, oldest file first, as a stream."""
+    return spark.readStream.schema(table.schema).option(
+        "maxFilesPerTrigger", files_per_batch
+    ).parquet(folder)
 
 
 def start_stream(
@@ -54,7 +58,11 @@ def start_stream(
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _settings(stream.sparkSession, _STATE_SETTINGS):
+    # Every state partition is opened and committed in every batch, however small.
+    one_per_core = {
+        "spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism)
+    }
+    with _settings(stream.sparkSession, _STATE_SETTINGS | one_per_core):
         return writer.foreachBatch(on_batch).start()
 
 
@@ -72,7 +80,7 @@ def start_upserts(
 
 def compact_if_due(store: Store, table: Table) -> None:
     """Keep a table that a stream upserts from filling up with replaced rows."""
-    if len(store.folders(table)) > _COMPACT_AFTER_BATCHES:
+    if len(store.folders(table)) > COMPACT_AFTER_BATCHES:
         store.compact(table)
 
 

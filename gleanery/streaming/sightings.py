@@ -17,11 +17,20 @@ from gleanery.tables import FLAG, INT, LONG, SIGHTING_ORDER, TEXT, TIME, Table
 NEW_TITLES = Table("new_titles", dict(title=TEXT, sighting_id=LONG, item_url=TEXT))
 DOWNLOAD_PROGRESS = Table(
     "download_progress",
-    dict(sighting_id=LONG, n_links=LONG, n_downloaded=LONG, n_refused=LONG, n_waiting=LONG, is_ready=FLAG),
+    dict(
+        sighting_id=LONG,
+        n_links=LONG,
+        n_downloaded=LONG,
+        n_refused=LONG,
+        n_waiting=LONG,
+        is_ready=FLAG,
+    ),
     key=("sighting_id",),
 )
 SIGHTED_LINKS = Table("sighted_links", dict(sighting_id=LONG, ordinal=INT, url=TEXT))
-URL_ANSWERS = Table("url_answers", dict(url=TEXT, fetched_at=TIME, capture_id=LONG, http_status=INT))
+URL_ANSWERS = Table(
+    "url_answers", dict(url=TEXT, fetched_at=TIME, capture_id=LONG, http_status=INT)
+)
 
 
 def announce_new_titles(
@@ -33,9 +42,9 @@ def announce_new_titles(
     """
 
     def announce(batch: DataFrame, label: str) -> None:
-        firsts = materialize(first_per_key(batch, "title", SIGHTING_ORDER))
+        firsts = first_per_key(batch, "title", SIGHTING_ORDER)
         known = catalog.select("title").union(store.read(NEW_TITLES).select("title"))
-        store.commit({NEW_TITLES: drop_known(firsts, narrow(known, "title", firsts), ["title"])}, label)
+        store.commit({NEW_TITLES: drop_known(firsts, known, ["title"])}, label)
 
     titled = staged.where("title IS NOT NULL").select("title", "item_url", *SIGHTING_ORDER)
     return start_stream(titled, store, checkpoint, announce, every)
@@ -50,7 +59,9 @@ def track_download_progress(
     which a stream-to-stream join cannot take back. So links and answers are kept as tables, and
     each batch recounts just the sightings that it touches.
     """
-    sightings = staged.where("title IS NOT NULL").select("sighting_id", "primary_links", "fallback_links")
+    sightings = staged.where("title IS NOT NULL").select(
+        "sighting_id", "primary_links", "fallback_links"
+    )
     arrivals = sightings.unionByName(loaded(captures, "http_status"), allowMissingColumns=True)
 
     def update(batch: DataFrame, label: str) -> None:
@@ -70,8 +81,12 @@ def _progress_tables(arrivals: DataFrame, store: Store) -> dict[Table, DataFrame
 
     old_links = store.read(SIGHTED_LINKS)
     waiting = materialize(narrow(old_links, "url", answered))
-    stirred = materialize(lookup(waiting, new_answers, "url", "left_semi").select("sighting_id").distinct())
-    stirred_links = narrow(old_links, "sighting_id", stirred).join(stirred, "sighting_id", "left_semi")
+    stirred = materialize(
+        lookup(waiting, new_answers, "url", "left_semi").select("sighting_id").distinct()
+    )
+    stirred_links = narrow(old_links, "sighting_id", stirred).join(
+        stirred, "sighting_id", "left_semi"
+    )
     links = materialize(stirred_links.unionByName(new_links))
 
     answers = first_loaded(narrow(store.read(URL_ANSWERS), "url", links).unionByName(new_answers))

@@ -106,7 +106,9 @@ CATALOG = Table(
     ),
 )
 DOCUMENTS = Table("stored_assets", dict(path=TEXT, item_url=TEXT, stored_at=TIME, content=BYTES))
+SIZED_DOCUMENTS = Table(DOCUMENTS.name, dict(DOCUMENTS.types, n_bytes=LONG))
 RECORD_TEXTS = Table("record_texts", dict(path=TEXT, item_url=TEXT, content=TEXT))
+DISPLACED_RECORDS = Table("displaced_records", dict(path=TEXT, item_url=TEXT))
 FAILED_DOWNLOADS = Table(
     "failed_downloads", dict(item_url=TEXT, ordinal=INT, path=TEXT, url=TEXT, http_status=INT)
 )
