@@ -3,44 +3,32 @@
 import inspect
 from functools import cache
 
-from gleanery.queries import (
-    catalog,
-    crawl,
-    documents,
-    downloads,
-    extraction,
-    harvests,
-    records,
-    sightings,
-    stores,
-)
+from gleanery.queries.registry import QUERIES
 from tests.plain import files, harvest, reports
 from tests.plain.data import Data
 from tests.support import run_sql
 
-_MODULES = (catalog, crawl, documents, downloads, extraction, harvests, records, sightings, stores)
-
-QUERIES = {
-    name: function
-    for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if inspect.getmodule(function) is module
-    and not name.startswith("_")
-    and "spark" in inspect.signature(function).parameters
-}
 SQL = {
     name: sql
     for name, function in QUERIES.items()
     if (sql := getattr(inspect.getmodule(function), f"{name.upper()}_SQL", None))
 }
 PLAIN = {
-    **{name: getattr(module, name) for name in QUERIES for module in (files, harvest, reports) if hasattr(module, name)},
+    **{
+        name: getattr(module, name)
+        for name in QUERIES
+        for module in (files, harvest, reports)
+        if hasattr(module, name)
+    },
+    "harvest_live": harvest.harvest_incremental,
     "join_item_pages": harvest.extract_item_fields,
     **{
         f"extract_{field}": harvest.resolve_issued_date
         for field in ("title", "abstract", "uri", "collections", "authors", "record_link")
     },
-    "split_rejects": lambda data: [r for r in harvest.harvest_rejects(data) if r["stage"] in ("listing", "item")],
+    "split_rejects": lambda data: [
+        r for r in harvest.harvest_rejects(data) if r["stage"] in ("listing", "item")
+    ],
 }
 
 load_data = cache(Data)

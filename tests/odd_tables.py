@@ -1,4 +1,4 @@
-"""A small crawl, made up for tests, drawn from so few and such odd values that everything collides."""
+"""A small crawl, made up for tests, drawn from so few and such odd values that all collide."""
 
 import random
 
@@ -12,23 +12,62 @@ from tests.plain.files import sheet_cells
 
 HOSTS = ["https://a.example.org", "https://b.example.org"]
 TITLES = [
-    *["", "Editorial", "Editorial", "editorial", "Editorial ", "...", "a/b", "Año", "Año", "x" * 300],
+    *[
+        "",
+        "Editorial",
+        "Editorial",
+        "editorial",
+        "Editorial ",
+        "...",
+        "a/b",
+        "Año",
+        "Año",
+        "x" * 300,
+    ],
     *[f"Modelo de análisis del río {end}" for end in ("", "Sur", "sur.", "Sur alto", "Norte")],
     *[f"Informe {number}" for number in range(22)],
 ]
-NAMES = ["Muñoz, José A.", "MUNOZ, JOSE A", " ", "", "李明", "O’Hara, Ana", "Søren ﬁn", "Paz,\nLuz", "Ruiz, B."]
+NAMES = [
+    "Muñoz, José A.",
+    "MUNOZ, JOSE A",
+    " ",
+    "",
+    "李明",
+    "O’Hara, Ana",
+    "Søren ﬁn",
+    "Paz,\nLuz",
+    "Ruiz, B.",
+]
 COLLECTIONS = ["Tesis", "", " ", "Actas, informes", "Geología", "No disponible"]
 IDENTIFIERS = ["", "10.1/23", "10.12/3", " _x ", "...", "ñ" * 200, *[f"id/{n}" for n in range(12)]]
-ENDINGS = ["a.pdf", "b.PDF?x=1", "c.tar.gz", "v.mp4", "v.MP4", "100%.zip", "a%2Epng", ".oculto", "a,b.docx;s=1.2"]
+ENDINGS = [
+    "a.pdf",
+    "b.PDF?x=1",
+    "c.tar.gz",
+    "v.mp4",
+    "v.MP4",
+    "100%.zip",
+    "a%2Epng",
+    ".oculto",
+    "a,b.docx;s=1.2",
+]
 FILES = [f"{host}/f/{ending}" for host in HOSTS for ending in ENDINGS]
 ITEMS = [f"{HOSTS[number % 2]}/handle/{number}" for number in range(48)]
-BODIES = [b"", b"%PDF-1", b"PK\x03\x04", b"\xff\xd8\xff", b"\x89PNG", b"<!DOCTYPE HTML>", b"\0" * 131_072]
+BODIES = [
+    b"",
+    b"%PDF-1",
+    b"PK\x03\x04",
+    b"\xff\xd8\xff",
+    b"\x89PNG",
+    b"<!DOCTYPE HTML>",
+    b"\0" * 131_072,
+]
 DATES = [None, "", "2019", "c. 2015-06", "s.f.", "12345", "2024"]
 TEXTS = [None, "", "\xa0", "Modelo y ANÁLISIS, análisis", 'a|b "c" \\ d\ne']
 
 
 def write_odd_tables(folder, seed):
-    """Write all input tables to ``folder``, shuffled and with repeated rows where they may occur."""
+    """Write all input tables to ``folder``, shuffled and with repeated rows where allowed."""
     draw = _Draws(seed)
     catalog = draw.catalog(12)
     contents = {
@@ -48,7 +87,9 @@ def write_odd_tables(folder, seed):
 
 
 def write_table(folder, table, rows):
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(table.schema)), f"{folder}/{table.name}.parquet")
+    pq.write_table(
+        pa.Table.from_pylist(rows, to_arrow_schema(table.schema)), f"{folder}/{table.name}.parquet"
+    )
 
 
 class _Draws(random.Random):
@@ -62,7 +103,10 @@ class _Draws(random.Random):
             (f"{HOSTS[0]}/never?offset={{offset}}", -1),
             (f"{HOSTS[1]}/all?offset={{offset}}", None),
         ]
-        self.sources = [dict(source_id=n, url_template=t, last_offset=last) for n, (t, last) in enumerate(listings, 1)]
+        self.sources = [
+            dict(source_id=n, url_template=t, last_offset=last)
+            for n, (t, last) in enumerate(listings, 1)
+        ]
 
     def some(self, values, most=3):
         return self.choices(values, k=self.randint(0, most))
@@ -98,13 +142,24 @@ class _Draws(random.Random):
         )
 
     def record_page(self):
-        ragged = self.some(["<tr><th>Campo</th></tr>", "<tr><td></td></tr>", '<tr><td class="label-cell">x</td></tr>'], 2)
-        return site.record_page(self.choice([None, [], *[ragged + self.fields()] * 6]), self.some(["", *FILES]))
+        ragged = self.some(
+            [
+                "<tr><th>Campo</th></tr>",
+                "<tr><td></td></tr>",
+                '<tr><td class="label-cell">x</td></tr>',
+            ],
+            2,
+        )
+        return site.record_page(
+            self.choice([None, [], *[ragged + self.fields()] * 6]), self.some(["", *FILES])
+        )
 
     def captures(self):
         makers = {url: lambda: dict(body=self.choice([None, *BODIES])) for url in FILES}
         for url in ITEMS:
-            makers[url] = lambda: dict(html=self.item_page(), final_url=self.choice([None] * 9 + ITEMS[:4]))
+            makers[url] = lambda: dict(
+                html=self.item_page(), final_url=self.choice([None] * 9 + ITEMS[:4])
+            )
             makers[f"{url}?show=full"] = lambda: dict(html=self.record_page())
         for source in self.sources:
             for offset in (0, 7, 20, 27, 40, 60, 80):
@@ -119,7 +174,9 @@ class _Draws(random.Random):
                     http_status=self.choice([200] * 7 + [404, 206, None]),
                     content_length=self.choice([None, 0, 393_216]),
                 )
-                rows.append(site.capture(ids.pop(), url, self.choice([0, 0, 59, 60, 150, 2000]), **answer))
+                rows.append(
+                    site.capture(ids.pop(), url, self.choice([0, 0, 59, 60, 150, 2000]), **answer)
+                )
         return rows
 
     def sightings(self):
@@ -144,25 +201,40 @@ class _Draws(random.Random):
 
     def metadata_rows(self):
         return [
-            dict(item_url=url, row_no=n, host=url.split("/")[2], label=label, value=self.choice([None, *[value] * 6]))
+            dict(
+                item_url=url,
+                row_no=n,
+                host=url.split("/")[2],
+                label=label,
+                value=self.choice([None, *[value] * 6]),
+            )
             for url in ITEMS[4:]
             for n, (label, value) in enumerate(self.some([(None, None)], 1) + self.fields(), 1)
         ]
 
     def path(self):
-        return f"doc/{self.choice(['', '10123', 'Editorial', '__x', 'id1', 'Año'])}_doc_{self.randint(1, 3)}"
+        stem = self.choice(["", "10123", "Editorial", "__x", "id1", "Año"])
+        return f"doc/{stem}_doc_{self.randint(1, 3)}"
 
     def catalog(self, size):
         def attachment():
             return dict(
                 ordinal=self.randint(1, 3),
-                path=self.choice([None, "no se pudo descargar el archivo", self.path(), self.path()]),
+                path=self.choice(
+                    [None, "no se pudo descargar el archivo", self.path(), self.path()]
+                ),
                 ext=self.choice([None, "", ".pdf", ".PDF", ".docx", ".jpeg", ".txt"]),
                 url=self.choice([None, "", *FILES]),
                 status=self.choice([None, "Error en la descarga", "Archivo ya existente"]),
             )
 
-        queries = ["", "offset=007", "offset=20", "offset=&my_offset=40&offset=60", f"offset={'9' * 19}"]
+        queries = [
+            "",
+            "offset=007",
+            "offset=20",
+            "offset=&my_offset=40&offset=60",
+            f"offset={'9' * 19}",
+        ]
         return [
             site.catalog_row(
                 index,
@@ -174,15 +246,27 @@ class _Draws(random.Random):
                 abstract=self.choice(TEXTS),
                 collections=self.choice([None, ", ".join(self.some(COLLECTIONS))]),
                 date_issued=self.choice(DATES),
-                attachments=self.choice([self.odd_list([attachment() for _ in range(4)]), [attachment()] * 31]),
+                attachments=self.choice(
+                    [self.odd_list([attachment() for _ in range(4)]), [attachment()] * 31]
+                ),
             )
             for index in self.sample(range(3, 3 + 2 * size), size)
         ]
 
     def documents(self):
-        paths = {self.path() for _ in range(12)} | {"doc/../out", "doc/", "elsewhere", "doc/" + "ñ" * 128}
+        paths = {self.path() for _ in range(12)} | {
+            "doc/../out",
+            "doc/",
+            "elsewhere",
+            "doc/" + "ñ" * 128,
+        }
         return [
-            dict(path=path, item_url=self.choice([None, *ITEMS[:3]]), stored_at=site.START, content=self.choice(BODIES))
+            dict(
+                path=path,
+                item_url=self.choice([None, *ITEMS[:3]]),
+                stored_at=site.START,
+                content=self.choice(BODIES),
+            )
             for path in sorted(paths)
         ]
 
@@ -196,12 +280,19 @@ class _Draws(random.Random):
         return [dict(source_id=n % 3, row_no=n, cells=cells) for n, cells in enumerate(rows, 1)]
 
     def record_files(self):
-        contents = ["".join(self.some(["a", "ñ", "|", '"', '""', "\\", "\r\n", "\n", "\r", " "], 9)) for _ in range(200)]
-        return [dict(path=f"metadato/{n}.csv", modified_at=site.START, content=c) for n, c in enumerate(contents)]
+        contents = [
+            "".join(self.some(["a", "ñ", "|", '"', '""', "\\", "\r\n", "\n", "\r", " "], 9))
+            for _ in range(200)
+        ]
+        return [
+            dict(path=f"metadato/{n}.csv", modified_at=site.START, content=c)
+            for n, c in enumerate(contents)
+        ]
 
     def articles(self):
         blocks = [
-            "<nav><ul><li><a href='../x'>Uno</a><li><a></a><li><A HREF=/ñ?a=1&amp;b>Dos</A></ul></nav>",
+            "<nav><ul><li><a href='../x'>Uno</a><li><a></a>"
+            "<li><A HREF=/ñ?a=1&amp;b>Dos</A></ul></nav>",
             "<article><h1>Título</h1><p><b>Uno<br><p>Dos &amp; tres</article>",
             "<article><h1> </h1></article>",
             "<script>'<article><h1>No</h1>'</script><!-- <article> -->",

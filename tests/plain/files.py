@@ -8,15 +8,19 @@ from tests.plain.harvest import accept
 from tests.plain.text import entries, is_blank
 
 SINGLES = (
-    "item_index identifier title authors abstract collections date_issued listing_url item_url uri metadata_path"
+    "item_index identifier title authors abstract collections date_issued "
+    "listing_url item_url uri metadata_path"
 ).split()
 SLOT_STARTS = {"path": 11, "ext": 41, "url": 71, "status": 101}
-MARKERS = dict.fromkeys(["authors", "abstract", "collections", "date_issued", "uri"], "No disponible")
+MARKERS = dict.fromkeys(
+    ["authors", "abstract", "collections", "date_issued", "uri"], "No disponible"
+)
 MARKERS["metadata_path"] = "sin meta ruta"
 
 
 def parse_rows(content):
     """The rows of pipe-delimited text, or ``None`` if it is malformed."""
+    csv.field_size_limit(max(len(content), csv.field_size_limit()))
     try:
         return list(csv.reader(io.StringIO(content, newline=""), delimiter="|", strict=True))
     except csv.Error:
@@ -43,7 +47,9 @@ def _fault(cells):
 
 def _attachment(cells, slot):
     fields = {name: cells[start + slot] or "" for name, start in SLOT_STARTS.items()}
-    return dict(ordinal=slot + 1, **{k: v.removeprefix(" ") if slot else v for k, v in fields.items()})
+    return dict(
+        ordinal=slot + 1, **{k: v.removeprefix(" ") if slot else v for k, v in fields.items()}
+    )
 
 
 def import_catalog_sheet(data):
@@ -53,19 +59,30 @@ def import_catalog_sheet(data):
             continue
         row = dict(sheet_row, reason=_fault(cells), attachments=None, **dict.fromkeys(SINGLES))
         if row["reason"] is None:
-            row.update({name: None if cell == MARKERS.get(name) else cell for name, cell in zip(SINGLES, cells)})
+            row.update(
+                {
+                    name: None if cell == MARKERS.get(name) else cell
+                    for name, cell in zip(SINGLES, cells)
+                }
+            )
             row["item_index"] = int(cells[0])
-            row["attachments"] = [_attachment(cells, s) for s in range(30) if not is_blank(cells[11 + s])]
+            row["attachments"] = [
+                _attachment(cells, s) for s in range(30) if not is_blank(cells[11 + s])
+            ]
         yield row
 
 
 def merge_catalog(data):
-    added = accept([row for row in import_catalog_sheet(data) if row["reason"] is None], data.catalog_rows)
+    added = accept(
+        [row for row in import_catalog_sheet(data) if row["reason"] is None], data.catalog_rows
+    )
     return [dict(row, sheet_row_no=row.get("row_no")) for row in data.catalog_rows + added]
 
 
 def sheet_cells(row):
     """The 131 cells that show a catalog row."""
     slots = (entries(row["attachments"]) + [dict.fromkeys(SLOT_STARTS)] * 30)[:30]
-    singles = [MARKERS.get(name, "") if row.get(name) is None else str(row[name]) for name in SINGLES]
+    singles = [
+        MARKERS.get(name, "") if row.get(name) is None else str(row[name]) for name in SINGLES
+    ]
     return singles + [slot[field] or "" for field in SLOT_STARTS for slot in slots]

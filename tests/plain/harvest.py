@@ -48,16 +48,22 @@ def resolve_issued_date(data, catalog=()):
                 rows=rows,
                 date_issued=first_value(rows, "dc.date.issued", "own_text"),
                 primary_links=pages.links_of(record, REPOSITORY.primary_links),
-                fallback_links=pages.links_of(data.kept[item["link_url"]], REPOSITORY.fallback_links),
+                fallback_links=pages.links_of(
+                    data.kept[item["link_url"]], REPOSITORY.fallback_links
+                ),
             )
 
 
 def first_value(rows, label, column="value"):
-    return next((r[column] for r in rows or [] if r["label"] == label and r["value"] is not None), None)
+    return next(
+        (r[column] for r in rows or [] if r["label"] == label and r["value"] is not None), None
+    )
 
 
 def chosen_links(item):
-    return list(enumerate(text.entries(item["primary_links"]) or text.entries(item["fallback_links"]), 1))
+    return list(
+        enumerate(text.entries(item["primary_links"]) or text.entries(item["fallback_links"]), 1)
+    )
 
 
 def extract_attachment_links(data):
@@ -67,7 +73,11 @@ def extract_attachment_links(data):
 
 
 def extract_metadata_rows(data):
-    return [dict(row, url=url) for url, page in data.kept.items() for row in pages.record_rows(page) or []]
+    return [
+        dict(row, url=url)
+        for url, page in data.kept.items()
+        for row in pages.record_rows(page) or []
+    ]
 
 
 def extract_with_profile(data):
@@ -82,7 +92,13 @@ def extract_with_profile(data):
 def with_fates(items, catalog):
     titles, urls = {row["title"] for row in catalog}, {row["item_url"] for row in catalog}
     for item in items:
-        fate = "known_title" if item["title"] in titles else "known_url" if item["item_url"] in urls else "added"
+        fate = (
+            "known_title"
+            if item["title"] in titles
+            else "known_url"
+            if item["item_url"] in urls
+            else "added"
+        )
         if fate == "added":
             titles.add(item["title"])
             urls.add(item["item_url"])
@@ -110,23 +126,39 @@ def publish(items, data, assets):
         attachments = []
         for ordinal, url in chosen_links(item):
             path, answer = f"doc/{item['stem']}_doc_{ordinal}", data.kept.get(url)
-            entry = dict(ordinal=ordinal, path=path, ext=text.extension(url), url=url, status="Archivo ya existente")
+            entry = dict(
+                ordinal=ordinal,
+                path=path,
+                ext=text.extension(url),
+                url=url,
+                status="Archivo ya existente",
+            )
             if path not in store and answer and answer["http_status"] == 200:
                 body = answer["body"] or b""
                 store[path] = dict(path=path, item_url=item["item_url"], content=body, is_new=True)
                 entry["status"] = text.size_message(len(body), answer["content_length"])
             elif path not in store:
-                entry.update(path="no se pudo descargar el archivo", ext="", url="", status="Error en la descarga")
+                entry.update(
+                    path="no se pudo descargar el archivo",
+                    ext="",
+                    url="",
+                    status="Error en la descarga",
+                )
             attachments.append(entry)
         rows.append(dict(with_joined_names(item), attachments=attachments))
     documents = [
-        dict(d, n_bytes=len(d["content"]), sha256=hashlib.sha256(d["content"]).hexdigest()) for d in store.values()
+        dict(d, n_bytes=len(d["content"]), sha256=hashlib.sha256(d["content"]).hexdigest())
+        for d in store.values()
     ]
     return rows, documents
 
 
 def with_joined_names(item):
-    return dict(item, authors=text.join_authors(item["authors"]), collections=text.join_collections(item["collections"]))
+    return dict(
+        item,
+        authors=text.join_authors(item["authors"]),
+        collections=text.join_collections(item["collections"]),
+    )
 
 
 def harvest_catalog(data):
@@ -134,7 +166,11 @@ def harvest_catalog(data):
 
 
 def _continued(data):
-    return publish(accept(resolve_issued_date(data, data.catalog_rows), data.catalog_rows), data, data.stored_assets)
+    return publish(
+        accept(resolve_issued_date(data, data.catalog_rows), data.catalog_rows),
+        data,
+        data.stored_assets,
+    )
 
 
 def harvest_incremental(data):
@@ -175,11 +211,15 @@ def harvest_rejects(data):
 def harvest_funnel(data):
     counts = {source["source_id"]: Counter() for source in data.listing_sources}
     for page in frontier(data, data.catalog_rows):
-        counts[page["source_id"]].update(pages_planned=1, pages_read=int(page["listing_url"] in data.kept))
+        counts[page["source_id"]].update(
+            pages_planned=1, pages_read=int(page["listing_url"] in data.kept)
+        )
     items = list(extract_item_fields(data, data.catalog_rows))
     for item in items:
         counts[item["source_id"]].update(["n_links", item["state"]])
-    for item, fate in with_fates([item for item in items if item["state"] == "ok"], data.catalog_rows):
+    for item, fate in with_fates(
+        [item for item in items if item["state"] == "ok"], data.catalog_rows
+    ):
         counts[item["source_id"]][fate] += 1
     return [Counter(source_id=source_id, **counted) for source_id, counted in counts.items()]
 
@@ -192,7 +232,12 @@ def pending_urls(data):
     for kind, url in wanted:
         if url is not None and url not in data.kept:
             tried = data.attempts.get(url, [])
-            yield dict(kind=kind, url=url, failed_attempts=len(tried), last_error=tried[-1]["error"] if tried else None)
+            yield dict(
+                kind=kind,
+                url=url,
+                failed_attempts=len(tried),
+                last_error=tried[-1]["error"] if tried else None,
+            )
 
 
 def upsert_metadata_store(data):
@@ -242,10 +287,23 @@ def concat_names(data):
 
 
 def normalize_authors(data):
-    names = {name for row in data.staged_items for name in row["authors"] or [] if not text.is_blank(name)}
+    names = {
+        name
+        for row in data.staged_items
+        for name in row["authors"] or []
+        if not text.is_blank(name)
+    }
     return [dict(name=name, plain_form=text.plain_form(name)) for name in names]
 
 
 def url_extension(data):
     lists = [row[kind] for row in data.staged_items for kind in ("primary_links", "fallback_links")]
-    return [dict(url=url, ext=text.extension(url)) for url in {url for urls in lists for url in text.entries(urls)}]
+    return [
+        dict(url=url, ext=text.extension(url))
+        for url in {url for urls in lists for url in text.entries(urls)}
+    ]
+
+
+def join_record_pages(data):
+    for item in resolve_issued_date(data):
+        yield dict(item, n_rows=len(item["rows"] or []), n_links=len(item["primary_links"]))

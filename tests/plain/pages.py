@@ -24,7 +24,9 @@ class Node:
 
     def fits(self, step):
         tag, *classes = step.split(".")
-        return tag in ("", self.tag) and set(classes) <= set((self.attributes.get("class") or "").split())
+        return tag in ("", self.tag) and set(classes) <= set(
+            (self.attributes.get("class") or "").split()
+        )
 
     def select(self, selector):
         *outer, last = selector.split()
@@ -44,7 +46,10 @@ class Node:
                 yield from [*edge, *child.texts(line_mark), *edge]
 
     def rendered(self):
-        lines = [trim(re.sub(f"[{SPACES}]+", " ", line)) for line in "".join(self.texts("\0")).split("\0")]
+        lines = [
+            trim(re.sub(f"[{SPACES}]+", " ", line))
+            for line in "".join(self.texts("\0")).split("\0")
+        ]
         return "\n".join(line for line in lines if line)
 
 
@@ -109,7 +114,8 @@ def item_fields(html, address, profile=REPOSITORY):
         title=first(profile.title, Node.rendered),
         abstract=first(profile.abstract, Node.rendered) or None,
         uri=first(profile.uri, lambda link: "".join(targets([link], address))) or None,
-        record_url=first(profile.record_url, lambda link: "".join(targets([link], address))) or None,
+        record_url=first(profile.record_url, lambda link: "".join(targets([link], address)))
+        or None,
         collections=texts(collections) if collections else None,
         authors=first(profile.authors, lambda block: texts(block.all("div"))),
     )
@@ -132,5 +138,7 @@ def _record_row(row_no, row):
         if "word-break" in classes[place:]:
             value = cells[classes.index("word-break", place)]
             result["value"] = value.rendered()
-            result["own_text"] = "".join(trim(child) for child in value.children if isinstance(child, str))
+            result["own_text"] = "".join(
+                trim(child) for child in value.children if isinstance(child, str)
+            )
     return result

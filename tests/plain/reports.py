@@ -28,20 +28,34 @@ def selector_coverage(data):
         counts = Counter(n_pages=len(captures))
         for capture in captures:
             page = pages.parse(capture["html"])
-            counts.update([name for name, selector in selectors.items() if page.select(selector)] or ["n_unmatched"])
+            counts.update(
+                [name for name, selector in selectors.items() if page.select(selector)]
+                or ["n_unmatched"]
+            )
         yield defaultdict(int, counts, host=host)
 
 
 def changed_items(data):
     for url, captures in grouped([c for c in data.captures if c["error"] is None], "url").items():
         old, new = (
-            with_joined_names(pages.item_fields(c["html"], pages.address_of(c))) for c in (captures[0], captures[-1])
+            with_joined_names(pages.item_fields(c["html"], pages.address_of(c)))
+            for c in (captures[0], captures[-1])
+        )
+        fields = (
+            ["title"]
+            if new["title"] is None
+            else ["title", "abstract", "uri", "authors", "collections"]
         )
-        fields = ["title"] if new["title"] is None else ["title", "abstract", "uri", "authors", "collections"]
         for field in fields:
             if old["title"] is not None and old[field] != new[field]:
                 seen_at = captures[-1]["fetched_at"]
-                yield dict(url=url, field=field, old_value=old[field], new_value=new[field], seen_at=seen_at)
+                yield dict(
+                    url=url,
+                    field=field,
+                    old_value=old[field],
+                    new_value=new[field],
+                    seen_at=seen_at,
+                )
 
 
 def search_catalog(data):
@@ -56,7 +70,9 @@ def search_catalog(data):
 
 def similar_titles(data):
     sets = [(row["item_index"], set(text.words(row["title"]))) for row in data.catalog_rows]
-    for (index_a, a), (index_b, b) in combinations([entry for entry in sets if len(entry[1]) >= 5], 2):
+    for (index_a, a), (index_b, b) in combinations(
+        [entry for entry in sets if len(entry[1]) >= 5], 2
+    ):
         if 5 * len(a & b) >= 4 * len(a | b):
             yield dict(index_a=index_a, index_b=index_b, similarity=len(a & b) / len(a | b))
 
@@ -79,7 +95,10 @@ def same_work_groups(data):
         words = tuple(text.words(row["title"]))
         memberships.append((row["item_url"], None if text.is_blank(row["uri"]) else row["uri"]))
         memberships.append((row["item_url"], words if len(words) >= 5 else None))
-    return [dict(item_url=url, group_url=min(g), group_size=len(g)) for url, g in groups_of(memberships).items()]
+    return [
+        dict(item_url=url, group_url=min(g), group_size=len(g))
+        for url, g in groups_of(memberships).items()
+    ]
 
 
 def _author_rows(data):
@@ -106,7 +125,9 @@ def author_index(data):
 
 def top_authors_per_host(data):
     for host, rows in grouped(_author_rows(data), "host").items():
-        ranking = sorted((-len(_distinct(own, "item_url")), key) for key, own in grouped(rows, "key").items())
+        ranking = sorted(
+            (-len(_distinct(own, "item_url")), key) for key, own in grouped(rows, "key").items()
+        )
         for rank, (negated, key) in enumerate(ranking[:10], 1):
             yield dict(host=host, author_rank=rank, author_key=key, n_items=-negated)
 
@@ -117,7 +138,10 @@ def coauthor_pairs(data):
         team = sorted(_distinct(rows, "key"))
         for pair in combinations(team, 2):
             shares[pair].append(1 / (len(team) - 1))
-    return [dict(author_a=a, author_b=b, n_items=len(s), strength=sum(s)) for (a, b), s in shares.items()]
+    return [
+        dict(author_a=a, author_b=b, n_items=len(s), strength=sum(s))
+        for (a, b), s in shares.items()
+    ]
 
 
 def coauthor_groups(data):
@@ -126,4 +150,9 @@ def coauthor_groups(data):
     smallest = {id(group): min(group) for group in {id(g): g for g in groups.values()}.values()}
     items = Counter({row["item_url"]: id(groups[row["key"]]) for row in rows}.values())
     for key, group in groups.items():
-        yield dict(author_key=key, group_key=smallest[id(group)], group_size=len(group), group_items=items[id(group)])
+        yield dict(
+            author_key=key,
+            group_key=smallest[id(group)],
+            group_size=len(group),
+            group_items=items[id(group)],
+        )

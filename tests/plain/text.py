@@ -32,7 +32,9 @@ def stem(identifier):
 
 def plain_form(name):
     decomposed = unicodedata.normalize("NFKD", name)
-    return trim("".join(c for c in decomposed if c in " -'" or c.isascii() and _is_letter_or_digit(c)))
+    return trim(
+        "".join(c for c in decomposed if c in " -'" or c.isascii() and _is_letter_or_digit(c))
+    )
 
 
 def words(text):

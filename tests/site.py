@@ -13,18 +13,24 @@ def _links(hrefs, around="{}"):
 
 
 def listing_page(hrefs):
-    sidebar = '<div class="sidebar"><h4 class="artifact-title"><a href="/decoy">Nuevo</a></h4></div>'
+    sidebar = (
+        '<div class="sidebar"><h4 class="artifact-title"><a href="/decoy">Nuevo</a></h4></div>'
+    )
     links = _links(hrefs, '<h4 class="artifact-title">{}</h4>')
     return f'{sidebar}<div class="col-xs-12 col-sm-12 col-md-9 main-content">{links}</div>'
 
 
 def item_page(title, abstract=None, authors=None, collections=(), uri=None, record=None, files=()):
-    parts = [] if title is None else [f'<h2 class="page-header first-page-header">{escape(title)}</h2>']
+    parts = (
+        [] if title is None else [f'<h2 class="page-header first-page-header">{escape(title)}</h2>']
+    )
     if abstract is not None:
         parts.append(f'<div class="simple-item-view-description {_WRAPPER}">{abstract}</div>')
     if authors is not None:
         names = "".join(f"<div>{escape(name)}</div>" for name in authors)
-        parts.append(f'<div class="simple-item-view-authors {_WRAPPER}"><h5>Autor</h5>{names}</div>')
+        parts.append(
+            f'<div class="simple-item-view-authors {_WRAPPER}"><h5>Autor</h5>{names}</div>'
+        )
     if uri is not None:
         parts.append(f'<div class="simple-item-view-uri {_WRAPPER}">{_links([uri])}</div>')
     if record is not None:
@@ -38,15 +44,25 @@ def item_page(title, abstract=None, authors=None, collections=(), uri=None, reco
 def record_page(fields, files=()):
     """``fields`` are pairs of label and value markup, or whole rows; ``None`` gives no table."""
     row = '<tr><td class="label-cell">{}</td><td class="word-break">{}</td><td>es</td></tr>'
-    rows = "".join(field if isinstance(field, str) else row.format(*field) for field in fields or [])
+    rows = "".join(
+        field if isinstance(field, str) else row.format(*field) for field in fields or []
+    )
     table = "" if fields is None else f'<table class="ds-includeSet-table">{rows}</table>'
-    links = _links(files, '<div class="file-link col-xs-6 col-xs-offset-6 col-sm-2 col-sm-offset-0">{}</div>')
+    links = _links(
+        files, '<div class="file-link col-xs-6 col-xs-offset-6 col-sm-2 col-sm-offset-0">{}</div>'
+    )
     return f'{table}<div class="file-list">{links}</div>'
 
 
 def capture(capture_id, url, minute=0, **columns):
     defaults = dict(host=urlsplit(url).netloc, http_status=None if columns.get("error") else 200)
-    return dict(defaults, capture_id=capture_id, url=url, fetched_at=START + timedelta(minutes=minute), **columns)
+    return dict(
+        defaults,
+        capture_id=capture_id,
+        url=url,
+        fetched_at=START + timedelta(minutes=minute),
+        **columns,
+    )
 
 
 def captures_of(pages):
@@ -58,9 +74,43 @@ def captures_of(pages):
 
 
 def sighting(sighting_id, title, item_url, **columns):
-    place = dict(source_id=1, listing_offset=0, link_pos=sighting_id, listing_url="?offset=0", seen_at=START)
+    place = dict(
+        source_id=1, listing_offset=0, link_pos=sighting_id, listing_url="?offset=0", seen_at=START
+    )
     return dict(place, sighting_id=sighting_id, title=title, item_url=item_url, **columns)
 
 
 def catalog_row(item_index, title, item_url, **columns):
-    return dict(dict(source_id=1, listing_url="?offset=0"), item_index=item_index, title=title, item_url=item_url, **columns)
+    return dict(
+        dict(source_id=1, listing_url="?offset=0"),
+        item_index=item_index,
+        title=title,
+        item_url=item_url,
+        **columns,
+    )
+
+
+ROOT = "https://repo.example.org"
+SMALL_SOURCES = [dict(source_id=1, url_template=f"{ROOT}/browse?offset={{offset}}", last_offset=40)]
+SMALL_SITE = {
+    f"{ROOT}/browse?offset=0": listing_page(["/handle/7", "/handle/gone"]),
+    f"{ROOT}/browse?offset=20": listing_page(["/handle/7", "/handle/8", "/handle/9"]),
+    f"{ROOT}/handle/7": item_page(
+        "Ríos del sur",
+        "<h5>Resumen</h5><div>Agua &amp; suelo.</div>",
+        ["Muñoz, José A.", " ", "O'Brien-Díaz, Ana"],
+        ["Tesis", "Geología"],
+        record="?show=full",
+    ),
+    f"{ROOT}/handle/7?show=full": record_page(
+        [("dc.date.issued", " 2019 <i>circa</i> -06"), ("dc.identifier.uri", "10.1/23")],
+        ["/f/a%20b.pdf?sequence=1", "/f/gone.zip"],
+    ),
+    f"{ROOT}/handle/8": item_page("Lagos", record="?show=full"),
+    f"{ROOT}/handle/8?show=full": record_page(
+        [("dc.identifier", "10.12/3")], ["/f/x.png", "/f/x.png"]
+    ),
+    f"{ROOT}/handle/9": item_page(None),
+    f"{ROOT}/f/a%20b.pdf?sequence=1": b"%PDF-" + bytes(1_572_859),
+    f"{ROOT}/f/x.png": b"\x89PNG",
+}

@@ -11,7 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 def frame(spark, table, rows):
     """``rows`` as a DataFrame of ``table``; columns that they leave out are null."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema)), table.schema)
+    return spark.createDataFrame(
+        pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema)), table.schema
+    )
 
 
 def rows_of(result):
@@ -39,8 +41,11 @@ def assert_rows(result, expected):
         Counter(tuple(_comparable(row[name]) for name in columns) for row in rows)
         for rows in (rows_of(result), expected)
     )
-    missing, extra = (sorted(rows.elements(), key=repr) for rows in (wanted - actual, actual - wanted))
-    assert not missing and not extra, f"{len(missing)} missing: {missing[:2]}\n{len(extra)} extra: {extra[:2]}"
+    missing, extra = (
+        sorted(rows.elements(), key=repr) for rows in (wanted - actual, actual - wanted)
+    )
+    examples = f"{len(missing)} missing: {missing[:2]}\n{len(extra)} extra: {extra[:2]}"
+    assert not missing and not extra, examples
 
 
 def _comparable(value):
