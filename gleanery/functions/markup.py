@@ -6,12 +6,11 @@ misplaced table content where it stands and does not reopen unclosed inline tags
 """
 
 import re
-from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from html.entities import html5
 from itertools import zip_longest
-from typing import NamedTuple
 
 from gleanery.functions.text import WHITE_SPACE
 
@@ -54,13 +53,14 @@ _TAG = re.compile(rf"<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 _QUERY_NAME = re.compile(r"&([a-z0-9]+)([;=]?)", _FLAGS)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
-_ODD_SPACES = re.compile(f"[{WHITE_SPACE}]{{2,}}|[{WHITE_SPACE.replace(' ', '')}]")
+_ODD_SPACES = re.compile(f"[{WHITE_SPACE}](?:[{WHITE_SPACE}]+|(?<! ))")
 _BREAK = "\0"
 # How many unclosed elements one tag can close at once. Browsers nest no deeper than this either.
 _REACH = 512
 
 
-class Tag(NamedTuple):
+@dataclass(slots=True)
+class Tag:
     """A tag as read. ``steps`` has a bit for each selector step that the tag satisfies."""
 
     name: str
@@ -109,7 +109,7 @@ class Matcher:
             current = opened[-1]
             if text:
                 text = _decoded(text) if "&" in text else text
-                is_continued = current and isinstance(current[-1], str)
+                is_continued = current and type(current[-1]) is str
                 current.append(current.pop() + text if is_continued else text)
             tag = self._read_tag(markup)
             if not tag.is_end:
@@ -182,14 +182,14 @@ class Matcher:
 
 def descendants(element: Element, name: str) -> list[Element]:
     """The elements of one kind at any depth inside ``element``, in document order."""
-    return [node for node in _walk(element) if isinstance(node, Element) and node.tag.name == name]
+    return [node for node in _inside(element) if type(node) is Element and node.tag.name == name]
 
 
-def text_nodes(element: Element) -> list[str]:
-    """The texts at any depth inside ``element``, untrimmed."""
-    if len(element) == 1 and isinstance(element[0], str):
+def text_nodes(element: Element, breaks: bool = False) -> list[str]:
+    """The texts at any depth inside ``element``; with ``breaks``, a mark wherever a line ends."""
+    if len(element) == 1 and type(element[0]) is str:
         return element
-    return [node for node in _walk(element) if isinstance(node, str) and node != _BREAK]
+    return [node for node in _inside(element, breaks) if type(node) is str]
 
 
 def stripped_text(element: Element) -> str:
@@ -199,27 +199,29 @@ def stripped_text(element: Element) -> str:
 
 def own_text(element: Element) -> str:
     """Like ``stripped_text``, but without the text of child elements."""
-    return "".join([node.strip(WHITE_SPACE) for node in element if isinstance(node, str)])
+    return "".join([node.strip(WHITE_SPACE) for node in element if type(node) is str])
 
 
 def rendered_text(element: Element) -> str:
     """The text as a reader sees it: white space collapsed, and a line for each block."""
-    text = "".join([node for node in _walk(element) if isinstance(node, str)])
-    if "  " in text or not text.isprintable():
-        text = _ODD_SPACES.sub(" ", text)
-    return "\n".join(filter(None, [line.strip(" ") for line in text.split(_BREAK)]))
+    text = "".join(text_nodes(element, breaks=True))
+    if text.isprintable() and "  " not in text:
+        return text.strip(" ")
+    lines = _ODD_SPACES.sub(" ", text).split(_BREAK)
+    return "\n".join(filter(None, [line.strip(" ") for line in lines]))
 
 
-def _walk(element: Element) -> Iterator[Element | str]:
-    """Everything inside ``element`` in document order, with a mark wherever a line breaks."""
-    ahead = element[::-1]
+def _inside(element: Element, breaks: bool = False) -> list[Element | str]:
+    """Everything inside ``element`` in document order. Pages nest too deeply to recurse."""
+    nodes, ahead = [], element[::-1]
     while ahead:
-        node = ahead.pop()
-        yield node
-        if isinstance(node, Element):
-            ahead += (
-                [_BREAK, *node[::-1], _BREAK] if node.tag.name in _LINE_BREAKING else node[::-1]
-            )
+        nodes.append(node := ahead.pop())
+        if type(node) is Element:
+            if breaks and node.tag.name in _LINE_BREAKING:
+                nodes.append(_BREAK)
+                ahead.append(_BREAK)
+            ahead += node[::-1]
+    return nodes
 
 
 def _decoded(text: str) -> str:

@@ -40,8 +40,7 @@ def accepted_places(items: DataFrame, catalog: DataFrame, order: Sequence[str])
 
     Going through them in order, it takes one unless it already holds its title or its URL.
     """
-    claims = drop_known(items, catalog).selectExpr(*order, *CATALOG_KEYS)
-    return first_come(claims, CATALOG_KEYS, order)
+    return first_come(drop_known(items, catalog), CATALOG_KEYS, order)
 
 
 def accept_new(items: DataFrame, catalog: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -155,7 +155,7 @@ class Crawl:
         if _PAGES_PER_TASK < n_wanted <= limits.rows_per_task(spark):
             # Spark sizes tasks by bytes, and would leave so few pages to one or two cores.
             n_tasks = min(n_wanted // _PAGES_PER_TASK + 1, limits.task_count(spark))
-            return kept.repartition(n_tasks, "url")
+            return kept.repartition(n_tasks, F.xxhash64("url"))
         return kept
 
     @cached_property

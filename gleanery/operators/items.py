@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gleanery.functions import text
+from gleanery.functions import delimited, text
 from gleanery.operators.captures import Crawl
 from gleanery.operators.extraction import ITEM_FIELDS, LISTING_FIELDS, RECORD_FIELDS
+from gleanery.operators.metadata import with_page_fields
 from gleanery.scale.joins import lookup
 from gleanery.scale.scratch import materialize, subset
 
@@ -58,15 +59,22 @@ def readable(items: DataFrame) -> DataFrame:
     return subset(items, "state = 'ok'")
 
 
-def join_record_pages(
-    items: DataFrame, crawl: Crawl, fields: Sequence[str] = RECORD_FIELDS
-) -> DataFrame:
+def join_record_pages(items: DataFrame, crawl: Crawl, fields: Sequence[str]) -> DataFrame:
     """Add ``has_record`` and the ``fields`` of each item's record page. Items without one stay."""
     items = materialize(items)
-    records = crawl.pages(items, "record_url", fields)
-    return lookup(items, records, "record_url").selectExpr(
-        *items.columns, "address IS NOT NULL AS has_record", *fields
-    )
+    return _with_records(items, crawl.pages(items, "record_url", fields))
+
+
+def join_record_summaries(items: DataFrame, crawl: Crawl) -> DataFrame:
+    """Add ``has_record`` and what a harvest takes from each item's record page.
+
+    That is its ``primary_links``, the catalog's fields as ``record``, and the ``record_text``,
+    which is null without a metadata table. The rows are boiled down to these before the join.
+    """
+    items = materialize(items)
+    pages = with_page_fields(crawl.pages(items, "record_url", RECORD_FIELDS))
+    summaries = pages.withColumn("record_text", delimited.format_rows("record_rows.cells"))
+    return _with_records(items, summaries.drop("record_rows"))
 
 
 def with_joined_names(items: DataFrame) -> DataFrame:
@@ -77,3 +85,8 @@ def with_joined_names(items: DataFrame) -> DataFrame:
             "collections": text.joined_collections("collections"),
         }
     )
+
+
+def _with_records(items: DataFrame, records: DataFrame) -> DataFrame:
+    joined = lookup(items, records, "record_url")
+    return joined.selectExpr("* EXCEPT (address)", "address IS NOT NULL AS has_record")

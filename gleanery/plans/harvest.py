@@ -1,5 +1,7 @@
 """The harvest: from listing pages to new catalog rows, record texts, documents and rejects."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.operators import attachments, items, metadata, records, rejects
@@ -8,7 +10,7 @@ from gleanery.operators.captures import Crawl
 from gleanery.operators.frontier import resumed_frontier
 from gleanery.profiles import REPOSITORY, Profile
 from gleanery.scale.joins import narrow
-from gleanery.scale.scratch import materialize, row_bound
+from gleanery.scale.scratch import materialize, materialize_wide, row_bound
 from gleanery.sources.inputs import BadInputError, read_table
 from gleanery.sources.store import Store
 from gleanery.tables import (
@@ -43,7 +45,7 @@ def run_harvest(
     crawl = Crawl(read_table(spark, captures_path, CAPTURES), profile)
     store = Store(spark, store_path)
     frontier = resumed_frontier(sources, checked_catalog(store))
-    return harvest_listings(items.join_listing_pages(frontier, crawl), crawl, store)
+    return Harvest.of_frontier(frontier, crawl, store).commit()
 
 
 def checked_catalog(store: Store) -> DataFrame:
@@ -66,48 +68,69 @@ def checked_catalog(store: Store) -> DataFrame:
     return catalog
 
 
-def harvest_listings(
-    listings: DataFrame, crawl: Crawl, store: Store, label: str | None = None
-) -> int:
-    """Harvest the items of some listing pages as one batch, and count the publications added.
+class Harvest:
+    """What the items of some listing pages add to a store. Nothing is written before ``commit``.
 
     Items are checked against the catalog as soon as their title is known, so that records and
     files are looked up for new publications only.
     """
-    catalog = store.read(CATALOG)
-    listings = materialize(listings)
-    linked = materialize(items.join_item_pages(items.item_links(listings), crawl))
-    accepted = accept_new(items.readable(linked), catalog, CRAWL_ORDER)
-    faults = rejects.listing_rejects(listings).union(rejects.item_rejects(linked))
-    if not row_bound(accepted):
-        faults = materialize(_unreported(faults, listings, store))
-        if row_bound(faults) or label:
-            store.commit({REJECTS: faults} if row_bound(faults) else {}, label)
-        return 0
-
-    recorded = metadata.with_page_fields(items.join_record_pages(accepted, crawl))
-    publications = materialize(metadata.identify(recorded))
-    faults = faults.union(rejects.record_rejects(publications))
-    faults = faults.union(rejects.stem_rejects(publications, catalog))
-    outcomes = settle_attachments(publications, crawl, store)
-    written = store.write_all(
-        {
-            **download_tables(outcomes, crawl),
-            RECORD_TEXTS: records.new_record_texts(publications, store.read(RECORD_TEXTS)),
-            REJECTS: _unreported(faults, listings, store),
-        }
-    )
-    documents, texts = (
-        store.read_unpublished(table, written) for table in (SIZED_DOCUMENTS, RECORD_TEXTS)
-    )
-    written |= store.write_all(
-        {
-            DISPLACED_RECORDS: records.displaced_records(publications, texts),
-            CATALOG: catalog_rows(publications, outcomes, documents),
+
+    def __init__(self, listings: DataFrame, crawl: Crawl, store: Store):
+        self._crawl, self._store, self._catalog = crawl, store, store.read(CATALOG)
+        self._listings = materialize(listings)
+        links = materialize(items.item_links(self._listings))
+        self._linked = materialize_wide(items.join_item_pages(links, crawl), row_bound(links))
+        accepted = accept_new(items.readable(self._linked), self._catalog, CRAWL_ORDER)
+        self.n_added = row_bound(accepted)
+        recorded = items.join_record_summaries(accepted, crawl)
+        # Told that there are no rows, the optimizer drops the scan for their records.
+        identified = metadata.identify(recorded if self.n_added else recorded.limit(0))
+        self._publications = materialize_wide(identified, self.n_added)
+
+    @classmethod
+    def of_frontier(cls, frontier: DataFrame, crawl: Crawl, store: Store) -> Self:
+        """The harvest of the listing pages that ``crawl`` has for ``frontier``."""
+        return cls(items.join_listing_pages(frontier, crawl), crawl, store)
+
+    def new_rejects(self) -> DataFrame:
+        """The faults that the store does not list yet; a resumed run reads some pages again."""
+        faults = (
+            rejects.listing_rejects(self._listings)
+            .union(rejects.item_rejects(self._linked))
+            .union(rejects.record_rejects(self._publications))
+            .union(rejects.stem_rejects(self._publications, self._catalog))
+        )
+        reported = narrow(self._store.read(REJECTS), "source_id", self._listings)
+        return faults.join(reported, REJECTS.columns, "left_anti").hint("rebalance")
+
+    def new_record_texts(self) -> DataFrame:
+        """The new publications' records as pipe-delimited text, under the paths that are free."""
+        return records.new_record_texts(self._publications, self._store.read(RECORD_TEXTS))
+
+    def displaced_records(self, written: DataFrame) -> DataFrame:
+        """The new publications whose record is not among the ``written`` texts."""
+        return records.displaced_records(self._publications, written)
+
+    def commit(self, label: str | None = None) -> int:
+        """Add everything to the store as one batch, and count the publications added."""
+        store = self._store
+        if not self.n_added:
+            faults = materialize(self.new_rejects())
+            if row_bound(faults) or label:
+                store.commit({REJECTS: faults} if row_bound(faults) else {}, label)
+            return 0
+
+        outcomes = settle_attachments(self._publications, self._crawl, store)
+        first = {RECORD_TEXTS: self.new_record_texts(), REJECTS: self.new_rejects()}
+        written = store.write_all(first | download_tables(outcomes, self._crawl))
+        texts = store.read_unpublished(RECORD_TEXTS, written)
+        documents = store.read_unpublished(SIZED_DOCUMENTS, written)
+        second = {
+            DISPLACED_RECORDS: self.displaced_records(texts),
+            CATALOG: catalog_rows(self._publications, outcomes, documents),
         }
-    )
-    store.publish(written, label)
-    return row_bound(accepted)
+        store.publish(written | store.write_all(second), label)
+        return self.n_added
 
 
 def settle_attachments(publications: DataFrame, crawl: Crawl, store: Store) -> DataFrame:
@@ -132,9 +155,3 @@ def catalog_rows(publications: DataFrame, outcomes: DataFrame, documents: DataFr
         documents.select("item_url", "path", "n_bytes"), ["item_url", "path"], "left"
     )
     return attachments.with_attachments(items.with_joined_names(publications), sized, "item_index")
-
-
-def _unreported(faults: DataFrame, listings: DataFrame, store: Store) -> DataFrame:
-    """A resumed run reads some pages again, and must not report their faults again."""
-    reported = narrow(store.read(REJECTS), "source_id", listings)
-    return faults.join(reported, REJECTS.columns, "left_anti").hint("rebalance")

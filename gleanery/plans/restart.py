@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.captures import Crawl
 from gleanery.operators.frontier import resumed_frontier
-from gleanery.operators.items import join_listing_pages
-from gleanery.plans.harvest import checked_catalog, harvest_listings
+from gleanery.plans.harvest import Harvest, checked_catalog
 from gleanery.scale.ordering import numbered
 from gleanery.scale.scratch import row_bound
 from gleanery.sources.store import Store
@@ -60,7 +59,7 @@ def harvest_in_saves(sources: DataFrame, crawl: Crawl, store: Store, run: str, s
         label = f"{run}/save-{save}"
         if not store.has(label):
             frontier = plan.where(f"save = {save}").drop("run", "save")
-            n_added += harvest_listings(join_listing_pages(frontier, crawl), crawl, store, label)
+            n_added += Harvest.of_frontier(frontier, crawl, store).commit(label)
             _log.info("Saved %s; %d publications added since this start.", label, n_added)
     return n_added
 

@@ -52,11 +52,8 @@ def download_staged(
         sightings, store.read(DOCUMENTS), "item_url", *SIGHTING_ORDER
     )
     outcomes = materialize(attachments.settle_downloads(planned, crawl, SIGHTING_ORDER))
-    parts = {
-        FAILED_DOWNLOADS: attachments.failed_downloads(outcomes).subtract(
-            store.read(FAILED_DOWNLOADS)
-        )
-    }
+    failures = attachments.failed_downloads(outcomes)
+    parts = {FAILED_DOWNLOADS: failures.distinct().subtract(store.read(FAILED_DOWNLOADS))}
     if keep_documents:
         parts[DOCUMENTS] = attachments.new_documents(outcomes, crawl)
     store.commit(parts)

@@ -25,8 +25,8 @@ def first_come(rows: DataFrame, keys: tuple[str, str], order: Sequence[str]) ->
     Two aggregations settle nearly everything: a row that is the first of both its keys wins, and
     the other rows of those keys lose. What is left is scanned in blocks of bounded size.
     """
-    claims = rows.groupBy(*[F.col(key).alias(name) for key, name in zip(keys, _KEYS)])
-    waiting = materialize(claims.agg(F.min(F.struct(*order)).alias("turn")))
+    named_keys = [f"{key} AS {name}" for key, name in zip(keys, _KEYS)]
+    waiting = materialize(rows.selectExpr(*named_keys, f"struct({', '.join(order)}) AS turn"))
     hot = hot_keys(waiting, *_KEYS)
     first_a, first_b = (waiting.groupBy(key).agg(F.min("turn").alias("turn")) for key in _KEYS)
     winners = [materialize(first_a.join(first_b, "turn"))]

@@ -4,13 +4,17 @@ Rows are counted while they are saved. The size checks that choose between strat
 counts, and so cost no job of their own.
 """
 
+import posixpath
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.scale import limits
+
 _row_bounds: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
@@ -20,11 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named and not (in_use and posixpath.normpath(f"{urlsplit(named).path}/") in in_use):
+        context.setCheckpointDir(named)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="gleanery-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="gleanery-"))
     return context.getCheckpointDir()
 
 
@@ -52,6 +58,12 @@ def write_scratch(rows: DataFrame, *partition_by: str) -> DataFrame:
     return mark_saved(spark.read.schema(rows.schema).parquet(path), seen.get["n"])
 
 
+def materialize_wide(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Save rows that are read a few columns at a time. Parquet repays its cost only for many."""
+    is_large = n_rows > limits.rows_per_task(rows.sparkSession)
+    return write_scratch(rows) if is_large else materialize(rows)
+
+
 def subset(rows: DataFrame, condition: str) -> DataFrame:
     """Filter materialized rows. Their count serves as the bound of the result."""
     saved = materialize(rows)

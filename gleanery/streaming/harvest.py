@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.operators.captures import Crawl, loaded
 from gleanery.operators.extraction import LISTING_FIELDS, extract
-from gleanery.plans.harvest import checked_catalog, harvest_listings
+from gleanery.plans.harvest import Harvest, checked_catalog
 from gleanery.scale.ordering import first_per_key
 from gleanery.sources.store import Store
 from gleanery.streaming.runner import start_stream
@@ -34,7 +34,7 @@ def harvest_stream(
         crawl = open_crawl()
         pages = extract(first_per_key(batch, place, CAPTURE_ORDER), LISTING_FIELDS, crawl.profile)
         listings = pages.selectExpr(*place, "url AS listing_url", "true AS has_page", "item_links")
-        harvest_listings(listings, crawl, store, label)
+        Harvest(listings, crawl, store).commit(label)
 
     return start_stream(
         loaded(listing_pages, *place, "address", "html"), store, checkpoint, harvest, every
