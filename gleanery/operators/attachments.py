@@ -93,7 +93,8 @@ def with_attachments(items: DataFrame, outcomes: DataFrame, item_key: str) -> Da
 
 def failed_downloads(outcomes: DataFrame) -> DataFrame:
     """The links that failed, with the URL and HTTP status that the catalog's entry leaves out."""
-    return outcomes.where("outcome = 'failed'").selectExpr(*FAILED_DOWNLOADS.columns)
+    failures = outcomes.where("outcome = 'failed'").selectExpr(*FAILED_DOWNLOADS.columns)
+    return failures.distinct()
 
 
 def new_documents(outcomes: DataFrame, crawl: Crawl) -> DataFrame:

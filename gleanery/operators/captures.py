@@ -21,10 +21,11 @@ from gleanery.scale.ordering import first_per_key
 from gleanery.scale.scratch import row_bound, write_scratch
 from gleanery.tables import CAPTURE_ORDER
 
-# Wanting more than this share of a large crawl, it is cheaper to read every page where it lies.
-_READ_ALL_SHARE = 0.125
+# About half of all captures are pages, and each item brings a record. So a batch that wants more
+# than this share of the captures is going to need nearly every page.
+_READ_ALL_SHARE = 0.2
 _PAGES_PER_TASK = 1000
-_MAX_PICKED_FILES = 2000
+_MAX_PICKED_FILES = 50_000
 
 
 def loaded(captures: DataFrame, *columns: str | Column) -> DataFrame:
@@ -97,6 +98,12 @@ class Crawl:
     def __init__(self, captures: DataFrame, profile: Profile = REPOSITORY):
         self.captures = captures
         self.profile = profile
+        self._all_pages: DataFrame | None = None
+        self._batches_ahead = 1
+
+    def expect(self, batches: int) -> None:
+        """Announce that so many batches of like size will follow, and may share their reading."""
+        self._batches_ahead = batches
 
     def pages(self, wanted: DataFrame, column: str, fields: Sequence[str]) -> DataFrame:
         """The ``address`` and the extracted ``fields`` of the wanted pages.
@@ -105,10 +112,10 @@ class Crawl:
         scan, and a larger one by a join. A batch that needs much of the crawl has all pages read
         once, without a shuffle, and shares them between listings, items and records.
         """
-        is_large = row_bound(wanted) > limits.broadcast_rows(wanted.sparkSession)
-        if is_large and row_bound(wanted) > _READ_ALL_SHARE * self._n_captures:
-            pages = self._all_pages
-        else:
+        if self._all_pages is None and self._is_most_of_the_crawl(wanted):
+            self._all_pages = write_scratch(kept_pages(self.captures, list(FIELDS), self.profile))
+        pages = self._all_pages
+        if pages is None:
             pages = extract(self._picked_pages(wanted, column), fields, self.profile)
         return pages.selectExpr(f"url AS {column}", "address", *fields)
 
@@ -132,17 +139,17 @@ class Crawl:
     def _near(self, key: str, wanted: DataFrame, column: str) -> DataFrame:
         """The captures that may be wanted.
 
-        Those of a small batch lie in a few recent files of a long crawl. The key column tells
+        Those of one batch often lie in a few recent files of a long crawl. The key column tells
         which, and then the contents of the other files are not read at all.
         """
-        captures, spark = self.captures, wanted.sparkSession
-        is_small = row_bound(wanted) <= limits.broadcast_rows(spark)
-        if is_small and self._n_files > limits.task_count(spark):
-            file = F.col("_metadata.file_path")
-            holding = narrow(captures.select(key, file), key, wanted, column).drop(key).distinct()
-            paths = [row.file_path for row in holding.take(_MAX_PICKED_FILES + 1)]
-            if len(paths) <= _MAX_PICKED_FILES:
-                captures = captures.where(file.isin(paths))
+        captures = self.captures
+        if self._n_files > limits.task_count(wanted.sparkSession):
+            file = "xxhash64(_metadata.file_path)"
+            holding = narrow(captures.selectExpr(key, file), key, wanted, column).drop(key)
+            most = min(self._n_files // 2, _MAX_PICKED_FILES)
+            files = [f"{row[0]}L" for row in holding.distinct().take(most + 1)]
+            if len(files) <= most:
+                captures = captures.where(f"{file} IN ({', '.join(files)})" if files else "false")
         return narrow(captures, key, wanted, column)
 
     def _picked_pages(self, wanted: DataFrame, column: str) -> DataFrame:
@@ -158,9 +165,10 @@ class Crawl:
             return kept.repartition(n_tasks, F.xxhash64("url"))
         return kept
 
-    @cached_property
-    def _all_pages(self) -> DataFrame:
-        return write_scratch(kept_pages(self.captures, list(FIELDS), self.profile))
+    def _is_most_of_the_crawl(self, wanted: DataFrame) -> bool:
+        n_wanted = row_bound(wanted) * self._batches_ahead
+        is_large = n_wanted > limits.broadcast_rows(wanted.sparkSession)
+        return is_large and n_wanted > _READ_ALL_SHARE * self._n_captures
 
     @cached_property
     def _n_captures(self) -> int:

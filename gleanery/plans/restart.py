@@ -54,10 +54,12 @@ def harvest_in_saves(sources: DataFrame, crawl: Crawl, store: Store, run: str, s
     if not store.has(f"{run}/plan"):
         store.commit({PLANNED_PAGES: _plan(sources, store, run, saves)}, f"{run}/plan")
     plan = store.read(PLANNED_PAGES).where(F.col("run") == run)
+    n_saves = plan.agg(F.max("save")).first()[0] or 0
     n_added = 0
-    for save in range(1, (plan.agg(F.max("save")).first()[0] or 0) + 1):
+    for save in range(1, n_saves + 1):
         label = f"{run}/save-{save}"
         if not store.has(label):
+            crawl.expect(n_saves - save + 1)
             frontier = plan.where(f"save = {save}").drop("run", "save")
             n_added += Harvest.of_frontier(frontier, crawl, store).commit(label)
             _log.info("Saved %s; %d publications added since this start.", label, n_added)

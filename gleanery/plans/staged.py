@@ -53,7 +53,7 @@ def download_staged(
     )
     outcomes = materialize(attachments.settle_downloads(planned, crawl, SIGHTING_ORDER))
     failures = attachments.failed_downloads(outcomes)
-    parts = {FAILED_DOWNLOADS: failures.distinct().subtract(store.read(FAILED_DOWNLOADS))}
+    parts = {FAILED_DOWNLOADS: failures.subtract(store.read(FAILED_DOWNLOADS))}
     if keep_documents:
         parts[DOCUMENTS] = attachments.new_documents(outcomes, crawl)
     store.commit(parts)

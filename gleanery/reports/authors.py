@@ -26,17 +26,13 @@ def authorships(metadata_rows: DataFrame) -> DataFrame:
 
 def author_index(metadata_rows: DataFrame) -> DataFrame:
     """Each author key with its spellings, the commonest of them, and its items and hosts."""
-    rows = author_rows(metadata_rows).select(
-        "item_url", "row_no", "host", "value", "author_key"
-    ).distinct()
-    names = rows.groupBy("author_key", "value").count().groupBy("author_key").agg(
-        F.expr("min_by(value, struct(-count, value)) AS display_name"),
-        F.expr("sort_array(collect_list(value)) AS spellings"),
+    rows = author_rows(metadata_rows).select("item_url", "row_no", "host", "value", "author_key")
+    return rows.distinct().groupBy("author_key").agg(
+        F.mode("value", deterministic=True).alias("display_name"),
+        F.sort_array(F.collect_set("value")).alias("spellings"),
+        F.count_distinct("item_url").alias("n_items"),
+        F.count_distinct("host").alias("n_hosts"),
     )
-    reach = rows.groupBy("author_key").agg(
-        F.count_distinct("item_url").alias("n_items"), F.count_distinct("host").alias("n_hosts")
-    )
-    return names.join(reach, "author_key")
 
 
 def top_authors_per_host(metadata_rows: DataFrame, top: int = 10) -> DataFrame:

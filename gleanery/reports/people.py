@@ -103,7 +103,7 @@ def _clues(mentions: DataFrame, metadata_rows: DataFrame) -> DataFrame:
         F.expr("array(min_by(spelling, row_no), max_by(spelling, row_no)) AS ends")
     )
     at_ends = lookup(bare, ends, "item_url", hot=hot_keys(mentions, "item_url"))
-    nearby_rows = ", ".join(f"row_no + {step}" for step in _NEARBY_ROWS)
+    nearby_rows = ", ".join(f"row_no + {step}L" for step in _NEARBY_ROWS)
     nearby = bare.selectExpr(
         "item_url", f"explode(array({nearby_rows})) AS row_no", "spelling AS coauthor"
     )

@@ -7,7 +7,7 @@ import pytest
 from gleanery.operators.captures import Crawl
 from gleanery.plans.harvest import checked_catalog, run_harvest
 from gleanery.plans.restart import Retry, harvest_in_saves
-from gleanery.sources.inputs import BadInputError
+from gleanery.sources.inputs import BadInputError, read_table
 from gleanery.sources.store import Store
 from gleanery.streaming.harvest import harvest_stream
 from gleanery.streaming.runner import read_arrivals
@@ -152,6 +152,17 @@ def test_a_stream_gives_the_same_harvest_under_any_checkpoint(
     assert contents(store) == expected
 
 
+def test_a_small_batch_reads_only_the_files_that_hold_its_pages(spark, tmp_path):
+    for number, row in enumerate(site.captures_of(site.SMALL_SITE)):
+        (tmp_path / f"day={number}").mkdir()
+        write_table(tmp_path / f"day={number}", CAPTURES, [row])
+    wanted = frame(spark, CAPTURES, [dict(url=f"{ROOT}/handle/8")])
+    pages = Crawl(read_table(spark, str(tmp_path), CAPTURES)).pages(wanted, "url", ["title"])
+    # Corrupted on purpose: opening another file from here on would fail.
+    (tmp_path / "day=0/captures.parquet").write_bytes(b"")
+    assert tuples(pages, "title") == [("Lagos",)]
+
+
 def test_a_catalog_that_cannot_be_continued_is_refused(spark, store):
     rows = [site.catalog_row(1, "a", "u"), site.catalog_row(1, None, "v")]
     store.commit({CATALOG: frame(spark, CATALOG, rows)})
