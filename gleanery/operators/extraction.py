@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -48,16 +49,21 @@ def _read_pages(pages: DataFrame, fields: dict[str, Field], profile: Profile) ->
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher({name: getattr(profile, name) for name in fields})
+
+        # A page that was captured over and over is read once by each task.
+        @lru_cache(maxsize=32)
+        def read(html: bytes, address: str | None) -> dict[str, object]:
+            matches = matcher.match(html.decode(errors="replace"))
+            found = filter(matches.get, fields)
+            return {name: fields[name].read(matches[name], address, profile) for name in found}
+
         for batch in batches:
-            values: dict[str, list] = {name: [None] * len(batch) for name in fields}
-            for row, (html, address) in enumerate(zip(batch["html"], batch["address"].to_pylist())):
-                if html.is_valid:
-                    matches = matcher.match(str(html.as_buffer(), "utf-8", "replace"))
-                    for name in filter(matches.get, fields):
-                        values[name][row] = fields[name].read(matches[name], address, profile)
+            texts = batch["html"].cast(pa.large_binary()).to_pylist()
+            addresses = batch["address"].to_pylist()
+            rows = [read(html, address) if html else {} for html, address in zip(texts, addresses)]
             result = batch.drop_columns("html")
-            for name, column in values.items():
-                result = result.append_column(name, pa.array(column, arrow_types[name]))
+            for name, kind in arrow_types.items():
+                result = result.append_column(name, pa.array([row.get(name) for row in rows], kind))
             yield result
 
     return pages.mapInArrow(read_all, T.StructType(carried + added))

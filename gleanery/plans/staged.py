@@ -13,6 +13,7 @@ from gleanery.plans.harvest import (
     download_tables,
     settle_attachments,
 )
+from gleanery.scale.joins import narrow
 from gleanery.scale.scratch import materialize, row_bound
 from gleanery.sources.store import Store
 from gleanery.tables import (
@@ -31,7 +32,8 @@ def append_staged(staged: DataFrame, metadata_rows: DataFrame, crawl: Crawl, sto
     accepted = accept_new(sightings, checked_catalog(store), SIGHTING_ORDER)
     if not row_bound(accepted):
         return 0
-    identified = metadata.identify(metadata.with_saved_fields(accepted, metadata_rows))
+    saved_rows = narrow(metadata_rows, "item_url", accepted)
+    identified = metadata.identify(metadata.with_saved_fields(accepted, saved_rows))
     blanks_as_null = {"abstract": text.unless_blank("abstract"), "uri": F.expr("nullif(uri, '')")}
     publications = materialize(identified.withColumns(blanks_as_null))
     outcomes = settle_attachments(publications, crawl, store)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions import text
 from gleanery.reports.collisions import DISTINCTIVE_WORDS
+from gleanery.scale import limits
 from gleanery.scale.joins import hot_keys, lookup, tiled_join
 from gleanery.scale.scratch import materialize, subset
 
@@ -27,10 +28,9 @@ def similar_titles(catalog: DataFrame, threshold: Fraction = Fraction(4, 5)) ->
     """
     if not Fraction(1, 2) <= threshold <= 1:
         raise ValueError("The threshold must be from 1/2 to 1, so that a pair shares three words.")
-    word_set = F.array_sort(F.array_distinct(text.words("title")))
-    titles = subset(
-        catalog.select("item_index", word_set.alias("words")), f"size(words) >= {DISTINCTIVE_WORDS}"
-    )
+    word_set = F.sort_array(F.array_distinct(text.words("title"))).alias("words")
+    split = limits.spread(catalog.select("item_index", "title")).select("item_index", word_set)
+    titles = subset(split, f"size(words) >= {DISTINCTIVE_WORDS}")
     sets = materialize(
         titles.groupBy("words").agg(
             F.min("item_index").alias("set_id"), F.count("*").alias("n_rows")
@@ -67,12 +67,8 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     hot = hot_keys(candidates, "one", "other")
     for side in ("one", "other"):
-        candidates = lookup(
-            candidates,
-            sets.selectExpr(f"set_id AS {side}", f"words AS {side}_words"),
-            side,
-            hot=hot,
-        )
+        words = sets.selectExpr(f"set_id AS {side}", f"words AS {side}_words")
+        candidates = lookup(candidates, words, side, hot=hot)
     overlaps = candidates.selectExpr(
         "one",
         "other",

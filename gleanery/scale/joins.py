@@ -44,7 +44,9 @@ def hot_keys(rows: DataFrame, *keys: Key, per_task: int | None = None) -> HotKey
 
 def is_hot(key: Key, hot: HotKeys) -> Column:
     """True for the rows whose key is among ``hot``."""
-    return F.xxhash64(*key_columns(key)).isin(list(hot))
+    # One SQL text reaches the JVM in a single call, where a list would take one per value.
+    hashes = ", ".join(f"{value}L" for value in hot)
+    return F.expr(f"xxhash64({', '.join(key_columns(key))}) IN ({hashes})" if hot else "false")
 
 
 def lookup(
@@ -122,17 +124,17 @@ def _bitmap_place(hashed: Column, n_words: int) -> tuple[Column, Column]:
     return F.shiftrightunsigned(hashed, 6) % n_words, bit
 
 
-def _slices(columns: list[str], hot: HotKeys) -> Column:
+def _slice_count(columns: list[str], hot: HotKeys) -> Column:
     entries = ", ".join(f"{value}L, {slices}" for value, slices in hot.items())
-    by_hash = F.expr(f"CAST(map({entries}) AS map<bigint, int>)")
-    return F.when(is_hot(columns, hot), by_hash[F.xxhash64(*columns)]).otherwise(1)
+    return F.expr(f"CAST(map({entries}) AS map<bigint, int>)")[F.xxhash64(*columns)]
 
 
 def _own_slice(rows: DataFrame, columns: list[str], hot: HotKeys) -> Column:
     """Depends on the row's values alone, so a retried task deals its rows the same way."""
-    dealt = F.pmod(F.hash(*rows.columns), _slices(columns, hot))
+    dealt = F.pmod(F.hash(*rows.columns), _slice_count(columns, hot))
     return F.when(is_hot(columns, hot), dealt).otherwise(0)
 
 
 def _every_slice(columns: list[str], hot: HotKeys) -> Column:
-    return F.explode(F.sequence(F.lit(0), _slices(columns, hot) - 1))
+    last = F.when(is_hot(columns, hot), _slice_count(columns, hot) - 1).otherwise(0)
+    return F.explode(F.sequence(F.lit(0), last))

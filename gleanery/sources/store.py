@@ -14,7 +14,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.scale.joins import lookup
@@ -64,17 +64,24 @@ class Store:
                 folders.append(part if is_adopted else f"{self.root}/{part}")
         return folders
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows of ``table``. If it has a key, each key's rows come from its latest batch."""
+    def read(self, table: Table, *columns: str | Column) -> DataFrame:
+        """The rows of ``table``. If it has a key, each key's rows come from its latest batch.
+
+        ``columns`` must include the key. They are computed on the scan, so that contents which
+        are only measured stay out of the join that drops replaced rows.
+        """
         rows = self.read_versions(table)
+        if columns:
+            rows = rows.select(*columns, *(["_batch"] if table.key else []))
+        result_columns = [name for name in rows.columns if name != "_batch"]
         if table.key and len(self.folders(table)) > 1:
             spans = rows.groupBy(*table.key).agg(
                 F.min("_batch").alias("_first"), F.max("_batch").alias("_latest")
             )
-            # Usually few keys were replaced. Seeing that, Spark does not shuffle the contents.
+            # Spark sees the size of a written table, and shuffles nothing if it is small.
             replaced = write_scratch(spans.where("_first < _latest").drop("_first"))
             rows = lookup(rows, replaced, table.key).where("_latest IS NULL OR _batch = _latest")
-        return rows.selectExpr(*table.columns)
+        return rows.selectExpr(*result_columns)
 
     def read_versions(self, table: Table) -> DataFrame:
         """A plain scan of ``table``. A keyed one includes replaced rows and ``_batch``."""

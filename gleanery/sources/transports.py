@@ -3,7 +3,7 @@
 import re
 import urllib.request
 from http.client import IncompleteRead
-from typing import Any, NamedTuple
+from typing import Any, BinaryIO, NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote, urlsplit
 
@@ -18,6 +18,8 @@ from gleanery.tables import CAPTURE_ORDER
 # Statuses that ask to come back later. They count as failures, so the URL stays pending.
 RETRY_STATUSES = (429, 502, 503, 504)
 PAGE_TYPES = ("text/html", "application/xhtml+xml")
+# A Spark row cannot hold 2 GB. A larger file is recorded as a failure, never stored in part.
+MAX_CONTENT_BYTES = 2**31 - 2**24
 _URL_SYNTAX = "%/:=&?~+!$,;'@()*[]"
 
 
@@ -78,10 +80,7 @@ class Http(Transport, Client):
         with response:
             if response.status in RETRY_STATUSES:
                 raise ConnectionError(f"server unavailable ({response.status})")
-            try:
-                content = response.read()
-            except IncompleteRead as cut_off:
-                content = cut_off.partial
+            content = _content(response)
         declared = re.fullmatch("[0-9]{1,18}", response.headers.get("Content-Length", "").strip())
         final_url = url if response.url == sent else response.url
         answer = Answer(final_url, response.status, int(declared[0]) if declared else None)
@@ -90,6 +89,19 @@ class Http(Transport, Client):
         return answer._replace(html=_page_text(content, response.headers.get_content_charset()))
 
 
+def _content(response: BinaryIO) -> bytes:
+    """All that arrives, even if that is less than was declared."""
+    content = bytearray()
+    try:
+        while piece := response.read(1 << 20):
+            content += piece
+            if len(content) > MAX_CONTENT_BYTES:
+                raise ValueError(f"larger than {MAX_CONTENT_BYTES} bytes")
+    except IncompleteRead as cut_off:
+        content += cut_off.partial
+    return bytes(content)
+
+
 def _page_text(content: bytes, charset: str | None) -> str:
     if not charset and (meta := re.search(rb"""(?i)<meta[^>]*charset=["']?([\w-]+)""", content)):
         charset = meta[1].decode()

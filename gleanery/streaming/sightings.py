@@ -12,7 +12,7 @@ from gleanery.scale.ordering import first_per_key
 from gleanery.scale.scratch import materialize, subset
 from gleanery.sources.store import Store
 from gleanery.streaming.runner import compact_if_due, start_stream
-from gleanery.tables import FLAG, INT, LONG, SIGHTING_ORDER, TEXT, TIME, Table
+from gleanery.tables import CAPTURE_ORDER, FLAG, INT, LONG, SIGHTING_ORDER, TEXT, TIME, Table
 
 NEW_TITLES = Table("new_titles", dict(title=TEXT, sighting_id=LONG, item_url=TEXT))
 DOWNLOAD_PROGRESS = Table(
@@ -31,6 +31,7 @@ SIGHTED_LINKS = Table("sighted_links", dict(sighting_id=LONG, ordinal=INT, url=T
 URL_ANSWERS = Table(
     "url_answers", dict(url=TEXT, fetched_at=TIME, capture_id=LONG, http_status=INT)
 )
+_SIGHTED = ("sighting_id", "primary_links", "fallback_links")
 
 
 def announce_new_titles(
@@ -59,9 +60,7 @@ def track_download_progress(
     which a stream-to-stream join cannot take back. So links and answers are kept as tables, and
     each batch recounts just the sightings that it touches.
     """
-    sightings = staged.where("title IS NOT NULL").select(
-        "sighting_id", "primary_links", "fallback_links"
-    )
+    sightings = staged.where("title IS NOT NULL").select(*_SIGHTED)
     arrivals = sightings.unionByName(loaded(captures, "http_status"), allowMissingColumns=True)
 
     def update(batch: DataFrame, label: str) -> None:
@@ -73,22 +72,12 @@ def track_download_progress(
 
 def _progress_tables(arrivals: DataFrame, store: Store) -> dict[Table, DataFrame]:
     sighted = subset(arrivals, "sighting_id IS NOT NULL")
-    answered = subset(arrivals, "url IS NOT NULL")
     counted = narrow(store.read_versions(DOWNLOAD_PROGRESS), "sighting_id", sighted)
-    new_sightings = sighted.distinct().join(counted, "sighting_id", "left_anti")
-    new_links = choose_attachments(new_sightings.drop("url"), "sighting_id").drop("from_fallback")
-    new_answers = first_loaded(answered.select(*URL_ANSWERS.columns))
-
-    old_links = store.read(SIGHTED_LINKS)
-    waiting = materialize(narrow(old_links, "url", answered))
-    stirred = materialize(
-        lookup(waiting, new_answers, "url", "left_semi").select("sighting_id").distinct()
-    )
-    stirred_links = narrow(old_links, "sighting_id", stirred).join(
-        stirred, "sighting_id", "left_semi"
-    )
-    links = materialize(stirred_links.unionByName(new_links))
+    new_sightings = sighted.select(*_SIGHTED).distinct().join(counted, "sighting_id", "left_anti")
+    new_links = choose_attachments(new_sightings, "sighting_id").drop("from_fallback")
+    new_answers = _newly_kept(subset(arrivals, "url IS NOT NULL"), store)
 
+    links = materialize(_links_of_touched_sightings(new_answers, store).unionByName(new_links))
     answers = first_loaded(narrow(store.read(URL_ANSWERS), "url", links).unionByName(new_answers))
     counts = lookup(links, answers, "url").groupBy("sighting_id").agg(
         F.count("*").alias("n_links"),
@@ -103,3 +92,19 @@ def _progress_tables(arrivals: DataFrame, store: Store) -> dict[Table, DataFrame
             "*", "n_links - n_downloaded - n_waiting AS n_refused", "n_waiting = 0 AS is_ready"
         ),
     }
+
+
+def _newly_kept(captures: DataFrame, store: Store) -> DataFrame:
+    """The captures that become their URL's kept one. Fetching a file again recounts nothing."""
+    known = narrow(store.read(URL_ANSWERS), "url", captures).selectExpr("*", "false AS is_new")
+    pooled = known.unionByName(captures.selectExpr(*URL_ANSWERS.columns, "true AS is_new"))
+    kept = first_per_key(pooled, "url", [*CAPTURE_ORDER, "is_new"])
+    return materialize(kept.where("is_new").drop("is_new"))
+
+
+def _links_of_touched_sightings(answers: DataFrame, store: Store) -> DataFrame:
+    """All links of the earlier sightings that have a link among ``answers``."""
+    links = store.read(SIGHTED_LINKS)
+    answered = lookup(narrow(links, "url", answers), answers, "url", "left_semi")
+    touched = materialize(answered.select("sighting_id").distinct())
+    return narrow(links, "sighting_id", touched).join(touched, "sighting_id", "left_semi")

@@ -6,7 +6,15 @@ import pytest
 
 from gleanery import cli
 from gleanery.sources.store import Store
-from gleanery.tables import CAPTURES, CATALOG, DOCUMENTS, LISTING_SOURCES
+from gleanery.streaming.sightings import NEW_TITLES
+from gleanery.tables import (
+    CAPTURES,
+    CATALOG,
+    DOCUMENTS,
+    LISTING_SOURCES,
+    METADATA_ROWS,
+    STAGED_ITEMS,
+)
 from tests import site
 from tests.odd_tables import write_table
 from tests.support import tuples
@@ -52,6 +60,23 @@ def test_a_harvest_survives_export_and_import(spark, run, tmp_path):
     )
 
 
+def test_an_adopted_catalog_is_watched_and_extended(spark, run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    sighted = [site.sighting(1, "Lagos", "u1"), site.sighting(2, "Ríos", "u2")]
+    write_table(tmp_path / "inbox", STAGED_ITEMS, sighted)
+    write_table(tmp_path, CATALOG, [site.catalog_row(41, "Lagos", "u0")])
+    write_table(tmp_path, METADATA_ROWS, [])
+    write_table(tmp_path, CAPTURES, [])
+
+    run("adopt --store @store --catalog @catalog_rows.parquet")
+    run("watch --what new-titles --staged @inbox --store @store --checkpoint @checkpoint")
+    inputs = "--staged @inbox --metadata @metadata_rows.parquet --captures @captures.parquet"
+    assert run(f"append {inputs} --store @store") == "1 publications added\n"
+    store = Store(spark, str(tmp_path / "store"))
+    assert tuples(store.read(NEW_TITLES), "title") == [("Ríos",)]
+    assert tuples(store.read(CATALOG), "item_index", "title") == [(41, "Lagos"), (42, "Ríos")]
+
+
 def test_mistakes_end_with_a_message(run):
     with pytest.raises(SystemExit, match="none of: .*validate_catalog"):
         run("query --name nothing --data @")

@@ -128,6 +128,12 @@ def test_http_answers():
     assert get("http://h/latin", is_file=True).body == b"a\xf1o"
 
 
+def test_a_file_too_large_for_a_row_fails_instead_of_being_cut(monkeypatch):
+    monkeypatch.setattr("gleanery.sources.transports.MAX_CONTENT_BYTES", 4)
+    with pytest.raises(ValueError, match="larger"):
+        get("http://h/file")
+
+
 def test_http_fails_for_a_busy_server_and_for_local_files():
     with pytest.raises(ConnectionError, match="503"):
         get("http://h/busy")

@@ -81,6 +81,7 @@ def random_texts(pieces, count=2000, longest=10):
             urls.is_video,
             {"a.mp4": True, ".flv": True, "a.MP4": False, "a.mp4?x=1": False, "a.mp4\n": False},
         ),
+        # The user and password are made up for the test.
         (urls.host, {"https://u:p@A.org:80/x@y": "a.org", "http://[::1]:8/": "[::1]", "/x": ""}),
     ],
     ids=lambda value: getattr(value, "__name__", ""),

@@ -101,6 +101,17 @@ def test_an_announcement_stands_for_good(spark, store, arrive, checkpoint):
     ]
 
 
+def test_a_running_stream_takes_in_what_arrives(spark, store, arrive, checkpoint):
+    staged, catalog = arrive(STAGED_ITEMS, []), frame(spark, CATALOG, [])
+    query = sightings.announce_new_titles(staged, catalog, store, checkpoint, every="0 seconds")
+    try:
+        arrive(STAGED_ITEMS, [sighting(1, "a", "u")])
+        query.processAllAvailable()
+        assert query.isActive and tuples(store.read(sightings.NEW_TITLES)) == [("a", 1, "u")]
+    finally:
+        query.stop()
+
+
 def test_progress_follows_files_that_come_before_or_after_their_sighting(store, arrive, checkpoint):
     def progress_after(sighted, captured):
         streams = arrive(STAGED_ITEMS, sighted), arrive(CAPTURES, captured)
