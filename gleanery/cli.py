@@ -42,10 +42,16 @@ def _command(function: Callable[..., None]) -> Callable[..., None]:
 
 @_command
 def harvest(
-    spark: SparkSession, *, sources: str, captures: str, store: str, profile: Profile = REPOSITORY
+    spark: SparkSession,
+    *,
+    sources: str,
+    captures: str,
+    store: str,
+    from_start: bool = False,
+    profile: Profile = REPOSITORY,
 ) -> None:
     """Start or continue the store's catalog from captured pages, as one batch."""
-    print(f"{run_harvest(spark, sources, captures, store, profile)} publications added")
+    print(f"{run_harvest(spark, sources, captures, store, profile, from_start)} publications added")
 
 
 @_command
@@ -57,6 +63,7 @@ def harvest_saving(
     store: str,
     run: str,
     saves: int = 10,
+    from_start: bool = False,
     attempts: int = Retry.attempts,
     wait: float = Retry.wait,
     profile: Profile = REPOSITORY,
@@ -66,7 +73,7 @@ def harvest_saving(
     def start() -> None:
         crawl = Crawl(read_table(spark, captures, tables.CAPTURES), profile)
         listings = read_table(spark, sources, tables.LISTING_SOURCES)
-        harvest_in_saves(listings, crawl, Store(spark, store), run, saves)
+        harvest_in_saves(listings, crawl, Store(spark, store), run, saves, from_start)
 
     Retry(attempts, wait).run(start)
 
@@ -79,14 +86,23 @@ def harvest_live(
     store: str,
     run: str,
     saves: int = 1,
+    from_start: bool = False,
     pause: float = Pace.pause,
     timeout: float = Pace.timeout,
     profile: Profile = REPOSITORY,
 ) -> None:
     """Fetch the sources over HTTP and harvest them. The same run name resumes the run."""
-    listings, pace = read_table(spark, sources, tables.LISTING_SOURCES), Pace(pause, timeout)
+    listings = read_table(spark, sources, tables.LISTING_SOURCES)
+    pace = Pace(pause, timeout)
     live.harvest_live(
-        listings, Store(spark, store), run, Http(), saves=saves, pace=pace, profile=profile
+        listings,
+        Store(spark, store),
+        run,
+        Http(),
+        saves=saves,
+        from_start=from_start,
+        pace=pace,
+        profile=profile,
     )
 
 
@@ -220,6 +236,10 @@ def watch(
         "download-progress": (sightings.track_download_progress, ["staged", "captures"]),
     }
     start, needed = _chosen(jobs, what)
+    if missing := [
+        name for name in needed if dict(captures=captures, staged=staged).get(name) == ""
+    ]:
+        raise BadInputError(f"{what} needs --{' and --'.join(missing)}")
     start(*[inputs[name]() for name in needed], target, checkpoint, every).awaitTermination()
 
 
@@ -263,15 +283,17 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(command=function)
         for option in list(inspect.signature(function).parameters.values())[1:]:
-            command.add_argument(
-                f"--{option.name.replace('_', '-')}",
-                type=_profile_file if option.annotation is Profile else option.annotation,
-                required=option.default is option.empty,
-                default=option.default,
-            )
+            command.add_argument(f"--{option.name.replace('_', '-')}", **_reading_of(option))
     return parser
 
 
+def _reading_of(option: inspect.Parameter) -> dict:
+    if option.annotation is bool:
+        return dict(action="store_true")
+    kind = _profile_file if option.annotation is Profile else option.annotation
+    return dict(type=kind, required=option.default is option.empty, default=option.default)
+
+
 def _profile_file(path: str) -> Profile:
     try:
         return Profile(**json.loads(Path(path).read_text(encoding="utf-8")))

@@ -52,7 +52,7 @@ def accept_new(items: DataFrame, catalog: DataFrame, order: Sequence[str]) -> Da
 
 def assign_index(items: DataFrame, catalog: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number ``items`` in ``order``, without gaps, from the catalog's next index."""
-    return numbered(items, order, "item_index", start=next_index(catalog).first()[0])
+    return numbered(items, order, "item_index", start=next_index(catalog).scalar())
 
 
 def next_index(catalog: DataFrame) -> DataFrame:

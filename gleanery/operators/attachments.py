@@ -104,9 +104,8 @@ def new_documents(outcomes: DataFrame, crawl: Crawl) -> DataFrame:
     that very many items link to, such as a licence, are joined apart and copied out by many tasks.
     """
     downloads = subset(outcomes, "outcome = 'downloaded'")
-    targets, bodies = (
-        downloads.selectExpr("capture_id", "path", "item_url"), crawl.bodies(downloads)
-    )
+    targets = downloads.selectExpr("capture_id", "path", "item_url")
+    bodies = crawl.bodies(downloads)
 
     def copies(which: Column, hot: HotKeys) -> DataFrame:
         return lookup(

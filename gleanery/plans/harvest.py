@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gleanery.operators import attachments, items, metadata, records, rejects
 from gleanery.operators.admission import accept_new
 from gleanery.operators.captures import Crawl
-from gleanery.operators.frontier import resumed_frontier
+from gleanery.operators.frontier import listing_frontier, resumed_frontier
 from gleanery.profiles import REPOSITORY, Profile
 from gleanery.scale.joins import narrow
 from gleanery.scale.scratch import materialize, materialize_wide, row_bound
@@ -36,16 +36,22 @@ def run_harvest(
     captures_path: str,
     store_path: str,
     profile: Profile = REPOSITORY,
+    from_start: bool = False,
 ) -> int:
-    """Extend the catalog at ``store_path``, or start one, and count the publications added.
-
-    Each listing is taken up at the page of its last catalog row.
-    """
+    """Extend the catalog at ``store_path``, or start one, and count the publications added."""
     sources = read_table(spark, sources_path, LISTING_SOURCES)
     crawl = Crawl(read_table(spark, captures_path, CAPTURES), profile)
     store = Store(spark, store_path)
-    frontier = resumed_frontier(sources, checked_catalog(store))
-    return Harvest.of_frontier(frontier, crawl, store).commit()
+    return Harvest.of_frontier(pages_to_read(sources, store, from_start), crawl, store).commit()
+
+
+def pages_to_read(sources: DataFrame, store: Store, from_start: bool) -> DataFrame:
+    """Each listing from the page of its last catalog row on, or else ``from_start``.
+
+    Reading from the start picks up what earlier runs passed over while a page would not load.
+    """
+    catalog = checked_catalog(store)
+    return listing_frontier(sources) if from_start else resumed_frontier(sources, catalog)
 
 
 def checked_catalog(store: Store) -> DataFrame:

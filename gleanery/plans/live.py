@@ -57,6 +57,7 @@ def harvest_live(
     transport: Transport,
     *,
     saves: int = 1,
+    from_start: bool = False,
     pace: Pace = Pace(),
     url_retry: Retry = URL_RETRY,
     run_retry: Retry = Retry(),
@@ -72,8 +73,7 @@ def harvest_live(
 
     def start() -> None:
         log = Store(store.spark, f"{store.root}/crawls/{run}")
-        harvest_in_saves(
-            sources, LiveCrawl(log, transport, pace, url_retry, profile), store, run, saves
-        )
+        crawl = LiveCrawl(log, transport, pace, url_retry, profile)
+        harvest_in_saves(sources, crawl, store, run, saves, from_start)
 
     run_retry.run(start)

@@ -45,14 +45,8 @@ def load_record_files(files: DataFrame, store: Store) -> None:
     done = store.read(RECORD_CELLS).where("row_no = 1").select("path")
     new_files = files.select("path", "content").join(done, "path", "left_anti")
     faults = records.malformed_files(new_files)
-    store.commit(
-        {
-            RECORD_CELLS: records.file_rows(new_files),
-            MALFORMED_FILES: faults.join(
-                store.read(MALFORMED_FILES), ["path", "reason"], "left_anti"
-            ),
-        }
-    )
+    new_faults = faults.join(store.read(MALFORMED_FILES), faults.columns, "left_anti")
+    store.commit({RECORD_CELLS: records.file_rows(new_files), MALFORMED_FILES: new_faults})
 
 
 def export_record_rows(metadata_rows: DataFrame, catalog: DataFrame, path: str) -> None:
@@ -61,16 +55,9 @@ def export_record_rows(metadata_rows: DataFrame, catalog: DataFrame, path: str)
     This is the bulk alternative to a file per record. A line holds ``RECORD_LINES``' columns, and
     the lines are in order of stem, item and row.
     """
-    stems = cataloged_identifiers(
-        first_per_key(
-            catalog.select("item_url", "item_index", "identifier", "title"),
-            "item_url",
-            ["item_index"],
-        )
-    )
-    lines = lookup(
-        metadata_rows.distinct(), stems, "item_url", "inner", hot_keys(metadata_rows, "item_url")
-    )
-    write_csv(
-        lines.select(*RECORD_LINES.columns).orderBy("stem", "item_url", "row_no"), path, sep="|"
-    )
+    named = catalog.select("item_url", "item_index", "identifier", "title")
+    stems = cataloged_identifiers(first_per_key(named, "item_url", ["item_index"]))
+    hot = hot_keys(metadata_rows, "item_url")
+    rows = lookup(metadata_rows.distinct(), stems, "item_url", "inner", hot)
+    lines = rows.select(*RECORD_LINES.columns).orderBy("stem", "item_url", "row_no")
+    write_csv(lines, path, sep="|")

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.captures import Crawl
-from gleanery.operators.frontier import resumed_frontier
-from gleanery.plans.harvest import Harvest, checked_catalog
+from gleanery.plans.harvest import Harvest, pages_to_read
 from gleanery.scale.ordering import numbered
 from gleanery.scale.scratch import row_bound
 from gleanery.sources.store import Store
@@ -42,7 +41,9 @@ class Retry:
         return job()
 
 
-def harvest_in_saves(sources: DataFrame, crawl: Crawl, store: Store, run: str, saves: int) -> int:
+def harvest_in_saves(
+    sources: DataFrame, crawl: Crawl, store: Store, run: str, saves: int, from_start: bool = False
+) -> int:
     """Harvest in ``saves`` batches of consecutive listing pages; count the publications added.
 
     The first start of a ``run`` saves its pages and their cuts, because the resume points move as
@@ -52,7 +53,8 @@ def harvest_in_saves(sources: DataFrame, crawl: Crawl, store: Store, run: str, s
         raise ValueError("A harvest needs at least one save.")
     store.refresh()
     if not store.has(f"{run}/plan"):
-        store.commit({PLANNED_PAGES: _plan(sources, store, run, saves)}, f"{run}/plan")
+        frontier = pages_to_read(sources, store, from_start)
+        store.commit({PLANNED_PAGES: _plan(frontier, run, saves)}, f"{run}/plan")
     plan = store.read(PLANNED_PAGES).where(F.col("run") == run)
     n_saves = plan.agg(F.max("save")).first()[0] or 0
     n_added = 0
@@ -66,8 +68,7 @@ def harvest_in_saves(sources: DataFrame, crawl: Crawl, store: Store, run: str, s
     return n_added
 
 
-def _plan(sources: DataFrame, store: Store, run: str, saves: int) -> DataFrame:
-    frontier = resumed_frontier(sources, checked_catalog(store))
+def _plan(frontier: DataFrame, run: str, saves: int) -> DataFrame:
     pages = numbered(frontier, ["source_id", "listing_offset"], "page", start=0)
     n_pages = max(row_bound(pages), 1)
     save = F.expr(f"int(page * {min(saves, n_pages)} div {n_pages}) + 1")

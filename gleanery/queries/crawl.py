@@ -15,7 +15,8 @@ def pending_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, how many links of the next harvest are unreadable, known or new."""
-    sources, catalog = load(spark, data_dir, LISTING_SOURCES), load(spark, data_dir, CATALOG)
+    sources = load(spark, data_dir, LISTING_SOURCES)
+    catalog = load(spark, data_dir, CATALOG)
     return crawl.harvest_funnel(sources, load_crawl(spark, data_dir), catalog)
 
 

@@ -83,9 +83,8 @@ def merge_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_metadata_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved records after replacing or adding those that the crawl captured."""
-    store, pages = (
-        fresh_store(spark), frontier.listing_frontier(load(spark, data_dir, LISTING_SOURCES))
-    )
+    store = fresh_store(spark)
+    pages = frontier.listing_frontier(load(spark, data_dir, LISTING_SOURCES))
     metadata_store.start_metadata_store(load(spark, data_dir, METADATA_ROWS), store)
     metadata_store.refresh_records(pages, load_crawl(spark, data_dir), store)
     return store.read(METADATA_STORE).drop("host", "lang")

@@ -9,15 +9,17 @@ from gleanery.scale.joins import Key, key_columns
 from gleanery.scale.scratch import mark_saved, materialize
 
 
-def first_per_key(rows: DataFrame, key: Key, order: Sequence[str | Column]) -> DataFrame:
-    """The first row of each key. Every task reduces its own rows before the shuffle."""
+def first_per_key(rows: DataFrame, key: Key, order: Sequence[str]) -> DataFrame:
+    """The first row of each key by some SQL expressions. Tasks reduce before they shuffle."""
     columns = key_columns(key)
-    others = [name for name in rows.columns if name not in columns]
-    first = F.min_by(F.struct(*others), F.struct(*order)).alias("_first")
-    return rows.groupBy(*columns).agg(first).select(*columns, "_first.*")
+    others = ", ".join(f"`{name}`" for name in rows.columns if name not in columns)
+    first = F.expr(f"min_by(struct({others}), struct({', '.join(order)})) AS _first")
+    return rows.groupBy(*columns).agg(first).selectExpr(*columns, "_first.*")
 
 
-def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+def numbered(
+    rows: DataFrame, order: Sequence[str], name: str, start: int | Column = 1
+) -> DataFrame:
     """Add the column ``name``, counting from ``start`` without gaps in a unique ``order``.
 
     Rows are range-partitioned on the whole order, so one large source spans many partitions.
@@ -32,10 +34,10 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -
     shifts = [0] * (parts[-1][0] + 1 if parts else 1)
     total = 0
     for part, first_place, size in parts:
-        shifts[part] = start + total - first_place
+        shifts[part] = total - first_place
         total += size
     number = F.expr(f"_place + array({', '.join(f'{shift}L' for shift in shifts)})[_part]")
-    return mark_saved(placed.withColumn(name, number).drop("_part", "_place"), total)
+    return mark_saved(placed.withColumn(name, number + start).drop("_part", "_place"), total)
 
 
 def with_runs(rows: DataFrame, key: Key, position: str) -> DataFrame:

@@ -24,7 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    in_use = context.getCheckpointDir()
     if named and not (in_use and posixpath.normpath(f"{urlsplit(named).path}/") in in_use):
         context.setCheckpointDir(named)
     elif not in_use:

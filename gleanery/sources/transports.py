@@ -8,7 +8,6 @@ from urllib.error import HTTPError
 from urllib.parse import quote, urlsplit
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gleanery import __version__
 from gleanery.scale.joins import narrow
@@ -69,7 +68,8 @@ class Http(Transport, Client):
         # Links come from other people's pages, and must not reach this machine's files.
         if parts.scheme not in ("http", "https"):
             raise ValueError(f"unsupported scheme: {parts.scheme}")
-        path, query = quote(parts.path, _URL_SYNTAX), quote(parts.query, _URL_SYNTAX)
+        path = quote(parts.path, _URL_SYNTAX)
+        query = quote(parts.query, _URL_SYNTAX)
         sent = parts._replace(path=path, query=query).geturl()
         self._opener = self._opener or urllib.request.build_opener(*self._handlers)
         message = urllib.request.Request(sent, headers=self._headers)
@@ -123,7 +123,7 @@ class Replay(Transport):
 
     def prepare(self, requests: DataFrame, attempt: int) -> DataFrame:
         recorded = narrow(self._captures.drop("host"), "url", requests)
-        loaded_first = [F.col("error").isNotNull()] if attempt > 1 else []
+        loaded_first = ["error IS NOT NULL"] if attempt > 1 else []
         played = first_per_key(recorded, "url", [*loaded_first, *CAPTURE_ORDER])
         return requests.join(played.hint("merge"), "url", "left").selectExpr(
             *requests.columns,

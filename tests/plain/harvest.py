@@ -177,6 +177,11 @@ def harvest_incremental(data):
     return _continued(data)[0]
 
 
+def harvest_backfill(data):
+    accepted = accept(resolve_issued_date(data), data.catalog_rows)
+    return publish(accepted, data, data.stored_assets)[0]
+
+
 def harvest_documents(data):
     return _continued(data)[1]
 

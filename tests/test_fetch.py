@@ -41,10 +41,8 @@ def web(pages, log, flaky=()):
 
 
 def test_hosts_are_paced_across_waves_and_asked_once(spark, store, tmp_path):
-    log, urls = (
-        tmp_path / "log",
-        [f"http://{host}/{number}" for host in ("a", "A:80", "b") for number in range(4)],
-    )
+    log = tmp_path / "log"
+    urls = [f"http://{host}/{number}" for host in ("a", "A:80", "b") for number in range(4)]
     transport = web(dict.fromkeys(urls[1:], "page"), log)
     wanted = frame(spark, CAPTURES, [dict(url=url) for url in [*urls, *urls, None]])
     assert fetch_urls(wanted, store, transport, Pace(pause=0.1, timeout=5, urls_per_wave=4)) == 12
@@ -73,9 +71,8 @@ def test_a_live_harvest_outlasts_an_outage_and_a_stop(spark, store, tmp_path):
             return super().write(table, rows)
 
     log, flaky, twice = tmp_path / "log", f"{site.ROOT}/handle/7", Retry(attempts=2, wait=0)
-    sources, target = (
-        frame(spark, LISTING_SOURCES, site.SMALL_SOURCES), StopsOnce(spark, store.root)
-    )
+    sources = frame(spark, LISTING_SOURCES, site.SMALL_SOURCES)
+    target = StopsOnce(spark, store.root)
     transport = web(site.SMALL_SITE, log, [flaky])
     harvest_live(
         sources, target, "march", transport, pace=UNPACED, url_retry=twice, run_retry=twice

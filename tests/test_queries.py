@@ -6,7 +6,7 @@ from gleanery.queries.registry import QUERIES
 from tests.expected import PLAIN, SQL, expected_rows
 from tests.support import assert_rows
 
-# Estimates, models and round trips, which have tests of their own.
+# Estimates, models and exports, which have tests of their own.
 TESTED_ELSEWHERE = {
     "approx_crawl_progress",
     "approx_download_quantiles",
@@ -22,6 +22,7 @@ ODD_TABLES_ONLY = {
         for field in ("title", "abstract", "uri", "collections", "authors", "record_link")
     ],
     "collect_attachments",
+    "harvest_backfill",
     "harvest_catalog",
     "harvest_documents",
     "harvest_live",

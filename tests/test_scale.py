@@ -37,9 +37,8 @@ def skewed(spark, size):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, many_tasks, how):
-    rows, table = (
-        skewed(spark, 3000), spark.range(0, 2000, 2).selectExpr("id AS key", "-id AS value")
-    )
+    rows = skewed(spark, 3000)
+    table = spark.range(0, 2000, 2).selectExpr("id AS key", "-id AS value")
     assert tuples(lookup(rows, table, "key", how)) == tuples(rows.join(table, "key", how))
 
 
