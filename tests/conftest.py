@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from gleanery.scale import limits
 from gleanery.session import build_session
 from gleanery.sources.store import Store
 from tests.odd_tables import write_odd_tables
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -64,12 +64,4 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make a few rows take the strategies meant for billions: salts, bitmaps and blocks."""
-    configure(
-        {
-            limits.ROWS_PER_TASK: 5,
-            limits.BROADCAST_ROWS: 20,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-        }
-    )
+    configure(AS_IF_LARGE)

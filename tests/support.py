@@ -8,6 +8,16 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from gleanery.scale import limits
+
+# Settings under which a few rows take the strategies meant for billions: salts, bitmaps and blocks.
+AS_IF_LARGE = {
+    limits.ROWS_PER_TASK: 5,
+    limits.BROADCAST_ROWS: 20,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 def frame(spark, table, rows):
     """``rows`` as a DataFrame of ``table``; columns that they leave out are null."""
@@ -36,10 +46,11 @@ def run_sql(sql, folder):
 
 def assert_rows(result, expected):
     """``result`` has exactly the ``expected`` rows, which may carry further columns."""
-    columns = result.columns
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    columns = table.column_names
     actual, wanted = (
         Counter(tuple(_comparable(row[name]) for name in columns) for row in rows)
-        for rows in (rows_of(result), expected)
+        for rows in (table.to_pylist(), expected)
     )
     missing, extra = (
         sorted(rows.elements(), key=repr) for rows in (wanted - actual, actual - wanted)

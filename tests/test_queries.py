@@ -1,10 +1,15 @@
-"""Every query against its SQL or its sequential Python version."""
+"""Every query against its SQL or its sequential Python version.
+
+Each runs on the sample tables, and on odd tables with the strategies meant for large ones.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from gleanery.queries.registry import QUERIES
 from tests.expected import PLAIN, SQL, expected_rows
-from tests.support import assert_rows
+from tests.support import AS_IF_LARGE, assert_rows
 
 # Estimates, models and exports, which have tests of their own.
 TESTED_ELSEWHERE = {
@@ -15,35 +20,37 @@ TESTED_ELSEWHERE = {
     "export_catalog_sheet",
     "predict_subject_area",
 }
-# Their work is covered on the sample tables by queries that include it.
-ODD_TABLES_ONLY = {
-    *[
-        f"extract_{field}"
-        for field in ("title", "abstract", "uri", "collections", "authors", "record_link")
-    ],
-    "collect_attachments",
-    "harvest_backfill",
-    "harvest_catalog",
-    "harvest_documents",
-    "harvest_live",
-    "join_item_pages",
-    "join_record_pages",
-    "split_rejects",
-}
 COMPARED = sorted({*SQL, *PLAIN})
 
 
-def test_no_query_goes_untested():
-    assert set(QUERIES) == {*COMPARED, *TESTED_ELSEWHERE}
+@pytest.fixture(scope="module")
+def folders(data_dir, odd_dir):
+    return {"sample": data_dir, "odd": odd_dir}
+
 
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Small jobs spend most of their time waiting, so the selected queries run side by side."""
+    sessions = {"sample": spark, "odd": spark.newSession()}
+    for setting, value in AS_IF_LARGE.items():
+        sessions["odd"].conf.set(setting, value)
 
-@pytest.mark.parametrize("name", [name for name in COMPARED if name not in ODD_TABLES_ONLY])
-def test_on_the_sample_tables(spark, data_dir, name):
-    expected = list(expected_rows(name, data_dir))
-    assert expected
-    assert_rows(QUERIES[name](spark, data_dir), expected)
+    def run(name, tables):
+        return QUERIES[name](sessions[tables], folders[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.function is test_query]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+def test_no_query_goes_untested():
+    assert set(QUERIES) == {*COMPARED, *TESTED_ELSEWHERE}
 
 
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", COMPARED)
-def test_on_odd_tables_with_the_strategies_for_large_ones(spark, odd_dir, as_if_large, name):
-    assert_rows(QUERIES[name](spark, odd_dir), expected_rows(name, odd_dir))
+def test_query(results, folders, name, tables):
+    expected = list(expected_rows(name, folders[tables]))
+    assert expected or tables == "odd"
+    assert_rows(results[name, tables].result(), expected)
