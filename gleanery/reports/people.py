@@ -1,8 +1,8 @@
 """Decide which author names in the records denote one person.
 
 A *mention* is one author row of one record. Its *clues* are the record's repository, its subjects
-and the co-authors in telling places of the byline: first, last and close by. Mentions are never
-compared in pairs. They meet on a name together with a clue, in two steps:
+and its co-authors. Mentions of a name are never compared in pairs. They meet on the name together
+with a clue, in two steps:
 
 1. Mentions of the same name are one person if a chain of shared clues joins them, and namesakes
    otherwise. Case, accents and punctuation do not make a different name.
@@ -17,12 +17,11 @@ from gleanery.functions import text
 from gleanery.reports.authors import AUTHOR_LABEL
 from gleanery.reports.records import AREA_LABEL, SUBJECT_LABEL, item_subjects
 from gleanery.scale.components import connected_groups
-from gleanery.scale.joins import hot_keys, lookup, tiled_join
-from gleanery.scale.scratch import materialize
+from gleanery.scale.joins import hot_keys, lookup, narrow, tiled_join
+from gleanery.scale.scratch import materialize, subset
 
 # How much each kind of clue counts when a shortened name could belong to several people.
 CLUE_WEIGHTS = {"coauthor": 4, "subject": 2, "host": 1}
-_NEARBY_ROWS = (-2, -1, 1, 2)
 
 # The ways to shorten "surname, given names". Full given names are settled before initials, so
 # that "Ruiz, A." does not take "Ruiz, Ana" and "Ruiz, Ana M." for two candidates.
@@ -40,14 +39,15 @@ def disambiguate_authors(metadata_rows: DataFrame) -> DataFrame:
     and ``n_items`` counts their publications.
     """
     mentions = materialize(_mentions(metadata_rows))
-    clues = materialize(_clues(mentions, metadata_rows))
+    short_forms = materialize(_short_forms(mentions))
+    clues = materialize(_clues(_with_doubts(mentions, short_forms), metadata_rows))
     links = clues.selectExpr(
         "mention", "if(joins_equal_names, struct(spelling, clue), NULL) AS link"
     )
     people = connected_groups(links, "mention", "link").selectExpr("mention", "group AS person")
     people = materialize(people)
-    for shortenings in _SHORTENINGS:
-        fuller = _fuller_persons(people, clues, _short_forms(mentions, shortenings))
+    for step in range(len(_SHORTENINGS)):
+        fuller = _fuller_persons(people, clues, short_forms.where(f"step = {step}"))
         merged = lookup(people, fuller, "person")
         people = materialize(merged.selectExpr("mention", "coalesce(fuller, person) AS person"))
 
@@ -85,58 +85,71 @@ def _mentions(metadata_rows: DataFrame) -> DataFrame:
     )
 
 
+def _short_forms(mentions: DataFrame) -> DataFrame:
+    """Pairs of a ``spelling`` and a ``short`` form of it that also occurs, with their ``step``."""
+
+    def hashes(shortenings: tuple[str, ...]) -> str:
+        orders = [f"surname, {given}" for given in shortenings]
+        orders += [f"{given}, surname" for given in shortenings]
+        return "array({})".format(", ".join(f"xxhash64(concat_ws(' ', {o}))" for o in orders))
+
+    steps = f"posexplode(array({', '.join(map(hashes, _SHORTENINGS))})) AS (step, forms)"
+    names = mentions.where("size(given) > 0").selectExpr("spelling", steps)
+    forms = names.selectExpr("step", "spelling", "explode(array_remove(forms, spelling)) AS short")
+    occurring = mentions.selectExpr("spelling AS short").distinct()
+    return lookup(materialize(forms.distinct()), occurring, "short", "left_semi")
+
+
+def _with_doubts(mentions: DataFrame, short_forms: DataFrame) -> DataFrame:
+    """Add whether a name ``recurs``, and whether it is ``in_doubt``: not settled by its host."""
+    names = mentions.groupBy("spelling").agg(
+        F.expr("count(*) > 1 AS recurs"),
+        F.expr("min(host) != max(host) OR bool_or(has_only_initials) AS is_vague"),
+    )
+    related = _spellings_in(short_forms).withColumn("has_variant", F.lit(True))
+    doubts = names.join(related, "spelling", "left").selectExpr(
+        "spelling", "recurs", "is_vague OR has_variant IS TRUE AS in_doubt"
+    )
+    return materialize(lookup(mentions, doubts, "spelling").drop("name", "surname", "given"))
+
+
 def _clues(mentions: DataFrame, metadata_rows: DataFrame) -> DataFrame:
-    """The distinct clues of each mention, hashed, with their ``weight``."""
+    """The distinct clues of each mention, hashed, with their ``weight``.
 
-    def clues(rows: DataFrame, kind: str, value: str) -> DataFrame:
+    Clues that cannot change the result are not made: subjects and co-authors of a name that is not
+    in doubt, and co-authors who occur nowhere else.
+    """
+
+    def clues(rows: DataFrame, kind: str) -> DataFrame:
         return rows.selectExpr(
             "mention",
             "spelling",
-            f"xxhash64('{kind}', {value}) AS clue",
+            f"xxhash64('{kind}', {kind}) AS clue",
             f"{CLUE_WEIGHTS[kind]} AS weight",
             # One repository may well have two "Ruiz, A.", so initials need a better clue.
-            f"NOT (has_only_initials AND '{kind}' = 'host') AS joins_equal_names",
+            f"NOT (has_only_initials AND {kind == 'host'}) AS joins_equal_names",
         )
 
-    bare = mentions.select("item_url", "row_no", "mention", "spelling", "has_only_initials")
-    ends = bare.groupBy("item_url").agg(
-        F.expr("array(min_by(spelling, row_no), max_by(spelling, row_no)) AS ends")
-    )
-    at_ends = lookup(bare, ends, "item_url", hot=hot_keys(mentions, "item_url"))
-    nearby_rows = ", ".join(f"row_no + {step}L" for step in _NEARBY_ROWS)
-    nearby = bare.selectExpr(
-        "item_url", f"explode(array({nearby_rows})) AS row_no", "spelling AS coauthor"
-    )
-    coauthors = at_ends.selectExpr(*bare.columns, "explode(ends) AS coauthor").unionByName(
-        bare.join(nearby, ["item_url", "row_no"])
-    )
-    subjects = materialize(item_subjects(metadata_rows, SUBJECT_LABEL, AREA_LABEL))
+    doubtful = subset(mentions, "in_doubt")
+    witnesses = mentions.where("recurs").selectExpr("item_url", "spelling AS coauthor")
+    coauthors = tiled_join(doubtful, witnesses, "item_url").where("coauthor != spelling")
+    saved_rows = narrow(metadata_rows, "item_url", doubtful)
+    subjects = materialize(item_subjects(saved_rows, SUBJECT_LABEL, AREA_LABEL))
     return (
-        clues(mentions, "host", "host")
-        .union(clues(tiled_join(bare, subjects, "item_url"), "subject", "subject"))
-        .union(clues(coauthors.where("coauthor != spelling"), "coauthor", "coauthor").distinct())
+        clues(mentions, "host")
+        .union(clues(tiled_join(doubtful, subjects, "item_url"), "subject"))
+        .union(clues(coauthors, "coauthor").distinct())
     )
 
 
-def _short_forms(mentions: DataFrame, shortenings: tuple[str, ...]) -> DataFrame:
-    """Pairs of a ``spelling`` and a ``short`` form of it that also occurs as a name."""
-    forms = ", ".join(
-        f"xxhash64(concat_ws(' ', {parts}))"
-        for given in shortenings
-        for parts in (f"surname, {given}", f"{given}, surname")
-    )
-    names = mentions.where("size(given) > 0").select("spelling", "surname", "given").distinct()
-    shortened = names.selectExpr(
-        "spelling", f"explode(array_remove(array({forms}), spelling)) AS short"
-    )
-    occurring = mentions.selectExpr("spelling AS short").distinct()
-    return materialize(lookup(materialize(shortened.distinct()), occurring, "short", "left_semi"))
+def _spellings_in(short_forms: DataFrame) -> DataFrame:
+    return short_forms.selectExpr("explode(array(spelling, short)) AS spelling").distinct()
 
 
 def _fuller_persons(people: DataFrame, clues: DataFrame, short_forms: DataFrame) -> DataFrame:
     """For each ``person`` with a shortened name, the ``fuller`` one that their clues favour."""
-    involved = short_forms.selectExpr("explode(array(spelling, short)) AS spelling").distinct()
-    known = lookup(clues, involved, "spelling", "left_semi").join(people, "mention")
+    involved = lookup(clues, _spellings_in(short_forms), "spelling", "left_semi")
+    known = involved.join(people, "mention")
     known = materialize(known.select("person", "spelling", "clue", "weight").distinct())
     # A clue that two fuller persons share cannot tell between them.
     pointers = (

@@ -164,6 +164,17 @@ BYLINES = [
     ("i", "north", "grupos", {"Ruiz Peña, A.": "alberto", "Иванова, Анна": "anna"}),
     ("j", "north", "teatro", {"Ruiz Peña, A.": "undecided"}),
     ("k", "north", "vino", {"Soto, L.": "luis"}),
+    (
+        "l",
+        "far",
+        "clima",
+        {
+            "Ruiz Peña, Ana María": "hydrologist",
+            **{f"Vega, Eva{n}": n for n in range(6)},
+            "Soto, Luis": "luis",
+            "Paz, Luz": "luz",
+        },
+    ),
 ]
 
 
@@ -186,7 +197,7 @@ def test_variants_join_and_namesakes_stay_apart(spark, as_if_large):
     assert len(pairs) == len(set(truth.values())) == len({person_id for _, person_id in pairs})
     assert {
         (row["person_name"], row["n_items"]) for row in mentions if row["person_id"] == "a#1"
-    } == {("Ruiz Peña, Ana María", 6)}
+    } == {("Ruiz Peña, Ana María", 7)}
 
 
 def test_every_named_author_gets_one_person(spark, data_dir):
