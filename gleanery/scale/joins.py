@@ -93,24 +93,34 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Key) -> DataFrame:
 def narrow(
     table: DataFrame, key: str, wanted: DataFrame, wanted_key: str | None = None
 ) -> DataFrame:
-    """Drop rows of ``table`` that cannot match ``wanted``, without shuffling ``table``.
+    """Drop rows of ``table`` that cannot match ``wanted``. An exact join has to follow."""
+    return sift(table, key, wanted, wanted_key)[0]
+
+
+def sift(
+    table: DataFrame, key: str, wanted: DataFrame, wanted_key: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``table`` that may match ``wanted``, and those that cannot. Neither is shuffled.
 
     A few wanted keys are broadcast as hashes. Beyond the broadcast limit they are folded into a
     bitmap of that fixed size, which lets more strangers through, and once they would fill it
-    nothing is dropped. So an exact join has to follow.
+    every row may match.
     """
     limit, n_wanted = limits.broadcast_rows(table.sparkSession), row_bound(wanted)
     if n_wanted > 64 * limit:
-        return table
+        return table, table.limit(0)
     _require_same_types(table.selectExpr(key), wanted.selectExpr(wanted_key or key))
     hashes = wanted.selectExpr(f"xxhash64({wanted_key or key}) AS _hash")
+    hashed = F.expr(f"xxhash64({key})")
     if n_wanted <= limit:
-        return table.join(F.broadcast(hashes), F.expr(f"xxhash64({key}) = _hash"), "left_semi")
-    word, bit = _bitmap_place(F.col("_hash"), limit)
-    bitmap = hashes.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    word, bit = _bitmap_place(F.xxhash64(key), limit)
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return table.join(F.broadcast(bitmap), is_set, "left_semi")
+        summary, may_match = hashes, hashed == hashes["_hash"]
+    else:
+        word, bit = _bitmap_place(F.col("_hash"), limit)
+        summary = hashes.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        word, bit = _bitmap_place(hashed, limit)
+        may_match = (word == summary["_word"]) & (bit.bitwiseAND(summary["_bits"]) != 0)
+    summary = F.broadcast(summary)
+    return table.join(summary, may_match, "left_semi"), table.join(summary, may_match, "left_anti")
 
 
 def _require_same_types(keys: DataFrame, other_keys: DataFrame) -> None:

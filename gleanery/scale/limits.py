@@ -1,9 +1,10 @@
-"""The two size limits behind every choice of strategy. They change plans, never results."""
+"""The size limits behind every choice of strategy. They change plans, never results."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = "spark.gleanery.rowsPerTask"
 BROADCAST_ROWS = "spark.gleanery.broadcastRows"
+SPREAD_BYTES = 32 << 20
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -24,6 +25,13 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(scanned: DataFrame) -> DataFrame:
-    """Deal out a scan of fewer files than there are cores. A large table is left where it is."""
+    """Deal out a scan that is too small to occupy the cores. Any larger one stays where it is."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if 0 < len(scanned.inputFiles()) < cores else scanned
+    is_small = _scanned_bytes(scanned) <= SPREAD_BYTES and 0 < len(scanned.inputFiles()) < cores
+    has_few_splits = is_small and scanned._jdf.queryExecution().toRdd().getNumPartitions() < cores
+    return scanned.repartition(cores) if has_few_splits else scanned
+
+
+def _scanned_bytes(scanned: DataFrame) -> int:
+    sources = scanned._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))

@@ -1,8 +1,9 @@
-"""First rows, gapless numbers and runs, none of which sorts a whole group in one task."""
+"""First rows, gapless numbers, totals and runs, none of which sorts a whole group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.scale.joins import Key, key_columns
@@ -40,6 +41,20 @@ def numbered(
     return mark_saved(placed.withColumn(name, number + start).drop("_part", "_place"), total)
 
 
+def running_total(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add the column ``name``: the sum of the integer ``amount`` over all earlier rows.
+
+    As in ``numbered``, each range of the unique ``order`` sums its own rows and is then shifted.
+    """
+    placed = materialize(rows.orderBy(*order).withColumn("_part", F.spark_partition_id()))
+    sums = dict(placed.groupBy("_part").agg(F.expr(f"sum({amount})")).collect())
+    shifts = accumulate((sums.get(part, 0) for part in range(max(sums, default=0))), initial=0)
+    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[_part]")
+    earlier = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = F.coalesce(F.sum(F.expr(amount)).over(earlier), F.lit(0))
+    return placed.withColumn(name, shift + within).drop("_part")
+
+
 def with_runs(rows: DataFrame, key: Key, position: str) -> DataFrame:
     """Add ``run``, shared within a key by the rows whose ``position`` values follow one another."""
     ranked = numbered(rows, [*key_columns(key), position], "_rank")

@@ -55,7 +55,8 @@ def write_scratch(rows: DataFrame, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     path = fresh_folder(spark, "table")
     seen = Observation()
-    rows.observe(seen, F.expr("count(1) AS n")).write.partitionBy(*partition_by).parquet(path)
+    counted = rows.observe(seen, F.expr("count(1) AS n"))
+    counted.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     return mark_saved(spark.read.schema(rows.schema).parquet(path), seen.get["n"])
 
 

@@ -1,6 +1,8 @@
 """The few file operations that jobs need besides Spark's readers, on Spark's own file systems."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,16 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Make a uniquely named folder in this one, and remove it again after the block."""
+        folder = Location(self._spark, f"{self.qualified()}/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(folder._path)
+        try:
+            yield folder.qualified()
+        finally:
+            self._files.delete(folder._path, True)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
