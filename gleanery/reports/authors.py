@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions import text
 from gleanery.scale.components import connected_groups
-from gleanery.scale.joins import lookup, tiled_join
+from gleanery.scale.joins import lookup, pairs_within
 from gleanery.scale.scratch import materialize
 
 AUTHOR_LABEL = "dc.contributor.author"
@@ -52,11 +52,9 @@ def coauthor_pairs(metadata_rows: DataFrame) -> DataFrame:
     """
     members = materialize(authorships(metadata_rows))
     teams = members.groupBy("item_url").count().where("count > 1")
-    weighted = lookup(members, teams, "item_url", "inner").withColumnRenamed(
-        "author_key", "author_a"
-    )
-    pairs = tiled_join(materialize(weighted), members, "item_url").where("author_a < author_key")
-    return pairs.groupBy("author_a", F.col("author_key").alias("author_b")).agg(
+    weighted = materialize(lookup(members, teams, "item_url", "inner"))
+    pairs = pairs_within(weighted, "item_url", "author_key", ("author_a", "author_b"))
+    return pairs.groupBy("author_a", "author_b").agg(
         F.count("*").alias("n_items"), F.expr("sum(1 / (count - 1)) AS strength")
     )
 

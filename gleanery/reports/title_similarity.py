@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gleanery.functions import text
 from gleanery.reports.collisions import DISTINCTIVE_WORDS
 from gleanery.scale import limits
-from gleanery.scale.joins import hot_keys, lookup, tiled_join
+from gleanery.scale.joins import hot_keys, lookup, pairs_within, tiled_join
 from gleanery.scale.scratch import materialize, subset
 
 # Up to this many words, titles meet on triples of words. Longer ones would have too many triples,
@@ -36,19 +36,18 @@ def similar_titles(catalog: DataFrame, threshold: Fraction = Fraction(4, 5)) ->
             F.min("item_index").alias("set_id"), F.count("*").alias("n_rows")
         )
     )
-    repeated = sets.where("n_rows > 1").selectExpr(
-        "set_id AS one", "set_id AS other", "1D AS similarity"
-    )
-    matches = materialize(_similar_sets(sets, threshold).unionByName(repeated))
+    matches = materialize(_similar_sets(sets, threshold))
 
-    members = materialize(lookup(titles, sets, "words").select("set_id", "item_index"))
-    halves = materialize(tiled_join(matches, members.toDF("one", "one_index"), "one"))
-    pairs = tiled_join(halves, members.toDF("other", "other_index"), "other")
-    return pairs.where("one != other OR one_index < other_index").selectExpr(
+    members = materialize(lookup(titles, sets, "words").select("set_id", "item_index", "n_rows"))
+    indexes = members.drop("n_rows")
+    halves = materialize(tiled_join(matches, indexes.toDF("one", "one_index"), "one"))
+    similar = tiled_join(halves, indexes.toDF("other", "other_index"), "other").selectExpr(
         "least(one_index, other_index) AS index_a",
         "greatest(one_index, other_index) AS index_b",
         "similarity",
     )
+    equal = pairs_within(subset(members, "n_rows > 1"), "set_id", "item_index", ("index_a", "index_b"))
+    return similar.union(equal.selectExpr("index_a", "index_b", "1D"))
 
 
 def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:

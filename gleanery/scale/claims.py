@@ -22,17 +22,17 @@ _KEYS = ("key_a", "key_b")
 def first_come(rows: DataFrame, keys: tuple[str, str], order: Sequence[str]) -> DataFrame:
     """The ``order`` columns of the winning rows. Keys are not null, and ``order`` names one row.
 
-    Two aggregations settle nearly everything: a row that is the first of both its keys wins, and
-    the other rows of those keys lose. What is left is scanned in blocks of bounded size.
+    Of many rows, two aggregations settle nearly all: a row that is the first of both its keys wins,
+    and the other rows of those keys lose. What is left is scanned in blocks of bounded size.
     """
     named_keys = [f"{key} AS {name}" for key, name in zip(keys, _KEYS)]
     waiting = materialize(rows.selectExpr(*named_keys, f"struct({', '.join(order)}) AS turn"))
-    hot = hot_keys(waiting, *_KEYS)
-    first_a, first_b = (waiting.groupBy(key).agg(F.min("turn").alias("turn")) for key in _KEYS)
-    winners = [materialize(first_a.join(first_b, "turn"))]
-    block_size = limits.rows_per_task(rows.sparkSession)
-
-    waiting = _unblocked(waiting, winners[-1], hot)
+    hot, block_size = hot_keys(waiting, *_KEYS), limits.rows_per_task(rows.sparkSession)
+    winners = [waiting.limit(0)]
+    if row_bound(waiting) > block_size:
+        first_a, first_b = (waiting.groupBy(key).agg(F.min("turn").alias("turn")) for key in _KEYS)
+        winners.append(materialize(first_a.join(first_b, "turn")))
+        waiting = _unblocked(waiting, winners[-1], hot)
     while row_bound(waiting) > block_size:
         winners.append(materialize(_scan(_in_blocks(waiting, block_size, hot))))
         waiting = _unblocked(waiting, winners[-1], hot)

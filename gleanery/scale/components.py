@@ -39,6 +39,13 @@ def connected_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
     return lookup(labelled, groups, "label").selectExpr(f"node AS {node}", "group", "group_size")
 
 
+def linked_groups(links: DataFrame, one: str, other: str) -> DataFrame:
+    """Each ``node`` that a link joins to another, with ``group``, the smallest node it reaches."""
+    labelled = materialize(_labels(materialize(_distinct_edges(links, one, other))))
+    groups = labelled.groupBy("label").agg(F.min("node").alias("group"))
+    return lookup(labelled, groups, "label").drop("label")
+
+
 def _distinct_edges(rows: DataFrame, one: str, other: str) -> DataFrame:
     ends = (f"least({one}, {other}) AS a", f"greatest({one}, {other}) AS b")
     return rows.where(f"{one} != {other}").selectExpr(*ends).distinct()
@@ -47,7 +54,7 @@ def _distinct_edges(rows: DataFrame, one: str, other: str) -> DataFrame:
 def _labels(edges: DataFrame) -> DataFrame:
     """A label for each end of ``edges`` that is equal exactly within a connected group."""
     merges: list[DataFrame] = []
-    while not merges or row_bound(edges) > limits.rows_per_task(edges.sparkSession):
+    while row_bound(edges) > limits.rows_per_task(edges.sparkSession):
         merges.append(_leaders(edges, seed=len(merges)))
         edges = _contracted(edges, merges[-1])
 

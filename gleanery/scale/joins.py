@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.scale import limits
-from gleanery.scale.scratch import known_bound, row_bound
+from gleanery.scale.scratch import known_bound, materialize, row_bound
 
-# A key outside the most frequent 1024 holds under 0.1% of the rows. It is joined unsalted.
+# A key outside the most frequent 1024 holds under 0.1% of the rows. A lookup leaves it unsalted.
 MAX_HOT_KEYS = 1024
 MAX_SLICES = 10_000
+_TILES_PER_TASK = 256
 
 Key = str | Sequence[str]
 HotKeys = dict[int, int]
@@ -71,23 +72,77 @@ def lookup(
 def tiled_join(left: DataFrame, right: DataFrame, key: Key) -> DataFrame:
     """Inner join for keys that repeat on both sides.
 
-    The matches of a hot key are cut into tiles of about one task's worth, which spread over the
-    cluster like so many separate keys.
+    Every key with more matches than one task should make is cut into tiles of about that many,
+    which spread over the cluster like so many separate keys. All others take an ordinary join.
+    """
+    return _join_in_tiles(left, right, key_columns(key), left.columns, right.columns)
+
+
+def pairs_within(rows: DataFrame, key: Key, member: str, names: tuple[str, str]) -> DataFrame:
+    """Each pair of a key's distinct members once, the smaller first, under two new ``names``.
+
+    The other columns must be the same throughout a key. A hot key's pairs are made in tiles, and
+    of two tiles that mirror each other only in one.
     """
-    spark = left.sparkSession
     columns = key_columns(key)
-    edge = math.isqrt(limits.rows_per_task(spark))
-    hot_left, hot_right = (hot_keys(side, columns, per_task=edge) for side in (left, right))
-    if not hot_left and not hot_right:
-        return left.hint("merge").join(right, columns)
-    _require_same_types(left.select(columns), right.select(columns))
-    tile = [*columns, "_tile_row", "_tile_column"]
-    left = left.withColumn("_tile_row", _own_slice(left, columns, hot_left))
-    left = left.withColumn("_tile_column", _every_slice(columns, hot_right))
-    right = right.withColumn("_tile_column", _own_slice(right, columns, hot_right))
-    right = right.withColumn("_tile_row", _every_slice(columns, hot_left))
-    left, right = (side.repartition(limits.task_count(spark), *tile) for side in (left, right))
-    return left.hint("merge").join(right, tile).drop("_tile_row", "_tile_column")
+    others = rows.select(*columns, F.col(member).alias("_other"))
+    pairs = _join_in_tiles(rows, others, columns, [member], ["_other"], f"{member} < _other")
+    ends = F.least(member, "_other"), F.greatest(member, "_other")
+    return pairs.withColumns(dict(zip(names, ends))).drop(member, "_other")
+
+
+def _join_in_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    key: list[str],
+    left_dealt_by: list[str],
+    right_dealt_by: list[str],
+    one_way: str | None = None,
+) -> DataFrame:
+    """``one_way`` says that the sides mirror each other, and picks one of two mirrored matches."""
+    spark = left.sparkSession
+    per_task = limits.rows_per_task(spark)
+
+    def ordinary(one: DataFrame, other: DataFrame) -> DataFrame:
+        return one.hint("merge").join(other, key).where(one_way or "true")
+
+    bounds = known_bound(left), known_bound(right)
+    if None not in bounds and math.prod(bounds) <= per_task:
+        return ordinary(left, right)
+    grids = materialize(_grids(left, right, key, per_task))
+    if not row_bound(grids):
+        return ordinary(left, right)
+
+    n_tiles = grids.selectExpr("sum(_n_rows * _n_columns)").first()[0]
+    n_tasks = max(limits.task_count(spark), n_tiles // _TILES_PER_TASK)
+    tile = [*key, "_row", "_column"]
+
+    def split(side: DataFrame, dealt_by: list[str], own: str, every: str) -> list[DataFrame]:
+        hot, cold = sift(side, f"struct({', '.join(key)})", grids)
+        tiles = (
+            lookup(hot, grids, key)
+            .fillna(1, ["_n_rows", "_n_columns"])
+            .withColumn(own, F.pmod(F.hash(*dealt_by), F.col(f"_n{own}s")))
+            .withColumn(every, F.expr(f"explode(sequence(0, _n{every}s - 1))"))
+            .where("_row <= _column" if one_way else "true")
+        )
+        return [tiles.drop("_n_rows", "_n_columns").repartition(n_tasks, *tile), cold]
+
+    left_tiles, left_cold = split(left, left_dealt_by, "_row", "_column")
+    right_tiles, right_cold = split(right, right_dealt_by, "_column", "_row")
+    tiled = left_tiles.hint("merge").join(right_tiles, tile)
+    tiled = tiled.where(f"_row < _column OR {one_way or 'true'}").drop("_row", "_column")
+    return ordinary(left_cold, right_cold).unionByName(tiled)
+
+
+def _grids(left: DataFrame, right: DataFrame, key: list[str], per_task: int) -> DataFrame:
+    """The rows and columns of tiles for each key that has more than ``per_task`` matches."""
+    edge = math.isqrt(per_task)
+    sizes = left.groupBy(key).agg(F.count("*").alias("_left"))
+    sizes = sizes.join(right.groupBy(key).agg(F.count("*").alias("_right")), key)
+    return sizes.where(f"double(_left) * _right > {per_task}").selectExpr(
+        *key, f"ceil(_left / {edge}) AS _n_rows", f"ceil(_right / {edge}) AS _n_columns"
+    )
 
 
 def narrow(

@@ -25,13 +25,22 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(scanned: DataFrame) -> DataFrame:
-    """Deal out a scan that is too small to occupy the cores. Any larger one stays where it is."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    is_small = _scanned_bytes(scanned) <= SPREAD_BYTES and 0 < len(scanned.inputFiles()) < cores
-    has_few_splits = is_small and scanned._jdf.queryExecution().toRdd().getNumPartitions() < cores
-    return scanned.repartition(cores) if has_few_splits else scanned
+    """Deal out a scan of a few megabytes that has fewer splits than there are cores.
 
-
-def _scanned_bytes(scanned: DataFrame) -> int:
-    sources = scanned._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    Any other scan stays where it is.
+    """
+    spark = scanned.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    settings = spark._jsparkSession.sessionState().conf()
+    smallest_split = min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
+    is_small = 0 < scanned_bytes(scanned) < min(cores * smallest_split, SPREAD_BYTES)
+    return scanned.repartition(cores) if is_small and len(scanned.inputFiles()) < cores else scanned
+
+
+def scanned_bytes(scanned: DataFrame) -> int:
+    """The size of the files that a plan reads."""
+    leaves = scanned._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(
+        source.relation().sizeInBytes() for source in sources if source.nodeName() == "LogicalRelation"
+    )

@@ -47,7 +47,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     shared_folder(rows.sparkSession)
     seen = Observation()
     saved = rows.observe(seen, F.expr("count(1) AS n")).checkpoint()
-    return mark_saved(saved, seen.get["n"])
+    # Told that a few rows lie in one partition, Spark groups and sorts them without a shuffle.
+    are_few = seen.get["n"] < limits.rows_per_task(rows.sparkSession) // 20
+    return mark_saved(saved.coalesce(1) if are_few else saved, seen.get["n"])
 
 
 def write_scratch(rows: DataFrame, *partition_by: str) -> DataFrame:
