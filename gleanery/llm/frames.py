@@ -60,7 +60,15 @@ def exact_copies(texts: DataFrame) -> DataFrame:
     classes = digests.groupBy("digest").agg(
         F.min("doc_id").alias("original"), F.count("*").alias("n_copies")
     )
-    return save(lookup(digests, classes, "digest").drop("digest"))
+    copied = join_table(digests, save(classes.where("n_copies > 1")), "digest", "left")
+    return save(
+        copied.selectExpr(
+            "doc_id",
+            "n_bytes",
+            "coalesce(original, doc_id) AS original",
+            "coalesce(n_copies, 1) AS n_copies",
+        )
+    )
 
 
 def fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ MEAN_PHRASE_BYTES = 32
 # An odd multiplier with evenly mixed bits, the base of the polynomial hash.
 _BASE = 0x9E3779B97F4A7C15
 _KEY_BYTES = 7
-_COMPARED_BYTES = 1 << 22
+_COMPARED_BYTES = 1 << 19
 
 
 def rolling_hashes(text: np.ndarray, width: int) -> np.ndarray:
@@ -51,9 +51,10 @@ def equal_windows(
 
     is_equal = ~changes(tail_rank[order]) | (tail_bytes[order] >= length)
     is_equal[:1] = False
-    windows, doubtful = _overlapping(text, f"S{length}"), np.flatnonzero(is_equal)
+    windows, doubtful = _overlapping(text, f"V{length}"), np.flatnonzero(is_equal)
     for part in np.array_split(doubtful, len(doubtful) * length // _COMPARED_BYTES + 1):
-        is_equal[part] = windows[starts[order[part]]] == windows[starts[order[part - 1]]]
+        own, previous = (windows[starts[order[part - back]]].view(np.uint8) for back in (0, 1))
+        is_equal[part] = (own == previous).reshape(-1, length).all(axis=1)
     return order, is_equal
 
 

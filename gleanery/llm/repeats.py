@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -21,14 +22,15 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.blocks import BLOCK_BYTES, byte_view, cut_bytes, ranges, runs, text_blocks
 from gleanery.llm.frames import exact_copies, fetch, one_per_id, save, without
+from gleanery.llm.parcels import Parcels
 from gleanery.llm.prefix_free import equal_windows, rolling_hashes
 from gleanery.scale import limits
 from gleanery.scale.joins import lookup, sift
-from gleanery.scale.scratch import row_bound
 
 _WINDOWS_PER_FRAGMENT = 4096
 _FRAGMENTS = "doc_id long, start long, n_bytes long, home long, recurs boolean"
-_FINDINGS = "doc_id long, start long, end long, digest binary"
+_FINDINGS = "doc_id long, start long, end long, digests binary"
+_WINDOWS = Parcels(digest="(2,)u8", doc_id="i8", start="i8")
 _SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -70,9 +72,10 @@ def _repeated_spans(texts: DataFrame, fragments: DataFrame, length: int) -> Data
         fragments.groupBy("home")
         .agg(F.sum("n_bytes").alias("home_bytes"), F.expr("count(*) > 1 OR any(recurs) AS repeats"))
         .where("repeats")
-        .selectExpr("home", "home_bytes", f"ceil(home_bytes / {shard_bytes}) AS n_slices")
+        .selectExpr("home", "home_bytes", f"greatest(home_bytes div {shard_bytes}, 1) AS n_slices")
     )
-    n_bytes, most_slices = homes.agg(F.sum("home_bytes"), F.max("n_slices")).first()
+    totals = homes.selectExpr("sum(home_bytes)", "sum(home_bytes) FILTER (WHERE n_slices > 1)")
+    n_bytes, sliced_bytes = totals.first()
     own_slice = F.xxhash64("home", F.pmod(F.xxhash64("doc_id", "start"), "n_slices"))
     shared_shard = F.pmod(F.xxhash64("home"), F.lit((n_bytes or 0) // shard_bytes + 1))
     is_slice = F.col("n_slices") > 1
@@ -82,7 +85,7 @@ def _repeated_spans(texts: DataFrame, fragments: DataFrame, length: int) -> Data
         F.when(is_slice, own_slice).otherwise(shared_shard).alias("shard"),
         is_slice.alias("is_slice"),
     )
-    routed = lookup(fragments, homes, "home", "inner", None if (most_slices or 0) > 1 else {})
+    routed = lookup(fragments, homes, "home", "inner", None if sliced_bytes else {})
     routes = save(routed.groupBy("doc_id").agg(F.collect_list(route).alias("routes")))
     pieces = fetch(texts, routes).mapInArrow(
         _cut_fragments, "shard long, is_slice boolean, doc_id long, start long, text binary"
@@ -93,12 +96,13 @@ def _repeated_spans(texts: DataFrame, fragments: DataFrame, length: int) -> Data
         )
     )
 
-    spans = findings.where("digest IS NULL")
-    if row_bound(findings) and most_slices > 1:
-        windows = findings.where("digest IS NOT NULL")
-        in_several = windows.groupBy("digest").count().where("count > 1").select("digest")
-        spans = spans.unionByName(lookup(windows, in_several, "digest", "left_semi"))
-    return spans.drop("digest")
+    spans = findings.where("digests IS NULL").drop("digests")
+    if not sliced_bytes:
+        return spans
+    send = partial(_send_digests, n_buckets=sliced_bytes // shard_bytes + 1)
+    windows = findings.where("digests IS NOT NULL").mapInArrow(send, _WINDOWS.schema)
+    match = partial(_repeated_digests, length)
+    return spans.union(_WINDOWS.deliver(windows, match, spans.schema.toDDL()))
 
 
 def _fragments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -167,32 +171,45 @@ def _cut_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _sort_shard(shard: pa.Table, length: int) -> pa.Table:
-    """A shard's repeated spans and, if it is a slice, one window of each kind with its digest."""
+    """A shard's repeated spans and, if it is a slice, the digests of its distinct windows."""
     text, bounds = byte_view(shard["text"])
     n_windows = np.diff(bounds) - length + 1
     starts = ranges(bounds[:-1], n_windows)
     order, is_equal = equal_windows(text, starts, length)
 
-    def findings(first: np.ndarray, n_bytes: np.ndarray | int, digests: list) -> pa.Table:
-        fragment = np.searchsorted(bounds, first, "right") - 1
-        start = shard["start"].to_numpy()[fragment] + first - bounds[fragment]
-        return pa.table(
-            {
-                "doc_id": shard["doc_id"].to_numpy()[fragment],
-                "start": start,
-                "end": start + n_bytes,
-                "digest": pa.array(digests, pa.binary()),
-            }
-        )
-
-    repeated = np.sort(starts[order[is_equal | np.append(is_equal[1:], False)]])
-    first, n_repeated = runs(repeated - np.arange(len(repeated)))
-    spans = findings(repeated[first], n_repeated + length - 1, [None] * len(first))
+    def findings(windows: np.ndarray, with_digests: bool) -> pa.Table:
+        windows = np.sort(starts[order[windows]])
+        first, n_in_run = runs(windows - np.arange(len(windows)))
+        fragment = np.searchsorted(bounds, windows[first], "right") - 1
+        start = shard["start"].to_numpy()[fragment] + windows[first] - bounds[fragment]
+        digests, view = pa.nulls(len(first), pa.binary()), memoryview(text)
+        if with_digests:
+            joined = b"".join(xxhash.xxh3_128_digest(view[n : n + length]) for n in windows.tolist())
+            digests = cut_bytes(np.frombuffer(joined, np.uint8), 16 * np.append(first, len(windows)))
+        doc_id, end = shard["doc_id"].to_numpy()[fragment], start + n_in_run + length - 1
+        return pa.table({"doc_id": doc_id, "start": start, "end": end, "digests": digests})
+
+    spans = findings(is_equal | np.append(is_equal[1:], False), with_digests=False)
     if not shard["is_slice"][0].as_py():
         return spans
-    distinct, view = starts[order[~is_equal]], memoryview(text)
-    digests = [xxhash.xxh3_128_digest(view[start : start + length]) for start in distinct.tolist()]
-    return pa.concat_tables([spans, findings(distinct, length, digests)])
+    return pa.concat_tables([spans, findings(~is_equal, with_digests=True)])
+
+
+def _send_digests(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, bounds = byte_view(batch["digests"])
+        digest, n_windows = np.frombuffer(data, np.uint64).reshape(-1, 2), np.diff(bounds) // 16
+        yield from _WINDOWS.pack(
+            digest[:, 0] % np.uint64(n_buckets),
+            digest=digest,
+            doc_id=np.repeat(batch["doc_id"].to_numpy(), n_windows),
+            start=ranges(batch["start"].to_numpy(), n_windows),
+        ).to_batches()
+
+
+def _repeated_digests(length: int, digest, doc_id, start) -> pa.Table:
+    is_repeated = pd.DataFrame(digest).duplicated(keep=False).to_numpy()
+    return pa.table({"doc_id": doc_id, "start": start, "end": start + length}).filter(is_repeated)
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
