@@ -2,9 +2,11 @@
 
 A language's *profile* is estimated from the corpus: the median share of each character class, which
 junk does not move, and the shares of its commonest words. A document's two histograms are compared
-with a profile's by Jensen-Shannon distance, from 0 for equal to 1 for disjoint ones. Short texts
-stray from any profile by chance. So each test has a minimum length, and its limit is wider by the
-distance to be expected of so small a sample.
+with a profile's by Jensen-Shannon distance, from 0 for equal to 1 for disjoint ones. Every word
+weighs the same in both, so one long number or address does not sway a text.
+
+Short texts stray from any profile by chance. So each test has a minimum length, and its limit is
+wider by the distance to be expected of so small a sample.
 """
 
 from collections import defaultdict
@@ -45,8 +47,8 @@ class Rules:
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
-    max_char_distance: float = 0.18
-    max_word_distance: float = 0.28
+    max_char_distance: float = 0.3
+    max_word_distance: float = 0.22
     n_common_words: int = 24
     min_words_for_common: int = 40
     min_profile_words: int = 2000
@@ -126,6 +128,14 @@ def _language(docs: DataFrame) -> Column:
     return (F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")).alias("lang")
 
 
+def _class_histograms(words: blocks.Words) -> np.ndarray:
+    """One row per text, in which each word's characters share one unit among their classes."""
+    by_word = blocks.character_counts(words.vocabulary)
+    shares = (by_word / by_word.sum(axis=1, keepdims=True)).T
+    n_texts = len(words.counts)
+    return np.column_stack([np.bincount(words.owner, own[words.ids], n_texts) for own in shares])
+
+
 def _repeated_words(words: blocks.Words, window: int) -> np.ndarray:
     starts = np.flatnonzero(blocks.words_left(words) >= window)
     hashes = blocks.window_hashes(words, window)[starts]
@@ -145,7 +155,7 @@ def _profile_counts(batches: Iterator[pa.RecordBatch], rules: Rules) -> Iterator
     for block in blocks.text_blocks(batches):
         words = blocks.split_words(block["text"])
         faults = _base_faults(words.counts, _repeated_words(words, rules.repeat_window), rules)
-        terms, classes = blocks.as_terms(words), blocks.character_counts(block["text"])
+        terms, classes = blocks.as_terms(words), _class_histograms(words)
         steps = np.rint(_SHARE_STEPS * classes / np.maximum(classes.sum(axis=1, keepdims=True), 1))
         bins = steps.astype(np.int64) + (_SHARE_STEPS + 1) * np.arange(classes.shape[1])
         languages = block["lang"].dictionary_encode()
@@ -186,8 +196,9 @@ def _limit(distance: float, n_bins: int, sample_size: np.ndarray) -> np.ndarray:
 
 
 def _judge(texts: pa.Array, lang: pa.Array, rules: Rules, profiles: Mapping[str, Profile]) -> dict:
-    words, classes = blocks.split_words(texts), blocks.character_counts(texts)
-    terms, n_repeated = blocks.as_terms(words), _repeated_words(words, rules.repeat_window)
+    words = blocks.split_words(texts)
+    terms, classes = blocks.as_terms(words), _class_histograms(words)
+    n_repeated = _repeated_words(words, rules.repeat_window)
     char_distance, word_distance = np.full((2, len(texts)), np.nan)
     for profile in profiles.values():
         char_distance = np.fmin(char_distance, jensen_shannon(classes, np.array(profile.characters)))
@@ -199,7 +210,7 @@ def _judge(texts: pa.Array, lang: pa.Array, rules: Rules, profiles: Mapping[str,
     base_faults = _base_faults(words.counts, n_repeated, rules)
     faults = [
         *base_faults,
-        char_distance > _limit(rules.max_char_distance, classes.shape[1], classes.sum(axis=1)),
+        char_distance > _limit(rules.max_char_distance, classes.shape[1], words.counts),
         word_distance > _limit(rules.max_word_distance, rules.n_common_words + 1, words.counts),
     ]
     word_lengths = pc.utf8_length(words.vocabulary).to_numpy()[words.ids]
