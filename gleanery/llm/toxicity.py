@@ -26,10 +26,12 @@ from gleanery.llm.learning import SampleSize, descend, labelled_sample, sigmoid
 
 SAMPLE = SampleSize(max_documents=12_000, max_bytes=48 << 20)
 MAX_CUES = 4096
-_AFFIX_LENGTHS = (4, 5, 6, 7)
+_START_LENGTHS, _END_LENGTHS = (3, 4, 5, 6, 7), (4, 5)
 # A cue is this many times as frequent in toxic documents, with at least this G statistic.
 _MIN_LIFT, _MIN_EVIDENCE = 4, 10
-_PENALTY = 0.5
+_PENALTY = 1.0
+# The log-odds that a sentence's cues have to overcome.
+_BIAS = -2.0
 _SCORES = "score double, offending array<struct<start: long, end: long, score: double>>"
 
 
@@ -46,7 +48,6 @@ class ToxicityModel:
 
     cues: tuple[str, ...]
     weights: np.ndarray
-    bias: float
     leak: float
 
 
@@ -62,9 +63,9 @@ def fit_toxicity_model(
     cues = _choose_cues(sample)
     schema = "draw long, label int, weight double, hits array<struct<sentence: long, cue: long>>"
     bags = sample.mapInArrow(partial(_bags, cues=cues), schema).toArrow().sort_by("draw")
-    weights, bias, leak = _fit(bags, len(cues))
+    weights, leak = _fit(bags, len(cues))
     used = np.flatnonzero(weights > 0.01)
-    return ToxicityModel(tuple(cues[place] for place in used), weights[used], bias, leak)
+    return ToxicityModel(tuple(cues[place] for place in used), weights[used], leak)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, min_score: float = 0.5) -> DataFrame:
@@ -79,7 +80,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, min_score: float = 0.5
         sentences = split_sentences(texts)
         owner = sentences.owner
         sentence, cue = _cue_hits(sentences.texts, model.cues)
-        hazard = _hazard(np.bincount(sentence, model.weights[cue], len(owner)), model.bias)
+        hazard = _hazard(np.bincount(sentence, model.weights[cue], len(owner)))
         own_score = -np.expm1(-hazard)
         total = 1 - (1 - model.leak) * np.exp(-np.bincount(owner, hazard, len(texts)))
 
@@ -113,11 +114,16 @@ def split_sentences(texts: pa.Array) -> Sentences:
 
 
 def _features(terms: pa.Array) -> pa.Array:
-    """Every term whole, then every term's start and end at each length."""
-    marked = pc.binary_join_element_wise("", terms.cast(pa.string()), "", " ")
-    starts = [pc.utf8_slice_codeunits(marked, 0, length + 1) for length in _AFFIX_LENGTHS]
-    ends = [pc.utf8_slice_codeunits(marked, -length - 1) for length in _AFFIX_LENGTHS[:2]]
-    return pa.concat_arrays([marked, *starts, *ends])
+    """Every term whole, then at each length its start and its end, which leave out some of it."""
+
+    def marked(before: str, part: pa.Array, after: str) -> pa.Array:
+        return pc.binary_join_element_wise(before, part, after, "")
+
+    terms, cut = terms.cast(pa.string()), pc.utf8_slice_codeunits
+    heads, tails = marked(" ", cut(terms, 0, -1), ""), marked("", cut(terms, 1), " ")
+    starts = [cut(heads, 0, length + 1) for length in _START_LENGTHS]
+    ends = [cut(tails, -length - 1) for length in _END_LENGTHS]
+    return pa.concat_arrays([marked(" ", terms, " "), *starts, *ends])
 
 
 def _pairs(terms: blocks.Words, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,13 +181,13 @@ def _bags(batches: Iterator[pa.RecordBatch], cues: tuple[str, ...]) -> Iterator[
         yield block.select(["draw", "label", "weight"]).append_column("hits", hits)
 
 
-def _hazard(evidence: np.ndarray, bias: float) -> np.ndarray:
+def _hazard(evidence: np.ndarray) -> np.ndarray:
     """-log(1 - p) of a sentence, less that of one without cues. Noisy-or adds these up."""
-    return np.logaddexp(0, bias + evidence) - np.logaddexp(0, bias)
+    return np.logaddexp(0, _BIAS + evidence) - np.logaddexp(0, _BIAS)
 
 
-def _fit(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float, float]:
-    """The weights, bias and leak of greatest likelihood, with weights sparse and not negative."""
+def _fit(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
+    """The weights and the leak of greatest likelihood, with weights sparse and not negative."""
     is_toxic, weight = bags["label"].to_numpy() == 1, bags["weight"].to_numpy()
     hits = bags["hits"].combine_chunks()
     bag = pc.list_parent_indices(hits).to_numpy()
@@ -190,16 +196,13 @@ def _fit(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float, float]:
     sentence, bag = np.cumsum(is_new) - 1, bag[is_new]
 
     def gradient(point: np.ndarray) -> np.ndarray:
-        bias, leak_logit, weights = point[0], point[1], point[2:]
-        evidence = np.bincount(sentence, weights[cue], len(bag))
-        total = np.logaddexp(0, leak_logit) + np.bincount(bag, _hazard(evidence, bias), len(weight))
+        leak_logit, evidence = point[0], np.bincount(sentence, point[1:][cue], len(bag))
+        total = np.logaddexp(0, leak_logit) + np.bincount(bag, _hazard(evidence), len(weight))
         by_bag = weight * np.where(is_toxic, -1 / np.expm1(np.minimum(total, 50)), 1)
-        by_sentence = by_bag[bag] * sigmoid(bias + evidence)
-        by_bias = by_sentence.sum() - by_bag[bag].sum() * sigmoid(bias)
+        by_sentence = by_bag[bag] * sigmoid(_BIAS + evidence)
         by_cue = np.bincount(cue, by_sentence[sentence], n_cues) + _PENALTY
-        return np.append([by_bias, by_bag.sum() * sigmoid(leak_logit)], by_cue)
+        return np.append(by_bag.sum() * sigmoid(leak_logit), by_cue)
 
-    start = np.append([-2.0, -4.0], np.full(n_cues, 0.1))
-    lowest = np.append([-8.0, -12.0], np.zeros(n_cues))
+    start, lowest = np.append(-4.0, np.full(n_cues, 0.5)), np.append(-12.0, np.zeros(n_cues))
     point = descend(gradient, start, n_steps=400, step_size=0.1, lowest=lowest)
-    return point[2:], float(point[0]), float(sigmoid(point[1]))
+    return point[1:], float(sigmoid(point[0]))
