@@ -6,6 +6,8 @@ misplaced table content where it stands and does not reopen unclosed inline tags
 """
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -14,9 +16,12 @@ from itertools import zip_longest
 
 from gleanery.functions.text import WHITE_SPACE
 
-# Groups of elements, after the HTML standard.
-_UNSHOWN = "script style title textarea template iframe noembed noframes".split()
+# Groups of elements, after the HTML standard. Those of the first three hold text and no markup.
+_UNSHOWN = ("script", "style", "template")
+_WITH_ENTITIES = ("textarea", "title")
+_TEXT_ONLY = (*_UNSHOWN, *_WITH_ENTITIES, "iframe", "noembed", "noframes")
 _VOID = set("#comment area base br col embed hr img input link meta source track wbr".split())
+_FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _LINE_BREAKING = _HEADINGS | {"br", "div", "li", "p", "tr"}
 _BLOCKS = _HEADINGS | set(
@@ -32,7 +37,6 @@ _TABLE_PARENTS = {
 }
 # For a tag, the open elements that it closes, and those beyond which it does not look.
 _CLOSED_BY_START = {
-    "a": ({"a"}, _NOT_INLINE),
     "li": ({"li"}, _NOT_INLINE - {"address", "div", "p"}),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _NOT_INLINE - {"address", "div", "p"})),
     "table": ({"table"}, _SCOPES),
@@ -47,7 +51,9 @@ _CLOSED_BY_END = {
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))"
-_RAW = "|".join(rf"{name}(?=[\s/>]).*?(?:</{name}(?=[\s/>])[^>]*>?|\Z)" for name in _UNSHOWN)
+_RAW = "|".join(
+    rf"{name}(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</{name}(?=[\s/>])[^>]*>?|\Z)" for name in _TEXT_ONLY
+)
 _MARKUP = re.compile(rf"(<(?:/[^>]*>?|{_COMMENT}|{_RAW}|[a-z]{_ATTRIBUTES}>?|[!?][^>]*>?))", _FLAGS)
 _TAG = re.compile(rf"<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
@@ -55,25 +61,110 @@ _QUERY_NAME = re.compile(r"&([a-z0-9]+)([;=]?)", _FLAGS)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _ODD_SPACES = re.compile(f"[{WHITE_SPACE}](?:[{WHITE_SPACE}]+|(?<! ))")
 _BREAK = "\0"
-# How many unclosed elements one tag can close at once. Browsers nest no deeper than this either.
-_REACH = 512
+# The standard ends a formatting element across this many open blocks, and else leaves it open.
+_MISNESTED_BLOCKS = 7
 
 
 @dataclass(slots=True)
 class Tag:
-    """A tag as read. ``steps`` has a bit for each selector step that the tag satisfies."""
+    """A tag as read. ``steps`` has a bit for each selector step that the tag satisfies.
+
+    An element that holds only ``text`` is read as one tag, from its start through its end.
+    """
 
     name: str
     is_end: bool = False
     classes: str | None = None
     href: str | None = None
     steps: int = 0
+    closes_itself: bool = False
+    text: str | None = None
 
 
 class Element(list):
-    """The texts and elements inside ``tag``. ``awaited`` has the steps that they may take next."""
+    """The texts and elements inside ``tag``."""
+
+    __slots__ = ("tag",)
+
+
+class _Tree:
+    """A page while it is read. ``_depths`` has, for each name, where such elements are open."""
+
+    def __init__(self, implied_row: Tag):
+        self._implied_row = implied_row
+        self.root = Element()
+        self.root.tag = Tag("#document")
+        self.open = [self.root]
+        self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
 
-    __slots__ = ("tag", "awaited")
+    def start(self, tag: Tag) -> None:
+        name = tag.name
+        if name in _CLOSED_BY_START:
+            self._close(*_CLOSED_BY_START[name])
+        if name in _BLOCKS:
+            if self._depths["p"][-1]:
+                self._close(("p",), _NOT_INLINE)
+            if name in _HEADINGS and self.open[-1].tag.name in _HEADINGS:
+                self._close_from(len(self.open) - 1)
+        elif name in _TABLE_PARENTS:
+            if not self._close(_TABLE_PARENTS[name], (), inside=True):
+                return
+            if name in ("td", "th") and self.open[-1].tag.name != "tr":
+                self._open(self._implied_row)
+        elif name == "a" and self._depths["a"][-1]:
+            self.end("a")
+        self._open(tag)
+        if tag.text:
+            self.open[-1].append(tag.text)
+        if name in _VOID or tag.text is not None or tag.closes_itself and self.is_in_graphics():
+            self._close_from(len(self.open) - 1)
+
+    def end(self, name: str) -> None:
+        if name == self.open[-1].tag.name:
+            self._depths[self.open.pop().tag.name].pop()
+        elif self._close(*_CLOSED_BY_END.get(name, ((name,), _NOT_INLINE))):
+            return
+        elif name in ("br", "p"):
+            self.start(Tag("br"))
+        elif name in _FORMATTING and (depth := self._depths[name][-1]) > self._innermost(_SCOPES):
+            self._end_across_blocks(depth)
+
+    def is_in_graphics(self) -> bool:
+        """In SVG and MathML a tag may close itself. HTML ignores the slash."""
+        return self._innermost(("svg", "math")) > 0
+
+    def _end_across_blocks(self, depth: int) -> None:
+        """The open blocks move out of the element, and what each holds so far into a copy of it."""
+        recent = (n for name in _BLOCKS for n in self._depths[name][-_MISNESTED_BLOCKS - 1 :])
+        inside = sorted(n for n in recent if n > depth)
+        if len(inside) <= _MISNESTED_BLOCKS:
+            tag, blocks = self.open[depth].tag, [self.open[n - 1].pop() for n in inside]
+            self._close_from(depth)
+            for block in blocks:
+                self._open(block.tag)
+                block.tag = tag
+                self.open[-1].append(block)
+
+    def _open(self, tag: Tag) -> None:
+        element = Element()
+        element.tag = tag
+        self.open[-1].append(element)
+        self._depths[tag.name].append(len(self.open))
+        self.open.append(element)
+
+    def _close(self, names: Iterable[str], barriers: Iterable[str], inside: bool = False) -> bool:
+        """Close the innermost open element among ``names``, or only what is open inside it."""
+        depth = self._innermost(names)
+        if is_reached := depth > 0 and depth >= self._innermost(barriers):
+            self._close_from(depth + inside)
+        return is_reached
+
+    def _close_from(self, depth: int) -> None:
+        while len(self.open) > depth:
+            self._depths[self.open.pop().tag.name].pop()
+
+    def _innermost(self, names: Iterable[str]) -> int:
+        return max([0] + [self._depths[name][-1] for name in names])
 
 
 class Matcher:
@@ -99,80 +190,58 @@ class Matcher:
 
     def match(self, html: str) -> dict[str, list[Element]]:
         """The matches of each selector, in document order."""
-        root = Element()
-        root.tag, root.awaited = Tag("#document"), self._first_steps
-        self._open = opened = [root]
-        self._found: dict[str, list[Element]] = {field: [] for field in self._last_step}
+        found: dict[str, list[Element]] = {field: [] for field in self._last_step}
+        ahead = [(iter(self._parse(html)), self._first_steps)]
+        while ahead:
+            siblings, awaited = ahead.pop()
+            for node in siblings:
+                if type(node) is str:
+                    continue
+                if (taken := awaited & node.tag.steps) & self._last_steps:
+                    for field, step in self._last_step.items():
+                        if taken & step:
+                            found[field].append(node)
+                if len(node) > 1 or node and type(node[0]) is Element:
+                    next_steps = (taken & ~self._last_steps) << 1
+                    ahead += (siblings, awaited), (iter(node), awaited | next_steps)
+                    break
+        return found
+
+    def _parse(self, html: str) -> Element:
+        tree = _Tree(self._read_tag("<tr>"))
         html = html.replace("\r\n", "\n").replace("\r", "\n").replace(_BREAK, "")
         pieces = iter(_MARKUP.split(html))
         for text, markup in zip_longest(pieces, pieces, fillvalue=""):
-            current = opened[-1]
             if text:
-                text = _decoded(text) if "&" in text else text
+                current, text = tree.open[-1], _decoded(text) if "&" in text else text
                 is_continued = current and type(current[-1]) is str
                 current.append(current.pop() + text if is_continued else text)
             tag = self._read_tag(markup)
+            if tag.closes_itself and tag.name in _TEXT_ONLY and not tree.is_in_graphics():
+                tag = self._read_tag(f"<{tag.name}>{_through_end_tag(pieces, tag.name)}")
             if not tag.is_end:
-                self._start(tag)
-            elif tag.name in ("body", "html"):
-                continue
-            elif tag.name == current.tag.name:
-                opened.pop()
-            else:
-                self._end(tag.name)
-        return self._found
-
-    def _start(self, tag: Tag) -> None:
-        name, opened = tag.name, self._open
-        if name in _CLOSED_BY_START:
-            self._close(*_CLOSED_BY_START[name])
-        if name in _BLOCKS:
-            self._close(("p",), _NOT_INLINE)
-            if name in _HEADINGS and opened[-1].tag.name in _HEADINGS:
-                opened.pop()
-        elif name in _TABLE_PARENTS:
-            if not self._close(_TABLE_PARENTS[name], (), inside=True):
-                return
-            if name in ("td", "th") and opened[-1].tag.name != "tr":
-                self._start(self._read_tag("<tr>"))
-        parent, element = opened[-1], Element()
-        taken = parent.awaited & tag.steps
-        element.tag, element.awaited = tag, parent.awaited | (taken & ~self._last_steps) << 1
-        parent.append(element)
-        if taken & self._last_steps:
-            for field, step in self._last_step.items():
-                if taken & step:
-                    self._found[field].append(element)
-        if name not in _VOID:
-            opened.append(element)
-
-    def _end(self, name: str) -> None:
-        was_open = self._close(*_CLOSED_BY_END.get(name, ((name,), _NOT_INLINE)))
-        if not was_open and name in ("br", "p"):
-            self._start(self._read_tag("<br>"))
-
-    def _close(self, names, barriers, inside: bool = False) -> bool:
-        """Close the innermost open element among ``names``, or only what is open inside it."""
-        for depth in range(len(self._open) - 1, 0, -1)[:_REACH]:
-            name = self._open[depth].tag.name
-            if name in names:
-                del self._open[depth + inside :]
-                return True
-            if name in barriers:
-                break
-        return False
+                tree.start(tag)
+            elif tag.name not in ("body", "html"):
+                tree.end(tag.name)
+        return tree.root
 
     def _read_tag(self, markup: str) -> Tag:
-        parts = _TAG.fullmatch(markup)
-        if not parts or (name := parts[2].lower()) in _UNSHOWN:
+        if not (parts := _TAG.match(markup)):
             return Tag("#comment")
+        name, closes_itself, text = parts[2].lower(), parts[3].endswith("/"), None
         if parts[1]:
             return Tag(name, is_end=True)
+        if name in _TEXT_ONLY and not closes_itself:
+            if name in _UNSHOWN:
+                return Tag("#comment")
+            text = _end_tag(name).split(markup[parts.end() :])[0]
+            text = _decoded(text) if name in _WITH_ENTITIES else text
         values: dict[str, str] = {}
         for key, *value in _ATTRIBUTE.findall(parts[3]):
             values.setdefault(key.lower(), _attribute_value("".join(value)))
         classes = values.get("class")
-        return Tag(name, False, classes, values.get("href"), self._steps_of(name, classes or ""))
+        steps = self._steps_of(name, classes or "")
+        return Tag(name, False, classes, values.get("href"), steps, closes_itself, text)
 
     def _steps_of(self, name: str, classes: str) -> int:
         own = set(re.findall(r"\S+", classes, re.ASCII))
@@ -224,6 +293,19 @@ def _inside(element: Element, breaks: bool = False) -> list[Element | str]:
     return nodes
 
 
+def _end_tag(name: str) -> re.Pattern:
+    return re.compile(rf"</{name}(?=[\s/>])", _FLAGS)
+
+
+def _through_end_tag(pieces: Iterable[str], name: str) -> str:
+    taken = []
+    for piece in pieces:
+        taken.append(piece)
+        if _end_tag(name).search(piece):
+            break
+    return "".join(taken)
+
+
 def _decoded(text: str) -> str:
     """Eight digits are already out of range, and Python refuses to convert thousands."""
     return unescape(_LONG_NUMBER.sub(r"&#\1", text))

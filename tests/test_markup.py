@@ -46,6 +46,13 @@ def matches(html, selector):
         ("<div>a<section>b</section><span>c</span></div>", "div", ["abc"]),
         ('<a href="1">1</a><a href="2>', "a", ["1"]),
         ("<p>1</p", "p", ["1"]),
+        (f"<h2>T{'<span>' * 5000}</h2><div>footer</div>", "h2", ["T"]),
+        ("<svg><title/><style/><title>i</title></svg><h2>T</h2>", "h2", ["T"]),
+        ("<p>1<script/><p>2</script>3", "p", ["13"]),
+        ("<li><a href=x><p>A</a> [12]", "li a", ["", "A"]),
+        ("<li><a href=x><p>A</a> [12]", "li", ["A [12]"]),
+        ("<a><table><td>1</a>2</table>", "a", ["12"]),
+        ("<p>a <textarea><b>kept&amp;</textarea> <title>b</title>", "p", ["a <b>kept& b"]),
         (f"<p>&#{'9' * 5000};", "p", ["\N{REPLACEMENT CHARACTER}"]),
     ],
     ids=lambda value: str(value)[:30],
@@ -79,7 +86,9 @@ def test_label_and_value_cells_need_their_exact_class_and_order():
 
 
 @pytest.mark.parametrize(
-    "unit", ["<div>", "<b>", "<b></i>", "<div><li>", "<b><td>", "<", "<a x='", "<!--", "&"]
+    "unit",
+    ["<div>", "<b>", "<b></i>", "<div><li>", "<b><td>", "<", "<a x='", "<!--", "&"]
+    + ["<b><div></b>", "<a><div>", "<svg><title/>", "<title/>", "<title "],
 )
 def test_hostile_pages_take_linear_time(unit):
     started = time.perf_counter()
