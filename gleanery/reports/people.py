@@ -1,35 +1,50 @@
 """Decide which author names in the records denote one person.
 
-A *mention* is one author row of one record. Its *clues* are the record's repository, its subjects
-and its co-authors. Mentions of a name are never compared in pairs. They meet on the name together
-with a clue, in two steps:
-
-1. Mentions of the same name are one person if a chain of shared clues joins them, and namesakes
-   otherwise. Case, accents and punctuation do not make a different name.
-2. A person with a shortened name ("Ruiz, A.", "Ana Ruiz") joins the person with the fuller name
-   ("Ruiz, Ana M.") that their clues point to. If the clues point to two equally, they join neither.
+A *mention* is one author row of one record. Mentions are blocked by the sound of their first surname
+and their first initial, so "Gonzalez, Maria", "Gonzales, M." and "González Rojas, María" can meet.
+They are never compared in pairs; they meet on *clues*, in three steps:
+
+1. Co-authors and subjects join mentions with the same first name, if the clue is so rare that the
+   block's namesakes would hardly share it by chance. The bar rises as a block grows.
+2. A person without any co-author joins the only fitting person at their repository.
+3. A person known only by initials joins the full name that their clues favour.
+
+A repository or a subject area is never enough to join two people who have different co-authors, and
+nothing joins names that contradict each other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions import text
 from gleanery.reports.authors import AUTHOR_LABEL
 from gleanery.reports.records import AREA_LABEL, SUBJECT_LABEL, item_subjects
 from gleanery.scale.components import connected_groups
-from gleanery.scale.joins import hot_keys, lookup, narrow, tiled_join
-from gleanery.scale.scratch import materialize, subset
-
-# How much each kind of clue counts when a shortened name could belong to several people.
-CLUE_WEIGHTS = {"coauthor": 4, "subject": 2, "host": 1}
-
-# The ways to shorten "surname, given names". Full given names are settled before initials, so
-# that "Ruiz, A." does not take "Ruiz, Ana" and "Ruiz, Ana M." for two candidates.
-_INITIALS = "transform(given, word -> left(word, 1))"
-_SHORTENINGS = (
-    ("given", "slice(given, 1, 1)", f"array_prepend(slice({_INITIALS}, 2, size(given)), given[0])"),
-    (_INITIALS, f"slice({_INITIALS}, 1, 1)"),
-)
+from gleanery.scale.joins import hot_keys, lookup, tiled_join
+from gleanery.scale.scratch import materialize
+
+# Spellings that sound alike, as patterns with their common form, in the order of applying them.
+SOUNDS = {
+    "ph": "f",
+    "z|c(?=[ei])": "s",
+    "qu?|k": "c",
+    "v": "b",
+    "y": "i",
+    "g(?=[ei])": "j",
+    r"(?<=[a-z])(?<![cs])h": "",
+    r"([a-z])\1++": "$1",
+}
+# A clue joins mentions if fewer of their block than this are expected to have it by chance.
+MAX_CHANCE_MATCHES = 0.05
+# A team is represented by the members whose names hash lowest. Two teams that overlap much share
+# one of these, and a team's clues grow with its size and not with its square.
+TEAM_SKETCH = 8
+# Frequencies in a small table say little, so every scope counts as this many items larger.
+_UNSEEN_MENTIONS = {"everywhere": 10_000, "host": 200}
+_NAME_PARTS = ("first_name", "middle_initial", "middle_name", "second_surname")
+_AGREES = " AND ".join(f"min({part}) <=> max({part})" for part in _NAME_PARTS)
+_NAMES_FIT = " AND ".join(f"({part} = other.{part}) IS NOT FALSE" for part in _NAME_PARTS)
+_AREAS_FIT = "((areas & other.areas) != 0) IS NOT FALSE"
 
 
 def disambiguate_authors(metadata_rows: DataFrame) -> DataFrame:
@@ -39,22 +54,13 @@ def disambiguate_authors(metadata_rows: DataFrame) -> DataFrame:
     and ``n_items`` counts their publications.
     """
     mentions = materialize(_mentions(metadata_rows))
-    short_forms = materialize(_short_forms(mentions))
-    clues = materialize(_clues(_with_doubts(mentions, short_forms), metadata_rows))
-    links = clues.selectExpr(
-        "mention", "if(joins_equal_names, struct(spelling, clue), NULL) AS link"
-    )
-    people = connected_groups(links, "mention", "link").selectExpr("mention", "group AS person")
-    people = materialize(people)
-    for step in range(len(_SHORTENINGS)):
-        fuller = _fuller_persons(people, clues, short_forms.where(f"step = {step}"))
-        merged = lookup(people, fuller, "person")
-        people = materialize(merged.selectExpr("mention", "coalesce(fuller, person) AS person"))
-
-    named = mentions.join(people, "mention")
-    fullest = (
-        "struct(-n_letters, -size(given), name IN (upper(name), lower(name)), length(name), name)"
-    )
+    clues = materialize(_telling_clues(mentions, metadata_rows))
+    people = materialize(_joined_by_clues(mentions, clues))
+    people = _merged(people, _loners_joining(people))
+    people = _merged(people, _initials_joining(people, clues))
+
+    named = mentions.join(people.select("mention", "person"), "mention")
+    fullest = "struct(-n_letters, NOT has_comma, name IN (upper(name), lower(name)), length(name), name)"
     persons = named.groupBy("person").agg(
         F.expr("min(concat_ws('#', item_url, row_no)) AS person_id"),
         text.trimmed(F.expr(f"min_by(name, {fullest})")).alias("person_name"),
@@ -65,103 +71,171 @@ def disambiguate_authors(metadata_rows: DataFrame) -> DataFrame:
 
 
 def _mentions(metadata_rows: DataFrame) -> DataFrame:
-    """Each name with its ``surname`` and ``given`` words, and ``spelling``, a hash of them all."""
+    """Each mention with its ``block``, the parts of its name, and its item's ``areas`` as bits."""
     rows = metadata_rows.where(
         (F.col("label") == AUTHOR_LABEL) & F.col("value").rlike(r"[\p{L}\p{N}]")
     )
     names = rows.selectExpr("item_url", "row_no", "host", "value AS name").distinct()
     folded = names.withColumn("folded", F.regexp_replace(text.folded("name"), "['’]", ""))
-    split = folded.select(
+    split = _in_catalog_order(
+        folded.select(
+            *names.columns,
+            text.split_words(F.substring_index("folded", ",", 1)).alias("surname"),
+            text.split_words(F.regexp_extract("folded", "(?s),(.*)", 1)).alias("given"),
+        )
+    )
+    area_bit = "shiftleft(1L, pmod(hash(subject), 64))"
+    areas = item_subjects(metadata_rows, AREA_LABEL).groupBy("item_url")
+    areas = areas.agg(F.expr(f"bit_or({area_bit}) AS areas"))
+
+    def sound(words: str, place: int, spelled_out: bool = True) -> Column:
+        word = F.get(words, place)
+        word = F.when(F.length(word) > 1, word) if spelled_out else word
+        for pattern, common_form in SOUNDS.items():
+            word = F.regexp_replace(word, pattern, common_form)
+        return word
+
+    return lookup(split, areas, "item_url").select(
         *names.columns,
-        text.split_words(F.substring_index("folded", ",", 1)).alias("surname"),
-        text.split_words(F.regexp_extract("folded", "(?s),(.*)", 1)).alias("given"),
+        "has_comma",
+        "areas",
+        F.xxhash64("item_url", "row_no").alias("mention"),
+        F.expr("length(concat_ws('', surname, given)) AS n_letters"),
+        F.xxhash64(sound("surname", 0, False), F.expr("left(get(given, 0), 1)")).alias("block"),
+        sound("given", 0).alias("first_name"),
+        F.expr("left(get(given, 1), 1) AS middle_initial"),
+        sound("given", 1).alias("middle_name"),
+        sound("surname", 1).alias("second_surname"),
     )
-    return split.selectExpr(
-        "*",
-        "monotonically_increasing_id() AS mention",
-        "xxhash64(concat_ws(' ', surname, given)) AS spelling",
-        "length(concat_ws('', surname, given)) AS n_letters",
-        "size(given) > 0 AND forall(given, word -> length(word) = 1) AS has_only_initials",
+
+
+def _in_catalog_order(names: DataFrame) -> DataFrame:
+    """Split "Ana Ruiz Peña" as a record elsewhere splits those words, or else before the last one."""
+    names = materialize(
+        names.selectExpr("*", "size(given) > 0 AS has_comma", "given || surname AS spoken")
+    )
+    known = names.where("has_comma").groupBy("spoken").agg(F.min(F.size("given")).alias("n_given"))
+    n_given = "if(has_comma, size(given), coalesce(n_given, greatest(size(spoken) - 1, 0)))"
+    return materialize(
+        lookup(names, known, "spoken").withColumns(
+            {
+                "given": F.expr(f"slice(spoken, 1, {n_given})"),
+                "surname": F.expr(f"slice(spoken, {n_given} + 1, size(spoken))"),
+            }
+        )
     )
 
 
-def _short_forms(mentions: DataFrame) -> DataFrame:
-    """Pairs of a ``spelling`` and a ``short`` form of it that also occurs, with their ``step``."""
+def _telling_clues(mentions: DataFrame, metadata_rows: DataFrame) -> DataFrame:
+    """The rare clues that a mention shares with others of its block, and their ``weight``.
 
-    def hashes(shortenings: tuple[str, ...]) -> str:
-        orders = [f"surname, {given}" for given in shortenings]
-        orders += [f"{given}, surname" for given in shortenings]
-        return "array({})".format(", ".join(f"xxhash64(concat_ws(' ', {o}))" for o in orders))
+    Each co-author and subject is a clue twice: anywhere, and within the mention's repository, where
+    there are fewer namesakes. Its chance is judged by how many other items have it.
+    """
+    members = mentions.select("item_url", "block").distinct()
+    recurring = members.groupBy("block").count().where("count > 1")
+    place = F.row_number().over(Window.partitionBy("item_url").orderBy("block"))
+    sketches = lookup(members, recurring, "block", "left_semi", hot_keys(mentions, "block"))
+    coauthors = sketches.withColumn("place", place).where(F.col("place") <= TEAM_SKETCH)
+    facts = coauthors.selectExpr("item_url", "block AS fact").union(
+        item_subjects(metadata_rows, SUBJECT_LABEL).selectExpr("item_url", "xxhash64(0, subject)")
+    )
 
-    steps = f"posexplode(array({', '.join(map(hashes, _SHORTENINGS))})) AS (step, forms)"
-    names = mentions.where("size(given) > 0").selectExpr("spelling", steps)
-    forms = names.selectExpr("step", "spelling", "explode(array_remove(forms, spelling)) AS short")
-    occurring = mentions.selectExpr("spelling AS short").distinct()
-    return lookup(materialize(forms.distinct()), occurring, "short", "left_semi")
+    scoped = mentions.selectExpr(
+        "item_url", "mention", "block", *_NAME_PARTS, "explode(array('', '/' || host)) AS scope"
+    )
+    clues = tiled_join(scoped, materialize(facts), "item_url").where("fact != block")
+    clues = materialize(clues.withColumn("clue", F.xxhash64("scope", "fact")))
+    shared = clues.groupBy("scope", "block", "clue").agg(F.count_distinct("item_url").alias("n_both"))
+    shared = materialize(shared.where("n_both > 1"))
+    hot = hot_keys(shared, "clue", ["scope", "block"], "scope")
+    for rows, key, name in (
+        (clues, ["clue"], "n_clue"),
+        (scoped, ["scope", "block"], "n_block"),
+        (scoped, ["scope"], "n_scope"),
+    ):
+        n_items = rows.groupBy(key).agg(F.count_distinct("item_url").alias(name))
+        shared = lookup(shared, n_items, key, "inner", hot)
+    unseen = "if(scope = '', {everywhere}, {host})".format(**_UNSEEN_MENTIONS)
+    chance = F.expr(f"(n_block - 1) * (n_clue - n_both + 0.1D) / (n_scope - n_block + {unseen})")
+    telling = shared.where(chance <= MAX_CHANCE_MATCHES).select(
+        "block", "clue", (-F.log(chance)).alias("weight")
+    )
+    return lookup(clues, telling, ["block", "clue"], "inner")
 
 
-def _with_doubts(mentions: DataFrame, short_forms: DataFrame) -> DataFrame:
-    """Add whether a name ``recurs``, and whether it is ``in_doubt``: not settled by its host."""
-    names = mentions.groupBy("spelling").agg(
-        F.expr("count(*) > 1 AS recurs"),
-        F.expr("min(host) != max(host) OR bool_or(has_only_initials) AS is_vague"),
+def _joined_by_clues(mentions: DataFrame, clues: DataFrame) -> DataFrame:
+    """The mentions with their ``person``. Where the names at a clue differ, only equal ones join."""
+    keyed = clues.withColumn("meeting", F.xxhash64("block", "clue", "first_name"))
+    meetings = keyed.groupBy("meeting").agg(F.expr(f"{_AGREES} AS agrees"))
+    links = lookup(keyed, meetings, "meeting").selectExpr(
+        "mention", f"if(agrees, meeting, xxhash64(meeting, {', '.join(_NAME_PARTS)})) AS link"
     )
-    related = _spellings_in(short_forms).withColumn("has_variant", F.lit(True))
-    doubts = names.join(related, "spelling", "left").selectExpr(
-        "spelling", "recurs", "is_vague OR has_variant IS TRUE AS in_doubt"
+    groups = connected_groups(links, "mention", "link")
+    return mentions.join(groups, "mention", "left").selectExpr(
+        "mention", "item_url", "host", "block", "areas", *_NAME_PARTS, "coalesce(group, mention) AS person"
     )
-    return materialize(lookup(mentions, doubts, "spelling").drop("name", "surname", "given"))
 
 
-def _clues(mentions: DataFrame, metadata_rows: DataFrame) -> DataFrame:
-    """The distinct clues of each mention, hashed, with their ``weight``.
+def _profiles(people: DataFrame) -> DataFrame:
+    """One row per ``person`` and ``host``, with all that is known about the person."""
+    teams = people.groupBy("item_url").agg(F.expr("min(block) != max(block) AS has_team"))
+    known = lookup(people, teams, "item_url").groupBy("person", "block").agg(
+        *[F.max(part).alias(part) for part in _NAME_PARTS],
+        F.bit_or("areas").alias("areas"),
+        F.bool_or("has_team").alias("has_team"),
+        F.expr("min(host) = max(host) AS has_one_host"),
+    )
+    return materialize(people.select("person", "host").distinct().join(known, "person"))
 
-    Clues that cannot change the result are not made: subjects and co-authors of a name that is not
-    in doubt, and co-authors who occur nowhere else.
-    """
 
-    def clues(rows: DataFrame, kind: str) -> DataFrame:
-        return rows.selectExpr(
-            "mention",
-            "spelling",
-            f"xxhash64('{kind}', {kind}) AS clue",
-            f"{CLUE_WEIGHTS[kind]} AS weight",
-            # One repository may well have two "Ruiz, A.", so initials need a better clue.
-            f"NOT (has_only_initials AND {kind == 'host'}) AS joins_equal_names",
-        )
+def _loners_joining(people: DataFrame) -> DataFrame:
+    """Pairs of a ``person`` without co-authors and the ``other`` of their name and host to join.
 
-    doubtful = subset(mentions, "in_doubt")
-    witnesses = mentions.where("recurs").selectExpr("item_url", "spelling AS coauthor")
-    coauthors = tiled_join(doubtful, witnesses, "item_url").where("coauthor != spelling")
-    saved_rows = narrow(metadata_rows, "item_url", doubtful)
-    subjects = materialize(item_subjects(saved_rows, SUBJECT_LABEL, AREA_LABEL))
-    return (
-        clues(mentions, "host")
-        .union(clues(tiled_join(doubtful, subjects, "item_url"), "subject"))
-        .union(clues(coauthors, "coauthor").distinct())
+    That is the one with co-authors, or without such a one the first. If there are several, none.
+    """
+    named = _profiles(people).where("first_name IS NOT NULL")
+    name = ["block", "first_name", "host"]
+    leaders = named.groupBy(name).agg(
+        F.expr("count_if(has_team) AS n_teams"),
+        F.expr("min_by(struct(*), struct(NOT has_team, person)) AS other"),
     )
+    loners = named.where("NOT has_team AND has_one_host")
+    offers = lookup(loners, leaders.where("n_teams <= 1"), name, "inner")
+    return offers.where(f"{_NAMES_FIT} AND {_AREAS_FIT}").selectExpr("person", "other.person AS other")
 
 
-def _spellings_in(short_forms: DataFrame) -> DataFrame:
-    return short_forms.selectExpr("explode(array(spelling, short)) AS spelling").distinct()
-
+def _initials_joining(people: DataFrame, clues: DataFrame) -> DataFrame:
+    """Pairs of a ``person`` without a first name and the ``other`` one that their clues favour.
 
-def _fuller_persons(people: DataFrame, clues: DataFrame, short_forms: DataFrame) -> DataFrame:
-    """For each ``person`` with a shortened name, the ``fuller`` one that their clues favour."""
-    involved = lookup(clues, _spellings_in(short_forms), "spelling", "left_semi")
-    known = involved.join(people, "mention")
-    known = materialize(known.select("person", "spelling", "clue", "weight").distinct())
-    # A clue that two fuller persons share cannot tell between them.
+    A clue that two full names share cannot tell between them. A host counts for least.
+    """
+    profiles = _profiles(people)
+    evidence = clues.join(people.select("mention", "person"), "mention").unionByName(
+        profiles.selectExpr("*", "xxhash64(host) AS clue", "0D AS weight"), allowMissingColumns=True
+    )
+    evidence = materialize(evidence.select("person", "first_name", "block", "clue", "weight").distinct())
     pointers = (
-        lookup(known, short_forms, "spelling", "inner")
-        .groupBy(F.col("short").alias("spelling"), "clue")
+        evidence.where("first_name IS NOT NULL")
+        .groupBy("block", "clue")
         .agg(F.min("person").alias("fuller"), F.max("person").alias("rival"))
         .where("fuller = rival")
     )
-    votes = lookup(known, pointers, ["spelling", "clue"], "inner")
-    support = votes.groupBy("person", "fuller").agg(F.sum("weight").alias("weight"))
-    best = support.groupBy("person").agg(
-        F.expr("max_by(fuller, struct(weight, fuller)) AS fuller"),
+    votes = lookup(evidence, pointers, ["block", "clue"], "inner").where("first_name IS NULL")
+    support = votes.groupBy("person", "fuller").agg(F.round(F.sum("weight"), 6).alias("weight"))
+
+    persons = profiles.drop("host").distinct()
+    fullers = persons.selectExpr("person AS fuller", "struct(*) AS other")
+    offers = lookup(materialize(support.join(persons, "person")), fullers, "fuller", "inner").where(
+        f"{_NAMES_FIT} AND (weight > 0 OR NOT (has_team AND other.has_team) AND {_AREAS_FIT})"
+    )
+    best = offers.groupBy("person").agg(
+        F.expr("max_by(fuller, struct(weight, fuller)) AS other"),
         F.expr("min_by(fuller, struct(-weight, fuller)) AS rival"),
     )
-    return best.where("fuller = rival").select("person", "fuller")
+    return best.where("other = rival").select("person", "other")
+
+
+def _merged(people: DataFrame, joining: DataFrame) -> DataFrame:
+    merged = lookup(people, joining, "person").withColumn("person", F.coalesce("other", "person"))
+    return materialize(merged.drop("other"))
