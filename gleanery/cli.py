@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from gleanery import tables, wording
 from gleanery.operators.captures import Crawl
 from gleanery.operators.frontier import listing_frontier
-from gleanery.plans import live, metadata_store, page_store, worksheets
+from gleanery.plans import delivery, downloads, live, metadata_store, page_store, worksheets
 from gleanery.plans.document_folder import load_document_folder
 from gleanery.plans.harvest import run_harvest
-from gleanery.plans.restart import Retry, harvest_in_saves
+from gleanery.plans.restart import GaveUpError, Retry, harvest_in_saves
 from gleanery.plans.staged import append_staged
 from gleanery.profiles import REPOSITORY, Profile
 from gleanery.queries.registry import QUERIES
@@ -89,9 +89,17 @@ def harvest_live(
     from_start: bool = False,
     pause: float = Pace.pause,
     timeout: float = Pace.timeout,
+    url_attempts: int = live.Patience.url.attempts,
+    url_wait: float = live.Patience.url.wait,
+    host_attempts: int = live.Patience.host.attempts,
+    host_wait: float = live.Patience.host.wait,
+    dead_hosts: str = "",
     profile: Profile = REPOSITORY,
 ) -> None:
-    """Fetch the sources over HTTP and harvest them. The same run name resumes the run."""
+    """Fetch and harvest the sources, waiting out outages. The same run name resumes the run."""
+    patience = live.Patience(
+        Retry(url_attempts, url_wait), Retry(host_attempts, host_wait), tuple(dead_hosts.split(","))
+    )
     listings = read_table(spark, sources, tables.LISTING_SOURCES)
     pace = Pace(pause, timeout)
     live.harvest_live(
@@ -102,10 +110,48 @@ def harvest_live(
         saves=saves,
         from_start=from_start,
         pace=pace,
+        patience=patience,
         profile=profile,
     )
 
 
+@_command
+def download(
+    spark: SparkSession,
+    *,
+    urls: str,
+    store: str,
+    pause: float = Pace.pause,
+    timeout: float = Pace.timeout,
+    chunk_bytes: int = Pace.chunk_bytes,
+    to: str = "",
+) -> None:
+    """Download the files that a Parquet table names in its column url, and list them."""
+    target, pace = Store(spark, store), Pace(pause, timeout, chunk_bytes=chunk_bytes)
+    downloads.download_files(spark.read.parquet(urls), target, Http(), pace)
+    _deliver(downloads.downloaded_files(target), to)
+
+
+@_command
+def repair(
+    spark: SparkSession,
+    *,
+    store: str,
+    pause: float = Pace.pause,
+    timeout: float = Pace.timeout,
+    to: str = "",
+) -> None:
+    """Download again the cataloged documents that are missing or empty, and list the outcomes."""
+    outcomes = downloads.repair_documents(Store(spark, store), Http(), Pace(pause, timeout))
+    _deliver(outcomes.where("outcome != 'untouched'"), to)
+
+
+@_command
+def compact(spark: SparkSession, *, store: str) -> None:
+    """Rewrite the catalog, records, documents and rejects of many saves as a few large files."""
+    Store(spark, store).compact(*tables.HARVEST_TABLES)
+
+
 @_command
 def append(spark: SparkSession, *, staged: str, metadata: str, captures: str, store: str) -> None:
     """Commit staged sightings, with their saved records and captured files, to the catalog."""
@@ -125,6 +171,7 @@ def adopt(
     store: str,
     catalog: str = "",
     documents: str = "",
+    record_files: str = "",
     sources: str = "",
     captures: str = "",
     staged: str = "",
@@ -133,6 +180,7 @@ def adopt(
     paths = {
         tables.CATALOG: catalog,
         tables.DOCUMENTS: documents,
+        tables.METADATA_FILES: record_files,
         tables.LISTING_SOURCES: sources,
         tables.CAPTURES: captures,
         tables.STAGED_ITEMS: staged,
@@ -178,17 +226,15 @@ def merge_captures(spark: SparkSession, *, captures: str, store: str) -> None:
 
 @_command
 def export(
-    spark: SparkSession, *, store: str, to: str, parts: str = "sheet,records,documents"
+    spark: SparkSession,
+    *,
+    store: str,
+    to: str,
+    parts: str = ",".join(delivery.PARTS),
+    shorten_names: bool = False,
 ) -> None:
-    """Deliver a harvest as a CSV worksheet, a file per record and a file per document."""
-    jobs = {
-        "sheet": (worksheets.export_sheet, tables.CATALOG),
-        "records": (folders.export_records, tables.RECORD_TEXTS),
-        "documents": (folders.export_documents, tables.DOCUMENTS),
-    }
-    harvested = Store(spark, store)
-    for job, table in [_chosen(jobs, part) for part in parts.split(",")]:
-        job(harvested.read(table), to)
+    """Deliver a harvest as a worksheet and loose files, or bring an earlier delivery up to date."""
+    delivery.deliver(Store(spark, store), to, parts.split(","), shorten_names)
 
 
 @_command
@@ -271,7 +317,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("gleanery").setLevel(logging.INFO)
     try:
         options.pop("command")(build_session(), **options)
-    except BadInputError as problem:
+    except (BadInputError, GaveUpError) as problem:
         raise SystemExit(str(problem)) from problem
 
 

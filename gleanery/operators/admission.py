@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gleanery.scale.claims import first_come
 from gleanery.scale.joins import hot_keys, lookup, narrow
 from gleanery.scale.ordering import numbered
-from gleanery.scale.scratch import materialize
+from gleanery.scale.scratch import mark_saved, materialize, row_bound
 
 CATALOG_KEYS = ("title", "item_url")
 
@@ -30,7 +30,7 @@ def drop_known(
     unknown = items = materialize(items)
     hot = hot_keys(items, *keys)
     for key in keys:
-        known = narrow(catalog.select(key), key, items).distinct()
+        known = narrow(catalog.select(key), key, items)
         unknown = lookup(unknown, known, key, "left_anti", hot)
     return unknown.selectExpr(*items.columns)
 
@@ -46,8 +46,10 @@ def accepted_places(items: DataFrame, catalog: DataFrame, order: Sequence[str])
 def accept_new(items: DataFrame, catalog: DataFrame, order: Sequence[str]) -> DataFrame:
     """The items that the catalog takes, each with the ``item_index`` that continues it."""
     items = materialize(items)
-    accepted = items.join(accepted_places(items, catalog, order), list(order), "left_semi")
-    return assign_index(accepted, catalog, order)
+    places = assign_index(accepted_places(items, catalog, order), catalog, order)
+    # Only the narrow places are sorted and numbered. The wide fields are joined to them once.
+    accepted = items.join(places, list(order)).select(*items.columns, "item_index")
+    return materialize(accepted) if row_bound(places) else mark_saved(accepted.limit(0), 0)
 
 
 def assign_index(items: DataFrame, catalog: DataFrame, order: Sequence[str]) -> DataFrame:

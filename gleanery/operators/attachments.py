@@ -9,9 +9,9 @@ from gleanery import wording
 from gleanery.functions import sizes, urls
 from gleanery.operators.captures import Crawl
 from gleanery.scale import limits
-from gleanery.scale.joins import HotKeys, hot_keys, is_hot, lookup, narrow
+from gleanery.scale.joins import HotKeys, hot_keys, is_hot, lookup, narrow, tiled_join
 from gleanery.scale.scratch import materialize, subset
-from gleanery.tables import FAILED_DOWNLOADS
+from gleanery.tables import DOCUMENT_CHUNKS, DOCUMENTS, FAILED_DOWNLOADS, Table
 
 # A row that carries a document weighs about as much as this many ordinary rows.
 _DOCUMENT_WEIGHT = 100
@@ -97,13 +97,23 @@ def failed_downloads(outcomes: DataFrame) -> DataFrame:
     return failures.distinct()
 
 
-def new_documents(outcomes: DataFrame, crawl: Crawl) -> DataFrame:
-    """A document, with its ``n_bytes``, for each link that was downloaded.
+def document_tables(downloads: DataFrame, crawl: Crawl) -> dict[Table, DataFrame]:
+    """What to store for saved rows of a ``capture_id``, the ``path`` it goes to and an ``item_url``."""
+    tables = {DOCUMENTS: _documents(downloads, crawl)}
+    if (chunks := crawl.further_chunks(downloads)) is not None:
+        # A large file is joined chunk by chunk, so that it does not pass through a single task.
+        numbers = chunks.select("capture_id", "chunk_no")
+        targets = tiled_join(downloads.select("capture_id", "path"), numbers, "capture_id")
+        tables[DOCUMENT_CHUNKS] = lookup(targets, chunks.hint("merge"), numbers.columns, "inner")
+    return tables
+
+
+def _documents(downloads: DataFrame, crawl: Crawl) -> DataFrame:
+    """A document, with its ``n_bytes`` and ``sha256``, for each download.
 
     Contents cross one shuffle, and are never broadcast however well they compress. The few files
     that very many items link to, such as a licence, are joined apart and copied out by many tasks.
     """
-    downloads = subset(outcomes, "outcome = 'downloaded'")
     targets = downloads.selectExpr("capture_id", "path", "item_url")
     bodies = crawl.bodies(downloads)
 
@@ -112,13 +122,11 @@ def new_documents(outcomes: DataFrame, crawl: Crawl) -> DataFrame:
             targets.where(which), bodies.where(which).hint("merge"), "capture_id", "inner", hot
         )
 
-    per_task = max(limits.rows_per_task(outcomes.sparkSession) // _DOCUMENT_WEIGHT, 1)
+    per_task = max(limits.rows_per_task(downloads.sparkSession) // _DOCUMENT_WEIGHT, 1)
     if hot := hot_keys(downloads, "capture_id", per_task=per_task):
         shared = targets.where(is_hot("capture_id", hot)).select("capture_id").distinct().collect()
         is_shared = F.col("capture_id").isin([row.capture_id for row in shared])
         documents = copies(~is_shared, {}).unionByName(copies(is_shared, hot))
     else:
         documents = copies(F.lit(True), {})
-    return documents.withColumns(
-        {"stored_at": F.current_timestamp(), "n_bytes": sizes.byte_length("content")}
-    )
+    return documents.withColumn("stored_at", F.current_timestamp())

@@ -19,6 +19,7 @@ from gleanery.scale import limits
 from gleanery.scale.joins import narrow
 from gleanery.scale.ordering import first_per_key
 from gleanery.scale.scratch import row_bound, write_scratch
+from gleanery.sources.chunks import with_totals
 from gleanery.tables import CAPTURE_ORDER
 
 # About half of all captures are pages, and each item brings a record. So a batch that wants more
@@ -47,11 +48,14 @@ def kept_captures(captures: DataFrame, *columns: str | Column) -> DataFrame:
 
 
 def kept_pages(
-    captures: DataFrame, fields: Sequence[str], profile: Profile = REPOSITORY
+    captures: DataFrame, fields: Sequence[str], profile: Profile = REPOSITORY, few: bool = False
 ) -> DataFrame:
-    """The fields of every kept capture, extracted on the scan so that no HTML is shuffled."""
+    """The fields of every kept capture, extracted on the scan so that only fields are shuffled.
+
+    A table too small to occupy the cores is dealt out first, unless only ``few`` pages are left.
+    """
     pages = loaded(captures, "address", promising_html(fields, profile).alias("html"))
-    return first_loaded(extract(limits.spread(pages), fields, profile))
+    return first_loaded(extract(pages if few else limits.spread(pages), fields, profile))
 
 
 def downloaded_files(captures: DataFrame) -> DataFrame:
@@ -89,15 +93,18 @@ def pending(wanted: DataFrame, captures: DataFrame) -> DataFrame:
 
 
 class Crawl:
-    """The captures of a crawl, with the profile that its pages are read by.
+    """A crawl's captures, the profile for its pages, and the further chunks of its large files.
 
     Each lookup takes the rows that want something and the name of their URL column, and gives a
     table with one row per URL under that name, ready to be joined. It may hold further URLs.
     """
 
-    def __init__(self, captures: DataFrame, profile: Profile = REPOSITORY):
+    def __init__(
+        self, captures: DataFrame, profile: Profile = REPOSITORY, chunks: DataFrame | None = None
+    ):
         self.captures = captures
         self.profile = profile
+        self._chunks = chunks
         self._all_pages: DataFrame | None = None
         self._batches_ahead = 1
 
@@ -108,15 +115,16 @@ class Crawl:
     def pages(self, wanted: DataFrame, column: str, fields: Sequence[str]) -> DataFrame:
         """The ``address`` and the extracted ``fields`` of the wanted pages.
 
-        Reading a page costs far more than finding it. So a small batch picks its pages at the
-        scan, and a larger one by a join. A batch that needs much of the crawl has all pages read
-        once, without a shuffle, and shares them between listings, items and records.
+        Reading a page costs far more than finding it, so a batch picks its pages at the scan and
+        reads them there. A batch that needs much of the crawl has all pages read once, and shares
+        them between listings, items and records.
         """
         if self._all_pages is None and self._is_most_of_the_crawl(wanted):
             self._all_pages = write_scratch(kept_pages(self.captures, list(FIELDS), self.profile))
         pages = self._all_pages
         if pages is None:
-            pages = extract(self._picked_pages(wanted, column), fields, self.profile)
+            few = row_bound(wanted) <= _PAGES_PER_TASK
+            pages = kept_pages(self._near("url", wanted, column), fields, self.profile, few)
         return pages.selectExpr(f"url AS {column}", "address", *fields)
 
     def files(self, wanted: DataFrame, column: str, measured: bool) -> DataFrame:
@@ -128,13 +136,22 @@ class Crawl:
         kept = kept_captures(
             self._near("url", wanted, column), "http_status", "content_length", *sizes
         )
+        if measured:
+            kept = with_totals(kept, self._chunks, "capture_id")
         return kept.drop("fetched_at").withColumnRenamed("url", column)
 
     def bodies(self, wanted: DataFrame) -> DataFrame:
-        """The ``content`` of each wanted ``capture_id``, once."""
+        """The first ``content``, ``n_bytes`` and ``sha256`` of each wanted ``capture_id``, once."""
         captures = self._near("capture_id", wanted, "capture_id").where("http_status = 200")
         contents = captures.selectExpr("capture_id", "coalesce(body, X'') AS content")
-        return contents.dropDuplicates(["capture_id"])
+        measured = contents.dropDuplicates(["capture_id"]).withColumns(
+            {"n_bytes": byte_length("content"), "sha256": F.sha2("content", 256)}
+        )
+        return with_totals(measured, self._chunks, "capture_id")
+
+    def further_chunks(self, wanted: DataFrame) -> DataFrame | None:
+        """The rest of each wanted ``capture_id``'s file, or nothing if all files are in one piece."""
+        return None if self._chunks is None else narrow(self._chunks, "capture_id", wanted)
 
     def _near(self, key: str, wanted: DataFrame, column: str) -> DataFrame:
         """The captures that may be wanted.
@@ -152,19 +169,6 @@ class Crawl:
                 captures = captures.where(f"{file} IN ({', '.join(files)})" if files else "false")
         return narrow(captures, key, wanted, column)
 
-    def _picked_pages(self, wanted: DataFrame, column: str) -> DataFrame:
-        spark, n_wanted = wanted.sparkSession, row_bound(wanted)
-        kept = kept_captures(self._near("url", wanted, column), "address", "html")
-        kept = kept.selectExpr("url", "address", "html")
-        if n_wanted > limits.broadcast_rows(spark):
-            urls = wanted.selectExpr(f"{column} AS url").distinct()
-            return kept.join(urls.hint("merge"), "url", "left_semi")
-        if _PAGES_PER_TASK < n_wanted <= limits.rows_per_task(spark):
-            # Spark sizes tasks by bytes, and would leave so few pages to one or two cores.
-            n_tasks = min(n_wanted // _PAGES_PER_TASK + 1, limits.task_count(spark))
-            return kept.repartition(n_tasks, F.xxhash64("url"))
-        return kept
-
     def _is_most_of_the_crawl(self, wanted: DataFrame) -> bool:
         n_wanted = row_bound(wanted) * self._batches_ahead
         is_large = n_wanted > limits.broadcast_rows(wanted.sparkSession)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from gleanery.functions import delimited, text
 from gleanery.operators.captures import Crawl
 from gleanery.operators.extraction import ITEM_FIELDS, LISTING_FIELDS, RECORD_FIELDS
-from gleanery.operators.metadata import with_page_fields
+from gleanery.operators.metadata import with_page_fields, with_saved_rows
 from gleanery.scale.joins import lookup
 from gleanery.scale.scratch import materialize, subset
 
@@ -68,13 +68,13 @@ def join_record_pages(items: DataFrame, crawl: Crawl, fields: Sequence[str]) ->
 def join_record_summaries(items: DataFrame, crawl: Crawl) -> DataFrame:
     """Add ``has_record`` and what a harvest takes from each item's record page.
 
-    That is its ``primary_links``, the catalog's fields as ``record``, and the ``record_text``,
-    which is null without a metadata table. The rows are boiled down to these before the join.
+    That is its ``primary_links``, the catalog's fields as ``record``, the ``record_text``, which
+    is null without a metadata table, and the label, value and language of its ``record_rows``.
     """
     items = materialize(items)
     pages = with_page_fields(crawl.pages(items, "record_url", RECORD_FIELDS))
     summaries = pages.withColumn("record_text", delimited.format_rows("record_rows.cells"))
-    return _with_records(items, summaries.drop("record_rows"))
+    return _with_records(items, with_saved_rows(summaries))
 
 
 def with_joined_names(items: DataFrame) -> DataFrame:

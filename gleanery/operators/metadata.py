@@ -28,6 +28,18 @@ def explode_records(pages: DataFrame, *carried: str) -> DataFrame:
     return rows.selectExpr(*carried, "position + 1 AS row_no", "entry.*")
 
 
+def with_saved_rows(pages: DataFrame) -> DataFrame:
+    """Reduce ``record_rows`` to what is saved of them. The language is a row's third cell."""
+    saved = "struct(entry.label, entry.value, nullif(get(entry.cells, 2), '') AS lang)"
+    return pages.withColumn("record_rows", F.expr(f"transform(record_rows, entry -> {saved})"))
+
+
+def saved_rows(items: DataFrame, *carried: str) -> DataFrame:
+    """The reduced ``record_rows`` of each ``item_url``, with its ``host`` as the URL spells it."""
+    hosted = items.withColumn("host", F.regexp_extract("item_url", "//([^/?#]*)", 1))
+    return explode_records(hosted, "item_url", "host", *carried)
+
+
 def pivot_metadata(rows: DataFrame, labels: Mapping[str, str] = CATALOG_LABELS) -> DataFrame:
     """One row per ``item_url``, with the first value of each label under the name given to it."""
     is_wanted = F.col("label").isin(*labels.values())

@@ -1,16 +1,21 @@
 """Take the loose documents of an earlier harvest into a store."""
 
 from gleanery import wording
+from gleanery.scale.scratch import write_scratch
 from gleanery.sources import folders
+from gleanery.sources.chunks import CHUNK_BYTES, with_totals
 from gleanery.sources.store import Store
-from gleanery.tables import DOCUMENTS
+from gleanery.tables import DOCUMENT_CHUNKS, DOCUMENTS
 
 
-def load_document_folder(root: str, store: Store) -> None:
+def load_document_folder(root: str, store: Store, chunk_bytes: int = CHUNK_BYTES) -> None:
     """Add the files in ``root``'s document folder whose paths are free. Others are not opened."""
     found = folders.list_folder(store.spark, root, wording.DOCUMENT_FOLDER)
     new_paths = found.join(store.read(DOCUMENTS).select("path"), "path", "left_anti")
-    documents = folders.read_files(new_paths, root).selectExpr(
-        "path", "string(NULL) AS item_url", "modified_at AS stored_at", "content"
-    )
-    store.commit({DOCUMENTS: documents})
+    chunks = write_scratch(folders.read_chunks(new_paths, root, chunk_bytes))
+    documents = chunks.where("chunk_no = 0").withColumnRenamed("modified_at", "stored_at")
+    further = chunks.where("chunk_no > 0")
+    if further.select("path").isEmpty():
+        store.commit({DOCUMENTS: documents})
+    else:
+        store.commit({DOCUMENTS: with_totals(documents, further, "path"), DOCUMENT_CHUNKS: further})

@@ -1,4 +1,4 @@
-"""The harvest: from listing pages to new catalog rows, record texts, documents and rejects."""
+"""The harvest: from listing pages to new catalog rows, records, documents and rejects."""
 
 from typing import Self
 
@@ -10,7 +10,7 @@ from gleanery.operators.captures import Crawl
 from gleanery.operators.frontier import listing_frontier, resumed_frontier
 from gleanery.profiles import REPOSITORY, Profile
 from gleanery.scale.joins import narrow
-from gleanery.scale.scratch import materialize, materialize_wide, row_bound
+from gleanery.scale.scratch import mark_saved, materialize, materialize_wide, row_bound, subset
 from gleanery.sources.inputs import BadInputError, read_table
 from gleanery.sources.store import Store
 from gleanery.tables import (
@@ -20,10 +20,11 @@ from gleanery.tables import (
     DISPLACED_RECORDS,
     DOCUMENTS,
     FAILED_DOWNLOADS,
+    HARVEST_TABLES,
     LISTING_SOURCES,
+    METADATA_STORE,
     RECORD_TEXTS,
     REJECTS,
-    SIZED_DOCUMENTS,
     Table,
 )
 
@@ -89,9 +90,12 @@ class Harvest:
         accepted = accept_new(items.readable(self._linked), self._catalog, CRAWL_ORDER)
         self.n_added = row_bound(accepted)
         recorded = items.join_record_summaries(accepted, crawl)
-        # Told that there are no rows, the optimizer drops the scan for their records.
-        identified = metadata.identify(recorded if self.n_added else recorded.limit(0))
-        self._publications = materialize_wide(identified, self.n_added)
+        identified = metadata.identify(recorded)
+        if self.n_added:
+            self._publications = materialize_wide(identified, self.n_added)
+        else:
+            # Told that there are no rows, the optimizer drops every step that depends on them.
+            self._publications = mark_saved(identified.limit(0), 0)
 
     @classmethod
     def of_frontier(cls, frontier: DataFrame, crawl: Crawl, store: Store) -> Self:
@@ -113,6 +117,10 @@ class Harvest:
         """The new publications' records as pipe-delimited text, under the paths that are free."""
         return records.new_record_texts(self._publications, self._store.read(RECORD_TEXTS))
 
+    def new_record_rows(self) -> DataFrame:
+        """The new publications' records as rows, which replace any saved rows of their items."""
+        return metadata.saved_rows(self._publications).selectExpr("*", "'harvested' AS origin")
+
     def displaced_records(self, written: DataFrame) -> DataFrame:
         """The new publications whose record is not among the ``written`` texts."""
         return records.displaced_records(self._publications, written)
@@ -124,18 +132,24 @@ class Harvest:
             faults = materialize(self.new_rejects())
             if row_bound(faults) or label:
                 store.commit({REJECTS: faults} if row_bound(faults) else {}, label)
+                store.compact_if_due(REJECTS)
             return 0
 
         outcomes = settle_attachments(self._publications, self._crawl, store)
-        first = {RECORD_TEXTS: self.new_record_texts(), REJECTS: self.new_rejects()}
+        first = {
+            METADATA_STORE: self.new_record_rows(),
+            RECORD_TEXTS: self.new_record_texts(),
+            REJECTS: self.new_rejects(),
+        }
         written = store.write_all(first | download_tables(outcomes, self._crawl))
-        texts = store.read_unpublished(RECORD_TEXTS, written)
-        documents = store.read_unpublished(SIZED_DOCUMENTS, written)
+        texts = store.read_parts(RECORD_TEXTS, written[RECORD_TEXTS.name])
+        documents = store.read_parts(DOCUMENTS, written[DOCUMENTS.name])
         second = {
             DISPLACED_RECORDS: self.displaced_records(texts),
             CATALOG: catalog_rows(self._publications, outcomes, documents),
         }
         store.publish(written | store.write_all(second), label)
+        store.compact_if_due(*HARVEST_TABLES)
         return self.n_added
 
 
@@ -149,10 +163,8 @@ def settle_attachments(publications: DataFrame, crawl: Crawl, store: Store) -> D
 
 def download_tables(outcomes: DataFrame, crawl: Crawl) -> dict[Table, DataFrame]:
     """The documents to store for ``outcomes``, and the failures to keep beside them."""
-    return {
-        SIZED_DOCUMENTS: attachments.new_documents(outcomes, crawl),
-        FAILED_DOWNLOADS: attachments.failed_downloads(outcomes),
-    }
+    documents = attachments.document_tables(subset(outcomes, "outcome = 'downloaded'"), crawl)
+    return documents | {FAILED_DOWNLOADS: attachments.failed_downloads(outcomes)}
 
 
 def catalog_rows(publications: DataFrame, outcomes: DataFrame, documents: DataFrame) -> DataFrame:

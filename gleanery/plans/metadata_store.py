@@ -1,15 +1,15 @@
 """Keep the saved records up to date, and move them to and from pipe-delimited files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions import urls
+from gleanery.functions import delimited
 from gleanery.operators import items, records
 from gleanery.operators.captures import Crawl
-from gleanery.operators.metadata import cataloged_identifiers, explode_records
+from gleanery.operators.metadata import cataloged_identifiers, saved_rows, with_saved_rows
 from gleanery.scale.joins import hot_keys, lookup
 from gleanery.scale.ordering import first_per_key
-from gleanery.sources.csv_files import write_csv
+from gleanery.sources.csv_files import read_rows, write_csv
 from gleanery.sources.store import Store
 from gleanery.tables import CRAWL_ORDER, MALFORMED_FILES, METADATA_STORE, RECORD_CELLS, RECORD_LINES
 
@@ -31,9 +31,8 @@ def refresh_records(frontier: DataFrame, crawl: Crawl, store: Store) -> None:
     stored = store.read_versions(METADATA_STORE).where("origin != 'inserted'")
     known = stored.select("item_url").distinct().withColumn("origin", F.lit("replaced"))
     fresh = first_per_key(filled, "item_url", CRAWL_ORDER).join(known, "item_url", "left")
-    fresh = fresh.fillna("inserted", "origin").withColumn("host", urls.host("item_url"))
-    rows = explode_records(fresh, "item_url", "host", "origin")
-    store.commit({METADATA_STORE: rows.selectExpr("*", "nullif(get(cells, 2), '') AS lang")})
+    rows = saved_rows(with_saved_rows(fresh.fillna("inserted", "origin")), "origin")
+    store.commit({METADATA_STORE: rows})
 
 
 def load_record_files(files: DataFrame, store: Store) -> None:
@@ -49,6 +48,26 @@ def load_record_files(files: DataFrame, store: Store) -> None:
     store.commit({RECORD_CELLS: records.file_rows(new_files), MALFORMED_FILES: new_faults})
 
 
+def export_record_texts(texts: DataFrame, path: str) -> None:
+    """Write harvested records to a few large pipe-delimited files, in order of their paths.
+
+    Each row keeps its own cells, after the record's ``path``, its ``item_url`` and the ``row_no``.
+    """
+    rows = records.file_rows(texts.orderBy("path"))
+    line = delimited.format_row(F.expr("array(path, item_url, string(row_no)) || cells"))
+    rows.select(line).write.text(path, lineSep="\r\n")
+
+
+def read_record_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The ``metadata_path``, ``row_no``, ``item_url`` and ``cells`` in such an export."""
+    return read_rows(spark, path, "|").selectExpr(
+        "cells[0] AS metadata_path",
+        "int(cells[2]) AS row_no",
+        "cells[1] AS item_url",
+        "slice(cells, 4, size(cells)) AS cells",
+    )
+
+
 def export_record_rows(metadata_rows: DataFrame, catalog: DataFrame, path: str) -> None:
     """Write the cataloged items' saved records as a few large pipe-delimited files.
 

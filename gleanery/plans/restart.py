@@ -21,6 +21,10 @@ _log = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
 
+class GaveUpError(RuntimeError):
+    """A step has used up retries of its own, so the whole job is not tried again."""
+
+
 @dataclass(frozen=True)
 class Retry:
     """How often to try and how many seconds to wait between. The default spans four days."""
@@ -33,7 +37,7 @@ class Retry:
         for attempt in range(1, self.attempts):
             try:
                 return job()
-            except (ValueError, TypeError, AnalysisException):
+            except (ValueError, TypeError, AnalysisException, GaveUpError):
                 raise
             except Exception as failure:
                 _log.warning("Attempt %d of %d failed: %s", attempt, self.attempts, failure)

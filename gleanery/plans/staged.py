@@ -20,8 +20,8 @@ from gleanery.tables import (
     CATALOG,
     DOCUMENTS,
     FAILED_DOWNLOADS,
+    HARVEST_TABLES,
     SIGHTING_ORDER,
-    SIZED_DOCUMENTS,
     STAGED_ITEMS,
 )
 
@@ -38,8 +38,9 @@ def append_staged(staged: DataFrame, metadata_rows: DataFrame, crawl: Crawl, sto
     publications = materialize(identified.withColumns(blanks_as_null))
     outcomes = settle_attachments(publications, crawl, store)
     written = store.write_all(download_tables(outcomes, crawl))
-    rows = catalog_rows(publications, outcomes, store.read_unpublished(SIZED_DOCUMENTS, written))
+    rows = catalog_rows(publications, outcomes, store.read_parts(DOCUMENTS, written[DOCUMENTS.name]))
     store.publish(written | store.write_all({CATALOG: rows}))
+    store.compact_if_due(*HARVEST_TABLES)
     return row_bound(accepted)
 
 
@@ -57,6 +58,6 @@ def download_staged(
     failures = attachments.failed_downloads(outcomes)
     parts = {FAILED_DOWNLOADS: failures.subtract(store.read(FAILED_DOWNLOADS))}
     if keep_documents:
-        parts[DOCUMENTS] = attachments.new_documents(outcomes, crawl)
+        parts = download_tables(outcomes, crawl) | parts
     store.commit(parts)
     return outcomes

@@ -20,11 +20,11 @@ def table_path(data_dir: str, table: Table) -> str:
 def load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read ``table`` from a folder of input tables, or from the store if the folder is one."""
     store = Store(spark, data_dir)
-    if table is METADATA_ROWS and store.folders(METADATA_STORE):
+    if store.next_batch == 1:
+        return read_table(spark, table_path(data_dir, table), table)
+    if table is METADATA_ROWS:
         return store.read(METADATA_STORE).drop("origin")
-    if store.folders(table):
-        return store.read(table)
-    return read_table(spark, table_path(data_dir, table), table)
+    return store.read(table)
 
 
 def load_crawl(spark: SparkSession, data_dir: str) -> Crawl:
@@ -68,6 +68,13 @@ FROM captures WHERE error IS NULL
 QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at, capture_id) = 1
 """
 
+ATTACHMENTS_SQL = """
+SELECT item_index, source_id, position, entry.*
+FROM (SELECT *, unnest(attachments) AS entry, generate_subscripts(attachments, 1) AS position
+      FROM catalog_rows)
+WHERE entry IS NOT NULL
+"""
+
 CHOSEN_LINKS_SQL = """
 SELECT sighting_id, generate_subscripts(links, 1)::INT AS ordinal, unnest(links) AS url,
        from_fallback

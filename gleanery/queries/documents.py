@@ -2,17 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gleanery.queries.common import load
+from gleanery.queries.common import ATTACHMENTS_SQL, load
 from gleanery.reports import documents
 from gleanery.tables import CATALOG, DOCUMENTS
 
-_ATTACHMENTS_SQL = """
-SELECT item_index, source_id, position, entry.*
-FROM (SELECT *, unnest(attachments) AS entry, generate_subscripts(attachments, 1) AS position
-      FROM catalog_rows)
-WHERE entry IS NOT NULL
-"""
-
 
 def reconcile_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cataloged documents are missing or empty, and which stored ones are not cataloged."""
@@ -27,7 +20,7 @@ SELECT path,
             WHEN max(octet_length(content)) = 0 THEN 'empty' ELSE 'ok' END AS state,
        count(item_index) AS n_references, min(item_index) AS first_index,
        min(nullif(url, '')) AS refetch_url, max(octet_length(content)) AS n_bytes
-FROM (FROM ({_ATTACHMENTS_SQL}) WHERE path LIKE 'doc/%') FULL JOIN stored_assets USING (path)
+FROM (FROM ({ATTACHMENTS_SQL}) WHERE path LIKE 'doc/%') FULL JOIN stored_assets USING (path)
 GROUP BY path
 """
 
@@ -53,7 +46,7 @@ SELECT path,
                       WHEN lower(ext) IN ('.jpg', '.jpeg') THEN 'jpeg' END AS mismatch
 FROM stored_assets
 LEFT JOIN (SELECT path, first(ext ORDER BY item_index, position) AS ext
-           FROM ({_ATTACHMENTS_SQL}) GROUP BY path) USING (path)
+           FROM ({ATTACHMENTS_SQL}) GROUP BY path) USING (path)
 """
 
 
@@ -71,7 +64,7 @@ SELECT source_id, ext, count(*) AS n_attachments,
        count(DISTINCT item_index) AS n_items, count(content) FILTER (nth = 1) AS n_stored,
        coalesce(sum(octet_length(content)) FILTER (nth = 1), 0)::BIGINT AS stored_bytes
 FROM (SELECT *, row_number() OVER (PARTITION BY source_id, ext, path) AS nth
-      FROM (SELECT * REPLACE (lower(coalesce(ext, '')) AS ext) FROM ({_ATTACHMENTS_SQL})))
+      FROM (SELECT * REPLACE (lower(coalesce(ext, '')) AS ext) FROM ({ATTACHMENTS_SQL})))
 LEFT JOIN stored_assets USING (path)
 GROUP BY source_id, ext
 """

@@ -6,7 +6,7 @@ from gleanery import wording
 from gleanery.operators import frontier, sheets
 from gleanery.plans import metadata_store, worksheets
 from gleanery.queries.common import STEM_SQL, fresh_store, load, load_crawl, store_from, table_path
-from gleanery.reports.documents import fingerprinted, sized
+from gleanery.reports.documents import sized
 from gleanery.scale.scratch import fresh_folder
 from gleanery.sources import folders, inputs
 from gleanery.sources.csv_files import read_csv
@@ -52,18 +52,32 @@ FROM catalog_rows
 
 
 def catalog_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog in the 131 columns of a worksheet, with underscores for the dots in headers."""
-    wide = sheets.catalog_wide(load(spark, data_dir, CATALOG))
-    return wide.toDF(*[header.replace(".", "_") for header in wide.columns])
+    """The catalog in the 131 columns of a worksheet. ``export_sheet_overflow`` has the rest."""
+    return sheets.catalog_wide(load(spark, data_dir, CATALOG))
 
 
 def export_catalog_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the catalog's worksheet, headers included, as read back from its CSV files."""
+    """The rows of the catalog's worksheet under one header, as read back from its CSV files."""
     root = fresh_folder(spark, "export")
     worksheets.export_sheet(load(spark, data_dir, CATALOG), root)
     return worksheets.read_sheet(spark, f"{root}/sheet")
 
 
+def export_sheet_overflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attachments beyond the worksheet's 30 slots, as read back from the table beside it."""
+    root = fresh_folder(spark, "export")
+    worksheets.export_sheet(load(spark, data_dir, CATALOG), root)
+    return worksheets.read_overflow(spark, root)
+
+
+EXPORT_SHEET_OVERFLOW_SQL = """
+SELECT item_index, position::INT AS position, entry.*
+FROM (SELECT item_index, unnest(entries) AS entry, generate_subscripts(entries, 1) AS position
+      FROM (SELECT *, [e FOR e IN attachments IF e IS NOT NULL] AS entries FROM catalog_rows))
+WHERE position > 30
+"""
+
+
 def import_catalog_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the old worksheets, as a catalog row or with the reason why it is broken."""
     store = fresh_store(spark)
@@ -126,8 +140,7 @@ def export_document_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files found in a fresh folder after delivering the document store to it."""
     root = fresh_folder(spark, "export")
     folders.export_documents(load(spark, data_dir, DOCUMENTS), root)
-    found = folders.read_folder(spark, root, wording.DOCUMENT_FOLDER)
-    return fingerprinted(found).select("path", "n_bytes", "sha256")
+    return folders.take_stock(spark, root, wording.DOCUMENT_FOLDER)
 
 
 EXPORT_DOCUMENT_FOLDER_SQL = r"""

@@ -102,9 +102,10 @@ def search_catalog(
     in_years = catalog.withColumn("issue_year", text.year("date_issued")).where(
         F.col("issue_year").between(first_year, last_year)
     )
+    wanted = catalog.sparkSession.range(1, numPartitions=1).select(text.words(F.lit(search_text)))
     split = in_years.withColumns(
         {
-            "wanted": text.words(F.lit(search_text)),
+            "wanted": wanted.scalar(),
             "title_words": text.words("title"),
             "abstract_words": text.words("abstract"),
         }

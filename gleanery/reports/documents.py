@@ -31,13 +31,22 @@ _SIGNATURE_BYTES = 16
 
 
 def sized(documents: DataFrame) -> DataFrame:
-    """Replace ``content`` with its length ``n_bytes``."""
-    return documents.withColumn("n_bytes", byte_length("content")).drop("content")
+    """Replace ``content`` with the document's length ``n_bytes``."""
+    return _measured(documents.drop("sha256"), n_bytes=byte_length("content"))
 
 
 def fingerprinted(documents: DataFrame) -> DataFrame:
-    """Replace ``content`` with its length ``n_bytes`` and its ``sha256`` digest."""
-    return sized(documents.withColumn("sha256", F.sha2("content", 256)))
+    """Replace ``content`` with the document's length ``n_bytes`` and its ``sha256`` digest."""
+    return _measured(documents, n_bytes=byte_length("content"), sha256=F.sha2("content", 256))
+
+
+def _measured(documents: DataFrame, **measures: Column) -> DataFrame:
+    """A store notes its documents' measures as it writes them. Only adopted contents are read."""
+    if not set(measures) <= set(documents.columns):
+        return documents.withColumns(measures).drop("content")
+    is_unknown = F.expr(" OR ".join(f"{name} IS NULL" for name in measures))
+    adopted = documents.where(is_unknown).withColumns(measures)
+    return documents.where(~is_unknown).union(adopted).drop("content")
 
 
 def is_document_path(path: Column) -> Column:
@@ -45,14 +54,10 @@ def is_document_path(path: Column) -> Column:
     return path.startswith(f"{wording.DOCUMENT_FOLDER}/")
 
 
-def cataloged_attachments(catalog: DataFrame) -> DataFrame:
-    """Every attachment with its row's ``item_index`` and ``source_id`` and its ``position``."""
-    entries = catalog.selectExpr(
-        "item_index", "source_id", "posexplode(attachments) AS (position, entry)"
-    )
-    return entries.where("entry IS NOT NULL").select(
-        "item_index", "source_id", "position", "entry.*"
-    )
+def cataloged_attachments(catalog: DataFrame, *carried: str) -> DataFrame:
+    """Every attachment with its row's ``item_index``, its ``position`` and ``carried`` columns."""
+    entries = catalog.selectExpr("*", "posexplode(attachments) AS (position, entry)")
+    return entries.where("entry IS NOT NULL").select("item_index", *carried, "position", "entry.*")
 
 
 def reconcile_store(catalog: DataFrame, documents: DataFrame) -> DataFrame:
@@ -96,7 +101,8 @@ def _format(content: str) -> Column:
 def attachment_format_summary(catalog: DataFrame, documents: DataFrame) -> DataFrame:
     """Per source and lower-cased extension, the attachments' outcomes and the bytes stored."""
     group = ["source_id", "ext"]
-    entries = cataloged_attachments(catalog).withColumn("ext", F.expr("lower(coalesce(ext, ''))"))
+    entries = cataloged_attachments(catalog, "source_id")
+    entries = entries.withColumn("ext", F.expr("lower(coalesce(ext, ''))"))
     outcomes = entries.groupBy(*group).agg(
         F.count("*").alias("n_attachments"),
         F.count_if(F.col("status") == wording.DOWNLOAD_FAILED).alias("n_failed"),

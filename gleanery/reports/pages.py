@@ -65,17 +65,19 @@ def changed_items(captures: DataFrame, profile: Profile = REPOSITORY) -> DataFra
     """
     pages, turn = loaded(captures, "address", "html"), F.struct(*CAPTURE_ORDER)
     spans = pages.groupBy("url").agg(F.expr("min(capture_id) != max(capture_id) AS is_recaptured"))
+    version = F.expr("struct(capture_id, struct(address, sha2(html, 256)) AS page)")
     ends = narrow(pages, "url", materialize(spans.where("is_recaptured"))).groupBy("url").agg(
-        F.min_by(F.struct("address", "html"), turn).alias("old"),
-        F.max_by(F.struct("address", "html"), turn).alias("new"),
+        F.min_by(version, turn).alias("old"),
+        F.max_by(version, turn).alias("new"),
         F.max("fetched_at").alias("seen_at"),
     )
-    versions = (
-        ends.where("NOT old <=> new")
-        .selectExpr("url", "seen_at", "posexplode(array(old, new)) AS (version, page)")
-        .select("url", "seen_at", "version", "page.*")
+    versions = materialize(
+        ends.where("old.page != new.page").selectExpr(
+            "seen_at", "posexplode(array(old.capture_id, new.capture_id)) AS (version, capture_id)"
+        )
     )
-    read = with_joined_names(extract(versions, _COMPARED_FIELDS, profile))
+    fields = extract(narrow(pages, "capture_id", versions), _COMPARED_FIELDS, profile)
+    read = with_joined_names(fields.dropDuplicates(["capture_id"]).join(versions, "capture_id"))
     values = F.struct(*_COMPARED_FIELDS)
     compared = read.groupBy("url", "seen_at").agg(
         F.min_by(values, "version").alias("old"), F.max_by(values, "version").alias("new")

@@ -86,9 +86,7 @@ def train(examples: DataFrame) -> DataFrame:
 
 def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
     """The likeliest area of each example. Those with a known area must be the model's own."""
-    entries = lookup(
-        _word_uses(examples).drop("item_url"), model.hint("shuffle_hash"), "word", "inner"
-    )
+    entries = lookup(_word_uses(examples).drop("item_url"), model, "word", "inner")
     others = entries.selectExpr(
         "item_index",
         "area",

@@ -12,9 +12,15 @@ def bounded_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.Reco
     held, size = [], 0
     for row in rows:
         held.append(row)
-        size += sum(len(value) for value in row.values() if isinstance(value, str | bytes))
+        size += sum(map(_weight, row.values()))
         if size >= BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(held, schema)
             held, size = [], 0
     if held:
         yield pa.RecordBatch.from_pylist(held, schema)
+
+
+def _weight(value: object) -> int:
+    if isinstance(value, list):
+        return sum(map(len, value)) + 8 * len(value)
+    return len(value) + 8 if isinstance(value, (str, bytes)) else 8

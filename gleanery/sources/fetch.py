@@ -1,7 +1,6 @@
 """Fetch a table of URLs politely, recording every answer and every failure as a capture."""
 
 import itertools
-import math
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,27 +14,34 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from gleanery.functions import urls
 from gleanery.scale import limits
+from gleanery.scale.joins import lookup
 from gleanery.scale.scratch import materialize, row_bound, write_scratch
 from gleanery.sources.batches import bounded_batches
+from gleanery.sources.chunks import CHUNK_BYTES, cut_chunks
 from gleanery.sources.store import Store
 from gleanery.sources.transports import Client, Transport
-from gleanery.tables import CAPTURES
+from gleanery.tables import CAPTURE_CHUNKS, CAPTURES, REDIRECTS, TEXT, struct_of
 
+# How often a request may be sent on to another host. Browsers stop at the same number.
+MAX_REDIRECTS = 20
 _IDS_PER_BATCH = 1 << 40
+_TABLES = (CAPTURES, CAPTURE_CHUNKS, REDIRECTS)
+_ANY_ROW = struct_of(table=TEXT, **CAPTURES.types | CAPTURE_CHUNKS.types | REDIRECTS.types)
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How hard a host is worked.
+    """How hard a host is worked, and how much of its answers a task holds.
 
     ``pause`` is the seconds between a host's requests and ``timeout`` how long one may hang.
     After about ``urls_per_wave`` requests to one host the answers so far are committed, which
-    bounds a task's size and what a lost executor has to request again.
+    bounds what a lost executor has to request again. Bodies are cut every ``chunk_bytes``.
     """
 
     pause: float = 3.0
     timeout: float = 600.0
     urls_per_wave: int = 1000
+    chunk_bytes: int = CHUNK_BYTES
 
 
 # For transports that load nobody's server.
@@ -47,80 +53,112 @@ def fetch_urls(
     store: Store,
     transport: Transport,
     pace: Pace = Pace(),
+    kind: str = "page",
     attempt: int = 1,
-    as_files: bool = False,
 ) -> int:
     """Request each distinct ``url`` once, append the captures to ``store``, and count them.
 
-    Hosts run in parallel, each with one request at a time. The answers are only ever written, so
-    reading them sends no request. With ``as_files`` even a page is kept as bytes.
+    Hosts run in parallel, each with one request at a time, and a request that is redirected to
+    another host queues there. The answers are only ever written, so reading them sends no request.
+    If the ``kind`` is ``file``, even a page is kept as bytes, but only under status 200.
     """
-    spark = store.spark
-    if pace.pause and spark.conf.get("spark.speculation", "false") == "true":
+    if pace.pause and store.spark.conf.get("spark.speculation", "false") == "true":
         raise ValueError(
             "Turn spark.speculation off: it would send every slow host's requests twice."
         )
+
+    def addressed(requests: DataFrame) -> DataFrame:
+        columns = {"host": urls.host("url"), "is_file": F.lit(kind == "file")}
+        return materialize(requests.withColumns(columns))
+
     distinct = wanted.select("url").where("url IS NOT NULL").distinct()
-    requests = materialize(
-        distinct.withColumns({"host": urls.host("url"), "is_file": F.lit(as_files)})
-    )
-    n_urls = row_bound(requests)
-    if not n_urls:
-        return 0
-    for number, wave in enumerate(_waves(requests, transport.prepare(requests, attempt), pace)):
-        if number:
-            time.sleep(pace.pause)
-        first_id = store.next_batch * _IDS_PER_BATCH
-        store.commit({CAPTURES: _answers(wave, transport.client(), pace, first_id)})
+    requests = addressed(distinct.selectExpr("url", "url AS wanted_url", "0 AS n_redirects"))
+    n_urls, pause = row_bound(requests), 0.0
+    while row_bound(requests):
+        moved = []
+        for wave in _waves(requests, transport.prepare(requests, kind, attempt), pace):
+            time.sleep(pause)
+            answers = _answers(wave, transport.client(), pace, next_capture_id(store))
+            written = store.write_split(answers, *_TABLES)
+            moved += filter(None, [written.pop(REDIRECTS.name, None)])
+            store.publish(written)
+            store.compact_if_due(CAPTURES, CAPTURE_CHUNKS)
+            pause = pace.pause
+        if not moved:
+            break
+        requests = addressed(store.read_parts(REDIRECTS, *moved))
     return n_urls
 
 
-def _waves(requests: DataFrame, prepared: DataFrame, pace: Pace) -> list[DataFrame]:
-    """Split a large host over time, since politeness forbids splitting it over tasks."""
-    busiest = row_bound(requests)
-    if busiest > pace.urls_per_wave:
-        busiest = requests.groupBy("host").count().agg(F.max("count")).first()[0]
-    n_waves = math.ceil(busiest / pace.urls_per_wave)
-    if n_waves == 1:
-        return [prepared]
-    dealt = write_scratch(
-        prepared.withColumn("wave", F.pmod(F.hash("url"), F.lit(n_waves))), "wave"
-    )
-    return [dealt.where(f"wave = {wave}") for wave in range(n_waves)]
+def next_capture_id(store: Store) -> int:
+    """The captures that are fetched into ``store`` from now on have this id or a higher one."""
+    return store.next_batch * _IDS_PER_BATCH
+
+
+def _waves(requests: DataFrame, prepared: DataFrame, pace: Pace) -> Iterator[DataFrame]:
+    """Split a large host over time, since politeness forbids splitting it over tasks.
+
+    Each host has as many waves as it needs, so all the small ones are done after the first.
+    """
+    n_waves = None
+    if row_bound(requests) > pace.urls_per_wave:
+        sizes = requests.groupBy("host").count().where(f"count > {pace.urls_per_wave}")
+        large = materialize(sizes.selectExpr("host", f"ceil(count / {pace.urls_per_wave}) AS n_waves"))
+        n_waves = large.agg(F.max("n_waves")).first()[0]
+    if not n_waves:
+        yield prepared
+        return
+    wave = F.expr("pmod(hash(wanted_url), coalesce(n_waves, 1))")
+    dealt = lookup(prepared, large, "host").withColumn("wave", wave).hint("rebalance", "wave")
+    dealt = write_scratch(dealt, "wave")
+    yield from (dealt.where(f"wave = {number}") for number in range(n_waves))
 
 
 def _answers(requests: DataFrame, client: Client, pace: Pace, first_id: int) -> DataFrame:
+    """The captures, further chunks and redirects of some requests, each with its ``table``."""
     n_tasks = limits.task_count(requests.sparkSession)
-    arrow_schema = to_arrow_schema(CAPTURES.schema)
 
     def request_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         capture_ids = itertools.count(first_id + TaskContext.get().partitionId(), n_tasks)
         free_at: dict[str, float] = {}
 
-        def paced(request: dict) -> dict:
+        def paced(request: dict) -> Iterator[dict]:
             if (wait := free_at.get(request["host"], 0.0) - time.monotonic()) > 0:
                 time.sleep(wait)
-            capture = _capture(client, request, pace.timeout, next(capture_ids))
+            yield from _rows_of_answer(client, request, pace, next(capture_ids))
             free_at[request["host"]] = time.monotonic() + pace.pause
-            return capture
 
-        rows = (row for batch in batches for row in batch.to_pylist())
-        return bounded_batches(map(paced, rows), arrow_schema)
+        rows = (row for batch in batches for request in batch.to_pylist() for row in paced(request))
+        return bounded_batches(rows, to_arrow_schema(_ANY_ROW))
 
     # Hash order mixes the hosts of a task, so that one host's pause is another's turn.
-    by_host = requests.repartition(n_tasks, "host").sortWithinPartitions(F.xxhash64("url"))
-    return by_host.mapInArrow(request_all, CAPTURES.schema)
+    by_host = requests.repartition(n_tasks, "host").sortWithinPartitions(F.xxhash64("wanted_url"))
+    return by_host.mapInArrow(request_all, _ANY_ROW).withColumn("host", urls.host("url"))
 
 
-def _capture(client: Client, request: dict, timeout: float, capture_id: int) -> dict:
-    url = request["url"]
+def _rows_of_answer(client: Client, request: dict, pace: Pace, capture_id: int) -> Iterator[dict]:
+    """The capture comes after its chunks. If the body breaks off, it is a failure that owns none."""
     capture = dict(
-        capture_id=capture_id, url=url, host=request["host"], fetched_at=datetime.now(UTC)
+        table=CAPTURES.name,
+        capture_id=capture_id,
+        url=request["wanted_url"],
+        fetched_at=datetime.now(UTC),
     )
     try:
-        answer = client.get(request, timeout)
+        answer = client.get(request, pace.timeout)
+        if answer.moved_to:
+            if (n_redirects := request["n_redirects"] + 1) > MAX_REDIRECTS:
+                raise ConnectionError("too many redirects")
+            yield dict(request, table=REDIRECTS.name, url=answer.moved_to, n_redirects=n_redirects)
+            return
+        first_chunk = None
+        if answer.body is not None and (answer.http_status == 200 or not request["is_file"]):
+            chunks = cut_chunks(answer.body, pace.chunk_bytes)
+            first_chunk = next(chunks)["content"]
+            for chunk in chunks:
+                yield dict(chunk, table=CAPTURE_CHUNKS.name, capture_id=capture_id)
     except Exception as failure:
-        return dict(capture, error=str(failure) if failure.args else type(failure).__name__)
-    if answer.final_url is None:
-        answer = answer._replace(final_url=url)
-    return dict(capture, **answer._asdict())
+        yield dict(capture, error=str(failure) if failure.args else type(failure).__name__)
+    else:
+        final_url = request["url"] if answer.final_url is None else answer.final_url
+        yield capture | answer._asdict() | dict(final_url=final_url, body=first_chunk)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.sources.paths import Location
-from gleanery.tables import CATALOG, Table
+from gleanery.tables import CATALOG, Table, struct_of
 
 
 class BadInputError(ValueError):
@@ -16,8 +16,10 @@ def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     Further columns are ignored, except in a catalog: rows appended to it would lack them.
     """
     found = dict(spark.read.parquet(path).dtypes)
+    absent = set(table.optional) - set(found)
+    types = {name: kind for name, kind in table.types.items() if name not in absent}
     problems = []
-    for name, kind in table.types.items():
+    for name, kind in types.items():
         # Times are UTC, whether or not the writer said so.
         actual = found.pop(name, "missing").replace("timestamp_ntz", "timestamp")
         if actual != kind.simpleString():
@@ -28,7 +30,7 @@ def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
         raise BadInputError(
             f"{path} does not fit the schema of {table.name}: {'; '.join(problems)}"
         )
-    return spark.read.schema(table.schema).parquet(path)
+    return spark.read.schema(struct_of(**types)).parquet(path)
 
 
 def empty(spark: SparkSession, table: Table) -> DataFrame:

@@ -1,7 +1,8 @@
 """The few file operations that jobs need besides Spark's readers, on Spark's own file systems."""
 
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,14 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def names(self, of_folders: bool = False) -> Iterator[str]:
+        """The names of the files, or the folders, in this folder. They arrive page by page."""
+        if self._files.isDirectory(self._path):
+            entries = self._files.listStatusIterator(self._path)
+            while entries.hasNext():
+                if (entry := entries.next()).isDirectory() == of_folders:
+                    yield entry.getPath().getName()
+
     @contextmanager
     def temporary_folder(self, prefix: str) -> Iterator[str]:
         """Make a uniquely named folder in this one, and remove it again after the block."""
@@ -39,14 +48,29 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> bool:
-        """Make the file appear whole. If it is already there, leave it and answer false."""
-        if self.exists():
-            return False
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+    def write_text(self, pieces: Iterable[str]) -> None:
+        """Write a new file, piece by piece."""
+        stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode())
+            for piece in pieces:
+                stream.write(piece.encode())
         finally:
             stream.close()
-        return not self.exists() and self._files.rename(draft, self._path)
+
+    def publish_text(self, text: str) -> bool:
+        """Make the file appear whole. If it is already there, leave it and answer false.
+
+        Of two writers only one succeeds: the file gets its name in a step that never overwrites.
+        """
+        draft = Location(self._spark, f"{self.qualified()}.{uuid.uuid4().hex}.draft")
+        draft.write_text([text])
+        try:
+            if not self.qualified().startswith("file:"):
+                return self._files.rename(draft._path, self._path)
+            # On a mounted disk a rename would replace the file, but a link does not.
+            os.link(*(place.qualified().removeprefix("file:") for place in (draft, self)))
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            self._files.delete(draft._path, False)

@@ -2,27 +2,38 @@
 
 A harvest writes several tables, and a stop between two of them must not leave catalog rows without
 their documents. So each batch goes to new subfolders, and becomes visible only when a small file
-that lists them appears under ``_commits``. Nothing is overwritten or removed::
+appears under ``_commits``. That file lists all subfolders in use, so a reader needs only the last
+one. Nothing is overwritten or removed::
 
     <root>/_commits/00000001.json
     <root>/catalog_rows/00000001-<attempt>/part-*.parquet
     <root>/stored_assets/00000001-<attempt>/part-*.parquet
 """
 
+import copy
 import json
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from itertools import groupby, takewhile
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.scale.joins import lookup
+from gleanery.scale import limits
+from gleanery.scale.joins import lookup, sift
 from gleanery.scale.scratch import write_scratch
 from gleanery.sources.inputs import BadInputError, empty, read_table
 from gleanery.sources.paths import Location
 from gleanery.tables import LONG, Table
 
+FILE_BYTES = 128 << 20
+COMPACT_AFTER_BATCHES = 32
+# A part's level is the number of merges behind it. An adopted part is only merged on request.
+_ADOPTED = -1
+
 
 class StoreChangedError(RuntimeError):
     """Another job committed since this one read the store, so its batch was not published."""
@@ -37,32 +48,31 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._commits: list[dict] = []
+        self._state: dict = {"batch": 0, "labels": {}, "tables": {}}
         self.refresh()
 
     def refresh(self) -> None:
-        """Take in the batches that other jobs have committed."""
-        while (marker := self._next_marker()).exists():
-            self._commits.append(json.loads(marker.read_text()))
+        """Take in the batches that other jobs have committed. The last is found by bisection."""
+        last, step = self._state["batch"], 1
+        while self._marker(last + step).exists():
+            last, step = last + step, 2 * step
+        while step := step // 2:
+            last += step * self._marker(last + step).exists()
+        if last > self._state["batch"]:
+            self._state = json.loads(self._marker(last).read_text())
 
     @property
     def next_batch(self) -> int:
-        return len(self._commits) + 1
+        return self._state["batch"] + 1
 
     def has(self, label: str) -> bool:
         """Whether a batch was committed under ``label``, so that a replay can skip it."""
-        return any(commit["label"] == label for commit in self._commits)
+        series, number = _split_label(label)
+        return any(first <= number <= last for first, last in self._state["labels"].get(series, []))
 
     def folders(self, table: Table) -> list[str]:
         """The Parquet folders that make up ``table``."""
-        folders: list[str] = []
-        for commit in self._commits:
-            if part := commit["parts"].get(table.name):
-                if commit["replaces"]:
-                    folders.clear()
-                is_adopted = ":" in part
-                folders.append(part if is_adopted else f"{self.root}/{part}")
-        return folders
+        return [self._path(part["folder"]) for part in self._parts(table)]
 
     def read(self, table: Table, *columns: str | Column) -> DataFrame:
         """The rows of ``table``. If it has a key, each key's rows come from its latest batch.
@@ -70,38 +80,62 @@ class Store:
         ``columns`` must include the key. They are computed on the scan, so that contents which
         are only measured stay out of the join that drops replaced rows.
         """
-        rows = self.read_versions(table)
-        if columns:
-            rows = rows.select(*columns, *(["_batch"] if table.key else []))
-        result_columns = [name for name in rows.columns if name != "_batch"]
-        if table.key and len(self.folders(table)) > 1:
-            spans = rows.groupBy(*table.key).agg(
-                F.min("_batch").alias("_first"), F.max("_batch").alias("_latest")
-            )
-            # Spark sees the size of a written table, and shuffles nothing if it is small.
-            replaced = write_scratch(spans.where("_first < _latest").drop("_first"))
-            rows = lookup(rows, replaced, table.key).where("_latest IS NULL OR _batch = _latest")
-        return rows.selectExpr(*result_columns)
+        return self._current_rows(table, self._parts(table), *columns)
+
+    def read_if_any(self, table: Table) -> DataFrame | None:
+        """The rows of a table that most stores never write to, or nothing."""
+        return self.read(table) if self._parts(table) else None
 
     def read_versions(self, table: Table) -> DataFrame:
         """A plain scan of ``table``. A keyed one includes replaced rows and ``_batch``."""
-        stored = Table(table.name, dict(table.types, _batch=LONG)) if table.key else table
-        folders = self.folders(table)
+        return self._scan(table, self._parts(table))
+
+    def read_parts(self, table: Table, *folders: str) -> DataFrame:
+        """The rows in some subfolders that were written for ``table``, published or not."""
         if not folders:
-            return empty(self.spark, stored)
-        return self.spark.read.schema(stored.schema).parquet(*folders)
+            return empty(self.spark, table)
+        return self.spark.read.schema(table.schema).parquet(*map(self._path, folders))
 
     def commit(self, tables: dict[Table, DataFrame], label: str | None = None) -> None:
-        """Add rows to several tables, all or none. In a keyed one they replace their key's rows."""
-        self.publish(self.write_all(tables), label)
+        """Add rows to several tables, all or none. In a keyed one they replace their key's rows.
+
+        Under a ``label`` that the store already has, nothing is added.
+        """
+        if not (label and self.has(label)):
+            self.publish(self.write_all(tables), label)
+
+    def amend(self, table: Table, withdrawn: DataFrame, tables: dict[Table, DataFrame]) -> None:
+        """Commit ``tables``, and hide the earlier rows of ``table`` that ``withdrawn`` names.
+
+        It has one column of the table. The rows are filtered out on reading until a compaction.
+        """
+        (column,) = withdrawn.columns
+        note = {"column": column, "folder": self.write(_column_of(table, column), withdrawn)}
+        earlier = [dict(part, hidden=[*part["hidden"], note]) for part in self._parts(table)]
+        self.publish(self.write_all(tables), earlier={table.name: earlier})
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole of ``table``. Its earlier folders stay on disk, unlisted."""
-        self.publish(self.write_all({table: rows}), replaces=True)
+        self.publish(self.write_all({table: rows}), earlier={table.name: []})
+
+    def compact(self, *tables: Table) -> None:
+        """Rewrite each table as a few large files of its current rows, unless it is compact."""
+        for table in tables:
+            parts = self._parts(table)
+            if len(parts) > 1 or any(part["level"] < 1 or part["hidden"] for part in parts):
+                self._merge_last(table, len(parts))
 
-    def compact(self, table: Table) -> None:
-        """Rewrite ``table`` as one folder, without the rows that upserts have replaced."""
-        self.replace(table, self.read(table))
+    def compact_if_due(self, *tables: Table) -> None:
+        """Merge a table's latest folders whenever many of one level have piled up.
+
+        After n batches it has about log n folders, and each row has been rewritten as often.
+        """
+        for table in tables:
+            while levels := [part["level"] for part in reversed(self._parts(table))]:
+                n_alike = len(list(takewhile(levels[0].__eq__, levels)))
+                if n_alike <= COMPACT_AFTER_BATCHES:
+                    break
+                self._merge_last(table, n_alike)
 
     def adopt(self, paths: dict[Table, str]) -> None:
         """Start tables from existing Parquet files, which stay where they are and are only read."""
@@ -112,16 +146,17 @@ class Store:
                 )
             read_table(self.spark, path, table)
         if paths:
-            self.publish({t.name: Location(self.spark, p).qualified() for t, p in paths.items()})
+            folders = {t.name: Location(self.spark, path).qualified() for t, path in paths.items()}
+            self.publish(folders, level=_ADOPTED)
 
     def write(self, table: Table, rows: DataFrame) -> str:
         """Write rows to a new subfolder, which no reader sees before it is published."""
-        part = f"{table.name}/{self.next_batch:08d}-{uuid.uuid4().hex[:12]}"
+        folder = self._new_folder(table)
         rows = rows.to(table.schema)
         if table.key:
             rows = rows.withColumn("_batch", F.lit(self.next_batch).cast(LONG))
-        rows.write.parquet(f"{self.root}/{part}")
-        return part
+        rows.write.parquet(self._path(folder))
+        return folder
 
     def write_all(self, tables: dict[Table, DataFrame]) -> dict[str, str]:
         """Write several tables side by side, and give their subfolders by table name."""
@@ -134,18 +169,96 @@ class Store:
             }
         return {name: write.result() for name, write in writes.items()}
 
-    def read_unpublished(self, table: Table, parts: dict[str, str]) -> DataFrame:
-        """The rows of ``table`` that ``write_all`` has just written."""
-        return self.spark.read.schema(table.schema).parquet(f"{self.root}/{parts[table.name]}")
+    def write_split(self, rows: DataFrame, *tables: Table) -> dict[str, str]:
+        """Like ``write_all``, for rows that may be computed only once and name their ``table``."""
+        folder = self._new_folder(tables[0])
+        rows.write.partitionBy("table").parquet(self._path(folder))
+        written = set(Location(self.spark, self._path(folder)).names(of_folders=True))
+        return {t.name: f"{folder}/table={t.name}" for t in tables if f"table={t.name}" in written}
 
     def publish(
-        self, parts: dict[str, str], label: str | None = None, replaces: bool = False
+        self,
+        folders: dict[str, str],
+        label: str | None = None,
+        *,
+        level: int = 0,
+        earlier: dict[str, list[dict]] | None = None,
     ) -> None:
-        """Make written subfolders visible together, as the next batch."""
-        commit = {"label": label, "parts": parts, "replaces": replaces}
-        if not self._next_marker().publish_text(json.dumps(commit)):
+        """Make written subfolders visible together, as the next batch.
+
+        For a table in ``earlier``, they follow those parts instead of its present ones.
+        """
+        state = copy.deepcopy(self._state) | {"batch": self.next_batch}
+        state["tables"] |= earlier or {}
+        for name, folder in folders.items():
+            part = {"folder": folder, "level": level, "hidden": []}
+            state["tables"][name] = [*state["tables"].get(name, []), part]
+        if label:
+            series, number = _split_label(label)
+            spans = state["labels"].setdefault(series, [])
+            first = spans.pop()[0] if spans and spans[-1][1] == number - 1 else number
+            spans.append([first, number])
+        if not self._marker(self.next_batch).publish_text(json.dumps(state)):
             raise StoreChangedError(f"Batch {self.next_batch} of {self.root} is already taken.")
-        self._commits.append(commit)
+        self._state = state
+
+    def _merge_last(self, table: Table, n_parts: int) -> None:
+        staying, merged = self._parts(table)[:-n_parts], self._parts(table)[-n_parts:]
+        scanned = self.read_parts(table, *(part["folder"] for part in merged))
+        n_files = limits.scanned_bytes(scanned) // FILE_BYTES + 1
+        rows = self._current_rows(table, merged)
+        if table.order:
+            rows = rows.repartitionByRange(n_files, *table.order).sortWithinPartitions(*table.order)
+        else:
+            rows = rows.coalesce(n_files)
+        level = max(0, *(part["level"] for part in merged)) + 1
+        self.publish(self.write_all({table: rows}), level=level, earlier={table.name: staying})
+
+    def _current_rows(self, table: Table, parts: list[dict], *columns: str | Column) -> DataFrame:
+        rows = self._scan(table, parts)
+        if columns:
+            rows = rows.select(*columns, *(["_batch"] if table.key else []))
+        result_columns = [name for name in rows.columns if name != "_batch"]
+        if table.key and len(parts) > 1:
+            spans = rows.groupBy(*table.key).agg(
+                F.min("_batch").alias("_first"), F.max("_batch").alias("_latest")
+            )
+            # Spark sees the size of a written table, and shuffles nothing if it is small.
+            replaced = write_scratch(spans.where("_first < _latest").drop("_first"))
+            rows = lookup(rows, replaced, table.key).where("_latest IS NULL OR _batch = _latest")
+        return rows.selectExpr(*result_columns)
+
+    def _scan(self, table: Table, parts: list[dict]) -> DataFrame:
+        stored = Table(table.name, dict(table.types, _batch=LONG)) if table.key else table
+        scans = []
+        for notes, alike in groupby(parts, key=lambda part: part["hidden"]):
+            rows = self.read_parts(stored, *(part["folder"] for part in alike))
+            for column, own in groupby(notes, key=lambda note: note["column"]):
+                withdrawn = self.read_parts(_column_of(table, column), *(n["folder"] for n in own))
+                doubtful, clear = sift(rows, column, withdrawn)
+                rows = clear.unionByName(doubtful.join(withdrawn, column, "left_anti"))
+            scans.append(rows)
+        return reduce(DataFrame.unionByName, scans or [empty(self.spark, stored)])
+
+    def _parts(self, table: Table) -> list[dict]:
+        return self._state["tables"].get(table.name, [])
+
+    def _new_folder(self, table: Table) -> str:
+        return f"{table.name}/{self.next_batch:08d}-{uuid.uuid4().hex[:12]}"
+
+    def _path(self, folder: str) -> str:
+        is_adopted = ":" in folder
+        return folder if is_adopted else f"{self.root}/{folder}"
+
+    def _marker(self, batch: int) -> Location:
+        return Location(self.spark, f"{self.root}/_commits/{batch:08d}.json")
+
+
+def _column_of(table: Table, column: str) -> Table:
+    return Table(f"{table.name}_withdrawn", {column: table.types[column]})
+
 
-    def _next_marker(self) -> Location:
-        return Location(self.spark, f"{self.root}/_commits/{self.next_batch:08d}.json")
+def _split_label(label: str) -> tuple[str, int]:
+    """Labels mostly count upwards, so a series of any length is kept as one span of numbers."""
+    series, number = re.fullmatch(r"(.*?)(0|[1-9][0-9]*)?", label, re.DOTALL).groups()
+    return series, int(number or -1)

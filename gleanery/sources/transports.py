@@ -1,11 +1,14 @@
 """How a request is answered: over HTTP, or from the captures of an earlier crawl."""
 
+import copy
 import re
+import time
 import urllib.request
+from collections.abc import Iterable, Iterator
 from http.client import IncompleteRead
 from typing import Any, BinaryIO, NamedTuple
 from urllib.error import HTTPError
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote, urljoin, urlsplit
 
 from pyspark.sql import DataFrame
 
@@ -14,34 +17,42 @@ from gleanery.scale.joins import narrow
 from gleanery.scale.ordering import first_per_key
 from gleanery.tables import CAPTURE_ORDER
 
-# Statuses that ask to come back later. They count as failures, so the URL stays pending.
-RETRY_STATUSES = (429, 502, 503, 504)
+# Statuses of a server that is in trouble or asks to come back later.
+RETRY_STATUSES = (429, 500, 502, 503, 504)
 PAGE_TYPES = ("text/html", "application/xhtml+xml")
-# A Spark row cannot hold 2 GB. A larger file is recorded as a failure, never stored in part.
-MAX_CONTENT_BYTES = 2**31 - 2**24
+NOT_RECORDED = "not recorded"
 _URL_SYNTAX = "%/:=&?~+!$,;'@()*[]"
 
 
 class Answer(NamedTuple):
-    """A server's answer, of any status. A page has ``html`` and a file has ``body``."""
+    """A server's answer, of any status.
+
+    A page has ``html``. A file has a ``body``, whole or as pieces that arrive while they are read.
+    A redirect to another host has only ``moved_to``.
+    """
 
     final_url: str | None = None
     http_status: int | None = None
     content_length: int | None = None
     html: str | None = None
-    body: bytes | None = None
+    body: bytes | Iterable[bytes] | None = None
+    moved_to: str | None = None
 
 
 class Transport:
     """Answers requests. Subclasses give ``client``, and may add columns in ``prepare``."""
 
-    def prepare(self, requests: DataFrame, attempt: int) -> DataFrame:
-        """The requests, with whatever columns the client needs for this attempt at them."""
+    def prepare(self, requests: DataFrame, kind: str, attempt: int) -> DataFrame:
+        """The requests for one ``kind`` of URL, with the columns that the client needs this time."""
         return requests
 
     def client(self) -> "Client":
         raise NotImplementedError
 
+    def wait(self, seconds: float) -> None:
+        """Let time pass before another attempt."""
+        time.sleep(seconds)
+
 
 class Client:
     """The part of a transport that is sent to the executors."""
@@ -50,9 +61,20 @@ class Client:
         """Answer one request row, or raise if it fails."""
         raise NotImplementedError
 
+    def is_up(self, url: str, timeout: float) -> bool:
+        """Whether the host of ``url`` works, judging by its home page. Even a 404 will do."""
+        try:
+            answer = self.get(dict(url=urljoin(url, "/"), is_file=False), timeout)
+        except ValueError:
+            # A malformed link has no host to wait for.
+            return True
+        except Exception:
+            return False
+        return answer.http_status not in RETRY_STATUSES
+
 
 class Http(Transport, Client):
-    """Real requests. Redirects are followed and certificates are checked."""
+    """Real requests. Redirects within a host are followed, and certificates are checked."""
 
     def __init__(self, *handlers: urllib.request.BaseHandler, user_agent: str | None = None):
         self._handlers = handlers
@@ -60,46 +82,57 @@ class Http(Transport, Client):
         self._opener: urllib.request.OpenerDirector | None = None
 
     def client(self) -> Client:
-        return self
+        """A fresh copy, since one that has made a request can no longer be sent to a task."""
+        return Http(*copy.deepcopy(self._handlers), user_agent=self._headers["User-Agent"])
 
     def get(self, request: dict[str, Any], timeout: float) -> Answer:
         url = request["url"]
         parts = urlsplit(url)
         # Links come from other people's pages, and must not reach this machine's files.
-        if parts.scheme not in ("http", "https"):
-            raise ValueError(f"unsupported scheme: {parts.scheme}")
+        if parts.scheme not in ("http", "https") or not parts.hostname:
+            raise ValueError(f"no host, or an unsupported scheme: {parts.scheme}")
         path = quote(parts.path, _URL_SYNTAX)
         query = quote(parts.query, _URL_SYNTAX)
         sent = parts._replace(path=path, query=query).geturl()
-        self._opener = self._opener or urllib.request.build_opener(*self._handlers)
+        self._opener = self._opener or urllib.request.build_opener(_WithinHost, *self._handlers)
         message = urllib.request.Request(sent, headers=self._headers)
         try:
             response = self._opener.open(message, timeout=timeout)
+        except _Moved as redirect:
+            return Answer(moved_to=str(redirect))
         except HTTPError as refusal:
             response = refusal
-        with response:
-            if response.status in RETRY_STATUSES:
-                raise ConnectionError(f"server unavailable ({response.status})")
-            content = _content(response)
         declared = re.fullmatch("[0-9]{1,18}", response.headers.get("Content-Length", "").strip())
         final_url = url if response.url == sent else response.url
         answer = Answer(final_url, response.status, int(declared[0]) if declared else None)
         if request["is_file"] or response.headers.get_content_type() not in PAGE_TYPES:
-            return answer._replace(body=content)
+            return answer._replace(body=_pieces(response))
+        content = b"".join(_pieces(response))
         return answer._replace(html=_page_text(content, response.headers.get_content_charset()))
 
 
-def _content(response: BinaryIO) -> bytes:
+class _Moved(Exception):
+    """The URL on another host that a redirect leads to."""
+
+
+class _WithinHost(urllib.request.HTTPRedirectHandler):
+    """Another host has its own pace and its own task, so a redirect to it is handed back."""
+
+    def redirect_request(self, request, response, status, message, headers, target):
+        if urlsplit(target).hostname != urlsplit(request.full_url).hostname:
+            response.close()
+            raise _Moved(target)
+        return super().redirect_request(request, response, status, message, headers, target)
+
+
+def _pieces(response: BinaryIO) -> Iterator[bytes]:
     """All that arrives, even if that is less than was declared."""
-    content = bytearray()
-    try:
-        while piece := response.read(1 << 20):
-            content += piece
-            if len(content) > MAX_CONTENT_BYTES:
-                raise ValueError(f"larger than {MAX_CONTENT_BYTES} bytes")
-    except IncompleteRead as cut_off:
-        content += cut_off.partial
-    return bytes(content)
+    with response:
+        try:
+            while piece := response.read(1 << 20):
+                yield piece
+        except IncompleteRead as cut_off:
+            yield cut_off.partial
 
 
 def _page_text(content: bytes, charset: str | None) -> str:
@@ -114,29 +147,38 @@ def _page_text(content: bytes, charset: str | None) -> str:
 class Replay(Transport):
     """Plays back a recorded crawl, to try out profiles and retry settings without a network.
 
-    The first attempt at a URL gets its earliest capture, failed or not. A retry finds the outage
-    over, and gets the first capture that loaded if there is one.
+    The first attempt at a URL gets its earliest capture, failed or not. A retry gets the first
+    capture that loaded if there is one, and with ``settled`` so does the first attempt. Hosts are
+    always up, and waiting takes no time.
     """
 
-    def __init__(self, captures: DataFrame):
-        self._captures = captures
+    def __init__(self, captures: DataFrame, settled: bool = False):
+        self._captures, self._settled = captures, settled
 
-    def prepare(self, requests: DataFrame, attempt: int) -> DataFrame:
+    def prepare(self, requests: DataFrame, kind: str, attempt: int) -> DataFrame:
         recorded = narrow(self._captures.drop("host"), "url", requests)
-        loaded_first = ["error IS NOT NULL"] if attempt > 1 else []
+        loaded_first = ["error IS NOT NULL"] if self._settled or attempt > 1 else []
         played = first_per_key(recorded, "url", [*loaded_first, *CAPTURE_ORDER])
         return requests.join(played.hint("merge"), "url", "left").selectExpr(
             *requests.columns,
-            *Answer._fields,
-            "if(capture_id IS NULL, 'not recorded', error) AS error",
+            *_Recorded.FIELDS,
+            f"if(capture_id IS NULL, '{NOT_RECORDED}', error) AS error",
         )
 
     def client(self) -> Client:
         return _Recorded()
 
+    def wait(self, seconds: float) -> None:
+        pass
+
 
 class _Recorded(Client):
+    FIELDS = ("final_url", "http_status", "content_length", "html", "body")
+
     def get(self, request: dict[str, Any], timeout: float) -> Answer:
         if request["error"] is not None:
             raise ConnectionError(request["error"])
-        return Answer(*[request[name] for name in Answer._fields])
+        return Answer(**{name: request[name] for name in self.FIELDS})
+
+    def is_up(self, url: str, timeout: float) -> bool:
+        return True

@@ -1,9 +1,5 @@
 """Follow a running crawl: the state of every URL, and each host's load and failures by the hour."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,10 +35,10 @@ def track_url_states(
     captures: DataFrame, store: Store, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each URL's attempts and kept capture in ``URL_STATES`` as captures arrive."""
-    attempts = _once(
-        captures.selectExpr("url", *CAPTURE_ORDER, "http_status", "error IS NOT NULL AS failed")
+    attempts = captures.selectExpr(
+        "url", *CAPTURE_ORDER, "http_status", "error IS NOT NULL AS failed"
     )
-    states = attempts.groupBy("url").agg(
+    states = attempts.dropDuplicates(["capture_id"]).groupBy("url").agg(
         F.count("*").alias("n_attempts"),
         F.count_if("failed").alias("n_failed"),
         F.min(F.when(~F.col("failed"), F.struct(*CAPTURE_ORDER, "http_status"))).alias("kept"),
@@ -66,23 +62,10 @@ def track_fetch_health(
         F.expr("error IS NULL AND NOT http_status <=> 200 AS not_ok"),
         byte_length("body").alias("n_bytes"),
     )
-    hours = _once(requests).groupBy("host", "hour_start").agg(
+    hours = requests.dropDuplicates(["capture_id"]).groupBy("host", "hour_start").agg(
         F.count("*").alias("n_requests"),
         F.count_if("failed").alias("n_failed"),
         F.count_if("not_ok").alias("n_not_ok"),
         F.sum("n_bytes").alias("body_bytes"),
     )
     return start_upserts(hours, FETCH_HEALTH, store, checkpoint, every)
-
-
-def _once(captures: DataFrame) -> DataFrame:
-    """Each capture once over the whole stream.
-
-    Streaming deduplication has no partial step, so copies are first thinned out where they lie.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["capture_id"], return_index=True)[1])
-
-    return captures.mapInArrow(thin, captures.schema).dropDuplicates(["capture_id"])

@@ -18,7 +18,6 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-COMPACT_AFTER_BATCHES = 100
 
 
 def read_arrivals(
@@ -73,17 +72,11 @@ def start_upserts(
 
     def upsert(batch: DataFrame, label: str) -> None:
         store.commit({table: batch}, label)
-        compact_if_due(store, table)
+        store.compact_if_due(table)
 
     return start_stream(updates, store, checkpoint, upsert, every)
 
 
-def compact_if_due(store: Store, table: Table) -> None:
-    """Keep a table that a stream upserts from filling up with replaced rows."""
-    if len(store.folders(table)) > COMPACT_AFTER_BATCHES:
-        store.compact(table)
-
-
 @contextmanager
 def _settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Fill in settings that the session leaves open. A stream copies them when it starts."""

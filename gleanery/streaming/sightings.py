@@ -11,10 +11,10 @@ from gleanery.scale.joins import lookup, narrow
 from gleanery.scale.ordering import first_per_key
 from gleanery.scale.scratch import materialize, subset
 from gleanery.sources.store import Store
-from gleanery.streaming.runner import compact_if_due, start_stream
+from gleanery.streaming.runner import start_stream
 from gleanery.tables import CAPTURE_ORDER, FLAG, INT, LONG, SIGHTING_ORDER, TEXT, TIME, Table
 
-NEW_TITLES = Table("new_titles", dict(title=TEXT, sighting_id=LONG, item_url=TEXT))
+NEW_TITLES = Table("new_titles", dict(title=TEXT, sighting_id=LONG, item_url=TEXT), order=("title",))
 DOWNLOAD_PROGRESS = Table(
     "download_progress",
     dict(
@@ -27,9 +27,9 @@ DOWNLOAD_PROGRESS = Table(
     ),
     key=("sighting_id",),
 )
-SIGHTED_LINKS = Table("sighted_links", dict(sighting_id=LONG, ordinal=INT, url=TEXT))
+SIGHTED_LINKS = Table("sighted_links", dict(sighting_id=LONG, ordinal=INT, url=TEXT), order=("url",))
 URL_ANSWERS = Table(
-    "url_answers", dict(url=TEXT, fetched_at=TIME, capture_id=LONG, http_status=INT)
+    "url_answers", dict(url=TEXT, fetched_at=TIME, capture_id=LONG, http_status=INT), order=("url",)
 )
 _SIGHTED = ("sighting_id", "primary_links", "fallback_links")
 
@@ -46,6 +46,7 @@ def announce_new_titles(
         firsts = first_per_key(batch, "title", SIGHTING_ORDER)
         known = catalog.select("title").union(store.read(NEW_TITLES).select("title"))
         store.commit({NEW_TITLES: drop_known(firsts, known, ["title"])}, label)
+        store.compact_if_due(NEW_TITLES)
 
     titled = staged.where("title IS NOT NULL").select("title", "item_url", *SIGHTING_ORDER)
     return start_stream(titled, store, checkpoint, announce, every)
@@ -65,7 +66,7 @@ def track_download_progress(
 
     def update(batch: DataFrame, label: str) -> None:
         store.commit(_progress_tables(materialize(batch), store), label)
-        compact_if_due(store, DOWNLOAD_PROGRESS)
+        store.compact_if_due(DOWNLOAD_PROGRESS, SIGHTED_LINKS, URL_ANSWERS)
 
     return start_stream(arrivals, store, checkpoint, update, every)
 

@@ -20,11 +20,17 @@ def struct_of(**columns: T.DataType) -> T.StructType:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name and column types. A table with a ``key`` is upserted, others only grow."""
+    """A table's name and column types. A table with a ``key`` is upserted, others only grow.
+
+    Compaction sorts by ``order``, which tables of whole pages or files leave out so that these are
+    not shuffled. An input may lack the ``optional`` columns.
+    """
 
     name: str
     types: dict[str, T.DataType]
     key: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
 
     @property
     def schema(self) -> T.StructType:
@@ -60,6 +66,10 @@ CAPTURES = Table(
         error=TEXT,
     ),
 )
+CAPTURE_CHUNKS = Table(
+    "capture_chunks", dict(capture_id=LONG, chunk_no=LONG, content=BYTES, n_bytes=LONG, sha256=TEXT)
+)
+REDIRECTS = Table("redirects", dict(url=TEXT, wanted_url=TEXT, n_redirects=INT))
 LISTING_PAGES = Table("listing_pages", dict(source_id=LONG, listing_offset=LONG, **CAPTURES.types))
 PAGE_STORE = Table("page_store", CAPTURES.types, key=("url",))
 PAGES = Table("pages", dict(page_id=LONG, url=TEXT, html=TEXT))
@@ -104,10 +114,15 @@ CATALOG = Table(
         metadata_path=TEXT,
         attachments=T.ArrayType(ATTACHMENT),
     ),
+    order=("item_index",),
 )
-DOCUMENTS = Table("stored_assets", dict(path=TEXT, item_url=TEXT, stored_at=TIME, content=BYTES))
-SIZED_DOCUMENTS = Table(DOCUMENTS.name, dict(DOCUMENTS.types, n_bytes=LONG))
-RECORD_TEXTS = Table("record_texts", dict(path=TEXT, item_url=TEXT, content=TEXT))
+DOCUMENTS = Table(
+    "stored_assets",
+    dict(path=TEXT, item_url=TEXT, stored_at=TIME, content=BYTES, n_bytes=LONG, sha256=TEXT),
+    optional=("n_bytes", "sha256"),
+)
+DOCUMENT_CHUNKS = Table("document_chunks", dict(path=TEXT, chunk_no=LONG, content=BYTES))
+RECORD_TEXTS = Table("record_texts", dict(path=TEXT, item_url=TEXT, content=TEXT), order=("path",))
 DISPLACED_RECORDS = Table("displaced_records", dict(path=TEXT, item_url=TEXT))
 FAILED_DOWNLOADS = Table(
     "failed_downloads", dict(item_url=TEXT, ordinal=INT, path=TEXT, url=TEXT, http_status=INT)
@@ -115,6 +130,7 @@ FAILED_DOWNLOADS = Table(
 REJECTS = Table(
     "rejects",
     dict(source_id=LONG, listing_offset=LONG, link_pos=INT, stage=TEXT, url=TEXT, reason=TEXT),
+    order=CRAWL_ORDER,
 )
 PLANNED_PAGES = Table(
     "planned_pages", dict(run=TEXT, save=INT, source_id=LONG, listing_offset=LONG, listing_url=TEXT)
@@ -125,7 +141,12 @@ PLANNED_PAGES = Table(
 METADATA_ROWS = Table(
     "metadata_rows", dict(item_url=TEXT, row_no=INT, host=TEXT, label=TEXT, value=TEXT, lang=TEXT)
 )
-METADATA_STORE = Table("metadata_store", dict(METADATA_ROWS.types, origin=TEXT), key=("item_url",))
+METADATA_STORE = Table(
+    "metadata_store",
+    dict(METADATA_ROWS.types, origin=TEXT),
+    key=("item_url",),
+    order=("item_url", "row_no"),
+)
 METADATA_FILES = Table("metadata_files", dict(path=TEXT, modified_at=TIME, content=TEXT))
 RECORD_CELLS = Table("record_cells", dict(path=TEXT, row_no=INT, cells=TEXTS))
 RECORD_LINES = Table(
@@ -133,9 +154,24 @@ RECORD_LINES = Table(
 )
 MALFORMED_FILES = Table("malformed_files", dict(path=TEXT, reason=TEXT))
 
+HARVEST_TABLES = (
+    CATALOG,
+    METADATA_STORE,
+    RECORD_TEXTS,
+    DISPLACED_RECORDS,
+    DOCUMENTS,
+    DOCUMENT_CHUNKS,
+    FAILED_DOWNLOADS,
+    REJECTS,
+)
+
 # Catalogs kept as worksheets.
 
 SHEET_ROWS = Table("sheet_rows", dict(source_id=LONG, row_no=INT, cells=TEXTS))
 SHEET_CATALOG = Table("sheet_catalog", dict(CATALOG.types, row_no=INT))
 SHEET_QUARANTINE = Table("sheet_quarantine", dict(SHEET_ROWS.types, reason=TEXT))
 SHEET_ORIGINS = Table("sheet_origins", dict(item_index=LONG, sheet_row_no=INT))
+SHEET_OVERFLOW = Table(
+    "sheet_overflow",
+    dict(item_index=LONG, position=INT, **{field.name: field.dataType for field in ATTACHMENT}),
+)
