@@ -1,10 +1,11 @@
 """Worksheets and record files, read row by row. Each query's function has the query's name."""
 
 import csv
+import hashlib
 import io
 import re
 
-from tests.plain.harvest import accept
+from tests.plain.harvest import accept, harvest_documents, harvest_incremental
 from tests.plain.text import entries, is_blank
 
 SINGLES = (
@@ -86,3 +87,29 @@ def sheet_cells(row):
         MARKERS.get(name, "") if row.get(name) is None else str(row[name]) for name in SINGLES
     ]
     return singles + [slot[field] or "" for field in SLOT_STARTS for slot in slots]
+
+
+def _delivery(catalog, documents, records):
+    found = {("row", str(row["item_index"])): "\n".join(sheet_cells(row)).encode() for row in catalog}
+    for kind, pattern, files in (
+        ("document", r"doc/([\w-]+)", [(d["path"], d["content"]) for d in documents]),
+        ("record", r"metadato/([\w-]*\.csv)", [(path, text.encode()) for path, text in records]),
+    ):
+        for path, content in files:
+            if (name := re.fullmatch(pattern, path)) and len(name[1].encode()) <= 255:
+                found.setdefault((kind, path), content)
+    return found
+
+
+def refresh_delivery(data):
+    added = harvest_incremental(data)
+    records = [(file["path"], file["content"]) for file in data.metadata_files]
+    before = _delivery(data.catalog_rows, data.stored_assets, records)
+    for item in added:
+        if item["rows"] is not None:
+            csv.writer(text := io.StringIO(), delimiter="|").writerows(r["cells"] for r in item["rows"])
+            records.append((item["metadata_path"], text.getvalue()))
+    after = _delivery(data.catalog_rows + added, harvest_documents(data), records)
+    for (kind, name), content in after.items():
+        digest = hashlib.sha256(content).hexdigest()
+        yield dict(kind=kind, name=name, sha256=digest, is_new=(kind, name) not in before)

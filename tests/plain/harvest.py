@@ -194,6 +194,16 @@ def harvest_metadata_files(data):
     return [dict(item, **row) for item in owners.values() for row in item["rows"]]
 
 
+def harvest_record_rows(data):
+    added = {item["item_url"]: item["rows"] for item in harvest_incremental(data) if item["rows"]}
+    yield from (dict(r, is_new=False) for r in data.metadata_rows if r["item_url"] not in added)
+    for url, rows in added.items():
+        host = re.split("[/?#]", url.partition("//")[2])[0]
+        for row in rows:
+            lang = "".join(row["cells"][2:3]) or None
+            yield dict(row, item_url=url, host=host, lang=lang, is_new=True)
+
+
 def harvest_rejects(data):
     for page in frontier(data):
         capture = data.kept.get(page["listing_url"])

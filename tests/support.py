@@ -36,6 +36,16 @@ def tuples(result, *columns):
     return sorted((tuple(row.values()) for row in rows_of(picked)), key=repr)
 
 
+def columns_of(result):
+    return ", ".join(f"{name} {kind}" for name, kind in result.dtypes)
+
+
+def pinned_columns(path):
+    """Each query's columns and types, from a file with a paragraph for each."""
+    paragraphs = path.read_text().split("\n\n")
+    return dict(" ".join(paragraph.split()).split(": ", 1) for paragraph in paragraphs)
+
+
 def run_sql(sql, folder):
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):

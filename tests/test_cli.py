@@ -46,9 +46,14 @@ def test_a_harvest_survives_export_and_import(spark, run, tmp_path):
     assert run(f"harvest {inputs} --store @first") == "2 publications added\n"
     assert "Ríos del sur" in run("search --store @first --words RIOS")
     assert "filled_share" in run("query --name field_completeness --data @first")
+    assert "dc.date.issued" in run("query --name metadata_label_profile --data @first")
+    for report in ("author_index", "frequent_subjects", "predict_subject_area"):
+        assert run(f"query --name {report} --data @first")
     run(f"refresh-records {inputs} --store @first")
     assert "dc.date.issued" in run("query --name metadata_label_profile --data @first")
 
+    run("export --store @first --to @out --parts sheet")
+    run("compact --store @first")
     run("export --store @first --to @out")
     assert (tmp_path / "out/metadato/10123.csv").read_bytes().startswith(b"dc.date.issued|")
     run("merge-sheet --csv @out/sheet --source-id 1 --store @second")

@@ -1,7 +1,11 @@
 """Fetching, with stand-ins for the web that open no port."""
 
+import hashlib
 import io
+import time
 import urllib.request
+from collections import Counter
+from dataclasses import replace
 from email import message_from_string
 from itertools import pairwise
 from pathlib import Path
@@ -9,29 +13,64 @@ from urllib.response import addinfourl
 
 import pytest
 
-from gleanery.plans.live import harvest_live
-from gleanery.plans.restart import Retry
+from gleanery.operators.captures import Crawl
+from gleanery.plans.delivery import deliver
+from gleanery.plans.downloads import download_files, downloaded_files, repair_documents
+from gleanery.plans.live import HostsDownError, Patience, harvest_live
+from gleanery.plans.restart import Retry, harvest_in_saves
+from gleanery.reports.documents import fingerprinted
 from gleanery.sources.fetch import UNPACED, Pace, fetch_urls
 from gleanery.sources.store import Store
 from gleanery.sources.transports import Answer, Client, Http, Transport
-from gleanery.tables import CAPTURES, CATALOG, LISTING_SOURCES
+from gleanery.tables import (
+    CAPTURES,
+    CATALOG,
+    DOCUMENT_CHUNKS,
+    DOCUMENTS,
+    FAILED_DOWNLOADS,
+    LISTING_SOURCES,
+    METADATA_STORE,
+    RECORD_TEXTS,
+    REJECTS,
+)
 from tests import site
 from tests.plain.data import grouped
 from tests.support import frame, rows_of, tuples
 
+TWICE = Retry(attempts=2, wait=0)
 
-def web(pages, log, flaky=()):
-    """A transport that notes each request in ``log``. ``flaky`` URLs fail their first request."""
+
+def web(pages, log, flaky=(), busy=(), outages=()):
+    """A transport that notes each request in ``log``. Home pages answer 404, unknown URLs never.
+
+    ``flaky`` URLs fail their first request, and ``busy`` ones answer it with 500. ``outages`` says
+    for how many waits the host is down in each kind of round.
+    """
 
     class Web(Transport, Client):
+        def __init__(self):
+            self.kind, self.waits_left = None, Counter(outages)
+
+        def prepare(self, requests, kind, attempt):
+            self.kind = kind
+            return requests
+
+        def wait(self, seconds):
+            self.waits_left[self.kind] -= 1
+
         def client(self):
             return self
 
         def get(self, request, timeout):
-            url = request["url"]
+            url, is_down = request["url"], self.waits_left[self.kind] > 0
             with open(log, "a") as lines:
                 lines.write(f"{url}\n")
-            if url not in pages or (url in flaky and Path(log).read_text().split().count(url) == 1):
+            is_first = Path(log).read_text().split().count(url) == 1
+            if is_down and self.kind in ("record", "file") or url in busy and is_first:
+                return Answer(http_status=500, html="")
+            if url.endswith("/") and not is_down:
+                return Answer(http_status=404)
+            if is_down or url not in pages or url in flaky and is_first:
                 raise TimeoutError(f"no answer in {timeout:g} s")
             return Answer(
                 http_status=200, **{"html" if isinstance(pages[url], str) else "body": pages[url]}
@@ -40,15 +79,74 @@ def web(pages, log, flaky=()):
     return Web()
 
 
+def canned_http(log=None):
+    """Real HTTP handling, with answers put in beneath urllib's treatment of redirects and errors."""
+    answers = {
+        "/moved": (302, "Location: /latin", b""),
+        "/away": (302, "Location: http://gate/file", b""),
+        "/latin": (200, "Content-Type: text/html; charset=latin-1", b"a\xf1o"),
+        "/a%C3%B1o%201": (200, "Content-Type: text/html", b"<meta charset=latin-1>\xf1"),
+        "/file": (200, "Content-Type: application/pdf\nContent-Length: 9", b"%PDF-"),
+        "/empty": (200, "", b""),
+        "/reset": (200, "", b"partly there"),
+        "/gone": (404, "Content-Type: text/html", b"no"),
+        "/busy": (503, "", b""),
+    }
+
+    class BreaksOff(io.BytesIO):
+        def read(self, size=-1):
+            if piece := super().read(size):
+                return piece
+            raise ConnectionResetError("reset")
+
+    class Canned(urllib.request.HTTPHandler):
+        def http_open(self, request):
+            if log:
+                with open(log, "a") as lines:
+                    lines.write(f"{request.host} {time.monotonic()}\n")
+            status, headers, content = answers[request.selector]
+            body = (BreaksOff if request.selector == "/reset" else io.BytesIO)(content)
+            response = addinfourl(body, message_from_string(headers), request.full_url, status)
+            response.msg = ""
+            return response
+
+    return Http(Canned(), urllib.request.ProxyHandler({}))
+
+
+def urls_frame(spark, urls):
+    return frame(spark, CAPTURES, [dict(url=url) for url in urls])
+
+
+def harvest(spark, store, transport, **options):
+    sources = frame(spark, LISTING_SOURCES, site.SMALL_SOURCES)
+    defaults = dict(pace=UNPACED, patience=Patience(url=TWICE), run_retry=TWICE)
+    harvest_live(sources, store, "march", transport, **defaults | options)
+
+
+def kept(store):
+    tables = CATALOG, METADATA_STORE, RECORD_TEXTS, REJECTS, FAILED_DOWNLOADS
+    documents = fingerprinted(store.read(DOCUMENTS)).drop("stored_at")
+    return [*(tuples(store.read(table)) for table in tables), tuples(documents)]
+
+
+@pytest.fixture(scope="module")
+def undisturbed(spark, tmp_path_factory):
+    store = Store(spark, str(tmp_path_factory.mktemp("undisturbed")))
+    crawl = Crawl(frame(spark, CAPTURES, site.captures_of(site.SMALL_SITE)))
+    harvest_in_saves(frame(spark, LISTING_SOURCES, site.SMALL_SOURCES), crawl, store, "calm", 1)
+    return kept(store)
+
+
 def test_hosts_are_paced_across_waves_and_asked_once(spark, store, tmp_path):
     log = tmp_path / "log"
     urls = [f"http://{host}/{number}" for host in ("a", "A:80", "b") for number in range(4)]
     transport = web(dict.fromkeys(urls[1:], "page"), log)
-    wanted = frame(spark, CAPTURES, [dict(url=url) for url in [*urls, *urls, None]])
+    wanted = urls_frame(spark, [*urls, *urls, None])
     assert fetch_urls(wanted, store, transport, Pace(pause=0.1, timeout=5, urls_per_wave=4)) == 12
 
     captures = rows_of(store.read(CAPTURES).orderBy("fetched_at"))
-    assert len(store.folders(CAPTURES)) == 2
+    _, second_wave = store.folders(CAPTURES)
+    assert set(tuples(spark.read.parquet(second_wave), "host")) == {("a",)}
     assert len({capture["capture_id"] for capture in captures}) == 12
     for host_captures in grouped(captures, "host").values():
         gaps = [
@@ -61,7 +159,18 @@ def test_hosts_are_paced_across_waves_and_asked_once(spark, store, tmp_path):
     assert sorted(log.read_text().split()) == sorted(urls)
 
 
-def test_a_live_harvest_outlasts_an_outage_and_a_stop(spark, store, tmp_path):
+def test_redirects_to_one_host_queue_there(spark, store, tmp_path):
+    urls = [f"http://host{number}/away" for number in range(5)]
+    fetch_urls(urls_frame(spark, urls), store, canned_http(tmp_path / "log"), Pace(pause=0.1))
+    assert tuples(store.read(CAPTURES), "url", "host", "final_url", "body") == [
+        (url, url.split("/")[2], "http://gate/file", b"%PDF-") for url in urls
+    ]
+    requests = map(str.split, (tmp_path / "log").read_text().splitlines())
+    times = [float(seconds) for host, seconds in requests if host == "gate"]
+    assert len(times) == 5 and min(b - a for a, b in pairwise(times)) >= 0.1
+
+
+def test_a_live_harvest_outlasts_faulty_answers_and_a_stop(spark, store, tmp_path, undisturbed):
     class StopsOnce(Store):
         stops = [OSError("lost")]
 
@@ -70,69 +179,80 @@ def test_a_live_harvest_outlasts_an_outage_and_a_stop(spark, store, tmp_path):
                 raise self.stops.pop()
             return super().write(table, rows)
 
-    log, flaky, twice = tmp_path / "log", f"{site.ROOT}/handle/7", Retry(attempts=2, wait=0)
-    sources = frame(spark, LISTING_SOURCES, site.SMALL_SOURCES)
+    log, flaky, busy = tmp_path / "log", f"{site.ROOT}/handle/7", f"{site.ROOT}/f/x.png"
     target = StopsOnce(spark, store.root)
-    transport = web(site.SMALL_SITE, log, [flaky])
-    harvest_live(
-        sources, target, "march", transport, pace=UNPACED, url_retry=twice, run_retry=twice
-    )
+    harvest(spark, target, web(site.SMALL_SITE, log, [flaky], [busy]))
 
-    assert tuples(target.read(CATALOG), "item_index", "title") == [
-        (1, "Ríos del sur"),
-        (2, "Lagos"),
-    ]
+    assert kept(target) == undisturbed
     requests = log.read_text().split()
-    assert {
-        url: requests.count(url) for url in site.SMALL_SITE
-    } == dict.fromkeys(site.SMALL_SITE, 1) | {flaky: 2}
+    counts = {url: requests.count(url) for url in site.SMALL_SITE}
+    assert counts == dict.fromkeys(site.SMALL_SITE, 1) | {flaky: 2, busy: 2}
 
 
-class Canned(urllib.request.HTTPHandler):
-    """Answers in place of a server, beneath urllib's handling of redirects and errors."""
+def test_outages_in_every_round_change_nothing_in_the_end(spark, store, tmp_path, undisturbed):
+    outages = dict(listing=3, item=3, record=3, file=6)
+    transport = web(site.SMALL_SITE, tmp_path / "log", outages=outages)
+    options = dict(
+        pace=replace(UNPACED, chunk_bytes=400_000), patience=Patience(TWICE, Retry(attempts=5))
+    )
+    with pytest.raises(HostsDownError, match="repo.example.org"):
+        harvest(spark, store, transport, **options)
+    assert not store.folders(CATALOG)
+
+    harvest(spark, store, transport, **options)
+    assert kept(store) == undisturbed and store.read(DOCUMENT_CHUNKS).count() == 3
+    deliver(store, str(tmp_path / "out"), ["documents"])
+    delivered = (tmp_path / "out/doc/10123_doc_1").read_bytes()
+    assert delivered == site.SMALL_SITE[f"{site.ROOT}/f/a%20b.pdf?sequence=1"]
+
+
+def test_a_file_counts_as_stored_only_with_all_its_chunks(spark, store):
+    wanted = urls_frame(spark, [f"http://h/{name}" for name in ("empty", "file", "gone", "reset")])
+    pace = replace(UNPACED, chunk_bytes=2)
+    for n_requests in (4, 2):
+        assert download_files(wanted, store, canned_http(), pace) == n_requests
+        assert tuples(downloaded_files(store)) == [
+            ("http://h/empty", 200, 0, 0, hashlib.sha256().hexdigest()),
+            ("http://h/file", 200, 3, 5, hashlib.sha256(b"%PDF-").hexdigest()),
+            ("http://h/gone", 404, None, None, None),
+            ("http://h/reset", None, None, None, None),
+        ]
 
-    ANSWERS = {
-        "/moved": (302, "Location: /latin", b""),
-        "/latin": (200, "Content-Type: text/html; charset=latin-1", b"a\xf1o"),
-        "/a%C3%B1o%201": (200, "Content-Type: text/html", b"<meta charset=latin-1>\xf1"),
-        "/file": (200, "Content-Type: application/pdf\nContent-Length: 9", b"%PDF-"),
-        "/gone": (404, "Content-Type: text/html", b"no"),
-        "/busy": (503, "", b""),
-    }
 
-    def http_open(self, request):
-        status, headers, content = self.ANSWERS[request.selector]
-        response = addinfourl(
-            io.BytesIO(content), message_from_string(headers), request.full_url, status
-        )
-        response.msg = ""
-        return response
+def test_a_repair_requests_only_what_is_damaged(spark, store, tmp_path):
+    links = [dict(path=f"doc/{name}", url=f"http://h/{name}") for name in ("ok", "empty", "lost")]
+    stored = [dict(path="doc/ok", content=b"old"), dict(path="doc/empty", content=b"")]
+    catalog = frame(spark, CATALOG, [site.catalog_row(1, "a", "u", attachments=links)])
+    store.commit({CATALOG: catalog, DOCUMENTS: frame(spark, DOCUMENTS, stored)})
+    transport = web({link["url"]: b"new" for link in links}, tmp_path / "log")
+    for _ in range(2):
+        repair_documents(store, transport, UNPACED)
+        assert tuples(store.read(DOCUMENTS), "path", "content") == [
+            ("doc/empty", b"new"),
+            ("doc/lost", b"new"),
+            ("doc/ok", b"old"),
+        ]
+        store.compact(DOCUMENTS)
+    assert sorted((tmp_path / "log").read_text().split()) == ["http://h/empty", "http://h/lost"]
 
 
 def get(url, is_file=False):
-    return Http(Canned(), urllib.request.ProxyHandler({})).get(
-        dict(url=url, is_file=is_file), timeout=1
-    )
+    answer = canned_http().get(dict(url=url, is_file=is_file), timeout=1)
+    return answer._replace(body=answer.body and b"".join(answer.body))
 
 
 def test_http_answers():
     assert get("http://h/moved") == Answer("http://h/latin", 200, html="año")
+    assert get("http://h/away") == Answer(moved_to="http://gate/file")
     assert get("http://h/año 1#top") == Answer(
         "http://h/año 1#top", 200, html="<meta charset=latin-1>ñ"
     )
     assert get("http://h/file") == Answer("http://h/file", 200, 9, body=b"%PDF-")
     assert get("http://h/gone") == Answer("http://h/gone", 404, html="no")
+    assert get("http://h/busy") == Answer("http://h/busy", 503, body=b"")
     assert get("http://h/latin", is_file=True).body == b"a\xf1o"
 
 
-def test_a_file_too_large_for_a_row_fails_instead_of_being_cut(monkeypatch):
-    monkeypatch.setattr("gleanery.sources.transports.MAX_CONTENT_BYTES", 4)
-    with pytest.raises(ValueError, match="larger"):
-        get("http://h/file")
-
-
-def test_http_fails_for_a_busy_server_and_for_local_files():
-    with pytest.raises(ConnectionError, match="503"):
-        get("http://h/busy")
+def test_http_fails_for_local_files():
     with pytest.raises(ValueError, match="scheme"):
         get(Path(__file__).as_uri())

@@ -2,14 +2,18 @@
 
 import csv
 
+import pytest
+
 from gleanery.operators.sheets import SHEET_WIDTH
 from gleanery.plans import worksheets
 from gleanery.plans.document_folder import load_document_folder
 from gleanery.plans.metadata_store import load_record_files
 from gleanery.queries import stores
 from gleanery.sources import folders
+from gleanery.sources.inputs import BadInputError
 from gleanery.tables import (
     CATALOG,
+    DOCUMENT_CHUNKS,
     DOCUMENTS,
     MALFORMED_FILES,
     RECORD_CELLS,
@@ -48,11 +52,23 @@ def test_documents_stay_inside_the_folder_and_are_never_overwritten(spark, store
     ]
     assert {path.name for path in tmp_path.rglob("*") if path.is_file()} == {"_año", "old"}
     for _ in range(2):
-        load_document_folder(str(root), store)
-    assert tuples(store.read(DOCUMENTS), "path", "content") == [
-        ("doc/_año", b""),
-        ("doc/old", b"before"),
+        load_document_folder(str(root), store, chunk_bytes=4)
+    assert tuples(store.read(DOCUMENTS), "path", "content", "n_bytes") == [
+        ("doc/_año", b"", 0),
+        ("doc/old", b"befo", 6),
     ]
+    assert tuples(store.read(DOCUMENT_CHUNKS)) == [("doc/old", 1, b"re")]
+
+
+def test_a_remote_folder_is_listed_page_by_page(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "_NAMES_PER_PAGE", 2)
+    (tmp_path / "doc/inner").mkdir(parents=True)
+    for name in ("_a", "b\nc", "ñ"):
+        (tmp_path / "doc" / name).touch()
+    mount = "fs.viewfs.mounttable.listed.link./files"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    listed = folders.list_folder(spark, "viewfs://listed/files", "doc")
+    assert tuples(listed) == [("doc/_a",), ("doc/b\nc",), ("doc/ñ",)]
 
 
 def test_a_record_is_found_by_its_path_however_long(spark, tmp_path):
@@ -93,7 +109,7 @@ def test_the_sheet_shows_every_catalog_row_in_order(spark, odd_dir, as_if_large)
         row["cells"]
         for row in rows_of(stores.export_catalog_sheet(spark, odd_dir).orderBy("row_no"))
     ]
-    assert [cells for cells in exported if cells[0] != "Indice"] == expected
+    assert exported[0][0] == "Indice" and exported[1:] == expected
     wide = rows_of(stores.catalog_wide(spark, odd_dir).orderBy("Indice"))
     assert [
         ["" if value is None else str(value) for value in row.values()] for row in wide
@@ -108,7 +124,7 @@ def test_attachments_beyond_the_last_slot_are_exported_beside_the_sheet(spark, t
     )
 
     def lines(folder):
-        (file,) = (tmp_path / folder).glob("*.csv")
+        (file,) = (tmp_path / folder).glob("*/*.csv")
         return list(csv.reader(file.read_text().splitlines()))
 
     header, row = lines("sheet")
@@ -120,7 +136,27 @@ def test_attachments_beyond_the_last_slot_are_exported_beside_the_sheet(spark, t
         "ext_doc",
         "stat_doc_30",
     ]
-    assert [line[2] for line in lines("overflow")[1:]] == ["doc/a_doc_31", "doc/a_doc_32"]
+    assert [line[3] for line in lines("overflow")[1:]] == ["doc/a_doc_31", "doc/a_doc_32"]
+
+
+def test_the_latest_whole_edition_is_the_worksheet(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(worksheets, "ROWS_PER_SHEET_FILE", 2)
+    for n_rows in (0, 5):
+        rows = [site.catalog_row(n, "a", "u") for n in range(n_rows)]
+        worksheets.export_sheet(frame(spark, CATALOG, rows), str(tmp_path))
+        (tmp_path / f"sheet/{n_rows + 2:08d}").mkdir()
+        found = worksheets.read_sheet(spark, f"{tmp_path}/sheet").selectExpr("row_no", "cells[0]")
+        assert tuples(found) == list(enumerate(["Indice", *map(str, range(n_rows))], 1))
+
+
+def test_a_saved_worksheet_keeps_its_ragged_rows_or_is_refused(spark, tmp_path):
+    (tmp_path / "good.csv").write_bytes('\ufeffa,"b\r\n""c"\r\n\r\n5" disk\r\n'.encode())
+    found = worksheets.read_sheet(spark, str(tmp_path / "good.csv"))
+    assert tuples(found) == [(1, ["a", 'b\r\n"c']), (2, []), (3, ['5" disk'])]
+    # Cut off on purpose.
+    (tmp_path / "cut.csv").write_text('a,"b')
+    with pytest.raises(BadInputError, match="cut.csv"):
+        worksheets.read_sheet(spark, str(tmp_path / "cut.csv"))
 
 
 def test_merging_the_same_sheets_again_adds_nothing(spark, store):

@@ -4,12 +4,13 @@ Each runs on the sample tables, and on odd tables with the strategies meant for
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from gleanery.queries.registry import QUERIES
 from tests.expected import PLAIN, SQL, expected_rows
-from tests.support import AS_IF_LARGE, assert_rows
+from tests.support import AS_IF_LARGE, assert_rows, columns_of, pinned_columns
 
 # Estimates, models and exports, which have tests of their own.
 TESTED_ELSEWHERE = {
@@ -21,6 +22,7 @@ TESTED_ELSEWHERE = {
     "predict_subject_area",
 }
 COMPARED = sorted({*SQL, *PLAIN})
+COLUMNS = pinned_columns(Path(__file__).with_name("columns.txt"))
 
 
 @pytest.fixture(scope="module")
@@ -36,11 +38,14 @@ def results(request, spark, folders):
         sessions["odd"].conf.set(setting, value)
 
     def run(name, tables):
-        return QUERIES[name](sessions[tables], folders[tables]).toArrow()
+        result = QUERIES[name](sessions[tables], folders[tables])
+        return columns_of(result), result.toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.function is test_query]
+    tests = (test_query, test_columns_and_types)
+    chosen = [item.callspec.params for item in request.session.items if item.function in tests]
+    cases = dict.fromkeys((case["name"], case.get("tables", "sample")) for case in chosen)
     pool = ThreadPoolExecutor(5)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -53,4 +58,9 @@ def test_no_query_goes_untested():
 def test_query(results, folders, name, tables):
     expected = list(expected_rows(name, folders[tables]))
     assert expected or tables == "odd"
-    assert_rows(results[name, tables].result(), expected)
+    assert_rows(results[name, tables].result()[1], expected)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_columns_and_types(results, name):
+    assert results[name, "sample"].result()[0] == COLUMNS.get(name)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from gleanery.scale import limits
 from gleanery.scale.claims import first_come
 from gleanery.scale.components import connected_groups
-from gleanery.scale.joins import hot_keys, lookup, narrow, tiled_join
-from gleanery.scale.ordering import numbered, with_runs
+from gleanery.scale.joins import hot_keys, lookup, narrow, pairs_within, sift, tiled_join
+from gleanery.scale.ordering import numbered, running_total, with_runs
 from gleanery.scale.scratch import fresh_folder, materialize, row_bound, shared_folder
 from gleanery.tables import LONG, TEXT, Table
 from tests.plain.harvest import accept
@@ -56,10 +56,31 @@ def test_tiled_join_spreads_the_pairs_of_one_key(spark, many_tasks):
     assert largest_share(joined) < 1 / 4
 
 
+def test_every_hot_key_is_tiled_however_many_there_are(spark, many_tasks):
+    rows = spark.range(1100 * 30).selectExpr("id % 1100 AS key", "id")
+    pairs = tiled_join(rows, rows.toDF("key", "other"), "key")
+    per_task = pairs.groupBy("key", F.spark_partition_id()).count()
+    total, most = per_task.agg(F.sum("count"), F.max("count")).first()
+    assert total == 1100 * 900 and most < 700
+
+
+def test_pairs_within_a_key_come_once(spark, many_tasks):
+    rows = spark.range(90).selectExpr("if(id < 80, 0, id % 3 + 1) AS key", "id")
+    expected = rows.join(rows.toDF("key", "other"), "key").where("id < other")
+    assert tuples(pairs_within(rows, "key", "id", ("a", "b"))) == tuples(expected)
+
+
+def test_running_totals_carry_on_across_partitions(spark, many_tasks):
+    totals = running_total(spark.range(500).repartition(3), ["id"], "id", "before")
+    assert sorted(tuples(totals)) == [(n, sum(range(n))) for n in range(500)]
+
+
 @pytest.mark.parametrize(("n_wanted", "most_kept"), [(20, 20), (100, 1200), (2000, 10_000)])
 def test_narrow_keeps_every_match_at_every_size(spark, as_if_large, n_wanted, most_kept):
     kept = {row.id for row in narrow(spark.range(10_000), "id", spark.range(n_wanted)).collect()}
     assert kept >= set(range(n_wanted)) and len(kept) <= most_kept
+    _, others = sift(spark.range(10_000), "id", spark.range(n_wanted))
+    assert {row.id for row in others.collect()} == set(range(10_000)) - kept
 
 
 def test_keys_of_different_types_are_refused(spark):

@@ -1,5 +1,8 @@
 """Declared schemas, batches that appear whole, and upserts."""
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from gleanery.operators.frontier import listing_frontier
 from gleanery.plans.metadata_store import refresh_records, start_metadata_store
 from gleanery.plans.page_store import merge_captures
 from gleanery.sources.inputs import BadInputError, read_catalog, read_table
+from gleanery.sources.paths import Location
 from gleanery.sources.store import Store, StoreChangedError
 from gleanery.tables import (
     CAPTURES,
@@ -62,6 +66,36 @@ def test_a_writer_that_missed_a_commit_cannot_publish(spark, store):
     assert tuples(rival.read(NUMBERS)) == [(0,)]
 
 
+def test_of_writers_that_race_only_one_commits(spark, tmp_path):
+    for attempt in range(10):
+        marker = Location(spark, f"{tmp_path}/{attempt}")
+        with ThreadPoolExecutor(6) as pool:
+            wins = list(pool.map(marker.publish_text, "012345"))
+        assert sum(wins) == 1 and marker.read_text() == str(wins.index(True))
+    assert len(list(tmp_path.iterdir())) == 10
+
+
+def test_many_batches_leave_few_folders_and_one_file_to_open(spark, store, monkeypatch):
+    monkeypatch.setattr("gleanery.sources.store.COMPACT_AFTER_BATCHES", 2)
+    for number in range(13):
+        store.commit({NUMBERS: spark.range(number, number + 1)}, f"save-{number}")
+        store.compact_if_due(NUMBERS)
+    assert len(store.folders(NUMBERS)) == 3
+
+    # Corrupted on purpose: reading an earlier commit from here on would fail.
+    for marker in sorted(Path(store.root, "_commits").iterdir())[:-1]:
+        marker.write_text("")
+    reopened = Store(spark, store.root)
+    assert [reopened.has(f"save-{n}") for n in (0, 12, 13, "07")] == [True, True, False, False]
+    for _ in range(2):
+        reopened.compact(NUMBERS, OTHERS)
+        reopened.commit({NUMBERS: spark.range(3, 4)}, "save-3")
+    (folder,) = reopened.folders(NUMBERS)
+    assert len(list(Path(folder).glob("*.parquet"))) == 1
+    assert reopened.next_batch == store.next_batch + 1
+    assert sorted(tuples(reopened.read(NUMBERS))) == [(number,) for number in range(13)]
+
+
 def test_an_upsert_replaces_all_rows_of_its_keys_and_survives_compaction(spark, store):
     store.commit({KEYED: spark.range(4).selectExpr("id % 2 AS key", "id")})
     before = store.read(KEYED)

@@ -64,7 +64,7 @@ def test_a_late_earlier_success_takes_over_and_a_replay_counts_nothing(
 
 
 def test_every_capture_counts_once_in_its_own_hour(store, arrive, checkpoint, monkeypatch):
-    monkeypatch.setattr(runner, "COMPACT_AFTER_BATCHES", 1)
+    monkeypatch.setattr("gleanery.sources.store.COMPACT_AFTER_BATCHES", 1)
     for rows in (EARLY, LATE):
         fetches.track_fetch_health(arrive(CAPTURES, rows), store, checkpoint).awaitTermination()
     assert sorted(tuples(store.read(fetches.FETCH_HEALTH))) == [
