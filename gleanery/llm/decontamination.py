@@ -45,7 +45,8 @@ def find_matches(
     Gives ``doc_id``, ``item_id``, the ``start`` and ``n_words`` of the match, counted in words, and
     ``is_exact``. In a proximity match each word stands within ``slop`` places of where the phrase,
     laid over its rarest word, would put it; of equally rare words the first in code point order
-    counts. An item with fewer words is one phrase. One without words or ``item_id`` matches nothing.
+    counts. An item with fewer words is one phrase. One without words or ``item_id`` matches
+    nothing.
     """
     if window < 1 or slop < 0:
         raise ValueError("A phrase needs a word, and the slop cannot be negative.")

@@ -1,5 +1,6 @@
 """DataFrame steps that the operators share. They move ids and digests, and leave texts in place."""
 
+import re
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -43,8 +44,9 @@ def one_per_id(rows: DataFrame, *columns: str, key: str = "doc_id") -> DataFrame
     if not row_bound(repeated):
         return rows
     doubtful, single = sift(rows, key, repeated)
-    least = doubtful.groupBy(key).agg(F.min(F.struct(*columns)).alias("least"))
-    return single.unionByName(least.select(key, "least.*"))
+    ordered = [f"`{name}`" for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    least = F.min_by(F.struct(*columns), F.struct(*ordered)).alias("least")
+    return single.unionByName(doubtful.groupBy(key).agg(least).select(key, "least.*"))
 
 
 def exact_copies(texts: DataFrame) -> DataFrame:
@@ -110,7 +112,9 @@ def _is_small(table: DataFrame) -> bool:
     return (n_bytes or 0) <= 16 * limit
 
 
-def annotate(docs: DataFrame, compute: Callable[..., dict], schema: str, *more: Column) -> DataFrame:
+def annotate(
+    docs: DataFrame, compute: Callable[..., dict], schema: str, *more: Column
+) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` gives by name for a block of texts.
 
     It is called with the texts and the columns ``more``. All others stay in the JVM.

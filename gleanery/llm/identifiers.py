@@ -33,7 +33,7 @@ def _is_phone(value: str) -> bool:
     return 9 <= len(digits_of(value)) <= 15
 
 
-# For each kind: something that any match contains, its pattern, and the test that a match must pass.
+# For each kind: something that any match contains, its pattern, and the test for a match.
 # A run that fails from its start fails from any later place too. The second alternatives step over
 # such a run, which keeps the search linear.
 _RULES = {

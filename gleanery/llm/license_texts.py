@@ -76,7 +76,7 @@ def _statements(name: str) -> tuple[str, ...]:
     return name, f"Released under the {name}.", f"Licensed under the {name}."
 
 
-_OPEN_LICENSES = {
+_OPEN = {
     "AGPL-3.0": _gnu("GNU Affero General Public License", "3"),
     "Apache-2.0": (*_statements("Apache License, Version 2.0"), APACHE_HEADER),
     "BSD-2-Clause": (*_statements("BSD 2-Clause License"), f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
@@ -102,6 +102,6 @@ _OPEN_LICENSES = {
 }
 
 TEMPLATES = {
-    **{name: (*texts, f"SPDX-License-Identifier: {name}") for name, texts in _OPEN_LICENSES.items()},
+    **{name: (*texts, f"SPDX-License-Identifier: {name}") for name, texts in _OPEN.items()},
     "LicenseRef-All-Rights-Reserved": ("All rights reserved.", "Copyright. All rights reserved."),
 }

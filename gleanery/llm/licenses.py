@@ -24,10 +24,12 @@ _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 
 def standard_templates(spark: SparkSession) -> DataFrame:
     """The ``license`` and ``text`` of the built-in templates."""
-    rows = [(name, text) for name, texts in TEMPLATES.items() for text in texts]
-    names, texts = (F.split(F.lit("\0".join(column)), "\0") for column in zip(*rows))
-    pairs = F.arrays_zip(names.alias("license"), texts.alias("text"))
-    return spark.range(1, numPartitions=1).select(F.inline(pairs))
+    rows = [
+        F.struct(F.lit(name).alias("license"), F.lit(text).alias("text"))
+        for name, texts in TEMPLATES.items()
+        for text in texts
+    ]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(rows)))
 
 
 def scan_licenses(
@@ -35,8 +37,8 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per ``doc_id`` of ``files``, which also have a ``path`` and a ``text``.
 
-    Gives the ``path``, the ``license`` that applies with its ``cosine``, and its ``origin``: ``own``,
-    or ``inherited`` from the file ``license_path``. All four are null without a licence.
+    Gives the ``path``, the ``license`` that applies with its ``cosine``, and its ``origin``:
+    ``own``, or ``inherited`` from the file ``license_path``. All four are null without a licence.
     ``own_licenses`` lists every licence that the file itself names.
 
     A notice takes its closest template, if that reaches ``min_cosine``. Of several notices in a

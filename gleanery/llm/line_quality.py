@@ -1,8 +1,8 @@
 """Document quality from a linear-chain conditional random field over lines (Lafferty et al., 2001).
 
-Each line is good or bad. Its evidence comes from its own shape and from that of the lines before and
-after it, and transition weights make neighbours agree. Forward-backward gives each line's marginal
-probability of being good, and a document's score is their mean, weighted by length.
+Each line is good or bad. Its evidence comes from its own shape and from that of the lines before
+and after it, and transition weights make neighbours agree. Forward-backward gives each line's
+marginal probability of being good, and a document's score is their mean, weighted by length.
 
 Only documents have labels. Their lines start with the same label, but a bad document often has a
 sound heading or footer. So a first model, which sees each line alone, clears the best lines of bad
@@ -61,7 +61,8 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, size: SampleSize = SAMPLE
         return LineModel(np.zeros(lines.features.shape[1]), 0.0, np.zeros((2, 2)))
     is_good = sample["label"].to_numpy()[lines.owner] == 1
     # A long document counts for more than a short one, but not in proportion to its lines.
-    weight = sample["weight"].to_numpy()[lines.owner] / np.sqrt(np.bincount(lines.owner))[lines.owner]
+    weight = sample["weight"].to_numpy()[lines.owner]
+    weight /= np.sqrt(np.bincount(lines.owner))[lines.owner]
 
     own, alone = lines.features[:, : lines.features.shape[1] // 3], np.arange(len(is_good))
     looks_good = _fit(own, is_good, weight, alone).marginals(own, alone)
@@ -185,7 +186,8 @@ def _fit(
     scaled = np.column_stack([(features - centre) / spread, np.ones(len(chain), np.float32)])
     weight = weight / weight.sum()
     states = np.stack([~is_good, is_good])
-    observed_steps = (np.roll(states, 1, axis=1)[:, None] & states & ~blocks.changes(chain)) @ weight
+    is_taken = np.roll(states, 1, axis=1)[:, None] & states & ~blocks.changes(chain)
+    observed_steps = is_taken @ weight
 
     def gradient(point: np.ndarray) -> np.ndarray:
         evidence = (scaled @ point[4:].astype(np.float32)).astype(float)

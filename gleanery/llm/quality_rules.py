@@ -114,7 +114,7 @@ def language_profiles(docs: DataFrame, rules: Rules = Rules()) -> dict[str, Prof
 
 
 def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """The distance between the histogram in each row of ``counts`` and the distribution ``shares``."""
+    """The distance of the histogram in each row of ``counts`` from the distribution ``shares``."""
 
     def entropy(p: np.ndarray) -> np.ndarray:
         return -(p * np.log2(np.where(p > 0, p, 1))).sum(axis=-1)
@@ -161,7 +161,9 @@ def _profile_counts(batches: Iterator[pa.RecordBatch], rules: Rules) -> Iterator
         languages = block["lang"].dictionary_encode()
         language = np.where(np.logical_or(*faults), -1, languages.indices.to_numpy())
 
-        def counted(owner: np.ndarray, value: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        def counted(owner: np.ndarray, value: np.ndarray) -> tuple[
+            pa.Array, np.ndarray, np.ndarray
+        ]:
             keys = language[owner].astype(np.int64) << 32 | value
             keys, counts = np.unique(keys[keys >= 0], return_counts=True)
             return languages.dictionary.take(keys >> 32), keys & 0xFFFFFFFF, counts
@@ -201,7 +203,9 @@ def _judge(texts: pa.Array, lang: pa.Array, rules: Rules, profiles: Mapping[str,
     n_repeated = _repeated_words(words, rules.repeat_window)
     char_distance, word_distance = np.full((2, len(texts)), np.nan)
     for profile in profiles.values():
-        char_distance = np.fmin(char_distance, jensen_shannon(classes, np.array(profile.characters)))
+        char_distance = np.fmin(
+            char_distance, jensen_shannon(classes, np.array(profile.characters))
+        )
         word_distance = np.fmin(word_distance, _word_distance(terms, profile))
     has_profile = pc.is_in(lang, pa.array(["", *profiles], lang.type)).to_numpy(False)
     char_distance[~has_profile | (words.counts < max(rules.min_words, 1))] = np.nan

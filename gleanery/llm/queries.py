@@ -51,7 +51,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is good lines. From 0.3 on it is predicted to be of good quality."""
+    """How much of each document is good lines. From 0.3 on it is predicted to be good."""
     docs = read(spark, data_dir, "documents")
     model = line_quality.fit_line_model(docs, _training_labels(spark, data_dir, "quality"))
     return line_quality.score_quality(docs, model).select(

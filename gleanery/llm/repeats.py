@@ -158,7 +158,9 @@ def _cut_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         doc = np.repeat(np.arange(len(block)), block["routes"].value_lengths().to_numpy())
         starts = bounds[doc] + routes.field("start").to_numpy()
         sizes = routes.field("n_bytes").to_numpy()
-        pieces = [data[start : start + size] for start, size in zip(starts.tolist(), sizes.tolist())]
+        pieces = [
+            data[start : start + size] for start, size in zip(starts.tolist(), sizes.tolist())
+        ]
         yield pa.record_batch(
             {
                 "shard": routes.field("shard"),
@@ -184,8 +186,12 @@ def _sort_shard(shard: pa.Table, length: int) -> pa.Table:
         start = shard["start"].to_numpy()[fragment] + windows[first] - bounds[fragment]
         digests, view = pa.nulls(len(first), pa.binary()), memoryview(text)
         if with_digests:
-            joined = b"".join(xxhash.xxh3_128_digest(view[n : n + length]) for n in windows.tolist())
-            digests = cut_bytes(np.frombuffer(joined, np.uint8), 16 * np.append(first, len(windows)))
+            joined = b"".join(
+                xxhash.xxh3_128_digest(view[n : n + length]) for n in windows.tolist()
+            )
+            digests = cut_bytes(
+                np.frombuffer(joined, np.uint8), 16 * np.append(first, len(windows))
+            )
         doc_id, end = shard["doc_id"].to_numpy()[fragment], start + n_in_run + length - 1
         return pa.table({"doc_id": doc_id, "start": start, "end": end, "digests": digests})
 

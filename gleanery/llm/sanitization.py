@@ -108,7 +108,7 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each ``term`` at or above the threshold, with a hash of the ``entity`` and its ``disclosure``.
+    """Each ``term`` at or above the threshold, with its ``disclosure`` of a hashed ``entity``.
 
     An entity that every document mentions carries no information, and nothing discloses it.
     """

@@ -1,9 +1,9 @@
 """Toxic sentences, learned from labels on whole documents (multiple-instance learning).
 
-A document is a bag of sentences, and is toxic if any of them is. Each sentence has a logistic score,
-and the scores combine by noisy-or: P(toxic) = 1 - (1 - leak) (1 - p1) (1 - p2) ... Maximising the
-likelihood of the documents' labels lets one sentence explain a label, and so teaches the model which
-sentence it was. The *leak* is the chance of a label that no sentence explains.
+A document is a bag of sentences, and is toxic if any of them is. Each sentence has a logistic
+score, and the scores combine by noisy-or: P(toxic) = 1 - (1 - leak) (1 - p1) (1 - p2) ...
+Maximising the likelihood of the documents' labels lets one sentence explain a label, and so teaches
+the model which sentence it was. The *leak* is the chance of a label that no sentence explains.
 
 A sentence's features are its *cues*: the words, word starts and word ends that are markedly more
 frequent in toxic documents. A sentence without a cue scores 0, so length alone never adds up.

@@ -75,7 +75,10 @@ def page_records(
         F.lit("request"),
         "request",
         _head(F.concat(F.lit("GET "), "uri", F.lit(" HTTP/1.1")), {"Host": host}),
-        {"WARC-Concurrent-To": answer_id, "Content-Type": F.lit("application/http;msgtype=request")},
+        {
+            "WARC-Concurrent-To": answer_id,
+            "Content-Type": F.lit("application/http;msgtype=request"),
+        },
     )
     http = _head(
         F.lit("HTTP/1.1 200 OK"),
@@ -126,7 +129,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     all payload. Absent header fields are null. Archives are streamed, and a damaged one raises an
     error that names it.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     records = files.select("path").mapInArrow(_read_archives, from_arrow_schema(_RAW_RECORDS))
 
     def values(name: str) -> Column:
@@ -181,14 +184,16 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     revisits = captures.withColumn(
         "_stored", F.expr("if(response.record_type = 'revisit', response.refers_to, NULL)")
     )
-    originals = captures.select(F.col("capture_id").alias("_stored"), F.struct("*").alias("original"))
+    originals = captures.select(
+        F.col("capture_id").alias("_stored"), F.struct("*").alias("original")
+    )
     resolved = lookup(revisits.where("_stored IS NOT NULL"), originals, "_stored")
     others = revisits.where("_stored IS NULL")
     return others.unionByName(resolved, allowMissingColumns=True).drop("_stored")
 
 
 def _capture_ids(records: DataFrame) -> DataFrame:
-    """Pass each answer's id along the ties, one step at a time, until no record is left to reach."""
+    """Pass each answer's id along the ties, one step at a time, as far as they lead."""
     named = records.selectExpr("record_id", "explode(concurrent_to) AS other")
     ties = named.unionByName(named.selectExpr("other AS record_id", "record_id AS other"))
     waiting = records.where(f"NOT {_IS_ANSWER}").select("record_id")
@@ -246,7 +251,9 @@ def _write_drafts(
         yield pa.record_batch({"name": [name]})
 
 
-def _publish(batches: Iterator[pa.RecordBatch], drafts: str, folder: str) -> Iterator[pa.RecordBatch]:
+def _publish(batches: Iterator[pa.RecordBatch], drafts: str, folder: str) -> Iterator[
+    pa.RecordBatch
+]:
     (system, target), source = file_system(folder), open_drafts(drafts)
     for batch in batches:
         for name in batch["name"].to_pylist():

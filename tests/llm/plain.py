@@ -27,7 +27,9 @@ def windows(items, size):
 
 
 def near_duplicate_groups(texts, size=5, percent=75):
-    sets = {n: set(windows(words((text or "").translate(_LOWER)), size)) for n, text in texts.items()}
+    sets = {
+        n: set(windows(words((text or "").translate(_LOWER)), size)) for n, text in texts.items()
+    }
     group = {n: {n} for n in sets}
     for m, n in combinations(sets, 2):
         common = len(sets[m] & sets[n])
@@ -89,7 +91,9 @@ def quality_verdicts(texts):
         own = words(text)
         eights = windows(own, 8) if len(own) >= 8 else []
         seen = Counter(eights)
-        repeated = {n + step for n, eight in enumerate(eights) if seen[eight] > 1 for step in range(8)}
+        repeated = {
+            n + step for n, eight in enumerate(eights) if seen[eight] > 1 for step in range(8)
+        }
         lines = [line for line in (text or "").split("\n") if words(line)]
         yield dict(
             doc_id=doc_id,

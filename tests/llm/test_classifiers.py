@@ -14,7 +14,8 @@ from tests.support import rows_of
 
 def labelled(spark, texts, labels):
     rows = [*enumerate(labels), (0, labels[0]), (1, None), (None, 1), (10**9, 1)]
-    return with_odd_rows(documents(spark, texts, "label")), table(spark, "doc_id long, label int", rows)
+    docs = with_odd_rows(documents(spark, texts, "label"))
+    return docs, table(spark, "doc_id long, label int", rows)
 
 
 def junk(seed, n_lines):
@@ -29,7 +30,9 @@ def test_forward_backward_equals_summing_over_all_labellings():
     inner = [n for n, (a, b) in enumerate(pairwise(chain), 1) if a == b]
     total = 0
     for states in product((0, 1), repeat=len(chain)):
-        weight = np.exp(evidence @ states + sum(transitions[states[n - 1], states[n]] for n in inner))
+        weight = np.exp(
+            evidence @ states + sum(transitions[states[n - 1], states[n]] for n in inner)
+        )
         total, p_good = total + weight, p_good + weight * np.array(states)
         for n in inner:
             steps[states[n - 1], states[n], n] += weight

@@ -20,7 +20,7 @@ def families(seed, sizes, n_members):
     """Variants of a few texts, edited and cut so that many pairs lie close to the threshold."""
     draw, texts = random.Random(seed), []
     for size in sizes:
-        members = [words((seed, size).__repr__(), size)]
+        members = [words(f"{seed}/{size}", size)]
         for _ in range(n_members):
             variant = list(draw.choice(members))
             for _ in range(draw.randint(0, size // 25 + 1)):
@@ -62,7 +62,8 @@ def test_groups_equal_those_of_all_pairs(spark, configure):
     docs = with_odd_rows(documents(spark, texts, "place", "group", "n_shingles"))
 
     expected = plain.near_duplicate_groups(dict(enumerate(texts)))
-    assert [row["component_id"] for row in expected[:13]] == [0, 1, 2, 3, 4, 4, 6, 7, 8, 9, 10, 10, 12]
+    first_groups = [row["component_id"] for row in expected[:13]]
+    assert first_groups == [0, 1, 2, 3, 4, 4, 6, 7, 8, 9, 10, 10, 12]
     assert_rows(near_duplicates(docs).documents, expected)
 
 

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from gleanery.llm.license_texts import APACHE_HEADER, MIT_TEXT, TEMPLATES
@@ -31,7 +32,7 @@ def test_cosines_equal_those_of_dense_vectors(spark):
     notices = table(spark, "text string", [("a b b z",), ("d d c",), ("d d c",), ("z",), (None,)])
     known = table(spark, "license string, text string", [*templates.items(), ("none", None)])
     assert tuples(match_templates(notices, known, 0.1), "text", "license", "cosine") == [
-        (text, name, pytest.approx(sum(a * b for a, b in zip(vector(text), vector(templates[name])))))
+        (text, name, pytest.approx(np.dot(vector(text), vector(templates[name]))))
         for text, name in (("a b b z", "x"), ("d d c", "tie"))
     ]
 
@@ -45,7 +46,12 @@ def test_files_take_their_own_licence_or_the_nearest_above(spark, configure):
         ("./p//b.py", "print(1)", "MIT", "inherited"),
         ("p/src/own.py", commented(APACHE_HEADER), "Apache-2.0", "own"),
         ("p/src/bsd.py", commented(bsd), "BSD-3-Clause", "own"),
-        ("p/lib/COPYING.txt", "GNU GENERAL PUBLIC LICENSE\nVersion 2\n\nPreamble", "GPL-2.0", "own"),
+        (
+            "p/lib/COPYING.txt",
+            "GNU GENERAL PUBLIC LICENSE\nVersion 2\n\nPreamble",
+            "GPL-2.0",
+            "own",
+        ),
         ("p/lib/x/c.c", "// no licence is named here at all", "GPL-2.0", "inherited"),
         ("p/library/d.c", "", "MIT", "inherited"),
         ("p/docs/LICENSE", "Ask us.", "MIT", "inherited"),

@@ -18,7 +18,9 @@ def test_sources_meet_their_capped_targets_under_any_partitioning(spark, as_if_l
     texts += [("hot", None), ("hot", ""), ("blank", " ")]
     rows = [(doc_id, *row) for doc_id, row in enumerate(texts)]
     docs = table(spark, "doc_id long, source string, text string", rows)
-    docs = with_odd_rows(docs.selectExpr("*", "'mine' AS key", "'clash' AS size", "'clash' AS target"))
+    docs = with_odd_rows(
+        docs.selectExpr("*", "'mine' AS key", "'clash' AS size", "'clash' AS target")
+    )
     weights = [("hot", 1), ("tiny", 5), (None, 1), (None, 1), ("blank", 4), ("absent", 7)]
     weights = table(spark, WEIGHTS, weights)
 

@@ -21,10 +21,14 @@ def test_every_stage_takes_effect(spark, tmp_path):
         61: prose(4, 120) + " One more.",
         70: f"{prose(70, 50)} {question}",
     }
-    rows = [(n, text, "xx" if n % 9 else None, ("a", "b", None)[n % 3]) for n, text in texts.items()]
+    rows = [
+        (n, text, "xx" if n % 9 else None, ("a", "b", None)[n % 3]) for n, text in texts.items()
+    ]
     rows += [rows[5], (None, prose("no id", 99), "xx", "a")]
     docs = table(spark, "doc_id long, text string, lang string, source string", rows).selectExpr(
-        "*", "bigint(length(text)) AS n_chars", *(f"'mine' AS {n}" for n in ("kept", "spans", "size", "row"))
+        "*",
+        "bigint(length(text)) AS n_chars",
+        *(f"'mine' AS {name}" for name in ("kept", "spans", "size", "row")),
     )
 
     columns, kept = docs.dtypes, []

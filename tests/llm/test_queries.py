@@ -36,7 +36,9 @@ SCHEMAS = {
 
 
 def licenses_by_source(spark, folder):
-    return scan_licenses(queries.read(spark, folder, "documents").withColumnRenamed("source", "path"))
+    return scan_licenses(
+        queries.read(spark, folder, "documents").withColumnRenamed("source", "path")
+    )
 
 
 @pytest.fixture(scope="module")
@@ -93,7 +95,9 @@ def test_archived_pages_against_sql(sample, data_dir):
     assert_rows(sample("archived_pages"), run_sql(queries.ARCHIVED_PAGES_SQL, data_dir))
 
 
-@pytest.mark.parametrize(("name", "column"), [("quality_scores", "quality"), ("toxicity_scores", "toxic")])
+@pytest.mark.parametrize(
+    ("name", "column"), [("quality_scores", "quality"), ("toxicity_scores", "toxic")]
+)
 def test_held_out_labels_are_predicted(sample, read, name, column):
     labels = {row["doc_id"]: row[column] for row in read("labels")}
     rows = sample(name).to_pylist()

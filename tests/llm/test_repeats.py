@@ -54,4 +54,6 @@ def test_removal_equals_counting_every_window(spark, configure, length, rows_per
         "é" + "0123456" * length + "ñ",
     ]
     docs = with_odd_rows(documents(spark, texts, "spans", "start", "n_bytes"))
-    assert_rows(remove_repeats(docs, length), plain.repeated_passages(dict(enumerate(texts)), length))
+    assert_rows(
+        remove_repeats(docs, length), plain.repeated_passages(dict(enumerate(texts)), length)
+    )

@@ -14,7 +14,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_rows
 from tests.support import rows_of, tuples
 
 _PIECES = [*"a_ñ@.-+ (1", "256", "0255", "1.2.", "a@b.c", "+1 (202) 555", "4111 1111 1111 1111"]
-LETTERS = [f"{prose(n, 9)} Zyxia, Orkney 90210, ada@example.org {prose(-n, 9)}" for n in range(1, 7)]
+LETTERS = [
+    f"{prose(n, 9)} Zyxia, Orkney 90210, ada@example.org {prose(-n, 9)}" for n in range(1, 7)
+]
 OTHERS = [f"{prose(n + 0.5, 20)} Skye 90215" for n in range(60)]
 COPIES = ["Quuxite wrote from 10.0.0.1 again"] * 9
 
@@ -62,4 +64,5 @@ def test_disclosing_terms_are_generalised_or_removed(spark, everywhere):
                 wanted = wanted.replace("Zyxia, Orkney 90210", "[REMOVED], island 9021*")
         assert (row["sanitized"], row["term"]) == (wanted, "clash")
     spans = next(row["spans"] for row in rows if row["text"] == overlapping)
-    assert [tuple(span.values()) for span in spans] == [("phone", 2, 17), ("ip", 3, 10), ("name", 22, 29)]
+    spans = [tuple(span.values()) for span in spans]
+    assert spans == [("phone", 2, 17), ("ip", 3, 10), ("name", 22, 29)]

@@ -31,10 +31,12 @@ def test_pages_make_the_round_trip_with_revisits_resolved(spark, tmp_path):
     captures = warc.assemble_captures(warc.read_records(spark, str(folder)))
     found = {}
     for capture in rows_of(warc.resolve_revisits(captures)):
-        ((request,), (metadata,)), answer = (capture["requests"], capture["metadata"]), capture["response"]
+        (request,), (metadata,) = capture["requests"], capture["metadata"]
+        answer = capture["response"]
         assert request["http"].startswith(f"GET {answer['target_uri']} HTTP/1.1")
         page_id = int(metadata["payload"].removeprefix(b"page-id:"))
-        found[page_id] = (capture["original"] or capture)["response"]["payload"], answer["record_type"]
+        stored = (capture["original"] or capture)["response"]
+        found[page_id] = stored["payload"], answer["record_type"]
     assert found == {
         page_id: ((html or "").encode(), "revisit" if page_id in (9, 10) else "response")
         for page_id, _, html in rows
