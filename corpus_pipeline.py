@@ -36,7 +36,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers and the terms that disclose them. Every row stays, and null stays null."""
+    """Replace identifiers and the terms that disclose them. All rows stay, and so do nulls."""
     row = F.col("row").withField("text", F.col("sanitized"))
     if "n_chars" in docs.columns:
         recounted = F.when(F.size("spans") > 0, F.length("sanitized"))
