@@ -52,7 +52,8 @@ _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))"
 _RAW = "|".join(
-    rf"{name}(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</{name}(?=[\s/>])[^>]*>?|\Z)" for name in _TEXT_ONLY
+    rf"{name}(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</{name}(?=[\s/>])[^>]*>?|\Z)"
+    for name in _TEXT_ONLY
 )
 _MARKUP = re.compile(rf"(<(?:/[^>]*>?|{_COMMENT}|{_RAW}|[a-z]{_ATTRIBUTES}>?|[!?][^>]*>?))", _FLAGS)
 _TAG = re.compile(rf"<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>", _FLAGS)

@@ -98,7 +98,7 @@ def failed_downloads(outcomes: DataFrame) -> DataFrame:
 
 
 def document_tables(downloads: DataFrame, crawl: Crawl) -> dict[Table, DataFrame]:
-    """What to store for saved rows of a ``capture_id``, the ``path`` it goes to and an ``item_url``."""
+    """What to store for saved rows of a ``capture_id``, its ``path`` and an ``item_url``."""
     tables = {DOCUMENTS: _documents(downloads, crawl)}
     if (chunks := crawl.further_chunks(downloads)) is not None:
         # A large file is joined chunk by chunk, so that it does not pass through a single task.

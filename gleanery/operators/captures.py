@@ -150,7 +150,7 @@ class Crawl:
         return with_totals(measured, self._chunks, "capture_id")
 
     def further_chunks(self, wanted: DataFrame) -> DataFrame | None:
-        """The rest of each wanted ``capture_id``'s file, or nothing if all files are in one piece."""
+        """The rest of each wanted ``capture_id``'s file, or nothing if no file was cut."""
         return None if self._chunks is None else narrow(self._chunks, "capture_id", wanted)
 
     def _near(self, key: str, wanted: DataFrame, column: str) -> DataFrame:

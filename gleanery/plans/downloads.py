@@ -17,7 +17,9 @@ from gleanery.tables import CAPTURE_CHUNKS, CAPTURES, CATALOG, DOCUMENTS
 _IS_STORED = "http_status <=> 200"
 
 
-def download_files(wanted: DataFrame, store: Store, transport: Transport, pace: Pace = Pace()) -> int:
+def download_files(
+    wanted: DataFrame, store: Store, transport: Transport, pace: Pace = Pace()
+) -> int:
     """Request each ``url`` whose file ``store`` lacks, and count the requests.
 
     A body that comes with status 200 is stored in chunks of ``pace.chunk_bytes``, however long it
@@ -34,7 +36,9 @@ def downloaded_files(store: Store) -> DataFrame:
     ``n_chunks``, ``n_bytes`` and ``sha256`` are null for a file that is not stored.
     """
     captures = store.read(CAPTURES)
-    latest = first_per_key(captures.select("url", "capture_id", "http_status"), "url", ["-capture_id"])
+    latest = first_per_key(
+        captures.select("url", "capture_id", "http_status"), "url", ["-capture_id"]
+    )
     files = captures.where(_IS_STORED).selectExpr("capture_id", "coalesce(body, X'') AS content")
     measured = read_back(files, store.read_if_any(CAPTURE_CHUNKS), "capture_id")
     stored = latest.where(_IS_STORED).join(measured, "capture_id")
@@ -45,8 +49,8 @@ def downloaded_files(store: Store) -> DataFrame:
 def repair_documents(store: Store, transport: Transport, pace: Pace = Pace()) -> DataFrame:
     """Download the cataloged documents that are missing or empty, from their first cataloged URL.
 
-    Gives each cataloged or stored ``path`` with that ``url`` and an ``outcome``: ``untouched`` if it
-    was not damaged, ``no_url``, ``unreachable``, ``refused`` for a status other than 200, or
+    Gives each cataloged or stored ``path`` with that ``url`` and an ``outcome``: ``untouched`` if
+    it was not damaged, ``no_url``, ``unreachable``, ``refused`` for a status other than 200, or
     ``restored``. The catalog and all other documents stay as they are.
     """
     catalog = store.read(CATALOG)

@@ -1,9 +1,9 @@
 """Harvest live repositories, fetching pages and files as the harvest comes to need them.
 
 When a request goes wrong, the host's home page tells why. If that answers, the URL is at fault: it
-gets a few more attempts, and then becomes a reject or a failed download. If it does not, the host is
-down. Its URLs then lose no attempt, and the harvest goes no further until the host is back. So no
-publication is ever cataloged without a record or file that an outage withheld.
+gets a few more attempts, and then becomes a reject or a failed download. If it does not, the host
+is down. Its URLs then lose no attempt, and the harvest goes no further until the host is back. So
+no publication is ever cataloged without a record or file that an outage withheld.
 """
 
 import logging
@@ -91,7 +91,7 @@ def harvest_live(
 
 
 def logged_crawl(log: Store, profile: Profile = REPOSITORY) -> Crawl:
-    """The fetched captures. A busy server's answer is kept only if its URL never got a better one."""
+    """The fetched captures. A busy server's answer is kept only for want of a better one."""
     last_of_all = F.expr(f"if({_IS_BUSY}, timestamp'9999-01-01', fetched_at)")
     captures = log.read(CAPTURES).withColumn("fetched_at", last_of_all)
     return Crawl(captures, profile, log.read_if_any(CAPTURE_CHUNKS))

@@ -38,7 +38,9 @@ def append_staged(staged: DataFrame, metadata_rows: DataFrame, crawl: Crawl, sto
     publications = materialize(identified.withColumns(blanks_as_null))
     outcomes = settle_attachments(publications, crawl, store)
     written = store.write_all(download_tables(outcomes, crawl))
-    rows = catalog_rows(publications, outcomes, store.read_parts(DOCUMENTS, written[DOCUMENTS.name]))
+    rows = catalog_rows(
+        publications, outcomes, store.read_parts(DOCUMENTS, written[DOCUMENTS.name])
+    )
     store.publish(written | store.write_all({CATALOG: rows}))
     store.compact_if_due(*HARVEST_TABLES)
     return row_bound(accepted)

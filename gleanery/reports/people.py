@@ -1,8 +1,8 @@
 """Decide which author names in the records denote one person.
 
-A *mention* is one author row of one record. Mentions are blocked by the sound of their first surname
-and their first initial, so "Gonzalez, Maria", "Gonzales, M." and "González Rojas, María" can meet.
-They are never compared in pairs; they meet on *clues*, in three steps:
+A *mention* is one author row of one record. Mentions are blocked by the sound of their first
+surname and their first initial, so "Gonzalez, Maria", "Gonzales, M." and "González Rojas, María"
+can meet. They are never compared in pairs; they meet on *clues*, in three steps:
 
 1. Co-authors and subjects join mentions with the same first name, if the clue is so rare that the
    block's namesakes would hardly share it by chance. The bar rises as a block grows.
@@ -60,7 +60,8 @@ def disambiguate_authors(metadata_rows: DataFrame) -> DataFrame:
     people = _merged(people, _initials_joining(people, clues))
 
     named = mentions.join(people.select("mention", "person"), "mention")
-    fullest = "struct(-n_letters, NOT has_comma, name IN (upper(name), lower(name)), length(name), name)"
+    has_one_case = "name IN (upper(name), lower(name))"
+    fullest = f"struct(-n_letters, NOT has_comma, {has_one_case}, length(name), name)"
     persons = named.groupBy("person").agg(
         F.expr("min(concat_ws('#', item_url, row_no)) AS person_id"),
         text.trimmed(F.expr(f"min_by(name, {fullest})")).alias("person_name"),
@@ -110,7 +111,7 @@ def _mentions(metadata_rows: DataFrame) -> DataFrame:
 
 
 def _in_catalog_order(names: DataFrame) -> DataFrame:
-    """Split "Ana Ruiz Peña" as a record elsewhere splits those words, or else before the last one."""
+    """Split "Ana Ruiz Peña" as another record splits those words, or else before the last."""
     names = materialize(
         names.selectExpr("*", "size(given) > 0 AS has_comma", "given || surname AS spoken")
     )
@@ -146,7 +147,9 @@ def _telling_clues(mentions: DataFrame, metadata_rows: DataFrame) -> DataFrame:
     )
     clues = tiled_join(scoped, materialize(facts), "item_url").where("fact != block")
     clues = materialize(clues.withColumn("clue", F.xxhash64("scope", "fact")))
-    shared = clues.groupBy("scope", "block", "clue").agg(F.count_distinct("item_url").alias("n_both"))
+    shared = clues.groupBy("scope", "block", "clue").agg(
+        F.count_distinct("item_url").alias("n_both")
+    )
     shared = materialize(shared.where("n_both > 1"))
     hot = hot_keys(shared, "clue", ["scope", "block"], "scope")
     for rows, key, name in (
@@ -165,16 +168,16 @@ def _telling_clues(mentions: DataFrame, metadata_rows: DataFrame) -> DataFrame:
 
 
 def _joined_by_clues(mentions: DataFrame, clues: DataFrame) -> DataFrame:
-    """The mentions with their ``person``. Where the names at a clue differ, only equal ones join."""
+    """The mentions with their ``person``. If the names at a clue conflict, equal ones join."""
     keyed = clues.withColumn("meeting", F.xxhash64("block", "clue", "first_name"))
     meetings = keyed.groupBy("meeting").agg(F.expr(f"{_AGREES} AS agrees"))
     links = lookup(keyed, meetings, "meeting").selectExpr(
         "mention", f"if(agrees, meeting, xxhash64(meeting, {', '.join(_NAME_PARTS)})) AS link"
     )
     groups = connected_groups(links, "mention", "link")
-    return mentions.join(groups, "mention", "left").selectExpr(
-        "mention", "item_url", "host", "block", "areas", *_NAME_PARTS, "coalesce(group, mention) AS person"
-    )
+    kept = ["mention", "item_url", "host", "block", "areas", *_NAME_PARTS]
+    grouped = mentions.join(groups, "mention", "left")
+    return grouped.selectExpr(*kept, "coalesce(group, mention) AS person")
 
 
 def _profiles(people: DataFrame) -> DataFrame:
@@ -202,7 +205,9 @@ def _loners_joining(people: DataFrame) -> DataFrame:
     )
     loners = named.where("NOT has_team AND has_one_host")
     offers = lookup(loners, leaders.where("n_teams <= 1"), name, "inner")
-    return offers.where(f"{_NAMES_FIT} AND {_AREAS_FIT}").selectExpr("person", "other.person AS other")
+    return offers.where(f"{_NAMES_FIT} AND {_AREAS_FIT}").selectExpr(
+        "person", "other.person AS other"
+    )
 
 
 def _initials_joining(people: DataFrame, clues: DataFrame) -> DataFrame:
@@ -214,7 +219,9 @@ def _initials_joining(people: DataFrame, clues: DataFrame) -> DataFrame:
     evidence = clues.join(people.select("mention", "person"), "mention").unionByName(
         profiles.selectExpr("*", "xxhash64(host) AS clue", "0D AS weight"), allowMissingColumns=True
     )
-    evidence = materialize(evidence.select("person", "first_name", "block", "clue", "weight").distinct())
+    evidence = materialize(
+        evidence.select("person", "first_name", "block", "clue", "weight").distinct()
+    )
     pointers = (
         evidence.where("first_name IS NOT NULL")
         .groupBy("block", "clue")

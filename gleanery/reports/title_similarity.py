@@ -46,7 +46,9 @@ def similar_titles(catalog: DataFrame, threshold: Fraction = Fraction(4, 5)) ->
         "greatest(one_index, other_index) AS index_b",
         "similarity",
     )
-    equal = pairs_within(subset(members, "n_rows > 1"), "set_id", "item_index", ("index_a", "index_b"))
+    equal = pairs_within(
+        subset(members, "n_rows > 1"), "set_id", "item_index", ("index_a", "index_b")
+    )
     return similar.union(equal.selectExpr("index_a", "index_b", "1D"))
 
 

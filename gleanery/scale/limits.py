@@ -41,6 +41,5 @@ def scanned_bytes(scanned: DataFrame) -> int:
     """The size of the files that a plan reads."""
     leaves = scanned._jdf.queryExecution().analyzed().collectLeaves()
     sources = (leaves.apply(place) for place in range(leaves.size()))
-    return sum(
-        source.relation().sizeInBytes() for source in sources if source.nodeName() == "LogicalRelation"
-    )
+    scans = (source for source in sources if source.nodeName() == "LogicalRelation")
+    return sum(scan.relation().sizeInBytes() for scan in scans)

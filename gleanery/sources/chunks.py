@@ -97,7 +97,9 @@ def read_back(files: DataFrame, further: DataFrame | None, key: str) -> DataFram
         for chunk in filter(len, chunks):
             digest.update(chunk)
             n_chunks, n_bytes = n_chunks + 1, n_bytes + len(chunk)
-        return {key: value[0], "n_chunks": n_chunks, "n_bytes": n_bytes, "sha256": digest.hexdigest()}
+        return {
+            key: value[0], "n_chunks": n_chunks, "n_bytes": n_bytes, "sha256": digest.hexdigest()
+        }
 
     def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (measure(*file) for file in by_file(batches, key))

@@ -103,7 +103,9 @@ def _waves(requests: DataFrame, prepared: DataFrame, pace: Pace) -> Iterator[Dat
     n_waves = None
     if row_bound(requests) > pace.urls_per_wave:
         sizes = requests.groupBy("host").count().where(f"count > {pace.urls_per_wave}")
-        large = materialize(sizes.selectExpr("host", f"ceil(count / {pace.urls_per_wave}) AS n_waves"))
+        large = materialize(
+            sizes.selectExpr("host", f"ceil(count / {pace.urls_per_wave}) AS n_waves")
+        )
         n_waves = large.agg(F.max("n_waves")).first()[0]
     if not n_waves:
         yield prepared
@@ -137,7 +139,7 @@ def _answers(requests: DataFrame, client: Client, pace: Pace, first_id: int) ->
 
 
 def _rows_of_answer(client: Client, request: dict, pace: Pace, capture_id: int) -> Iterator[dict]:
-    """The capture comes after its chunks. If the body breaks off, it is a failure that owns none."""
+    """The capture follows its chunks. If the body breaks off, it is a failure and owns none."""
     capture = dict(
         table=CAPTURES.name,
         capture_id=capture_id,

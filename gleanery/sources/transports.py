@@ -43,7 +43,7 @@ class Transport:
     """Answers requests. Subclasses give ``client``, and may add columns in ``prepare``."""
 
     def prepare(self, requests: DataFrame, kind: str, attempt: int) -> DataFrame:
-        """The requests for one ``kind`` of URL, with the columns that the client needs this time."""
+        """The requests for one ``kind`` of URL, with the columns that the client needs."""
         return requests
 
     def client(self) -> "Client":

@@ -14,7 +14,9 @@ from gleanery.sources.store import Store
 from gleanery.streaming.runner import start_stream
 from gleanery.tables import CAPTURE_ORDER, FLAG, INT, LONG, SIGHTING_ORDER, TEXT, TIME, Table
 
-NEW_TITLES = Table("new_titles", dict(title=TEXT, sighting_id=LONG, item_url=TEXT), order=("title",))
+NEW_TITLES = Table(
+    "new_titles", dict(title=TEXT, sighting_id=LONG, item_url=TEXT), order=("title",)
+)
 DOWNLOAD_PROGRESS = Table(
     "download_progress",
     dict(
@@ -27,7 +29,9 @@ DOWNLOAD_PROGRESS = Table(
     ),
     key=("sighting_id",),
 )
-SIGHTED_LINKS = Table("sighted_links", dict(sighting_id=LONG, ordinal=INT, url=TEXT), order=("url",))
+SIGHTED_LINKS = Table(
+    "sighted_links", dict(sighting_id=LONG, ordinal=INT, url=TEXT), order=("url",)
+)
 URL_ANSWERS = Table(
     "url_answers", dict(url=TEXT, fetched_at=TIME, capture_id=LONG, http_status=INT), order=("url",)
 )

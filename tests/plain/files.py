@@ -90,7 +90,9 @@ def sheet_cells(row):
 
 
 def _delivery(catalog, documents, records):
-    found = {("row", str(row["item_index"])): "\n".join(sheet_cells(row)).encode() for row in catalog}
+    found = {
+        ("row", str(row["item_index"])): "\n".join(sheet_cells(row)).encode() for row in catalog
+    }
     for kind, pattern, files in (
         ("document", r"doc/([\w-]+)", [(d["path"], d["content"]) for d in documents]),
         ("record", r"metadato/([\w-]*\.csv)", [(path, text.encode()) for path, text in records]),
@@ -107,7 +109,9 @@ def refresh_delivery(data):
     before = _delivery(data.catalog_rows, data.stored_assets, records)
     for item in added:
         if item["rows"] is not None:
-            csv.writer(text := io.StringIO(), delimiter="|").writerows(r["cells"] for r in item["rows"])
+            csv.writer(text := io.StringIO(), delimiter="|").writerows(
+                r["cells"] for r in item["rows"]
+            )
             records.append((item["metadata_path"], text.getvalue()))
     after = _delivery(data.catalog_rows + added, harvest_documents(data), records)
     for (kind, name), content in after.items():

@@ -80,7 +80,7 @@ def web(pages, log, flaky=(), busy=(), outages=()):
 
 
 def canned_http(log=None):
-    """Real HTTP handling, with answers put in beneath urllib's treatment of redirects and errors."""
+    """Real HTTP handling, with answers put in beneath urllib's redirects and errors."""
     answers = {
         "/moved": (302, "Location: /latin", b""),
         "/away": (302, "Location: http://gate/file", b""),

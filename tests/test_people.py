@@ -12,7 +12,7 @@ from tests.support import frame, rows_of
 
 
 def persons_found(spark, records):
-    """For records of host, area, subjects and {name: person}, each mention's true and found person."""
+    """Each mention's true and found person. A record is host, area, subjects, {name: person}."""
     rows, truth = [], {}
     for item, (host, area, subjects, authors) in enumerate(records):
         fields = [
@@ -21,7 +21,9 @@ def persons_found(spark, records):
             ("dc.subject.classification", area),
         ]
         for row_no, (label, value) in enumerate(fields, 1):
-            rows.append(dict(item_url=str(item), row_no=row_no, host=host, label=label, value=value))
+            rows.append(
+                dict(item_url=str(item), row_no=row_no, host=host, label=label, value=value)
+            )
         truth |= {(str(item), name): person for name, person in authors.items()}
     mentions = rows_of(disambiguate_authors(frame(spark, METADATA_ROWS, rows)))
     return [(truth[row["item_url"], row["name"]], row["person_id"]) for row in mentions]
@@ -60,7 +62,9 @@ def research_groups(n_groups):
         topics = [f"{area} {draw.randrange(n_groups)}" for _ in range(4)]
         members = [(common(first_names), common(surnames), common(surnames)) for _ in range(5)]
         for _ in range(draw.randint(2, 14)):
-            team = {spelling(*one): (group, one) for one in draw.sample(members, draw.randint(1, 4))}
+            team = {
+                spelling(*one): (group, one) for one in draw.sample(members, draw.randint(1, 4))
+            }
             where = host if draw.random() < 0.9 else f"h{draw.randrange(n_groups // 10)}"
             yield where, area, [*draw.sample(topics, 2), f"general {draw.randrange(5)}"], team
 
