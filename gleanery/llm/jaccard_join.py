@@ -4,15 +4,14 @@
 
 1. Every document's subsets are counted. A set with enough subsets of its own has no partner, and
    most of a corpus ends here, having shuffled a few bytes per word and no text.
-2. Each remaining set allocates its units by list length, and is verified against the sets at the
-   ends of its lists. That connects a group of near copies with about as many checks as members.
+2. Each remaining set allocates its units by list length, and is verified against the most central
+   sets on its lists. That connects a group of near copies with about as many checks as members.
 3. Sets that could still link with another group allocate again, now with one-deletion neighbours,
    and are verified against everything on their lists that is not yet in their group.
 
 No list is cut short, so no link between groups is lost, and no step pairs up a group's members.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -24,16 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm import segment_index as index
-from gleanery.llm.blocks import text_blocks
+from gleanery.llm.blocks import ranges, runs, text_blocks
 from gleanery.llm.frames import annotate, exact_copies, fetch, one_per_id, save, whole_text
 from gleanery.llm.segment_index import Answers, Sets, Similarity
 from gleanery.scale import limits
-from gleanery.scale.components import connected_groups
+from gleanery.scale.components import linked_groups
 from gleanery.scale.joins import hot_keys, lookup, narrow, tiled_join
 from gleanery.scale.ordering import running_total
 from gleanery.scale.scratch import row_bound
 
 _LINKS = "doc_a long, doc_b long, similarity double"
+# What a set weighs besides its text, which bounds the number of sets in a block.
+_SET_BYTES = 250
 
 
 class NearDuplicates(NamedTuple):
@@ -56,19 +57,20 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> NearDup
     """
     texts = one_per_id(docs, "text").select("doc_id", whole_text())
     copies = exact_copies(texts)
-    isolated = save(_isolated(texts, _sum(copies, "n_bytes"), rule))
-    originals = copies.where("doc_id = original").join(isolated, "doc_id", "left_anti")
-    sets = _in_blocks(texts, originals, rule)
+    judged = save(_isolation(texts, _sum(copies, "n_bytes"), rule))
+    originals = copies.where("doc_id = original").join(judged, "doc_id", "left")
+    places = _places(originals.where("is_isolated IS NOT TRUE").fillna(0), "n_unshared")
+    size = partial(_set_sizes, rule=rule)
+    sets = save(annotate(fetch(texts, places), size, "n_shingles long"))
 
-    pairs = _consult(sets, "place", rule, _subsets, _end_sets, "a long, b long")
-    links = _verified(pairs, sets, rule)
+    links = _links_to_central_sets(sets, rule)
     groups = _groups(links)
-    if row_bound(open_sets := _open_sets(sets, groups, rule)):
-        if row_bound(further := _verified(_listed_pairs(open_sets, rule), sets, rule)):
-            links = links.unionByName(further)
-            groups = _groups(links)
+    if (further := _further_links(sets, groups, rule)) is not None:
+        links = links.unionByName(further)
+        groups = _groups(links)
 
-    sizes = isolated.unionByName(sets.select("doc_id", "n_shingles"))
+    sizes = judged.where("is_isolated").select("doc_id", "n_shingles")
+    sizes = sizes.union(sets.select(sizes.columns))
     by_text = sizes.join(groups, "doc_id", "left").withColumnRenamed("doc_id", "original")
     documents = lookup(copies, by_text, "original").selectExpr(
         "doc_id",
@@ -87,8 +89,8 @@ def _sum(rows: DataFrame, column: str) -> int:
     return rows.agg(F.sum(column)).first()[0] or 0
 
 
-def _isolated(texts: DataFrame, n_bytes: int, rule: Similarity) -> DataFrame:
-    """The ``doc_id`` and ``n_shingles`` of the sets whose cheapest allocation reads no list."""
+def _isolation(texts: DataFrame, n_bytes: int, rule: Similarity) -> DataFrame:
+    """The sets that have subsets of their own, and whether their best allocation reads no list."""
     n_buckets = n_bytes // (10 * _block_bytes(texts)) + 1
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,24 +100,20 @@ def _isolated(texts: DataFrame, n_bytes: int, rule: Similarity) -> DataFrame:
     subsets = texts.mapInArrow(send, index.SUBSETS.schema)
     count = partial(index.count_unshared, n_buckets)
     unshared = index.SUBSETS.deliver(subsets, count, index.UNSHARED.schema)
-    judge = partial(index.isolated_sets, rule)
-    return index.UNSHARED.deliver(unshared, judge, "doc_id long, n_shingles long")
+    schema = "doc_id long, n_shingles long, n_unshared long, is_isolated boolean"
+    return index.UNSHARED.deliver(unshared, partial(index.judge_isolation, rule), schema)
 
 
-def _in_blocks(texts: DataFrame, chosen: DataFrame, rule: Similarity) -> DataFrame:
-    """The chosen texts with ``n_shingles``, their ``place`` from short to long, and a ``block``."""
-    order = ["n_bytes", "doc_id"]
-    places = save(running_total(chosen.select(order), order, "n_bytes + 1", "place"))
-    sets = fetch(texts, places).selectExpr(
-        "doc_id", "text", "place", f"place div {_block_bytes(texts)} AS block"
-    )
-    return save(
-        annotate(
-            sets,
-            lambda block: {"n_shingles": index.shingle_sets(block, rule).sizes},
-            "n_shingles long",
-        )
+def _places(chosen: DataFrame, by: str) -> DataFrame:
+    """Line documents up ``by`` a column, give each its ``place``, and cut the line into blocks."""
+    lined_up = running_total(
+        chosen.select(by, "doc_id", "n_bytes"), [by, "doc_id"], f"n_bytes + {_SET_BYTES}", "place"
     )
+    return save(lined_up.withColumn("block", F.expr(f"place div {_block_bytes(chosen)}")))
+
+
+def _set_sizes(texts: pa.Array, rule: Similarity) -> dict:
+    return {"n_shingles": index.shingle_sets(texts, rule).sizes}
 
 
 def _consult(
@@ -126,7 +124,7 @@ def _consult(
     ``listing`` gives the keys that some sets are listed under. Blocks reduce their own share of a
     list first, so a key that a third of the corpus has costs one entry per block.
     """
-    n_buckets = _sum(sets, "n_shingles") // limits.rows_per_task(sets.sparkSession) + 1
+    n_buckets = _sum(sets, "n_bytes") // _block_bytes(sets) + 1
 
     def read(block: pa.Table) -> tuple[Sets, np.ndarray]:
         return index.shingle_sets(block["text"].combine_chunks(), rule), block[label].to_numpy()
@@ -157,104 +155,157 @@ def _single_shingles(sets: Sets, rule: Similarity) -> tuple[np.ndarray, np.ndarr
     return sets.shingles, sets.owner
 
 
-def _end_sets(
+def _links_to_central_sets(sets: DataFrame, rule: Similarity) -> DataFrame:
+    """The links of each set to the heads of its lists, which have the fewest unshared subsets."""
+    pairs = save(_consult(sets, "place", rule, _subsets, _list_heads, "a long, b long"))
+    hot = hot_keys(pairs, "a", per_task=limits.rows_per_task(sets.sparkSession) // 100 + 1)
+    joined = pairs
+    for side in "ba":
+        texts = narrow(sets, "place", pairs, side).select("place", "doc_id", "n_shingles", "text")
+        texts = texts.toDF(side, f"doc_{side}", f"size_{side}", f"text_{side}")
+        joined = lookup(joined, texts, side, "inner", hot if side == "a" else {})
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            ids = np.append(block["doc_a"], block["doc_b"])
+            ids, first, row = np.unique(ids, return_index=True, return_inverse=True)
+            texts = pa.concat_arrays([block["text_a"], block["text"]]).take(first)
+            heads, members = row.reshape(2, -1)
+            starts, _ = runs(heads)
+            candidates = zip(heads[starts], np.split(members, starts[1:]))
+            yield _verify(texts, ids, ids, candidates, rule)
+
+    alike = joined.where(
+        f"100 * least(size_a, size_b) >= {rule.percent} * greatest(size_a, size_b)"
+    )
+    return save(alike.withColumnRenamed("text_b", "text").mapInArrow(verify, _LINKS))
+
+
+def _list_heads(
     block: pa.Table, sets: Sets, places: np.ndarray, answers: Answers, rule: Similarity
 ) -> pa.Table:
-    """Pair each set with the one that most often starts its lists, and most often ends them."""
+    """Pair each set ``b`` with the two sets ``a`` that head most of the lists it reads."""
     keys, reader = index.allocate(sets, places, answers, rule, with_deletions=False)
-    lists, pairs = answers[keys], []
-    for end in (lists.lowest, lists.highest):
-        named = pd.DataFrame({"a": places[reader], "b": end})[end != places[reader]]
-        votes = named.groupby(["a", "b"], as_index=False).size()
-        pairs.append(votes.sort_values("size", kind="stable").drop_duplicates("a", keep="last"))
-    return pa.table({side: pd.concat(pairs)[side].to_numpy(np.int64) for side in "ab"})
+    named = pd.DataFrame({"a": answers[keys].lowest, "b": places[reader]})
+    votes = named[named.a < named.b].groupby(["a", "b"], as_index=False).size()
+    pairs = votes.sort_values("size", ascending=False, kind="stable").groupby("b").head(2)
+    return pa.table({side: pairs[side].to_numpy(np.int64) for side in "ab"})
 
 
-def _open_sets(sets: DataFrame, groups: DataFrame, rule: Similarity) -> DataFrame:
-    """The sets with enough shingles in other groups, ``n_shared``, for a link to one of them."""
+def _further_links(sets: DataFrame, groups: DataFrame, rule: Similarity) -> DataFrame | None:
+    """Links that connect all the ``groups`` which any link connects, if there are such."""
     grouped = sets.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-    schema = f"{grouped.schema.toDDL()}, n_shared long"
-    return save(_consult(grouped, "group", rule, _single_shingles, _with_shared, schema))
+    schema = "group long, doc_id long, n_bytes long"
+    open_sets = save(_consult(grouped, "group", rule, _single_shingles, _open_sets, schema))
+    if not row_bound(open_sets):
+        return None
+    sets = save(fetch(sets.select("doc_id", "text"), _places(open_sets, "group")))
+    schema = "is_read boolean, key long, block long, lowest long, highest long, ids array<long>"
+    lists = save(_consult(sets, "group", rule, _subsets_and_neighbours, _block_lists, schema))
+    if lists.where("is_read").isEmpty():
+        return None
+
+    tile = ["block", "other_block"]
+    meetings = save(_meetings(lists).select(*tile, "ids", "other_ids").distinct()).groupBy(tile)
+    present = F.expr("array_distinct(flatten(collect_list(ids || other_ids))) AS ids")
+    members = save(meetings.agg(present).select(*tile, F.explode("ids").alias("doc_id")))
+    members = lookup(members, sets.select("doc_id", "group", "text"), "doc_id", "inner")
+    links = meetings.cogroup(members.groupBy(tile)).applyInArrow(
+        lambda met, texts: _links_in_tile(met, texts, rule), _LINKS
+    )
+    return links if row_bound(links := save(links)) else None
 
 
-def _with_shared(
+def _open_sets(
     block: pa.Table, sets: Sets, groups: np.ndarray, answers: Answers, rule: Similarity
 ) -> pa.Table:
+    """The sets with enough of their shingles in other groups for a link to one of them."""
     is_shared = answers[sets.shingles].cost(groups[sets.owner]) > 0
     n_shared = np.bincount(sets.owner[is_shared], minlength=len(groups))
     is_open = (n_shared > 0) & (100 * n_shared >= rule.percent * sets.sizes)
-    return block.append_column("n_shared", pa.array(n_shared)).filter(is_open)
-
+    return block.select(["group", "doc_id", "n_bytes"]).filter(is_open)
 
-def _listed_pairs(sets: DataFrame, rule: Similarity) -> DataFrame:
-    """The places of each set and of every possible partner in another group on its lists.
 
-    Groups meet before their members do, so a large group never runs through its own postings.
-    """
-    fields = ["group", "place", "n_shingles", "n_shared"]
-    schema = ", ".join(f"{name} long" for name in [*fields, "key"])
-
-    def keyed(block: pa.Table, keys: np.ndarray, owner: np.ndarray) -> pa.Table:
-        return block.select(fields).take(owner).append_column("key", pa.array(keys.view(np.int64)))
-
-    def probe(block: pa.Table, *allocation) -> pa.Table:
-        return keyed(block, *index.allocate(*allocation, with_deletions=True))
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            shingles = index.shingle_sets(block["text"], rule)
-            yield keyed(block, *_subsets_and_neighbours(shingles, rule))
-
-    probes = save(_consult(sets, "group", rule, _subsets_and_neighbours, probe, schema))
-    postings = narrow(sets.mapInArrow(post, schema), "key", probes)
-    postings = save(postings.withColumnsRenamed({name: f"other_{name}" for name in fields}))
-    readers = probes.select("key", "group").distinct()
-    listed = postings.select("key", "other_group").distinct()
-    meetings = save(tiled_join(readers, listed, "key").where("group != other_group"))
-    offers = save(tiled_join(meetings, postings, ["key", "other_group"]))
-    return (
-        tiled_join(probes, offers, ["key", "group"])
-        .where("(other_n_shingles AS n, other_place AS p) < (n_shingles AS n, place AS p)")
-        .where(
-            f"{100 + rule.percent} * least(n_shared, other_n_shared)"
-            f" >= {rule.percent} * (n_shingles + other_n_shingles)"
+def _block_lists(
+    block: pa.Table, sets: Sets, groups: np.ndarray, answers: Answers, rule: Similarity
+) -> pa.Table:
+    """Per key that spans several groups, the block's sets that read it and those that have it."""
+
+    def by_key(is_read: bool, keys: np.ndarray, owner: np.ndarray) -> pa.Table:
+        order = np.lexsort((owner, groups[owner], keys))
+        (starts, lengths), owner = runs(keys[order]), owner[order]
+        offsets = np.append(starts, len(owner)).astype(np.int32)
+        return pa.table(
+            {
+                "is_read": np.full(len(starts), is_read),
+                "key": keys[order[starts]].view(np.int64),
+                "block": np.full(len(starts), block["block"][0].as_py()),
+                "lowest": groups[owner[starts]],
+                "highest": groups[owner[starts + lengths - 1]],
+                "ids": pa.ListArray.from_arrays(offsets, block["doc_id"].to_numpy()[owner]),
+            }
         )
-        .selectExpr("place AS a", "other_place AS b")
-    )
 
+    keys, owner = _subsets_and_neighbours(sets, rule)
+    is_shared = answers[keys].count > 0
+    read = by_key(True, *index.allocate(sets, groups, answers, rule, with_deletions=True))
+    return pa.concat_tables([read, by_key(False, keys[is_shared], owner[is_shared])])
 
-def _verified(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """The links among pairs of places, judged on the words themselves and not on their hashes."""
-    pairs = save(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    texts_per_task = math.ceil(limits.rows_per_task(sets.sparkSession) / 100)
-    hot = hot_keys(pairs, "a", "b", per_task=texts_per_task)
-    joined = pairs
-    for side in "ba":
-        texts = narrow(sets, "place", pairs, side).selectExpr(
-            f"place AS {side}", f"doc_id AS doc_{side}", f"binary(text) AS text_{side}"
-        )
-        joined = lookup(joined, texts, side, "inner", hot)
-    return save(joined.mapInArrow(partial(_links, rule=rule), _LINKS))
 
+def _meetings(lists: DataFrame) -> DataFrame:
+    """Join each block's readers of a key to the sets that each block lists under it.
 
-def _links(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
-    def shingles(text: pa.BinaryScalar) -> set[tuple[bytes, ...]]:
-        words = text.as_py().lower().split()
-        return set(zip(*(words[step:] for step in range(min(rule.words, len(words))))))
-
-    held, first = None, set()
-    for batch in batches:
-        common, union = np.zeros((2, len(batch)), np.int64)
-        for row, place in enumerate(batch["a"].to_pylist()):
-            if place != held:
-                held, first = place, shingles(batch["text_a"][row])
-            second = shingles(batch["text_b"][row])
-            common[row] = len(first & second)
-            union[row] = len(first) + len(second) - common[row]
-        links = batch.select(["doc_a", "doc_b"]).append_column("similarity", pa.array(common / union))
-        yield links.filter(100 * common >= rule.percent * union)
+    Groups meet before their blocks do, so a large group never runs through its own postings.
+    """
+    span, other_span = ["key", "lowest", "highest"], ["key", "other_lowest", "other_highest"]
+    read = save(lists.where("is_read").drop("is_read"))
+    renamed = {name: f"other_{name}" for name in read.columns if name != "key"}
+    listed = narrow(lists.where("NOT is_read").drop("is_read"), "key", read)
+    listed = save(listed.withColumnsRenamed(renamed))
+    spans = tiled_join(read.select(span).distinct(), listed.select(other_span).distinct(), "key")
+    apart = save(spans.where("least(lowest, other_lowest) < greatest(highest, other_highest)"))
+    return tiled_join(read, save(tiled_join(apart, listed, other_span)), span)
+
+
+def _links_in_tile(meetings: pa.Table, members: pa.Table, rule: Similarity) -> pa.Table:
+    """Verify the candidates between two blocks. A pair that shares many lists counts once."""
+    ids, groups = members["doc_id"].to_numpy(), members["group"].to_numpy()
+    is_candidate, rows = np.zeros((len(ids), len(ids)), bool), pd.Index(ids)
+    for readers, listed in zip(meetings["ids"].to_numpy(), meetings["other_ids"].to_numpy()):
+        is_candidate[np.ix_(rows.get_indexer(readers), rows.get_indexer(listed))] = True
+    candidates = enumerate(map(np.flatnonzero, is_candidate))
+    return pa.table(_verify(members["text"].combine_chunks(), ids, groups, candidates, rule))
+
+
+def _verify(
+    texts: pa.Array,
+    ids: np.ndarray,
+    groups: np.ndarray,
+    candidates: Iterator[tuple[int, np.ndarray]],
+    rule: Similarity,
+) -> pa.RecordBatch:
+    """Count the exact overlap of each text with its candidates, for one link per joined group."""
+    sets, groups = index.numbered_sets(texts, rule), groups.copy()
+    starts, is_own = np.cumsum(sets.sizes) - sets.sizes, np.zeros(len(sets.shingles), bool)
+    links = [(ids[:0], ids[:0], np.empty(0))]
+    for one, others in candidates:
+        if not len(others := others[groups[others] != groups[one]]):
+            continue
+        own, sizes = sets.shingles[starts[one] : starts[one] + sets.sizes[one]], sets.sizes[others]
+        is_own[own] = True
+        is_common = is_own[sets.shingles[ranges(starts[others], sizes)]]
+        is_own[own] = False
+        common = np.add.reduceat(is_common, np.cumsum(sizes) - sizes)
+        union = len(own) + sizes - common
+        linked = np.flatnonzero(100 * common >= rule.percent * union)
+        joined, first = np.unique(groups[others[linked]], return_index=True)
+        groups[np.isin(groups, joined)] = groups[one]
+        linked = linked[first]
+        links.append(
+            (np.full(len(linked), ids[one]), ids[others[linked]], (common / union)[linked])
+        )
+    return pa.record_batch(list(map(np.concatenate, zip(*links))), ["doc_a", "doc_b", "similarity"])
 
 
 def _groups(links: DataFrame) -> DataFrame:
-    members = links.selectExpr("explode(array(doc_a, doc_b)) AS doc_id", "doc_a AS link")
-    return save(connected_groups(members, "doc_id", "link").select("doc_id", "group"))
+    return save(linked_groups(links, "doc_a", "doc_b").withColumnRenamed("node", "doc_id"))

@@ -15,7 +15,16 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gleanery.llm.blocks import mix, ranges, runs, split_words, window_hashes, words_left
+from gleanery.llm.blocks import (
+    Words,
+    distinct_pairs,
+    mix,
+    ranges,
+    runs,
+    split_words,
+    window_hashes,
+    words_left,
+)
 from gleanery.llm.parcels import Parcels
 
 # The lowest bit of a key tells a one-deletion neighbour from a whole subset.
@@ -99,11 +108,29 @@ class Lists(NamedTuple):
 def shingle_sets(texts: pa.Array, rule: Similarity) -> Sets:
     """A text with fewer words than a shingle is one shingle, and one without words has none."""
     words = split_words(pc.ascii_lower(texts))
-    is_start = words_left(words) >= np.minimum(words.counts, rule.words)[words.owner]
+    is_start = _shingle_starts(words, rule)
     shingles, owner = window_hashes(words, rule.words)[is_start], words.owner[is_start]
     is_first = ~pd.Series(shingles + mix(np.arange(len(texts)))[owner]).duplicated().to_numpy()
     owner = owner[is_first]
-    return Sets(mix(shingles[is_first]) & ~DELETION, owner, np.bincount(owner, minlength=len(texts)))
+    return Sets(
+        mix(shingles[is_first]) & ~DELETION, owner, np.bincount(owner, minlength=len(texts))
+    )
+
+
+def numbered_sets(texts: pa.Array, rule: Similarity) -> Sets:
+    """Like ``shingle_sets``, with numbers that are equal exactly for equal shingles, not hashes."""
+    words = split_words(pc.ascii_lower(texts))
+    starts, left = np.flatnonzero(_shingle_starts(words, rule)), words_left(words)
+    numbers = np.zeros(len(starts), np.int64)
+    for step in range(rule.words):
+        word = (words.ids.take(starts + step, mode="clip") + 1) * (left[starts] > step)
+        numbers = pd.factorize(numbers * (len(words.vocabulary) + 1) + word)[0]
+    owner, shingles = distinct_pairs(words.owner[starts], numbers)
+    return Sets(shingles, owner, np.bincount(owner, minlength=len(texts)))
+
+
+def _shingle_starts(words: Words, rule: Similarity) -> np.ndarray:
+    return words_left(words) >= np.minimum(words.counts, rule.words)[words.owner]
 
 
 def segments_of(sets: Sets, rule: Similarity) -> Segments:
@@ -150,16 +177,22 @@ def count_unshared(n_buckets: int, key, doc_id, size, band, is_shared) -> pa.Tab
     return UNSHARED.pack(bucket, doc_id=doc_id, size=size, band=band, count=count)
 
 
-def isolated_sets(rule: Similarity, **counts: np.ndarray) -> pa.Table:
-    """The sets that can allocate all their units to lists of their own, in each of their bands."""
+def judge_isolation(rule: Similarity, **counts: np.ndarray) -> pa.Table:
+    """A set ``is_isolated`` if in each of its bands it can give all units to lists of its own."""
     bands = pd.DataFrame(counts).groupby(["doc_id", "size", "band"], as_index=False).sum()
     doc_id, size, band, count = bands.to_numpy(np.int64).T
     largest = np.minimum(rule.max_partner(size), (2 << band) - 1)
     is_clear = count > rule.max_distance(size, largest)
-    doc_id, size = doc_id[is_clear], size[is_clear]
-    starts, n_clear = runs(doc_id)
-    isolated = starts[n_clear == rule.n_bands(size[starts])]
-    return pa.table({"doc_id": doc_id[isolated], "n_shingles": size[isolated]})
+    starts, _ = runs(doc_id)
+    n_bands = rule.n_bands(size[starts])
+    return pa.table(
+        {
+            "doc_id": doc_id[starts],
+            "n_shingles": size[starts],
+            "n_unshared": np.add.reduceat(count, starts) // n_bands,
+            "is_isolated": np.add.reduceat(is_clear, starts) == n_bands,
+        }
+    )
 
 
 def send_entries(keys: np.ndarray, labels: np.ndarray, block: int, n_buckets: int) -> pa.Table:
