@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.scale.claims import first_come
-from gleanery.scale.joins import hot_keys, lookup, narrow
+from gleanery.scale.joins import beside, hot_keys, lookup, narrow
 from gleanery.scale.ordering import numbered
 from gleanery.scale.scratch import mark_saved, materialize, row_bound
 
@@ -30,7 +30,7 @@ def drop_known(
     unknown = items = materialize(items)
     hot = hot_keys(items, *keys)
     for key in keys:
-        known = narrow(catalog.select(key), key, items)
+        known = beside(items, narrow(catalog.select(key), key, items))
         unknown = lookup(unknown, known, key, "left_anti", hot)
     return unknown.selectExpr(*items.columns)
 
@@ -48,7 +48,7 @@ def accept_new(items: DataFrame, catalog: DataFrame, order: Sequence[str]) -> Da
     items = materialize(items)
     places = assign_index(accepted_places(items, catalog, order), catalog, order)
     # Only the narrow places are sorted and numbered. The wide fields are joined to them once.
-    accepted = items.join(places, list(order)).select(*items.columns, "item_index")
+    accepted = lookup(items, places, order, "inner", {}).select(*items.columns, "item_index")
     return materialize(accepted) if row_bound(places) else mark_saved(accepted.limit(0), 0)
 
 

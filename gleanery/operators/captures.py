@@ -16,7 +16,7 @@ from gleanery.functions.sizes import byte_length, download_status
 from gleanery.operators.extraction import extract, promising_html
 from gleanery.profiles import REPOSITORY, Profile
 from gleanery.scale import limits
-from gleanery.scale.joins import narrow
+from gleanery.scale.joins import narrow, sift
 from gleanery.scale.ordering import first_per_key
 from gleanery.scale.scratch import row_bound, write_scratch
 from gleanery.sources.chunks import with_totals
@@ -124,7 +124,8 @@ class Crawl:
         pages = self._all_pages
         if pages is None:
             few = row_bound(wanted) <= _PAGES_PER_TASK
-            pages = kept_pages(self._near("url", wanted, column), fields, self.profile, few)
+            captures, _ = sift(self._files_with("url", wanted, column), "url", wanted, column)
+            pages = kept_pages(captures, fields, self.profile, few)
         return pages.selectExpr(f"url AS {column}", "address", *fields)
 
     def files(self, wanted: DataFrame, column: str, measured: bool) -> DataFrame:
@@ -154,7 +155,11 @@ class Crawl:
         return None if self._chunks is None else narrow(self._chunks, "capture_id", wanted)
 
     def _near(self, key: str, wanted: DataFrame, column: str) -> DataFrame:
-        """The captures that may be wanted.
+        """The captures that may be wanted."""
+        return narrow(self._files_with(key, wanted, column), key, wanted, column)
+
+    def _files_with(self, key: str, wanted: DataFrame, column: str) -> DataFrame:
+        """The captures in the files that hold wanted ones.
 
         Those of one batch often lie in a few recent files of a long crawl. The key column tells
         which, and then the contents of the other files are not read at all.
@@ -162,12 +167,12 @@ class Crawl:
         captures = self.captures
         if self._n_files > limits.task_count(wanted.sparkSession):
             file = "xxhash64(_metadata.file_path)"
-            holding = narrow(captures.selectExpr(key, file), key, wanted, column).drop(key)
+            holding = sift(captures.selectExpr(key, file), key, wanted, column)[0].drop(key)
             most = min(self._n_files // 2, _MAX_PICKED_FILES)
             files = [f"{row[0]}L" for row in holding.distinct().take(most + 1)]
             if len(files) <= most:
                 captures = captures.where(f"{file} IN ({', '.join(files)})" if files else "false")
-        return narrow(captures, key, wanted, column)
+        return captures
 
     def _is_most_of_the_crawl(self, wanted: DataFrame) -> bool:
         n_wanted = row_bound(wanted) * self._batches_ahead

@@ -9,7 +9,7 @@ from gleanery.operators.admission import accept_new
 from gleanery.operators.captures import Crawl
 from gleanery.operators.frontier import listing_frontier, resumed_frontier
 from gleanery.profiles import REPOSITORY, Profile
-from gleanery.scale.joins import narrow
+from gleanery.scale.joins import beside, narrow
 from gleanery.scale.scratch import mark_saved, materialize, materialize_wide, row_bound, subset
 from gleanery.sources.inputs import BadInputError, read_table
 from gleanery.sources.store import Store
@@ -169,7 +169,6 @@ def download_tables(outcomes: DataFrame, crawl: Crawl) -> dict[Table, DataFrame]
 
 def catalog_rows(publications: DataFrame, outcomes: DataFrame, documents: DataFrame) -> DataFrame:
     """The finished rows. Sizes come from the written ``documents``, so contents are read once."""
-    sized = outcomes.join(
-        documents.select("item_url", "path", "n_bytes"), ["item_url", "path"], "left"
-    )
+    sizes = beside(outcomes, documents.select("item_url", "path", "n_bytes"))
+    sized = outcomes.join(sizes, ["item_url", "path"], "left")
     return attachments.with_attachments(items.with_joined_names(publications), sized, "item_index")

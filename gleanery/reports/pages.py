@@ -8,7 +8,7 @@ from gleanery.operators.extraction import extract, match_selectors
 from gleanery.operators.items import with_joined_names
 from gleanery.profiles import REPOSITORY, Profile
 from gleanery.scale import limits
-from gleanery.scale.joins import narrow
+from gleanery.scale.joins import narrow, sift
 from gleanery.scale.scratch import materialize
 from gleanery.tables import CAPTURE_ORDER
 
@@ -76,7 +76,8 @@ def changed_items(captures: DataFrame, profile: Profile = REPOSITORY) -> DataFra
             "seen_at", "posexplode(array(old.capture_id, new.capture_id)) AS (version, capture_id)"
         )
     )
-    fields = extract(narrow(pages, "capture_id", versions), _COMPARED_FIELDS, profile)
+    changed, _ = sift(pages, "capture_id", versions)
+    fields = extract(changed, _COMPARED_FIELDS, profile)
     read = with_joined_names(fields.dropDuplicates(["capture_id"]).join(versions, "capture_id"))
     values = F.struct(*_COMPARED_FIELDS)
     compared = read.groupBy("url", "seen_at").agg(

@@ -40,7 +40,7 @@ def first_come(rows: DataFrame, keys: tuple[str, str], order: Sequence[str]) ->
         last_block = waiting.selectExpr(
             "*", "0L AS block", "0L AS first_block_a", "0L AS first_block_b"
         )
-        winners.append(_scan(last_block))
+        winners.append(_scan(last_block.coalesce(1)))
     return reduce(DataFrame.unionByName, winners).select("turn.*")
 
 
@@ -56,12 +56,12 @@ def _in_blocks(waiting: DataFrame, size: int, hot: HotKeys) -> DataFrame:
     blocks = marked = blocks.selectExpr(*_KEYS, "turn", f"place div {size} AS block")
     for key, name in zip(_KEYS, ("first_block_a", "first_block_b")):
         marked = lookup(marked, blocks.groupBy(key).agg(F.min("block").alias(name)), key, hot=hot)
-    return marked
+    return marked.repartition("block")
 
 
 def _scan(blocks: DataFrame) -> DataFrame:
     schema = blocks.select(*_KEYS, "turn").schema
-    in_order = blocks.repartition("block").sortWithinPartitions("block", "turn")
+    in_order = blocks.sortWithinPartitions("block", "turn")
     return in_order.mapInArrow(_certain_winners, schema)
 
 

@@ -62,13 +62,20 @@ def lookup(
     if hot is None:
         hot = hot_keys(rows, columns)
     if not hot:
-        return rows.join(table, columns, how)
+        return rows.join(beside(rows, table), columns, how)
     _require_same_types(rows.select(columns), table.select(columns))
     dealt = rows.withColumn("_slice", _own_slice(rows, columns, hot))
     copied = table.withColumn("_slice", _every_slice(columns, hot))
     return dealt.join(copied, [*columns, "_slice"], how).drop("_slice")
 
 
+def beside(saved: DataFrame, table: DataFrame) -> DataFrame:
+    """``table``, for a join with ``saved`` rows. If both are tiny, they meet in one task."""
+    bound = known_bound(saved)
+    are_few = bound is not None and bound < limits.few_rows(saved.sparkSession)
+    return table.coalesce(1).hint("merge") if are_few and limits.is_light(table) else table
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: Key) -> DataFrame:
     """Inner join for keys that repeat on both sides.
 
@@ -148,8 +155,9 @@ def _grids(left: DataFrame, right: DataFrame, key: list[str], per_task: int) ->
 def narrow(
     table: DataFrame, key: str, wanted: DataFrame, wanted_key: str | None = None
 ) -> DataFrame:
-    """Drop rows of ``table`` that cannot match ``wanted``. An exact join has to follow."""
-    return sift(table, key, wanted, wanted_key)[0]
+    """Drop rows that cannot match ``wanted`` from a large ``table``. An exact join must follow."""
+    may_match, _ = sift(table, key, wanted, wanted_key)
+    return table if limits.is_light(table) else may_match
 
 
 def sift(

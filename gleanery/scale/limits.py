@@ -24,6 +24,17 @@ def task_count(spark: SparkSession) -> int:
     return max(cores, min(shuffle_partitions, 4 * cores))
 
 
+def few_rows(spark: SparkSession) -> int:
+    """Below this many rows, one task is done before several could be coordinated."""
+    return rows_per_task(spark) // 20
+
+
+def is_light(rows: DataFrame) -> bool:
+    """Whether Spark estimates ``rows`` at the bytes of ``few_rows`` or less: about a megabyte."""
+    estimate = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    return estimate < 100 * few_rows(rows.sparkSession)
+
+
 def spread(scanned: DataFrame) -> DataFrame:
     """Deal out a scan of a few megabytes that has fewer splits than there are cores.
 

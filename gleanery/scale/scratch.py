@@ -47,9 +47,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     shared_folder(rows.sparkSession)
     seen = Observation()
     saved = rows.observe(seen, F.expr("count(1) AS n")).checkpoint()
-    # Told that a few rows lie in one partition, Spark groups and sorts them without a shuffle.
-    are_few = seen.get["n"] < limits.rows_per_task(rows.sparkSession) // 20
-    return mark_saved(saved.coalesce(1) if are_few else saved, seen.get["n"])
+    if (n_rows := seen.get["n"]) < limits.few_rows(rows.sparkSession):
+        # Told their number and that they lie in one partition, Spark groups, sorts and joins a few
+        # rows without a shuffle.
+        saved = saved.coalesce(1).limit(n_rows)
+    return mark_saved(saved, n_rows)
 
 
 def write_scratch(rows: DataFrame, *partition_by: str) -> DataFrame:

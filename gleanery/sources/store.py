@@ -238,7 +238,8 @@ class Store:
                 doubtful, clear = sift(rows, column, withdrawn)
                 rows = clear.unionByName(doubtful.join(withdrawn, column, "left_anti"))
             scans.append(rows)
-        return reduce(DataFrame.unionByName, scans or [empty(self.spark, stored)])
+        rows = reduce(DataFrame.unionByName, scans or [empty(self.spark, stored)])
+        return rows.coalesce(1) if scans and limits.is_light(rows) else rows
 
     def _parts(self, table: Table) -> list[dict]:
         return self._state["tables"].get(table.name, [])
