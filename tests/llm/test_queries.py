@@ -88,7 +88,8 @@ def test_against_brute_force(sample, read, name):
     if name == "benchmark_contamination":
         inputs.append([(row["item_id"], row["text"]) for row in read("benchmark")])
     expected = list(getattr(plain, name)(*inputs))
-    assert_rows(sample(name).select(list(expected[0])), expected)
+    exact_columns = [column for column in sample(name).column_names if column in expected[0]]
+    assert_rows(sample(name).select(exact_columns), expected)
 
 
 def test_archived_pages_against_sql(sample, data_dir):
