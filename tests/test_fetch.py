@@ -44,7 +44,7 @@ def web(pages, log, flaky=(), busy=(), outages=()):
     """A transport that notes each request in ``log``. Home pages answer 404, unknown URLs never.
 
     ``flaky`` URLs fail their first request, and ``busy`` ones answer it with 500. ``outages`` says
-    for how many waits the host is down in each kind of round.
+    for how many waits the host is down when each kind of URL is first requested.
     """
 
     class Web(Transport, Client):
@@ -189,7 +189,7 @@ def test_a_live_harvest_outlasts_faulty_answers_and_a_stop(spark, store, tmp_pat
     assert counts == dict.fromkeys(site.SMALL_SITE, 1) | {flaky: 2, busy: 2}
 
 
-def test_outages_in_every_round_change_nothing_in_the_end(spark, store, tmp_path, undisturbed):
+def test_outages_at_every_step_change_nothing_in_the_end(spark, store, tmp_path, undisturbed):
     outages = dict(listing=3, item=3, record=3, file=6)
     transport = web(site.SMALL_SITE, tmp_path / "log", outages=outages)
     options = dict(
