@@ -270,9 +270,15 @@ def _meetings(lists: DataFrame) -> DataFrame:
 def _links_in_tile(meetings: pa.Table, members: pa.Table, rule: Similarity) -> pa.Table:
     """Verify the candidates between two blocks. A pair that shares many lists counts once."""
     ids, groups = members["doc_id"].to_numpy(), members["group"].to_numpy()
-    is_candidate, rows = np.zeros((len(ids), len(ids)), bool), pd.Index(ids)
-    for readers, listed in zip(meetings["ids"].to_numpy(), meetings["other_ids"].to_numpy()):
-        is_candidate[np.ix_(rows.get_indexer(readers), rows.get_indexer(listed))] = True
+
+    def rows(side: str) -> list[np.ndarray]:
+        lists = meetings[side].combine_chunks()
+        ends = np.cumsum(lists.value_lengths().to_numpy())
+        return np.split(pd.Index(ids).get_indexer(lists.flatten().to_numpy()), ends[:-1])
+
+    is_candidate = np.zeros((len(ids), len(ids)), bool)
+    for readers, listed in zip(rows("ids"), rows("other_ids")):
+        is_candidate[readers[:, None], listed] = True
     candidates = enumerate(map(np.flatnonzero, is_candidate))
     return pa.table(_verify(members["text"].combine_chunks(), ids, groups, candidates, rule))
 

@@ -31,8 +31,8 @@ from gleanery.llm.parcels import Parcels
 DELETION = np.uint64(1)
 SUBSETS = Parcels(key="u4", doc_id="i8", size="i4", band="u1", is_shared="?")
 UNSHARED = Parcels(doc_id="i8", size="i4", band="u1", count="i4")
-ENTRIES = Parcels(key="u8", block="i4", count="i4", lowest="i8", highest="i8")
-LISTS = Parcels(subset="u8", count="(2,)i8", lowest="(2,)i8", highest="(2,)i8")
+ENTRIES = Parcels(key="u8", block="i4", count="i4", lowest="i8", n_lowest="i4")
+LISTS = Parcels(subset="u8", count="(2,)i8", lowest="(2,)i8", n_lowest="(2,)i8")
 
 
 @dataclass(frozen=True)
@@ -94,15 +94,18 @@ class Segments(NamedTuple):
 
 
 class Lists(NamedTuple):
-    """Of some inverted lists, the length and the lowest and highest label among their sets."""
+    """Of some inverted lists, the length, the lowest label on each, and how many sets have that."""
 
     count: np.ndarray
     lowest: np.ndarray
-    highest: np.ndarray
+    n_lowest: np.ndarray
 
     def cost(self, label: np.ndarray) -> np.ndarray:
-        """What it costs a set to read each list: nothing, if no other label is on it."""
-        return np.where((self.lowest == label) & (self.highest == label), 0, self.count)
+        """What it costs a set to read each list: nothing, if no other label is on it.
+
+        A large group nearly always has the lowest id on its lists, and does not pay for itself.
+        """
+        return self.count - self.n_lowest * (self.lowest == label)
 
 
 def shingle_sets(texts: pa.Array, rule: Similarity) -> Sets:
@@ -198,29 +201,25 @@ def judge_isolation(rule: Similarity, **counts: np.ndarray) -> pa.Table:
 def send_entries(keys: np.ndarray, labels: np.ndarray, block: int, n_buckets: int) -> pa.Table:
     """A block's part of the inverted lists: one summary per key, however many sets have it."""
     codes, keys = pd.factorize(keys)
-    lists = _merge(codes, len(keys), Lists(np.ones(len(codes), np.int64), labels, labels))
+    ones = np.ones(len(codes), np.int64)
+    lists = _merge(codes, len(keys), Lists(ones, labels, ones))
     block = np.full(len(keys), block)
     return ENTRIES.pack(_bucket(keys, n_buckets), key=keys, block=block, **lists._asdict())
 
 
-def answer_entries(key, block, count, lowest, highest) -> pa.Table:
+def answer_entries(key, block, **parts) -> pa.Table:
     """Merge a bucket's summaries, and return to each block those that span several labels.
 
     An answer describes both lists of a subset: the sets that have it whole, and after a deletion.
     """
     codes, subsets = pd.factorize(key & ~DELETION)
     cells = 2 * codes + (key & DELETION).astype(np.int64)
-    merged = _merge(cells, 2 * len(subsets), Lists(count.astype(np.int64), lowest, highest))
-    count, lowest, highest = (column.reshape(-1, 2) for column in merged)
-    is_mixed = (np.minimum(*lowest.T) != np.maximum(*highest.T))[codes]
+    merged = _merge(cells, 2 * len(subsets), Lists(**parts))
+    both = Lists(*(column.reshape(-1, 2) for column in merged))
+    is_mixed = both.cost(np.minimum(*both.lowest.T)[:, None]).any(axis=1)[codes]
     codes = codes[is_mixed]
-    return LISTS.pack(
-        block[is_mixed],
-        subset=subsets[codes],
-        count=count[codes],
-        lowest=lowest[codes],
-        highest=highest[codes],
-    )
+    answers = {name: column[codes] for name, column in both._asdict().items()}
+    return LISTS.pack(block[is_mixed], subset=subsets[codes], **answers)
 
 
 class Answers:
@@ -271,10 +270,11 @@ def allocate(
 
 
 def _merge(cells: np.ndarray, n_cells: int, parts: Lists) -> Lists:
-    limits = np.iinfo(np.int64)
-    merged = Lists(*(np.full(n_cells, start) for start in (0, limits.max, limits.min)))
-    for combine, total, part in zip((np.add, np.minimum, np.maximum), merged, parts):
-        combine.at(total, cells, part)
+    merged = Lists(*(np.full(n_cells, start) for start in (0, np.iinfo(np.int64).max, 0)))
+    np.add.at(merged.count, cells, parts.count.astype(np.int64))
+    np.minimum.at(merged.lowest, cells, parts.lowest)
+    is_lowest = parts.lowest == merged.lowest[cells]
+    np.add.at(merged.n_lowest, cells, parts.n_lowest.astype(np.int64) * is_lowest)
     return merged
 
 
