@@ -1,9 +1,9 @@
 """Harvest live repositories, fetching pages and files as the harvest comes to need them.
 
-When a request goes wrong, the host's home page tells why. If that answers, the URL is at fault: it
-gets a few more attempts, and then becomes a reject or a failed download. If it does not, the host
-is down. Its URLs then lose no attempt, and the harvest goes no further until the host is back. So
-no publication is ever cataloged without a record or file that an outage withheld.
+When a request goes wrong, the host is asked for its home page or its ``robots.txt``. If it answers,
+the URL is at fault: it gets a few more attempts, and then becomes a reject or a failed download. If
+not, the host is down. Its URLs then lose no attempt, and the harvest goes no further until the host
+is back. So no publication is ever cataloged without a record or file that an outage withheld.
 """
 
 import logging

@@ -20,6 +20,7 @@ from gleanery.tables import CAPTURE_ORDER
 # Statuses of a server that is in trouble or asks to come back later.
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 PAGE_TYPES = ("text/html", "application/xhtml+xml")
+PROBE_PATHS = ("/", "/robots.txt")
 NOT_RECORDED = "not recorded"
 _URL_SYNTAX = "%/:=&?~+!$,;'@()*[]"
 
@@ -62,9 +63,12 @@ class Client:
         raise NotImplementedError
 
     def is_up(self, url: str, timeout: float) -> bool:
-        """Whether the host of ``url`` works, judging by its home page. Even a 404 will do."""
+        """Whether the host of ``url`` answers for one of ``PROBE_PATHS``. Even a 404 will do."""
+        return any(self._answers(url, path, timeout) for path in PROBE_PATHS)
+
+    def _answers(self, url: str, path: str, timeout: float) -> bool:
         try:
-            answer = self.get(dict(url=urljoin(url, "/"), is_file=False), timeout)
+            answer = self.get(dict(url=urljoin(url, path), is_file=False), timeout)
         except ValueError:
             # A malformed link has no host to wait for.
             return True
