@@ -20,20 +20,25 @@ _TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _PAIR = ["rarest", "second", "gap"]
 
 
-def build_index(docs: DataFrame, path: str | None = None) -> DataFrame:
+def build_index(docs: DataFrame, path: str | None = None, sort: bool = True) -> DataFrame:
     """Write the postings ``term``, ``doc_id`` and ``position`` to a new folder, and read them back.
 
     A to Z count as lower case, and any other ASCII character but a digit ends a word. A null or
     empty text has no postings, and repeated ids count once. Without a ``path`` the index goes to
     the shared folder.
+
+    With ``sort``, each term's postings lie together in their shard. That suits an index that is
+    kept, but takes most of a task's memory. Searches give the same matches either way.
     """
     spark = docs.sparkSession
     path = path or fresh_folder(spark, "index")
     postings = one_per_id(docs, "text").select(
         "doc_id", F.posexplode(_terms(F.col("text"))).alias("position", "term")
     )
-    # Sorting by a number is a radix sort, and brings each list together all the same.
-    postings.sortWithinPartitions(F.hash("term")).write.parquet(path, compression="zstd")
+    if sort:
+        # Sorting by a number is a radix sort, and brings each list together all the same.
+        postings = postings.sortWithinPartitions(F.hash("term"))
+    postings.write.parquet(path, compression="zstd")
     return spark.read.schema(postings.schema).parquet(path)
 
 
