@@ -32,7 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each id whose text has a passage of the benchmark. Null texts and null ids stay."""
-    return without(docs, find_matches(build_index(docs), read(spark, sf_dir, "benchmark")))
+    index = build_index(docs, sort=False)
+    return without(docs, find_matches(index, read(spark, sf_dir, "benchmark")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
