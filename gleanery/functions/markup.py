@@ -114,11 +114,12 @@ class _Tree:
                 self._open(self._implied_row)
         elif name == "a" and self._depths["a"][-1]:
             self.end("a")
-        self._open(tag)
-        if tag.text:
-            self.open[-1].append(tag.text)
         if name in _VOID or tag.text is not None or tag.closes_itself and self.is_in_graphics():
-            self._close_from(len(self.open) - 1)
+            leaf = Element([tag.text] if tag.text else ())
+            leaf.tag = tag
+            self.open[-1].append(leaf)
+        else:
+            self._open(tag)
 
     def end(self, name: str) -> None:
         if name == self.open[-1].tag.name:
@@ -155,10 +156,12 @@ class _Tree:
 
     def _close(self, names: Iterable[str], barriers: Iterable[str], inside: bool = False) -> bool:
         """Close the innermost open element among ``names``, or only what is open inside it."""
-        depth = self._innermost(names)
-        if is_reached := depth > 0 and depth >= self._innermost(barriers):
-            self._close_from(depth + inside)
-        return is_reached
+        depth = len(self.open) - 1
+        if self.open[-1].tag.name not in names:
+            if not (depth := self._innermost(names)) or depth < self._innermost(barriers):
+                return False
+        self._close_from(depth + inside)
+        return True
 
     def _close_from(self, depth: int) -> None:
         while len(self.open) > depth:
