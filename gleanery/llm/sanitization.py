@@ -146,7 +146,7 @@ def _disclosing(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFr
     nearby = lookup(mentions, entities, "entity", "inner").withColumn("term", F.explode("terms"))
     pairs = supported(nearby, ["entity", "n_entity", "term"], "n_both")
     counts = texts.mapInArrow(partial(_term_counts, policy=policy), "term string, n long")
-    counts = narrow(counts, "term", pairs).groupBy("term").agg(F.sum("n").alias("n_term"))
+    counts = counts.groupBy("term").agg(F.sum("n").alias("n_term"))
 
     information = F.log(F.lit(texts.count()) / F.col("n_entity"))
     revealed = information + F.log(F.col("n_both") / F.col("n_term"))
