@@ -15,8 +15,8 @@ from gleanery.llm.frames import join_table, one_per_id, save
 from gleanery.scale.joins import narrow
 from gleanery.scale.scratch import fresh_folder
 
-# Digits, the letters a to z and everything beyond ASCII.
-_TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# ASCII digits and letters, and everything beyond ASCII.
+_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 _PAIR = ["rarest", "second", "gap"]
 
 
@@ -32,9 +32,10 @@ def build_index(docs: DataFrame, path: str | None = None, sort: bool = True) ->
     """
     spark = docs.sparkSession
     path = path or fresh_folder(spark, "index")
-    postings = one_per_id(docs, "text").select(
-        "doc_id", F.posexplode(_terms(F.col("text"))).alias("position", "term")
+    words = one_per_id(docs, "text").select(
+        "doc_id", F.posexplode(_words("text")).alias("position", "word")
     )
+    postings = words.select("doc_id", "position", _term(F.col("word")).alias("term"))
     if sort:
         # Sorting by a number is a radix sort, and brings each list together all the same.
         postings = postings.sortWithinPartitions(F.hash("term"))
@@ -104,13 +105,19 @@ def contamination_report(docs: DataFrame, index: DataFrame, matches: DataFrame)
     )
 
 
-def _terms(text: Column) -> Column:
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_TERM), 0)
+def _words(column: str) -> Column:
+    return F.regexp_extract_all(column, F.lit(_WORD), 0)
+
+
+def _term(word: Column) -> Column:
+    """``word`` with A to Z in lower case. ``lower`` is far cheaper, but changes other letters."""
+    is_ascii = F.octet_length(word) == F.length(word)
+    by_letter = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(is_ascii, F.lower(word)).otherwise(by_letter)
 
 
 def _item_phrases(benchmark: DataFrame, window: int) -> DataFrame:
-    items = benchmark.select("item_id", _terms(F.col("text")).alias("words"))
+    items = benchmark.select("item_id", F.transform(_words("text"), _term).alias("words"))
     starts = f"explode(sequence(1, greatest(size(words) - {window - 1}, 1))) AS start"
     return (
         items.where("item_id IS NOT NULL AND size(words) > 0")

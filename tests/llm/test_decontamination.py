@@ -1,5 +1,7 @@
 """Phrase and proximity search in the positional index."""
 
+import string
+
 from gleanery.llm.decontamination import build_index, contamination_report, find_matches
 from gleanery.scale import limits
 from tests.llm import plain
@@ -39,6 +41,20 @@ def test_the_report_equals_a_scan_for_every_window(spark, configure):
     assert_rows(report, [dict(row, near_item_ids=[]) for row in expected])
 
 
+def test_only_ascii_ends_a_word_or_changes_case(spark):
+    all_of_ascii = "".join(map(chr, range(128)))
+    beyond = "ÉCOLE \N{KELVIN SIGN}M A\x80B\N{NO-BREAK SPACE}C X\N{GRINNING FACE}\U0010ffff"
+    assert tuples(build_index(documents(spark, [all_of_ascii, beyond]))) == [
+        (0, 0, string.digits),
+        (0, 1, string.ascii_lowercase),
+        (0, 2, string.ascii_lowercase),
+        (1, 0, "École"),
+        (1, 1, "\N{KELVIN SIGN}m"),
+        (1, 2, "a\x80b\N{NO-BREAK SPACE}c"),
+        (1, 3, "x\N{GRINNING FACE}\U0010ffff"),
+    ]
+
+
 def test_proximity_forgives_small_shifts_only(spark, tmp_path):
     texts = ["x a b c d e", "a b x c d e", "a c b d e", "a b x x c d e", "a b c x e"]
     build_index(documents(spark, texts), str(tmp_path / "index"))
