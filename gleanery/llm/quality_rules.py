@@ -161,9 +161,9 @@ def _profile_counts(batches: Iterator[pa.RecordBatch], rules: Rules) -> Iterator
         languages = block["lang"].dictionary_encode()
         language = np.where(np.logical_or(*faults), -1, languages.indices.to_numpy())
 
-        def counted(owner: np.ndarray, value: np.ndarray) -> tuple[
-            pa.Array, np.ndarray, np.ndarray
-        ]:
+        def counted(
+            owner: np.ndarray, value: np.ndarray
+        ) -> tuple[pa.Array, np.ndarray, np.ndarray]:
             keys = language[owner].astype(np.int64) << 32 | value
             keys, counts = np.unique(keys[keys >= 0], return_counts=True)
             return languages.dictionary.take(keys >> 32), keys & 0xFFFFFFFF, counts

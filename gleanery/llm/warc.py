@@ -251,9 +251,9 @@ def _write_drafts(
         yield pa.record_batch({"name": [name]})
 
 
-def _publish(batches: Iterator[pa.RecordBatch], drafts: str, folder: str) -> Iterator[
-    pa.RecordBatch
-]:
+def _publish(
+    batches: Iterator[pa.RecordBatch], drafts: str, folder: str
+) -> Iterator[pa.RecordBatch]:
     (system, target), source = file_system(folder), open_drafts(drafts)
     for batch in batches:
         for name in batch["name"].to_pylist():
