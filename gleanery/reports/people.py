@@ -13,7 +13,7 @@ A repository or a subject area is never enough to join two people who have diffe
 nothing joins names that contradict each other.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions import text
@@ -21,7 +21,7 @@ from gleanery.reports.authors import AUTHOR_LABEL
 from gleanery.reports.records import AREA_LABEL, SUBJECT_LABEL, item_subjects
 from gleanery.scale.components import connected_groups
 from gleanery.scale.joins import hot_keys, lookup, tiled_join
-from gleanery.scale.scratch import materialize
+from gleanery.scale.scratch import materialize, write_scratch
 
 # Spellings that sound alike, as patterns with their common form, in the order of applying them.
 SOUNDS = {
@@ -36,9 +36,6 @@ SOUNDS = {
 }
 # A clue joins mentions if fewer of their block than this are expected to have it by chance.
 MAX_CHANCE_MATCHES = 0.05
-# A team is represented by the members whose names hash lowest. Two teams that overlap much share
-# one of these, and a team's clues grow with its size and not with its square.
-TEAM_SKETCH = 8
 # Frequencies in a small table say little, so every scope counts as this many items larger.
 _UNSEEN_MENTIONS = {"everywhere": 10_000, "host": 200}
 _NAME_PARTS = ("first_name", "middle_initial", "middle_name", "second_surname")
@@ -131,40 +128,85 @@ def _telling_clues(mentions: DataFrame, metadata_rows: DataFrame) -> DataFrame:
     """The rare clues that a mention shares with others of its block, and their ``weight``.
 
     Each co-author and subject is a clue twice: anywhere, and within the mention's repository, where
-    there are fewer namesakes. Its chance is judged by how many other items have it.
+    there are fewer namesakes. Its chance is judged by how many other items have it. Clues that the
+    very same mentions share are given as one, with the sum of their weights.
     """
-    members = mentions.select("item_url", "block").distinct()
-    recurring = members.groupBy("block").count().where("count > 1")
-    place = F.row_number().over(Window.partitionBy("item_url").orderBy("block"))
-    sketches = lookup(members, recurring, "block", "left_semi", hot_keys(mentions, "block"))
-    coauthors = sketches.withColumn("place", place).where(F.col("place") <= TEAM_SKETCH)
-    facts = coauthors.selectExpr("item_url", "block AS fact").union(
-        item_subjects(metadata_rows, SUBJECT_LABEL).selectExpr("item_url", "xxhash64(0, subject)")
-    )
-
     scoped = mentions.selectExpr(
-        "item_url", "mention", "block", *_NAME_PARTS, "explode(array('', '/' || host)) AS scope"
-    )
-    clues = tiled_join(scoped, materialize(facts), "item_url").where("fact != block")
-    clues = materialize(clues.withColumn("clue", F.xxhash64("scope", "fact")))
-    shared = clues.groupBy("scope", "block", "clue").agg(
-        F.count_distinct("item_url").alias("n_both")
+        "xxhash64(item_url) AS item",
+        "mention",
+        "block",
+        *_NAME_PARTS,
+        "explode(array('', '/' || host)) AS scope",
+    ).where("scope IS NOT NULL")
+    seat = ["scope", "block"]
+    blocks = scoped.groupBy(seat).agg(F.count_distinct("item").alias("n_block"))
+    blocks = materialize(blocks.where("n_block > 1"))
+    recurring = write_scratch(lookup(scoped, blocks, seat, "left_semi"))
+    subjects = item_subjects(metadata_rows, SUBJECT_LABEL)
+    subjects = subjects.selectExpr("xxhash64(item_url) AS item", "xxhash64(0, subject) AS fact")
+    subjects = materialize(subjects.distinct())
+
+    members = _with_teams(recurring)
+    found = _team_clues(members).unionByName(_subject_clues(recurring, subjects))
+    shared = found.groupBy(*seat, "clue").agg(
+        F.sum("n_items").alias("n_both"), F.bit_xor("holder").alias("holders")
     )
     shared = materialize(shared.where("n_both > 1"))
-    hot = hot_keys(shared, "clue", ["scope", "block"], "scope")
-    for rows, key, name in (
-        (clues, ["clue"], "n_clue"),
-        (scoped, ["scope", "block"], "n_block"),
-        (scoped, ["scope"], "n_scope"),
+    hot = hot_keys(shared, "clue", seat, "scope")
+    facts = recurring.selectExpr("item", "block AS fact").distinct().union(subjects)
+    for counts, key in (
+        (_clue_counts(scoped, facts), "clue"),
+        (blocks, seat),
+        (scoped.groupBy("scope").agg(F.count_distinct("item").alias("n_scope")), "scope"),
     ):
-        n_items = rows.groupBy(key).agg(F.count_distinct("item_url").alias(name))
-        shared = lookup(shared, n_items, key, "inner", hot)
+        shared = lookup(shared, counts, key, "inner", hot)
     unseen = "if(scope = '', {everywhere}, {host})".format(**_UNSEEN_MENTIONS)
     chance = F.expr(f"(n_block - 1) * (n_clue - n_both + 0.1D) / (n_scope - n_block + {unseen})")
-    telling = shared.where(chance <= MAX_CHANCE_MATCHES).select(
-        "block", "clue", (-F.log(chance)).alias("weight")
+    telling = shared.where(chance <= MAX_CHANCE_MATCHES).groupBy(*seat, "holders")
+    telling = telling.agg(F.min("clue").alias("clue"), F.sum(-F.log(chance)).alias("weight"))
+    telling = write_scratch(telling.select("block", "clue", "weight"))
+
+    held = materialize(lookup(found.drop("n_items"), telling, ["block", "clue"], "inner"))
+    holding = members.withColumn("holder", F.explode(F.array("team", "item")))
+    clues = tiled_join(holding, held, ["holder", *seat])
+    return clues.select("mention", "block", *_NAME_PARTS, "clue", "weight")
+
+
+def _with_teams(recurring: DataFrame) -> DataFrame:
+    """Add the ``team``, which is equal for items with the same blocks in the same scopes."""
+    teams = recurring.groupBy("item").agg(
+        F.expr("xxhash64(sort_array(collect_set(xxhash64(scope, block)))) AS team")
+    )
+    return write_scratch(lookup(recurring, teams, "item", "inner"))
+
+
+def _team_clues(members: DataFrame) -> DataFrame:
+    """Every co-author of each block in a team, once for all of the team's ``n_items``."""
+    seats = members.groupBy(F.col("team").alias("holder"), "scope", "block")
+    seats = write_scratch(seats.agg(F.count_distinct("item").alias("n_items")))
+    return _clues(seats, seats.where("scope = ''").selectExpr("holder", "block AS fact"))
+
+
+def _subject_clues(recurring: DataFrame, subjects: DataFrame) -> DataFrame:
+    seats = recurring.selectExpr("item AS holder", "scope", "block", "1L AS n_items").distinct()
+    return _clues(seats, subjects.withColumnRenamed("item", "holder"))
+
+
+def _clues(seats: DataFrame, facts: DataFrame) -> DataFrame:
+    """Give the blocks of each ``holder``, a team or an item, its facts as clues, in tiles."""
+    pairs = tiled_join(seats, facts, "holder").where("fact != block")
+    return write_scratch(pairs.withColumn("clue", F.xxhash64("scope", "fact")).drop("fact"))
+
+
+def _clue_counts(scoped: DataFrame, facts: DataFrame) -> DataFrame:
+    """In how many items each ``clue`` is one for some mention. Nobody is their own co-author."""
+    items = scoped.groupBy("item", "scope").agg(
+        F.expr("if(min(block) = max(block), min(block), NULL) AS only_block")
+    )
+    clues = lookup(facts, items, "item", "inner").where("NOT fact <=> only_block")
+    return clues.groupBy(F.xxhash64("scope", "fact").alias("clue")).agg(
+        F.count("*").alias("n_clue")
     )
-    return lookup(clues, telling, ["block", "clue"], "inner")
 
 
 def _joined_by_clues(mentions: DataFrame, clues: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from collections import Counter
 
 import pytest
 
-from gleanery.reports.people import disambiguate_authors
+from gleanery.reports.people import _mentions, disambiguate_authors
+from gleanery.scale import limits
 from gleanery.tables import METADATA_ROWS
 from tests.support import frame, rows_of
 
@@ -85,6 +86,21 @@ def test_hosts_and_areas_do_not_join_namesakes_and_spellings_do_not_part_a_perso
     assert precision_and_recall(persons_found(spark, records)) == (1, 1)
 
 
+@pytest.mark.parametrize("rows_per_task", [200_000, 2_500])
+def test_any_two_members_of_a_large_team_are_known_in_a_small_one(spark, configure, rows_per_task):
+    configure({limits.ROWS_PER_TASK: rows_per_task})
+    rows = [
+        dict(item_url="0", row_no=n, label="dc.contributor.author", value=f"T{n:x}w{n % 7}, Eva")
+        for n in range(150)
+    ]
+    mentions = rows_of(_mentions(frame(spark, METADATA_ROWS, rows)))
+    names = [row["name"] for row in sorted(mentions, key=lambda row: row["block"])]
+    # The pairs follow the order of the names' hashes, so the last holds the two highest.
+    teams = [names, *zip(names[::2], names[1::2])]
+    records = [(f"h{n}", None, [], {name: name for name in team}) for n, team in enumerate(teams)]
+    assert precision_and_recall(persons_found(spark, records)) == (1, 1)
+
+
 @pytest.mark.parametrize("n_groups", [200, 2000])
 def test_pairwise_precision_and_recall_hold_as_the_data_grows(spark, n_groups):
     precision, recall = precision_and_recall(persons_found(spark, research_groups(n_groups)))
