@@ -10,7 +10,7 @@ wider by the distance to be expected of so small a sample.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -26,8 +26,6 @@ from gleanery.llm import blocks
 from gleanery.llm.frames import annotate, save, whole_text
 
 SYMBOLS = "#*$%&|<>"
-# A language needs this share of the corpus for a profile, so there are at most 1,000 profiles.
-MIN_LANGUAGE_SHARE = 0.001
 _SHARE_STEPS = 1000
 _VERDICT = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
@@ -70,28 +68,31 @@ def judge_quality(
     ``characters`` and ``words`` that applies, the first two being ``base_failed``. A document
     exactly at a limit stays. A null or empty text is short, and has null distances.
 
-    Distances are those to the nearest profile, so a null or wrong ``lang`` does no harm. A language
-    without a profile only faces the base rules. ``profiles`` default to those of ``docs``.
+    Distances are those to the nearest profile, so a null or wrong ``lang`` does no harm. A profile
+    unlike prose serves only its own language. A language with too little text for a profile faces
+    all tests but that of the common words, which are not known for it. ``profiles`` default to
+    those of ``docs``.
     """
     if profiles is None:
         profiles = language_profiles(docs, rules)
-    judge = partial(_judge, rules=rules, profiles=profiles)
+    judge = partial(_judge, rules=rules, profiles=profiles, general=_general(profiles, rules))
     return annotate(docs, judge, _VERDICT, _language(docs))
 
 
 def language_profiles(docs: DataFrame, rules: Rules = Rules()) -> dict[str, Profile]:
-    """A profile for each ``lang``, from all documents that pass the base rules. Null is ``""``."""
+    """A profile for each ``lang`` with ``min_profile_words``, however large the others are.
+
+    It comes from all documents that pass the base rules. Null is ``""``.
+    """
     texts = docs.select(whole_text(), _language(docs))
     counts = texts.mapInArrow(
         partial(_profile_counts, rules=rules), "lang string, term string, bin long, n long"
     )
     counts = save(counts.groupBy("lang", "term", "bin").agg(F.sum("n").alias("n")))
-    terms = counts.where("term IS NOT NULL")
-    n_words = terms.agg(F.sum("n")).first()[0] or 0
-    enough = max(rules.min_profile_words, MIN_LANGUAGE_SHARE * n_words)
-    sizes = terms.groupBy("lang").agg(F.sum("n").alias("n")).where(F.col("n") >= enough)
-    sizes = dict(sizes.collect())
-    counts = counts.where(F.col("lang").isin(list(sizes)))
+    sizes = counts.where("term IS NOT NULL").groupBy("lang").agg(F.sum("n").alias("n"))
+    profiled = save(sizes.where(F.col("n") >= rules.min_profile_words))
+    counts = counts.join(profiled, "lang", "left_semi")
+    sizes = dict(profiled.collect())
 
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "term")
     ranked = counts.where("term != ''").withColumn("rank", F.row_number().over(by_count))
@@ -183,13 +184,47 @@ def _duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _word_distance(terms: blocks.Words, profile: Profile) -> np.ndarray:
+def _general(profiles: Mapping[str, Profile], rules: Rules) -> tuple[set[str], set[str]]:
+    """The languages whose characters, and whose words, may vouch for a text under any label.
+
+    Otherwise one label full of junk would clear such junk everywhere. The characters must be near
+    to plain letters, and the words so common that a text without them is too far. If no profile is
+    like that, all serve.
+    """
+    letters = np.array([[kind == "letter" for kind in blocks.CHARACTER_CLASSES]], float)
+    lettered, worded = set(), set()
+    for lang, profile in profiles.items():
+        if jensen_shannon(letters, np.array(profile.characters))[0] <= rules.max_char_distance:
+            lettered.add(lang)
+            shares = _word_shares(profile)
+            if jensen_shannon(np.eye(len(shares))[-1:], shares)[0] > rules.max_word_distance:
+                worded.add(lang)
+    return lettered or set(profiles), worded or set(profiles)
+
+
+def _word_shares(profile: Profile) -> np.ndarray:
     """The histogram has a bin for each common word, and one for all other words."""
-    common = pa.array(list(profile.words), terms.vocabulary.type)
-    bins = pc.index_in(terms.vocabulary, common).fill_null(len(common)).to_numpy()
-    counts = blocks.tally(terms.owner, bins[terms.ids], len(terms.counts), len(common) + 1)
     shares = list(profile.words.values())
-    return jensen_shannon(counts, np.array([*shares, max(1 - sum(shares), 0)]))
+    return np.array([*shares, max(1 - sum(shares), 0)])
+
+
+def _word_distances(terms: blocks.Words, profiles: Collection[Profile]) -> Iterator[np.ndarray]:
+    """The texts' distances from one profile after the other. Their words are counted only once."""
+    common = pa.array([word for one in profiles for word in one.words], terms.vocabulary.type)
+    ids = pc.index_in(common, terms.vocabulary).fill_null(-1).to_numpy()
+    keys = (terms.ids.astype(np.int64) << 32 | terms.owner)[np.isin(terms.ids, ids)]
+    keys, n = np.unique(keys, return_counts=True)
+    starts, ends = np.searchsorted(keys >> 32, [ids, ids + 1])
+    done = 0
+    for profile in profiles:
+        bins = np.arange(len(profile.words))
+        lengths = ends[done + bins] - starts[done + bins]
+        found = blocks.ranges(starts[done + bins], lengths)
+        counts = np.zeros((len(terms.counts), len(bins) + 1), np.int64)
+        counts[keys[found] & 0xFFFFFFFF, np.repeat(bins, lengths)] = n[found]
+        counts[:, -1] = terms.counts - counts.sum(axis=1)
+        done += len(bins)
+        yield jensen_shannon(counts, _word_shares(profile))
 
 
 def _limit(distance: float, n_bins: int, sample_size: np.ndarray) -> np.ndarray:
@@ -197,18 +232,24 @@ def _limit(distance: float, n_bins: int, sample_size: np.ndarray) -> np.ndarray:
     return np.sqrt(distance**2 + (n_bins - 1) / (4 * np.log(2) * np.maximum(sample_size, 1)))
 
 
-def _judge(texts: pa.Array, lang: pa.Array, rules: Rules, profiles: Mapping[str, Profile]) -> dict:
+def _judge(
+    texts: pa.Array,
+    lang: pa.Array,
+    rules: Rules,
+    profiles: Mapping[str, Profile],
+    general: tuple[set[str], set[str]],
+) -> dict:
     words = blocks.split_words(texts)
     terms, classes = blocks.as_terms(words), _class_histograms(words)
     n_repeated = _repeated_words(words, rules.repeat_window)
-    char_distance, word_distance = np.full((2, len(texts)), np.nan)
-    for profile in profiles.values():
-        char_distance = np.fmin(
-            char_distance, jensen_shannon(classes, np.array(profile.characters))
-        )
-        word_distance = np.fmin(word_distance, _word_distance(terms, profile))
+    char_distance, word_distance = nearest = np.full((2, len(texts)), np.nan)
+    labels = lang.to_numpy(zero_copy_only=False)
+    for name, by_words in zip(profiles, _word_distances(terms, profiles.values())):
+        by_characters = jensen_shannon(classes, np.array(profiles[name].characters))
+        for least, distance, for_all in zip(nearest, (by_characters, by_words), general):
+            np.fmin(least, distance, out=least, where=name in for_all or labels == name)
     has_profile = pc.is_in(lang, pa.array(["", *profiles], lang.type)).to_numpy(False)
-    char_distance[~has_profile | (words.counts < max(rules.min_words, 1))] = np.nan
+    char_distance[words.counts < max(rules.min_words, 1)] = np.nan
     word_distance[~has_profile | (words.counts < max(rules.min_words_for_common, 1))] = np.nan
 
     base_faults = _base_faults(words.counts, n_repeated, rules)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from gleanery.llm.quality_rules import jensen_shannon, judge_quality
+from gleanery.llm.quality_rules import jensen_shannon, judge_quality, language_profiles
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, words
 from tests.support import assert_rows, tuples
@@ -41,8 +41,49 @@ def test_junk_is_rejected_and_prose_is_kept_under_any_label(spark):
         ("xx", None, "short"),
         (None, prose(5.5, 200), None),
         (None, "$$$ ".join(words(6, 200)), "characters"),
-        ("rare", " ".join(f"слово{n}" for n in range(99)), None),
+        ("rare", " ".join(f"слово{n}" for n in range(99)), "characters"),
+        ("rare", " ".join(f"сло{a}{b}" for a in "бвгджзклмнп" for b in "аеиоуыэюя"), None),
+        ("XX", prose(7, 200), None),
+        ("XX", prose(8, 200).upper(), "characters"),
     ]
     docs = table(spark, "lang string, text string, expected string", cases)
     for expected, reason, kept in tuples(judge_quality(docs), "expected", "reason", "kept"):
         assert (reason, kept) == (expected, expected is None)
+
+
+def test_a_small_language_is_judged_alike_beside_a_huge_one(spark):
+    # The junk is made up for the test.
+    cases = [
+        *(("small", prose(n, 200).replace("e", "ø").replace("o", "y"), None) for n in range(10)),
+        ("small", " | ".join(words(1, 50)), "characters"),
+        ("small", " ".join(word for word in words(3, 600) if len(word) > 3), "words"),
+    ]
+    schema = "lang string, text string, expected string"
+    small = table(spark, schema, cases)
+    huge = spark.range(600).crossJoin(table(spark, schema, [("huge", prose("huge", 5000), "")]))
+    for docs in (small, small.union(huge.drop("id"))):
+        verdicts = tuples(judge_quality(docs).where("lang = 'small'"), "expected", "reason")
+        assert verdicts == sorted(((case[2], case[2]) for case in cases), key=repr)
+
+
+def test_any_number_of_languages_get_a_profile(spark):
+    text = table(spark, "text string", [(prose(1, 2000),)])
+    docs = spark.range(1100).selectExpr("string(id) AS lang").crossJoin(text)
+    assert len(language_profiles(docs)) == 1100
+
+
+def test_a_label_full_of_junk_does_not_clear_junk_under_other_labels(spark):
+    # The junk is made up for the test.
+    def salad(seed, n_words):
+        return " ".join(word for word in words(seed, n_words) if len(word) > 3)
+
+    cases = [
+        *(("xx", prose(n, 200), None) for n in range(30)),
+        ("xx", prose(31, 200).upper(), "characters"),
+        ("xx", salad(32, 900), "words"),
+        ("shouted", prose(33, 2500).upper(), None),
+        ("salad", salad(34, 4000), None),
+    ]
+    judged = judge_quality(table(spark, "lang string, text string, expected string", cases))
+    for expected, reason in tuples(judged.where("lang = 'xx'"), "expected", "reason"):
+        assert reason == expected
