@@ -3,7 +3,7 @@
 Masking an address is of little use if the words around it give it away. An entity c carries
 IC(c) = -log p(c) of information, and a term t reveals PMI(c; t) = log p(c, t) / (p(c) p(t)) of
 that, where the probabilities are shares of the corpus's documents. A term's *disclosure* is the
-ratio of the two: 1 if it is only ever seen beside the entity, and 0 if it says nothing about it.
+ratio of the two: 1 if it is only ever seen with the entity, and 0 if it says nothing about it.
 A term at or above the threshold gives way to its nearest generalisation below it, or is removed.
 """
 
@@ -25,7 +25,7 @@ from gleanery.llm import blocks
 from gleanery.llm.blocks import PUNCTUATION, distinct_pairs, ranges, text_blocks
 from gleanery.llm.frames import WORD, annotate, attach, save, whole_text
 from gleanery.llm.identifiers import Span, digits_of, find_identifiers
-from gleanery.scale.joins import lookup, narrow
+from gleanery.scale.joins import lookup, narrow, tiled_join
 
 REMOVED = "[REMOVED]"
 # Postcodes, years and the like. They generalise by losing one digit after the other.
@@ -33,8 +33,8 @@ _NUMBER = r"[0-9]{2,10}"
 _MENTIONS = pa.schema(
     {
         "doc_id": pa.int64(),
-        "entity": pa.int64(),
-        "context": pa.int64(),
+        "digest": pa.binary(),
+        "entities": pa.list_(pa.struct({"entity": pa.int64(), "context": pa.int64()})),
         "terms": pa.list_(pa.string()),
     }
 )
@@ -46,12 +46,13 @@ class Policy:
     """What to protect, and how strictly.
 
     Every direct identifier is an entity, and so is each of ``names``, in any case. A term co-occurs
-    with an entity within ``window`` words of it. It counts once it has done so in ``min_contexts``
-    different wordings, so that neither chance nor copies of a passage are evidence. ``taxonomy``
-    leads from a lower-case term to a broader one.
+    with an entity anywhere in a document that mentions it. It counts once it has done so with
+    ``min_contexts`` different wordings of the ``window`` words on either side of the entity, so
+    that neither chance nor copies of a passage are evidence. ``taxonomy`` leads from a lower-case
+    term to a broader one.
 
-    Disclosing terms go from the documents that mention their entity. With ``everywhere`` they go
-    from all documents.
+    Disclosing terms go from the whole of each document that mentions their entity. With
+    ``everywhere`` they go from all documents.
     """
 
     threshold: float = 0.9
@@ -96,10 +97,9 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         terms = save(narrow(terms, "term", disclosing))
         unsafe = lookup(terms, disclosing.select("term").distinct(), "term", "inner")
     else:
-        nearby = narrow(mentions, "entity", disclosing).selectExpr(
-            "doc_id", "entity", "explode(terms) AS term"
-        )
-        unsafe = lookup(nearby, disclosing, ["entity", "term"], "inner")
+        named = mentions.selectExpr("doc_id", "digest", "explode(entities.entity) AS entity")
+        exposed = save(narrow(named, "entity", disclosing))
+        unsafe = lookup(_with_terms(exposed, mentions), disclosing, ["entity", "term"], "inner")
     # The lists travel in the column that the spans then take, so that they displace no other.
     unsafe = unsafe.dropna().groupBy("doc_id").agg(F.collect_set("term").alias("spans"))
     rewrite = partial(_rewrite_block, policy=policy)
@@ -121,30 +121,39 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """One row per document and entity, with the terms around it and a hash of their wording."""
+    """One row per document that has ``entities``, with its text's ``digest`` and ``terms``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             rows = [
-                {"doc_id": doc_id, **mention}
+                {"doc_id": doc_id, **_describe(text, entities, policy)}
                 for doc_id, text in zip(*block.to_pydict().values())
-                for mention in _contexts(text, policy)
+                if (entities := policy.entities(text))
             ]
             yield pa.RecordBatch.from_pylist(rows, _MENTIONS)
 
     return save(texts.mapInArrow(find, from_arrow_schema(_MENTIONS)))
 
 
+def _with_terms(wanted: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each saved row with every ``term`` of the text of its ``digest``, in tiles if many."""
+    texts = narrow(mentions, "digest", wanted).select("digest", "terms")
+    texts = save(texts.dropDuplicates(["digest"]))
+    return tiled_join(wanted, texts.selectExpr("digest", "explode(terms) AS term"), "digest")
+
+
 def _disclosing(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     def supported(rows: DataFrame, key: list[str], count: str) -> DataFrame:
         counts = rows.groupBy(key).agg(
-            F.count("*").alias(count), F.count_distinct("context").alias("n_contexts")
+            F.sum("n_copies").alias(count), F.count_distinct("context").alias("n_contexts")
         )
         return save(counts.where(F.col("n_contexts") >= policy.min_contexts).drop("n_contexts"))
 
-    entities = supported(mentions, ["entity"], "n_entity")
-    nearby = lookup(mentions, entities, "entity", "inner").withColumn("term", F.explode("terms"))
-    pairs = supported(nearby, ["entity", "n_entity", "term"], "n_both")
+    named = mentions.selectExpr("digest", "inline(entities)")
+    named = save(named.groupBy(named.columns).agg(F.count("*").alias("n_copies")))
+    entities = supported(named, ["entity"], "n_entity")
+    recurring = save(lookup(named, entities, "entity", "inner"))
+    pairs = supported(_with_terms(recurring, mentions), ["entity", "n_entity", "term"], "n_both")
     counts = texts.mapInArrow(partial(_term_counts, policy=policy), "term string, n long")
     counts = counts.groupBy("term").agg(F.sum("n").alias("n_term"))
 
@@ -172,9 +181,8 @@ def _located_terms(text: str, entities: list[Span]) -> tuple[list[Span], list[st
     return spans, pc.utf8_lower(spellings).to_numpy(zero_copy_only=False).tolist()
 
 
-def _contexts(text: str, policy: Policy) -> Iterator[dict]:
-    if not (entities := policy.entities(text)):
-        return
+def _describe(text: str, entities: list[Span], policy: Policy) -> dict:
+    """An entity's ``context`` is a hash of the wording around it."""
     spans, terms = _located_terms(text, entities)
     around: dict[str, list[str]] = {}
     for kind, start, end in entities:
@@ -182,9 +190,14 @@ def _contexts(text: str, policy: Policy) -> Iterator[dict]:
         place = bisect.bisect(spans, start, key=lambda span: span.start)
         window = terms[max(place - policy.window, 0) : place + policy.window]
         around.setdefault(f"{kind}:{value}", []).extend(window)
-    for entity, window in around.items():
-        near = set(window).union(*map(policy.broader, window))
-        yield {"entity": _hash(entity), "context": _hash(" ".join(window)), "terms": sorted(near)}
+    return {
+        "digest": xxhash.xxh3_128_digest(text.encode()),
+        "entities": [
+            {"entity": _hash(entity), "context": _hash(" ".join(window))}
+            for entity, window in around.items()
+        ],
+        "terms": sorted(set(terms).union(*map(policy.broader, set(terms)))),
+    }
 
 
 def _hash(value: str) -> int:

@@ -11,7 +11,7 @@ from gleanery.llm.identifiers import find_identifiers
 from gleanery.llm.sanitization import Policy, disclosing_terms, sanitize
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_rows
-from tests.support import rows_of, tuples
+from tests.support import AS_IF_LARGE, rows_of, tuples
 
 _PIECES = [*"a_ñ@.-+ (1", "256", "0255", "1.2.", "a@b.c", "+1 (202) 555", "4111 1111 1111 1111"]
 LETTERS = [
@@ -66,3 +66,17 @@ def test_disclosing_terms_are_generalised_or_removed(spark, everywhere):
     spans = next(row["spans"] for row in rows if row["text"] == overlapping)
     spans = [tuple(span.values()) for span in spans]
     assert spans == [("phone", 2, 17), ("ip", 3, 10), ("name", 22, 29)]
+
+
+@pytest.mark.parametrize(("n_near", "limits"), [(3, {}), (0, AS_IF_LARGE)])
+def test_a_term_counts_and_goes_however_far_it_is_from_its_entity(spark, configure, n_near, limits):
+    configure(limits)
+    letters = [
+        f"{prose(n, 9)} ada@example.org {prose(-n, 0 if n <= n_near else 30)} Zyxia"
+        for n in range(1, 5)
+    ]
+    docs = documents(spark, [*letters, *OTHERS])
+    assert dict(tuples(disclosing_terms(docs), "term", "disclosure")) == pytest.approx({"zyxia": 1})
+    masked = [text.replace("ada@example.org", "[EMAIL]") for text in letters]
+    expected = [*(text.replace("Zyxia", "[REMOVED]") for text in masked), *OTHERS]
+    assert dict(tuples(sanitize(docs), "doc_id", "sanitized")) == dict(enumerate(expected))
