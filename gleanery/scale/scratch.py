@@ -1,12 +1,16 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors.
 
 Rows are counted while they are saved. The size checks that choose between strategies read these
-counts, and so cost no job of their own.
+counts, and so cost no job of their own. A job that goes on for many batches works on each in a
+``scratch_scope``, so that its scratch space does not grow with their number.
 """
 
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlsplit
 from weakref import WeakKeyDictionary
 
@@ -16,6 +20,8 @@ from pyspark.sql import functions as F
 from gleanery.scale import limits
 
 _row_bounds: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
+_scope: ContextVar[list[Callable[[], None]] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +46,27 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(keep: bool = False) -> Iterator[None]:
+    """Remove the results that were saved inside the block when it ends, even if it fails.
+
+    With ``keep`` they stay, and also outlive any enclosing block.
+    """
+    removers: list[Callable[[], None]] = []
+    token = _scope.set(None if keep else removers)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for remove in removers:
+            remove()
+
+
+def release(saved: DataFrame) -> None:
+    """Remove a result of ``materialize`` or ``write_scratch`` that nothing is going to read."""
+    _removers.pop(saved)()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, unless they already come from one."""
     if rows in _row_bounds:
@@ -47,11 +74,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     shared_folder(rows.sparkSession)
     seen = Observation()
     saved = rows.observe(seen, F.expr("count(1) AS n")).checkpoint()
+    folder = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
     if (n_rows := seen.get["n"]) < limits.few_rows(rows.sparkSession):
         # Told their number and that they lie in one partition, Spark groups, sorts and joins a few
         # rows without a shuffle.
         saved = saved.coalesce(1).limit(n_rows)
-    return mark_saved(saved, n_rows)
+    return _own(mark_saved(saved, n_rows), folder)
 
 
 def write_scratch(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -61,7 +89,21 @@ def write_scratch(rows: DataFrame, *partition_by: str) -> DataFrame:
     seen = Observation()
     counted = rows.observe(seen, F.expr("count(1) AS n"))
     counted.write.partitionBy(*partition_by).parquet(path, compression="zstd")
-    return mark_saved(spark.read.schema(rows.schema).parquet(path), seen.get["n"])
+    return _own(mark_saved(spark.read.schema(rows.schema).parquet(path), seen.get["n"]), path)
+
+
+def _own(saved: DataFrame, new_folder: str) -> DataFrame:
+    """Note how to remove the folder that has just been made for ``saved``."""
+    spark = saved.sparkSession
+
+    def remove() -> None:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(new_folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    _removers[saved] = remove
+    if (removers := _scope.get()) is not None:
+        removers.append(remove)
+    return saved
 
 
 def materialize_wide(rows: DataFrame, n_rows: int) -> DataFrame:
