@@ -3,20 +3,29 @@
 The results are reports: counts and digests stand for the texts and spans that the operators give.
 """
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.llm import decontamination, line_quality, toxicity, warc
+from gleanery.llm.clustering import cluster_vectors
 from gleanery.llm.frames import save
 from gleanery.llm.identifiers import KINDS
 from gleanery.llm.jaccard_join import near_duplicates
 from gleanery.llm.learning import is_held_out
 from gleanery.llm.mixing import mix_sources
+from gleanery.llm.packing import cut_pieces, pack_pieces
+from gleanery.llm.prefix_trie import PrefixTrie
 from gleanery.llm.quality_rules import judge_quality
 from gleanery.llm.repeats import remove_repeats
 from gleanery.llm.sanitization import sanitize
 from gleanery.scale.ordering import numbered
 from gleanery.scale.scratch import fresh_folder
+from gleanery.sources.batches import bounded_batches
+from gleanery.sources.chunks import by_file
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -156,6 +165,55 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Each node of a trie, with a digest of the ids of the conversations that end there."""
+    node = ["conv_id", "depth"]
+    schema = pa.schema({"conv_id": pa.int64(), "depth": pa.int64(), "ends_sha256": pa.string()})
+
+    def digest(name: tuple[int, int], lists: Iterator[pa.Buffer]) -> dict:
+        state = hashlib.sha256(next(lists))
+        for ids in lists:
+            state.update(b",")
+            state.update(ids)
+        return dict(zip(node, name), ends_sha256=state.hexdigest())
+
+    def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return bounded_batches((digest(*lists) for lists in by_file(batches, *node)), schema)
+
+    # SHA-256 cannot be split, so a node's lists are spelled out in parallel and then streamed.
+    lists = trie.ends.selectExpr(
+        *node, "ended[0] AS first", "array_join(cast(ended AS array<string>), ',') AS content"
+    )
+    in_order = lists.repartition(*node).sortWithinPartitions(*node, "first")
+    digests = in_order.mapInArrow(digest_all, "conv_id long, depth long, ends_sha256 string")
+    report = trie.nodes.join(digests, node, "left")
+    return report.fillna(hashlib.sha256().hexdigest(), "ends_sha256").selectExpr(
+        "* EXCEPT (n_words)", "n_words"
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster among eight, with the sums of squared distances and its centroid."""
+    members, centroids = cluster_vectors(read(spark, data_dir, "embeddings"))
+    total = F.expr("if(count(distance) = count(*), try_sum(distance), NULL)")
+    inertia = dict(members.rollup("cluster").agg(total).collect())
+    spelled = [",".join(map(str, centroid)) for centroid in centroids]
+    by_cluster = F.lit([inertia.get(number) for number in range(len(centroids))])
+    return members.withColumns(
+        {
+            "cluster_inertia": by_cluster.cast("array<long>")[F.col("cluster")],
+            "inertia": F.lit(inertia.get(None)).cast("long"),
+            "centroid_sha256": F.sha2(F.lit(spelled).cast("array<string>")[F.col("cluster")], 256),
+        }
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each document's pieces in sequences of 1,024 tokens."""
+    pieces = cut_pieces(read(spark, data_dir, "documents"))
+    return pack_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"))
+
+
 def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     labels = read(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
     return labels.select("doc_id", F.col(column).alias("label"))

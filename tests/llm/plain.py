@@ -1,10 +1,13 @@
 """Brute-force versions of the operators, for a dictionary of texts by id."""
 
 import hashlib
+import math
 import re
 import string
+import struct
+import zlib
 from collections import Counter, defaultdict
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -144,3 +147,103 @@ def personal_data(texts):
         counts = {f"n_{kind}": sum(span[0] == kind for span in spans) for kind in _IDENTIFIERS}
         listed = ",".join(":".join(map(str, span)) for span in spans)
         yield dict(doc_id=doc_id, **counts, base_sha256=sha256(listed))
+
+
+def conversations(rows):
+    """Each conversation's roles and texts in order, from ``conv_id``, ``turn``, role and text."""
+    by_id = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        if conv_id is not None:
+            by_id[conv_id].append((turn is not None, turn or 0, role or "", text or ""))
+    return {conv_id: [turn[2:] for turn in sorted(turns)] for conv_id, turns in by_id.items()}
+
+
+def prefix_trie(conversations):
+    members = defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    n_children = Counter(prefix[:-1] for prefix in members if prefix)
+    n_words = {prefix: len(words(prefix[-1][1])) if prefix else 0 for prefix in members}
+    for prefix, own in members.items():
+        subtree = [other for other in members if other[: len(prefix)] == prefix]
+        ended = [str(conv_id) for conv_id in own if len(conversations[conv_id]) == len(prefix)]
+        yield dict(
+            conv_id=own[0],
+            depth=len(prefix),
+            parent_conv_id=members[prefix[:-1]][0] if prefix else None,
+            n_convs=len(own),
+            n_children=n_children[prefix],
+            n_leaves=sum(not n_children[other] for other in subtree),
+            saved_tokens=sum((len(members[other]) - 1) * n_words[other] for other in subtree),
+            ends_sha256=sha256(",".join(ended)),
+            n_words=n_words[prefix],
+        )
+
+
+def nearest_centroid(point, centroids):
+    """The least squared distance, and the lowest number of a centroid at that distance."""
+    return min(
+        (sum((x - y) ** 2 for x, y in zip(point, centroid)), number)
+        for number, centroid in enumerate(centroids)
+    )
+
+
+def embedding_clusters(vectors, k=8, dimensions=64, rounds=10):
+    """Lloyd's algorithm in Python's integers, for pairs of an id and a list."""
+    kept = [
+        (vec_id, [math.floor(1024 * x) for x in vector])
+        for vec_id, vector in vectors
+        if len(vector or []) == dimensions and None not in vector
+        if all(map(math.isfinite, vector))
+    ]
+    drawn = sorted(kept, key=lambda row: (row[0] is None, sha256(f"3:{row[0]}"), row[1]))
+    centroids = [point for _, point in drawn[:k]]
+    for _ in range(rounds):
+        clusters = defaultdict(list)
+        for _, point in kept:
+            clusters[nearest_centroid(point, centroids)[1]].append(point)
+        for number, points in clusters.items():
+            centroids[number] = [sum(column) // len(points) for column in zip(*points)]
+    found, inertia = [nearest_centroid(point, centroids) for _, point in kept], Counter()
+    for distance, number in found:
+        inertia[number] += distance
+    for (vec_id, _), (distance, number) in zip(kept, found):
+        yield dict(
+            vec_id=vec_id,
+            cluster=number,
+            distance=distance if distance < 2**63 else None,
+            cluster_inertia=inertia[number],
+            inertia=inertia.total(),
+            centroid_sha256=sha256(",".join(map(str, centroids[number]))),
+        )
+
+
+def sum_of_squares(lengths, capacity):
+    """The gaps left when each piece tries every sequence and a new one, the smallest gap first."""
+    gaps = []
+    for length in lengths:
+        tries = [
+            [*gaps[:place], gap - length, *gaps[place + 1 :]]
+            for place, gap in enumerate([*gaps, capacity])
+            if gap >= length
+        ]
+        best = min(tries, key=lambda left: sum(n * n for n in Counter(filter(None, left)).values()))
+        gaps = sorted(best)
+    return gaps
+
+
+def pieces(texts, tokenizer, capacity=1024):
+    for doc_id, text in texts.items():
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+        cuts = [0, *reversed(range(len(ids), 0, -capacity))]
+        for piece, (start, end) in enumerate(pairwise(cuts)):
+            packed = struct.pack(f"<{end - start}I", *ids[start:end])
+            yield dict(
+                doc_id=doc_id,
+                piece=piece,
+                start=start,
+                length=end - start,
+                ids=packed,
+                ids_crc32=zlib.crc32(packed),
+            )

@@ -11,6 +11,7 @@ import corpus_pipeline
 from gleanery.llm import queries
 from gleanery.llm.licenses import scan_licenses
 from tests.llm import plain
+from tests.llm.test_packing import assert_gapless, default_tokenizer
 from tests.plain.data import grouped
 from tests.support import assert_rows, run_sql
 
@@ -32,6 +33,10 @@ SCHEMAS = {
     "char_distance:double,word_distance:double",
     "repeated_passages": "doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,"
     "kept_sha256:string",
+    "embedding_clusters": "vec_id:bigint,cluster:int,distance:bigint,cluster_inertia:bigint,"
+    "inertia:bigint,centroid_sha256:string",
+    "packed_sequences": "doc_id:bigint,piece:int,start:bigint,length:bigint,ids_crc32:bigint,"
+    "sequence_id:bigint,offset:bigint",
 }
 
 
@@ -45,7 +50,7 @@ def licenses_by_source(spark, folder):
 def results(spark, data_dir, tmp_path_factory):
     """Each job's schema and rows. Small jobs mostly wait, so they run side by side."""
     empty_dir = tmp_path_factory.mktemp("empty")
-    for name in ("documents", "labels", "pages", "benchmark"):
+    for name in ("documents", "labels", "pages", "benchmark", "embeddings"):
         schema = pq.read_schema(f"{data_dir}/{name}.parquet")
         pq.write_table(schema.empty_table(), empty_dir / f"{name}.parquet")
 
@@ -92,6 +97,19 @@ def test_against_brute_force(sample, read, name):
     assert_rows(sample(name).select(exact_columns), expected)
 
 
+def test_clusters_against_a_full_comparison(sample, read):
+    vectors = [(row["vec_id"], row["embedding"]) for row in read("embeddings")]
+    assert_rows(sample("embedding_clusters"), plain.embedding_clusters(vectors))
+
+
+def test_all_pieces_are_packed_into_nearly_the_fewest_sequences(sample, read):
+    texts = {row["doc_id"]: row["text"] for row in read("documents")}
+    packed = sample("packed_sequences")
+    assert_rows(packed.drop(["sequence_id", "offset"]), plain.pieces(texts, default_tokenizer()))
+    n_sequences = assert_gapless(packed.to_pylist(), 1024)
+    assert n_sequences <= 1.01 * sum(packed["length"].to_pylist()) / 1024
+
+
 def test_archived_pages_against_sql(sample, data_dir):
     assert_rows(sample("archived_pages"), run_sql(queries.ARCHIVED_PAGES_SQL, data_dir))
 
