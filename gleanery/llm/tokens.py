@@ -8,19 +8,25 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from gleanery.llm.blocks import byte_view, cut_bytes
 
-# The ids of about this many bytes of distinct words are remembered, counting 100 more for each.
-_MEMORY_BYTES = 96 << 20
+# The pieces into which byte-level BPE splits a text before it merges their bytes.
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# So many words are remembered, of at most so many bytes.
+_KNOWN_WORDS, _WORD_BYTES = 400_000, 64
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives without special tokens added, only faster.
 
-    Byte-level BPE never joins a character to the white space after it. So with such a tokenizer,
-    texts are cut there, and each distinct word is encoded once. Any other gets whole texts.
+    Plain byte-level BPE never joins a character to the white space after it. So texts are cut
+    there, and each distinct word is encoded once, by ``tiktoken`` from the same merges. The
+    tokenizer itself gets long words and added tokens, and whole texts if it is of another kind.
     """
 
     def __init__(self, definition: str):
@@ -29,11 +35,12 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut_after = np.full(256, _keeps_words_apart(json.loads(definition)))
+        self._added = [one.content for one in self._tokenizer.get_added_tokens_decoder().values()]
+        self._merges = _plain_merges(json.loads(self._tokenizer.to_str()))
+        self._may_cut_after = np.full(256, self._merges is not None)
         spaces = filter(str.isspace, map(chr, range(sys.maxunicode + 1)))
         self._may_cut_after[[space.encode()[-1] for space in spaces]] = False
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._plain_word = lru_cache(_KNOWN_WORDS)(self._plain_word)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the places at which each text's start and end."""
@@ -43,22 +50,25 @@ class Encoder:
         is_cut[1:-1] = is_gap & self._may_cut_after[data[:-1]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = cut_bytes(data, cuts).dictionary_encode()
-        by_word = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, offsets = byte_view(pa.array(by_word, pa.large_binary()).take(words.indices))
+        words = cut_bytes(data, cuts).view(pa.string()).dictionary_encode()
+        ids, offsets = byte_view(self._ids_of(words.dictionary).take(words.indices))
         return np.frombuffer(ids, np.uint32), offsets[np.searchsorted(cuts, bounds)] // 4
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        ids = list(map(self._known.get, words))
-        new = [place for place, found in enumerate(ids) if found is None]
-        texts = [words[place].decode() for place in new]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        for place, encoding in zip(new, encodings):
-            ids[place] = self._known[words[place]] = array("I", encoding.ids).tobytes()
-            self._known_bytes += len(words[place]) + len(ids[place]) + 100
-        return ids
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        is_plain = (pc.binary_length(words).to_numpy() <= _WORD_BYTES) & (self._merges is not None)
+        for token in self._added:
+            is_plain &= pc.find_substring(words, token).to_numpy() < 0
+        spellings = zip(words.to_numpy(zero_copy_only=False).tolist(), is_plain.tolist())
+        plain_word, any_text = self._plain_word, self._any_text
+        ids = [plain_word(word) if plain else any_text(word) for word, plain in spellings]
+        return pa.array(ids, pa.large_binary())
+
+    def _plain_word(self, word: str) -> bytes:
+        return array("I", self._merges.encode_ordinary(word)).tobytes()
+
+    def _any_text(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -67,14 +77,25 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _keeps_words_apart(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    spans_space = any(
-        token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
-        for token in definition.get("added_tokens", [])
-    )
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not (splitter.get("add_prefix_space") or definition.get("normalizer") or spans_space)
-    )
+def _plain_merges(definition: dict) -> tiktoken.Encoding | None:
+    """The merges of a byte-level BPE that numbers its tokens in their order and has no options."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or not splitter["use_regex"]:
+        return None
+    options = [definition["normalizer"], splitter["add_prefix_space"], model["dropout"]]
+    options += [model["continuing_subword_prefix"], model["end_of_word_suffix"]]
+    for token in definition["added_tokens"]:
+        options += [token["lstrip"], token["rstrip"], *map(str.isspace, token["content"])]
+    merged = ["".join(pair) for pair in model["merges"]]
+    ids = [model["vocab"][token] for token in merged]
+    alphabet = sorted(ByteLevel.alphabet())
+    if any(options) or ids != sorted(set(ids)) or not set(alphabet) <= set(model["vocab"]):
+        return None
+    # A printable byte is spelled as itself, and the others in turn as the characters from U+0100.
+    hidden = [byte for byte in range(256) if chr(byte) not in alphabet]
+    to_byte = dict(enumerate(hidden, 256))
+    ranks = {
+        token.translate(to_byte).encode("latin-1"): model["vocab"][token]
+        for token in alphabet + merged
+    }
+    return tiktoken.Encoding("merges", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})

@@ -80,6 +80,13 @@ def test_encoding_word_by_word_changes_no_id(name, texts):
         assert ids[start:end].tolist() == whole.ids, json.dumps(text)
 
 
+def test_every_token_of_the_vocabulary_and_its_neighbour_keep_their_ids():
+    tokens = default_tokenizer().decode_batch([[n, n + 1] for n in range(50_255)])
+    text = " ".join(tokens) + "".join(default_tokenizer().decode([n, 198]) for n in range(50_256))
+    ids, _ = encoder(packing.DEFAULT_TOKENIZER).encode(pa.array([text]))
+    assert ids.tolist() == default_tokenizer().encode(text, add_special_tokens=False).ids
+
+
 @given(st.lists(st.integers(1, 9), max_size=60))
 def test_each_piece_goes_where_the_sum_of_squares_is_least(lengths):
     sequence = packing.sum_of_squares(np.array(lengths, np.int64), 9)
