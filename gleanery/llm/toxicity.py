@@ -25,7 +25,6 @@ from gleanery.llm.frames import annotate
 from gleanery.llm.learning import SampleSize, descend, labelled_sample, sigmoid
 
 SAMPLE = SampleSize(max_documents=12_000, max_bytes=48 << 20)
-MAX_CUES = 4096
 _START_LENGTHS, _END_LENGTHS = (3, 4, 5, 6, 7), (4, 5)
 # A cue is this many times as frequent in toxic documents, with at least this G statistic.
 _MIN_LIFT, _MIN_EVIDENCE = 4, 10
@@ -56,8 +55,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Fit to a sample, of at most ``size``, of the documents whose ``label`` is 1 (toxic) or 0.
 
-    The model has at most ``MAX_CUES`` weights. Without examples of both labels it has none, and
-    every document scores the leak.
+    Every cue of the sample gets a weight, so the sample's size also bounds the model's. Without
+    examples of both labels there is no cue, and every document scores the leak.
     """
     sample = labelled_sample(docs, labels, size)
     cues = _choose_cues(sample)
@@ -152,7 +151,7 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _choose_cues(sample: DataFrame) -> tuple[str, ...]:
-    """The features that most surely occur in more of the toxic documents than of the others."""
+    """The features that surely occur in more of the toxic documents than of the others."""
     sizes = dict(sample.groupBy("label").count().collect())
     if len(sizes) < 2:
         return ()
@@ -169,8 +168,7 @@ def _choose_cues(sample: DataFrame) -> tuple[str, ...]:
         for seen, size in ((clean, sizes[0]), (toxic, sizes[1]))
     )
     telling = counts.where(toxic * sizes[0] >= _MIN_LIFT * clean * sizes[1])
-    best = telling.where(evidence >= _MIN_EVIDENCE).orderBy(evidence.desc(), "cue").limit(MAX_CUES)
-    return tuple(row.cue for row in best.collect())
+    return tuple(sorted(row.cue for row in telling.where(evidence >= _MIN_EVIDENCE).collect()))
 
 
 def _bags(batches: Iterator[pa.RecordBatch], cues: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
