@@ -1,9 +1,10 @@
 """Reject documents whose characters or common words are distributed like those of no language.
 
 A language's *profile* is estimated from the corpus: the median share of each character class, which
-junk does not move, and the shares of its commonest words. A document's two histograms are compared
-with a profile's by Jensen-Shannon distance, from 0 for equal to 1 for disjoint ones. Every word
-weighs the same in both, so one long number or address does not sway a text.
+junk does not move, and the shares of its commonest words. It becomes a reference only if it is like
+prose, however much or little text it comes from. A document's two histograms are compared with a
+profile's by Jensen-Shannon distance, from 0 for equal to 1 for disjoint ones. Every word weighs the
+same in both, so one long number or address does not sway a text.
 
 Short texts stray from any profile by chance. So each test has a minimum length, and its limit is
 wider by the distance to be expected of so small a sample.
@@ -27,6 +28,7 @@ from gleanery.llm.frames import annotate, save, whole_text
 
 SYMBOLS = "#*$%&|<>"
 _SHARE_STEPS = 1000
+_PLAIN_LETTERS = np.array([kind == "letter" for kind in blocks.CHARACTER_CLASSES], float)
 _VERDICT = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, char_distance double, word_distance double, reason string, kept boolean
@@ -39,7 +41,7 @@ class Rules:
 
     It needs ``min_words``, of which at most ``max_repeat_percent`` lie in windows of
     ``repeat_window`` words that occur twice. Its ``n_common_words`` are only tested from
-    ``min_words_for_common`` words on. A profile needs ``min_profile_words`` words of text.
+    ``min_words_for_common`` words on.
     """
 
     min_words: int = 20
@@ -49,7 +51,6 @@ class Rules:
     max_word_distance: float = 0.22
     n_common_words: int = 24
     min_words_for_common: int = 40
-    min_profile_words: int = 2000
 
 
 class Profile(NamedTuple):
@@ -68,37 +69,33 @@ def judge_quality(
     ``characters`` and ``words`` that applies, the first two being ``base_failed``. A document
     exactly at a limit stays. A null or empty text is short, and has null distances.
 
-    Distances are those to the nearest profile, so a null or wrong ``lang`` does no harm. A profile
-    unlike prose serves only its own language. A language with too little text for a profile faces
-    all tests but that of the common words, which are not known for it. ``profiles`` default to
-    those of ``docs``.
+    Distances are those to the nearest of ``profiles``, or 1 without any. So a document's own
+    ``lang``, even a null or wrong one, plays no part. The profiles default to those of ``docs``;
+    pass further ones for a script that has no spaces between its words.
     """
     if profiles is None:
         profiles = language_profiles(docs, rules)
-    judge = partial(_judge, rules=rules, profiles=profiles, general=_general(profiles, rules))
-    return annotate(docs, judge, _VERDICT, _language(docs))
+    return annotate(docs, partial(_judge, rules=rules, profiles=[*profiles.values()]), _VERDICT)
 
 
 def language_profiles(docs: DataFrame, rules: Rules = Rules()) -> dict[str, Profile]:
-    """A profile for each ``lang`` with ``min_profile_words``, however large the others are.
+    """The profile of each ``lang``, from its documents that pass the base rules. Null is ``""``.
 
-    It comes from all documents that pass the base rules. Null is ``""``.
+    Junk must not vouch for itself. So only documents that are near to plain letters count, and a
+    label has no common words unless they recur so often that a text without them is too far.
     """
     texts = docs.select(whole_text(), _language(docs))
     counts = texts.mapInArrow(
         partial(_profile_counts, rules=rules), "lang string, term string, bin long, n long"
     )
     counts = save(counts.groupBy("lang", "term", "bin").agg(F.sum("n").alias("n")))
-    sizes = counts.where("term IS NOT NULL").groupBy("lang").agg(F.sum("n").alias("n"))
-    profiled = save(sizes.where(F.col("n") >= rules.min_profile_words))
-    counts = counts.join(profiled, "lang", "left_semi")
-    sizes = dict(profiled.collect())
+    sizes = dict(counts.where("term IS NOT NULL").groupBy("lang").sum("n").collect())
 
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "term")
     ranked = counts.where("term != ''").withColumn("rank", F.row_number().over(by_count))
-    words = defaultdict(dict)
+    commonest = defaultdict(dict)
     for row in sorted(ranked.where(F.col("rank") <= rules.n_common_words).drop("bin").collect()):
-        words[row.lang][row.term] = row.n / sizes[row.lang]
+        commonest[row.lang][row.term] = row.n
 
     medians = (
         counts.where("bin IS NOT NULL")
@@ -109,8 +106,11 @@ def language_profiles(docs: DataFrame, rules: Rules = Rules()) -> dict[str, Prof
     for lang, kind, median in medians.collect():
         characters[lang][kind] = median
     return {
-        lang: Profile(tuple((shares / max(shares.sum(), 1)).tolist()), words[lang])
-        for lang, shares in sorted(characters.items())
+        lang: Profile(
+            characters=tuple((steps / max(steps.sum(), 1)).tolist()),
+            words=_common_words(commonest[lang], sizes[lang], rules),
+        )
+        for lang, steps in sorted(characters.items())
     }
 
 
@@ -157,10 +157,11 @@ def _profile_counts(batches: Iterator[pa.RecordBatch], rules: Rules) -> Iterator
         words = blocks.split_words(block["text"])
         faults = _base_faults(words.counts, _repeated_words(words, rules.repeat_window), rules)
         terms, classes = blocks.as_terms(words), _class_histograms(words)
+        faults.append(jensen_shannon(classes, _PLAIN_LETTERS) > rules.max_char_distance)
         steps = np.rint(_SHARE_STEPS * classes / np.maximum(classes.sum(axis=1, keepdims=True), 1))
         bins = steps.astype(np.int64) + (_SHARE_STEPS + 1) * np.arange(classes.shape[1])
         languages = block["lang"].dictionary_encode()
-        language = np.where(np.logical_or(*faults), -1, languages.indices.to_numpy())
+        language = np.where(np.any(faults, axis=0), -1, languages.indices.to_numpy())
 
         def counted(
             owner: np.ndarray, value: np.ndarray
@@ -184,27 +185,15 @@ def _duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _general(profiles: Mapping[str, Profile], rules: Rules) -> tuple[set[str], set[str]]:
-    """The languages whose characters, and whose words, may vouch for a text under any label.
+def _common_words(counts: Mapping[str, int], n_words: int, rules: Rules) -> dict[str, float]:
+    """The words' shares, if they are telling. A first occurrence is no evidence of that."""
+    recurring = _with_other_words([(n - 1) / n_words for n in counts.values()])
+    is_telling = jensen_shannon(np.eye(len(recurring))[-1:], recurring)[0] > rules.max_word_distance
+    return {word: n / n_words for word, n in counts.items() if is_telling}
 
-    Otherwise one label full of junk would clear such junk everywhere. The characters must be near
-    to plain letters, and the words so common that a text without them is too far. If no profile is
-    like that, all serve.
-    """
-    letters = np.array([[kind == "letter" for kind in blocks.CHARACTER_CLASSES]], float)
-    lettered, worded = set(), set()
-    for lang, profile in profiles.items():
-        if jensen_shannon(letters, np.array(profile.characters))[0] <= rules.max_char_distance:
-            lettered.add(lang)
-            shares = _word_shares(profile)
-            if jensen_shannon(np.eye(len(shares))[-1:], shares)[0] > rules.max_word_distance:
-                worded.add(lang)
-    return lettered or set(profiles), worded or set(profiles)
-
-
-def _word_shares(profile: Profile) -> np.ndarray:
+
+def _with_other_words(shares: Collection[float]) -> np.ndarray:
     """The histogram has a bin for each common word, and one for all other words."""
-    shares = list(profile.words.values())
     return np.array([*shares, max(1 - sum(shares), 0)])
 
 
@@ -224,7 +213,7 @@ def _word_distances(terms: blocks.Words, profiles: Collection[Profile]) -> Itera
         counts[keys[found] & 0xFFFFFFFF, np.repeat(bins, lengths)] = n[found]
         counts[:, -1] = terms.counts - counts.sum(axis=1)
         done += len(bins)
-        yield jensen_shannon(counts, _word_shares(profile))
+        yield jensen_shannon(counts, _with_other_words(profile.words.values()))
 
 
 def _limit(distance: float, n_bins: int, sample_size: np.ndarray) -> np.ndarray:
@@ -232,25 +221,17 @@ def _limit(distance: float, n_bins: int, sample_size: np.ndarray) -> np.ndarray:
     return np.sqrt(distance**2 + (n_bins - 1) / (4 * np.log(2) * np.maximum(sample_size, 1)))
 
 
-def _judge(
-    texts: pa.Array,
-    lang: pa.Array,
-    rules: Rules,
-    profiles: Mapping[str, Profile],
-    general: tuple[set[str], set[str]],
-) -> dict:
+def _judge(texts: pa.Array, rules: Rules, profiles: Collection[Profile]) -> dict:
     words = blocks.split_words(texts)
     terms, classes = blocks.as_terms(words), _class_histograms(words)
     n_repeated = _repeated_words(words, rules.repeat_window)
-    char_distance, word_distance = nearest = np.full((2, len(texts)), np.nan)
-    labels = lang.to_numpy(zero_copy_only=False)
-    for name, by_words in zip(profiles, _word_distances(terms, profiles.values())):
-        by_characters = jensen_shannon(classes, np.array(profiles[name].characters))
-        for least, distance, for_all in zip(nearest, (by_characters, by_words), general):
-            np.fmin(least, distance, out=least, where=name in for_all or labels == name)
-    has_profile = pc.is_in(lang, pa.array(["", *profiles], lang.type)).to_numpy(False)
+    char_distance, word_distance = np.ones((2, len(texts)))
+    for characters, _ in profiles:
+        char_distance = char_distance.clip(max=jensen_shannon(classes, np.array(characters)))
+    for distance in _word_distances(terms, [profile for profile in profiles if profile.words]):
+        word_distance = word_distance.clip(max=distance)
     char_distance[words.counts < max(rules.min_words, 1)] = np.nan
-    word_distance[~has_profile | (words.counts < max(rules.min_words_for_common, 1))] = np.nan
+    word_distance[words.counts < max(rules.min_words_for_common, 1)] = np.nan
 
     base_faults = _base_faults(words.counts, n_repeated, rules)
     faults = [

@@ -42,7 +42,19 @@ def near_duplicate_groups(texts, size=5, percent=75):
     return [dict(doc_id=n, n_shingles=len(sets[n]), component_id=min(group[n])) for n in sets]
 
 
+def repeated_words(texts, size=51):
+    """The places of each text's words that lie in a window which occurs twice."""
+    split = {doc_id: words(text) for doc_id, text in texts.items()}
+    passages = {n: windows(some, size) if len(some) >= size else [] for n, some in split.items()}
+    seen = Counter(passage for own in passages.values() for passage in own)
+    return {
+        doc_id: {n + step for n, one in enumerate(own) if seen[one] > 1 for step in range(size)}
+        for doc_id, own in passages.items()
+    }
+
+
 def repeated_passages(texts, length=400):
+    in_passages = repeated_words(texts)
     data = {n: (text or "").encode() for n, text in texts.items()}
     seen = Counter(
         hash(text[n : n + length]) for text in data.values() for n in range(len(text) - length + 1)
@@ -61,6 +73,7 @@ def repeated_passages(texts, length=400):
             kept=kept,
             n_removed=sum(removed),
             n_spans=len(spans),
+            n_passage_words=len(in_passages[doc_id]),
             kept_sha256=sha256(kept),
         )
 
@@ -149,6 +162,31 @@ def personal_data(texts):
         yield dict(doc_id=doc_id, **counts, base_sha256=sha256(listed))
 
 
+def jensen_shannon(counts, shares):
+    own = [count / sum(counts) for count in counts]
+    halves = (x * math.log2(2 * x / (p + q)) for p, q in zip(own, shares) for x in (p, q) if x)
+    return math.sqrt(sum(halves) / 2)
+
+
+def divergence_verdicts(texts, profile):
+    """For texts of 40 or more words, made of letters, digits and full stops."""
+    for doc_id, text in texts.items():
+        some = words(text)
+        kinds = (str.islower, str.isupper, str.isdigit, str.isspace, ".".__eq__, "$".__eq__)
+        classes = [sum(sum(map(kind, word)) / len(word) for word in some) for kind in kinds]
+        counts = Counter(word.strip(".").lower() for word in some)
+        common, shares = [counts[word] for word in profile.words], [*profile.words.values()]
+        by_class = jensen_shannon(classes, profile.characters)
+        by_word = jensen_shannon([*common, len(some) - sum(common)], [*shares, 1 - sum(shares)])
+        chance, reason = 1 / (4 * math.log(2) * len(some)), None
+        if by_class**2 > 0.3**2 + 5 * chance:
+            reason = "characters"
+        elif by_word**2 > 0.22**2 + 24 * chance:
+            reason = "words"
+        distances = dict(char_distance=by_class, word_distance=by_word)
+        yield dict(distances, doc_id=doc_id, reason=reason, kept=not reason)
+
+
 def conversations(rows):
     """Each conversation's roles and texts in order, from ``conv_id``, ``turn``, role and text."""
     by_id = defaultdict(list)

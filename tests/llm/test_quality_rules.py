@@ -9,6 +9,10 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, table, words
 from tests.support import assert_rows, tuples
 
 
+def salad(seed, n_words):
+    return " ".join(word for word in words(seed, n_words) if len(word) > 3)
+
+
 def test_distances_run_from_equal_to_disjoint():
     distances = jensen_shannon(np.array([[7, 0], [3, 3], [0, 2]]), np.array([1.0, 0.0]))
     assert distances == pytest.approx([0, 0.557923, 1], abs=1e-6)
@@ -42,7 +46,8 @@ def test_junk_is_rejected_and_prose_is_kept_under_any_label(spark):
         (None, prose(5.5, 200), None),
         (None, "$$$ ".join(words(6, 200)), "characters"),
         ("rare", " ".join(f"слово{n}" for n in range(99)), "characters"),
-        ("rare", " ".join(f"сло{a}{b}" for a in "бвгджзклмнп" for b in "аеиоуыэюя"), None),
+        ("rare", " ".join(f"сло{a}{b}" for a in "бвгджзклмнп" for b in "аеиоуыэюя"), "words"),
+        ("rarer", prose(9, 99).translate(str.maketrans("aeiot", "аеиот")), None),
         ("XX", prose(7, 200), None),
         ("XX", prose(8, 200).upper(), "characters"),
     ]
@@ -72,18 +77,26 @@ def test_any_number_of_languages_get_a_profile(spark):
     assert len(language_profiles(docs)) == 1100
 
 
-def test_a_label_full_of_junk_does_not_clear_junk_under_other_labels(spark):
+def test_junk_is_rejected_under_a_label_of_its_own_of_any_size(spark):
     # The junk is made up for the test.
-    def salad(seed, n_words):
-        return " ".join(word for word in words(seed, n_words) if len(word) > 3)
-
-    cases = [
-        *(("xx", prose(n, 200), None) for n in range(30)),
-        ("xx", prose(31, 200).upper(), "characters"),
-        ("xx", salad(32, 900), "words"),
-        ("shouted", prose(33, 2500).upper(), None),
-        ("salad", salad(34, 4000), None),
-    ]
-    judged = judge_quality(table(spark, "lang string, text string, expected string", cases))
-    for expected, reason in tuples(judged.where("lang = 'xx'"), "expected", "reason"):
+    cases = [("xx", prose(n, 200), None) for n in range(30)]
+    cases += [("xx", prose(31, 200).upper(), "characters"), ("xx", salad(32, 900), "words")]
+    for size in (1, 9, 10, 60):
+        cases += [(f"shouted {size}", prose(n, 200).upper(), "characters") for n in range(size)]
+        cases += [(f"salad {size}", salad(n, 400), "words") for n in range(size)]
+        cases += [(f"prose {size}", prose(n, 200).replace("e", "ø"), None) for n in range(size)]
+    docs = table(spark, "lang string, text string, expected string", cases)
+    for expected, reason in tuples(judge_quality(docs), "expected", "reason"):
         assert reason == expected
+    assert judge_quality(docs.where("expected IS NOT NULL")).where("kept").isEmpty()
+
+
+def test_distances_and_verdicts_equal_the_plain_ones(spark):
+    # The junk is made up for the test, in doses that lie on both sides of each limit.
+    texts = [f"{prose(n, 100)} {' '.join(map(str, range(n)))}" for n in range(0, 60, 3)]
+    texts += [f"{salad(-n, 300)} {prose(n + 0.5, n)}" for n in range(150)]
+    profiles = language_profiles(documents(spark, [prose(n, 200) for n in range(9)]))
+    expected = list(plain.divergence_verdicts(dict(enumerate(texts)), profiles[""]))
+    assert {row["reason"] for row in expected} == {None, "characters", "words"}
+    judged = judge_quality(documents(spark, texts), profiles=profiles)
+    assert_rows(judged.select(*expected[0]), expected)
