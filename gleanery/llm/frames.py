@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from gleanery.llm.blocks import text_blocks
 from gleanery.scale import limits
-from gleanery.scale.joins import Key, lookup, narrow, sift, tiled_join
+from gleanery.scale.joins import HotKeys, Key, lookup, narrow, sift, tiled_join
 from gleanery.scale.scratch import row_bound, write_scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -93,15 +93,22 @@ def attach(rows: DataFrame, notes: DataFrame, key: str = "doc_id") -> DataFrame:
 
 
 def join_table(
-    rows: DataFrame, table: DataFrame, key: Key, how: str = "inner", *, repeats: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    key: Key,
+    how: str = "inner",
+    *,
+    repeats: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join to a saved table: by broadcast if it measures small, or else with hot keys split.
 
     ``repeats`` says that the table may have many rows for a key. The join is then an inner one.
+    A caller that knows the ``hot`` keys of ``rows`` saves the pass that counts them.
     """
     if _is_small(table):
         return rows.join(F.broadcast(table), key if isinstance(key, str) else list(key), how)
-    return tiled_join(rows, table, key) if repeats else lookup(rows, table, key, how)
+    return tiled_join(rows, table, key) if repeats else lookup(rows, table, key, how, hot)
 
 
 def _is_small(table: DataFrame) -> bool:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm import decontamination, line_quality, toxicity, warc
 from gleanery.llm.clustering import cluster_vectors
-from gleanery.llm.frames import save
+from gleanery.llm.frames import join_table, save
 from gleanery.llm.identifiers import KINDS
 from gleanery.llm.jaccard_join import near_duplicates
 from gleanery.llm.learning import is_held_out
@@ -20,7 +20,7 @@ from gleanery.llm.mixing import mix_sources
 from gleanery.llm.packing import cut_pieces, pack_pieces
 from gleanery.llm.prefix_trie import PrefixTrie
 from gleanery.llm.quality_rules import judge_quality
-from gleanery.llm.repeats import remove_repeats
+from gleanery.llm.repeats import remove_repeats, repeated_words
 from gleanery.llm.sanitization import sanitize
 from gleanery.scale.ordering import numbered
 from gleanery.scale.scratch import fresh_folder
@@ -155,13 +155,21 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the strings of 400 bytes that occur twice."""
-    return remove_repeats(read(spark, data_dir, "documents")).selectExpr(
+    """What is left of each document without the strings of 400 bytes that occur twice.
+
+    ``n_passage_words`` counts its words in repeated passages of over 50 words, however few bytes.
+    """
+    docs = read(spark, data_dir, "documents")
+    passages = save(repeated_words(docs).selectExpr("doc_id", "n_words AS n_passage_words"))
+    return join_table(remove_repeats(docs), passages, "doc_id", "left", hot={}).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "coalesce(n_passage_words, 0) AS n_passage_words",
+        "spans",
+        "kept",
     )
 
 

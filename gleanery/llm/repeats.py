@@ -20,14 +20,24 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.blocks import BLOCK_BYTES, byte_view, cut_bytes, ranges, runs, text_blocks
-from gleanery.llm.frames import exact_copies, fetch, one_per_id, save, without
+from gleanery.llm.blocks import (
+    BLOCK_BYTES,
+    byte_view,
+    cut_bytes,
+    ranges,
+    runs,
+    split_words,
+    text_blocks,
+    window_hashes,
+)
+from gleanery.llm.frames import annotate, exact_copies, fetch, one_per_id, save, without
 from gleanery.llm.parcels import Parcels
 from gleanery.llm.prefix_free import equal_windows, rolling_hashes
 from gleanery.scale import limits
 from gleanery.scale.joins import lookup, sift
 
 _WINDOWS_PER_FRAGMENT = 4096
+_CODE_BYTES = 4
 _FRAGMENTS = "doc_id long, start long, n_bytes long, home long, recurs boolean"
 _FINDINGS = "doc_id long, start long, end long, digests binary"
 _WINDOWS = Parcels(digest="(2,)u8", doc_id="i8", start="i8")
@@ -65,6 +75,30 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     ).unionByName(touched.join(spans, "doc_id", "left").mapInArrow(_cut_out, schema))
 
 
+def repeated_words(docs: DataFrame, min_words: int = 51) -> DataFrame:
+    """The words that lie in a passage of ``min_words`` which also starts somewhere else.
+
+    This finds the passages whose words are too short, or spaced too differently, for a match of
+    bytes. Words end at ASCII white space, and are sorted as 32-bit hashes in place of their bytes.
+    Gives each ``doc_id`` that has such words, their number ``n_words``, and their ``spans``,
+    counted in words. Odd rows are treated as in ``remove_repeats``.
+    """
+    coded = annotate(one_per_id(docs, "text"), _word_codes, "text binary")
+    inward = f"struct(ceil(s.start / {_CODE_BYTES}) AS start, s.end div {_CODE_BYTES} AS end)"
+    return (
+        remove_repeats(save(coded), _CODE_BYTES * min_words)
+        .where("size(spans) > 0")
+        .selectExpr("doc_id", f"transform(spans, s -> {inward}) AS spans")
+        .withColumn("n_words", F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.start)"))
+    )
+
+
+def _word_codes(texts: pa.Array) -> dict:
+    words = split_words(texts)
+    codes = window_hashes(words, 1).astype(f"u{_CODE_BYTES}")
+    return {"text": cut_bytes(codes, _CODE_BYTES * np.append(0, np.cumsum(words.counts)))}
+
+
 def _repeated_spans(texts: DataFrame, fragments: DataFrame, length: int) -> DataFrame:
     """The ``doc_id``, ``start`` and ``end`` of spans that together cover all repeated windows."""
     shard_bytes = 8 * limits.rows_per_task(texts.sparkSession)

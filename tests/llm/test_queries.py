@@ -32,7 +32,8 @@ SCHEMAS = {
     "n_dup_lines:bigint,n_repeat_words:bigint,base_failed:boolean,kept:boolean,reason:string,"
     "char_distance:double,word_distance:double",
     "repeated_passages": "doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,"
-    "kept_sha256:string",
+    "kept_sha256:string,n_passage_words:bigint,spans:array<struct<start:bigint,end:bigint>>,"
+    "kept:binary",
     "embedding_clusters": "vec_id:bigint,cluster:int,distance:bigint,cluster_inertia:bigint,"
     "inertia:bigint,centroid_sha256:string",
     "packed_sequences": "doc_id:bigint,piece:int,start:bigint,length:bigint,ids_crc32:bigint,"

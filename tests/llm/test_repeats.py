@@ -8,11 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gleanery.llm.prefix_free import TRIGGER_BYTES, equal_windows, parse_phrases
-from gleanery.llm.repeats import remove_repeats
+from gleanery.llm.repeats import remove_repeats, repeated_words
 from gleanery.scale import limits
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, tuples
 
 _PIECES = [b"\0", b"\xff", b"ab" * 30, *(random.Random(n).randbytes(25 * n) for n in range(1, 6))]
 
@@ -57,3 +57,21 @@ def test_removal_equals_counting_every_window(spark, configure, length, rows_per
     assert_rows(
         remove_repeats(docs, length), plain.repeated_passages(dict(enumerate(texts)), length)
     )
+
+
+def test_passages_of_short_words_are_found_however_they_are_spaced(spark):
+    short = [f"w{n}" for n in range(200)]
+    texts = [
+        *ODD_TEXTS,
+        *(f"{prose(n, 9)} {gap.join(short[:51])} {prose(-n, 9)}" for n, gap in enumerate(" \n", 1)),
+        *(f"{n} {' '.join(short[100:150])} {n}" for n in range(2)),
+        *[prose("copied", 51), prose("too short", 50)] * 2,
+    ]
+    found = repeated_words(with_odd_rows(documents(spark, texts, "spans", "n_words")))
+    covered = {
+        doc_id: ({n for span in spans for n in range(span["start"], span["end"])}, n_words)
+        for doc_id, spans, n_words in tuples(found)
+    }
+    expected = plain.repeated_words(dict(enumerate(texts)))
+    assert covered == {n: (places, len(places)) for n, places in expected.items() if places}
+    assert [covered.get(n, (0, 0))[1] for n in range(10, 16)] == [51, 51, 0, 0, 51, 0]
