@@ -1,12 +1,14 @@
 """From a table of documents to a training mix, in five stages.
 
 Each stage takes a session, the documents that the one before it kept, and the folder of input
-tables. All but the last return the columns of the documents.
+tables. All but the last return the columns of the documents, even those that are named like an
+operator's own. Every stage reads texts whole however long they are, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.llm.blocks import BLOCK_BYTES
 from gleanery.llm.decontamination import build_index, find_matches
 from gleanery.llm.frames import one_per_id, save, without
 from gleanery.llm.jaccard_join import near_duplicates
@@ -15,15 +17,27 @@ from gleanery.llm.quality_rules import judge_quality
 from gleanery.llm.queries import read, rotating_weights
 from gleanery.llm.sanitization import sanitize
 
+# One executor lives through all stages, and its Python workers keep the memory of their largest
+# batch. Spark's defaults suit rows far smaller than a document.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * BLOCK_BYTES),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that pass the quality rules. Null and empty texts are too short."""
+    """Keep the rows that pass the quality rules, even exactly at a limit.
+
+    Null and empty texts are too short. Repeated rows stay or go together.
+    """
+    _prefer_small_batches(spark)
     judged = judge_quality(_beside_row(docs, "text", "lang"))
     return judged.where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group, once. Rows without an id go; texts without words stay."""
+    _prefer_small_batches(spark)
     groups = near_duplicates(docs).documents
     others = [f"`{name}`" for name in docs.columns if name != "doc_id"]
     kept = without(one_per_id(docs, *others), groups.where("doc_id != component_id"))
@@ -32,12 +46,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each id whose text has a passage of the benchmark. Null texts and null ids stay."""
+    _prefer_small_batches(spark)
     index = build_index(docs, sort=False)
     return without(docs, find_matches(index, read(spark, sf_dir, "benchmark")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace identifiers and the terms that disclose them. All rows stay, and so do nulls."""
+    _prefer_small_batches(spark)
     row = F.col("row").withField("text", F.col("sanitized"))
     if "n_chars" in docs.columns:
         recounted = F.when(F.size("spans") > 0, F.length("sanitized"))
@@ -46,10 +62,17 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row, numbered in ``copy``, for each time that the mix takes a document with words."""
+    """One row, numbered in ``copy``, for each time that the mix takes a document with words.
+
+    If the documents have a column of that name, the new one takes underscores until it is free.
+    """
+    _prefer_small_batches(spark)
+    name = "copy"
+    while name in map(str.lower, docs.columns):
+        name += "_"
     sources = _beside_row(docs, "doc_id", "source", "text")
     copies = repeat_copies(mix_sources(sources, rotating_weights(docs)))
-    return copies.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
+    return copies.select("row.*", F.col("copy").alias(name))
 
 
 STAGES = [
@@ -69,6 +92,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Fill in settings that the session leaves open. They stay, as a stage is run by its caller."""
+    for name, value in _SMALL_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def _beside_row(docs: DataFrame, *columns: str) -> DataFrame:
     """Some columns and the whole ``row``, whose fields no column of an operator can displace."""
     return docs.select(*columns, F.struct("*").alias("row"))
