@@ -2,61 +2,118 @@
 
 A row wins unless an earlier *winner* holds either of its keys. Losers block nothing, so one row's
 fate can hang on a long chain of others, and no fixed number of windows gives the exact answer.
+
+Four parallel steps each find rows that are sure to win. Their rivals then go, and the next step
+works on what is left, until that fits one task:
+
+* a row that is the first of both its keys wins, which settles nearly all rows of a real crawl;
+* consecutive *blocks* are passed through side by side, as far as no earlier block matters;
+* *chains*, in which each row has one earlier rival, are contracted by pointer doubling;
+* each small *component* of rows that share keys is passed through on its own.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import count, repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.scale import limits
+from gleanery.scale.components import linked_groups
 from gleanery.scale.joins import HotKeys, hot_keys, lookup
 from gleanery.scale.ordering import numbered
-from gleanery.scale.scratch import materialize, row_bound
+from gleanery.scale.scratch import materialize, release, row_bound, write_scratch
 
 _KEYS = ("key_a", "key_b")
 
 
 def first_come(rows: DataFrame, keys: tuple[str, str], order: Sequence[str]) -> DataFrame:
-    """The ``order`` columns of the winning rows. Keys are not null, and ``order`` names one row.
-
-    Of many rows, two aggregations settle nearly all: a row that is the first of both its keys wins,
-    and the other rows of those keys lose. What is left is scanned in blocks of bounded size.
-    """
+    """The ``order`` columns of the winners. Keys are not null, and ``order`` names one row."""
     named_keys = [f"{key} AS {name}" for key, name in zip(keys, _KEYS)]
     waiting = materialize(rows.selectExpr(*named_keys, f"struct({', '.join(order)}) AS turn"))
     hot, block_size = hot_keys(waiting, *_KEYS), limits.rows_per_task(rows.sparkSession)
-    winners = [waiting.limit(0)]
-    if row_bound(waiting) > block_size:
-        first_a, first_b = (waiting.groupBy(key).agg(F.min("turn").alias("turn")) for key in _KEYS)
-        winners.append(materialize(first_a.join(first_b, "turn")))
-        waiting = _unblocked(waiting, winners[-1], hot)
+    winners, steps = [waiting.limit(0)], _steps()
     while row_bound(waiting) > block_size:
-        winners.append(materialize(_scan(_in_blocks(waiting, block_size, hot))))
+        winners.append(write_scratch(next(steps)(waiting, block_size, hot)))
         waiting = _unblocked(waiting, winners[-1], hot)
     if row_bound(waiting):
-        last_block = waiting.selectExpr(
-            "*", "0L AS block", "0L AS first_block_a", "0L AS first_block_b"
-        )
-        winners.append(_scan(last_block.coalesce(1)))
+        winners.append(_scan(_self_contained(waiting, "0L").coalesce(1)))
     return reduce(DataFrame.unionByName, winners).select("turn.*")
 
 
+def _steps() -> Iterator[Callable[[DataFrame, int, HotKeys], DataFrame]]:
+    """Only blocks are sure to get on with any large tangle, so they take ever more of the turns."""
+    yield _firsts_of_both
+    for doublings in count():
+        yield from repeat(_block_winners, 2**doublings)
+        yield from (_chain_winners, _component_winners)
+
+
 def _unblocked(waiting: DataFrame, winners: DataFrame, hot: HotKeys) -> DataFrame:
     for key in _KEYS:
         waiting = lookup(waiting, winners.select(key), key, "left_anti", hot)
-    return materialize(waiting)
+    # Of the rows with the same two keys only the first can win.
+    return write_scratch(waiting.groupBy(*_KEYS).agg(F.min("turn").alias("turn")))
 
 
-def _in_blocks(waiting: DataFrame, size: int, hot: HotKeys) -> DataFrame:
+def _firsts_of_both(waiting: DataFrame, size: int, hot: HotKeys) -> DataFrame:
+    first_a, first_b = (waiting.groupBy(key).agg(F.min("turn").alias("turn")) for key in _KEYS)
+    return first_a.join(first_b, "turn")
+
+
+def _block_winners(waiting: DataFrame, size: int, hot: HotKeys) -> DataFrame:
     """Cut the claims into consecutive blocks and note the block in which each key first occurs."""
     blocks = numbered(waiting, ["turn"], "place", start=0)
     blocks = marked = blocks.selectExpr(*_KEYS, "turn", f"place div {size} AS block")
     for key, name in zip(_KEYS, ("first_block_a", "first_block_b")):
         marked = lookup(marked, blocks.groupBy(key).agg(F.min("block").alias(name)), key, hot=hot)
-    return marked.repartition("block")
+    return _scan(marked.repartition("block"))
+
+
+def _chain_winners(waiting: DataFrame, size: int, hot: HotKeys) -> DataFrame:
+    """A row with one earlier rival has the opposite fate, and a row without any wins.
+
+    Each pass points every row at what its own ``rival`` points at, so a chain of n rows takes
+    log n passes. Rows that hang on one with several rivals drop out undecided.
+    """
+    links = write_scratch(_single_rivals(waiting, hot).selectExpr("*", "false AS is_opposite"))
+    while not links.where("rival IS NOT NULL").isEmpty():
+        above = links.toDF("rival", "next_rival", "is_flipped")
+        jumped = lookup(links.where("rival IS NOT NULL"), above, "rival", "inner")
+        jumped = jumped.selectExpr("turn", "next_rival", "is_opposite != is_flipped")
+        earlier, links = links, write_scratch(links.where("rival IS NULL").union(jumped))
+        release(earlier)
+    return waiting.join(links.where("NOT is_opposite"), "turn", "left_semi")
+
+
+def _single_rivals(waiting: DataFrame, hot: HotKeys) -> DataFrame:
+    """The ``turn`` of each row that has at most one earlier ``rival``, and that rival's."""
+    rows = waiting
+    for key in _KEYS:
+        firsts = waiting.groupBy(key).agg(F.min("turn").alias("first"))
+        later = lookup(waiting, firsts, key, hot=hot).where("turn > first")
+        heads = later.groupBy(key).agg(F.expr(f"min(struct(first, turn AS second)) AS {key}_head"))
+        rows = lookup(rows, heads, key, hot=hot).where(f"(turn > {key}_head.second) IS NOT TRUE")
+    one, other = (f"nullif({key}_head.first, turn)" for key in _KEYS)
+    linked = rows.where(f"{one} IS NULL OR {other} IS NULL")
+    return linked.selectExpr("turn", f"coalesce({one}, {other}) AS rival")
+
+
+def _component_winners(waiting: DataFrame, size: int, hot: HotKeys) -> DataFrame:
+    """Keys are linked by their hashes, whose collisions could only put two components together."""
+    ends = waiting.selectExpr("*", "xxhash64(key_a) | 1 AS node", "xxhash64(key_b) & -2 AS other")
+    grouped = write_scratch(lookup(ends, linked_groups(ends, "node", "other"), "node", "inner"))
+    large = grouped.groupBy("group").count().where(f"count > {size}").select("group")
+    small = lookup(grouped, large, "group", "left_anti")
+    return _scan(_self_contained(small, "group").repartition("block"))
+
+
+def _self_contained(rows: DataFrame, block: str) -> DataFrame:
+    """Mark rows as blocks that share no key with one another."""
+    names = ("block", "first_block_a", "first_block_b")
+    return rows.selectExpr(*_KEYS, "turn", *(f"{block} AS {name}" for name in names))
 
 
 def _scan(blocks: DataFrame) -> DataFrame:

@@ -1,17 +1,25 @@
 """The building blocks give exact results, and really do spread a hot key."""
 
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from gleanery.scale import limits
+from gleanery.scale import claims, limits
 from gleanery.scale.claims import first_come
 from gleanery.scale.components import connected_groups
 from gleanery.scale.joins import hot_keys, lookup, narrow, pairs_within, sift, tiled_join
 from gleanery.scale.ordering import numbered, running_total, with_runs
-from gleanery.scale.scratch import fresh_folder, materialize, row_bound, shared_folder
+from gleanery.scale.scratch import (
+    fresh_folder,
+    materialize,
+    row_bound,
+    scratch_scope,
+    shared_folder,
+    write_scratch,
+)
 from gleanery.tables import LONG, TEXT, Table
 from tests.plain.harvest import accept
 from tests.plain.reports import groups_of
@@ -119,13 +127,38 @@ def tangle(size):
     "pairs", [chain(4), chain(450), chain(450)[::-1], tangle(1500), []], ids=len
 )
 def test_first_come_equals_a_sequential_pass(spark, many_tasks, pairs):
-    rows = [
-        dict(place=place, title=title, item_url=url) for place, (title, url) in enumerate(pairs)
-    ]
+    found, expected = claims_of(spark, pairs)
+    assert found == expected
+
+
+def claims_of(spark, pairs):
+    rows = [dict(place=n, title=title, item_url=url) for n, (title, url) in enumerate(pairs)]
     winners = first_come(frame(spark, CLAIMS, rows), ("title", "item_url"), ["place"])
-    assert sorted(row.place for row in winners.collect()) == [
-        row["place"] for row in accept(rows, [])
-    ]
+    return sorted(row.place for row in winners.collect()), [r["place"] for r in accept(rows, [])]
+
+
+def braid(name, length):
+    """Each URL is also wanted by the title after next, so no row has just one earlier rival."""
+    steps = ((n, n - back) for n in range(length) for back in (2, 1, 0) if back <= n)
+    return [(f"{name}{title}", f"{name}{url}") for title, url in steps]
+
+
+@pytest.mark.parametrize(
+    "pairs",
+    [
+        [pair for pair in chain(4000) for _ in range(2)],
+        [pair for step in zip(*(braid(f"{n}/", 20) for n in range(70))) for pair in step],
+    ],
+    ids=["one chain", "many braids"],
+)
+def test_long_dependencies_take_one_sort_and_not_one_for_each_block(
+    spark, configure, monkeypatch, pairs
+):
+    configure({limits.ROWS_PER_TASK: 100})
+    sorts, number = [], claims.numbered
+    monkeypatch.setattr(claims, "numbered", lambda *a, **k: sorts.append(1) or number(*a, **k))
+    found, expected = claims_of(spark, pairs)
+    assert found == expected and len(sorts) == 1
 
 
 def test_groups_follow_long_chains_and_large_clubs(spark, many_tasks):
@@ -143,6 +176,23 @@ def test_intermediates_go_to_the_shared_folder(spark):
     assert row_bound(saved) == 7 and materialize(saved) is saved
 
 
+def test_a_scope_removes_only_what_was_saved_in_it(spark):
+    folder, outside = Path(shared_folder(spark).removeprefix("file:")), materialize(spark.range(3))
+    before = set(folder.iterdir())
+    with pytest.raises(ZeroDivisionError), scratch_scope():
+        write_scratch(materialize(materialize(outside).union(outside)))
+        with scratch_scope(keep=True):
+            lasting = write_scratch(outside)
+        raise ZeroDivisionError
+    assert len(set(folder.iterdir()) - before) == 1 and tuples(lasting) == tuples(outside)
+
+
+def test_a_few_heavy_rows_are_not_moved_into_one_task(spark, monkeypatch):
+    monkeypatch.setattr(limits, "SPREAD_BYTES", 5000)
+    rows = spark.range(0, 100, numPartitions=4).selectExpr("id", "sha2(string(id), 512)")
+    assert largest_share(materialize(rows.select("id"))) == 1 > largest_share(materialize(rows))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={}
