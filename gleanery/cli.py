@@ -16,13 +16,15 @@ from gleanery.operators.frontier import listing_frontier
 from gleanery.plans import delivery, downloads, live, metadata_store, page_store, worksheets
 from gleanery.plans.document_folder import load_document_folder
 from gleanery.plans.harvest import run_harvest
+from gleanery.plans.ledger import Ledger
+from gleanery.plans.live_crawl import Patience
 from gleanery.plans.restart import GaveUpError, Retry, harvest_in_saves
 from gleanery.plans.staged import append_staged
 from gleanery.profiles import REPOSITORY, Profile
 from gleanery.queries.registry import QUERIES
 from gleanery.reports.catalog import search_catalog
 from gleanery.session import build_session
-from gleanery.sources import folders
+from gleanery.sources import compaction, folders
 from gleanery.sources.fetch import Pace
 from gleanery.sources.inputs import BadInputError, read_table
 from gleanery.sources.store import Store
@@ -71,7 +73,7 @@ def harvest_saving(
     """Harvest in several saves and retry after failures. The same run name resumes the run."""
 
     def start() -> None:
-        crawl = Crawl(read_table(spark, captures, tables.CAPTURES), profile)
+        crawl = page_store.open_crawl(spark, captures, profile)
         listings = read_table(spark, sources, tables.LISTING_SOURCES)
         harvest_in_saves(listings, crawl, Store(spark, store), run, saves, from_start)
 
@@ -85,19 +87,19 @@ def harvest_live(
     sources: str,
     store: str,
     run: str,
-    saves: int = 1,
+    saves: int = live.DEFAULT_SAVES,
     from_start: bool = False,
     pause: float = Pace.pause,
     timeout: float = Pace.timeout,
-    url_attempts: int = live.Patience.url.attempts,
-    url_wait: float = live.Patience.url.wait,
-    host_attempts: int = live.Patience.host.attempts,
-    host_wait: float = live.Patience.host.wait,
+    url_attempts: int = Patience.url.attempts,
+    url_wait: float = Patience.url.wait,
+    host_attempts: int = Patience.host.attempts,
+    host_wait: float = Patience.host.wait,
     dead_hosts: str = "",
     profile: Profile = REPOSITORY,
 ) -> None:
     """Fetch and harvest the sources, waiting out outages. The same run name resumes the run."""
-    patience = live.Patience(
+    patience = Patience(
         Retry(url_attempts, url_wait), Retry(host_attempts, host_wait), tuple(dead_hosts.split(","))
     )
     listings = read_table(spark, sources, tables.LISTING_SOURCES)
@@ -149,7 +151,7 @@ def repair(
 @_command
 def compact(spark: SparkSession, *, store: str) -> None:
     """Rewrite the catalog, records, documents and rejects of many saves as a few large files."""
-    Store(spark, store).compact(*tables.HARVEST_TABLES)
+    compaction.compact(Store(spark, store), *tables.HARVEST_TABLES, tables.PAGE_STORE)
 
 
 @_command
@@ -158,7 +160,7 @@ def append(spark: SparkSession, *, staged: str, metadata: str, captures: str, st
     n_added = append_staged(
         read_table(spark, staged, tables.STAGED_ITEMS),
         read_table(spark, metadata, tables.METADATA_ROWS),
-        Crawl(read_table(spark, captures, tables.CAPTURES)),
+        page_store.open_crawl(spark, captures),
         Store(spark, store),
     )
     print(f"{n_added} publications added")
@@ -214,13 +216,13 @@ def refresh_records(
 ) -> None:
     """Bring the store's record rows, which the author and subject queries read, up to date."""
     frontier = listing_frontier(read_table(spark, sources, tables.LISTING_SOURCES))
-    crawl = Crawl(read_table(spark, captures, tables.CAPTURES), profile)
+    crawl = page_store.open_crawl(spark, captures, profile)
     metadata_store.refresh_records(frontier, crawl, Store(spark, store))
 
 
 @_command
 def merge_captures(spark: SparkSession, *, captures: str, store: str) -> None:
-    """Upsert captures into the page store, which keeps one per URL."""
+    """Upsert captures into a page store, which keeps one per URL and can serve as --captures."""
     page_store.merge_captures(read_table(spark, captures, tables.CAPTURES), Store(spark, store))
 
 
@@ -251,7 +253,7 @@ def stream_harvest(
     """Harvest listing pages as they arrive in a folder. Without --every, stop when caught up."""
 
     def open_crawl() -> Crawl:
-        return Crawl(read_table(spark, captures, tables.CAPTURES), profile)
+        return page_store.open_crawl(spark, captures, profile)
 
     pages = read_arrivals(spark, listings, tables.LISTING_PAGES)
     harvest_stream(pages, open_crawl, Store(spark, store), checkpoint, every).awaitTermination()
@@ -273,7 +275,7 @@ def watch(
     inputs = {
         "captures": lambda: read_arrivals(spark, captures, tables.CAPTURES),
         "staged": lambda: read_arrivals(spark, staged, tables.STAGED_ITEMS),
-        "catalog": lambda: target.read(tables.CATALOG),
+        "catalog": lambda: Ledger(target).holdings,
     }
     jobs = {
         "url-states": (fetches.track_url_states, ["captures"]),

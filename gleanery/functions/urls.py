@@ -17,6 +17,11 @@ def host(url: Text) -> Column:
     return F.lower(F.regexp_extract(url, rf"^{_SCHEME}//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)", 1))
 
 
+def site_sql(url: str) -> str:
+    """SQL for the start that all URLs of a site share: its scheme and its host as written."""
+    return f"substring_index({url}, '/', 3)"
+
+
 def listing_offset(url: Text) -> Column:
     """The first number that follows ``offset=``; 0 if there is none or it is too large."""
     return F.coalesce(F.regexp_extract(url, OFFSET_PATTERN, 1).try_cast("long"), F.lit(0))

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.operators.holdings import Holdings
 from gleanery.scale.claims import first_come
-from gleanery.scale.joins import beside, hot_keys, lookup, narrow
+from gleanery.scale.joins import hot_keys, lookup
 from gleanery.scale.ordering import numbered
 from gleanery.scale.scratch import mark_saved, materialize, row_bound
 
@@ -23,43 +24,35 @@ def titled_sightings(staged: DataFrame, *columns: str) -> DataFrame:
     return sightings(staged.where("title IS NOT NULL"), "title", *columns)
 
 
-def drop_known(
-    items: DataFrame, catalog: DataFrame, keys: Sequence[str] = CATALOG_KEYS
-) -> DataFrame:
-    """The items that share none of ``keys`` with a catalog row."""
+def drop_known(items: DataFrame, held: Holdings, keys: Sequence[str] = CATALOG_KEYS) -> DataFrame:
+    """The items of which none of ``keys`` is taken."""
     unknown = items = materialize(items)
     hot = hot_keys(items, *keys)
     for key in keys:
-        known = beside(items, narrow(catalog.select(key), key, items))
-        unknown = lookup(unknown, known, key, "left_anti", hot)
+        unknown = lookup(unknown, held.taken(key, items), key, "left_anti", hot)
     return unknown.selectExpr(*items.columns)
 
 
-def accepted_places(items: DataFrame, catalog: DataFrame, order: Sequence[str]) -> DataFrame:
+def accepted_places(items: DataFrame, held: Holdings, order: Sequence[str]) -> DataFrame:
     """The ``order`` columns of the items that the catalog takes.
 
     Going through them in order, it takes one unless it already holds its title or its URL.
     """
-    return first_come(drop_known(items, catalog), CATALOG_KEYS, order)
+    return first_come(drop_known(items, held), CATALOG_KEYS, order)
 
 
-def accept_new(items: DataFrame, catalog: DataFrame, order: Sequence[str]) -> DataFrame:
+def accept_new(items: DataFrame, held: Holdings, order: Sequence[str]) -> DataFrame:
     """The items that the catalog takes, each with the ``item_index`` that continues it."""
     items = materialize(items)
-    places = assign_index(accepted_places(items, catalog, order), catalog, order)
+    places = assign_index(accepted_places(items, held, order), held, order)
     # Only the narrow places are sorted and numbered. The wide fields are joined to them once.
     accepted = lookup(items, places, order, "inner", {}).select(*items.columns, "item_index")
     return materialize(accepted) if row_bound(places) else mark_saved(accepted.limit(0), 0)
 
 
-def assign_index(items: DataFrame, catalog: DataFrame, order: Sequence[str]) -> DataFrame:
+def assign_index(items: DataFrame, held: Holdings, order: Sequence[str]) -> DataFrame:
     """Number ``items`` in ``order``, without gaps, from the catalog's next index."""
-    return numbered(items, order, "item_index", start=next_index(catalog).scalar())
-
-
-def next_index(catalog: DataFrame) -> DataFrame:
-    """One row with the index after the catalog's greatest, or 1 for an empty catalog."""
-    return catalog.selectExpr("coalesce(max(item_index), 0) + 1 AS next_index")
+    return numbered(items, order, "item_index", start=held.next_index)
 
 
 def keep_first_seen(items: DataFrame, order: Sequence[str]) -> DataFrame:

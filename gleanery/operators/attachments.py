@@ -2,20 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery import wording
 from gleanery.functions import sizes, urls
 from gleanery.operators.captures import Crawl
-from gleanery.scale import limits
-from gleanery.scale.joins import HotKeys, hot_keys, is_hot, lookup, narrow, tiled_join
+from gleanery.operators.holdings import Holdings
+from gleanery.scale.joins import lookup, tiled_join
 from gleanery.scale.scratch import materialize, subset
 from gleanery.tables import DOCUMENT_CHUNKS, DOCUMENTS, FAILED_DOWNLOADS, Table
 
-# A row that carries a document weighs about as much as this many ordinary rows.
-_DOCUMENT_WEIGHT = 100
-
 
 def choose_attachments(items: DataFrame, *carried: str) -> DataFrame:
     """One row per file link, with ``ordinal`` from 1, ``url`` and ``from_fallback``.
@@ -38,11 +35,11 @@ def with_storage_path(links: DataFrame) -> DataFrame:
     return links.selectExpr("* EXCEPT (stem)", path)
 
 
-def plan_downloads(items: DataFrame, documents: DataFrame, *carried: str) -> DataFrame:
+def plan_downloads(items: DataFrame, held: Holdings, *carried: str) -> DataFrame:
     """Each item's chosen links with their ``path``, and whether that is ``already_stored``."""
     links = materialize(with_storage_path(choose_attachments(items, *carried, "stem")))
-    stored = narrow(documents.selectExpr("path", "true AS already_stored"), "path", links)
-    planned = lookup(links, stored, "path")
+    stored = held.taken("document", links, "path").toDF("path").distinct()
+    planned = lookup(links, stored.selectExpr("path", "true AS already_stored"), "path")
     return planned.selectExpr(*links.columns, "already_stored IS TRUE AS already_stored")
 
 
@@ -98,35 +95,12 @@ def failed_downloads(outcomes: DataFrame) -> DataFrame:
 
 
 def document_tables(downloads: DataFrame, crawl: Crawl) -> dict[Table, DataFrame]:
-    """What to store for saved rows of a ``capture_id``, its ``path`` and an ``item_url``."""
-    tables = {DOCUMENTS: _documents(downloads, crawl)}
+    """What to store for saved rows of ``Crawl.files``, each with a ``path`` and an ``item_url``."""
+    documents = crawl.with_contents(downloads, "path", "item_url")
+    tables = {DOCUMENTS: documents.withColumn("stored_at", F.current_timestamp())}
     if (chunks := crawl.further_chunks(downloads)) is not None:
         # A large file is joined chunk by chunk, so that it does not pass through a single task.
         numbers = chunks.select("capture_id", "chunk_no")
         targets = tiled_join(downloads.select("capture_id", "path"), numbers, "capture_id")
         tables[DOCUMENT_CHUNKS] = lookup(targets, chunks.hint("merge"), numbers.columns, "inner")
     return tables
-
-
-def _documents(downloads: DataFrame, crawl: Crawl) -> DataFrame:
-    """A document, with its ``n_bytes`` and ``sha256``, for each download.
-
-    Contents cross one shuffle, and are never broadcast however well they compress. The few files
-    that very many items link to, such as a licence, are joined apart and copied out by many tasks.
-    """
-    targets = downloads.selectExpr("capture_id", "path", "item_url")
-    bodies = crawl.bodies(downloads)
-
-    def copies(which: Column, hot: HotKeys) -> DataFrame:
-        return lookup(
-            targets.where(which), bodies.where(which).hint("merge"), "capture_id", "inner", hot
-        )
-
-    per_task = max(limits.rows_per_task(downloads.sparkSession) // _DOCUMENT_WEIGHT, 1)
-    if hot := hot_keys(downloads, "capture_id", per_task=per_task):
-        shared = targets.where(is_hot("capture_id", hot)).select("capture_id").distinct().collect()
-        is_shared = F.col("capture_id").isin([row.capture_id for row in shared])
-        documents = copies(~is_shared, {}).unionByName(copies(is_shared, hot))
-    else:
-        documents = copies(F.lit(True), {})
-    return documents.withColumn("stored_at", F.current_timestamp())

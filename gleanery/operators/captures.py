@@ -5,7 +5,8 @@ its HTTP status, and its *address* is where that capture ended after redirects.
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from contextlib import nullcontext
+from functools import cached_property, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.page_fields import FIELDS
 from gleanery.functions.sizes import byte_length, download_status
+from gleanery.functions.urls import site_sql
 from gleanery.operators.extraction import extract, promising_html
 from gleanery.profiles import REPOSITORY, Profile
 from gleanery.scale import limits
-from gleanery.scale.joins import narrow, sift
+from gleanery.scale.buckets import Buckets, Part
+from gleanery.scale.joins import hot_keys, is_hot, lookup, narrow, sift
 from gleanery.scale.ordering import first_per_key
-from gleanery.scale.scratch import row_bound, write_scratch
+from gleanery.scale.scratch import at_scope_end, row_bound, scratch_scope, write_scratch
 from gleanery.sources.chunks import with_totals
 from gleanery.tables import CAPTURE_ORDER
 
@@ -26,7 +29,8 @@ from gleanery.tables import CAPTURE_ORDER
 # than this share of the captures is going to need nearly every page.
 _READ_ALL_SHARE = 0.2
 _PAGES_PER_TASK = 1000
-_MAX_PICKED_FILES = 50_000
+# A row that carries a document weighs about as much as this many ordinary rows.
+_DOCUMENT_WEIGHT = 100
 
 
 def loaded(captures: DataFrame, *columns: str | Column) -> DataFrame:
@@ -97,21 +101,35 @@ class Crawl:
 
     Each lookup takes the rows that want something and the name of their URL column, and gives a
     table with one row per URL under that name, ready to be joined. It may hold further URLs.
+
+    Captures that are bucketed by URL, as a page store keeps them, are only read where a lookup's
+    URLs or their sites lie. Any others are scanned by each lookup.
     """
 
     def __init__(
-        self, captures: DataFrame, profile: Profile = REPOSITORY, chunks: DataFrame | None = None
+        self,
+        captures: DataFrame | Buckets,
+        profile: Profile = REPOSITORY,
+        chunks: DataFrame | None = None,
     ):
-        self.captures = captures
+        self._by_url = captures if isinstance(captures, Buckets) else Buckets.plain(captures, "url")
         self.profile = profile
         self._chunks = chunks
         self._all_pages: DataFrame | None = None
         self._batches_ahead = 1
 
+    @property
+    def captures(self) -> DataFrame:
+        return self._by_url.rows
+
     def expect(self, batches: int) -> None:
         """Announce that so many batches of like size will follow, and may share their reading."""
         self._batches_ahead = batches
 
+    def withheld(self) -> DataFrame | None:
+        """Each ``url`` that a lookup wanted and that is still to come, or nothing."""
+        return None
+
     def pages(self, wanted: DataFrame, column: str, fields: Sequence[str]) -> DataFrame:
         """The ``address`` and the extracted ``fields`` of the wanted pages.
 
@@ -120,59 +138,72 @@ class Crawl:
         them between listings, items and records.
         """
         if self._all_pages is None and self._is_most_of_the_crawl(wanted):
-            self._all_pages = write_scratch(kept_pages(self.captures, list(FIELDS), self.profile))
+            self._read_all_pages()
         pages = self._all_pages
         if pages is None:
             few = row_bound(wanted) <= _PAGES_PER_TASK
-            captures, _ = sift(self._files_with("url", wanted, column), "url", wanted, column)
+            captures = self._by_url.near(wanted, column, site_sql(column))
             pages = kept_pages(captures, fields, self.profile, few)
         return pages.selectExpr(f"url AS {column}", "address", *fields)
 
     def files(self, wanted: DataFrame, column: str, measured: bool) -> DataFrame:
-        """``capture_id``, ``http_status`` and ``content_length`` of the wanted files.
+        """``capture_id``, ``http_status``, ``content_length`` and ``place`` of the wanted files.
 
         If ``measured``, their ``n_bytes`` too, for which the contents have to be read.
         """
         sizes = [byte_length("body").alias("n_bytes")] if measured else []
-        kept = kept_captures(
-            self._near("url", wanted, column), "http_status", "content_length", *sizes
-        )
+        captures = self._placed.near(wanted, column, site_sql(column))
+        kept = kept_captures(captures, "http_status", "content_length", "place", *sizes)
         if measured:
             kept = with_totals(kept, self._chunks, "capture_id")
         return kept.drop("fetched_at").withColumnRenamed("url", column)
 
-    def bodies(self, wanted: DataFrame) -> DataFrame:
-        """The first ``content``, ``n_bytes`` and ``sha256`` of each wanted ``capture_id``, once."""
-        captures = self._near("capture_id", wanted, "capture_id").where("http_status = 200")
-        contents = captures.selectExpr("capture_id", "coalesce(body, X'') AS content")
-        measured = contents.dropDuplicates(["capture_id"]).withColumns(
-            {"n_bytes": byte_length("content"), "sha256": F.sha2("content", 256)}
+    def with_contents(self, files: DataFrame, *carried: str) -> DataFrame:
+        """Some texts of saved ``files``, with their first ``content``, ``n_bytes`` and ``sha256``.
+
+        The rows go to the tasks that scan their contents, which are not shuffled and never
+        broadcast. Only the few files that very many rows want, such as a licence, are copied out
+        to many tasks instead.
+        """
+        unmeasured = files.selectExpr(
+            "url", "place", "capture_id", *carried, "bigint(NULL) n_bytes", "string(NULL) sha256"
+        )
+        targets = with_totals(unmeasured, self._chunks, "capture_id")
+        bodies = self._placed.pruned(files, "url", site_sql("url")).map(
+            lambda rows: rows.where("http_status = 200").select("url", "place", "body")
+        )
+        per_task = max(limits.rows_per_task(files.sparkSession) // _DOCUMENT_WEIGHT, 1)
+        hot = hot_keys(files, "place", per_task=per_task)
+        is_shared, are_few = is_hot("place", hot), _fit_a_broadcast(files, "url", *carried)
+        ordinary = targets.where(~is_shared).withColumnsRenamed({"url": "_url", "place": "_place"})
+
+        def joined(part: Part) -> DataFrame:
+            # Were the places compared as a second key, Spark would not trust the buckets.
+            is_match = F.expr("url = _url AND place ^ _place = 0")
+            if are_few or part.can_host(files):
+                strategy = "broadcast" if are_few else "shuffle_hash"
+                return part.rows.join(ordinary.hint(strategy), is_match)
+            return sift(part.rows, "place", files)[0].hint("merge").join(ordinary, is_match)
+
+        found = [joined(part).drop("_url", "_place") for part in bodies.parts]
+        if hot:
+            shared = bodies.rows.where(is_shared).drop("url").hint("merge")
+            found.append(lookup(targets.where(is_shared), shared, "place", "inner", hot))
+        return reduce(DataFrame.unionByName, found).selectExpr(
+            *carried,
+            "coalesce(body, X'') AS content",
+            "coalesce(n_bytes, length(content)) AS n_bytes",
+            "coalesce(sha256, sha2(content, 256)) AS sha256",
         )
-        return with_totals(measured, self._chunks, "capture_id")
 
     def further_chunks(self, wanted: DataFrame) -> DataFrame | None:
         """The rest of each wanted ``capture_id``'s file, or nothing if no file was cut."""
         return None if self._chunks is None else narrow(self._chunks, "capture_id", wanted)
 
-    def _near(self, key: str, wanted: DataFrame, column: str) -> DataFrame:
-        """The captures that may be wanted."""
-        return narrow(self._files_with(key, wanted, column), key, wanted, column)
-
-    def _files_with(self, key: str, wanted: DataFrame, column: str) -> DataFrame:
-        """The captures in the files that hold wanted ones.
-
-        Those of one batch often lie in a few recent files of a long crawl. The key column tells
-        which, and then the contents of the other files are not read at all.
-        """
-        captures = self.captures
-        if self._n_files > limits.task_count(wanted.sparkSession):
-            file = "xxhash64(_metadata.file_path)"
-            holding = sift(captures.selectExpr(key, file), key, wanted, column)[0].drop(key)
-            most = min(self._n_files // 2, _MAX_PICKED_FILES)
-            files = [f"{row[0]}L" for row in holding.distinct().take(most + 1)]
-            if len(files) <= most:
-                captures = captures.where(f"{file} IN ({', '.join(files)})" if files else "false")
-        return captures
+    def _read_all_pages(self) -> None:
+        with scratch_scope(keep=True) if self._batches_ahead > 1 else nullcontext():
+            self._all_pages = write_scratch(kept_pages(self.captures, list(FIELDS), self.profile))
+            at_scope_end(lambda: setattr(self, "_all_pages", None))
 
     def _is_most_of_the_crawl(self, wanted: DataFrame) -> bool:
         n_wanted = row_bound(wanted) * self._batches_ahead
@@ -184,10 +215,24 @@ class Crawl:
         return self.captures.count()
 
     @cached_property
-    def _n_files(self) -> int:
-        """0 unless the captures come straight from files that a filter can skip."""
-        try:
-            self.captures.metadataColumn("_metadata")
-        except AnalysisException:
-            return 0
-        return len(self.captures.inputFiles())
+    def _placed(self) -> Buckets:
+        return self._by_url.map(with_place)
+
+
+def with_place(captures: DataFrame) -> DataFrame:
+    """Add ``place``, which tells a stored row from its copies by its file and its position there.
+
+    So one copy can be chosen without reading contents, and be found again by a later scan.
+    """
+    try:
+        source = captures.metadataColumn("_metadata")
+        return captures.withColumn("place", F.xxhash64(source["file_path"], source["row_index"]))
+    except AnalysisException:
+        return captures.dropDuplicates(["capture_id"]).withColumn("place", F.col("capture_id"))
+
+
+def _fit_a_broadcast(saved: DataFrame, *texts: str) -> bool:
+    limit = limits.broadcast_rows(saved.sparkSession)
+    if row_bound(saved) > limit:
+        return False
+    return (saved.select(F.sum(byte_length(*texts) + 128)).first()[0] or 0) <= 16 * limit

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions import urls
 from gleanery.scale import limits
 
 PAGE_STEP = 20
@@ -16,21 +15,17 @@ def listing_frontier(sources: DataFrame) -> DataFrame:
     return _pages(sources.withColumn("start_offset", F.lit(0).cast("long")))
 
 
-def resumed_frontier(sources: DataFrame, catalog: DataFrame) -> DataFrame:
+def resumed_frontier(sources: DataFrame, points: DataFrame) -> DataFrame:
     """The pages of each source from its resume point on."""
-    return _pages(resume_points(sources, catalog))
+    return _pages(with_resume_points(sources, points))
 
 
-def resume_points(sources: DataFrame, catalog: DataFrame) -> DataFrame:
+def with_resume_points(sources: DataFrame, points: DataFrame) -> DataFrame:
     """Add each source's ``last_index`` in the catalog and the ``start_offset`` of that row's page.
 
     The page is read again, because a run may have stopped halfway down it.
     """
-    last_rows = catalog.groupBy("source_id").agg(
-        F.max("item_index").alias("last_index"),
-        F.max_by(urls.listing_offset("listing_url"), "item_index").alias("start_offset"),
-    )
-    return sources.join(last_rows, "source_id", "left").fillna(0, "start_offset")
+    return sources.join(points, "source_id", "left").fillna(0, "start_offset")
 
 
 def _pages(sources: DataFrame) -> DataFrame:

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 
 from gleanery.operators.attachments import document_tables
-from gleanery.plans.live import logged_crawl
+from gleanery.plans.live_crawl import logged_crawl
 from gleanery.reports.documents import cataloged_attachments, reconcile_store
-from gleanery.scale.joins import lookup, narrow
+from gleanery.scale.joins import lookup, narrow, sift
 from gleanery.scale.ordering import first_per_key
-from gleanery.scale.scratch import fresh_folder, materialize, row_bound, subset
+from gleanery.scale.scratch import fresh_folder, materialize, row_bound
 from gleanery.sources.chunks import read_back
 from gleanery.sources.fetch import Pace, fetch_urls
-from gleanery.sources.store import Store
+from gleanery.sources.store import Folder, Store
 from gleanery.sources.transports import Transport
-from gleanery.tables import CAPTURE_CHUNKS, CAPTURES, CATALOG, DOCUMENTS
+from gleanery.tables import CAPTURE_CHUNKS, CAPTURES, CATALOG, DOCUMENTS, TRANSFERS, Table
 
 _IS_STORED = "http_status <=> 200"
 
@@ -23,27 +23,38 @@ def download_files(
     """Request each ``url`` whose file ``store`` lacks, and count the requests.
 
     A body that comes with status 200 is stored in chunks of ``pace.chunk_bytes``, however long it
-    is and whatever length was declared. Its chunks appear in the store together or not at all.
+    is. A transfer that breaks off is continued, and its chunks count only if it ends up whole.
     """
-    stored = store.read(CAPTURES).where(_IS_STORED)
-    lacking = wanted.select("url").distinct().join(stored, "url", "left_anti")
-    return fetch_urls(lacking, store, transport, pace, "file")
+    wanted = materialize(wanted.select("url").distinct())
+    stored = store.read_buckets(CAPTURES).near(wanted, "url").where(_IS_STORED)
+    return fetch_urls(wanted.join(stored, "url", "left_anti"), store, transport, pace, "file")
 
 
 def downloaded_files(store: Store) -> DataFrame:
-    """Each requested ``url`` with its last ``http_status``, and its file as read back.
+    """How the last download of each requested ``url`` went, and its file as read back.
 
+    The ``outcome`` is ``stored``, ``refused`` for an ``http_status`` other than 200, or with an
+    ``error``, ``broken`` or ``unreachable``. ``bytes_received`` covers all its ``n_requests``.
     ``n_chunks``, ``n_bytes`` and ``sha256`` are null for a file that is not stored.
     """
     captures = store.read(CAPTURES)
     latest = first_per_key(
-        captures.select("url", "capture_id", "http_status"), "url", ["-capture_id"]
+        captures.select("url", "capture_id", "http_status", "error"), "url", ["-capture_id"]
     )
     files = captures.where(_IS_STORED).selectExpr("capture_id", "coalesce(body, X'') AS content")
     measured = read_back(files, store.read_if_any(CAPTURE_CHUNKS), "capture_id")
-    stored = latest.where(_IS_STORED).join(measured, "capture_id")
-    others = latest.where(f"NOT {_IS_STORED}")
-    return stored.unionByName(others, allowMissingColumns=True).drop("capture_id")
+    for details in (measured, store.read(TRANSFERS)):
+        latest = latest.join(details, "capture_id", "left")
+    return latest.selectExpr(
+        "url",
+        f"CASE WHEN {_IS_STORED} THEN 'stored' WHEN error IS NULL THEN 'refused'"
+        " WHEN n_requests > 1 THEN 'broken' ELSE 'unreachable' END AS outcome",
+        "http_status",
+        "error",
+        "coalesce(n_requests, 1) AS n_requests",
+        "coalesce(bytes_received, n_bytes, 0) AS bytes_received",
+        *measured.columns[1:],
+    )
 
 
 def repair_documents(store: Store, transport: Transport, pace: Pace = Pace()) -> DataFrame:
@@ -66,8 +77,8 @@ def repair_documents(store: Store, transport: Transport, pace: Pace = Pace()) ->
     answered = materialize(lookup(wanted, crawl.files(wanted, "url", measured=True), "url"))
     gains = materialize(answered.where(f"{_IS_STORED} AND (state = 'missing' OR n_bytes > 0)"))
     if row_bound(gains):
-        emptied = subset(gains, "state = 'empty'").select("path")
-        store.amend(DOCUMENTS, emptied, document_tables(gains, crawl))
+        emptied = gains.where("state = 'empty'").select("path")
+        _store_in_place_of(materialize(emptied), document_tables(gains, crawl), store)
 
     return states.join(answered.drop("state"), "path", "left").selectExpr(
         "path",
@@ -76,3 +87,19 @@ def repair_documents(store: Store, transport: Transport, pace: Pace = Pace()) ->
         f" WHEN capture_id IS NULL THEN 'unreachable' WHEN {_IS_STORED} THEN 'restored'"
         " ELSE 'refused' END AS outcome",
     )
+
+
+def _store_in_place_of(emptied: DataFrame, tables: dict[Table, DataFrame], store: Store) -> None:
+    """Commit documents. The folders that hold an ``emptied`` path are rewritten without it."""
+
+    def holds_any(folder: Folder) -> bool:
+        paths = store.read_parts(DOCUMENTS, folder.path).select("path")
+        return not narrow(paths, "path", emptied).join(emptied, "path").isEmpty()
+
+    stale = list(filter(holds_any, store.parts(DOCUMENTS))) if row_bound(emptied) else []
+    if stale:
+        rows = store.read_parts(DOCUMENTS, *(folder.path for folder in stale))
+        doubtful, clear = sift(rows, "path", emptied)
+        staying = clear.unionByName(doubtful.join(emptied, "path", "left_anti"))
+        tables = tables | {DOCUMENTS: tables[DOCUMENTS].unionByName(staying)}
+    store.publish(store.write_all(tables), replaced=stale)

@@ -1,26 +1,30 @@
 """The harvest: from listing pages to new catalog rows, records, documents and rejects."""
 
+import copy
+from functools import cached_property, reduce
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from gleanery.operators import attachments, items, metadata, records, rejects
 from gleanery.operators.admission import accept_new
 from gleanery.operators.captures import Crawl
 from gleanery.operators.frontier import listing_frontier, resumed_frontier
+from gleanery.operators.holdings import Holdings
+from gleanery.plans.ledger import Ledger
+from gleanery.plans.page_store import open_crawl
 from gleanery.profiles import REPOSITORY, Profile
-from gleanery.scale.joins import beside, narrow
+from gleanery.scale.joins import beside, lookup
+from gleanery.scale.ordering import first_per_key
 from gleanery.scale.scratch import mark_saved, materialize, materialize_wide, row_bound, subset
-from gleanery.sources.inputs import BadInputError, read_table
+from gleanery.sources.inputs import read_table
 from gleanery.sources.store import Store
 from gleanery.tables import (
-    CAPTURES,
     CATALOG,
     CRAWL_ORDER,
     DISPLACED_RECORDS,
     DOCUMENTS,
     FAILED_DOWNLOADS,
-    HARVEST_TABLES,
     LISTING_SOURCES,
     METADATA_STORE,
     RECORD_TEXTS,
@@ -28,8 +32,6 @@ from gleanery.tables import (
     Table,
 )
 
-_REQUIRED_COLUMNS = ("item_index", "source_id", "title", "listing_url", "item_url")
-
 
 def run_harvest(
     spark: SparkSession,
@@ -41,7 +43,7 @@ def run_harvest(
 ) -> int:
     """Extend the catalog at ``store_path``, or start one, and count the publications added."""
     sources = read_table(spark, sources_path, LISTING_SOURCES)
-    crawl = Crawl(read_table(spark, captures_path, CAPTURES), profile)
+    crawl = open_crawl(spark, captures_path, profile)
     store = Store(spark, store_path)
     return Harvest.of_frontier(pages_to_read(sources, store, from_start), crawl, store).commit()
 
@@ -51,43 +53,25 @@ def pages_to_read(sources: DataFrame, store: Store, from_start: bool) -> DataFra
 
     Reading from the start picks up what earlier runs passed over while a page would not load.
     """
-    catalog = checked_catalog(store)
-    return listing_frontier(sources) if from_start else resumed_frontier(sources, catalog)
-
-
-def checked_catalog(store: Store) -> DataFrame:
-    """The store's catalog, once it is known to be fit for continuing.
-
-    Gaps and publications added twice do no harm. Missing keys and repeated indexes would.
-    """
-    catalog = store.read(CATALOG)
-    if not store.folders(CATALOG):
-        return catalog
-    is_incomplete = " OR ".join(f"{name} IS NULL" for name in _REQUIRED_COLUMNS)
-    n_incomplete, n_repeated = catalog.selectExpr(
-        f"count_if({is_incomplete})", "count(item_index) - count(DISTINCT item_index)"
-    ).first()
-    if n_incomplete or n_repeated:
-        raise BadInputError(
-            f"The catalog in {store.root} cannot be continued: {n_repeated} rows repeat an index,"
-            f" and {n_incomplete} lack one of {', '.join(_REQUIRED_COLUMNS)}."
-        )
-    return catalog
+    if from_start:
+        return listing_frontier(sources)
+    return resumed_frontier(sources, Ledger(store).resume_points())
 
 
 class Harvest:
-    """What the items of some listing pages add to a store. Nothing is written before ``commit``.
+    """What the items of some listing pages add to a store. Nothing is added before ``commit``.
 
-    Items are checked against the catalog as soon as their title is known, so that records and
-    files are looked up for new publications only.
+    Items are checked against the store's ledger as soon as their title is known, so that records
+    and files are looked up for new publications only.
     """
 
     def __init__(self, listings: DataFrame, crawl: Crawl, store: Store):
-        self._crawl, self._store, self._catalog = crawl, store, store.read(CATALOG)
+        self._crawl, self._store, self._ledger = crawl, store, Ledger(store)
+        self._held = self._ledger.holdings
         self._listings = materialize(listings)
         links = materialize(items.item_links(self._listings))
         self._linked = materialize_wide(items.join_item_pages(links, crawl), row_bound(links))
-        accepted = accept_new(items.readable(self._linked), self._catalog, CRAWL_ORDER)
+        accepted = accept_new(items.readable(self._linked), self._held, CRAWL_ORDER)
         self.n_added = row_bound(accepted)
         recorded = items.join_record_summaries(accepted, crawl)
         identified = metadata.identify(recorded)
@@ -103,19 +87,18 @@ class Harvest:
         return cls(items.join_listing_pages(frontier, crawl), crawl, store)
 
     def new_rejects(self) -> DataFrame:
-        """The faults that the store does not list yet; a resumed run reads some pages again."""
+        """The faults that the store does not list yet."""
         faults = (
             rejects.listing_rejects(self._listings)
             .union(rejects.item_rejects(self._linked))
             .union(rejects.record_rejects(self._publications))
-            .union(rejects.stem_rejects(self._publications, self._catalog))
+            .union(rejects.stem_rejects(self._publications, self._held))
         )
-        reported = narrow(self._store.read(REJECTS), "source_id", self._listings)
-        return faults.join(reported, REJECTS.columns, "left_anti").hint("rebalance")
+        return rejects.unreported(faults, self._held).hint("rebalance")
 
     def new_record_texts(self) -> DataFrame:
         """The new publications' records as pipe-delimited text, under the paths that are free."""
-        return records.new_record_texts(self._publications, self._store.read(RECORD_TEXTS))
+        return records.new_record_texts(self._publications, self._held)
 
     def new_record_rows(self) -> DataFrame:
         """The new publications' records as rows, which replace any saved rows of their items."""
@@ -125,17 +108,58 @@ class Harvest:
         """The new publications whose record is not among the ``written`` texts."""
         return records.displaced_records(self._publications, written)
 
+    def look_up_files(self) -> DataFrame:
+        """The outcome of each file link. A live crawl fetches the files for this."""
+        return self._outcomes
+
+    def barrier(self) -> Row | None:
+        """The first place in crawl order that needs a withheld ``url``, if there is one."""
+        needs = [
+            self._listings.selectExpr("source_id", "listing_offset", "0", "listing_url"),
+            self._linked.select(*CRAWL_ORDER, "link_url"),
+            self._publications.select(*CRAWL_ORDER, "record_url"),
+        ]
+        if self.n_added:
+            needs.append(self._outcomes.where("outcome = 'failed'").select(*CRAWL_ORDER, "url"))
+        if (withheld := self._crawl.withheld()) is None:
+            return None
+        places = reduce(DataFrame.union, needs).toDF(*CRAWL_ORDER, "url")
+        firsts = first_per_key(places, "url", CRAWL_ORDER)
+        return firsts.join(withheld, "url", "left_semi").orderBy(*CRAWL_ORDER, "url").first()
+
+    def before(self, barrier: Row) -> Self:
+        """The harvest up to a place. Nothing that it decides depends on what comes later."""
+        source_id, offset, link_pos = (barrier[name] for name in CRAWL_ORDER)
+        is_before = f"({', '.join(CRAWL_ORDER)}) < ({source_id}L, {offset}L, {link_pos})"
+        part = copy.copy(self)
+        part._listings = self._listings.selectExpr("*", "0 AS link_pos").where(is_before)
+        part._linked = subset(self._linked, is_before)
+        part._publications = materialize(self._publications.where(is_before))
+        part.n_added = row_bound(part._publications)
+        if part.n_added:
+            part._outcomes = subset(self._outcomes, is_before)
+        return part
+
+    @cached_property
+    def _outcomes(self) -> DataFrame:
+        publications = self._publications
+        if (withheld := self._crawl.withheld()) is not None:
+            # Without its record, neither an item's files nor their paths are known.
+            awaited = withheld.toDF("record_url")
+            publications = lookup(publications, awaited, "record_url", "left_anti")
+        return settle_attachments(publications, self._crawl, self._held)
+
     def commit(self, label: str | None = None) -> int:
         """Add everything to the store as one batch, and count the publications added."""
         store = self._store
         if not self.n_added:
             faults = materialize(self.new_rejects())
             if row_bound(faults) or label:
-                store.commit({REJECTS: faults} if row_bound(faults) else {}, label)
-                store.compact_if_due(REJECTS)
+                written = store.write_all({REJECTS: faults} if row_bound(faults) else {})
+                self._ledger.publish(written, 0, row_bound(faults), label)
             return 0
 
-        outcomes = settle_attachments(self._publications, self._crawl, store)
+        outcomes = self._outcomes
         first = {
             METADATA_STORE: self.new_record_rows(),
             RECORD_TEXTS: self.new_record_texts(),
@@ -148,16 +172,14 @@ class Harvest:
             DISPLACED_RECORDS: self.displaced_records(texts),
             CATALOG: catalog_rows(self._publications, outcomes, documents),
         }
-        store.publish(written | store.write_all(second), label)
-        store.compact_if_due(*HARVEST_TABLES)
+        n_keys = row_bound(outcomes) + row_bound(self._linked)
+        self._ledger.publish(written | store.write_all(second), self.n_added, n_keys, label)
         return self.n_added
 
 
-def settle_attachments(publications: DataFrame, crawl: Crawl, store: Store) -> DataFrame:
+def settle_attachments(publications: DataFrame, crawl: Crawl, held: Holdings) -> DataFrame:
     """The outcome of each file link of numbered, identified items, without reading any file."""
-    planned = attachments.plan_downloads(
-        publications, store.read(DOCUMENTS), "item_index", "item_url"
-    )
+    planned = attachments.plan_downloads(publications, held, "item_index", "item_url", *CRAWL_ORDER)
     return materialize(attachments.settle_downloads(planned, crawl, ["item_index"], measured=False))
 
 

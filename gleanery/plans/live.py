@@ -1,64 +1,42 @@
 """Harvest live repositories, fetching pages and files as the harvest comes to need them.
 
-When a request goes wrong, the host is asked for its home page or its ``robots.txt``. If it answers,
-the URL is at fault: it gets a few more attempts, and then becomes a reject or a failed download. If
-not, the host is down. Its URLs then lose no attempt, and the harvest goes no further until the host
-is back. So no publication is ever cataloged without a record or file that an outage withheld.
+Indexes follow the crawl order, so an item cannot be cataloged before an earlier one whose host is
+down. The *barrier* is the first listing page or item that lacks something from such a host. All
+before it is committed at once. All after it is fetched ahead from the hosts that are up, and
+committed when the barrier's host is back. The result equals that of an undisturbed run.
 """
 
 import logging
-import time
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-from itertools import count, dropwhile
-from typing import Any
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from gleanery.functions import urls
-from gleanery.operators.captures import Crawl
-from gleanery.plans.restart import GaveUpError, Retry, harvest_in_saves
-from gleanery.profiles import REPOSITORY, Profile
-from gleanery.scale.joins import narrow
-from gleanery.scale.scratch import materialize, row_bound
-from gleanery.sources.fetch import Pace, fetch_urls, next_capture_id
-from gleanery.sources.store import Store
-from gleanery.sources.transports import RETRY_STATUSES, Answer, Client, Transport
-from gleanery.tables import CAPTURE_CHUNKS, CAPTURES
-
-# How the error of a request starts whose host was down. The URL that it had got to follows.
-HOST_DOWN = "host is down: "
-_IS_BUSY = f"(http_status IN {RETRY_STATUSES}) IS TRUE"
-_IS_SETTLED = f"error IS NULL AND NOT {_IS_BUSY}"
-_PAGE_KINDS = {"listing_url": "listing", "link_url": "item", "record_url": "record"}
-# A save needs all its hosts, so it is enough to wait for some of them at a time.
-_HOSTS_PER_WAIT = 100
-_log = logging.getLogger(__name__)
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, Row
 
-@dataclass(frozen=True)
-class Patience:
-    """How long to try one ``url`` whose host is up, and a ``host`` that is down.
-
-    ``dead_hosts`` are gone for good, and not waited for.
-    """
+from gleanery.plans.harvest import Harvest
+from gleanery.plans.live_crawl import LiveCrawl, Patience
+from gleanery.plans.restart import GaveUpError, Retry, Save, open_saves
+from gleanery.profiles import REPOSITORY, Profile
+from gleanery.scale.scratch import scratch_scope
+from gleanery.sources.fetch import Pace
+from gleanery.sources.store import Store
+from gleanery.sources.transports import Transport
+from gleanery.tables import HOSTS_DOWN
 
-    url: Retry = Retry(attempts=3, wait=60.0)
-    host: Retry = Retry()
-    dead_hosts: tuple[str, ...] = ()
+DEFAULT_SAVES = 10
+_HOSTS_IN_MESSAGE = 10
+_log = logging.getLogger(__name__)
 
 
 class HostsDownError(GaveUpError):
-    """Some hosts stayed down. Their save was not committed, and a later run will do it."""
+    """The run ended at a barrier. ``hosts`` is the saved table of all hosts that stayed down."""
 
-    def __init__(self, hosts: Sequence[str]):
+    def __init__(self, log: Store):
+        self.hosts = log.read(HOSTS_DOWN)
+        first = [row.host for row in self.hosts.orderBy("host").take(_HOSTS_IN_MESSAGE)]
         super().__init__(
-            f"Gave up waiting for {', '.join(hosts)}. Run the harvest again later, or list the"
+            f"Gave up waiting for {', '.join(first)}. All {self.hosts.count()} hosts that are down"
+            f" are listed in {log.folders(HOSTS_DOWN)[0]}. Run the harvest again later, or list the"
             " hosts that are gone for good as dead."
         )
-        self.hosts = hosts
 
 
 def harvest_live(
@@ -67,7 +45,7 @@ def harvest_live(
     run: str,
     transport: Transport,
     *,
-    saves: int = 1,
+    saves: int = DEFAULT_SAVES,
     from_start: bool = False,
     pace: Pace = Pace(),
     patience: Patience = Patience(),
@@ -85,135 +63,62 @@ def harvest_live(
     def start() -> None:
         log = Store(store.spark, f"{store.root}/crawls/{run}")
         crawl = LiveCrawl(log, transport, pace, patience, profile)
-        harvest_in_saves(sources, crawl, store, run, saves, from_start)
+        _LiveRun(crawl, store, open_saves(sources, store, run, saves, from_start)).finish()
 
     run_retry.run(start)
 
 
-def logged_crawl(log: Store, profile: Profile = REPOSITORY) -> Crawl:
-    """The fetched captures. A busy server's answer is kept only for want of a better one."""
-    last_of_all = F.expr(f"if({_IS_BUSY}, timestamp'9999-01-01', fetched_at)")
-    captures = log.read(CAPTURES).withColumn("fetched_at", last_of_all)
-    return Crawl(captures, profile, log.read_if_any(CAPTURE_CHUNKS))
-
-
-class LiveCrawl(Crawl):
-    """A crawl that fetches what it is asked for and has not loaded yet, keeping it in ``log``."""
-
-    def __init__(
-        self, log: Store, transport: Transport, pace: Pace, patience: Patience, profile: Profile
-    ):
-        super().__init__(log.read(CAPTURES), profile)
-        self._log, self._pace, self._patience = log, pace, patience
-        self._transport = _Watched(transport, pace.pause, patience.dead_hosts)
-
-    def pages(self, wanted: DataFrame, column: str, fields: Sequence[str]) -> DataFrame:
-        self._fetch(wanted, column, _PAGE_KINDS.get(column, "page"))
-        return logged_crawl(self._log, self.profile).pages(wanted, column, fields)
-
-    def files(self, wanted: DataFrame, column: str, measured: bool) -> DataFrame:
-        self._fetch(wanted, column, "file")
-        return logged_crawl(self._log).files(wanted, column, measured)
-
-    def bodies(self, wanted: DataFrame) -> DataFrame:
-        return logged_crawl(self._log).bodies(wanted)
-
-    def further_chunks(self, wanted: DataFrame) -> DataFrame | None:
-        return logged_crawl(self._log).further_chunks(wanted)
-
-    def _fetch(self, wanted: DataFrame, column: str, kind: str) -> None:
-        """Request the wanted URLs until each has an answer or has used up its attempts."""
-        settled = narrow(self._log.read(CAPTURES).where(_IS_SETTLED), "url", wanted, column)
-        pending = wanted.selectExpr(f"{column} AS url", "0 AS n_failures").dropna().distinct()
-        pending = materialize(pending.join(settled, "url", "left_anti"))
-        attempts, n_waits = count(1), 0
-        while row_bound(pending):
-            first_id = next_capture_id(self._log)
-            fetch_urls(pending, self._log, self._transport, self._pace, kind, next(attempts))
-            before, pending = pending, self._still_pending(pending, first_id)
-            if row_bound(pending) < row_bound(before):
+class _LiveRun:
+    def __init__(self, crawl: LiveCrawl, store: Store, saves: Sequence[Save]):
+        self._crawl, self._store = crawl, store
+        self._open, self._fetched_ahead = list(saves), set()
+
+    def finish(self) -> None:
+        barrier, n_waits = None, 0
+        while self._open:
+            earlier, barrier = barrier, self._commit_ready(self._open[0], barrier)
+            if barrier is None:
+                del self._open[0]
+                continue
+            if barrier != earlier:
                 n_waits = 0
-            if row_bound(pending):
-                n_waits = self._wait_for_retry(pending, n_waits)
-
-    def _still_pending(self, requested: DataFrame, first_id: int) -> DataFrame:
-        faults = self._log.read(CAPTURES).where(f"capture_id >= {first_id} AND NOT ({_IS_SETTLED})")
-        judged = requested.select("url", "n_failures").join(faults, "url")
-        counted = judged.selectExpr(
-            "url",
-            f"nullif(regexp_extract(error, '(?s)^{HOST_DOWN}(.*)'), '') AS stopped_at",
-            "n_failures + int(stopped_at IS NULL) AS n_failures",
-        )
-        return materialize(counted.where(f"n_failures < {self._patience.url.attempts}"))
-
-    def _wait_for_retry(self, pending: DataFrame, n_waits: int) -> int:
-        """Wait until the hosts that are down answer again, and count on from ``n_waits``."""
-        stopped = pending.dropna().groupBy(urls.host("stopped_at").alias("host"))
-        down = stopped.agg(F.min("stopped_at").alias("url")).orderBy("host").take(_HOSTS_PER_WAIT)
-        if not down:
-            self._transport.wait(max(self._patience.url.wait, self._pace.pause))
-        while down:
-            if (n_waits := n_waits + 1) >= self._patience.host.attempts:
-                raise HostsDownError([row.host for row in down])
-            _log.info("Waiting for %s, which is down.", down[0].host)
-            self._transport.wait(self._patience.host.wait)
-            client = self._transport.client()
-            down = list(dropwhile(lambda row: client.is_up(row.url, self._pace.timeout), down))
-        return n_waits
-
-
-class _Watched(Transport):
-    """A transport whose failures say so when the whole host is down."""
-
-    def __init__(self, inner: Transport, pause: float, dead_hosts: tuple[str, ...]):
-        self._inner, self._pause, self._dead_hosts = inner, pause, dead_hosts
-
-    def prepare(self, requests: DataFrame, kind: str, attempt: int) -> DataFrame:
-        return self._inner.prepare(requests, kind, attempt)
-
-    def client(self) -> Client:
-        return _Watchful(self._inner.client(), self._pause, self._dead_hosts)
-
-    def wait(self, seconds: float) -> None:
-        self._inner.wait(seconds)
-
-
-class _Watchful(Client):
-    """Once it has found a host down, it spares that host the rest of the task's requests."""
-
-    def __init__(self, inner: Client, pause: float, dead_hosts: tuple[str, ...]):
-        self._inner, self._pause, self._dead_hosts = inner, pause, dead_hosts
-        self._down: set[str] = set()
-
-    def get(self, request: dict[str, Any], timeout: float) -> Answer:
-        if request["host"] in self._down:
-            raise ConnectionError(HOST_DOWN + request["url"])
-        with self._blaming_outages(request, timeout):
-            answer = self._inner.get(request, timeout)
-        if answer.http_status in RETRY_STATUSES:
-            self._require_host(request, timeout)
-        if answer.body is None or isinstance(answer.body, bytes):
-            return answer
-
-        def pieces() -> Iterator[bytes]:
-            with self._blaming_outages(request, timeout):
-                yield from answer.body
-
-        return answer._replace(body=pieces())
-
-    def is_up(self, url: str, timeout: float) -> bool:
-        time.sleep(self._pause)
-        return self._inner.is_up(url, timeout)
-
-    @contextmanager
-    def _blaming_outages(self, request: dict[str, Any], timeout: float) -> Iterator[None]:
-        try:
-            yield
-        except Exception:
-            self._require_host(request, timeout)
-            raise
-
-    def _require_host(self, request: dict[str, Any], timeout: float) -> None:
-        if request["host"] not in self._dead_hosts and not self.is_up(request["url"], timeout):
-            self._down.add(request["host"])
-            raise ConnectionError(HOST_DOWN + request["url"])
+            if not self._fetch_ahead():
+                n_waits = self._wait_for_a_host(barrier, n_waits)
+                # The host that is back may be another one, whose pages can now be fetched ahead.
+                self._fetched_ahead.clear()
+        self._crawl.forget_outages()
+
+    def _commit_ready(self, save: Save, earlier: Row | None) -> Row | None:
+        """Go on from the page of an ``earlier`` barrier, and give the next one if there is any."""
+        pages = save.pages
+        if earlier:
+            page = f"({earlier.source_id}L, {earlier.listing_offset}L)"
+            pages = pages.where(f"(source_id, listing_offset) >= {page}")
+        with scratch_scope():
+            harvest = Harvest.of_frontier(pages, self._crawl, self._store)
+            if barrier := harvest.barrier():
+                n_added = harvest.before(barrier).commit()
+            else:
+                n_added = harvest.commit(save.label)
+        _log.info("%d publications added in %s.", n_added, save.label)
+        return barrier
+
+    def _fetch_ahead(self) -> bool:
+        """Fetch for the later saves, and stop with true as soon as a host is back."""
+        for save in self._open[1:]:
+            if save.label not in self._fetched_ahead:
+                self._fetched_ahead.add(save.label)
+                with scratch_scope():
+                    Harvest.of_frontier(save.pages, self._crawl, self._store).look_up_files()
+                if self._crawl.probe_hosts():
+                    return True
+        return False
+
+    def _wait_for_a_host(self, barrier: Row, n_waits: int) -> int:
+        """Count on from ``n_waits``, which a barrier has already cost."""
+        while (n_waits := n_waits + 1) < self._crawl.patience.host.attempts:
+            _log.info("Waiting for the host of %s, which is down.", barrier.url)
+            self._crawl.wait_for_hosts()
+            if self._crawl.probe_hosts():
+                return n_waits
+        raise HostsDownError(self._crawl.log)

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from time import sleep
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gleanery.operators.captures import Crawl
 from gleanery.plans.harvest import Harvest, pages_to_read
 from gleanery.scale.ordering import numbered
-from gleanery.scale.scratch import row_bound
+from gleanery.scale.scratch import row_bound, scratch_scope
 from gleanery.sources.store import Store
 from gleanery.tables import PLANNED_PAGES
 
@@ -45,35 +45,53 @@ class Retry:
         return job()
 
 
+class Save(NamedTuple):
+    """Consecutive listing ``pages``, and the ``label`` under which they are committed when done."""
+
+    label: str
+    pages: DataFrame
+
+
 def harvest_in_saves(
     sources: DataFrame, crawl: Crawl, store: Store, run: str, saves: int, from_start: bool = False
 ) -> int:
-    """Harvest in ``saves`` batches of consecutive listing pages; count the publications added.
+    """Harvest in ``saves`` batches, or those that a run has left; count the publications added."""
+    left, n_added = open_saves(sources, store, run, saves, from_start), 0
+    for place, save in enumerate(left):
+        crawl.expect(len(left) - place)
+        with scratch_scope():
+            n_added += Harvest.of_frontier(save.pages, crawl, store).commit(save.label)
+        _log.info("Saved %s; %d publications added since this start.", save.label, n_added)
+    return n_added
 
-    The first start of a ``run`` saves its pages and their cuts, because the resume points move as
-    the catalog grows. Later starts under the same name do only the saves that are missing.
+
+def open_saves(
+    sources: DataFrame, store: Store, run: str, saves: int, from_start: bool = False
+) -> list[Save]:
+    """The saves of a ``run`` that are not committed yet, in crawl order.
+
+    Its first start stores its pages and their cuts, because the resume points move as the catalog
+    grows. Later starts under the same name keep to them.
     """
     if saves < 1:
         raise ValueError("A harvest needs at least one save.")
     store.refresh()
-    if not store.has(f"{run}/plan"):
-        frontier = pages_to_read(sources, store, from_start)
-        store.commit({PLANNED_PAGES: _plan(frontier, run, saves)}, f"{run}/plan")
+    label = f"{run}/plan"
+    if not store.has(label):
+        with scratch_scope():
+            pages, n_saves = _plan(pages_to_read(sources, store, from_start), run, saves)
+            store.publish(store.write_all({PLANNED_PAGES: pages}), label, facts={label: n_saves})
     plan = store.read(PLANNED_PAGES).where(F.col("run") == run)
-    n_saves = plan.agg(F.max("save")).first()[0] or 0
-    n_added = 0
-    for save in range(1, n_saves + 1):
-        label = f"{run}/save-{save}"
-        if not store.has(label):
-            crawl.expect(n_saves - save + 1)
-            frontier = plan.where(f"save = {save}").drop("run", "save")
-            n_added += Harvest.of_frontier(frontier, crawl, store).commit(label)
-            _log.info("Saved %s; %d publications added since this start.", label, n_added)
-    return n_added
+    labels = {number: f"{run}/save-{number}" for number in range(1, store.fact(label, 0) + 1)}
+    return [
+        Save(label, plan.where(f"save = {number}").drop("run", "save"))
+        for number, label in labels.items()
+        if not store.has(label)
+    ]
 
 
-def _plan(frontier: DataFrame, run: str, saves: int) -> DataFrame:
+def _plan(frontier: DataFrame, run: str, saves: int) -> tuple[DataFrame, int]:
     pages = numbered(frontier, ["source_id", "listing_offset"], "page", start=0)
-    n_pages = max(row_bound(pages), 1)
-    save = F.expr(f"int(page * {min(saves, n_pages)} div {n_pages}) + 1")
-    return pages.withColumns({"run": F.lit(run), "save": save})
+    n_saves = min(saves, row_bound(pages))
+    save = F.expr(f"int(page * {n_saves} div {max(row_bound(pages), 1)}) + 1")
+    return pages.withColumns({"run": F.lit(run), "save": save}), n_saves

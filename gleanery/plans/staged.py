@@ -7,42 +7,32 @@ from gleanery.functions import text
 from gleanery.operators import attachments, metadata
 from gleanery.operators.admission import accept_new, titled_sightings
 from gleanery.operators.captures import Crawl
-from gleanery.plans.harvest import (
-    catalog_rows,
-    checked_catalog,
-    download_tables,
-    settle_attachments,
-)
+from gleanery.operators.holdings import Holdings
+from gleanery.plans.harvest import catalog_rows, download_tables, settle_attachments
+from gleanery.plans.ledger import Ledger
 from gleanery.scale.joins import narrow
 from gleanery.scale.scratch import materialize, row_bound
 from gleanery.sources.store import Store
-from gleanery.tables import (
-    CATALOG,
-    DOCUMENTS,
-    FAILED_DOWNLOADS,
-    HARVEST_TABLES,
-    SIGHTING_ORDER,
-    STAGED_ITEMS,
-)
+from gleanery.tables import CATALOG, DOCUMENTS, FAILED_DOWNLOADS, SIGHTING_ORDER, STAGED_ITEMS
 
 
 def append_staged(staged: DataFrame, metadata_rows: DataFrame, crawl: Crawl, store: Store) -> int:
     """Add the new publications among ``staged``, with their documents, and count them."""
-    sightings = titled_sightings(staged, *STAGED_ITEMS.columns)
-    accepted = accept_new(sightings, checked_catalog(store), SIGHTING_ORDER)
+    sightings, ledger = titled_sightings(staged, *STAGED_ITEMS.columns), Ledger(store)
+    accepted = accept_new(sightings, ledger.holdings, SIGHTING_ORDER)
     if not row_bound(accepted):
         return 0
     saved_rows = narrow(metadata_rows, "item_url", accepted)
     identified = metadata.identify(metadata.with_saved_fields(accepted, saved_rows))
     blanks_as_null = {"abstract": text.unless_blank("abstract"), "uri": F.expr("nullif(uri, '')")}
     publications = materialize(identified.withColumns(blanks_as_null))
-    outcomes = settle_attachments(publications, crawl, store)
+    outcomes = settle_attachments(publications, crawl, ledger.holdings)
     written = store.write_all(download_tables(outcomes, crawl))
     rows = catalog_rows(
         publications, outcomes, store.read_parts(DOCUMENTS, written[DOCUMENTS.name])
     )
-    store.publish(written | store.write_all({CATALOG: rows}))
-    store.compact_if_due(*HARVEST_TABLES)
+    written |= store.write_all({CATALOG: rows})
+    ledger.publish(written, row_bound(accepted), row_bound(outcomes))
     return row_bound(accepted)
 
 
@@ -53,9 +43,8 @@ def download_staged(
 
     The failures are committed to ``store``, and with ``keep_documents`` so are the downloads.
     """
-    planned = attachments.plan_downloads(
-        sightings, store.read(DOCUMENTS), "item_url", *SIGHTING_ORDER
-    )
+    held = Holdings.of({DOCUMENTS: store.read(DOCUMENTS)})
+    planned = attachments.plan_downloads(sightings, held, "item_url", *SIGHTING_ORDER)
     outcomes = materialize(attachments.settle_downloads(planned, crawl, SIGHTING_ORDER))
     failures = attachments.failed_downloads(outcomes)
     parts = {FAILED_DOWNLOADS: failures.subtract(store.read(FAILED_DOWNLOADS))}

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators import metadata
-from gleanery.operators.admission import next_index, titled_sightings
+from gleanery.operators.admission import titled_sightings
 from gleanery.operators.captures import Crawl
+from gleanery.operators.holdings import Holdings, next_index
+from gleanery.plans.ledger import Ledger
+from gleanery.plans.page_store import merge_captures, stored_crawl
 from gleanery.scale.scratch import fresh_folder, materialize
 from gleanery.sources.inputs import read_table
 from gleanery.sources.store import Store
@@ -32,6 +35,24 @@ def load_crawl(spark: SparkSession, data_dir: str) -> Crawl:
     return Crawl(load(spark, data_dir, CAPTURES))
 
 
+def bucketed_crawl(spark: SparkSession, data_dir: str) -> Crawl:
+    """The folder's captures, merged into a fresh page store and looked up there."""
+    store = fresh_store(spark)
+    merge_captures(load(spark, data_dir, CAPTURES), store)
+    return stored_crawl(store)
+
+
+def load_holdings(spark: SparkSession, data_dir: str, *tables: Table) -> Holdings:
+    """What some tables of the folder have taken, read from the tables themselves."""
+    return Holdings.of({table: load(spark, data_dir, table) for table in tables})
+
+
+def load_ledger(spark: SparkSession, data_dir: str) -> Ledger:
+    """The ledger of the folder if it is a store, or else of a fresh store with its catalog."""
+    store = Store(spark, data_dir)
+    return Ledger(store if store.next_batch > 1 else store_from(spark, data_dir, CATALOG))
+
+
 def fresh_store(spark: SparkSession) -> Store:
     """An empty store in the shared folder."""
     return Store(spark, fresh_folder(spark, "store"))

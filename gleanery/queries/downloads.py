@@ -12,6 +12,7 @@ from gleanery.queries.common import (
     identified_sightings,
     load,
     load_crawl,
+    load_holdings,
     store_from,
 )
 from gleanery.reports.documents import fingerprinted
@@ -82,7 +83,8 @@ FROM ({CHOSEN_LINKS_SQL}) JOIN ({IDENTIFIED_SIGHTINGS_SQL}) USING (sighting_id)
 def plan_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chosen link with its path, and whether a document is already stored there."""
     identified = identified_sightings(spark, data_dir, *_LINKS)
-    return attachments.plan_downloads(identified, load(spark, data_dir, DOCUMENTS), "sighting_id")
+    held = load_holdings(spark, data_dir, DOCUMENTS)
+    return attachments.plan_downloads(identified, held, "sighting_id")
 
 
 PLAN_DOWNLOADS_SQL = f"""
@@ -109,8 +111,9 @@ def write_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attachment lists that the next append would record for its items, without writing."""
     sighted = materialize(identified_sightings(spark, data_dir, *_LINKS, *SIGHTING_ORDER))
-    accepted = admission.accept_new(sighted, load(spark, data_dir, CATALOG), SIGHTING_ORDER)
-    planned = attachments.plan_downloads(accepted, load(spark, data_dir, DOCUMENTS), "item_index")
+    held = load_holdings(spark, data_dir, CATALOG, DOCUMENTS)
+    accepted = admission.accept_new(sighted, held, SIGHTING_ORDER)
+    planned = attachments.plan_downloads(accepted, held, "item_index")
     outcomes = attachments.settle_downloads(planned, load_crawl(spark, data_dir), ["item_index"])
     return attachments.with_attachments(
         accepted.select("item_index", "item_url"), outcomes, "item_index"

@@ -1,12 +1,13 @@
 """Queries that plan a crawl and read its pages: listings, then items, records and file links."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gleanery.functions import urls
-from gleanery.operators import admission, attachments, frontier, items, metadata, rejects
+from gleanery.operators import attachments, frontier, items, metadata, rejects
 from gleanery.operators.captures import Crawl, kept_pages
 from gleanery.profiles import ARTICLE_SITE
-from gleanery.queries.common import load, load_crawl
+from gleanery.queries.common import bucketed_crawl, load, load_crawl, load_ledger
 from gleanery.reports.pages import preview_profile
 from gleanery.scale.scratch import materialize
 from gleanery.tables import CAPTURES, CATALOG, CRAWL_ORDER, LISTING_SOURCES, PAGES
@@ -27,9 +28,9 @@ FROM (SELECT *, unnest(generate_series(0, coalesce(last_offset, 3000), 20)) AS l
 
 def resume_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each source's harvest continues, and the index that the next publication gets."""
-    catalog = load(spark, data_dir, CATALOG)
-    points = frontier.resume_points(load(spark, data_dir, LISTING_SOURCES), catalog)
-    next_index = admission.next_index(catalog).scalar().alias("next_index")
+    sources, ledger = load(spark, data_dir, LISTING_SOURCES), load_ledger(spark, data_dir)
+    points = frontier.with_resume_points(sources, ledger.resume_points())
+    next_index = F.lit(ledger.next_index).cast("long").alias("next_index")
     return points.select("source_id", "last_index", "start_offset", next_index)
 
 
@@ -64,7 +65,7 @@ def extract_item_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_item_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item link with the address that it led to, and whether its page can be used."""
-    return _linked(spark, data_dir, load_crawl(spark, data_dir)).drop("title")
+    return _linked(spark, data_dir, bucketed_crawl(spark, data_dir)).drop("title")
 
 
 def extract_item_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +121,8 @@ def extract_metadata_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_record_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each item's full record was captured, and how many rows and file links it has."""
-    return _recorded(spark, data_dir, "record_rows", "primary_links").selectExpr(
+    crawl = bucketed_crawl(spark, data_dir)
+    return _recorded(spark, data_dir, "record_rows", "primary_links", crawl=crawl).selectExpr(
         *CRAWL_ORDER,
         "item_url",
         "record_url",
@@ -158,7 +160,9 @@ def _one_field(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
     return linked.where("state = 'ok'").select(*CRAWL_ORDER, "item_url", field)
 
 
-def _recorded(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    crawl = load_crawl(spark, data_dir)
+def _recorded(
+    spark: SparkSession, data_dir: str, *fields: str, crawl: Crawl | None = None
+) -> DataFrame:
+    crawl = crawl or load_crawl(spark, data_dir)
     readable = items.readable(_linked(spark, data_dir, crawl, "record_url", "fallback_links"))
     return items.join_record_pages(readable, crawl, fields)

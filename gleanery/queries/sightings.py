@@ -9,6 +9,8 @@ from gleanery.queries.common import (
     IDENTIFIED_SIGHTINGS_SQL,
     identified_sightings,
     load,
+    load_holdings,
+    load_ledger,
 )
 from gleanery.tables import CATALOG, METADATA_ROWS, SIGHTING_ORDER, STAGED_ITEMS
 
@@ -91,7 +93,7 @@ FROM (SELECT *, count(*) OVER (PARTITION BY title) AS n_sightings
 def assign_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """All titled sightings, numbered in crawl order from the catalog's next index."""
     indexed = admission.assign_index(
-        _in_crawl(spark, data_dir), load(spark, data_dir, CATALOG), SIGHTING_ORDER
+        _in_crawl(spark, data_dir), load_holdings(spark, data_dir, CATALOG), SIGHTING_ORDER
     )
     return indexed.select("sighting_id", "item_index")
 
@@ -106,8 +108,8 @@ FROM (SELECT DISTINCT * FROM staged_items WHERE title IS NOT NULL)
 
 def accept_new_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sightings that the catalog would take, one title and one URL each, with their indexes."""
-    candidates = _in_crawl(spark, data_dir)
-    accepted = admission.accept_new(candidates, load(spark, data_dir, CATALOG), SIGHTING_ORDER)
+    held = load_holdings(spark, data_dir, CATALOG)
+    accepted = admission.accept_new(_in_crawl(spark, data_dir), held, SIGHTING_ORDER)
     return accepted.select("item_index", "sighting_id", "title", "item_url")
 
 
@@ -119,4 +121,4 @@ def _in_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _unknown(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
     titled = admission.titled_sightings(load(spark, data_dir, STAGED_ITEMS), "item_url")
-    return admission.drop_known(titled, load(spark, data_dir, CATALOG), keys)
+    return admission.drop_known(titled, load_ledger(spark, data_dir).holdings, keys)

@@ -10,10 +10,11 @@ from gleanery.operators.admission import accepted_places
 from gleanery.operators.attachments import choose_attachments
 from gleanery.operators.captures import Crawl, downloaded_files, loaded, pending
 from gleanery.operators.frontier import PAGE_STEP, listing_frontier, resumed_frontier
+from gleanery.operators.holdings import Holdings, latest_points, row_points
 from gleanery.scale.joins import lookup
 from gleanery.scale.ordering import numbered, with_runs
 from gleanery.scale.scratch import materialize
-from gleanery.tables import CAPTURE_ORDER, CRAWL_ORDER
+from gleanery.tables import CAPTURE_ORDER, CATALOG, CRAWL_ORDER
 
 LINK_FATES = ("no_page", "no_title", "known_title", "known_url", "added")
 
@@ -40,7 +41,8 @@ def pending_urls(sources: DataFrame, crawl: Crawl) -> DataFrame:
 
 def harvest_funnel(sources: DataFrame, crawl: Crawl, catalog: DataFrame) -> DataFrame:
     """Per source, the pages that the next harvest would read and the fate of their links."""
-    listings = materialize(items.join_listing_pages(resumed_frontier(sources, catalog), crawl))
+    frontier = resumed_frontier(sources, latest_points(row_points(catalog)))
+    listings = materialize(items.join_listing_pages(frontier, crawl))
     linked = items.join_item_pages(items.item_links(listings), crawl, ["title"])
     linked = materialize(linked.drop("listing_url", "link_url"))
     pages = listings.groupBy("source_id").agg(
@@ -58,7 +60,8 @@ def _link_fates(linked: DataFrame, catalog: DataFrame) -> DataFrame:
     """A readable link that is not added, and whose title nobody took before it, lost by its URL."""
     turn = f"struct({', '.join(CRAWL_ORDER)})"
     readable = items.readable(linked)
-    added = readable.join(accepted_places(readable, catalog, CRAWL_ORDER), list(CRAWL_ORDER))
+    places = accepted_places(readable, Holdings.of({CATALOG: catalog}), CRAWL_ORDER)
+    added = readable.join(places, list(CRAWL_ORDER))
     holders = added.selectExpr("title", f"{turn} AS holder").unionByName(
         catalog.selectExpr("title", "true AS is_cataloged").distinct(), allowMissingColumns=True
     )

@@ -156,8 +156,10 @@ def narrow(
     table: DataFrame, key: str, wanted: DataFrame, wanted_key: str | None = None
 ) -> DataFrame:
     """Drop rows that cannot match ``wanted`` from a large ``table``. An exact join must follow."""
-    may_match, _ = sift(table, key, wanted, wanted_key)
-    return table if limits.is_light(table) else may_match
+    if not limits.is_light(table):
+        return sift(table, key, wanted, wanted_key)[0]
+    _require_same_types(table.selectExpr(key), wanted.selectExpr(wanted_key or key))
+    return table
 
 
 def sift(

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 ROWS_PER_TASK = "spark.gleanery.rowsPerTask"
 BROADCAST_ROWS = "spark.gleanery.broadcastRows"
 SPREAD_BYTES = 32 << 20
+# Spark allows no more buckets, and fewer rows are not worth a file.
+_MAX_BUCKETS, _MIN_BUCKET_ROWS = 100_000, 100
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -24,6 +26,12 @@ def task_count(spark: SparkSession) -> int:
     return max(cores, min(shuffle_partitions, 4 * cores))
 
 
+def bucket_count(spark: SparkSession, n_rows: int, weight: int = 1) -> int:
+    """Buckets of one task's size, for rows that each weigh as much as ``weight`` ordinary ones."""
+    per_bucket = max(rows_per_task(spark) // weight, _MIN_BUCKET_ROWS)
+    return min(max(-(-n_rows // per_bucket), 1), _MAX_BUCKETS)
+
+
 def few_rows(spark: SparkSession) -> int:
     """Below this many rows, one task is done before several could be coordinated."""
     return rows_per_task(spark) // 20

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.scale import limits
+from gleanery.sources.paths import Location
 
 _row_bounds: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 _removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
@@ -62,6 +63,12 @@ def scratch_scope(keep: bool = False) -> Iterator[None]:
             remove()
 
 
+def at_scope_end(action: Callable[[], None]) -> None:
+    """Have ``action`` called when the results that are saved now are removed, if they ever are."""
+    if (actions := _scope.get()) is not None:
+        actions.append(action)
+
+
 def release(saved: DataFrame) -> None:
     """Remove a result of ``materialize`` or ``write_scratch`` that nothing is going to read."""
     _removers.pop(saved)()
@@ -75,7 +82,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     seen = Observation()
     saved = rows.observe(seen, F.expr("count(1) AS n")).checkpoint()
     folder = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
-    if (n_rows := seen.get["n"]) < limits.few_rows(rows.sparkSession):
+    are_few = (n_rows := seen.get["n"]) < limits.few_rows(rows.sparkSession)
+    if are_few and Location(rows.sparkSession, folder).n_bytes() < limits.SPREAD_BYTES:
         # Told their number and that they lie in one partition, Spark groups, sorts and joins a few
         # rows without a shuffle.
         saved = saved.coalesce(1).limit(n_rows)
@@ -101,8 +109,7 @@ def _own(saved: DataFrame, new_folder: str) -> DataFrame:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
     _removers[saved] = remove
-    if (removers := _scope.get()) is not None:
-        removers.append(remove)
+    at_scope_end(remove)
     return saved
 
 
@@ -119,7 +126,7 @@ def subset(rows: DataFrame, condition: str) -> DataFrame:
 
 
 def mark_saved(rows: DataFrame, bound: int) -> DataFrame:
-    """Note that ``rows`` are read straight from a saved result, and number at most ``bound``."""
+    """Note that ``rows`` come straight from saved results, and number at most ``bound``."""
     _row_bounds[rows] = bound
     return rows
 

@@ -2,7 +2,8 @@
 
 import itertools
 import time
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -18,15 +19,17 @@ from gleanery.scale.joins import lookup
 from gleanery.scale.scratch import materialize, row_bound, write_scratch
 from gleanery.sources.batches import bounded_batches
 from gleanery.sources.chunks import CHUNK_BYTES, cut_chunks
+from gleanery.sources.compaction import compact_if_due
 from gleanery.sources.store import Store
+from gleanery.sources.transfers import StartedOver, Transfer
 from gleanery.sources.transports import Client, Transport
-from gleanery.tables import CAPTURE_CHUNKS, CAPTURES, REDIRECTS, TEXT, struct_of
+from gleanery.tables import CAPTURE_CHUNKS, CAPTURES, REDIRECTS, TEXT, TRANSFERS, struct_of
 
 # How often a request may be sent on to another host. Browsers stop at the same number.
 MAX_REDIRECTS = 20
 _IDS_PER_BATCH = 1 << 40
-_TABLES = (CAPTURES, CAPTURE_CHUNKS, REDIRECTS)
-_ANY_ROW = struct_of(table=TEXT, **CAPTURES.types | CAPTURE_CHUNKS.types | REDIRECTS.types)
+_TABLES = (CAPTURES, CAPTURE_CHUNKS, TRANSFERS, REDIRECTS)
+_ANY_ROW = struct_of(table=TEXT, **{name: kind for t in _TABLES for name, kind in t.types.items()})
 
 
 @dataclass(frozen=True)
@@ -60,7 +63,8 @@ def fetch_urls(
 
     Hosts run in parallel, each with one request at a time, and a request that is redirected to
     another host queues there. The answers are only ever written, so reading them sends no request.
-    If the ``kind`` is ``file``, even a page is kept as bytes, but only under status 200.
+    If the ``kind`` is ``file``, even a page is kept as bytes, but only under status 200. A file
+    that breaks off is continued, and is a failure unless it ends up whole.
     """
     if pace.pause and store.spark.conf.get("spark.speculation", "false") == "true":
         raise ValueError(
@@ -82,7 +86,7 @@ def fetch_urls(
             written = store.write_split(answers, *_TABLES)
             moved += filter(None, [written.pop(REDIRECTS.name, None)])
             store.publish(written)
-            store.compact_if_due(CAPTURES, CAPTURE_CHUNKS)
+            compact_if_due(store, CAPTURES, CAPTURE_CHUNKS, TRANSFERS)
             pause = pace.pause
         if not moved:
             break
@@ -127,7 +131,7 @@ def _answers(requests: DataFrame, client: Client, pace: Pace, first_id: int) ->
         def paced(request: dict) -> Iterator[dict]:
             if (wait := free_at.get(request["host"], 0.0) - time.monotonic()) > 0:
                 time.sleep(wait)
-            yield from _rows_of_answer(client, request, pace, next(capture_ids))
+            yield from _rows_of_answer(client, request, pace, capture_ids)
             free_at[request["host"]] = time.monotonic() + pace.pause
 
         rows = (row for batch in batches for request in batch.to_pylist() for row in paced(request))
@@ -138,29 +142,43 @@ def _answers(requests: DataFrame, client: Client, pace: Pace, first_id: int) ->
     return by_host.mapInArrow(request_all, _ANY_ROW).withColumn("host", urls.host("url"))
 
 
-def _rows_of_answer(client: Client, request: dict, pace: Pace, capture_id: int) -> Iterator[dict]:
-    """The capture follows its chunks. If the body breaks off, it is a failure and owns none."""
-    capture = dict(
-        table=CAPTURES.name,
-        capture_id=capture_id,
-        url=request["wanted_url"],
-        fetched_at=datetime.now(UTC),
-    )
+def _rows_of_answer(
+    client: Client, request: dict, pace: Pace, capture_ids: Iterator[int]
+) -> Iterator[dict]:
+    """A capture follows its chunks. Those of a body that broke off or changed belong to none."""
+    transfer = Transfer(client, request, pace.timeout, pace.pause)
+    capture = dict(url=request["wanted_url"], fetched_at=datetime.now(UTC))
     try:
-        answer = client.get(request, pace.timeout)
+        answer = transfer.start()
         if answer.moved_to:
             if (n_redirects := request["n_redirects"] + 1) > MAX_REDIRECTS:
                 raise ConnectionError("too many redirects")
             yield dict(request, table=REDIRECTS.name, url=answer.moved_to, n_redirects=n_redirects)
             return
-        first_chunk = None
         if answer.body is not None and (answer.http_status == 200 or not request["is_file"]):
-            chunks = cut_chunks(answer.body, pace.chunk_bytes)
-            first_chunk = next(chunks)["content"]
+            capture |= yield from _further_chunks(transfer, pace.chunk_bytes, capture_ids)
+        else:
+            capture |= dict(capture_id=next(capture_ids), body=None)
+        capture = transfer.answer._asdict() | capture
+        if capture["final_url"] is None:
+            capture["final_url"] = request["url"]
+    except Exception as failure:
+        error = str(failure) if failure.args else type(failure).__name__
+        capture |= dict(capture_id=next(capture_ids), error=error)
+    yield dict(capture, table=CAPTURES.name)
+    if transfer.n_requests > 1:
+        totals = dict(n_requests=transfer.n_requests, bytes_received=transfer.bytes_received)
+        yield dict(totals, table=TRANSFERS.name, capture_id=capture["capture_id"])
+
+
+def _further_chunks(
+    transfer: Transfer, chunk_bytes: int, capture_ids: Iterator[int]
+) -> Generator[dict, None, dict]:
+    """Ends with the ``capture_id`` of the chunks of a whole file, and the first as ``body``."""
+    while True:
+        capture_id, chunks = next(capture_ids), cut_chunks(transfer.pieces(), chunk_bytes)
+        with suppress(StartedOver):
+            first = next(chunks)
             for chunk in chunks:
                 yield dict(chunk, table=CAPTURE_CHUNKS.name, capture_id=capture_id)
-    except Exception as failure:
-        yield dict(capture, error=str(failure) if failure.args else type(failure).__name__)
-    else:
-        final_url = request["url"] if answer.final_url is None else answer.final_url
-        yield capture | answer._asdict() | dict(final_url=final_url, body=first_chunk)
+            return dict(capture_id=capture_id, body=first["content"])

@@ -23,6 +23,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def n_bytes(self) -> int:
+        """The size of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self, of_folders: bool = False) -> Iterator[str]:
         """The names of the files, or the folders, in this folder. They arrive page by page."""
         if self._files.isDirectory(self._path):

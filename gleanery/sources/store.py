@@ -14,25 +14,37 @@ import copy
 import json
 import re
 import uuid
+from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-from itertools import groupby, takewhile
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.scale import limits
-from gleanery.scale.joins import lookup, sift
-from gleanery.scale.scratch import write_scratch
+from gleanery.scale.buckets import Buckets, Part, read_buckets, write_buckets
+from gleanery.scale.joins import lookup
+from gleanery.scale.scratch import row_bound, write_scratch
 from gleanery.sources.inputs import BadInputError, empty, read_table
 from gleanery.sources.paths import Location
 from gleanery.tables import LONG, Table
 
-FILE_BYTES = 128 << 20
-COMPACT_AFTER_BATCHES = 32
-# A part's level is the number of merges behind it. An adopted part is only merged on request.
-_ADOPTED = -1
+
+class Folder(NamedTuple):
+    """A subfolder of the store, or an adopted folder, and the last ``batch`` whose rows it has."""
+
+    path: str
+    batch: int
+
+    @property
+    def is_adopted(self) -> bool:
+        return ":" in self.path
+
+    @property
+    def n_buckets(self) -> int:
+        ending = re.search(r"-([0-9]+)-buckets$", self.path)
+        return int(ending[1]) if ending and not self.is_adopted else 1
 
 
 class StoreChangedError(RuntimeError):
@@ -48,7 +60,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._state: dict = {"batch": 0, "labels": {}, "tables": {}}
+        self._state: dict = {"batch": 0, "labels": {}, "tables": {}, "facts": {}}
+        self._opened: dict[Folder, Part] = {}
         self.refresh()
 
     def refresh(self) -> None:
@@ -70,9 +83,19 @@ class Store:
         series, number = _split_label(label)
         return any(first <= number <= last for first, last in self._state["labels"].get(series, []))
 
+    def fact(self, name: str, default: int) -> int:
+        """A number that was noted with a batch."""
+        return self._state["facts"].get(name, default)
+
+    def parts(self, table: Table) -> list[Folder]:
+        return [Folder(*entry) for entry in self._state["tables"].get(table.name, [])]
+
     def folders(self, table: Table) -> list[str]:
-        """The Parquet folders that make up ``table``."""
-        return [self._path(part["folder"]) for part in self._parts(table)]
+        """The full paths of the Parquet folders that make up ``table``."""
+        return [self._path(folder.path) for folder in self.parts(table)]
+
+    def size_of(self, folder: Folder) -> int:
+        return Location(self.spark, self._path(folder.path)).n_bytes()
 
     def read(self, table: Table, *columns: str | Column) -> DataFrame:
         """The rows of ``table``. If it has a key, each key's rows come from its latest batch.
@@ -80,15 +103,35 @@ class Store:
         ``columns`` must include the key. They are computed on the scan, so that contents which
         are only measured stay out of the join that drops replaced rows.
         """
-        return self._current_rows(table, self._parts(table), *columns)
+        rows = self.read_versions(table)
+        if columns:
+            rows = rows.select(*columns, *(["_batch"] if table.key else []))
+        if table.key and len(self.parts(table)) > 1:
+            rows = latest_versions(rows, table)
+        return rows.drop("_batch") if table.key else rows
 
     def read_if_any(self, table: Table) -> DataFrame | None:
         """The rows of a table that most stores never write to, or nothing."""
-        return self.read(table) if self._parts(table) else None
+        return self.read(table) if self.parts(table) else None
 
     def read_versions(self, table: Table) -> DataFrame:
         """A plain scan of ``table``. A keyed one includes replaced rows and ``_batch``."""
-        return self._scan(table, self._parts(table))
+        paths = [folder.path for folder in self.parts(table)]
+        rows = self.read_parts(table.versioned, *paths)
+        return rows.coalesce(1) if paths and limits.is_light(rows) else rows
+
+    def read_buckets(self, table: Table) -> Buckets:
+        """Like ``read_versions``, for looking up rows of a table that has buckets."""
+        (key, _), stored, folders = table.buckets, table.versioned, self.parts(table)
+        for folder in folders:
+            if folder.n_buckets > 1 and folder not in self._opened:
+                layout = stored.schema, key, folder.n_buckets
+                self._opened[folder] = read_buckets(self.spark, self._uri(folder.path), *layout)
+        parts = [self._opened[folder] for folder in folders if folder.n_buckets > 1]
+        small = [folder.path for folder in folders if folder.n_buckets == 1]
+        if small or not parts:
+            parts.append(Part(self.read_parts(stored, *small)))
+        return Buckets(key, parts)
 
     def read_parts(self, table: Table, *folders: str) -> DataFrame:
         """The rows in some subfolders that were written for ``table``, published or not."""
@@ -104,38 +147,9 @@ class Store:
         if not (label and self.has(label)):
             self.publish(self.write_all(tables), label)
 
-    def amend(self, table: Table, withdrawn: DataFrame, tables: dict[Table, DataFrame]) -> None:
-        """Commit ``tables``, and hide the earlier rows of ``table`` that ``withdrawn`` names.
-
-        It has one column of the table. The rows are filtered out on reading until a compaction.
-        """
-        (column,) = withdrawn.columns
-        note = {"column": column, "folder": self.write(_column_of(table, column), withdrawn)}
-        earlier = [dict(part, hidden=[*part["hidden"], note]) for part in self._parts(table)]
-        self.publish(self.write_all(tables), earlier={table.name: earlier})
-
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole of ``table``. Its earlier folders stay on disk, unlisted."""
-        self.publish(self.write_all({table: rows}), earlier={table.name: []})
-
-    def compact(self, *tables: Table) -> None:
-        """Rewrite each table as a few large files of its current rows, unless it is compact."""
-        for table in tables:
-            parts = self._parts(table)
-            if len(parts) > 1 or any(part["level"] < 1 or part["hidden"] for part in parts):
-                self._merge_last(table, len(parts))
-
-    def compact_if_due(self, *tables: Table) -> None:
-        """Merge a table's latest folders whenever many of one level have piled up.
-
-        After n batches it has about log n folders, and each row has been rewritten as often.
-        """
-        for table in tables:
-            while levels := [part["level"] for part in reversed(self._parts(table))]:
-                n_alike = len(list(takewhile(levels[0].__eq__, levels)))
-                if n_alike <= COMPACT_AFTER_BATCHES:
-                    break
-                self._merge_last(table, n_alike)
+        self.publish(self.write_all({table: rows}), replaced=self.parts(table))
 
     def adopt(self, paths: dict[Table, str]) -> None:
         """Start tables from existing Parquet files, which stay where they are and are only read."""
@@ -147,15 +161,20 @@ class Store:
             read_table(self.spark, path, table)
         if paths:
             folders = {t.name: Location(self.spark, path).qualified() for t, path in paths.items()}
-            self.publish(folders, level=_ADOPTED)
+            self.publish(folders)
 
     def write(self, table: Table, rows: DataFrame) -> str:
         """Write rows to a new subfolder, which no reader sees before it is published."""
-        folder = self._new_folder(table)
-        rows = rows.to(table.schema)
-        if table.key:
+        folder, (key, weight) = self._new_folder(table), table.buckets or (None, 0)
+        n_buckets = limits.bucket_count(self.spark, row_bound(rows), weight) if key else 1
+        if table.key and "_batch" not in rows.columns:
             rows = rows.withColumn("_batch", F.lit(self.next_batch).cast(LONG))
-        rows.write.parquet(self._path(folder))
+        rows = rows.to(table.versioned.schema)
+        if n_buckets > 1:
+            folder += f"-{n_buckets}-buckets"
+            write_buckets(rows, self._uri(folder), key, n_buckets, table.order)
+        else:
+            rows.write.parquet(self._path(folder))
         return folder
 
     def write_all(self, tables: dict[Table, DataFrame]) -> dict[str, str]:
@@ -178,21 +197,23 @@ class Store:
 
     def publish(
         self,
-        folders: dict[str, str],
+        folders: Mapping[str, str],
         label: str | None = None,
         *,
-        level: int = 0,
-        earlier: dict[str, list[dict]] | None = None,
+        replaced: Collection[Folder] = (),
+        batch: int | None = None,
+        facts: Mapping[str, int] | None = None,
     ) -> None:
-        """Make written subfolders visible together, as the next batch.
+        """Make written subfolders visible, and ``replaced`` ones invisible, as the next batch.
 
-        For a table in ``earlier``, they follow those parts instead of its present ones.
+        Folders that only rewrite earlier rows name the last ``batch`` of those.
         """
         state = copy.deepcopy(self._state) | {"batch": self.next_batch}
-        state["tables"] |= earlier or {}
+        state["facts"] |= facts or {}
+        for name, entries in state["tables"].items():
+            state["tables"][name] = [entry for entry in entries if Folder(*entry) not in replaced]
         for name, folder in folders.items():
-            part = {"folder": folder, "level": level, "hidden": []}
-            state["tables"][name] = [*state["tables"].get(name, []), part]
+            state["tables"].setdefault(name, []).append([folder, batch or self.next_batch])
         if label:
             series, number = _split_label(label)
             spans = state["labels"].setdefault(series, [])
@@ -202,61 +223,29 @@ class Store:
             raise StoreChangedError(f"Batch {self.next_batch} of {self.root} is already taken.")
         self._state = state
 
-    def _merge_last(self, table: Table, n_parts: int) -> None:
-        staying, merged = self._parts(table)[:-n_parts], self._parts(table)[-n_parts:]
-        scanned = self.read_parts(table, *(part["folder"] for part in merged))
-        n_files = limits.scanned_bytes(scanned) // FILE_BYTES + 1
-        rows = self._current_rows(table, merged)
-        if table.order:
-            rows = rows.repartitionByRange(n_files, *table.order).sortWithinPartitions(*table.order)
-        else:
-            rows = rows.coalesce(n_files)
-        level = max(0, *(part["level"] for part in merged)) + 1
-        self.publish(self.write_all({table: rows}), level=level, earlier={table.name: staying})
-
-    def _current_rows(self, table: Table, parts: list[dict], *columns: str | Column) -> DataFrame:
-        rows = self._scan(table, parts)
-        if columns:
-            rows = rows.select(*columns, *(["_batch"] if table.key else []))
-        result_columns = [name for name in rows.columns if name != "_batch"]
-        if table.key and len(parts) > 1:
-            spans = rows.groupBy(*table.key).agg(
-                F.min("_batch").alias("_first"), F.max("_batch").alias("_latest")
-            )
-            # Spark sees the size of a written table, and shuffles nothing if it is small.
-            replaced = write_scratch(spans.where("_first < _latest").drop("_first"))
-            rows = lookup(rows, replaced, table.key).where("_latest IS NULL OR _batch = _latest")
-        return rows.selectExpr(*result_columns)
-
-    def _scan(self, table: Table, parts: list[dict]) -> DataFrame:
-        stored = Table(table.name, dict(table.types, _batch=LONG)) if table.key else table
-        scans = []
-        for notes, alike in groupby(parts, key=lambda part: part["hidden"]):
-            rows = self.read_parts(stored, *(part["folder"] for part in alike))
-            for column, own in groupby(notes, key=lambda note: note["column"]):
-                withdrawn = self.read_parts(_column_of(table, column), *(n["folder"] for n in own))
-                doubtful, clear = sift(rows, column, withdrawn)
-                rows = clear.unionByName(doubtful.join(withdrawn, column, "left_anti"))
-            scans.append(rows)
-        rows = reduce(DataFrame.unionByName, scans or [empty(self.spark, stored)])
-        return rows.coalesce(1) if scans and limits.is_light(rows) else rows
-
-    def _parts(self, table: Table) -> list[dict]:
-        return self._state["tables"].get(table.name, [])
-
     def _new_folder(self, table: Table) -> str:
         return f"{table.name}/{self.next_batch:08d}-{uuid.uuid4().hex[:12]}"
 
     def _path(self, folder: str) -> str:
-        is_adopted = ":" in folder
-        return folder if is_adopted else f"{self.root}/{folder}"
+        return folder if Folder(folder, 0).is_adopted else f"{self.root}/{folder}"
+
+    def _uri(self, folder: str) -> str:
+        """Spark's catalog would look for a relative path in its warehouse."""
+        return Location(self.spark, self._path(folder)).qualified()
 
     def _marker(self, batch: int) -> Location:
         return Location(self.spark, f"{self.root}/_commits/{batch:08d}.json")
 
 
-def _column_of(table: Table, column: str) -> Table:
-    return Table(f"{table.name}_withdrawn", {column: table.types[column]})
+def latest_versions(rows: DataFrame, table: Table) -> DataFrame:
+    """Of a keyed table's stored rows, those of each key's latest ``_batch``."""
+    spans = rows.groupBy(*table.key).agg(
+        F.min("_batch").alias("_first"), F.max("_batch").alias("_latest")
+    )
+    # Spark sees the size of a written table, and shuffles nothing if it is small.
+    replaced = write_scratch(spans.where("_first < _latest").drop("_first"))
+    current = lookup(rows, replaced, table.key).where("_latest IS NULL OR _batch = _latest")
+    return current.select(rows.columns)
 
 
 def _split_label(label: str) -> tuple[str, int]:

@@ -5,7 +5,7 @@ import re
 import time
 import urllib.request
 from collections.abc import Iterable, Iterator
-from http.client import IncompleteRead
+from email.message import Message
 from typing import Any, BinaryIO, NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote, urljoin, urlsplit
@@ -29,6 +29,7 @@ class Answer(NamedTuple):
     """A server's answer, of any status.
 
     A page has ``html``. A file has a ``body``, whole or as pieces that arrive while they are read.
+    Its ``version`` changes whenever its bytes do. Under status 206 the body starts at ``offset``.
     A redirect to another host has only ``moved_to``.
     """
 
@@ -38,6 +39,8 @@ class Answer(NamedTuple):
     html: str | None = None
     body: bytes | Iterable[bytes] | None = None
     moved_to: str | None = None
+    version: str | None = None
+    offset: int = 0
 
 
 class Transport:
@@ -59,7 +62,10 @@ class Client:
     """The part of a transport that is sent to the executors."""
 
     def get(self, request: dict[str, Any], timeout: float) -> Answer:
-        """Answer one request row, or raise if it fails."""
+        """Answer one request row, or raise if it fails. A body raises where it breaks off.
+
+        With an ``offset`` and a ``version``, it asks for the rest of a file if that is unchanged.
+        """
         raise NotImplementedError
 
     def is_up(self, url: str, timeout: float) -> bool:
@@ -100,19 +106,28 @@ class Http(Transport, Client):
         sent = parts._replace(path=path, query=query).geturl()
         self._opener = self._opener or urllib.request.build_opener(_WithinHost, *self._handlers)
         message = urllib.request.Request(sent, headers=self._headers)
+        if "offset" in request:
+            message.add_header("Range", f"bytes={request['offset']}-")
+            message.add_header("If-Range", request["version"])
         try:
             response = self._opener.open(message, timeout=timeout)
         except _Moved as redirect:
             return Answer(moved_to=str(redirect))
         except HTTPError as refusal:
             response = refusal
-        declared = re.fullmatch("[0-9]{1,18}", response.headers.get("Content-Length", "").strip())
+        headers, status = response.headers, response.status
+        declared = re.fullmatch("[0-9]{1,18}", headers.get("Content-Length", "").strip())
         final_url = url if response.url == sent else response.url
-        answer = Answer(final_url, response.status, int(declared[0]) if declared else None)
-        if request["is_file"] or response.headers.get_content_type() not in PAGE_TYPES:
-            return answer._replace(body=_pieces(response))
-        content = b"".join(_pieces(response))
-        return answer._replace(html=_page_text(content, response.headers.get_content_charset()))
+        answer = Answer(final_url, status, declared and int(declared[0]), version=_version(headers))
+        is_binding = status == 200 and "Transfer-Encoding" not in headers
+        n_due = answer.content_length if is_binding and declared else 0
+        if status == 206:
+            offset, n_due = _range_to_the_end(headers)
+            answer = answer._replace(offset=offset)
+        if request["is_file"] or headers.get_content_type() not in PAGE_TYPES:
+            return answer._replace(body=_pieces(response, n_due))
+        content = b"".join(_pieces(response, n_due))
+        return answer._replace(html=_page_text(content, headers.get_content_charset()))
 
 
 class _Moved(Exception):
@@ -129,14 +144,29 @@ class _WithinHost(urllib.request.HTTPRedirectHandler):
         return super().redirect_request(request, response, status, message, headers, target)
 
 
-def _pieces(response: BinaryIO) -> Iterator[bytes]:
-    """All that arrives, even if that is less than was declared."""
+def _version(headers: Message) -> str | None:
+    """What ``If-Range`` takes: a strong entity tag or, without any tag, the time of change."""
+    tag = headers.get("ETag", headers.get("Last-Modified"))
+    return None if not tag or tag.startswith("W/") else tag
+
+
+def _range_to_the_end(headers: Message) -> tuple[int, int]:
+    """Where a partial answer starts, and how many bytes the file has from there."""
+    span = re.fullmatch(r"bytes (\d+)-(\d+)/(?:(\d+)|\*)", headers.get("Content-Range", "").strip())
+    if not span:
+        raise ConnectionError("a partial answer names no range")
+    return int(span[1]), int(span[3] or int(span[2]) + 1) - int(span[1])
+
+
+def _pieces(response: BinaryIO, n_due: int) -> Iterator[bytes]:
+    """All that arrives, and then an error unless that was the whole body."""
     with response:
-        try:
-            while piece := response.read(1 << 20):
-                yield piece
-        except IncompleteRead as cut_off:
-            yield cut_off.partial
+        # Unlike ``read``, this never holds back bytes that an error would then discard.
+        while piece := response.read1(1 << 20):
+            n_due -= len(piece)
+            yield piece
+    if n_due > 0:
+        raise ConnectionError(f"the transfer ended {n_due} bytes early")
 
 
 def _page_text(content: bytes, charset: str | None) -> str:

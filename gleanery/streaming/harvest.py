@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.operators.captures import Crawl, loaded
 from gleanery.operators.extraction import LISTING_FIELDS, extract
-from gleanery.plans.harvest import Harvest, checked_catalog
+from gleanery.plans.harvest import Harvest
+from gleanery.plans.ledger import Ledger
 from gleanery.scale.ordering import first_per_key
 from gleanery.sources.store import Store
 from gleanery.streaming.runner import start_stream
@@ -27,7 +28,8 @@ def harvest_stream(
     per batch so that it sees them. The stream's only state is the catalog itself, so a page that
     arrives again, even under a fresh checkpoint, adds nothing.
     """
-    checked_catalog(store)
+    # A catalog that cannot be continued is refused here, before the stream starts.
+    Ledger(store)
     place = ["source_id", "listing_offset"]
 
     def harvest(batch: DataFrame, label: str) -> None:

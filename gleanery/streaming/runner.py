@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gleanery.scale.scratch import scratch_scope
+from gleanery.sources.compaction import compact_if_due
 from gleanery.sources.paths import Location
 from gleanery.sources.store import Store
 from gleanery.tables import Table
@@ -41,6 +43,7 @@ def start_stream(
     The stream looks for input ``every`` so often ("1 minute"), or by default takes what has
     arrived and stops. A batch whose label is in the store is a replay and is skipped. Labels carry
     an id kept with the checkpoint, because a fresh checkpoint numbers its batches from 0 again.
+    A batch's intermediate results are removed when it ends.
     """
     id_file = Location(store.spark, f"{checkpoint}/stream-id")
     id_file.publish_text(uuid.uuid4().hex)
@@ -53,7 +56,8 @@ def start_stream(
             # Spark updates its own state only for the rows that are consumed.
             batch.write.format("noop").mode("append").save()
         else:
-            commit_batch(batch, label)
+            with scratch_scope():
+                commit_batch(batch, label)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -72,7 +76,7 @@ def start_upserts(
 
     def upsert(batch: DataFrame, label: str) -> None:
         store.commit({table: batch}, label)
-        store.compact_if_due(table)
+        compact_if_due(store, table)
 
     return start_stream(updates, store, checkpoint, upsert, every)
 

@@ -7,15 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 from gleanery.operators.admission import drop_known
 from gleanery.operators.attachments import choose_attachments
 from gleanery.operators.captures import first_loaded, loaded
+from gleanery.operators.holdings import Holdings
 from gleanery.scale.joins import lookup, narrow
 from gleanery.scale.ordering import first_per_key
-from gleanery.scale.scratch import materialize, subset
+from gleanery.scale.scratch import mark_saved, materialize, row_bound, subset
+from gleanery.sources.compaction import compact_if_due
 from gleanery.sources.store import Store
 from gleanery.streaming.runner import start_stream
 from gleanery.tables import CAPTURE_ORDER, FLAG, INT, LONG, SIGHTING_ORDER, TEXT, TIME, Table
 
 NEW_TITLES = Table(
-    "new_titles", dict(title=TEXT, sighting_id=LONG, item_url=TEXT), order=("title",)
+    "new_titles", dict(title=TEXT, sighting_id=LONG, item_url=TEXT), buckets=("title", 1)
 )
 DOWNLOAD_PROGRESS = Table(
     "download_progress",
@@ -39,18 +41,19 @@ _SIGHTED = ("sighting_id", "primary_links", "fallback_links")
 
 
 def announce_new_titles(
-    staged: DataFrame, catalog: DataFrame, store: Store, checkpoint: str, every: str | None = None
+    staged: DataFrame, held: Holdings, store: Store, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each title that ``catalog`` lacks to ``NEW_TITLES`` once, with its first sighting.
+    """Append each title that is not ``held`` to ``NEW_TITLES`` once, with its first sighting.
 
     Within a batch the first in crawl order is taken, and across batches the first to arrive.
     """
 
     def announce(batch: DataFrame, label: str) -> None:
-        firsts = first_per_key(batch, "title", SIGHTING_ORDER)
-        known = catalog.select("title").union(store.read(NEW_TITLES).select("title"))
-        store.commit({NEW_TITLES: drop_known(firsts, known, ["title"])}, label)
-        store.compact_if_due(NEW_TITLES)
+        firsts = materialize(first_per_key(batch, "title", SIGHTING_ORDER))
+        known = held.including("title", store.read_buckets(NEW_TITLES))
+        unknown = mark_saved(drop_known(firsts, known, ["title"]), row_bound(firsts))
+        store.commit({NEW_TITLES: unknown}, label)
+        compact_if_due(store, NEW_TITLES)
 
     titled = staged.where("title IS NOT NULL").select("title", "item_url", *SIGHTING_ORDER)
     return start_stream(titled, store, checkpoint, announce, every)
@@ -70,7 +73,7 @@ def track_download_progress(
 
     def update(batch: DataFrame, label: str) -> None:
         store.commit(_progress_tables(materialize(batch), store), label)
-        store.compact_if_due(DOWNLOAD_PROGRESS, SIGHTED_LINKS, URL_ANSWERS)
+        compact_if_due(store, DOWNLOAD_PROGRESS, SIGHTED_LINKS, URL_ANSWERS)
 
     return start_stream(arrivals, store, checkpoint, update, every)
 

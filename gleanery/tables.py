@@ -23,7 +23,8 @@ class Table:
     """A table's name and column types. A table with a ``key`` is upserted, others only grow.
 
     Compaction sorts by ``order``, which tables of whole pages or files leave out so that these are
-    not shuffled. An input may lack the ``optional`` columns.
+    not shuffled. An input may lack the ``optional`` columns. A table that is looked up by a text
+    column has ``buckets``: that column, and how many ordinary rows one of its own weighs.
     """
 
     name: str
@@ -31,6 +32,7 @@ class Table:
     key: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
+    buckets: tuple[str, int] | None = None
 
     @property
     def schema(self) -> T.StructType:
@@ -40,6 +42,11 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def versioned(self) -> "Table":
+        """The table as it is stored. With a key, each row has the ``_batch`` that wrote it."""
+        return Table(self.name, dict(self.types, _batch=LONG)) if self.key else self
+
 
 # The order in which a crawl meets its links. It decides which duplicate wins and its index.
 CRAWL_ORDER = ("source_id", "listing_offset", "link_pos")
@@ -65,13 +72,16 @@ CAPTURES = Table(
         body=BYTES,
         error=TEXT,
     ),
+    buckets=("url", 20),
 )
 CAPTURE_CHUNKS = Table(
     "capture_chunks", dict(capture_id=LONG, chunk_no=LONG, content=BYTES, n_bytes=LONG, sha256=TEXT)
 )
+TRANSFERS = Table("transfers", dict(capture_id=LONG, n_requests=LONG, bytes_received=LONG))
 REDIRECTS = Table("redirects", dict(url=TEXT, wanted_url=TEXT, n_redirects=INT))
+HOSTS_DOWN = Table("hosts_down", dict(host=TEXT, url=TEXT))
 LISTING_PAGES = Table("listing_pages", dict(source_id=LONG, listing_offset=LONG, **CAPTURES.types))
-PAGE_STORE = Table("page_store", CAPTURES.types, key=("url",))
+PAGE_STORE = Table("page_store", CAPTURES.types, key=("url",), buckets=CAPTURES.buckets)
 PAGES = Table("pages", dict(page_id=LONG, url=TEXT, html=TEXT))
 STAGED_ITEMS = Table(
     "staged_items",
@@ -132,6 +142,12 @@ REJECTS = Table(
     dict(source_id=LONG, listing_offset=LONG, link_pos=INT, stage=TEXT, url=TEXT, reason=TEXT),
     order=CRAWL_ORDER,
 )
+TAKEN_KEYS = Table(
+    "taken_keys", dict(kind=TEXT, key=TEXT), order=("kind", "key"), buckets=("key", 1)
+)
+RESUME_POINTS = Table(
+    "resume_points", dict(source_id=LONG, last_index=LONG, start_offset=LONG), key=("source_id",)
+)
 PLANNED_PAGES = Table(
     "planned_pages", dict(run=TEXT, save=INT, source_id=LONG, listing_offset=LONG, listing_url=TEXT)
 )
@@ -163,6 +179,8 @@ HARVEST_TABLES = (
     DOCUMENT_CHUNKS,
     FAILED_DOWNLOADS,
     REJECTS,
+    TAKEN_KEYS,
+    RESUME_POINTS,
 )
 
 # Catalogs kept as worksheets.

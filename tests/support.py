@@ -1,5 +1,6 @@
 """Build DataFrames from dictionaries, and compare results without regard to row order."""
 
+import re
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -69,6 +70,20 @@ def assert_rows(result, expected):
     assert not missing and not extra, examples
 
 
+def shuffles_contents(rows):
+    """Whether a page or a file is among the columns, at any depth, of any exchange."""
+    ahead = [rows._jdf.queryExecution().executedPlan()]
+    while ahead:
+        node = ahead.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            ahead.append(node.initialPlan())
+        elif "Exchange" in node.nodeName():
+            if re.search(r"\b(html|body|content):", node.schema().catalogString()):
+                return True
+        ahead += map(node.children().apply, range(node.children().size()))
+    return False
+
+
 def _comparable(value):
     if isinstance(value, dict):
         return tuple(sorted((name, _comparable(field)) for name, field in value.items()))

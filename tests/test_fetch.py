@@ -16,9 +16,11 @@ import pytest
 from gleanery.operators.captures import Crawl
 from gleanery.plans.delivery import deliver
 from gleanery.plans.downloads import download_files, downloaded_files, repair_documents
-from gleanery.plans.live import HostsDownError, Patience, harvest_live
+from gleanery.plans.live import HostsDownError, harvest_live
+from gleanery.plans.live_crawl import Patience
 from gleanery.plans.restart import Retry, harvest_in_saves
 from gleanery.reports.documents import fingerprinted
+from gleanery.sources.compaction import compact
 from gleanery.sources.fetch import UNPACED, Pace, fetch_urls
 from gleanery.sources.store import Store
 from gleanery.sources.transports import Answer, Client, Http, Transport
@@ -86,7 +88,7 @@ def canned_http(log=None):
         "/away": (302, "Location: http://gate/file", b""),
         "/latin": (200, "Content-Type: text/html; charset=latin-1", b"a\xf1o"),
         "/a%C3%B1o%201": (200, "Content-Type: text/html", b"<meta charset=latin-1>\xf1"),
-        "/file": (200, "Content-Type: application/pdf\nContent-Length: 9", b"%PDF-"),
+        "/file": (200, "Content-Type: application/pdf\nContent-Length: 5", b"%PDF-"),
         "/empty": (200, "", b""),
         "/reset": (200, "", b"partly there"),
         "/gone": (404, "Content-Type: text/html", b"no"),
@@ -94,8 +96,8 @@ def canned_http(log=None):
     }
 
     class BreaksOff(io.BytesIO):
-        def read(self, size=-1):
-            if piece := super().read(size):
+        def read1(self, size=-1):
+            if piece := super().read1(size):
                 return piece
             raise ConnectionResetError("reset")
 
@@ -119,7 +121,7 @@ def urls_frame(spark, urls):
 
 def harvest(spark, store, transport, **options):
     sources = frame(spark, LISTING_SOURCES, site.SMALL_SOURCES)
-    defaults = dict(pace=UNPACED, patience=Patience(url=TWICE), run_retry=TWICE)
+    defaults = dict(saves=1, pace=UNPACED, patience=Patience(url=TWICE), run_retry=TWICE)
     harvest_live(sources, store, "march", transport, **defaults | options)
 
 
@@ -211,7 +213,8 @@ def test_a_file_counts_as_stored_only_with_all_its_chunks(spark, store):
     pace = replace(UNPACED, chunk_bytes=2)
     for n_requests in (4, 2):
         assert download_files(wanted, store, canned_http(), pace) == n_requests
-        assert tuples(downloaded_files(store)) == [
+        files = downloaded_files(store)
+        assert tuples(files, "url", "http_status", "n_chunks", "n_bytes", "sha256") == [
             ("http://h/empty", 200, 0, 0, hashlib.sha256().hexdigest()),
             ("http://h/file", 200, 3, 5, hashlib.sha256(b"%PDF-").hexdigest()),
             ("http://h/gone", 404, None, None, None),
@@ -232,7 +235,7 @@ def test_a_repair_requests_only_what_is_damaged(spark, store, tmp_path):
             ("doc/lost", b"new"),
             ("doc/ok", b"old"),
         ]
-        store.compact(DOCUMENTS)
+        compact(store, DOCUMENTS)
     assert sorted((tmp_path / "log").read_text().split()) == ["http://h/empty", "http://h/lost"]
 
 
@@ -247,7 +250,7 @@ def test_http_answers():
     assert get("http://h/año 1#top") == Answer(
         "http://h/año 1#top", 200, html="<meta charset=latin-1>ñ"
     )
-    assert get("http://h/file") == Answer("http://h/file", 200, 9, body=b"%PDF-")
+    assert get("http://h/file") == Answer("http://h/file", 200, 5, body=b"%PDF-")
     assert get("http://h/gone") == Answer("http://h/gone", 404, html="no")
     assert get("http://h/busy") == Answer("http://h/busy", 503, body=b"")
     assert get("http://h/latin", is_file=True).body == b"a\xf1o"

@@ -5,9 +5,11 @@ from pathlib import Path
 import pytest
 
 from gleanery.operators.captures import Crawl
-from gleanery.plans.harvest import checked_catalog, run_harvest
+from gleanery.plans.harvest import run_harvest
+from gleanery.plans.ledger import Ledger
 from gleanery.plans.restart import Retry, harvest_in_saves
-from gleanery.sources.inputs import BadInputError, read_table
+from gleanery.scale.scratch import shared_folder
+from gleanery.sources.inputs import BadInputError
 from gleanery.sources.store import Store
 from gleanery.streaming.harvest import harvest_stream
 from gleanery.streaming.runner import read_arrivals
@@ -135,7 +137,8 @@ def test_a_stop_after_the_documents_changes_nothing_in_the_end(spark, inputs, ha
 def test_a_stream_gives_the_same_harvest_under_any_checkpoint(
     spark, inputs, harvested, store, tmp_path
 ):
-    inbox = str(tmp_path / "inbox")
+    inbox, scratch = str(tmp_path / "inbox"), Path(shared_folder(spark).removeprefix("file:"))
+    scratch_before = set(scratch.iterdir())
 
     def catch_up(checkpoint):
         pages = read_arrivals(spark, inbox, LISTING_PAGES)
@@ -149,25 +152,14 @@ def test_a_stream_gives_the_same_harvest_under_any_checkpoint(
     catch_up("fresh")
     expected = contents(harvested)
     expected[REJECTS.name] = [row for row in expected[REJECTS.name] if "listing" not in row]
-    assert contents(store) == expected
-
-
-def test_a_small_batch_reads_only_the_files_that_hold_its_pages(spark, tmp_path):
-    for number, row in enumerate(site.captures_of(site.SMALL_SITE)):
-        (tmp_path / f"day={number}").mkdir()
-        write_table(tmp_path / f"day={number}", CAPTURES, [row])
-    wanted = frame(spark, CAPTURES, [dict(url=f"{ROOT}/handle/8")])
-    pages = Crawl(read_table(spark, str(tmp_path), CAPTURES)).pages(wanted, "url", ["title"])
-    # Corrupted on purpose: opening another file from here on would fail.
-    (tmp_path / "day=0/captures.parquet").write_bytes(b"")
-    assert tuples(pages, "title") == [("Lagos",)]
+    assert contents(store) == expected and set(scratch.iterdir()) <= scratch_before
 
 
 def test_a_catalog_that_cannot_be_continued_is_refused(spark, store):
     rows = [site.catalog_row(1, "a", "u"), site.catalog_row(1, None, "v")]
     store.commit({CATALOG: frame(spark, CATALOG, rows)})
     with pytest.raises(BadInputError, match="1 rows repeat an index, and 1 lack"):
-        checked_catalog(store)
+        Ledger(store)
 
 
 @pytest.mark.parametrize(("failure", "n_waits"), [(OSError, 822), (BadInputError, 0)])

@@ -1,6 +1,5 @@
 """What the jobs move and read, as told by their plans."""
 
-import re
 import uuid
 
 import pytest
@@ -12,21 +11,7 @@ from gleanery.reports.documents import sized
 from gleanery.reports.pages import changed_items
 from gleanery.scale.scratch import materialize
 from gleanery.tables import CAPTURES, CATALOG, DOCUMENTS, LISTING_SOURCES
-from tests.support import frame, tuples
-
-
-def shuffles_contents(rows):
-    """Whether a page or a file is among the columns, at any depth, of any exchange."""
-    ahead = [rows._jdf.queryExecution().executedPlan()]
-    while ahead:
-        node = ahead.pop()
-        if node.nodeName() == "AdaptiveSparkPlan":
-            ahead.append(node.initialPlan())
-        elif "Exchange" in node.nodeName():
-            if re.search(r"\b(html|body|content):", node.schema().catalogString()):
-                return True
-        ahead += map(node.children().apply, range(node.children().size()))
-    return False
+from tests.support import frame, shuffles_contents, tuples
 
 
 @pytest.fixture

@@ -11,6 +11,7 @@ from gleanery.operators.captures import Crawl
 from gleanery.operators.frontier import listing_frontier
 from gleanery.plans.metadata_store import refresh_records, start_metadata_store
 from gleanery.plans.page_store import merge_captures
+from gleanery.sources.compaction import compact, compact_if_due
 from gleanery.sources.inputs import BadInputError, read_catalog, read_table
 from gleanery.sources.paths import Location
 from gleanery.sources.store import Store, StoreChangedError
@@ -76,24 +77,24 @@ def test_of_writers_that_race_only_one_commits(spark, tmp_path):
 
 
 def test_many_batches_leave_few_folders_and_one_file_to_open(spark, store, monkeypatch):
-    monkeypatch.setattr("gleanery.sources.store.COMPACT_AFTER_BATCHES", 2)
-    for number in range(13):
+    monkeypatch.setattr("gleanery.sources.compaction.MAX_FOLDERS", 2)
+    for number in range(14):
         store.commit({NUMBERS: spark.range(number, number + 1)}, f"save-{number}")
-        store.compact_if_due(NUMBERS)
-    assert len(store.folders(NUMBERS)) == 3
+        compact_if_due(store, NUMBERS)
+    assert len(store.folders(NUMBERS)) == 2
 
     # Corrupted on purpose: reading an earlier commit from here on would fail.
     for marker in sorted(Path(store.root, "_commits").iterdir())[:-1]:
         marker.write_text("")
     reopened = Store(spark, store.root)
-    assert [reopened.has(f"save-{n}") for n in (0, 12, 13, "07")] == [True, True, False, False]
+    assert [reopened.has(f"save-{n}") for n in (0, 13, 14, "07")] == [True, True, False, False]
     for _ in range(2):
-        reopened.compact(NUMBERS, OTHERS)
+        compact(reopened, NUMBERS, OTHERS)
         reopened.commit({NUMBERS: spark.range(3, 4)}, "save-3")
     (folder,) = reopened.folders(NUMBERS)
     assert len(list(Path(folder).glob("*.parquet"))) == 1
     assert reopened.next_batch == store.next_batch + 1
-    assert sorted(tuples(reopened.read(NUMBERS))) == [(number,) for number in range(13)]
+    assert sorted(tuples(reopened.read(NUMBERS))) == [(number,) for number in range(14)]
 
 
 def test_an_upsert_replaces_all_rows_of_its_keys_and_survives_compaction(spark, store):
@@ -101,7 +102,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_survives_compaction(spark,
     before = store.read(KEYED)
     store.commit({KEYED: spark.range(7, 9).selectExpr("id - 6 AS key", "id")})
     assert tuples(store.read(KEYED)) == [(0, 0), (0, 2), (1, 7), (2, 8)]
-    store.compact(KEYED)
+    compact(store, KEYED)
     assert tuples(store.read_versions(KEYED), "key", "id") == [(0, 0), (0, 2), (1, 7), (2, 8)]
     assert before.count() == 4
 

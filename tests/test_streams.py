@@ -1,13 +1,19 @@
 """Streams under late rows, repeated rows, restarts and replays."""
 
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlsplit
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gleanery.operators.holdings import Holdings
+from gleanery.scale.scratch import materialize, shared_folder
 from gleanery.sources.store import Store
 from gleanery.streaming import fetches, runner, sightings
-from gleanery.tables import CAPTURES, CATALOG, STAGED_ITEMS
+from gleanery.tables import CAPTURES, CATALOG, LONG, STAGED_ITEMS, Table
 from tests.site import START, capture, catalog_row, sighting
 from tests.support import frame, tuples
 
@@ -64,7 +70,7 @@ def test_a_late_earlier_success_takes_over_and_a_replay_counts_nothing(
 
 
 def test_every_capture_counts_once_in_its_own_hour(store, arrive, checkpoint, monkeypatch):
-    monkeypatch.setattr("gleanery.sources.store.COMPACT_AFTER_BATCHES", 1)
+    monkeypatch.setattr("gleanery.sources.compaction.MAX_FOLDERS", 1)
     for rows in (EARLY, LATE):
         fetches.track_fetch_health(arrive(CAPTURES, rows), store, checkpoint).awaitTermination()
     assert sorted(tuples(store.read(fetches.FETCH_HEALTH))) == [
@@ -76,7 +82,7 @@ def test_every_capture_counts_once_in_its_own_hour(store, arrive, checkpoint, mo
 
 
 def test_an_announcement_stands_for_good(spark, store, arrive, checkpoint):
-    catalog = frame(spark, CATALOG, [catalog_row(1, "known", "u0")])
+    catalog = Holdings.of({CATALOG: frame(spark, CATALOG, [catalog_row(1, "known", "u0")])})
     deliveries = [
         (
             checkpoint,
@@ -102,7 +108,7 @@ def test_an_announcement_stands_for_good(spark, store, arrive, checkpoint):
 
 
 def test_a_running_stream_takes_in_what_arrives(spark, store, arrive, checkpoint):
-    staged, catalog = arrive(STAGED_ITEMS, []), frame(spark, CATALOG, [])
+    staged, catalog = arrive(STAGED_ITEMS, []), Holdings.of({CATALOG: frame(spark, CATALOG, [])})
     query = sightings.announce_new_titles(staged, catalog, store, checkpoint, every="0 seconds")
     try:
         arrive(STAGED_ITEMS, [sighting(1, "a", "u")])
@@ -112,6 +118,21 @@ def test_a_running_stream_takes_in_what_arrives(spark, store, arrive, checkpoint
         query.stop()
 
 
+def test_scratch_space_stays_flat_over_fifty_batches(spark, store, checkpoint, tmp_path):
+    for number in range(50):
+        pq.write_table(pa.table({"id": [number]}), tmp_path / f"{number}.parquet")
+    numbers, scratch = Table("numbers", dict(id=LONG)), Path(urlsplit(shared_folder(spark)).path)
+    before, n_in_use = set(scratch.iterdir()), []
+
+    def save(batch, label):
+        store.commit({numbers: materialize(batch)}, label)
+        n_in_use.append(len(set(scratch.iterdir()) - before))
+
+    arrivals = runner.read_arrivals(spark, f"{tmp_path}/*.parquet", numbers, files_per_batch=1)
+    runner.start_stream(arrivals, store, checkpoint, save).awaitTermination()
+    assert n_in_use == [1] * 50 and store.read(numbers).distinct().count() == 50
+
+
 def test_progress_follows_files_that_come_before_or_after_their_sighting(store, arrive, checkpoint):
     def progress_after(sighted, captured):
         streams = arrive(STAGED_ITEMS, sighted), arrive(CAPTURES, captured)
