@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from gleanery.llm.blocks import text_blocks
+from gleanery.llm.blocks import BLOCK_BYTES, text_blocks
 from gleanery.scale import limits
 from gleanery.scale.joins import HotKeys, Key, lookup, narrow, sift, tiled_join
 from gleanery.scale.scratch import row_bound, write_scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COALESCING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def save(rows: DataFrame) -> DataFrame:
@@ -24,11 +25,26 @@ def save(rows: DataFrame) -> DataFrame:
     before = settings.get(_DROP_SHUFFLE_FILES)
     settings.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        return write_scratch(rows)
+        return write_scratch(in_few_files(rows))
     finally:
         settings.set(_DROP_SHUFFLE_FILES, before)
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather a small result that a session without adaptive coalescing would write as crumbs.
+
+    It is still computed in all its partitions. Each file costs requests, or on a mounted disk
+    several child processes of the executor.
+    """
+    spark = rows.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    is_coalesced = all(spark.conf.get(name) == "true" for name in _COALESCING)
+    if is_coalesced or n_partitions <= limits.task_count(spark):
+        return rows
+    is_small = limits.scanned_bytes(rows) < n_partitions * BLOCK_BYTES
+    return rows.repartition(spark.sparkContext.defaultParallelism) if is_small else rows
+
+
 def whole_text() -> Column:
     """The ``text`` column as valid UTF-8, and empty where it is null."""
     return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
