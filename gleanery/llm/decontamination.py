@@ -1,51 +1,80 @@
 """Find benchmark passages in a corpus through a positional inverted index.
 
 The index has one posting per word of the corpus, and serves any number of benchmarks. It is sharded
-by document, so building it shuffles nothing and a frequent word is spread like the corpus itself.
+by document, so no posting is shuffled and a frequent word is spread like the corpus itself. Within
+a shard the postings lie in order of their terms, and a scan skips the lists that it does not need.
+
 A search reads the lists of each phrase's two rarest words, shifts one by the words' distance and
 intersects them. The lists of the other words are only consulted at the places that remain.
 """
 
 import string
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.llm.frames import join_table, one_per_id, save
+from gleanery.llm.frames import in_few_files, join_table, one_per_id, save
 from gleanery.scale.joins import narrow
 from gleanery.scale.scratch import fresh_folder
 
 # ASCII digits and letters, and everything beyond ASCII.
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 _PAIR = ["rarest", "second", "gap"]
+_POSTINGS = "doc_id long, position int, term string, shelf int"
+_LEXICON = "term string, count long"
+_ROW_GROUP_BYTES = 4 << 20
 
 
-def build_index(docs: DataFrame, path: str | None = None, sort: bool = True) -> DataFrame:
-    """Write the postings ``term``, ``doc_id`` and ``position`` to a new folder, and read them back.
+class Index(NamedTuple):
+    """The ``postings`` of a corpus, and the ``lexicon`` with the ``count`` of each ``term``.
+
+    A posting has a ``doc_id``, a ``position`` and a ``term``, which belongs on one of 4,096
+    shelves. Every document ends with a posting of the empty term.
+    """
+
+    postings: DataFrame
+    lexicon: DataFrame
+
+    def shelves_of(self, wanted: DataFrame) -> DataFrame:
+        """The postings of each wanted ``term``, and of the others on the same shelves."""
+        shelves = [str(row[0]) for row in wanted.select(_shelf("term")).distinct().collect()]
+        is_wanted = f"shelf IN ({', '.join(shelves)})" if shelves else "false"
+        return self.postings.where(is_wanted).drop("shelf")
+
+    def lengths(self) -> DataFrame:
+        """Each ``doc_id`` with its ``n_words``."""
+        ends = self.postings.where((F.col("shelf") == _shelf(F.lit(""))) & (F.col("term") == ""))
+        return ends.selectExpr("doc_id", "bigint(position) AS n_words")
 
-    A to Z count as lower case, and any other ASCII character but a digit ends a word. A null or
-    empty text has no postings, and repeated ids count once. Without a ``path`` the index goes to
-    the shared folder.
 
-    With ``sort``, each term's postings lie together in their shard. That suits an index that is
-    kept, but takes most of a task's memory. Searches give the same matches either way.
+def build_index(docs: DataFrame, path: str | None = None) -> Index:
+    """Write the index of ``docs`` to a new folder, by default in the shared one, and open it.
+
+    A to Z count as lower case, and any other ASCII character but a digit ends a word. A null or
+    empty text has no words. Rows without an id are left out, and repeated ids count once.
     """
     spark = docs.sparkSession
     path = path or fresh_folder(spark, "index")
-    words = one_per_id(docs, "text").select(
-        "doc_id", F.posexplode(_words("text")).alias("position", "word")
-    )
+    ended = F.array_append(_words(F.coalesce("text", F.lit(""))), "")
+    words = one_per_id(docs, "text").select("doc_id", F.posexplode(ended).alias("position", "word"))
     postings = words.select("doc_id", "position", _term(F.col("word")).alias("term"))
-    if sort:
-        # Sorting by a number is a radix sort, and brings each list together all the same.
-        postings = postings.sortWithinPartitions(F.hash("term"))
-    postings.write.parquet(path, compression="zstd")
-    return spark.read.schema(postings.schema).parquet(path)
+    # Sorting by a number is a radix sort, and brings each list together all the same.
+    shelved = postings.sortWithinPartitions(F.hash("term")).withColumn("shelf", _shelf("term"))
+    writer = shelved.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet(f"{path}/postings", compression="zstd")
+    lexicon = spark.read.schema(_POSTINGS).parquet(f"{path}/postings").groupBy("term").count()
+    in_few_files(lexicon).write.parquet(f"{path}/lexicon", compression="zstd")
+    return open_index(spark, path)
+
 
+def open_index(spark: SparkSession, path: str) -> Index:
+    """The index that ``build_index`` wrote to ``path``."""
+    postings = spark.read.schema(_POSTINGS).parquet(f"{path}/postings")
+    return Index(postings, spark.read.schema(_LEXICON).parquet(f"{path}/lexicon"))
 
-def find_matches(
-    index: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0
-) -> DataFrame:
+
+def find_matches(index: Index, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """Every occurrence of ``window`` consecutive words of a benchmark item's ``text``.
 
     Gives ``doc_id``, ``item_id``, the ``start`` and ``n_words`` of the match, counted in words, and
@@ -71,13 +100,12 @@ def find_matches(
     )
 
 
-def contamination_report(docs: DataFrame, index: DataFrame, matches: DataFrame) -> DataFrame:
+def contamination_report(index: Index, matches: DataFrame) -> DataFrame:
     """One row per ``doc_id``, with its ``n_words`` and the ``n_hit`` of them in exact matches.
 
     ``item_ids`` are the items that match exactly, and ``near_item_ids`` those that only come close.
     A document without words has zeros and empty lists.
     """
-    lengths = index.groupBy("doc_id").agg(F.count("*").alias("n_words"))
     hits = (
         matches.where("is_exact")
         .selectExpr("doc_id", "explode(sequence(start, start + n_words - 1)) AS position")
@@ -93,19 +121,21 @@ def contamination_report(docs: DataFrame, index: DataFrame, matches: DataFrame)
             F.expr("sort_array(collect_list(item_id) FILTER (WHERE NOT is_exact)) AS near"),
         )
     )
-    report = docs.selectExpr("bigint(doc_id) AS doc_id").dropna().distinct()
-    for part in (lengths, hits, items):
-        report = report.join(part, "doc_id", "left")
+    report = index.lengths().join(hits, "doc_id", "left").join(items, "doc_id", "left")
     return report.selectExpr(
         "doc_id",
-        "coalesce(n_words, 0) AS n_words",
+        "n_words",
         "coalesce(n_hit, 0) AS n_hit",
         "coalesce(exact, array()) AS item_ids",
         "coalesce(near, array()) AS near_item_ids",
     )
 
 
-def _words(column: str) -> Column:
+def _shelf(term: str | Column) -> Column:
+    return F.shiftright(F.hash(term), 20)
+
+
+def _words(column: str | Column) -> Column:
     return F.regexp_extract_all(column, F.lit(_WORD), 0)
 
 
@@ -127,13 +157,13 @@ def _item_phrases(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _with_rarest_pair(phrases: DataFrame, index: DataFrame) -> DataFrame:
+def _with_rarest_pair(phrases: DataFrame, index: Index) -> DataFrame:
     """Number each phrase, and add its two rarest words, the first's ``offset`` and their ``gap``.
 
     A phrase with a word that the corpus lacks is left out. A single word is paired with itself.
     """
     words = save(phrases.selectExpr("terms", "posexplode(terms) AS (offset, term)"))
-    list_lengths = save(narrow(index, "term", words).groupBy("term").count())
+    list_lengths = save(narrow(index.lexicon, "term", words))
     ranked = (
         join_table(words, list_lengths, "term")
         .groupBy("terms")
@@ -151,12 +181,14 @@ def _with_rarest_pair(phrases: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def _intersect_rarest(index: DataFrame, pairs: DataFrame, slop: int) -> DataFrame:
+def _intersect_rarest(index: Index, pairs: DataFrame, slop: int) -> DataFrame:
     """The positions (``anchor``) of each pair's rarest word that have the second at its gap."""
-    rarest = narrow(index, "term", pairs, "rarest").selectExpr(
+    terms = save(pairs.selectExpr("explode(array(rarest, second)) AS term").distinct())
+    lists = save(narrow(index.shelves_of(terms), "term", terms))
+    rarest = narrow(lists, "term", pairs, "rarest").selectExpr(
         "term AS rarest", "doc_id", "position AS anchor"
     )
-    second = narrow(index, "term", pairs, "second").withColumnRenamed("term", "second")
+    second = narrow(lists, "term", pairs, "second").withColumnRenamed("term", "second")
     shifted = join_table(rarest, pairs, "rarest", repeats=True).selectExpr(
         "*", f"explode(sequence(anchor + gap - {slop}, anchor + gap + {slop})) AS position"
     )
@@ -164,7 +196,7 @@ def _intersect_rarest(index: DataFrame, pairs: DataFrame, slop: int) -> DataFram
     return save(met.drop("position").distinct())
 
 
-def _intersect_all(index: DataFrame, candidates: DataFrame, slop: int) -> DataFrame:
+def _intersect_all(index: Index, candidates: DataFrame, slop: int) -> DataFrame:
     """The candidates for which every word's list has a posting in the right place."""
     wanted = candidates.selectExpr(
         "doc_id", "start", "phrase", "size(terms) AS n_words", "posexplode(terms) AS (offset, term)"
@@ -173,8 +205,9 @@ def _intersect_all(index: DataFrame, candidates: DataFrame, slop: int) -> DataFr
     )
     stretch = "struct(doc_id, position div 32 AS stretch)"
     stretches = save(wanted.selectExpr(f"{stretch} AS stretch").distinct())
+    nearby = narrow(index.shelves_of(wanted), stretch, stretches, "stretch")
     return (
-        wanted.join(narrow(index, stretch, stretches, "stretch"), ["doc_id", "position", "term"])
+        wanted.join(nearby, ["doc_id", "position", "term"])
         .groupBy("doc_id", "start", "phrase", "n_words")
         .agg(
             F.expr("size(collect_set(offset)) AS n_near"),

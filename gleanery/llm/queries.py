@@ -97,11 +97,10 @@ def rotating_weights(docs: DataFrame) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each document that lie in ten consecutive words of a benchmark item."""
-    docs = read(spark, data_dir, "documents")
-    index = decontamination.build_index(docs)
+    index = decontamination.build_index(read(spark, data_dir, "documents"))
     matches = decontamination.find_matches(index, read(spark, data_dir, "benchmark"), slop=1)
     item_ids = "array_join(sort_array(cast(item_ids AS array<string>)), ',')"
-    return decontamination.contamination_report(docs, index, matches).selectExpr(
+    return decontamination.contamination_report(index, matches).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",

@@ -1,8 +1,10 @@
 """Phrase and proximity search in the positional index."""
 
+import random
 import string
+from collections import Counter
 
-from gleanery.llm.decontamination import build_index, contamination_report, find_matches
+from gleanery.llm.decontamination import build_index, contamination_report, find_matches, open_index
 from gleanery.scale import limits
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_odd_rows, words
@@ -36,7 +38,7 @@ def test_the_report_equals_a_scan_for_every_window(spark, configure):
     ]
     docs = with_odd_rows(documents(spark, texts, "term", "position", "n_words"))
     index = build_index(docs)
-    report = contamination_report(docs, index, find_matches(index, table(spark, ITEMS, items)))
+    report = contamination_report(index, find_matches(index, table(spark, ITEMS, items)))
     expected = plain.benchmark_contamination(dict(enumerate(texts)), items)
     assert_rows(report, [dict(row, near_item_ids=[]) for row in expected])
 
@@ -44,7 +46,8 @@ def test_the_report_equals_a_scan_for_every_window(spark, configure):
 def test_only_ascii_ends_a_word_or_changes_case(spark):
     all_of_ascii = "".join(map(chr, range(128)))
     beyond = "ÉCOLE \N{KELVIN SIGN}M A\x80B\N{NO-BREAK SPACE}C X\N{GRINNING FACE}\U0010ffff"
-    assert tuples(build_index(documents(spark, [all_of_ascii, beyond]))) == [
+    postings = build_index(documents(spark, [all_of_ascii, beyond])).postings
+    assert tuples(postings.where("term != ''").drop("shelf")) == [
         (0, 0, string.digits),
         (0, 1, string.ascii_lowercase),
         (0, 2, string.ascii_lowercase),
@@ -58,6 +61,33 @@ def test_only_ascii_ends_a_word_or_changes_case(spark):
 def test_proximity_forgives_small_shifts_only(spark, tmp_path):
     texts = ["x a b c d e", "a b x c d e", "a c b d e", "a b x x c d e", "a b c x e"]
     build_index(documents(spark, texts), str(tmp_path / "index"))
-    index = spark.read.parquet(str(tmp_path / "index"))
+    index = open_index(spark, str(tmp_path / "index"))
     matches = find_matches(index, table(spark, ITEMS, [(1, "a b c d e")]), slop=1)
     assert tuples(matches, "doc_id", "is_exact") == [(0, True), (1, False), (2, False)]
+
+
+def test_proximity_matches_equal_a_trial_of_every_place(spark):
+    draw = random.Random(5)
+    texts = [draw.choices("abcdef", [9, 7, 5, 3, 2, 2], k=40) for _ in range(30)]
+    phrases = [draw.choices("abcdef", k=n) for n in (1, 2, 3, 4, 4, 5)]
+    counts, expected = Counter(sum(texts, [])), []
+    for item_id, phrase in enumerate(phrases):
+        _, rarest, offset = min((counts[word], word, n) for n, word in enumerate(phrase))
+        for doc_id, text in enumerate(texts):
+            at = dict(enumerate(text))
+            for start in (place - offset for place in at if at[place] == rarest):
+                due = list(enumerate(phrase, start))
+                if all(word in map(at.get, (n - 1, n, n + 1)) for n, word in due):
+                    is_exact = all(at.get(n) == word for n, word in due)
+                    expected.append((doc_id, item_id, start, len(phrase), is_exact))
+    index = build_index(documents(spark, map(" ".join, texts)))
+    items = table(spark, ITEMS, list(enumerate(map(" ".join, phrases))))
+    assert sorted(tuples(find_matches(index, items, slop=1))) == sorted(expected)
+
+
+def test_a_lookup_reads_a_small_part_of_the_postings(spark):
+    index = build_index(documents(spark, [prose(n, 30_000) for n in range(12)] + ["needle"]))
+    found = index.shelves_of(table(spark, "term string", [("needle",)])).where("term = 'needle'")
+    assert list(map(tuple, found.collect())) == [(12, 0, "needle")]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 0.2 * index.postings.count()
