@@ -5,6 +5,9 @@ IC(c) = -log p(c) of information, and a term t reveals PMI(c; t) = log p(c, t) /
 that, where the probabilities are shares of the corpus's documents. A term's *disclosure* is the
 ratio of the two: 1 if it is only ever seen with the entity, and 0 if it says nothing about it.
 A term at or above the threshold gives way to its nearest generalisation below it, or is removed.
+
+Entities that occur alike in the same texts form a *class*, and so do terms. Only classes are paired
+and scored, so a directory of many people costs as much as its length and not as its square.
 """
 
 import bisect
@@ -12,18 +15,19 @@ import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gleanery.llm import blocks
 from gleanery.llm.blocks import PUNCTUATION, distinct_pairs, ranges, text_blocks
-from gleanery.llm.frames import WORD, annotate, attach, save, whole_text
+from gleanery.llm.frames import WORD, annotate, attach, join_table, save, whole_text
 from gleanery.llm.identifiers import Span, digits_of, find_identifiers
 from gleanery.scale.joins import lookup, narrow, tiled_join
 
@@ -80,6 +84,20 @@ class Policy:
         return chain[1:]
 
 
+class Disclosures(NamedTuple):
+    """Each term of a ``term_class`` has the same ``disclosure`` of each of an ``entity_class``.
+
+    ``pairs`` lists the classes at or above the threshold. ``entities`` has the class of each hashed
+    ``entity`` and ``terms`` that of each ``term``. ``exposed`` has the ``digest`` of each text with
+    every ``term`` that discloses one of its entities.
+    """
+
+    pairs: DataFrame
+    entities: DataFrame
+    terms: DataFrame
+    exposed: DataFrame
+
+
 def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Annotate each row with its ``sanitized`` text and the ``spans`` that were replaced.
 
@@ -91,15 +109,16 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     texts = _texts(docs)
     mentions = _mentions(texts, policy)
-    disclosing = _disclosing(texts, mentions, policy)
+    found = _disclosures(texts, mentions, policy)
     if policy.everywhere:
+        classes = found.pairs.select("term_class").distinct()
+        disclosing = save(lookup(found.terms, classes, "term_class", "left_semi"))
         terms = texts.mapInArrow(partial(_term_postings, policy=policy), "doc_id long, term string")
-        terms = save(narrow(terms, "term", disclosing))
-        unsafe = lookup(terms, disclosing.select("term").distinct(), "term", "inner")
+        unsafe = lookup(save(narrow(terms, "term", disclosing)), disclosing, "term", "inner")
     else:
-        named = mentions.selectExpr("doc_id", "digest", "explode(entities.entity) AS entity")
-        exposed = save(narrow(named, "entity", disclosing))
-        unsafe = lookup(_with_terms(exposed, mentions), disclosing, ["entity", "term"], "inner")
+        by_text = save(found.exposed.groupBy("digest").agg(F.collect_list("term").alias("unsafe")))
+        unsafe = join_table(mentions.select("doc_id", "digest"), by_text, "digest")
+        unsafe = unsafe.selectExpr("doc_id", "explode(unsafe) AS term")
     # The lists travel in the column that the spans then take, so that they displace no other.
     unsafe = unsafe.dropna().groupBy("doc_id").agg(F.collect_set("term").alias("spans"))
     rewrite = partial(_rewrite_block, policy=policy)
@@ -107,13 +126,13 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return rewritten.withColumn("sanitized", F.coalesce("sanitized", "text"))
 
 
-def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each ``term`` at or above the threshold, with its ``disclosure`` of a hashed ``entity``.
+def disclosures(docs: DataFrame, policy: Policy = Policy()) -> Disclosures:
+    """Which terms disclose which entities.
 
     An entity that every document mentions carries no information, and nothing discloses it.
     """
     texts = _texts(docs)
-    return _disclosing(texts, _mentions(texts, policy), policy)
+    return _disclosures(texts, _mentions(texts, policy), policy)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -135,35 +154,64 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
     return save(texts.mapInArrow(find, from_arrow_schema(_MENTIONS)))
 
 
-def _with_terms(wanted: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Each saved row with every ``term`` of the text of its ``digest``, in tiles if many."""
-    texts = narrow(mentions, "digest", wanted).select("digest", "terms")
-    texts = save(texts.dropDuplicates(["digest"]))
-    return tiled_join(wanted, texts.selectExpr("digest", "explode(terms) AS term"), "digest")
-
-
-def _disclosing(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    def supported(rows: DataFrame, key: list[str], count: str) -> DataFrame:
-        counts = rows.groupBy(key).agg(
-            F.sum("n_copies").alias(count), F.count_distinct("context").alias("n_contexts")
-        )
-        return save(counts.where(F.col("n_contexts") >= policy.min_contexts).drop("n_contexts"))
-
+def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> Disclosures:
     named = mentions.selectExpr("digest", "inline(entities)")
     named = save(named.groupBy(named.columns).agg(F.count("*").alias("n_copies")))
-    entities = supported(named, ["entity"], "n_entity")
-    recurring = save(lookup(named, entities, "entity", "inner"))
-    pairs = supported(_with_terms(recurring, mentions), ["entity", "n_entity", "term"], "n_both")
-    counts = texts.mapInArrow(partial(_term_counts, policy=policy), "term string, n long")
-    counts = counts.groupBy("term").agg(F.sum("n").alias("n_term"))
-
+    entities = _entity_classes(named, policy)
+    heads = entities.groupBy("entity_class", "n_entity").agg(F.min("entity").alias("entity"))
+    recurring = save(lookup(named, heads, "entity", "inner"))
+
+    their_texts = narrow(mentions, "digest", recurring).select("digest", "terms")
+    their_texts = save(their_texts.dropDuplicates(["digest"]))
+    postings = their_texts.selectExpr("digest", "explode(terms) AS term")
+    terms = _term_classes(postings, texts, policy)
+    classified = save(lookup(postings, terms, "term", "inner"))
+    met = tiled_join(recurring, save(classified.drop("term").distinct()), "digest")
+
+    classes = ["entity_class", "term_class"]
+    counts = met.groupBy(*classes, "n_entity", "n_term").agg(
+        F.sum("n_copies").alias("n_both"), F.count_distinct("context").alias("n_contexts")
+    )
     information = F.log(F.lit(texts.count()) / F.col("n_entity"))
     revealed = information + F.log(F.col("n_both") / F.col("n_term"))
-    return save(
-        lookup(pairs, counts, "term", "inner")
-        .select("entity", "term", F.try_divide(revealed, information).alias("disclosure"))
+    pairs = save(
+        counts.where(F.col("n_contexts") >= policy.min_contexts)
+        .select(*classes, F.try_divide(revealed, information).alias("disclosure"))
         .where(F.col("disclosure") >= policy.threshold)
     )
+    unsafe = join_table(met, pairs, classes).select("digest", "term_class").distinct()
+    exposed = lookup(classified, unsafe, unsafe.columns, "left_semi").select("digest", "term")
+    return Disclosures(pairs, entities.drop("n_entity"), terms.drop("n_term"), exposed)
+
+
+def _entity_classes(named: DataFrame, policy: Policy) -> DataFrame:
+    """Entities are alike if their wordings divide the same texts in the same way."""
+    wordings = named.groupBy("entity", "context").agg(
+        _set_hash("digest").alias("texts"), F.sum("n_copies").alias("n")
+    )
+    entities = wordings.groupBy("entity").agg(
+        _set_hash("texts").alias("entity_class"),
+        F.sum("n").alias("n_entity"),
+        F.count("*").alias("n_contexts"),
+    )
+    return save(entities.where(F.col("n_contexts") >= policy.min_contexts).drop("n_contexts"))
+
+
+def _term_classes(postings: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
+    """Terms are alike if the same texts of ``postings``, and as many of all, have them."""
+    spread = postings.groupBy("term").agg(
+        _set_hash("digest").alias("texts"), F.count("*").alias("n_texts")
+    )
+    counts = texts.mapInArrow(partial(_term_counts, policy=policy), "term string, n long")
+    counts = counts.groupBy("term").agg(F.sum("n").alias("n_term"))
+    terms = spread.where(F.col("n_texts") >= policy.min_contexts).join(counts, "term")
+    return save(terms.selectExpr("term", "struct(texts, n_term) AS term_class", "n_term"))
+
+
+def _set_hash(member: str) -> Column:
+    """128 bits for a group's distinct members, which tasks can add up in any order."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(name), member)).alias(name) for name in ("high", "low")]
+    return F.struct(*halves)
 
 
 def _located_terms(text: str, entities: list[Span]) -> tuple[list[Span], list[str]]:

@@ -1,6 +1,7 @@
 """Identifiers, and the terms that disclose them. All persons and numbers here are made up."""
 
 import math
+import random
 import time
 
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gleanery.llm.identifiers import find_identifiers
-from gleanery.llm.sanitization import Policy, disclosing_terms, sanitize
+from gleanery.llm.sanitization import Policy, disclosures, sanitize
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_rows
 from tests.support import AS_IF_LARGE, rows_of, tuples
@@ -21,6 +22,11 @@ OTHERS = [f"{prose(n + 0.5, 20)} Skye 90215" for n in range(60)]
 COPIES = ["Quuxite wrote from 10.0.0.1 again"] * 9
 
 
+def disclosing_terms(docs, policy=Policy()):
+    found = disclosures(docs, policy)
+    return found.pairs.join(found.entities, "entity_class").join(found.terms, "term_class")
+
+
 @settings(database=None, deadline=None, max_examples=400)
 @given(st.lists(st.sampled_from(_PIECES)).map("".join))
 def test_identifiers_are_those_of_the_plain_patterns(text):
@@ -80,3 +86,26 @@ def test_a_term_counts_and_goes_however_far_it_is_from_its_entity(spark, configu
     masked = [text.replace("ada@example.org", "[EMAIL]") for text in letters]
     expected = [*(text.replace("Zyxia", "[REMOVED]") for text in masked), *OTHERS]
     assert dict(tuples(sanitize(docs), "doc_id", "sanitized")) == dict(enumerate(expected))
+
+
+def test_disclosures_equal_those_of_every_entity_with_every_term(spark):
+    draw, people = random.Random(3), [f"p{n}@example.org" for n in range(6)]
+    texts = [draw.sample([*people, *"abcdefghijkl"], draw.randint(1, 9)) for _ in range(14)]
+    texts += [*texts[:4], *(["a", "z"] for _ in range(9))]
+    expected = []
+    for person, term in ((person, term) for person in people for term in "abcdefghijkl"):
+        n_person, n_term = (sum(word in text for text in texts) for word in (person, term))
+        both = [text for text in texts if person in text and term in text]
+        if len({tuple(word for word in text if word not in people) for text in both}) >= 3:
+            share = 1 + math.log(len(both) / n_term) / math.log(len(texts) / n_person)
+            expected += [(term, round(share, 9))] * (share >= 0.3)
+    found = disclosing_terms(documents(spark, map(" ".join, texts)), Policy(threshold=0.3))
+    found = found.selectExpr("term", "round(disclosure, 9)")
+    assert len(expected) > 20 and sorted(tuples(found)) == sorted(expected)
+
+
+def test_a_directory_of_many_people_is_scored_as_one_pair_of_classes(spark):
+    entries = [f"Name{n} p{n}@example.org" for n in range(400)]
+    orderings = ["\n".join(random.Random(seed).sample(entries, 400)) for seed in range(3)]
+    found = disclosures(documents(spark, [*orderings, *OTHERS]))
+    assert [table.count() for table in found] == [1, 400, 400, 3 * 400]
