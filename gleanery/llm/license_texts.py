@@ -4,6 +4,8 @@ Keys are SPDX identifiers. A licence may have several templates, such as a one-l
 standard header. Long licences are recognised by their title and their notice.
 """
 
+RESERVED = "LicenseRef-All-Rights-Reserved"
+
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met: Redistributions of
 source code must retain the above copyright notice, this list of conditions and the following
@@ -44,6 +46,12 @@ writing, software distributed under the License is distributed on an "AS IS" bas
 warranties or conditions of any kind, either express or implied. See the License for the specific
 language governing permissions and limitations under the License."""
 
+_APACHE_FOUNDATION_HEADER = """Licensed to the Apache Software Foundation (ASF) under one or more
+contributor license agreements. See the NOTICE file distributed with this work for additional
+information regarding copyright ownership. The ASF licenses this file to You under the Apache
+License, Version 2.0 (the "License"); you may not use this file except in compliance with the
+License. You may obtain a copy of the License at"""
+
 _ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
 with or without fee is hereby granted, provided that the above copyright notice and this permission
 notice appear in all copies."""
@@ -53,7 +61,7 @@ v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain
 http://mozilla.org/MPL/2.0/."""
 
 
-def _gnu(name: str, version: str) -> tuple[str, ...]:
+def _gnu(name: str, version: str, date: str) -> tuple[str, ...]:
     grant = f"""This program is free software: you can redistribute it and/or modify it under the
     terms of the {name} as published by the Free Software Foundation, either version {version} of
     the License, or (at your option) any later version."""
@@ -62,7 +70,11 @@ def _gnu(name: str, version: str) -> tuple[str, ...]:
     purpose. See the {name} for more details. You should have received a copy of the {name} along
     with this program."""
     statement = f"This work is licensed under the {name}, version {version}."
-    return f"{name} Version {version}", statement, grant, f"{grant} {warranty}"
+    return *_titles(name, version, date), statement, grant, f"{grant} {warranty}"
+
+
+def _titles(name: str, version: str, date: str) -> tuple[str, ...]:
+    return f"{name} Version {version}", f"{name} Version {version}, {date}"
 
 
 def _creative_commons(code: str, name: str) -> tuple[str, ...]:
@@ -77,8 +89,16 @@ def _statements(name: str) -> tuple[str, ...]:
 
 
 _OPEN = {
-    "AGPL-3.0": _gnu("GNU Affero General Public License", "3"),
-    "Apache-2.0": (*_statements("Apache License, Version 2.0"), APACHE_HEADER),
+    "AGPL-3.0": _gnu("GNU Affero General Public License", "3", "19 November 2007"),
+    "Apache-2.0": (
+        *_statements("Apache License, Version 2.0"),
+        "Apache License Version 2.0, January 2004",
+        APACHE_HEADER,
+        APACHE_HEADER.partition("http")[0],
+        _APACHE_FOUNDATION_HEADER,
+    ),
+    "Artistic-1.0": ("The Artistic License Preamble",),
+    "Artistic-2.0": _statements("Artistic License 2.0"),
     "BSD-2-Clause": (*_statements("BSD 2-Clause License"), f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
     "BSD-3-Clause": (
         *_statements("BSD 3-Clause License"),
@@ -90,18 +110,26 @@ _OPEN = {
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
-    "GPL-2.0": _gnu("GNU General Public License", "2"),
-    "GPL-3.0": _gnu("GNU General Public License", "3"),
+    "CC0-1.0": (
+        "CC0 1.0 Universal Public Domain Dedication",
+        "Creative Commons Legal Code CC0 1.0 Universal",
+    ),
+    "GFDL-1.2": _titles("GNU Free Documentation License", "1.2", "November 2002"),
+    "GFDL-1.3": _titles("GNU Free Documentation License", "1.3", "3 November 2008"),
+    "GPL-1.0": _gnu("GNU General Public License", "1", "February 1989"),
+    "GPL-2.0": _gnu("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": _gnu("GNU General Public License", "3", "29 June 2007"),
     "ISC": (*_statements("ISC License"), _ISC_GRANT),
-    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": _gnu("GNU Lesser General Public License", "3"),
+    "LGPL-2.0": _gnu("GNU Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("GNU Lesser General Public License", "3", "29 June 2007"),
     "MIT": (*_statements("MIT License"), MIT_TEXT),
+    "MPL-1.1": _statements("Mozilla Public License Version 1.1"),
     "MPL-2.0": (*_statements("Mozilla Public License Version 2.0"), _MOZILLA_HEADER),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
 
 TEMPLATES = {
     **{name: (*texts, f"SPDX-License-Identifier: {name}") for name, texts in _OPEN.items()},
-    "LicenseRef-All-Rights-Reserved": ("All rights reserved.", "Copyright. All rights reserved."),
+    RESERVED: ("All rights reserved.", "Copyright. All rights reserved."),
 }

@@ -1,25 +1,37 @@
 """Tell the licence of each file, from its own notices or from the nearest licence file above it.
 
-A *notice* is a line, paragraph or comment block that speaks of licensing, anywhere in a file, or
-the whole text of a licence file. Notices and templates are sparse TF-IDF vectors, and their cosines
-come from a join on the terms. The templates are the collection that inverse frequencies are taken
-from, so a term weighs by how well it tells licences apart. Equal notices are scored once.
+A *notice* is a sentence, line, comment block or run of paragraphs that speaks of licensing,
+anywhere in a file, or the title or whole text of a licence file. Notices and templates are sparse
+TF-IDF vectors, and their cosines come from a join on the terms. Inverse frequencies are taken from
+the templates, so a term weighs by how well it tells licences apart. Equal notices are scored once.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleanery.llm.frames import join_table, one_per_id, save
-from gleanery.llm.license_texts import TEMPLATES
+from gleanery.llm.license_texts import RESERVED, TEMPLATES
 from gleanery.scale.joins import lookup
 from gleanery.scale.scratch import row_bound
 
-LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[._-][^/]*)?\z"
+# The extensions of programs and data, which may be named after licences but grant none.
+_NOT_PROSE = "c|cc|cpp|cs|css|go|h|hpp|java|js|json|jsx|kt|php|pl|py[ci]?|rb|rs|scala|sh|tsx?|ya?ml"
+LICENSE_FILE = (
+    rf"(?i)(?:^|/)(?![^/]*\.(?:{_NOT_PROSE})\z)(?:(?:un)?licen[cs]e|copying)(?:[._-][^/]*)?\z"
+)
+UNKNOWN = "unknown"
 # The word stems that make a passage a notice.
 CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "public domain")
-_TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
+_NUMBER = r"[0-9]+(?:\.[0-9]+)?"
+_TERM = rf"\p{{L}}+|{_NUMBER}"
+_TEMPLATE = ("template", "license", "version")
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%)[^\n]*+\n?)++"
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+_PARAGRAPH_BREAK = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"
+_TITLE = r"\A[^\p{L}]*+[^\n]*+[^\p{L}]*+[^\n]*+"
+_SPDX_LINE = r"SPDX-License-Identifier:([^\n]*+)"
+_SPDX_NAME = r"(\w[\w.-]*?)(?:-only|-or-later)?(?![\w.-])"
+# A short licence opens with one of these, and has up to so many paragraphs.
+_OPENING, _PARAGRAPHS = r"(?i)\A\P{L}*+(?:permission|redistribution)\b", 6
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
@@ -42,31 +54,35 @@ def scan_licenses(
     ``own_licenses`` lists every licence that the file itself names.
 
     A notice takes its closest template, if that reaches ``min_cosine``. Of several notices in a
-    file, or licence files in a folder, the fullest match decides, and then the name. A licence file
-    that matches nothing passes nothing on. A null text has no notices, and a null path no folder.
-    Empty steps and ``.`` in a path are ignored. This operator compares documents, so repeated ids
-    count once.
+    file, or licence files in a folder, a title decides, else the fullest match, and then the name.
+    A licence file that matches nothing has the licence ``unknown``, which the files below it
+    inherit. A null text has no notices, and a null path no folder. Empty steps and ``.`` in a path
+    are ignored. This operator compares documents, so repeated ids count once.
     """
     if templates is None:
         templates = standard_templates(files.sparkSession)
     files = one_per_id(files, "path", "text")
-    notices = save(files.select("doc_id", "path", F.explode(_notices()).alias("text")))
+    notices = save(files.select("doc_id", "path", F.posexplode(_notices()).alias("n", "text")))
+    is_title = F.col("path").rlike(LICENSE_FILE) & F.expr(f"n = 0 AND license != '{RESERVED}'")
+    shortfall = F.when(is_title, float("-inf")).otherwise(-F.col("overlap")).alias("shortfall")
     scored = save(match_templates(notices, templates, min_cosine))
     own = save(
         lookup(notices, scored, "text", "inner")
         .groupBy("doc_id", "path")
         .agg(
-            F.expr("min(struct(-overlap AS shortfall, license, cosine, path)) AS own"),
+            F.min(F.struct(shortfall, "license", "cosine", "path")).alias("own"),
             F.expr("sort_array(collect_set(license)) AS own_licenses"),
         )
     )
 
-    places = save(files.select("doc_id", "path", _folder().alias("folder")))
-    grants = own.where(F.col("path").rlike(LICENSE_FILE))
-    inherited = _nearest_grants(places, grants.select(_folder().alias("folder"), "own"))
+    places = files.select("doc_id", "path", _folder().alias("folder"))
+    is_grant = F.col("path").rlike(LICENSE_FILE)
+    unread = F.expr(f"struct(0d AS shortfall, '{UNKNOWN}' AS license, double(NULL) cosine, path)")
+    places = places.join(own.drop("path"), "doc_id", "left")
+    places = save(places.withColumn("own", F.coalesce("own", F.when(is_grant, unread))))
+    inherited = _nearest_grants(places, places.where(is_grant))
     return (
         lookup(places, inherited, "folder")
-        .join(own.drop("path"), "doc_id", "left")
         .withColumn("found", F.coalesce("own", "inherited"))
         .selectExpr(
             "doc_id",
@@ -84,13 +100,15 @@ def match_templates(notices: DataFrame, templates: DataFrame, min_cosine: float)
     """Each distinct ``text`` whose closest template reaches ``min_cosine``.
 
     Gives that template's ``license``, the ``cosine``, and the ``overlap``: their inner product.
-    A term weighs (1 + ln tf) (1 + ln((1 + templates) / (1 + templates with the term))).
+    A term weighs (1 + ln tf) (1 + ln((1 + templates) / (1 + templates with the term))). Versions
+    of a licence differ in little else, so a text must have the first number that a template has.
     """
     templates = templates.select("license", "text").dropna().distinct()
     templates = save(templates.withColumn("template", F.monotonically_increasing_id()))
     notices = notices.select("text").distinct()
     notices = save(notices.withColumn("notice", F.monotonically_increasing_id()))
-    template_terms = _term_counts(templates, "template", "license")
+    version = F.regexp_substr("text", F.lit(_NUMBER))
+    template_terms = _term_counts(templates.withColumn("version", version), *_TEMPLATE)
     spread = save(template_terms.groupBy("term").agg(F.count("*").alias("n_templates")))
     rarity = 1 + F.ln((1 + row_bound(templates)) / (1 + F.coalesce("n_templates", F.lit(0))))
 
@@ -109,14 +127,15 @@ def match_templates(notices: DataFrame, templates: DataFrame, min_cosine: float)
         repeats=True,
     )
     # Rounding makes sums equal that differ only by the order of their terms.
-    scores = products.groupBy("notice", "template", "license").agg(
+    scores = products.groupBy("notice", *_TEMPLATE).agg(
+        F.expr("bool_or(version IS NULL OR term = version) AS has_version"),
         F.expr("round(sum(notice_weight * template_weight), 6) AS overlap"),
         F.expr(
             "round(sum(notice_weight * template_weight / notice_norm / template_norm), 9) AS cosine"
         ),
     )
     closest = (
-        scores.where(F.col("cosine") >= min_cosine)
+        scores.where(F.col("has_version") & (F.col("cosine") >= min_cosine))
         .groupBy("notice")
         .agg(F.expr("min(struct(-cosine AS distance, license, cosine, overlap)) AS best"))
     )
@@ -130,15 +149,33 @@ def _has_cue(text: Column) -> Column:
 
 
 def _notices() -> Column:
-    text = F.col("text")
-    whole = F.when(F.col("path").rlike(LICENSE_FILE), F.array(text)).otherwise(F.array())
+    """The first notice of a licence file is its title: the first two lines that have letters."""
+    text, nothing = F.col("text"), F.array().cast("array<string>")
+    is_grant = F.col("path").rlike(LICENSE_FILE) & text.isNotNull()
+    whole = F.when(is_grant, F.array(F.regexp_extract(text, _TITLE, 0), text)).otherwise(nothing)
+    paragraphs = F.array(F.split(text, _PARAGRAPH_BREAK))
     passages = F.concat(
-        F.split(text, "\n"),
-        F.split(text, _PARAGRAPH_BREAK),
+        F.flatten(F.transform(F.filter(F.split(text, "\n"), _has_cue), _within_line)),
+        F.flatten(F.transform(paragraphs, lambda own: F.concat(own, _paragraph_runs(own)))),
         F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0),
     )
-    cued = F.when(_has_cue(text), F.filter(passages, _has_cue)).otherwise(F.array())
-    return F.array_compact(F.array_union(cued, whole))
+    cued = F.when(_has_cue(text), F.filter(passages, _has_cue)).otherwise(nothing)
+    return F.array_union(whole, cued)
+
+
+def _within_line(line: Column) -> Column:
+    """The line, its sentences, and a line for each licence of an SPDX expression in it."""
+    names = F.regexp_extract_all(F.regexp_extract(line, _SPDX_LINE, 1), F.lit(_SPDX_NAME))
+    tags = F.transform(names, lambda name: F.concat(F.lit("SPDX-License-Identifier: "), name))
+    return F.concat(F.array(line), F.split(line, r"(?<=[\p{L}\d]{2}\.) +"), tags)
+
+
+def _paragraph_runs(paragraphs: Column) -> Column:
+    def runs_from(paragraph: Column, place: Column) -> Column:
+        runs = [F.slice(paragraphs, place + 1, n) for n in range(2, _PARAGRAPHS + 1)]
+        return F.when(paragraph.rlike(_OPENING), F.array([F.array_join(run, " ") for run in runs]))
+
+    return F.flatten(F.array_compact(F.transform(paragraphs, runs_from)))
 
 
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gleanery.llm.license_texts import APACHE_HEADER, MIT_TEXT, TEMPLATES
+from gleanery.llm.license_texts import APACHE_HEADER, MIT_TEXT, RESERVED, TEMPLATES
 from gleanery.llm.licenses import match_templates, scan_licenses
 from gleanery.scale import limits
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_odd_rows
@@ -54,8 +54,14 @@ def test_files_take_their_own_licence_or_the_nearest_above(spark, configure):
         ),
         ("p/lib/x/c.c", "// no licence is named here at all", "GPL-2.0", "inherited"),
         ("p/library/d.c", "", "MIT", "inherited"),
-        ("p/docs/LICENSE", "Ask us.", "MIT", "inherited"),
-        ("p/docs/e.md", "text", "MIT", "inherited"),
+        ("p/vendor/LICENSE", "Ask us.", "unknown", "own"),
+        ("p/vendor/deep/e.md", "text", "unknown", "inherited"),
+        ("p/void/COPYING", None, "unknown", "own"),
+        ("q/license.py", commented(APACHE_HEADER), "Apache-2.0", "own"),
+        ("q/i.c", "/* Copyright (c) 2021 Acme Inc. All rights reserved. */", RESERVED, "own"),
+        ("q/j.rs", "// SPDX-License-Identifier: (Zlib OR GPL-2.0-or-later)", "GPL-2.0", "own"),
+        ("r/COPYING", "GNU GENERAL PUBLIC LICENSE\nVersion 1, February 1989", "GPL-1.0", "own"),
+        ("s/COPYING", TEMPLATES["GPL-3.0"][4].replace("version 3", "version 9"), "unknown", "own"),
         ("q/f.c", "// SPDX-License-Identifier: MPL-2.0", "MPL-2.0", "own"),
         ("q/g.txt", f"{prose(1, 5000)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "own"),
         ("q/h.txt", "The pilot lost a license under the new rules.", None, None),
