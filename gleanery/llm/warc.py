@@ -46,7 +46,8 @@ def page_records(
     The payload is ``html`` in UTF-8, and empty for null. Of equal payloads of ``min_revisit_bytes``
     or more, the highest ``page_id`` is stored and the others revisit it. The metadata record has
     the ``page-id``. A null or blank ``url`` becomes ``urn:page:<id>``, and white space in one
-    ``%20``. Pages without an id are left out, and repeated ids count once.
+    ``%20``. Pages without an id are left out, and repeated ids count once. Other columns are
+    ignored, a payload of any length is written whole, and no page gives no record.
     """
     uri = r"nullif(regexp_replace(trim(url), '[\\x00-\\x20\\x7F]', '%20'), '')"
     pages = one_per_id(pages, "url", "html", key="page_id").selectExpr(

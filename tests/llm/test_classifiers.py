@@ -1,5 +1,7 @@
 """The line model and the toxicity model. The junk and the insults are made up for the tests."""
 
+import random
+import re
 from itertools import pairwise, product
 
 import numpy as np
@@ -7,7 +9,7 @@ import pytest
 
 from gleanery.llm.learning import SampleSize, labelled_sample
 from gleanery.llm.line_quality import fit_line_model, forward_backward, score_quality
-from gleanery.llm.toxicity import fit_toxicity_model, score_toxicity
+from gleanery.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, table, with_odd_rows, words
 from tests.support import rows_of
 
@@ -87,6 +89,23 @@ def test_document_labels_teach_which_sentence_offends(spark):
     assert all(row["score"] < 0.5 and not row["offending"] for row in odd)
 
 
+def test_scores_equal_a_plain_noisy_or_and_equally_bad_sentences_tie(spark):
+    weights = {" grob": 1.3, "bnik ": 0.9, " ugh ": 1.2}
+    model = ToxicityModel(tuple(weights), np.array([*weights.values()]), leak=0.02)
+    draw, pieces = random.Random(4), ["Grobnik", "grob", "ugh,", "picnik!", "fine.", "so\n", "a?"]
+    texts = ["Ugh. Fine. Ugh. Ugh. Ugh.", *(" ".join(draw.choices(pieces, k=n)) for n in range(40))]
+    rows = rows_of(score_toxicity(documents(spark, texts), model).orderBy("doc_id"))
+    for text, row in zip(texts, rows):
+        escape = 1 - model.leak
+        for sentence in re.split(r"\n|[.!?] ", text):
+            terms = [word.strip(".,!?") for word in sentence.lower().split()]
+            parts = {part for t in terms for part in (f" {t} ", f" {t[:-1][:4]}", f"{t[1:][-4:]} ")}
+            evidence = sum(weight for cue, weight in weights.items() if cue in parts)
+            escape *= (1 + np.exp(-2)) / (1 + np.exp(evidence - 2))
+        assert row["score"] == pytest.approx(1 - escape)
+    assert [span["start"] for span in rows[0]["offending"]] == [0, 11, 16, 21]
+
+
 def test_models_without_labels_still_score(spark):
     docs, labels = labelled(spark, ["a b", None], [None, None])
     qualities = score_quality(docs, fit_line_model(docs, labels))

@@ -3,6 +3,7 @@
 from statistics import mean
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from gleanery.llm.mixing import Mix, mix_sources, repeat_copies
 from tests.llm.corpus import table, with_odd_rows
@@ -49,3 +50,26 @@ def test_documents_are_drawn_in_proportion_to_their_importance(spark):
     }
     assert copies == pytest.approx({None: 1, 1: 1.225, 3: 1.675}, abs=0.02)
     assert mean(copies.values()) == pytest.approx(1.3)
+
+
+def test_the_sample_equals_a_plain_pareto_ranking(spark):
+    sizes = [1 + n * n % 50 for n in range(300)] + [700_000]
+    worth = [n % 4 for n in range(300)] + [1]
+    rows = [(n, "s" if n < 300 else "long", "word " * sizes[n], worth[n]) for n in range(301)]
+    docs = table(spark, "doc_id long, source string, text string, worth long", rows)
+    total, mass = sum(sizes[:300]), sum(map(int.__mul__, sizes[:300], worth))
+
+    def odds(doc_id, to_draw):
+        hashed = xxh64_intdigest(bytes(4), xxh64_intdigest(doc_id.to_bytes(8, "little"), 42))
+        uniform, chance = ((hashed >> 12) + 0.5) / 2**52, min(to_draw * worth[doc_id] / mass, 1)
+        return uniform / (1 - uniform) * (1 - chance) / chance if chance else float("inf")
+
+    # The larger share needs some documents without a chance too. They tie, and go by their ids.
+    for times in (1.3, 2.9):
+        mix = Mix(times * total / sum(sizes), importance="worth")
+        mixed = mix_sources(docs, table(spark, WEIGHTS, [("s", 1)]), mix)
+        to_draw, drawn, expected = times % 1 * total, 0, {300: (700_000, 0)}
+        for n in sorted(range(300), key=lambda n: odds(n, to_draw)):
+            expected[n] = sizes[n], int(times) + (drawn + sizes[n] / 2 < to_draw)
+            drawn += sizes[n]
+        assert {row[0]: row[1:] for row in tuples(mixed, "doc_id", "size", "copies")} == expected

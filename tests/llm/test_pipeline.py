@@ -12,7 +12,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     )
     # The junk and the address are made up for the test.
     texts = {n: prose(n, 120) for n in range(40)} | {
-        40: prose("long", 20_000),
+        40: prose("long", 350_000),
         41: f"{prose(41, 50)} Write to ada@example.org today.",
         50: None,
         51: "",
@@ -28,14 +28,14 @@ def test_every_stage_takes_effect(spark, tmp_path):
     docs = table(spark, "doc_id long, text string, lang string, source string", rows).selectExpr(
         "*",
         "bigint(length(text)) AS n_chars",
-        *(f"'mine' AS {name}" for name in ("kept", "spans", "size", "row")),
+        *(f"'mine' AS {name}" for name in ("kept", "spans", "size", "row", "copy")),
     )
 
     columns, kept = docs.dtypes, []
     for name, stage in STAGES:
         stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
-        assert docs.drop("copy").dtypes == columns
+        assert docs.drop("copy_").dtypes == columns
         kept.append(rows_of(docs))
 
     ids = [sorted(row["doc_id"] for row in stage if row["doc_id"] is not None) for stage in kept]
@@ -44,6 +44,6 @@ def test_every_stage_takes_effect(spark, tmp_path):
     texts[41] = texts[41].replace("ada@example.org", "[EMAIL]")
     for row in kept[3] + kept[4]:
         assert (row["text"], row["n_chars"]) == (texts[row["doc_id"]], len(texts[row["doc_id"]]))
-        assert row["kept"] == row["spans"] == row["size"] == row["row"] == "mine"
-    assert len({(row["doc_id"], row["copy"]) for row in kept[4]}) == len(kept[4])
-    assert {row["copy"] for row in kept[4]} == {1, 2, 3}
+        assert row["kept"] == row["spans"] == row["size"] == row["row"] == row["copy"] == "mine"
+    assert len({(row["doc_id"], row["copy_"]) for row in kept[4]}) == len(kept[4])
+    assert {row["copy_"] for row in kept[4]} == {1, 2, 3}
