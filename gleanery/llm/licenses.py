@@ -55,16 +55,21 @@ def scan_licenses(
 
     A notice takes its closest template, if that reaches ``min_cosine``. Of several notices in a
     file, or licence files in a folder, a title decides, else the fullest match, and then the name.
-    A licence file that matches nothing has the licence ``unknown``, which the files below it
-    inherit. A null text has no notices, and a null path no folder. Empty steps and ``.`` in a path
-    are ignored. This operator compares documents, so repeated ids count once.
+    Reserved rights yield to any licence. A licence file that matches nothing has the licence
+    ``unknown``, which the files below it inherit. A null text has no notices, and a null path no
+    folder. Empty steps and ``.`` in a path are ignored. Repeated ids count once.
     """
     if templates is None:
         templates = standard_templates(files.sparkSession)
     files = one_per_id(files, "path", "text")
     notices = save(files.select("doc_id", "path", F.posexplode(_notices()).alias("n", "text")))
-    is_title = F.col("path").rlike(LICENSE_FILE) & F.expr(f"n = 0 AND license != '{RESERVED}'")
-    shortfall = F.when(is_title, float("-inf")).otherwise(-F.col("overlap")).alias("shortfall")
+    is_grant = F.col("path").rlike(LICENSE_FILE)
+    shortfall = (
+        F.when(F.col("license") == RESERVED, 0.0)
+        .when(is_grant & (F.col("n") == 0), float("-inf"))
+        .otherwise(-F.col("overlap"))
+        .alias("shortfall")
+    )
     scored = save(match_templates(notices, templates, min_cosine))
     own = save(
         lookup(notices, scored, "text", "inner")
@@ -76,7 +81,6 @@ def scan_licenses(
     )
 
     places = files.select("doc_id", "path", _folder().alias("folder"))
-    is_grant = F.col("path").rlike(LICENSE_FILE)
     unread = F.expr(f"struct(0d AS shortfall, '{UNKNOWN}' AS license, double(NULL) cosine, path)")
     places = places.join(own.drop("path"), "doc_id", "left")
     places = save(places.withColumn("own", F.coalesce("own", F.when(is_grant, unread))))
