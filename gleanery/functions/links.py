@@ -1,40 +1,49 @@
-"""Resolve one link against its page's address, as in RFC 3986, section 5.2.
+"""SQL that resolves links against their page's address, as in RFC 3986, section 5.2.
 
-``urllib.parse.urljoin`` drops empty queries, fragments and path segments. Captures are matched by
-their exact URL, so a link has to come out spelled as the site spelled it.
+Captures are matched by their exact URL, so a link has to come out spelled as the site spelled it,
+with its empty queries, fragments and path segments.
 """
 
-import re
-
-_PARTS = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?", re.DOTALL)
-
-
-def resolve(address: str | None, href: str) -> str:
-    """The absolute form of ``href``, or ``href`` as written if ``address`` is no absolute URL."""
-    base_scheme, base_authority, base_path, base_query, _ = _PARTS.match(address or "").groups("")
-    if not base_scheme:
-        return href
-    scheme, authority, path, query, fragment = _PARTS.match(href.strip(" \t\n\f\r")).groups("")
-    if not scheme and not authority:
-        authority = base_authority
-        if not path:
-            return base_scheme + authority + base_path + (query or base_query) + fragment
-        if not path.startswith("/"):
-            folder = base_path[: base_path.rfind("/") + 1]
-            path = (folder or ("/" if authority else "")) + path
-    return (scheme or base_scheme) + authority + _without_dot_segments(path) + query + fragment
-
-
-def _without_dot_segments(path: str) -> str:
-    if "/." not in path:
-        return path
-    first, *segments = path.split("/")
-    kept: list[str] = []
-    for segment in segments:
-        if segment == "..":
-            del kept[-1:]
-        elif segment != ".":
-            kept.append(segment)
-    if segments[-1] in (".", ".."):
-        kept.append("")
-    return "/".join([first, *kept])
+_SCHEME = "[A-Za-z][A-Za-z0-9+.-]*+:"
+_ORIGIN = f"{_SCHEME}(?://[^/?#]*+)?"
+
+
+def base_of(address: str) -> str:
+    """The starts of an address that links can go on from. All are empty if it has no scheme."""
+    starts = dict(
+        scheme=_SCHEME,
+        origin=_ORIGIN,
+        folder=f"{_ORIGIN}(?:[^?#]*/)?",
+        path=f"{_ORIGIN}[^?#]*+",
+        query=f"{_ORIGIN}[^#]*+",
+    )
+    known = f"coalesce({address}, '')"
+    fields = (f"regexp_extract({known}, '^{start}', 0) AS {name}" for name, start in starts.items())
+    return f"struct({', '.join(fields)})"
+
+
+def resolved(base: str, hrefs: str) -> str:
+    """The absolute form of each of an array of ``hrefs``, given the result of ``base_of``."""
+    root = f"if({base}.folder = {base}.origin AND {base}.origin != {base}.scheme, '/', '')"
+    joined = f"""CASE
+        WHEN link RLIKE '^{_SCHEME}' THEN ''
+        WHEN startswith(link, '//') THEN {base}.scheme
+        WHEN startswith(link, '/') THEN {base}.origin
+        ELSE {base}.folder || {root} END || link"""
+    absolute = f"""CASE
+        WHEN left(link, 1) IN ('', '#') THEN {base}.query || link
+        WHEN startswith(link, '?') THEN {base}.path || link
+        ELSE transform(array({joined}), whole -> {_without_dot_segments("whole")})[0] END"""
+    trimmed = rf"transform({hrefs}, link -> btrim(link, ' \t\n\u000C\r'))"
+    return f"if({base}.scheme = '', {hrefs}, transform({trimmed}, link -> {absolute}))"
+
+
+def _without_dot_segments(url: str) -> str:
+    parts = f"(?s)({_ORIGIN})([^?#]*+)(.*)"
+    origin, path, rest = (f"regexp_extract({url}, '{parts}', {n})" for n in (1, 2, 3))
+    closed = rf"regexp_replace({path}, r'/\.\.?\z', '$0/')"
+    kept = f"""aggregate(split({closed}, '/'), cast(array() AS array<string>), (kept, step) -> CASE
+        WHEN size(kept) = 0 OR step NOT IN ('.', '..') THEN array_append(kept, step)
+        WHEN step = '..' THEN slice(kept, 1, greatest(size(kept) - 1, 1))
+        ELSE kept END)"""
+    return f"if(contains({url}, '/.'), {origin} || array_join({kept}, '/') || {rest}, {url})"

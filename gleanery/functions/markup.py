@@ -1,29 +1,32 @@
-"""Find the elements of one page that match a set of selectors, and read their text.
+"""Flatten one page into an *outline*, in which the end of every element is spelled out.
 
-This is the one step of extraction that column functions cannot do, since it has to follow nested
-blocks. Tags open and close as in a browser that runs no scripts. Unlike a browser, it leaves
-misplaced table content where it stands and does not reopen unclosed inline tags in later blocks.
+Only this step needs Python, since a browser closes tags by what is open. An outline is one text of
+nodes, each of which runs from a ``<`` to the next. A ``<`` of the page itself is written as NUL::
+
+    <(a 7;     an element starts; the number is its own      <.big red    its class attribute
+    <"Ver      a text node                                   <@/f/1.pdf   its href
+    <!         a comment, script or style                    <)a 7;       it ends
+
+Tags open and close as in a browser that runs no scripts. Unlike a browser, this leaves misplaced
+table content where it stands and does not reopen unclosed inline tags in later blocks.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterable
-from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from html.entities import html5
 from itertools import zip_longest
-
-from gleanery.functions.text import WHITE_SPACE
+from typing import NamedTuple
 
 # Groups of elements, after the HTML standard. Those of the first three hold text and no markup.
 _UNSHOWN = ("script", "style", "template")
 _WITH_ENTITIES = ("textarea", "title")
 _TEXT_ONLY = (*_UNSHOWN, *_WITH_ENTITIES, "iframe", "noembed", "noframes")
-_VOID = set("#comment area base br col embed hr img input link meta source track wbr".split())
+_VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_LINE_BREAKING = _HEADINGS | {"br", "div", "li", "p", "tr"}
 _BLOCKS = _HEADINGS | set(
     "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption "
     "figure footer form header hgroup hr li main menu nav ol p pre section summary table ul".split()
@@ -60,77 +63,94 @@ _TAG = re.compile(rf"<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 _QUERY_NAME = re.compile(r"&([a-z0-9]+)([;=]?)", _FLAGS)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
-_ODD_SPACES = re.compile(f"[{WHITE_SPACE}](?:[{WHITE_SPACE}]+|(?<! ))")
-_BREAK = "\0"
 # The standard ends a formatting element across this many open blocks, and else leaves it open.
 _MISNESTED_BLOCKS = 7
 
 
-@dataclass(slots=True)
-class Tag:
-    """A tag as read. ``steps`` has a bit for each selector step that the tag satisfies.
-
-    An element that holds only ``text`` is read as one tag, from its start through its end.
-    """
+class _Tag(NamedTuple):
+    """``nodes`` are its attributes, and the text of an element that ``is_leaf`` and holds any."""
 
     name: str
     is_end: bool = False
-    classes: str | None = None
-    href: str | None = None
-    steps: int = 0
+    nodes: str = ""
+    is_leaf: bool = False
     closes_itself: bool = False
-    text: str | None = None
-
 
-class Element(list):
-    """The texts and elements inside ``tag``."""
 
-    __slots__ = ("tag",)
+def outline(html: str) -> str:
+    """The nodes of a page."""
+    page = _Page()
+    nodes = page.nodes
+    pieces = iter(_MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")))
+    for text, markup in zip_longest(pieces, pieces, fillvalue=""):
+        if text:
+            text = (_decoded(text) if "&" in text else text).replace("<", "\0")
+            nodes.append((nodes.pop() if nodes[-1][:2] == '<"' else '<"') + text)
+        if not (tag := _read_tag(markup)):
+            nodes.append("<!")
+        elif tag.is_end:
+            page.end(tag.name)
+        elif tag.closes_itself and tag.name in _TEXT_ONLY and not page.is_in_graphics():
+            if whole := _read_tag(f"<{tag.name}>{_through_end_tag(pieces, tag.name)}"):
+                page.start(whole)
+            nodes.append("<!")
+        else:
+            page.start(tag)
+    page.close_from(1)
+    return "".join(nodes)
 
 
-class _Tree:
-    """A page while it is read. ``_depths`` has, for each name, where such elements are open."""
+class _Page:
+    """``_open`` has each open element's tag and number, and ``_depths`` their places by name."""
 
-    def __init__(self, implied_row: Tag):
-        self._implied_row = implied_row
-        self.root = Element()
-        self.root.tag = Tag("#document")
-        self.open = [self.root]
+    def __init__(self):
+        self.nodes = [""]
+        self._open = [(_Tag("#document"), 0)]
         self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
 
-    def start(self, tag: Tag) -> None:
+    def start(self, tag: _Tag) -> None:
         name = tag.name
         if name in _CLOSED_BY_START:
             self._close(*_CLOSED_BY_START[name])
         if name in _BLOCKS:
             if self._depths["p"][-1]:
                 self._close(("p",), _NOT_INLINE)
-            if name in _HEADINGS and self.open[-1].tag.name in _HEADINGS:
-                self._close_from(len(self.open) - 1)
+            if name in _HEADINGS and self._open[-1][0].name in _HEADINGS:
+                self.close_from(len(self._open) - 1)
         elif name in _TABLE_PARENTS:
             if not self._close(_TABLE_PARENTS[name], (), inside=True):
                 return
-            if name in ("td", "th") and self.open[-1].tag.name != "tr":
-                self._open(self._implied_row)
+            if name in ("td", "th") and self._open[-1][0].name != "tr":
+                self.start(_Tag("tr"))
         elif name == "a" and self._depths["a"][-1]:
             self.end("a")
-        if name in _VOID or tag.text is not None or tag.closes_itself and self.is_in_graphics():
-            leaf = Element([tag.text] if tag.text else ())
-            leaf.tag = tag
-            self.open[-1].append(leaf)
+        number = len(self.nodes)
+        self.nodes.append(f"<({name} {number};{tag.nodes}")
+        if tag.is_leaf or tag.closes_itself and self.is_in_graphics():
+            self.nodes.append(f"<){name} {number};")
         else:
-            self._open(tag)
+            self._depths[name].append(len(self._open))
+            self._open.append((tag, number))
 
     def end(self, name: str) -> None:
-        if name == self.open[-1].tag.name:
-            self._depths[self.open.pop().tag.name].pop()
+        if name in ("body", "html"):
+            return
+        if name == self._open[-1][0].name:
+            self._depths[name].pop()
+            self.nodes.append(f"<){name} {self._open.pop()[1]};")
         elif self._close(*_CLOSED_BY_END.get(name, ((name,), _NOT_INLINE))):
             return
         elif name in ("br", "p"):
-            self.start(Tag("br"))
+            self.start(_Tag("br", is_leaf=True))
         elif name in _FORMATTING and (depth := self._depths[name][-1]) > self._innermost(_SCOPES):
             self._end_across_blocks(depth)
 
+    def close_from(self, depth: int) -> None:
+        while len(self._open) > depth:
+            tag, number = self._open.pop()
+            self._depths[tag.name].pop()
+            self.nodes.append(f"<){tag.name} {number};")
+
     def is_in_graphics(self) -> bool:
         """In SVG and MathML a tag may close itself. HTML ignores the slash."""
         return self._innermost(("svg", "math")) > 0
@@ -138,163 +158,57 @@ class _Tree:
     def _end_across_blocks(self, depth: int) -> None:
         """The open blocks move out of the element, and what each holds so far into a copy of it."""
         recent = (n for name in _BLOCKS for n in self._depths[name][-_MISNESTED_BLOCKS - 1 :])
-        inside = sorted(n for n in recent if n > depth)
-        if len(inside) <= _MISNESTED_BLOCKS:
-            tag, blocks = self.open[depth].tag, [self.open[n - 1].pop() for n in inside]
-            self._close_from(depth)
-            for block in blocks:
-                self._open(block.tag)
-                block.tag = tag
-                self.open[-1].append(block)
-
-    def _open(self, tag: Tag) -> None:
-        element = Element()
-        element.tag = tag
-        self.open[-1].append(element)
-        self._depths[tag.name].append(len(self.open))
-        self.open.append(element)
+        if sum(n > depth for n in recent) > _MISNESTED_BLOCKS:
+            return
+        inside, (ended, _), ends = self._open[depth:], self._open[depth], ""
+        del self._open[depth:]
+        for tag, _ in inside:
+            self._depths[tag.name].pop()
+        for tag, number in inside:
+            if tag.name in _BLOCKS:
+                start = f"<({tag.name} {number};{tag.nodes}"
+                copy = f"{ended.name} {len(self.nodes)};"
+                moved = f"{ends}{start}<({copy}{ended.nodes}"
+                self.nodes[number], ends = self.nodes[number].replace(start, moved), f"<){copy}"
+                self.nodes.append("")
+                self._depths[tag.name].append(len(self._open))
+                self._open.append((tag, number))
+            else:
+                ends = f"<){tag.name} {number};{ends}"
+        self.nodes.append(ends)
 
     def _close(self, names: Iterable[str], barriers: Iterable[str], inside: bool = False) -> bool:
         """Close the innermost open element among ``names``, or only what is open inside it."""
-        depth = len(self.open) - 1
-        if self.open[-1].tag.name not in names:
+        depth = len(self._open) - 1
+        if self._open[-1][0].name not in names:
             if not (depth := self._innermost(names)) or depth < self._innermost(barriers):
                 return False
-        self._close_from(depth + inside)
+        self.close_from(depth + inside)
         return True
 
-    def _close_from(self, depth: int) -> None:
-        while len(self.open) > depth:
-            self._depths[self.open.pop().tag.name].pop()
-
     def _innermost(self, names: Iterable[str]) -> int:
         return max([0] + [self._depths[name][-1] for name in names])
 
 
-class Matcher:
-    """Matches named selectors against pages, all of them in a single walk over each page.
-
-    The steps of all selectors are laid out as consecutive bits. An element that takes a step
-    awaits the next one in its descendants, and taking a selector's last step is a match.
-    """
-
-    def __init__(self, selectors: dict[str, str]):
-        self._steps: list[tuple[str, set[str]]] = []
-        self._last_step: dict[str, int] = {}
-        self._first_steps = 0
-        for field, selector in selectors.items():
-            self._first_steps |= 1 << len(self._steps)
-            for name, *classes in (step.split(".") for step in selector.split()):
-                self._steps.append((name.lower(), set(classes)))
-            self._last_step[field] = 1 << (len(self._steps) - 1)
-        self._last_steps = sum(self._last_step.values())
-        # The pages of a site repeat the same few tags, so each is read once.
-        self._read_tag = lru_cache(maxsize=4096)(self._read_tag)
-        self._steps_of = lru_cache(maxsize=4096)(self._steps_of)
-
-    def match(self, html: str) -> dict[str, list[Element]]:
-        """The matches of each selector, in document order."""
-        found: dict[str, list[Element]] = {field: [] for field in self._last_step}
-        ahead = [(iter(self._parse(html)), self._first_steps)]
-        while ahead:
-            siblings, awaited = ahead.pop()
-            for node in siblings:
-                if type(node) is str:
-                    continue
-                if (taken := awaited & node.tag.steps) & self._last_steps:
-                    for field, step in self._last_step.items():
-                        if taken & step:
-                            found[field].append(node)
-                if len(node) > 1 or node and type(node[0]) is Element:
-                    next_steps = (taken & ~self._last_steps) << 1
-                    ahead += (siblings, awaited), (iter(node), awaited | next_steps)
-                    break
-        return found
-
-    def _parse(self, html: str) -> Element:
-        tree = _Tree(self._read_tag("<tr>"))
-        html = html.replace("\r\n", "\n").replace("\r", "\n").replace(_BREAK, "")
-        pieces = iter(_MARKUP.split(html))
-        for text, markup in zip_longest(pieces, pieces, fillvalue=""):
-            if text:
-                current, text = tree.open[-1], _decoded(text) if "&" in text else text
-                is_continued = current and type(current[-1]) is str
-                current.append(current.pop() + text if is_continued else text)
-            tag = self._read_tag(markup)
-            if tag.closes_itself and tag.name in _TEXT_ONLY and not tree.is_in_graphics():
-                tag = self._read_tag(f"<{tag.name}>{_through_end_tag(pieces, tag.name)}")
-            if not tag.is_end:
-                tree.start(tag)
-            elif tag.name not in ("body", "html"):
-                tree.end(tag.name)
-        return tree.root
-
-    def _read_tag(self, markup: str) -> Tag:
-        if not (parts := _TAG.match(markup)):
-            return Tag("#comment")
-        name, closes_itself, text = parts[2].lower(), parts[3].endswith("/"), None
-        if parts[1]:
-            return Tag(name, is_end=True)
-        if name in _TEXT_ONLY and not closes_itself:
-            if name in _UNSHOWN:
-                return Tag("#comment")
-            text = _end_tag(name).split(markup[parts.end() :])[0]
-            text = _decoded(text) if name in _WITH_ENTITIES else text
-        values: dict[str, str] = {}
-        for key, *value in _ATTRIBUTE.findall(parts[3]):
-            values.setdefault(key.lower(), _attribute_value("".join(value)))
-        classes = values.get("class")
-        steps = self._steps_of(name, classes or "")
-        return Tag(name, False, classes, values.get("href"), steps, closes_itself, text)
-
-    def _steps_of(self, name: str, classes: str) -> int:
-        own = set(re.findall(r"\S+", classes, re.ASCII))
-        steps = enumerate(self._steps)
-        return sum(1 << bit for bit, (tag, needed) in steps if tag in ("", name) and needed <= own)
-
-
-def descendants(element: Element, name: str) -> list[Element]:
-    """The elements of one kind at any depth inside ``element``, in document order."""
-    return [node for node in _inside(element) if type(node) is Element and node.tag.name == name]
-
-
-def text_nodes(element: Element, breaks: bool = False) -> list[str]:
-    """The texts at any depth inside ``element``; with ``breaks``, a mark wherever a line ends."""
-    if len(element) == 1 and type(element[0]) is str:
-        return element
-    return [node for node in _inside(element, breaks) if type(node) is str]
-
-
-def stripped_text(element: Element) -> str:
-    """Every text node trimmed, joined with nothing."""
-    return "".join([text.strip(WHITE_SPACE) for text in text_nodes(element)])
-
-
-def own_text(element: Element) -> str:
-    """Like ``stripped_text``, but without the text of child elements."""
-    return "".join([node.strip(WHITE_SPACE) for node in element if type(node) is str])
-
-
-def rendered_text(element: Element) -> str:
-    """The text as a reader sees it: white space collapsed, and a line for each block."""
-    text = "".join(text_nodes(element, breaks=True))
-    if text.isprintable() and "  " not in text:
-        return text.strip(" ")
-    lines = _ODD_SPACES.sub(" ", text).split(_BREAK)
-    return "\n".join(filter(None, [line.strip(" ") for line in lines]))
-
-
-def _inside(element: Element, breaks: bool = False) -> list[Element | str]:
-    """Everything inside ``element`` in document order. Pages nest too deeply to recurse."""
-    nodes, ahead = [], element[::-1]
-    while ahead:
-        nodes.append(node := ahead.pop())
-        if type(node) is Element:
-            if breaks and node.tag.name in _LINE_BREAKING:
-                nodes.append(_BREAK)
-                ahead.append(_BREAK)
-            ahead += node[::-1]
-    return nodes
+@lru_cache(maxsize=4096)
+def _read_tag(markup: str) -> _Tag | None:
+    """Nothing for what is not shown. The pages of a site repeat the same few tags."""
+    if not (parts := _TAG.match(markup)):
+        return None
+    name, closes_itself = parts[2].lower().replace("<", "\0"), parts[3].endswith("/")
+    if parts[1]:
+        return _Tag(name, is_end=True)
+    values: dict[str, str] = {}
+    for key, *value in _ATTRIBUTE.findall(parts[3]):
+        values.setdefault(key.lower(), _attribute_value("".join(value)))
+    contents = {".": values.get("class"), "@": values.get("href")}
+    if has_text := name in _TEXT_ONLY and not closes_itself:
+        if name in _UNSHOWN:
+            return None
+        text = _end_tag(name).split(markup[parts.end() :])[0]
+        contents['"'] = _decoded(text) if name in _WITH_ENTITIES else text
+    nodes = ("<" + kind + value.replace("<", "\0") for kind, value in contents.items() if value)
+    return _Tag(name, False, "".join(nodes), has_text or name in _VOID, closes_itself)
 
 
 def _end_tag(name: str) -> re.Pattern:

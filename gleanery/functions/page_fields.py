@@ -1,69 +1,68 @@
-"""What each extracted field takes from the elements that its selector matched on one page."""
+"""SQL for each extracted field, from the elements that its selector matches on a page.
 
-from collections.abc import Callable
-from typing import Any, NamedTuple
-
-from pyspark.sql import types as T
+Links are resolved against a column ``base``, as ``links.base_of`` makes it.
+"""
 
-from gleanery.functions.links import resolve
-from gleanery.functions.markup import (
-    Element,
-    descendants,
+from collections.abc import Callable
+from typing import NamedTuple
+
+from gleanery.functions import links
+from gleanery.functions.elements import (
+    every,
+    first,
+    first_cell,
+    href,
     own_text,
+    raw_text,
     rendered_text,
     stripped_text,
-    text_nodes,
 )
 from gleanery.profiles import Profile
-from gleanery.tables import TEXT, TEXTS, struct_of
-
-RECORD_ROW = struct_of(cells=TEXTS, label=TEXT, value=TEXT, own_text=TEXT)
 
 
 class Field(NamedTuple):
-    """A field's type, and its value given at least one match, the address and the profile."""
+    """Whether a field ``select``s the first match or all, and how it ``read``s what it found."""
+
+    select: Callable[[str, str], str]
+    read: Callable[[str, Profile], str]
+
 
-    kind: T.DataType
-    read: Callable[[list[Element], str | None, Profile], Any]
+def _any(scope: str, selector: str) -> str:
+    return f"nullif({every(scope, selector)}, array())"
 
 
-def _texts(elements: list[Element], *_) -> list[str]:
-    return [text for text in map(rendered_text, elements) if text]
+def _texts(found: str, *_) -> str:
+    return f"array_remove(transform({found}, one -> {rendered_text('one')}), '')"
 
 
-def _targets(links: list[Element], address: str | None, *_) -> list[str]:
-    return [resolve(address, link.tag.href) for link in links if link.tag.href]
+def _targets(found: str, *_) -> str:
+    return links.resolved("base", f"array_remove(transform({found}, one -> {href('one')}), '')")
 
 
-def _first_target(links: list[Element], address: str | None, *_) -> str | None:
-    return next(iter(_targets(links[:1], address)), None)
+def _target(found: str, *_) -> str:
+    return f"if({found} IS NULL, NULL, get({_targets(f'array({found})')}, 0))"
 
 
-def _record_rows(tables: list[Element], _: str | None, profile: Profile) -> list[tuple]:
-    rows = []
-    for row in descendants(tables[0], "tr"):
-        cells = descendants(row, "td")
-        label = value = own = None
-        for cell in cells:
-            if label is None and cell.tag.classes == profile.label_class:
-                label = "".join(text_nodes(cell))
-            elif label is not None and cell.tag.classes == profile.value_class:
-                value, own = rendered_text(cell), own_text(cell)
-                break
-        rows.append(([stripped_text(cell) for cell in cells], label, value, own))
-    return rows
+def _record_rows(table: str, profile: Profile) -> str:
+    value = first_cell("line", profile.value_class, after_classes=profile.label_class)
+    return f"""transform({every(table, "tr")}, line -> struct(
+        transform({every("line", "td")}, cell -> {stripped_text("cell")}) AS cells,
+        {raw_text(first_cell("line", profile.label_class))} AS label,
+        {rendered_text(value)} AS value,
+        {own_text(value)} AS own_text
+    ))"""
 
 
 # Each field is found by the profile's selector of the same name, and is null without a match.
 FIELDS = {
-    "item_links": Field(TEXTS, _targets),
-    "title": Field(TEXT, lambda found, *_: rendered_text(found[0])),
-    "abstract": Field(TEXT, lambda found, *_: rendered_text(found[0]) or None),
-    "authors": Field(TEXTS, lambda found, *_: _texts(descendants(found[0], "div"))),
-    "uri": Field(TEXT, _first_target),
-    "record_url": Field(TEXT, _first_target),
-    "collections": Field(TEXTS, _texts),
-    "fallback_links": Field(TEXTS, _targets),
-    "primary_links": Field(TEXTS, _targets),
-    "record_rows": Field(T.ArrayType(RECORD_ROW), _record_rows),
+    "item_links": Field(_any, _targets),
+    "title": Field(first, lambda found, _: rendered_text(found)),
+    "abstract": Field(first, lambda found, _: f"nullif({rendered_text(found)}, '')"),
+    "authors": Field(first, lambda found, _: _texts(every(found, "div"))),
+    "uri": Field(first, _target),
+    "record_url": Field(first, _target),
+    "collections": Field(_any, _texts),
+    "fallback_links": Field(_any, _targets),
+    "primary_links": Field(_any, _targets),
+    "record_rows": Field(first, _record_rows),
 }

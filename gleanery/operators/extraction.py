@@ -1,19 +1,18 @@
 """Turn a column of HTML into columns of fields, reading each page once."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
-from gleanery.functions.markup import Matcher
-from gleanery.functions.page_fields import FIELDS, Field
+from gleanery.functions import elements, links
+from gleanery.functions.markup import outline
+from gleanery.functions.page_fields import FIELDS
 from gleanery.profiles import REPOSITORY, Profile
-from gleanery.tables import FLAG
+from gleanery.tables import TEXT
 
 LISTING_FIELDS = ("item_links",)
 ITEM_FIELDS = ("title", "abstract", "uri", "record_url", "collections", "authors", "fallback_links")
@@ -23,15 +22,20 @@ RECORD_FIELDS = ("record_rows", "primary_links")
 def extract(pages: DataFrame, fields: Sequence[str], profile: Profile = REPOSITORY) -> DataFrame:
     """Replace the ``html`` column with the named fields, resolving links against ``address``.
 
-    A field is null where its selector matches nothing. Filters do not pass through this step, so
-    apply them before it.
+    A field is null where its selector matches nothing. A page never leaves its row, so nothing is
+    shuffled.
     """
-    return _read_pages(pages, {name: FIELDS[name] for name in fields}, profile)
+    found = [f"{FIELDS[name].select('outline', getattr(profile, name))} {name}" for name in fields]
+    values = [f"{FIELDS[name].read(name, profile)} AS {name}" for name in fields]
+    selected = _outlined(pages).selectExpr("*", f"{links.base_of('address')} AS base", *found)
+    return selected.selectExpr(*_carried(pages), *values)
 
 
 def match_selectors(pages: DataFrame, profile: Profile = REPOSITORY) -> DataFrame:
     """Replace ``html`` with a column per field: true where its selector matches, else null."""
-    return _read_pages(pages, dict.fromkeys(FIELDS, Field(FLAG, lambda *_: True)), profile)
+    firsts = {name: elements.first("outline", getattr(profile, name)) for name in FIELDS}
+    flags = [f"if({first} IS NULL, NULL, true) AS {name}" for name, first in firsts.items()]
+    return _outlined(pages).selectExpr(*_carried(pages), *flags)
 
 
 def promising_html(fields: Sequence[str], profile: Profile) -> Column:
@@ -42,28 +46,16 @@ def promising_html(fields: Sequence[str], profile: Profile) -> Column:
     return F.when(F.expr(" OR ".join(f"contains(html, '{sign}')" for sign in signs)), F.col("html"))
 
 
-def _read_pages(pages: DataFrame, fields: dict[str, Field], profile: Profile) -> DataFrame:
-    carried = [column for column in pages.schema if column.name != "html"]
-    added = [T.StructField(name, field.kind) for name, field in fields.items()]
-    arrow_types = {name: to_arrow_type(field.kind) for name, field in fields.items()}
+def _outlined(pages: DataFrame) -> DataFrame:
+    def flatten(pages: pa.Array) -> pa.Array:
+        # A page that was captured over and over is read once.
+        read = lru_cache(maxsize=32)(lambda html: html and outline(html.decode(errors="replace")))
+        return pa.array(map(read, pages.to_numpy(zero_copy_only=False)), pa.string())
 
-    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = Matcher({name: getattr(profile, name) for name in fields})
+    # Catalyst would otherwise feel free to copy this costly call into later filters.
+    once = F.arrow_udf(flatten, TEXT).asNondeterministic()
+    return pages.select(*_carried(pages), once(F.col("html").cast("binary")).alias("outline"))
 
-        # A page that was captured over and over is read once by each task.
-        @lru_cache(maxsize=32)
-        def read(html: bytes, address: str | None) -> dict[str, object]:
-            matches = matcher.match(html.decode(errors="replace"))
-            found = filter(matches.get, fields)
-            return {name: fields[name].read(matches[name], address, profile) for name in found}
 
-        for batch in batches:
-            texts = batch["html"].cast(pa.large_binary()).to_pylist()
-            addresses = batch["address"].to_pylist()
-            rows = [read(html, address) if html else {} for html, address in zip(texts, addresses)]
-            result = batch.drop_columns("html")
-            for name, kind in arrow_types.items():
-                result = result.append_column(name, pa.array([row.get(name) for row in rows], kind))
-            yield result
-
-    return pages.mapInArrow(read_all, T.StructType(carried + added))
+def _carried(pages: DataFrame) -> list[str]:
+    return [f"`{name}`" for name in pages.columns if name != "html"]

@@ -1,19 +1,46 @@
 """Reading one page. The broken markup here is made up for the tests."""
 
+import random
+import re
 import time
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gleanery.functions.links import resolve
-from gleanery.functions.markup import Matcher, own_text, rendered_text, stripped_text
-from gleanery.functions.page_fields import FIELDS
-from gleanery.profiles import REPOSITORY, Profile
+from gleanery.functions import elements, links
+from gleanery.functions.elements import own_text, rendered_text, stripped_text
+from gleanery.functions.markup import outline
+from gleanery.operators.extraction import extract
+from gleanery.profiles import Profile
 
 
-def matches(html, selector):
-    return Matcher({"field": selector}).match(html)["field"]
+@pytest.fixture
+def evaluate(spark):
+    """The values of a SQL expression for some columns of texts."""
+
+    def values(sql, **columns):
+        texts = pa.table({name: pa.array(own, pa.string()) for name, own in columns.items()})
+        return [row[0] for row in spark.createDataFrame(texts).selectExpr(sql).collect()]
+
+    return values
+
+
+@pytest.fixture
+def read(evaluate):
+    def matches(html, selector, reading=rendered_text):
+        sql = f"transform({elements.every('page', selector)}, one -> {reading('one')})"
+        return evaluate(sql, page=[outline(html)])[0]
+
+    return matches
+
+
+@pytest.fixture
+def resolve(evaluate):
+    targets = links.resolved("base", "array(href)")
+    sql = f"transform(array({links.base_of('address')}), base -> {targets})[0][0]"
+    return lambda address, href: evaluate(sql, address=[address], href=[href])[0]
 
 
 @pytest.mark.parametrize(
@@ -57,28 +84,35 @@ def matches(html, selector):
     ],
     ids=lambda value: str(value)[:30],
 )
-def test_pages_read_as_in_a_browser(html, selector, texts):
-    assert [rendered_text(element) for element in matches(html, selector)] == texts
+def test_pages_read_as_in_a_browser(read, html, selector, texts):
+    assert read(html, selector) == texts
+
+
+def test_the_three_kinds_of_text(read):
+    html = "<table><tr><td> 2019 <i>circa</i> -06 <!-- x --> a </b> b</td>"
+    assert read(html, "td", rendered_text) == ["2019 circa -06 a b"]
+    assert read(html, "td", stripped_text) == ["2019circa-06a  b"]
+    assert read(html, "td", own_text) == ["2019-06a  b"]
 
 
-def test_the_three_kinds_of_text():
-    (cell,) = matches("<table><tr><td> 2019 <i>circa</i> -06 <!-- x --> a </b> b</td>", "td")
-    assert rendered_text(cell) == "2019 circa -06 a b"
-    assert stripped_text(cell) == "2019circa-06a  b"
-    assert own_text(cell) == "2019-06a  b"
+def test_query_names_in_links_are_not_entities(read):
+    html = '<a href="?a=1&amp;b&copy=2&region=3&#38;c&copy;&amp">'
+    assert read(html, "a", elements.href) == ["?a=1&b&copy=2&region=3&c©&"]
 
 
-def test_query_names_in_links_are_not_entities():
-    (link,) = matches('<a href="?a=1&amp;b&copy=2&region=3&#38;c&copy;&amp">', "a")
-    assert link.tag.href == "?a=1&b&copy=2&region=3&c©&"
+def test_a_page_cannot_forge_nodes(read):
+    html = """<p class='x<.y' href='<@z'>&lt;)p 1;&lt;(a 9;&lt;"</p>"""
+    assert read(html, "p") == ['<)p 1;<(a 9;<"'] and read(html, "p", elements.href) == ["<@z"]
+    assert read(html, "a") == read(html, ".x") == read(html, ".y") == []
 
 
-def test_label_and_value_cells_need_their_exact_class_and_order():
+def test_label_and_value_cells_need_their_exact_class_and_order(spark):
     html = """<table class="ds-includeSet-table"><tr><th>Campo
         <tr><td class="word-break">x<td class="label-cell"> a <td class="word-break big">y
             <td class="word-break">z <i>i</i>
         <tr><td class="label-cell big">b<td class="word-break">w</table>"""
-    assert FIELDS["record_rows"].read(matches(html, REPOSITORY.record_rows), None, REPOSITORY) == [
+    page = spark.createDataFrame(pa.table(dict(html=[html], address=[""])))
+    assert list(map(tuple, extract(page, ["record_rows"]).first().record_rows)) == [
         ([], None, None, None),
         (["x", "a", "y", "zi"], " a ", "z i", "z"),
         (["b", "w"], None, None, None),
@@ -90,21 +124,32 @@ def test_label_and_value_cells_need_their_exact_class_and_order():
     ["<div>", "<b>", "<b></i>", "<div><li>", "<b><td>", "<", "<a x='", "<!--", "&"]
     + ["<b><div></b>", "<a><div>", "<svg><title/>", "<title/>", "<title "],
 )
-def test_hostile_pages_take_linear_time(unit):
+def test_hostile_pages_take_linear_time(read, unit):
     started = time.perf_counter()
-    rendered_text(matches("<main>" + unit * 50_000, "main")[0])
+    assert len(read("<main>" + unit * 50_000, "main")) == 1
     assert time.perf_counter() - started < 10
 
 
 _PIECES = [*"<>'\"&x \n\0", "</", "<!--", "-->", "&#", "<a href=", "<script>", "</script>"]
-_PIECES += ["<p>", "</p>", "<li>", "<table>", "<td>", "</table>"]
+_PIECES += ["<p>", "</p>", "<li>", "<table>", "<td>", "</table>", "<b>", "</b>", "<a>", "</a>"]
 
 
 @settings(database=None, deadline=None)
 @given(st.lists(st.sampled_from(_PIECES)).map("".join))
-def test_any_markup_gives_tidy_text(html):
-    for element in matches(html, "p") + matches(html, "table tr td"):
-        text = rendered_text(element)
+def test_any_markup_gives_an_outline_that_nests(html):
+    open_elements = []
+    for edge, element in re.findall(r"<([()])([^<]*)", outline(html)):
+        if edge == "(":
+            open_elements.append(element)
+        else:
+            assert open_elements.pop() == element and element not in open_elements
+    assert not open_elements
+
+
+def test_any_markup_gives_tidy_text(evaluate):
+    pages = [outline("".join(random.Random(n).choices(_PIECES, k=n % 40))) for n in range(1000)]
+    found = f"{elements.every('page', 'p')} || {elements.every('page', 'table tr td')}"
+    for text in sum(evaluate(f"transform({found}, one -> {rendered_text('one')})", page=pages), []):
         assert text == text.strip() and "  " not in text and "\n\n" not in text
 
 
@@ -124,11 +169,11 @@ def test_any_markup_gives_tidy_text(html):
         ("mailto:a@example.org", "mailto:a@example.org"),
     ],
 )
-def test_links_resolve_without_being_respelled(href, target):
+def test_links_resolve_without_being_respelled(resolve, href, target):
     assert resolve("http://a/b/c/d;p?q#f", href) == target
 
 
-def test_links_stay_as_written_without_an_absolute_address():
+def test_links_stay_as_written_without_an_absolute_address(resolve):
     assert [resolve(address, "../g") for address in (None, "b/c", "http://a")] == [
         "../g",
         "../g",
