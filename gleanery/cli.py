@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from gleanery import tables, wording
 from gleanery.operators.captures import Crawl
 from gleanery.operators.frontier import listing_frontier
-from gleanery.plans import delivery, downloads, live, metadata_store, page_store, worksheets
+from gleanery.plans import (
+    delivery,
+    downloads,
+    live,
+    metadata_store,
+    migration,
+    page_store,
+    worksheets,
+)
 from gleanery.plans.document_folder import load_document_folder
 from gleanery.plans.harvest import run_harvest
 from gleanery.plans.ledger import Ledger
@@ -197,6 +205,18 @@ def merge_sheet(spark: SparkSession, *, csv: str, source_id: int, store: str) ->
     print(f"{worksheets.merge_sheets(rows, Store(spark, store))} publications added")
 
 
+@_command
+def migrate(
+    spark: SparkSession, *, csv: str, source_id: int, folder: str, store: str, to: str = ""
+) -> None:
+    """Take over a worksheet with FOLDER/doc and FOLDER/metadato; list the unattached records."""
+    rows = worksheets.read_sheet(spark, csv).withColumn("source_id", F.lit(source_id))
+    files, target = folders.read_folder(spark, folder, wording.RECORD_FOLDER), Store(spark, store)
+    load_document_folder(folder, target)
+    print(f"{migration.migrate(rows, files, target)} publications added")
+    _deliver(migration.unattached_files(target), to)
+
+
 @_command
 def load_documents(spark: SparkSession, *, folder: str, store: str) -> None:
     """Take the loose files in FOLDER/doc into the store, so that they are not downloaded again."""

@@ -14,11 +14,11 @@ table content where it stands and does not reopen unclosed inline tags in later
 import re
 from collections import defaultdict
 from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from html.entities import html5
 from itertools import zip_longest
-from typing import NamedTuple
 
 # Groups of elements, after the HTML standard. Those of the first three hold text and no markup.
 _UNSHOWN = ("script", "style", "template")
@@ -50,6 +50,8 @@ _CLOSED_BY_END = {
     **dict.fromkeys(_HEADINGS, (_HEADINGS, _SCOPES)),
     "li": ({"li"}, _SCOPES | {"ol", "ul"}),
 }
+_NEVER_ENDED = {"body", "html"}
+_WITH_RULES = {"a", *_CLOSED_BY_START, *_HEADINGS, *_TABLE_PARENTS, *_TEXT_ONLY, *_VOID}
 
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
@@ -67,7 +69,8 @@ _LONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _MISNESTED_BLOCKS = 7
 
 
-class _Tag(NamedTuple):
+@dataclass(slots=True)
+class _Tag:
     """``nodes`` are its attributes, and the text of an element that ``is_leaf`` and holds any."""
 
     name: str
@@ -78,20 +81,30 @@ class _Tag(NamedTuple):
 
 
 def outline(html: str) -> str:
-    """The nodes of a page."""
+    """The nodes of a page. The commonest tags are dealt with in the loop itself, for speed."""
     page = _Page()
-    nodes = page.nodes
+    nodes, opened, depths = page.nodes, page.open, page.depths
     pieces = iter(_MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")))
     for text, markup in zip_longest(pieces, pieces, fillvalue=""):
         if text:
             text = (_decoded(text) if "&" in text else text).replace("<", "\0")
-            nodes.append((nodes.pop() if nodes[-1][:2] == '<"' else '<"') + text)
-        if not (tag := _read_tag(markup)):
+            nodes.append((nodes.pop() if nodes[-1].startswith('<"') else '<"') + text)
+        if (tag := _read_tag(markup)) is None:
             nodes.append("<!")
-        elif tag.is_end:
-            page.end(tag.name)
-        elif tag.closes_itself and tag.name in _TEXT_ONLY and not page.is_in_graphics():
-            if whole := _read_tag(f"<{tag.name}>{_through_end_tag(pieces, tag.name)}"):
+            continue
+        name = tag.name
+        if tag.is_end:
+            if name != opened[-1][0].name or name in _NEVER_ENDED:
+                page.end(name)
+            else:
+                depths[name].pop()
+                nodes.append(f"<){name} {opened.pop()[1]};")
+        elif not (name in _WITH_RULES or tag.closes_itself or depths["p"][-1]):
+            depths[name].append(len(opened))
+            opened.append((tag, number := len(nodes)))
+            nodes.append(f"<({name} {number};{tag.nodes}")
+        elif tag.closes_itself and name in _TEXT_ONLY and not page.is_in_graphics():
+            if whole := _read_tag(f"<{name}>{_through_end_tag(pieces, name)}"):
                 page.start(whole)
             nodes.append("<!")
         else:
@@ -101,54 +114,49 @@ def outline(html: str) -> str:
 
 
 class _Page:
-    """``_open`` has each open element's tag and number, and ``_depths`` their places by name."""
+    """``open`` has each open element's tag and number, and ``depths`` their places by name."""
 
     def __init__(self):
         self.nodes = [""]
-        self._open = [(_Tag("#document"), 0)]
-        self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
+        self.open = [(_Tag("#document"), 0)]
+        self.depths: dict[str, list[int]] = defaultdict(lambda: [0])
 
     def start(self, tag: _Tag) -> None:
         name = tag.name
         if name in _CLOSED_BY_START:
             self._close(*_CLOSED_BY_START[name])
         if name in _BLOCKS:
-            if self._depths["p"][-1]:
+            if self.depths["p"][-1]:
                 self._close(("p",), _NOT_INLINE)
-            if name in _HEADINGS and self._open[-1][0].name in _HEADINGS:
-                self.close_from(len(self._open) - 1)
+            if name in _HEADINGS and self.open[-1][0].name in _HEADINGS:
+                self.close_from(len(self.open) - 1)
         elif name in _TABLE_PARENTS:
             if not self._close(_TABLE_PARENTS[name], (), inside=True):
                 return
-            if name in ("td", "th") and self._open[-1][0].name != "tr":
+            if name in ("td", "th") and self.open[-1][0].name != "tr":
                 self.start(_Tag("tr"))
-        elif name == "a" and self._depths["a"][-1]:
+        elif name == "a" and self.depths["a"][-1]:
             self.end("a")
         number = len(self.nodes)
         self.nodes.append(f"<({name} {number};{tag.nodes}")
         if tag.is_leaf or tag.closes_itself and self.is_in_graphics():
             self.nodes.append(f"<){name} {number};")
         else:
-            self._depths[name].append(len(self._open))
-            self._open.append((tag, number))
+            self.depths[name].append(len(self.open))
+            self.open.append((tag, number))
 
     def end(self, name: str) -> None:
-        if name in ("body", "html"):
+        if name in _NEVER_ENDED or self._close(*_CLOSED_BY_END.get(name, ((name,), _NOT_INLINE))):
             return
-        if name == self._open[-1][0].name:
-            self._depths[name].pop()
-            self.nodes.append(f"<){name} {self._open.pop()[1]};")
-        elif self._close(*_CLOSED_BY_END.get(name, ((name,), _NOT_INLINE))):
-            return
-        elif name in ("br", "p"):
+        if name in ("br", "p"):
             self.start(_Tag("br", is_leaf=True))
-        elif name in _FORMATTING and (depth := self._depths[name][-1]) > self._innermost(_SCOPES):
+        elif name in _FORMATTING and (depth := self.depths[name][-1]) > self._innermost(_SCOPES):
             self._end_across_blocks(depth)
 
     def close_from(self, depth: int) -> None:
-        while len(self._open) > depth:
-            tag, number = self._open.pop()
-            self._depths[tag.name].pop()
+        while len(self.open) > depth:
+            tag, number = self.open.pop()
+            self.depths[tag.name].pop()
             self.nodes.append(f"<){tag.name} {number};")
 
     def is_in_graphics(self) -> bool:
@@ -157,13 +165,13 @@ class _Page:
 
     def _end_across_blocks(self, depth: int) -> None:
         """The open blocks move out of the element, and what each holds so far into a copy of it."""
-        recent = (n for name in _BLOCKS for n in self._depths[name][-_MISNESTED_BLOCKS - 1 :])
+        recent = (n for name in _BLOCKS for n in self.depths[name][-_MISNESTED_BLOCKS - 1 :])
         if sum(n > depth for n in recent) > _MISNESTED_BLOCKS:
             return
-        inside, (ended, _), ends = self._open[depth:], self._open[depth], ""
-        del self._open[depth:]
+        inside, (ended, _), ends = self.open[depth:], self.open[depth], ""
+        del self.open[depth:]
         for tag, _ in inside:
-            self._depths[tag.name].pop()
+            self.depths[tag.name].pop()
         for tag, number in inside:
             if tag.name in _BLOCKS:
                 start = f"<({tag.name} {number};{tag.nodes}"
@@ -171,23 +179,25 @@ class _Page:
                 moved = f"{ends}{start}<({copy}{ended.nodes}"
                 self.nodes[number], ends = self.nodes[number].replace(start, moved), f"<){copy}"
                 self.nodes.append("")
-                self._depths[tag.name].append(len(self._open))
-                self._open.append((tag, number))
+                self.depths[tag.name].append(len(self.open))
+                self.open.append((tag, number))
             else:
                 ends = f"<){tag.name} {number};{ends}"
         self.nodes.append(ends)
 
     def _close(self, names: Iterable[str], barriers: Iterable[str], inside: bool = False) -> bool:
         """Close the innermost open element among ``names``, or only what is open inside it."""
-        depth = len(self._open) - 1
-        if self._open[-1][0].name not in names:
+        depth = len(self.open) - 1
+        if (innermost := self.open[-1][0].name) not in names:
+            if innermost in barriers:
+                return False
             if not (depth := self._innermost(names)) or depth < self._innermost(barriers):
                 return False
         self.close_from(depth + inside)
         return True
 
     def _innermost(self, names: Iterable[str]) -> int:
-        return max([0] + [self._depths[name][-1] for name in names])
+        return max([0] + [self.depths[name][-1] for name in names])
 
 
 @lru_cache(maxsize=4096)

@@ -10,7 +10,7 @@ from gleanery.queries.common import (
     identified_sightings,
     load,
 )
-from gleanery.reports import catalog, collisions, subject_areas, title_similarity
+from gleanery.reports import catalog, collisions, related, subject_areas, title_similarity
 from gleanery.tables import CATALOG, METADATA_ROWS, STAGED_ITEMS
 
 
@@ -132,6 +132,11 @@ def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_similarity.similar_titles(load(spark, data_dir, CATALOG))
 
 
+def related_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every publication, the five others that are closest to it in title and abstract."""
+    return related.related_publications(load(spark, data_dir, CATALOG))
+
+
 def predict_subject_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """A subject area for every publication, predicted without having learned from it."""
     store = fresh_store(spark)

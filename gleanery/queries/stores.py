@@ -1,10 +1,11 @@
 """Queries that bring catalogs, records and documents into a store, or deliver them from it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gleanery import wording
 from gleanery.operators import frontier, sheets
-from gleanery.plans import metadata_store, worksheets
+from gleanery.plans import metadata_store, migration, worksheets
 from gleanery.queries.common import STEM_SQL, fresh_store, load, load_crawl, store_from, table_path
 from gleanery.reports.documents import sized
 from gleanery.scale.scratch import fresh_folder
@@ -17,6 +18,7 @@ from gleanery.tables import (
     METADATA_FILES,
     METADATA_ROWS,
     METADATA_STORE,
+    MIGRATED_ITEMS,
     RECORD_CELLS,
     RECORD_LINES,
     SHEET_CATALOG,
@@ -95,6 +97,17 @@ def merge_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(CATALOG).join(store.read(SHEET_ORIGINS), "item_index", "left")
 
 
+def migrate_old_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that the old worksheets add, what became of their files, and their record rows."""
+    store = store_from(spark, data_dir, CATALOG)
+    metadata_store.start_metadata_store(load(spark, data_dir, METADATA_ROWS), store)
+    old_harvest = (load(spark, data_dir, table) for table in (SHEET_ROWS, METADATA_FILES))
+    migration.migrate(*old_harvest, store)
+    rows = "collect_list(struct(row_no, label, value, lang)) FILTER (WHERE row_no IS NOT NULL)"
+    recorded = store.read(MIGRATED_ITEMS).join(store.read(METADATA_STORE), "item_url", "left")
+    return recorded.groupBy(*MIGRATED_ITEMS.columns).agg(F.expr(f"sort_array({rows}) record_rows"))
+
+
 def upsert_metadata_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved records after replacing or adding those that the crawl captured."""
     store = fresh_store(spark)
@@ -139,7 +152,7 @@ SCAN_ASSETS_SQL = "SELECT path, item_url, octet_length(content) AS n_bytes FROM
 def export_document_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files found in a fresh folder after delivering the document store to it."""
     root = fresh_folder(spark, "export")
-    folders.export_documents(load(spark, data_dir, DOCUMENTS), root)
+    folders.list_unusable(folders.export_documents(load(spark, data_dir, DOCUMENTS), root), root)
     return folders.take_stock(spark, root, wording.DOCUMENT_FOLDER)
 
 

@@ -78,7 +78,8 @@ def _chain_winners(waiting: DataFrame, size: int, hot: HotKeys) -> DataFrame:
     Each pass points every row at what its own ``rival`` points at, so a chain of n rows takes
     log n passes. Rows that hang on one with several rivals drop out undecided.
     """
-    links = write_scratch(_single_rivals(waiting, hot).selectExpr("*", "false AS is_opposite"))
+    links = _single_rivals(waiting, hot).selectExpr("*", "rival IS NOT NULL AS is_opposite")
+    links = write_scratch(links)
     while not links.where("rival IS NOT NULL").isEmpty():
         above = links.toDF("rival", "next_rival", "is_flipped")
         jumped = lookup(links.where("rival IS NOT NULL"), above, "rival", "inner")

@@ -189,6 +189,10 @@ SHEET_ROWS = Table("sheet_rows", dict(source_id=LONG, row_no=INT, cells=TEXTS))
 SHEET_CATALOG = Table("sheet_catalog", dict(CATALOG.types, row_no=INT))
 SHEET_QUARANTINE = Table("sheet_quarantine", dict(SHEET_ROWS.types, reason=TEXT))
 SHEET_ORIGINS = Table("sheet_origins", dict(item_index=LONG, sheet_row_no=INT))
+MIGRATED_ITEMS = Table(
+    "migrated_items", dict(item_index=LONG, item_url=TEXT, metadata_path=TEXT, state=TEXT)
+)
+MIGRATED_FILES = Table("migrated_files", dict(path=TEXT))
 SHEET_OVERFLOW = Table(
     "sheet_overflow",
     dict(item_index=LONG, position=INT, **{field.name: field.dataType for field in ATTACHMENT}),

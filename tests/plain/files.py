@@ -5,7 +5,7 @@ import hashlib
 import io
 import re
 
-from tests.plain.harvest import accept, harvest_documents, harvest_incremental
+from tests.plain.harvest import accept, first_value, harvest_documents, harvest_incremental
 from tests.plain.text import entries, is_blank
 
 SINGLES = (
@@ -80,6 +80,31 @@ def merge_catalog(data):
     return [dict(row, sheet_row_no=row.get("row_no")) for row in data.catalog_rows + added]
 
 
+def _record_row(row_no, cells):
+    label, value, lang, *_ = *cells, None, None, None
+    return dict(row_no=row_no, label=label, value=value, lang=lang or None)
+
+
+def migrate_old_harvest(data):
+    valid = [row for row in import_catalog_sheet(data) if row["reason"] is None]
+    files = {file["path"]: parse_rows(file["content"]) for file in data.metadata_files}
+    for item in accept(valid, data.catalog_rows):
+        path, url = item["metadata_path"], item["item_url"]
+        rows = [_record_row(*row) for row in enumerate(files.get(path) or [], 1)]
+        is_shared = any(row["metadata_path"] == path and row["item_url"] != url for row in valid)
+        states = dict(
+            no_path=is_blank(path),
+            missing=path not in files,
+            malformed=files.get(path) is None,
+            empty=not rows,
+            foreign=is_shared and first_value(rows, "dc.title") != item["title"],
+        )
+        if state := next(filter(states.get, states), None):
+            names = _record_row(0, [])
+            rows = [{name: row[name] for name in names} for row in data.records.get(url, [])]
+        yield dict(item, state=state or "attached", record_rows=rows)
+
+
 def sheet_cells(row):
     """The 131 cells that show a catalog row."""
     slots = (entries(row["attachments"]) + [dict.fromkeys(SLOT_STARTS)] * 30)[:30]

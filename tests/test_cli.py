@@ -56,7 +56,9 @@ def test_a_harvest_survives_export_and_import(spark, run, tmp_path):
     run("compact --store @first")
     run("export --store @first --to @out")
     assert (tmp_path / "out/metadato/10123.csv").read_bytes().startswith(b"dc.date.issued|")
-    run("merge-sheet --csv @out/sheet --source-id 1 --store @second")
+    old_harvest = "--csv @out/sheet --source-id 1 --store @second"
+    assert "metadato/10123.csv" in run(f"migrate {old_harvest} --folder @out")
+    assert run(f"merge-sheet {old_harvest}") == "0 publications added\n"
     run("load-documents --folder @out --store @second")
     first, second = (Store(spark, str(tmp_path / name)) for name in ("first", "second"))
     assert tuples(second.read(CATALOG)) == tuples(first.read(CATALOG))

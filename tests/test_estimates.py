@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -11,6 +12,7 @@ from gleanery.queries import catalog, crawl, records
 from gleanery.reports import subject_areas
 from gleanery.reports.crawl import crawl_progress
 from gleanery.reports.people import disambiguate_authors
+from gleanery.reports.related import related_publications
 from gleanery.reports.title_similarity import similar_titles
 from gleanery.tables import CATALOG, METADATA_ROWS
 from tests.expected import load_data
@@ -213,3 +215,41 @@ def test_every_named_author_gets_one_person(spark, data_dir):
     for own in grouped(mentions, "person_id").values():
         assert {row["n_items"] for row in own} == {len(grouped(own, "item_url"))}
         assert own[0]["person_name"] in [trim(row["name"]) for row in own]
+
+
+def share_of_best_similarities(rows, related):
+    """Checks each reported pair against a comparison of all rows with one another."""
+    counts = [Counter(words(row["title"]) + words(row.get("abstract") or "")) for row in rows]
+    spread, vectors = Counter(word for own in counts for word in own), []
+    for own in counts:
+        weights = {word: n * math.log(len(rows) / spread[word]) for word, n in own.items()}
+        norm = math.hypot(*weights.values()) or 1
+        vectors.append({word: weight / norm for word, weight in weights.items()})
+    reported, total, best = grouped(rows_of(related), "item_index"), 0, 0
+    for row, vector in zip(rows, vectors):
+        cosines = {
+            other["item_index"]: sum(vector[word] * theirs[word] for word in vector.keys() & theirs)
+            for other, theirs in zip(rows, vectors)
+            if other["title"] != row["title"] and other["item_url"] != row["item_url"]
+        }
+        own = reported.get(row["item_index"], [])
+        assert len(grouped(own, "related_index")) == len(own) <= 5
+        for pair in own:
+            assert 0 < pair["similarity"] == pytest.approx(cosines[pair["related_index"]], 1e-12)
+        total += sum(pair["similarity"] for pair in own)
+        best += sum(sorted(cosines.values())[-5:])
+    return total / best
+
+
+def test_related_publications_are_nearly_the_closest(spark, data_dir):
+    related = catalog.related_publications(spark, data_dir)
+    assert share_of_best_similarities(load_data(data_dir).catalog_rows, related) > 0.97
+
+
+def test_a_crowd_under_one_title_or_url_hides_no_related_publication(spark, as_if_large):
+    rows = [catalog_row(n, "The Editorial", f"u{n}") for n in range(60)]
+    rows += [catalog_row(60 + n, f"The ríos{'!' * n}", "one") for n in range(60)]
+    titles = ["the editorial board", "THE RIOS del sur", "the", "the ¿?", "the hermit"]
+    rows += [catalog_row(120 + n, title, f"v{n}") for n, title in enumerate(titles)]
+    related = related_publications(frame(spark, CATALOG, rows))
+    assert share_of_best_similarities(rows, related) == pytest.approx(1)

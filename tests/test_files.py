@@ -5,7 +5,8 @@ import csv
 import pytest
 
 from gleanery.operators.sheets import SHEET_WIDTH
-from gleanery.plans import worksheets
+from gleanery.plans import migration, worksheets
+from gleanery.plans.delivery import deliver
 from gleanery.plans.document_folder import load_document_folder
 from gleanery.plans.metadata_store import load_record_files
 from gleanery.queries import stores
@@ -16,6 +17,9 @@ from gleanery.tables import (
     DOCUMENT_CHUNKS,
     DOCUMENTS,
     MALFORMED_FILES,
+    METADATA_FILES,
+    METADATA_STORE,
+    MIGRATED_ITEMS,
     RECORD_CELLS,
     RECORD_TEXTS,
     SHEET_QUARANTINE,
@@ -167,3 +171,42 @@ def test_merging_the_same_sheets_again_adds_nothing(spark, store):
     assert [worksheets.merge_sheets(rows, store) for _ in range(2)] == [1, 0]
     assert tuples(store.read(CATALOG), "item_index", "title", "authors") == [(1, "a", None)]
     assert tuples(store.read(SHEET_QUARANTINE)) == [(1, 2, ["9", "short"], "width")]
+
+
+def test_a_migration_attaches_each_file_to_its_own_item_in_one_batch(spark, store):
+    paths = dict(Alone="a", Owner="shared", Twin="shared", Cut="cut", Void="void", Lost="x", No="")
+    cells = [
+        sheet_cells(site.catalog_row(1, name, f"//h/{name}", metadata_path=path, attachments=[]))
+        for name, path in paths.items()
+    ]
+    rows = [dict(source_id=1, row_no=n, cells=own) for n, own in enumerate([*cells, ["9"]])]
+    # One of these made-up files is cut off on purpose.
+    contents = dict(a="x|y|es\r\n\r\n", shared="dc.title|Owner|", cut='a|"b', void="", stray="z")
+    files = frame(spark, METADATA_FILES, [dict(path=p, content=c) for p, c in contents.items()])
+    for n_added in (7, 0):
+        assert migration.migrate(frame(spark, SHEET_ROWS, rows), files, store) == n_added
+        assert store.next_batch == 2
+    states = [state for _, state in tuples(store.read(MIGRATED_ITEMS), "item_index", "state")]
+    assert states == ["attached", "attached", "foreign", "malformed", "empty", "missing", "no_path"]
+    assert tuples(store.read(METADATA_STORE).drop("origin")) == [
+        ("//h/Alone", 1, "h", "x", "y", "es"),
+        ("//h/Alone", 2, "h", None, None, None),
+        ("//h/Owner", 1, "h", "dc.title", "Owner", None),
+    ]
+    assert tuples(migration.unattached_files(store)) == [("cut",), ("stray",), ("void",)]
+    assert tuples(store.read(MALFORMED_FILES)) == [("cut", "unclosed_quote")]
+    assert tuples(store.read(SHEET_QUARANTINE), "reason") == [("width",)]
+
+
+def test_a_delivery_lists_every_unusable_path_and_a_repeat_writes_nothing(spark, store, tmp_path):
+    paths, root = ["doc/a b", "doc/a\n", "out"], tmp_path / "delivery"
+    documents = frame(spark, DOCUMENTS, [dict(path=p, content=b"") for p in [*paths, "doc/ok"]])
+    store.commit({DOCUMENTS: documents})
+    deliver(store, str(root))
+    files = set(root.rglob("*"))
+    deliver(store, str(root))
+    assert set(root.rglob("*")) == files
+    assert tuples(spark.read.json(f"{root}/unusable/*")) == [(path,) for path in paths]
+    store.commit({CATALOG: frame(spark, CATALOG, [site.catalog_row(1, "a", "u")])})
+    deliver(store, str(root), ["sheet"])
+    assert worksheets.read_sheet(spark, f"{root}/sheet").count() == 2

@@ -20,6 +20,7 @@ TESTED_ELSEWHERE = {
     "disambiguate_authors",
     "export_catalog_sheet",
     "predict_subject_area",
+    "related_publications",
 }
 COMPARED = sorted({*SQL, *PLAIN})
 COLUMNS = pinned_columns(Path(__file__).with_name("columns.txt"))
