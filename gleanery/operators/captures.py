@@ -21,7 +21,7 @@ from gleanery.scale import limits
 from gleanery.scale.buckets import Buckets, Part
 from gleanery.scale.joins import hot_keys, is_hot, lookup, narrow, sift
 from gleanery.scale.ordering import first_per_key
-from gleanery.scale.scratch import at_scope_end, row_bound, scratch_scope, write_scratch
+from gleanery.scale.scratch import at_scope_end, row_bound, scratch_scope, text_bound, write_scratch
 from gleanery.sources.chunks import with_totals
 from gleanery.tables import CAPTURE_ORDER
 
@@ -31,6 +31,8 @@ _READ_ALL_SHARE = 0.2
 _PAGES_PER_TASK = 1000
 # A row that carries a document weighs about as much as this many ordinary rows.
 _DOCUMENT_WEIGHT = 100
+# What a broadcast row takes besides its texts.
+_ROW_BYTES = 128
 
 
 def loaded(captures: DataFrame, *columns: str | Column) -> DataFrame:
@@ -174,7 +176,9 @@ class Crawl:
         )
         per_task = max(limits.rows_per_task(files.sparkSession) // _DOCUMENT_WEIGHT, 1)
         hot = hot_keys(files, "place", per_task=per_task)
-        is_shared, are_few = is_hot("place", hot), _fit_a_broadcast(files, "url", *carried)
+        is_shared = is_hot("place", hot)
+        n_bytes = text_bound(files, "url", *carried) + _ROW_BYTES * row_bound(files)
+        are_few = n_bytes <= 16 * limits.broadcast_rows(files.sparkSession)
         ordinary = targets.where(~is_shared).withColumnsRenamed({"url": "_url", "place": "_place"})
 
         def joined(part: Part) -> DataFrame:
@@ -229,10 +233,3 @@ def with_place(captures: DataFrame) -> DataFrame:
         return captures.withColumn("place", F.xxhash64(source["file_path"], source["row_index"]))
     except AnalysisException:
         return captures.dropDuplicates(["capture_id"]).withColumn("place", F.col("capture_id"))
-
-
-def _fit_a_broadcast(saved: DataFrame, *texts: str) -> bool:
-    limit = limits.broadcast_rows(saved.sparkSession)
-    if row_bound(saved) > limit:
-        return False
-    return (saved.select(F.sum(byte_length(*texts) + 128)).first()[0] or 0) <= 16 * limit

@@ -25,6 +25,8 @@ def with_resume_points(sources: DataFrame, points: DataFrame) -> DataFrame:
 
     The page is read again, because a run may have stopped halfway down it.
     """
+    if limits.is_light(sources) and limits.is_light(points):
+        sources, points = sources.coalesce(1), points.coalesce(1).hint("merge")
     return sources.join(points, "source_id", "left").fillna(0, "start_offset")
 
 

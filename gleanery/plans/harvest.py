@@ -155,8 +155,8 @@ class Harvest:
         if not self.n_added:
             faults = materialize(self.new_rejects())
             if row_bound(faults) or label:
-                written = store.write_all({REJECTS: faults} if row_bound(faults) else {})
-                self._ledger.publish(written, 0, row_bound(faults), label)
+                tables = {REJECTS: faults} if row_bound(faults) else {}
+                self._ledger.commit(tables, None, n_keys=row_bound(faults), label=label)
             return 0
 
         outcomes = self._outcomes
@@ -173,7 +173,7 @@ class Harvest:
             CATALOG: catalog_rows(self._publications, outcomes, documents),
         }
         n_keys = row_bound(outcomes) + row_bound(self._linked)
-        self._ledger.publish(written | store.write_all(second), self.n_added, n_keys, label)
+        self._ledger.commit(second, self._publications, written, n_keys, label)
         return self.n_added
 
 

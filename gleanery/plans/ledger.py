@@ -6,12 +6,13 @@ entered the next time that the ledger is opened.
 """
 
 from collections.abc import Mapping
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 
 from gleanery.operators.holdings import KEYED_TABLES, Holdings, keys_of, latest_points, row_points
 from gleanery.scale import limits
-from gleanery.scale.scratch import mark_saved
+from gleanery.scale.scratch import mark_saved, row_bound
 from gleanery.sources.compaction import compact_if_due
 from gleanery.sources.inputs import BadInputError
 from gleanery.sources.store import Store
@@ -32,7 +33,9 @@ class Ledger:
         }
         if new := {table: store.read_parts(table, *late[table]) for table in late if late[table]}:
             first = self._checked_next_index() if CATALOG in new else self.next_index
-            self._enter({}, new, keys_of(new).count(), first, rank_all_points=True)
+            large = {table: rows for table, rows in new.items() if not limits.is_light(rows)}
+            entries = self._entries(new, keys_of(large).count() if large else 0, are_last=False)
+            self._commit({}, entries, first)
 
     @property
     def next_index(self) -> int:
@@ -46,28 +49,30 @@ class Ledger:
         """Each cataloged source's ``last_index``, and the ``start_offset`` of that row's page."""
         return latest_points(self._store.read_versions(RESUME_POINTS))
 
-    def publish(
-        self, written: Mapping[str, str], n_added: int, n_keys: int, label: str | None = None
+    def commit(
+        self,
+        tables: Mapping[Table, DataFrame],
+        added: DataFrame | None,
+        written: Mapping[str, str] = MappingProxyType({}),
+        n_keys: int = 0,
+        label: str | None = None,
     ) -> None:
-        """Publish the folders of a save together with their entries.
+        """Commit a save's ``tables`` and its folders ``written`` earlier, with their entries.
 
-        It numbered ``n_added`` publications from the next index. They take up to four keys each,
-        and its documents and rejects up to ``n_keys`` more.
+        ``added`` are its saved publications, numbered from the next index. They take up to four
+        keys each, and its documents and rejects up to ``n_keys`` more.
         """
-        store = self._store
+        store, n_added = self._store, 0 if added is None else row_bound(added)
         new = {t: store.read_parts(t, written[t.name]) for t in KEYED_TABLES if t.name in written}
-        self._enter(written, new, 4 * n_added + n_keys, self.next_index + n_added, label)
+        new |= {t: added if t is CATALOG else tables[t] for t in KEYED_TABLES if t in tables}
+        entries = self._entries(new, 4 * n_added + n_keys, are_last=True)
+        self._commit(written, {**tables, **entries}, self.next_index + n_added, label)
         compact_if_due(store, *HARVEST_TABLES)
 
-    def _enter(
-        self,
-        written: Mapping[str, str],
-        new: Mapping[Table, DataFrame],
-        n_keys: int,
-        next_index: int,
-        label: str | None = None,
-        rank_all_points: bool = False,
-    ) -> None:
+    def _entries(
+        self, new: Mapping[Table, DataFrame], n_keys: int, are_last: bool
+    ) -> dict[Table, DataFrame]:
+        """Unless the ``new`` rows ``are_last`` in the catalog, they vie with the present points."""
         store, entries = self._store, {}
 
         def gathered(rows: DataFrame) -> DataFrame:
@@ -77,12 +82,20 @@ class Ledger:
             entries[TAKEN_KEYS] = mark_saved(gathered(keys_of(new)).distinct(), n_keys)
         if CATALOG in new:
             points = row_points(new[CATALOG])
-            if rank_all_points:
-                # Only the rows of a save are sure to come after all earlier ones.
+            if not are_last:
                 points = points.union(store.read_versions(RESUME_POINTS).drop("_batch"))
             entries[RESUME_POINTS] = latest_points(gathered(points))
-        facts = dict(entered_batch=store.next_batch, next_index=next_index)
-        store.publish({**written, **store.write_all(entries)}, label, facts=facts)
+        return entries
+
+    def _commit(
+        self,
+        written: Mapping[str, str],
+        tables: dict[Table, DataFrame],
+        next_index: int,
+        label: str | None = None,
+    ) -> None:
+        facts = dict(entered_batch=self._store.next_batch, next_index=next_index)
+        self._store.publish({**written, **self._store.write_all(tables)}, label, facts=facts)
 
     def _checked_next_index(self) -> int:
         """Gaps and publications added twice do no harm. Missing keys and repeated indexes would."""

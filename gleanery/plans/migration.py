@@ -44,7 +44,7 @@ def migrate(sheet_rows: DataFrame, files: DataFrame, store: Store) -> int:
     if not (n_added := row_bound(items)):
         tables = {table: rows for table, rows in tables.items() if not rows.isEmpty()}
     if tables:
-        ledger.publish(store.write_all(tables), n_added, 0)
+        ledger.commit(tables, tables.get(CATALOG))
     return n_added
 
 

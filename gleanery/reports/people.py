@@ -41,7 +41,7 @@ _UNSEEN_MENTIONS = {"everywhere": 10_000, "host": 200}
 _NAME_PARTS = ("first_name", "middle_initial", "middle_name", "second_surname")
 _AGREES = " AND ".join(f"min({part}) <=> max({part})" for part in _NAME_PARTS)
 _NAMES_FIT = " AND ".join(f"({part} = other.{part}) IS NOT FALSE" for part in _NAME_PARTS)
-_AREAS_FIT = "((areas & other.areas) != 0) IS NOT FALSE"
+_AREAS_FIT = "arrays_overlap(areas, other.areas) IS NOT FALSE"
 
 
 def disambiguate_authors(metadata_rows: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def disambiguate_authors(metadata_rows: DataFrame) -> DataFrame:
 
 
 def _mentions(metadata_rows: DataFrame) -> DataFrame:
-    """Each mention with its ``block``, the parts of its name, and its item's ``areas`` as bits."""
+    """Each mention with its ``block``, the parts of its name, and its item's ``areas``, if any."""
     rows = metadata_rows.where(
         (F.col("label") == AUTHOR_LABEL) & F.col("value").rlike(r"[\p{L}\p{N}]")
     )
@@ -82,9 +82,8 @@ def _mentions(metadata_rows: DataFrame) -> DataFrame:
             text.split_words(F.regexp_extract("folded", "(?s),(.*)", 1)).alias("given"),
         )
     )
-    area_bit = "shiftleft(1L, pmod(hash(subject), 64))"
     areas = item_subjects(metadata_rows, AREA_LABEL).groupBy("item_url")
-    areas = areas.agg(F.expr(f"bit_or({area_bit}) AS areas"))
+    areas = areas.agg(F.expr("sort_array(collect_set(subject)) AS areas"))
 
     def sound(words: str, place: int, spelled_out: bool = True) -> Column:
         word = F.get(words, place)
@@ -227,7 +226,7 @@ def _profiles(people: DataFrame) -> DataFrame:
     teams = people.groupBy("item_url").agg(F.expr("min(block) != max(block) AS has_team"))
     known = lookup(people, teams, "item_url").groupBy("person", "block").agg(
         *[F.max(part).alias(part) for part in _NAME_PARTS],
-        F.bit_or("areas").alias("areas"),
+        F.expr("nullif(array_distinct(flatten(collect_set(areas))), array()) AS areas"),
         F.bool_or("has_team").alias("has_team"),
         F.expr("min(host) = max(host) AS has_one_host"),
     )

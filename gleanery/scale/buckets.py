@@ -21,7 +21,7 @@ from gleanery.scale.scratch import materialize, row_bound
 
 # The most that passes through Spark's driver to become a scan's filter.
 MAX_PUSHED_KEYS, MAX_PUSHED_PREFIXES, MAX_PUSHED_BYTES = 5000, 200, 2048
-_ROW_GROUP_BYTES = 8 << 20
+_ROW_GROUP_BYTES, _BYTES_PER_ROW = 8 << 20, 100
 
 
 class Part(NamedTuple):
@@ -60,7 +60,9 @@ class Buckets(NamedTuple):
 
         If there are too many keys for that, the values of the SQL ``prefix`` of them may be few.
         """
-        if all(part.n_buckets == 1 for part in self.parts):
+        n_bytes = sum(limits.scanned_bytes(rows) for rows, n_buckets in self.parts if n_buckets > 1)
+        if n_bytes < _BYTES_PER_ROW * limits.rows_per_task(wanted.sparkSession):
+            # One task reads such a table before a filter could be made for it.
             return self
         condition = None
         if row_bound(wanted) <= MAX_PUSHED_KEYS:

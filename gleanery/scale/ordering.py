@@ -6,8 +6,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gleanery.scale import limits
 from gleanery.scale.joins import Key, key_columns
-from gleanery.scale.scratch import mark_saved, materialize
+from gleanery.scale.scratch import mark_saved, materialize, row_bound
 
 
 def first_per_key(rows: DataFrame, key: Key, order: Sequence[str]) -> DataFrame:
@@ -31,6 +32,10 @@ def numbered(
             "*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _place"
         )
     )
+    if (total := row_bound(placed)) < limits.few_rows(rows.sparkSession):
+        in_one_task = placed.coalesce(1).sortWithinPartitions("_place").drop("_part", "_place")
+        number = F.monotonically_increasing_id()
+        return mark_saved(in_one_task.withColumn(name, number + start), total)
     parts = sorted(placed.groupBy("_part").agg(F.min("_place"), F.count("*")).collect())
     shifts = [0] * (parts[-1][0] + 1 if parts else 1)
     total = 0

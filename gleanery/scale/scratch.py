@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from operator import itemgetter
 from urllib.parse import urlsplit
 from weakref import WeakKeyDictionary
 
@@ -21,6 +22,7 @@ from gleanery.scale import limits
 from gleanery.sources.paths import Location
 
 _row_bounds: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_text_bounds: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 _removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 _scope: ContextVar[list[Callable[[], None]] | None] = ContextVar("scratch_scope", default=None)
 
@@ -80,13 +82,17 @@ def materialize(rows: DataFrame) -> DataFrame:
         return rows
     shared_folder(rows.sparkSession)
     seen = Observation()
-    saved = rows.observe(seen, F.expr("count(1) AS n")).checkpoint()
+    texts = [f" + nvl(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
+    totals = F.expr("count(1) AS n"), F.expr(f"nvl(sum(0L{''.join(texts)}), 0) AS n_bytes")
+    saved = rows.observe(seen, *totals).checkpoint()
     folder = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
-    are_few = (n_rows := seen.get["n"]) < limits.few_rows(rows.sparkSession)
+    n_rows, n_bytes = itemgetter("n", "n_bytes")(seen.get)
+    are_few = n_rows < limits.few_rows(rows.sparkSession)
     if are_few and Location(rows.sparkSession, folder).n_bytes() < limits.SPREAD_BYTES:
         # Told their number and that they lie in one partition, Spark groups, sorts and joins a few
         # rows without a shuffle.
         saved = saved.coalesce(1).limit(n_rows)
+    _text_bounds[saved] = n_bytes
     return _own(mark_saved(saved, n_rows), folder)
 
 
@@ -122,7 +128,10 @@ def materialize_wide(rows: DataFrame, n_rows: int) -> DataFrame:
 def subset(rows: DataFrame, condition: str) -> DataFrame:
     """Filter materialized rows. Their count serves as the bound of the result."""
     saved = materialize(rows)
-    return mark_saved(saved.where(condition), _row_bounds[saved])
+    part = mark_saved(saved.where(condition), _row_bounds[saved])
+    if saved in _text_bounds:
+        _text_bounds[part] = _text_bounds[saved]
+    return part
 
 
 def mark_saved(rows: DataFrame, bound: int) -> DataFrame:
@@ -139,3 +148,10 @@ def known_bound(rows: DataFrame) -> int | None:
 def row_bound(rows: DataFrame) -> int:
     """The number of rows, or an upper bound for a ``subset``. Unsaved rows have to be counted."""
     return _row_bounds[rows] if rows in _row_bounds else rows.count()
+
+
+def text_bound(rows: DataFrame, *columns: str) -> int:
+    """The most bytes that some text columns can hold. Unless materialized, they are measured."""
+    if rows in _text_bounds:
+        return _text_bounds[rows]
+    return sum(filter(None, rows.select([F.sum(F.octet_length(name)) for name in columns]).first()))

@@ -202,6 +202,16 @@ def test_variants_join_and_namesakes_stay_apart(spark, as_if_large):
     } == {("Ruiz Peña, Ana María", 7)}
 
 
+def test_lone_namesakes_join_only_within_a_subject_area(spark):
+    rows = []
+    for item, area in enumerate(["Derecho", "Historia", "Agronomía", "Economía", "Arte", "Arte"]):
+        name, row = f"{'RST'[item // 2]}uiz, Ana", dict(item_url=f"u{item}", host="h")
+        rows.append(dict(row, row_no=1, label="dc.contributor.author", value=name))
+        rows.append(dict(row, row_no=2, label="dc.subject.classification", value=area))
+    persons = tuples(disambiguate_authors(frame(spark, METADATA_ROWS, rows)), "item_url", "n_items")
+    assert [n_items for _, n_items in persons] == [1, 1, 1, 1, 2, 2]
+
+
 def test_every_named_author_gets_one_person(spark, data_dir):
     named = [
         r

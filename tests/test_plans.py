@@ -39,7 +39,12 @@ def test_a_stored_length_is_not_measured_again(spark, store):
     assert tuples(sized(store.read(DOCUMENTS)), "path", "n_bytes") == [("adopted", 2), ("noted", 7)]
 
 
-def test_a_harvest_takes_few_jobs_and_a_rerun_fewer(spark, data_dir):
+@pytest.mark.parametrize(("uses_one_task", "most"), [(True, (43, 17)), (False, (75, 28))])
+def test_a_harvest_takes_few_jobs_and_a_rerun_fewer(
+    spark, data_dir, monkeypatch, uses_one_task, most
+):
+    if not uses_one_task:
+        monkeypatch.setattr("gleanery.scale.limits.few_rows", lambda spark: 0)
     root, context = store_from(spark, data_dir, CATALOG, DOCUMENTS).root, spark.sparkContext
     inputs = table_path(data_dir, LISTING_SOURCES), table_path(data_dir, CAPTURES)
     n_jobs = []
@@ -48,4 +53,4 @@ def test_a_harvest_takes_few_jobs_and_a_rerun_fewer(spark, data_dir):
         run_harvest(spark, *inputs, root)
         context.setLocalProperty("spark.jobGroup.id", None)
         n_jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
-    assert n_jobs[0] <= 43 and n_jobs[1] <= 21, n_jobs
+    assert n_jobs[0] <= most[0] and n_jobs[1] <= most[1], n_jobs
