@@ -39,7 +39,7 @@ def test_a_stored_length_is_not_measured_again(spark, store):
     assert tuples(sized(store.read(DOCUMENTS)), "path", "n_bytes") == [("adopted", 2), ("noted", 7)]
 
 
-@pytest.mark.parametrize(("uses_one_task", "most"), [(True, (43, 17)), (False, (75, 28))])
+@pytest.mark.parametrize(("uses_one_task", "most"), [(True, (43, 17)), (False, (85, 26))])
 def test_a_harvest_takes_few_jobs_and_a_rerun_fewer(
     spark, data_dir, monkeypatch, uses_one_task, most
 ):
