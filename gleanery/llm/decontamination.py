@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.llm.frames import in_few_files, join_table, one_per_id, save
+from gleanery.scale import limits
 from gleanery.scale.joins import narrow
 from gleanery.scale.scratch import fresh_folder
 
@@ -24,6 +25,8 @@ _PAIR = ["rarest", "second", "gap"]
 _POSTINGS = "doc_id long, position int, term string, shelf int"
 _LEXICON = "term string, count long"
 _ROW_GROUP_BYTES = 4 << 20
+# Sorting takes about 25 bytes for each byte of Parquet, and several tasks share an executor.
+_HEAP_PER_STORED_BYTE = 400
 
 
 class Index(NamedTuple):
@@ -57,7 +60,7 @@ def build_index(docs: DataFrame, path: str | None = None) -> Index:
     spark = docs.sparkSession
     path = path or fresh_folder(spark, "index")
     ended = F.array_append(_words(F.coalesce("text", F.lit(""))), "")
-    words = one_per_id(docs, "text").select("doc_id", F.posexplode(ended).alias("position", "word"))
+    words = _in_shards(docs).select("doc_id", F.posexplode(ended).alias("position", "word"))
     postings = words.select("doc_id", "position", _term(F.col("word")).alias("term"))
     # Sorting by a number is a radix sort, and brings each list together all the same.
     shelved = postings.sortWithinPartitions(F.hash("term")).withColumn("shelf", _shelf("term"))
@@ -131,6 +134,17 @@ def contamination_report(index: Index, matches: DataFrame) -> DataFrame:
     )
 
 
+def _in_shards(docs: DataFrame) -> DataFrame:
+    """Deal the texts out, so that a task sorts its postings in a small part of its memory.
+
+    Moving the texts once costs less than spilling their postings, which are far larger.
+    """
+    texts, context = one_per_id(docs, "text"), docs.sparkSession.sparkContext
+    shard_bytes = (context._jsc.sc().executorMemory() << 20) // _HEAP_PER_STORED_BYTE
+    n_shards = limits.scanned_bytes(docs) // shard_bytes + 1
+    return texts.repartition(n_shards, "doc_id") if n_shards > 1 else texts
+
+
 def _shelf(term: str | Column) -> Column:
     return F.shiftright(F.hash(term), 20)
 
@@ -192,7 +206,7 @@ def _intersect_rarest(index: Index, pairs: DataFrame, slop: int) -> DataFrame:
     shifted = join_table(rarest, pairs, "rarest", repeats=True).selectExpr(
         "*", f"explode(sequence(anchor + gap - {slop}, anchor + gap + {slop})) AS position"
     )
-    met = shifted.join(second, ["doc_id", "position", "second"], "left_semi")
+    met = shifted.join(second.hint("merge"), ["doc_id", "position", "second"], "left_semi")
     return save(met.drop("position").distinct())
 
 
@@ -207,7 +221,7 @@ def _intersect_all(index: Index, candidates: DataFrame, slop: int) -> DataFrame:
     stretches = save(wanted.selectExpr(f"{stretch} AS stretch").distinct())
     nearby = narrow(index.shelves_of(wanted), stretch, stretches, "stretch")
     return (
-        wanted.join(nearby, ["doc_id", "position", "term"])
+        wanted.join(nearby.hint("merge"), ["doc_id", "position", "term"])
         .groupBy("doc_id", "start", "phrase", "n_words")
         .agg(
             F.expr("size(collect_set(offset)) AS n_near"),
