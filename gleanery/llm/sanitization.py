@@ -88,8 +88,8 @@ class Disclosures(NamedTuple):
     """Each term of a ``term_class`` has the same ``disclosure`` of each of an ``entity_class``.
 
     ``pairs`` lists the classes at or above the threshold. ``entities`` has the class of each hashed
-    ``entity`` and ``terms`` that of each ``term``. ``exposed`` has the ``digest`` of each text with
-    every ``term`` that discloses one of its entities.
+    ``entity`` and ``terms`` that of each ``term`` that might disclose any. ``exposed`` has the
+    ``digest`` of each text with every ``term`` that discloses one of its entities.
     """
 
     pairs: DataFrame
@@ -161,18 +161,18 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> Discl
     heads = entities.groupBy("entity_class", "n_entity").agg(F.min("entity").alias("entity"))
     recurring = save(lookup(named, heads, "entity", "inner"))
 
-    their_texts = narrow(mentions, "digest", recurring).select("digest", "terms")
-    their_texts = save(their_texts.dropDuplicates(["digest"]))
-    postings = their_texts.selectExpr("digest", "explode(terms) AS term")
-    terms = _term_classes(postings, texts, policy)
-    classified = save(lookup(postings, terms, "term", "inner"))
+    n_docs = texts.count()
+    lists = _term_lists(narrow(mentions, "digest", recurring))
+    terms = _term_classes(lists, texts, n_docs, policy)
+    classified = join_table(lists.select("term", "digests"), terms, "term")
+    classified = save(classified.selectExpr("* EXCEPT (digests)", "explode(digests) AS digest"))
     met = tiled_join(recurring, save(classified.drop("term").distinct()), "digest")
 
     classes = ["entity_class", "term_class"]
     counts = met.groupBy(*classes, "n_entity", "n_term").agg(
         F.sum("n_copies").alias("n_both"), F.count_distinct("context").alias("n_contexts")
     )
-    information = F.log(F.lit(texts.count()) / F.col("n_entity"))
+    information = F.log(F.lit(n_docs) / F.col("n_entity"))
     revealed = information + F.log(F.col("n_both") / F.col("n_term"))
     pairs = save(
         counts.where(F.col("n_contexts") >= policy.min_contexts)
@@ -197,15 +197,48 @@ def _entity_classes(named: DataFrame, policy: Policy) -> DataFrame:
     return save(entities.where(F.col("n_contexts") >= policy.min_contexts).drop("n_contexts"))
 
 
-def _term_classes(postings: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
-    """Terms are alike if the same texts of ``postings``, and as many of all, have them."""
-    spread = postings.groupBy("term").agg(
-        _set_hash("digest").alias("texts"), F.count("*").alias("n_texts")
+def _term_lists(mentions: DataFrame) -> DataFrame:
+    """For each batch of distinct texts, every ``term`` with the ``digests`` of those that have it.
+
+    ``n_rows`` counts their copies too, and ``high`` and ``low`` are the digests' exclusive or.
+    """
+
+    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = batch["terms"].flatten().dictionary_encode()
+            order = np.argsort(terms.indices.to_numpy(), kind="stable")
+            owner = pc.list_parent_indices(batch["terms"]).to_numpy()[order]
+            starts, _ = blocks.runs(terms.indices.to_numpy()[order])
+            halves = np.frombuffer(blocks.byte_view(batch["digest"])[0], np.int64).reshape(-1, 2)
+            high, low = (np.bitwise_xor.reduceat(half[owner], starts) for half in halves.T)
+            offsets = np.append(starts, len(owner)).astype(np.int32)
+            digests = pa.ListArray.from_arrays(offsets, batch["digest"].take(owner))
+            n_rows = np.add.reduceat(batch["n_rows"].to_numpy()[owner], starts)
+            yield pa.record_batch(
+                dict(term=terms.dictionary, digests=digests, n_rows=n_rows, high=high, low=low)
+            )
+
+    texts = mentions.groupBy("digest").agg(F.first("terms").alias("terms"), F.count("*"))
+    schema = "term string, digests array<binary>, n_rows long, high long, low long"
+    return save(save(texts.toDF("digest", "terms", "n_rows")).mapInArrow(invert, schema))
+
+
+def _term_classes(lists: DataFrame, texts: DataFrame, n_docs: int, policy: Policy) -> DataFrame:
+    """Terms are alike if the same texts of their ``lists``, and as many of all, have them.
+
+    A term is left out if it would not even disclose an entity of exactly those texts.
+    """
+    spread = lists.groupBy("term").agg(
+        F.expr("struct(bit_xor(high) AS high, bit_xor(low) AS low) AS texts"),
+        F.expr("sum(size(digests)) AS n_texts"),
+        F.sum("n_rows").alias("n_rows"),
     )
     counts = texts.mapInArrow(partial(_term_counts, policy=policy), "term string, n long")
     counts = counts.groupBy("term").agg(F.sum("n").alias("n_term"))
     terms = spread.where(F.col("n_texts") >= policy.min_contexts).join(counts, "term")
-    return save(terms.selectExpr("term", "struct(texts, n_term) AS term_class", "n_term"))
+    most, needed = (F.log(F.lit(n_docs) / F.col(name)) for name in ("n_term", "n_rows"))
+    telling = terms.where(most + 1e-9 >= min(policy.threshold, 1) * needed)
+    return save(telling.selectExpr("term", "struct(texts, n_term) AS term_class", "n_term"))
 
 
 def _set_hash(member: str) -> Column:
