@@ -31,7 +31,7 @@ def append_staged(staged: DataFrame, metadata_rows: DataFrame, crawl: Crawl, sto
     rows = catalog_rows(
         publications, outcomes, store.read_parts(DOCUMENTS, written[DOCUMENTS.name])
     )
-    ledger.commit({CATALOG: rows}, accepted, written, row_bound(outcomes))
+    ledger.commit({CATALOG: rows}, publications, written, row_bound(outcomes))
     return row_bound(accepted)
 
 
