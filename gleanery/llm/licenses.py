@@ -124,8 +124,9 @@ def match_templates(notices: DataFrame, templates: DataFrame, min_cosine: float)
         )
         return weighted.where("n_templates IS NOT NULL").drop("count", "n_templates")
 
+    # Dealt out as texts, the notices are counted, normed and scored without moving their terms.
     products = join_table(
-        vectors(_term_counts(notices, "notice"), "notice"),
+        vectors(_term_counts(notices.repartition("notice"), "notice"), "notice"),
         save(vectors(template_terms, "template")),
         "term",
         repeats=True,
