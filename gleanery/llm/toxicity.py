@@ -51,10 +51,13 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, size: SampleSize = SAMPLE
+    docs: DataFrame, labels: DataFrame, size: SampleSize = SAMPLE, miss_cost: float = 2.0
 ) -> ToxicityModel:
     """Fit to a sample, of at most ``size``, of the documents whose ``label`` is 1 (toxic) or 0.
 
+    Missing a toxic document counts ``miss_cost`` times as much as flagging a clean one, so the
+    scores are probabilities only if that is 1.
+
     Every cue of the sample gets a weight, so the sample's size also bounds the model's. Without
     examples of both labels there is no cue, and every document scores the leak.
     """
@@ -62,7 +65,7 @@ def fit_toxicity_model(
     cues = _choose_cues(sample)
     schema = "draw long, label int, weight double, hits array<struct<sentence: long, cue: long>>"
     bags = sample.mapInArrow(partial(_bags, cues=cues), schema).toArrow().sort_by("draw")
-    weights, leak = _fit(bags, len(cues))
+    weights, leak = _fit(bags, len(cues), miss_cost)
     used = np.flatnonzero(weights > 0.01)
     return ToxicityModel(tuple(cues[place] for place in used), weights[used], leak)
 
@@ -184,9 +187,10 @@ def _hazard(evidence: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, _BIAS + evidence) - np.logaddexp(0, _BIAS)
 
 
-def _fit(bags: pa.Table, n_cues: int) -> tuple[np.ndarray, float]:
+def _fit(bags: pa.Table, n_cues: int, miss_cost: float) -> tuple[np.ndarray, float]:
     """The weights and the leak of greatest likelihood, with weights sparse and not negative."""
-    is_toxic, weight = bags["label"].to_numpy() == 1, bags["weight"].to_numpy()
+    is_toxic = bags["label"].to_numpy() == 1
+    weight = bags["weight"].to_numpy() * np.where(is_toxic, miss_cost, 1)
     hits = bags["hits"].combine_chunks()
     bag = pc.list_parent_indices(hits).to_numpy()
     cue = hits.flatten().field("cue").to_numpy()

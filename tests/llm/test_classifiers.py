@@ -89,6 +89,15 @@ def test_document_labels_teach_which_sentence_offends(spark):
     assert all(row["score"] < 0.5 and not row["offending"] for row in odd)
 
 
+def test_the_cost_of_a_miss_decides_a_doubtful_word(spark):
+    texts = [f"Note {n * 7919 % 701}. {'Grobnik!' * (n < 100)}" for n in range(700)]
+    examples = labelled(spark, texts, [int(n < 42) for n in range(700)])
+    for miss_cost, expected in ((1, 42 / 100), (2, 84 / 142)):
+        model = fit_toxicity_model(*examples, miss_cost=miss_cost)
+        (row,) = rows_of(score_toxicity(documents(spark, ["Grobnik!"]), model))
+        assert row["score"] == pytest.approx(expected, abs=0.05)
+
+
 def test_scores_equal_a_plain_noisy_or_and_equally_bad_sentences_tie(spark):
     weights = {" grob": 1.3, "bnik ": 0.9, " ugh ": 1.2}
     model = ToxicityModel(tuple(weights), np.array([*weights.values()]), leak=0.02)

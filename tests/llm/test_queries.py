@@ -2,6 +2,7 @@
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from zlib import crc32
 
 import pyarrow.parquet as pq
@@ -128,6 +129,14 @@ def test_held_out_labels_are_predicted(sample, read, name, column):
     assert n_right > n_commonest and n_right >= 0.93 * len(held_out)
 
 
+def test_nine_in_ten_held_out_toxic_documents_are_found(spark, data_dir):
+    largest = str(Path(data_dir).with_name("sf0.1"))
+    scored = queries.toxicity_scores(spark, largest).where("held_out")
+    known = scored.join(queries.read(spark, largest, "labels"), "doc_id")
+    verdicts = Counter(map(tuple, known.select("toxic", "predicted").collect()))
+    assert verdicts[1, 1] >= 9 * verdicts[1, 0] and verdicts[0, 0] >= 50 * verdicts[0, 1], verdicts
+
+
 def test_the_divergence_rules_keep_good_documents_and_reject_junk(sample, read):
     labels = {row["doc_id"]: row["quality"] for row in read("labels")}
     rows = [row for row in sample("quality_verdicts").to_pylist() if not row["base_failed"]]
