@@ -12,7 +12,7 @@ from gleanery.queries import catalog, crawl, records
 from gleanery.reports import subject_areas
 from gleanery.reports.crawl import crawl_progress
 from gleanery.reports.people import disambiguate_authors
-from gleanery.reports.related import related_publications
+from gleanery.reports.related import Effort, related_publications
 from gleanery.reports.title_similarity import similar_titles
 from gleanery.tables import CATALOG, METADATA_ROWS
 from tests.expected import load_data
@@ -263,3 +263,11 @@ def test_a_crowd_under_one_title_or_url_hides_no_related_publication(spark, as_i
     rows += [catalog_row(120 + n, title, f"v{n}") for n, title in enumerate(titles)]
     related = related_publications(frame(spark, CATALOG, rows))
     assert share_of_best_similarities(rows, related) == pytest.approx(1)
+
+
+def test_an_exact_search_finds_what_the_champion_lists_miss(spark, data_dir):
+    rows = load_data(data_dir).catalog_rows
+    listed, little = frame(spark, CATALOG, rows), Effort(n_words=2, n_champions=5, n_scored=5)
+    assert share_of_best_similarities(rows, related_publications(listed, effort=little)) < 0.97
+    whole = related_publications(listed, effort=little, exact=True)
+    assert share_of_best_similarities(rows, whole) == pytest.approx(1, abs=1e-12)
