@@ -1,4 +1,4 @@
-"""Tables hashed into buckets by a text key, so that a lookup reads what its keys need.
+"""Tables hashed into buckets by a text or a number, so that a lookup reads what its keys need.
 
 A bucket is one Parquet file of bounded size, sorted and with a Bloom filter on the key. A few
 wanted keys are pushed down to the scan: Spark opens only their buckets, and Parquet skips the row
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from gleanery.scale import limits
 from gleanery.scale.joins import sift
-from gleanery.scale.scratch import materialize, row_bound
+from gleanery.scale.scratch import materialize, row_bound, scratch_folder
 
 # The most that passes through Spark's driver to become a scan's filter.
 MAX_PUSHED_KEYS, MAX_PUSHED_PREFIXES, MAX_PUSHED_BYTES = 5000, 200, 2048
@@ -47,10 +47,22 @@ class Buckets(NamedTuple):
         """Any DataFrame. A lookup has to scan all its keys."""
         return cls(key, [Part(rows)])
 
+    @classmethod
+    def saved(cls, rows: DataFrame, key: str, n_buckets: int) -> Self:
+        """Write rows, of which each key has few, as a bucketed intermediate result."""
+        spark, path = rows.sparkSession, scratch_folder(rows.sparkSession, "buckets")
+        write_buckets(rows, path, key, n_buckets)
+        return cls(key, [read_buckets(spark, path, rows.schema.toNullable(), key, n_buckets)])
+
     @property
     def rows(self) -> DataFrame:
         return reduce(DataFrame.unionByName, (part.rows for part in self.parts))
 
+    @property
+    def lacks_buckets(self) -> bool:
+        """Whether the table has none, although it is large enough for a lookup to gain by them."""
+        return all(part.n_buckets == 1 for part in self.parts) and _repay_filters(self.parts)
+
     def map(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         """Filter or project each part."""
         return self._replace(parts=[Part(step(rows), n_buckets) for rows, n_buckets in self.parts])
@@ -60,9 +72,7 @@ class Buckets(NamedTuple):
 
         If there are too many keys for that, the values of the SQL ``prefix`` of them may be few.
         """
-        n_bytes = sum(limits.scanned_bytes(rows) for rows, n_buckets in self.parts if n_buckets > 1)
-        if n_bytes < _BYTES_PER_ROW * limits.rows_per_task(wanted.sparkSession):
-            # One task reads such a table before a filter could be made for it.
+        if not _repay_filters([part for part in self.parts if part.n_buckets > 1]):
             return self
         condition = None
         if row_bound(wanted) <= MAX_PUSHED_KEYS:
@@ -128,9 +138,18 @@ def _table_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def _as_literals(rows: DataFrame, text: str, most: int) -> list[str] | None:
-    """SQL for each distinct value of ``text``, unless they are too many or one is too long."""
-    values = rows.selectExpr(f"{text} AS value").dropna()
-    spelled = values.selectExpr(f"if(octet_length(value) > {MAX_PUSHED_BYTES}, NULL, hex(value))")
+def _repay_filters(parts: Sequence[Part]) -> bool:
+    """False for what one task reads before a filter could be made for it."""
+    n_rows = sum(limits.scanned_bytes(part.rows) for part in parts) // _BYTES_PER_ROW
+    return bool(parts) and n_rows >= limits.rows_per_task(parts[0].rows.sparkSession)
+
+
+def _as_literals(rows: DataFrame, key: str, most: int) -> list[str] | None:
+    """SQL for each distinct value of the SQL ``key``, unless they are too many or one too long."""
+    values = rows.selectExpr(f"{key} AS value", f"string({key}) AS text").dropna()
+    spelled = values.selectExpr(f"if(octet_length(text) > {MAX_PUSHED_BYTES}, NULL, hex(text))")
     found = [row[0] for row in spelled.distinct().take(most + 1)]
-    return None if len(found) > most or None in found else [f"string(X'{one}')" for one in found]
+    if len(found) > most or None in found:
+        return None
+    kind = dict(values.dtypes)["value"]
+    return [f"cast(string(X'{one}') AS {kind})" for one in found]

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from operator import itemgetter
 from urllib.parse import urlsplit
 from weakref import WeakKeyDictionary
@@ -49,6 +50,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``fresh_folder`` that is removed with the results that are saved now."""
+    folder = fresh_folder(spark, purpose)
+    at_scope_end(partial(_remove, spark, folder))
+    return folder
+
+
 @contextmanager
 def scratch_scope(keep: bool = False) -> Iterator[None]:
     """Remove the results that were saved inside the block when it ends, even if it fails.
@@ -108,17 +116,16 @@ def write_scratch(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 def _own(saved: DataFrame, new_folder: str) -> DataFrame:
     """Note how to remove the folder that has just been made for ``saved``."""
-    spark = saved.sparkSession
-
-    def remove() -> None:
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(new_folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-    _removers[saved] = remove
+    _removers[saved] = remove = partial(_remove, saved.sparkSession, new_folder)
     at_scope_end(remove)
     return saved
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(own_folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize_wide(rows: DataFrame, n_rows: int) -> DataFrame:
     """Save rows that are read a few columns at a time. Parquet repays its cost only for many."""
     is_large = n_rows > limits.rows_per_task(rows.sparkSession)

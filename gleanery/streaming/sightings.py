@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gleanery.functions.urls import site_sql
 from gleanery.operators.admission import drop_known
 from gleanery.operators.attachments import choose_attachments
-from gleanery.operators.captures import first_loaded, loaded
+from gleanery.operators.captures import loaded
 from gleanery.operators.holdings import Holdings
-from gleanery.scale.joins import lookup, narrow
+from gleanery.scale.joins import lookup
 from gleanery.scale.ordering import first_per_key
 from gleanery.scale.scratch import mark_saved, materialize, row_bound, subset
 from gleanery.sources.compaction import compact_if_due
 from gleanery.sources.store import Store
 from gleanery.streaming.runner import start_stream
-from gleanery.tables import CAPTURE_ORDER, FLAG, INT, LONG, SIGHTING_ORDER, TEXT, TIME, Table
+from gleanery.tables import FLAG, INT, LONG, SIGHTING_ORDER, TEXT, TIME, Table, struct_of
 
 NEW_TITLES = Table(
     "new_titles", dict(title=TEXT, sighting_id=LONG, item_url=TEXT), buckets=("title", 1)
@@ -30,13 +31,23 @@ DOWNLOAD_PROGRESS = Table(
         is_ready=FLAG,
     ),
     key=("sighting_id",),
+    buckets=("sighting_id", 1),
 )
-SIGHTED_LINKS = Table(
-    "sighted_links", dict(sighting_id=LONG, ordinal=INT, url=TEXT), order=("url",)
+# The least of a URL's answers is its kept capture.
+_ANSWER = struct_of(fetched_at=TIME, capture_id=LONG, http_status=INT)
+LINKED_URLS = Table(
+    "linked_urls",
+    dict(url=TEXT, answer=_ANSWER, n_sightings=LONG),
+    key=("url",),
+    buckets=("url", 1),
 )
-URL_ANSWERS = Table(
-    "url_answers", dict(url=TEXT, fetched_at=TIME, capture_id=LONG, http_status=INT), order=("url",)
+# The sightings that link to a URL, in numbered lists, so that a file which many items share fills
+# no bucket. Stored lists are found again by their length, which therefore is no setting.
+LINKS_PER_LIST = 10_000
+LINK_LISTS = Table(
+    "link_lists", dict(list_key=TEXT, sighting_id=LONG, n_times=LONG), buckets=("list_key", 1)
 )
+_OUTCOMES = ("downloaded", "refused", "waiting")
 _SIGHTED = ("sighting_id", "primary_links", "fallback_links")
 
 
@@ -65,54 +76,92 @@ def track_download_progress(
     """Keep, per titled sighting, how many of its links are downloaded, refused or still waiting.
 
     A file may arrive long before or after its sighting, and a late capture may overturn an answer,
-    which a stream-to-stream join cannot take back. So links and answers are kept as tables, and
-    each batch recounts just the sightings that it touches.
+    which a stream-to-stream join cannot take back. So links, answers and counts are kept as
+    bucketed tables, in which a batch looks up just the URLs and sightings that it touches.
     """
     sightings = staged.where("title IS NOT NULL").select(*_SIGHTED)
     arrivals = sightings.unionByName(loaded(captures, "http_status"), allowMissingColumns=True)
 
     def update(batch: DataFrame, label: str) -> None:
         store.commit(_progress_tables(materialize(batch), store), label)
-        compact_if_due(store, DOWNLOAD_PROGRESS, SIGHTED_LINKS, URL_ANSWERS)
+        compact_if_due(store, DOWNLOAD_PROGRESS, LINK_LISTS, LINKED_URLS)
 
     return start_stream(arrivals, store, checkpoint, update, every)
 
 
 def _progress_tables(arrivals: DataFrame, store: Store) -> dict[Table, DataFrame]:
     sighted = subset(arrivals, "sighting_id IS NOT NULL")
-    counted = narrow(store.read_versions(DOWNLOAD_PROGRESS), "sighting_id", sighted)
-    new_sightings = sighted.select(*_SIGHTED).distinct().join(counted, "sighting_id", "left_anti")
-    new_links = choose_attachments(new_sightings, "sighting_id").drop("from_fallback")
-    new_answers = _newly_kept(subset(arrivals, "url IS NOT NULL"), store)
-
-    links = materialize(_links_of_touched_sightings(new_answers, store).unionByName(new_links))
-    answers = first_loaded(narrow(store.read(URL_ANSWERS), "url", links).unionByName(new_answers))
-    counts = lookup(links, answers, "url").groupBy("sighting_id").agg(
-        F.count("*").alias("n_links"),
-        F.expr("count_if(http_status = 200) AS n_downloaded"),
-        F.expr("count_if(capture_id IS NULL) AS n_waiting"),
-    )
-    progress = counts.join(new_sightings.select("sighting_id"), "sighting_id", "full").fillna(0)
+    counted = store.read_buckets(DOWNLOAD_PROGRESS).near(sighted, "sighting_id")
+    unseen = sighted.select(*_SIGHTED).distinct().join(counted, "sighting_id", "left_anti")
+    new_sightings = materialize(unseen)
+    chosen = choose_attachments(new_sightings, "sighting_id")
+    links = materialize(chosen.groupBy("sighting_id", "url").agg(F.count("*").alias("n_times")))
+    urls = _touched_urls(subset(arrivals, "url IS NOT NULL"), links, store)
+
+    new_links = lookup(links, urls, "url", "inner")
+    moves = new_links.selectExpr("sighting_id", "n_times", "string(NULL) AS was", "outcome")
+    moves = moves.unionByName(_overturned_links(urls, store))
+    moves = moves.unionByName(new_sightings.select("sighting_id"), allowMissingColumns=True)
+    # The new links of a URL take the places after its earlier ones, each by its hash.
+    list_key = _list_key(f"(n_before + pmod(xxhash64(sighting_id), n_new)) div {LINKS_PER_LIST}")
     return {
-        SIGHTED_LINKS: new_links,
-        URL_ANSWERS: new_answers,
-        DOWNLOAD_PROGRESS: progress.selectExpr(
-            "*", "n_links - n_downloaded - n_waiting AS n_refused", "n_waiting = 0 AS is_ready"
-        ),
+        LINK_LISTS: mark_saved(new_links.selectExpr("*", list_key), row_bound(links)),
+        LINKED_URLS: subset(urls, "is_changed"),
+        DOWNLOAD_PROGRESS: _recounted(moves, store),
     }
 
 
-def _newly_kept(captures: DataFrame, store: Store) -> DataFrame:
-    """The captures that become their URL's kept one. Fetching a file again recounts nothing."""
-    known = narrow(store.read(URL_ANSWERS), "url", captures).selectExpr("*", "false AS is_new")
-    pooled = known.unionByName(captures.selectExpr(*URL_ANSWERS.columns, "true AS is_new"))
-    kept = first_per_key(pooled, "url", [*CAPTURE_ORDER, "is_new"])
-    return materialize(kept.where("is_new").drop("is_new"))
+def _touched_urls(captures: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    """Each URL of a batch as it now stands, with its ``outcome`` and what that ``was`` before."""
+    answers = captures.selectExpr("url", f"struct({', '.join(_ANSWER.names)}) AS answer")
+    pooled = answers.unionByName(links, allowMissingColumns=True).groupBy("url")
+    news = materialize(pooled.agg(F.expr("min(answer) first"), F.expr("count(n_times) n_new")))
+    stored = store.read_buckets(LINKED_URLS).near(news, "url", site_sql("url")).groupBy("url")
+    before = stored.agg(F.min("answer").alias("kept"), F.max("n_sightings").alias("n_before"))
+    both = news.join(before, "url", "left").fillna(0, "n_before")
+    return materialize(
+        both.selectExpr(
+            "url",
+            "least(kept, first) AS answer",
+            "n_before",
+            "n_new",
+            "n_before + n_new AS n_sightings",
+            f"{_outcome('kept')} AS was",
+            f"{_outcome('answer')} AS outcome",
+            "n_new > 0 OR NOT answer <=> kept AS is_changed",
+        )
+    )
+
+
+def _overturned_links(urls: DataFrame, store: Store) -> DataFrame:
+    """The earlier links whose URL has changed its outcome. Fetching a file again reads none."""
+    numbers = f"explode(sequence(0, (n_before - 1) div {LINKS_PER_LIST})) AS number"
+    changed = urls.where("n_before > 0 AND was != outcome").selectExpr("*", numbers)
+    lists = materialize(changed.selectExpr("url", _list_key("number"), "was", "outcome"))
+    links = store.read_buckets(LINK_LISTS).near(lists, "list_key", site_sql("url"))
+    return links.join(lists, "list_key").select("sighting_id", "n_times", "was", "outcome")
+
+
+def _recounted(moves: DataFrame, store: Store) -> DataFrame:
+    """The progress of the sightings, once each link has left one count and joined another."""
+    gains = (
+        F.expr(f"sum(n_times * (int(outcome = '{name}') - int(was <=> '{name}'))) AS {name}")
+        for name in _OUTCOMES
+    )
+    changes = materialize(moves.groupBy("sighting_id").agg(*gains))
+    stored = store.read_buckets(DOWNLOAD_PROGRESS).near(changes, "sighting_id")
+    counts = [f"n_{name}" for name in _OUTCOMES]
+    before = stored.groupBy("sighting_id").agg(F.max_by(F.struct(*counts), "_batch").alias("old"))
+    sums = (f"nvl(old.n_{name}, 0) + nvl({name}, 0) AS n_{name}" for name in _OUTCOMES)
+    progress = changes.join(before, "sighting_id", "left").selectExpr("sighting_id", *sums)
+    totals = f"{' + '.join(counts)} AS n_links", "n_waiting = 0 AS is_ready"
+    return mark_saved(progress.selectExpr("*", *totals), row_bound(changes))
+
+
+def _outcome(answer: str) -> str:
+    settled = f"if({answer}.http_status = 200, 'downloaded', 'refused')"
+    return f"if({answer} IS NULL, 'waiting', {settled})"
 
 
-def _links_of_touched_sightings(answers: DataFrame, store: Store) -> DataFrame:
-    """All links of the earlier sightings that have a link among ``answers``."""
-    links = store.read(SIGHTED_LINKS)
-    answered = lookup(narrow(links, "url", answers), answers, "url", "left_semi")
-    touched = materialize(answered.select("sighting_id").distinct())
-    return narrow(links, "sighting_id", touched).join(touched, "sighting_id", "left_semi")
+def _list_key(number: str) -> str:
+    return f"url || ' ' || ({number}) AS list_key"

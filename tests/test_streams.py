@@ -1,5 +1,7 @@
 """Streams under late rows, repeated rows, restarts and replays."""
 
+import random
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -149,3 +151,37 @@ def test_progress_follows_files_that_come_before_or_after_their_sighting(store,
     assert progress_after(sighted, []) == [(1, 3, 0, 2, 1, False), (2, 0, 0, 0, 0, True)]
     answers = [*LATE, capture(5, "http://h/b", 61, http_status=None)]
     assert progress_after(sighted, answers) == [(1, 3, 2, 1, 0, True), (2, 0, 0, 0, 0, True)]
+
+
+def test_progress_equals_a_recount_while_a_shared_file_changes_its_outcome(
+    store, arrive, checkpoint, monkeypatch
+):
+    monkeypatch.setattr(sightings, "LINKS_PER_LIST", 20)
+    monkeypatch.setattr("gleanery.sources.compaction.MAX_FOLDERS", 2)
+    draw, licence = random.Random(5), "http://h/licence"
+    urls = [f"{licence} {number}" for number in range(60)]
+    sighted, captured = [], []
+    for answer in (dict(error="reset"), dict(http_status=404), {}, dict(http_status=None)):
+        new_sightings = [
+            sighting(n, "a", "u", primary_links=[licence, *draw.choices(urls, k=n % 4)])
+            for n in range(len(sighted), len(sighted) + 90)
+        ]
+        new_captures = [capture(len(captured), licence, -len(captured), **answer)] + [
+            capture(n, draw.choice(urls), draw.randrange(3), http_status=draw.choice([200, 500]))
+            for n in range(len(captured) + 1, len(captured) + 30)
+        ]
+        streams = (
+            arrive(STAGED_ITEMS, new_sightings + sighted[::7]),
+            arrive(CAPTURES, new_captures + captured[::7]),
+        )
+        sightings.track_download_progress(*streams, store, checkpoint).awaitTermination()
+
+        sighted, captured = sighted + new_sightings, captured + new_captures
+        in_order = sorted(captured, key=lambda row: (row["fetched_at"], row["capture_id"]))
+        kept = {c["url"]: c["http_status"] == 200 for c in in_order[::-1] if "error" not in c}
+        counts = [Counter(map(kept.get, row["primary_links"])) for row in sighted]
+        assert sorted(tuples(store.read(sightings.DOWNLOAD_PROGRESS))) == [
+            (number, n.total(), n[True], n[False], n[None], not n[None])
+            for number, n in enumerate(counts)
+        ]
+    assert max(Counter(tuples(store.read(sightings.LINK_LISTS), "list_key")).values()) <= 40
