@@ -39,6 +39,7 @@ from gleanery.sources.store import Store
 from gleanery.sources.transports import Http
 from gleanery.streaming import fetches, sightings
 from gleanery.streaming.harvest import harvest_stream
+from gleanery.streaming.pages import followed_crawl, track_pages
 from gleanery.streaming.runner import read_arrivals
 
 # A command is a function. Its keyword parameters are its options, and its docstring is its help.
@@ -273,7 +274,7 @@ def stream_harvest(
     """Harvest listing pages as they arrive in a folder. Without --every, stop when caught up."""
 
     def open_crawl() -> Crawl:
-        return page_store.open_crawl(spark, captures, profile)
+        return followed_crawl(spark, captures, checkpoint, profile)
 
     pages = read_arrivals(spark, listings, tables.LISTING_PAGES)
     harvest_stream(pages, open_crawl, Store(spark, store), checkpoint, every).awaitTermination()
@@ -290,7 +291,7 @@ def watch(
     staged: str = "",
     every: str = "",
 ) -> None:
-    """Follow arriving rows: url-states, fetch-health, new-titles or download-progress."""
+    """Follow arriving rows: pages, url-states, fetch-health, new-titles or download-progress."""
     target = Store(spark, store)
     inputs = {
         "captures": lambda: read_arrivals(spark, captures, tables.CAPTURES),
@@ -298,6 +299,7 @@ def watch(
         "catalog": lambda: Ledger(target).holdings,
     }
     jobs = {
+        "pages": (track_pages, ["captures"]),
         "url-states": (fetches.track_url_states, ["captures"]),
         "fetch-health": (fetches.track_fetch_health, ["captures"]),
         "new-titles": (sightings.announce_new_titles, ["staged", "catalog"]),

@@ -21,7 +21,7 @@ from gleanery.scale import limits
 from gleanery.scale.buckets import Buckets, Part
 from gleanery.scale.joins import hot_keys, is_hot, lookup, narrow, sift
 from gleanery.scale.ordering import first_per_key
-from gleanery.scale.scratch import at_scope_end, row_bound, scratch_scope, text_bound, write_scratch
+from gleanery.scale.scratch import at_scope_end, row_bound, scratch_scope, text_bound
 from gleanery.sources.chunks import with_totals
 from gleanery.tables import CAPTURE_ORDER
 
@@ -29,8 +29,8 @@ from gleanery.tables import CAPTURE_ORDER
 # than this share of the captures is going to need nearly every page.
 _READ_ALL_SHARE = 0.2
 _PAGES_PER_TASK = 1000
-# A row that carries a document weighs about as much as this many ordinary rows.
-_DOCUMENT_WEIGHT = 100
+# A row with a document, or with all fields of a page, weighs about this many ordinary rows.
+_DOCUMENT_WEIGHT, _FIELDS_WEIGHT = 100, 10
 # What a broadcast row takes besides its texts.
 _ROW_BYTES = 128
 
@@ -105,7 +105,8 @@ class Crawl:
     table with one row per URL under that name, ready to be joined. It may hold further URLs.
 
     Captures that are bucketed by URL, as a page store keeps them, are only read where a lookup's
-    URLs or their sites lie. Any others are scanned by each lookup.
+    URLs or their sites lie. Any others are scanned by each lookup, so a job of many batches puts
+    them in a page store first.
     """
 
     def __init__(
@@ -117,13 +118,22 @@ class Crawl:
         self._by_url = captures if isinstance(captures, Buckets) else Buckets.plain(captures, "url")
         self.profile = profile
         self._chunks = chunks
-        self._all_pages: DataFrame | None = None
+        self._all_pages: Buckets | None = None
         self._batches_ahead = 1
 
     @property
     def captures(self) -> DataFrame:
         return self._by_url.rows
 
+    @property
+    def lacks_buckets(self) -> bool:
+        """Whether every lookup scans a large table."""
+        return self._by_url.lacks_buckets
+
+    def moved_to(self, captures: Buckets) -> "Crawl":
+        """This crawl, looked up in another table that has all its kept captures."""
+        return Crawl(captures, self.profile, self._chunks)
+
     def expect(self, batches: int) -> None:
         """Announce that so many batches of like size will follow, and may share their reading."""
         self._batches_ahead = batches
@@ -136,16 +146,17 @@ class Crawl:
         """The ``address`` and the extracted ``fields`` of the wanted pages.
 
         Reading a page costs far more than finding it, so a batch picks its pages at the scan and
-        reads them there. A batch that needs much of the crawl has all pages read once, and shares
-        them between listings, items and records.
+        reads them there. A batch that needs much of the crawl has all pages read once, into
+        buckets that listings, items, records and later batches share.
         """
         if self._all_pages is None and self._is_most_of_the_crawl(wanted):
             self._read_all_pages()
-        pages = self._all_pages
-        if pages is None:
+        if self._all_pages is None:
             few = row_bound(wanted) <= _PAGES_PER_TASK
             captures = self._by_url.near(wanted, column, site_sql(column))
             pages = kept_pages(captures, fields, self.profile, few)
+        else:
+            pages = self._all_pages.near(wanted, column, site_sql(column))
         return pages.selectExpr(f"url AS {column}", "address", *fields)
 
     def files(self, wanted: DataFrame, column: str, measured: bool) -> DataFrame:
@@ -205,8 +216,10 @@ class Crawl:
         return None if self._chunks is None else narrow(self._chunks, "capture_id", wanted)
 
     def _read_all_pages(self) -> None:
+        pages = kept_pages(self.captures, list(FIELDS), self.profile)
+        n_buckets = limits.bucket_count(pages.sparkSession, self._n_captures, _FIELDS_WEIGHT)
         with scratch_scope(keep=True) if self._batches_ahead > 1 else nullcontext():
-            self._all_pages = write_scratch(kept_pages(self.captures, list(FIELDS), self.profile))
+            self._all_pages = Buckets.saved(pages, "url", n_buckets)
             at_scope_end(lambda: setattr(self, "_all_pages", None))
 
     def _is_most_of_the_crawl(self, wanted: DataFrame) -> bool:
@@ -228,6 +241,8 @@ def with_place(captures: DataFrame) -> DataFrame:
 
     So one copy can be chosen without reading contents, and be found again by a later scan.
     """
+    if "place" in captures.columns:
+        return captures
     try:
         source = captures.metadataColumn("_metadata")
         return captures.withColumn("place", F.xxhash64(source["file_path"], source["row_index"]))

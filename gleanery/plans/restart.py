@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.captures import Crawl
 from gleanery.plans.harvest import Harvest, pages_to_read
+from gleanery.plans.page_store import crawl_for_saves
 from gleanery.scale.ordering import numbered
 from gleanery.scale.scratch import row_bound, scratch_scope
 from gleanery.sources.store import Store
@@ -57,11 +58,13 @@ def harvest_in_saves(
 ) -> int:
     """Harvest in ``saves`` batches, or those that a run has left; count the publications added."""
     left, n_added = open_saves(sources, store, run, saves, from_start), 0
-    for place, save in enumerate(left):
-        crawl.expect(len(left) - place)
-        with scratch_scope():
-            n_added += Harvest.of_frontier(save.pages, crawl, store).commit(save.label)
-        _log.info("Saved %s; %d publications added since this start.", save.label, n_added)
+    with scratch_scope():
+        crawl = crawl_for_saves(crawl, len(left))
+        for place, save in enumerate(left):
+            crawl.expect(len(left) - place)
+            with scratch_scope():
+                n_added += Harvest.of_frontier(save.pages, crawl, store).commit(save.label)
+            _log.info("Saved %s; %d publications added since this start.", save.label, n_added)
     return n_added
 
 

@@ -23,6 +23,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def n_bytes(self) -> int:
         """The size of this file, or of all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()

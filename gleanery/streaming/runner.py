@@ -26,9 +26,9 @@ def read_arrivals(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int = 10_000
 ) -> DataFrame:
     """The rows of the files that appear in ``folder``, oldest file first, as a stream."""
-    return spark.readStream.schema(table.schema).option(
-        "maxFilesPerTrigger", files_per_batch
-    ).parquet(folder)
+    # Spark would pass over a file that is moved in with a date a week older than the newest.
+    options = dict(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return spark.readStream.schema(table.schema).options(**options).parquet(folder)
 
 
 def start_stream(

@@ -1,7 +1,9 @@
 """A save reads what its own keys need, however large the store and the crawl have grown."""
 
+import os
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,11 +12,15 @@ from gleanery.operators.admission import drop_known
 from gleanery.operators.captures import Crawl
 from gleanery.plans.harvest import run_harvest
 from gleanery.plans.ledger import Ledger
-from gleanery.plans.page_store import merge_captures, stored_crawl
+from gleanery.plans.page_store import crawl_for_saves, merge_captures, open_crawl, stored_crawl
+from gleanery.plans.restart import harvest_in_saves
 from gleanery.scale import limits
-from gleanery.scale.scratch import materialize, write_scratch
+from gleanery.scale.scratch import materialize, scratch_scope, shared_folder, write_scratch
 from gleanery.sources.compaction import compact
 from gleanery.sources.store import Store
+from gleanery.streaming.pages import followed_crawl
+from gleanery.streaming.runner import read_arrivals
+from gleanery.streaming.sightings import DOWNLOAD_PROGRESS, track_download_progress
 from gleanery.tables import (
     CAPTURES,
     CATALOG,
@@ -24,6 +30,7 @@ from gleanery.tables import (
     PAGE_STORE,
     RECORD_TEXTS,
     REJECTS,
+    STAGED_ITEMS,
     TAKEN_KEYS,
 )
 from tests import site
@@ -97,6 +104,97 @@ def test_looking_up_pages_in_a_tenfold_crawl_reads_hardly_more(
     assert counts[1] < 0.05 * store.size_of(*store.parts(PAGE_STORE))
 
 
+def test_pages_read_for_many_batches_are_not_scanned_by_each(spark, configure, bytes_read):
+    configure({limits.ROWS_PER_TASK: 400, limits.BROADCAST_ROWS: 100})
+    counts, wanted = [], some(spark, [70, -1])
+    for n_urls in (150, 1_500):
+        crawl = Crawl(crawled(spark, n_urls))
+        crawl.expect(n_urls)
+        crawl.pages(wanted, "item_url", ["title"])
+        with bytes_read(counts):
+            assert tuples(crawl.pages(wanted, "item_url", ["title"]), "title") == [("70",)]
+    assert counts[1] < 1.5 * counts[0], counts
+
+
+def test_only_many_saves_of_a_large_plain_crawl_copy_it(spark, configure):
+    crawl, scratch = Crawl(crawled(spark, 600)), Path(urlsplit(shared_folder(spark)).path)
+    assert crawl_for_saves(crawl, 50) is crawl
+    configure({limits.ROWS_PER_TASK: 2000})
+    assert crawl_for_saves(crawl, 1) is crawl
+    with scratch_scope():
+        copied = crawl_for_saves(crawl, 50)
+        assert copied.captures.count() == 600 and crawl_for_saves(copied, 50) is copied
+        assert len(list(scratch.glob("pages-*"))) == 1
+    assert not list(scratch.glob("pages-*"))
+
+
+def test_the_saves_of_a_run_do_not_go_back_to_plain_captures(spark, configure, tmp_path):
+    class LosesTheCaptures(Store):
+        def publish(self, folders, label=None, **options):
+            super().publish(folders, label, **options)
+            if label == "run/save-1":
+                # Corrupted on purpose: a later save that scanned the captures would fail.
+                (tmp_path / "captures.parquet").write_bytes(b"gone")
+
+    configure({limits.ROWS_PER_TASK: 400})
+    write_table(tmp_path, CAPTURES, site.captures_of(site.SMALL_SITE))
+    crawl = open_crawl(spark, f"{tmp_path}/captures.parquet")
+    store = LosesTheCaptures(spark, f"{tmp_path}/store")
+    sources = frame(spark, LISTING_SOURCES, site.SMALL_SOURCES)
+    assert harvest_in_saves(sources, crawl, store, "run", saves=3) == 2
+    assert tuples(store.read(CATALOG), "item_index", "title") == [(1, "Ríos del sur"), (2, "Lagos")]
+    assert tuples(store.read(DOCUMENTS), "n_bytes") == [(1_572_864,), (4,)]
+
+
+def test_a_followed_folder_gives_up_each_file_once(spark, configure, tmp_path):
+    inbox, wanted = tmp_path / "inbox", some(spark, [7, 14, -7])
+
+    def titles():
+        crawl = followed_crawl(spark, str(inbox), f"{tmp_path}/checkpoint")
+        return tuples(crawl.pages(wanted, "item_url", ["title"]), "title")
+
+    crawled(spark, 600).write.parquet(str(inbox))
+    assert titles() == [("14",), ("7",)] and not (tmp_path / "checkpoint").exists()
+    configure({limits.ROWS_PER_TASK: 2000})
+    assert titles() == [("14",), ("7",)]
+
+    # Corrupted on purpose: reading an earlier file again would fail.
+    for file in inbox.glob("part*"):
+        file.write_bytes(b"gone")
+    rows = [
+        site.capture(1000 + n, f"http://h0/{n}", html=site.item_page(title)) | dict(fetched_at=time)
+        for n, time, title in ((7, -5, "earlier"), (14, 5, "later"), (-7, 0, "new"))
+    ]
+    write_table(inbox, CAPTURES, rows)
+    os.utime(inbox / "captures.parquet", (1e9, 1e9))
+    assert titles() == [("14",), ("earlier",), ("new",)]
+
+
+def test_progress_after_a_tenfold_history_reads_hardly_more(spark, configure, tmp_path, bytes_read):
+    def deliver(store, sighted, captured):
+        streams = []
+        for table, rows in ((STAGED_ITEMS, sighted), (CAPTURES, captured)):
+            rows.write.mode("append").parquet(inbox := f"{store.root}-{table.name}")
+            streams.append(read_arrivals(spark, inbox, table))
+        track_download_progress(*streams, store, f"{store.root}-checkpoint").awaitTermination()
+
+    def sighted(n_rows, sighting_id):
+        columns = dict(sighting_id=sighting_id, title="''", primary_links=f"array({TITLE})")
+        return generated(spark, STAGED_ITEMS, n_rows, **columns)
+
+    configure({limits.ROWS_PER_TASK: 1000})
+    loaded = dict(capture_id="1", url=TITLE, fetched_at="0", http_status="200")
+    answer, counts = generated(spark, CAPTURES, 1, **loaded), []
+    for n_rows in (6_000, 60_000):
+        store = Store(spark, f"{tmp_path}/{n_rows}")
+        deliver(store, sighted(n_rows, "xxhash64(id)"), answer.limit(0))
+        with bytes_read(counts):
+            deliver(store, sighted(2, "id"), answer)
+        progress = store.read(DOWNLOAD_PROGRESS).groupBy("n_downloaded", "is_ready").count()
+        assert tuples(progress) == [(0, False, n_rows), (1, True, 2)]
+    assert counts[1] < 1.5 * counts[0], counts
+
+
 @pytest.mark.parametrize(
     ("is_bucketed", "broadcast_rows", "is_shuffled"),
     [(False, 10**6, False), (True, 10**6, False), (True, 30, False), (False, 30, True)],
