@@ -13,11 +13,12 @@ from gleanery.tables import (
     DOCUMENTS,
     LISTING_SOURCES,
     METADATA_ROWS,
+    PAGE_STORE,
     STAGED_ITEMS,
 )
 from tests import site
 from tests.odd_tables import write_table
-from tests.support import tuples
+from tests.support import frame, tuples
 
 
 @pytest.fixture
@@ -84,6 +85,17 @@ def test_an_adopted_catalog_is_watched_and_extended(spark, run, tmp_path):
     assert tuples(store.read(CATALOG), "item_index", "title") == [(41, "Lagos"), (42, "Ríos")]
 
 
+def test_a_watched_folder_of_captures_fills_a_page_store(spark, run, tmp_path):
+    deliveries = (
+        [site.capture(1, "http://h/a", error="reset"), site.capture(2, "http://h/b")] * 2,
+        [site.capture(3, "http://h/a", 5), site.capture(4, "http://h/b", 5)],
+    )
+    for rows in deliveries:
+        frame(spark, CAPTURES, rows).write.mode("append").parquet(f"{tmp_path}/inbox")
+        run("watch --what pages --captures @inbox --store @pages --checkpoint @checkpoint")
+    assert tuples(Store(spark, f"{tmp_path}/pages").read(PAGE_STORE), "capture_id") == [(2,), (3,)]
+
+
 def test_mistakes_end_with_a_message(run):
     with pytest.raises(SystemExit, match="none of: .*validate_catalog"):
         run("query --name nothing --data @")
