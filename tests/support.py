@@ -84,6 +84,24 @@ def shuffles_contents(rows):
     return False
 
 
+def plan_schemas(rows, kind):
+    """The columns and types of each node of that ``kind`` in the physical plan."""
+    ahead, found = [rows._jdf.queryExecution().executedPlan()], []
+    while ahead:
+        node = ahead.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            ahead.append(node.initialPlan())
+        elif node.nodeName() == kind:
+            found.append(node.schema().catalogString())
+        ahead += map(node.children().apply, range(node.children().size()))
+    return found
+
+
+def sorts_contents(rows):
+    """Whether a task sorts, and so holds, rows with a page or a file."""
+    return any(re.search(r"\b(html|body|content):", one) for one in plan_schemas(rows, "Sort"))
+
+
 def _comparable(value):
     if isinstance(value, dict):
         return tuple(sorted((name, _comparable(field)) for name, field in value.items()))
