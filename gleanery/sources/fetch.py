@@ -137,8 +137,10 @@ def _answers(requests: DataFrame, client: Client, pace: Pace, first_id: int) ->
         rows = (row for batch in batches for request in batch.to_pylist() for row in paced(request))
         return bounded_batches(rows, to_arrow_schema(_ANY_ROW))
 
-    # Hash order mixes the hosts of a task, so that one host's pause is another's turn.
-    by_host = requests.repartition(n_tasks, "host").sortWithinPartitions(F.xxhash64("wanted_url"))
+    by_host = requests.repartition(n_tasks, "host")
+    if pace.pause:
+        # Hash order mixes the hosts of a task, so that one host's pause is another's turn.
+        by_host = by_host.sortWithinPartitions(F.xxhash64("wanted_url"))
     return by_host.mapInArrow(request_all, _ANY_ROW).withColumn("host", urls.host("url"))
 
 
