@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from gleanery.scale import limits
 from gleanery.scale.joins import sift
-from gleanery.scale.scratch import materialize
+from gleanery.scale.scratch import materialize, row_bound
 from gleanery.sources.batches import bounded_batches
 from gleanery.tables import LONG, TEXT, struct_of
 
 CHUNK_BYTES = 32 << 20
+# So many bytes of a file weigh as much as an ordinary row.
+_BYTES_PER_ROW = 512
 
 
 def cut_chunks(body: bytes | Iterable[bytes], chunk_bytes: int) -> Iterator[dict]:
@@ -61,17 +64,22 @@ def with_totals(files: DataFrame, further: DataFrame | None, key: str) -> DataFr
 def in_order(files: DataFrame, further: DataFrame | None, key: str) -> DataFrame:
     """``key`` and ``content`` of all chunks, with each file's in a row and in order in one task.
 
-    Files of a single chunk stay where they are.
+    Files of a single chunk stay where they are. The others get as many tasks as their bytes ask.
     """
     files = files.select(key, "content")
     if further is None:
         return files
-    chunked, whole = sift(files, key, materialize(further.select(key).distinct()))
+    # A file's first chunk is at least as long as any further one.
+    size = F.expr("sum(length(content)) + max(length(content)) AS n_bytes")
+    sizes = materialize(further.groupBy(key).agg(size))
+    n_bytes = sizes.agg(F.sum("n_bytes")).first()[0] or 0
+    n_tasks = limits.tasks_for(files.sparkSession, n_bytes // _BYTES_PER_ROW)
+    chunked, whole = sift(files, key, sizes)
     chunks = chunked.withColumn("chunk_no", F.lit(0)).unionByName(
         further.select(key, "content", "chunk_no")
     )
-    ordered = chunks.repartition(key).sortWithinPartitions(key, "chunk_no").drop("chunk_no")
-    return whole.unionByName(ordered)
+    dealt = chunks.repartition(min(n_tasks, row_bound(sizes) + 1), key)
+    return whole.unionByName(dealt.sortWithinPartitions(key, "chunk_no").drop("chunk_no"))
 
 
 def by_file(
