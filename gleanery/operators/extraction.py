@@ -1,6 +1,7 @@
 """Turn a column of HTML into columns of fields, reading each page once."""
 
 import re
+from array import array
 from collections.abc import Sequence
 from functools import lru_cache
 
@@ -47,15 +48,26 @@ def promising_html(fields: Sequence[str], profile: Profile) -> Column:
 
 
 def _outlined(pages: DataFrame) -> DataFrame:
-    def flatten(pages: pa.Array) -> pa.Array:
-        # A page that was captured over and over is read once.
-        read = lru_cache(maxsize=32)(lambda html: html and outline(html.decode(errors="replace")))
-        return pa.array(map(read, pages.to_numpy(zero_copy_only=False)), pa.string())
-
     # Catalyst would otherwise feel free to copy this costly call into later filters.
-    once = F.arrow_udf(flatten, TEXT).asNondeterministic()
+    once = F.arrow_udf(_outlines, TEXT).asNondeterministic()
     return pages.select(*_carried(pages), once(F.col("html").cast("binary")).alias("outline"))
 
 
+def _outlines(pages: pa.Array) -> pa.Array:
+    """Pages become Python objects one at a time, and go straight into the result's buffer."""
+
+    # A page that was captured over and over is read once.
+    @lru_cache(maxsize=32)
+    def read(html: bytes | None) -> bytes:
+        return outline(html.decode(errors="replace")).encode() if html else b""
+
+    texts, ends = bytearray(), array("i", [0])
+    for page in pages:
+        texts += read(page.as_py())
+        ends.append(len(texts))
+    buffers = pa.py_buffer(ends), pa.py_buffer(texts), pages.is_valid().buffers()[1]
+    return pa.StringArray.from_buffers(len(pages), *buffers)
+
+
 def _carried(pages: DataFrame) -> list[str]:
     return [f"`{name}`" for name in pages.columns if name != "html"]
