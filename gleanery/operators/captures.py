@@ -248,3 +248,13 @@ def with_place(captures: DataFrame) -> DataFrame:
         return captures.withColumn("place", F.xxhash64(source["file_path"], source["row_index"]))
     except AnalysisException:
         return captures.dropDuplicates(["capture_id"]).withColumn("place", F.col("capture_id"))
+
+
+def captures_at(chosen: DataFrame, placed: DataFrame) -> DataFrame:
+    """Add to saved rows the capture at their ``url`` and ``place``, or nulls if there is none.
+
+    Contents stream past a bounded share of those rows, so no task sorts or holds them.
+    """
+    key, n_tasks = ["url", "place"], limits.tasks_for(chosen.sparkSession, row_bound(chosen))
+    contents = sift(placed, "place", chosen)[0].repartition(n_tasks, *key)
+    return chosen.repartition(n_tasks, *key).hint("shuffle_hash").join(contents, key, "left")

@@ -13,8 +13,11 @@ from urllib.parse import quote, urljoin, urlsplit
 from pyspark.sql import DataFrame
 
 from gleanery import __version__
+from gleanery.operators.captures import captures_at, with_place
+from gleanery.scale import limits
 from gleanery.scale.joins import narrow
 from gleanery.scale.ordering import first_per_key
+from gleanery.scale.scratch import materialize
 from gleanery.tables import CAPTURE_ORDER
 
 # Statuses of a server that is in trouble or asks to come back later.
@@ -190,10 +193,8 @@ class Replay(Transport):
         self._captures, self._settled = captures, settled
 
     def prepare(self, requests: DataFrame, kind: str, attempt: int) -> DataFrame:
-        recorded = narrow(self._captures.drop("host"), "url", requests)
         loaded_first = ["error IS NOT NULL"] if self._settled or attempt > 1 else []
-        played = first_per_key(recorded, "url", [*loaded_first, *CAPTURE_ORDER])
-        return requests.join(played.hint("merge"), "url", "left").selectExpr(
+        return self._played(requests, [*loaded_first, *CAPTURE_ORDER]).selectExpr(
             *requests.columns,
             *_Recorded.FIELDS,
             f"if(capture_id IS NULL, '{NOT_RECORDED}', error) AS error",
@@ -205,6 +206,16 @@ class Replay(Transport):
     def wait(self, seconds: float) -> None:
         pass
 
+    def _played(self, requests: DataFrame, order: list[str]) -> DataFrame:
+        """Add each URL's first capture. In a large crawl it is chosen without reading contents."""
+        if limits.is_light(self._captures):
+            played = first_per_key(self._captures.drop("host"), "url", order)
+            return requests.join(played.hint("merge"), "url", "left")
+        placed = with_place(self._captures).drop("host")
+        tried = narrow(placed.select("url", "place", "error", *CAPTURE_ORDER), "url", requests)
+        places = first_per_key(tried, "url", order).select("url", "place")
+        return captures_at(materialize(requests.join(places, "url", "left")), placed)
+
 
 class _Recorded(Client):
     FIELDS = ("final_url", "http_status", "content_length", "html", "body")
