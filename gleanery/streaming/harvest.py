@@ -38,6 +38,5 @@ def harvest_stream(
         listings = pages.selectExpr(*place, "url AS listing_url", "true AS has_page", "item_links")
         Harvest(listings, crawl, store).commit(label)
 
-    return start_stream(
-        loaded(listing_pages, *place, "address", "html"), store, checkpoint, harvest, every
-    )
+    arrivals = loaded(listing_pages, *place, "address", "html")
+    return start_stream(arrivals, store, checkpoint, harvest, every, keeps_state=False)

@@ -25,7 +25,7 @@ def track_pages(
     def merge(batch: DataFrame, label: str) -> None:
         merge_captures(batch, store)
 
-    return start_stream(with_place(captures), store, checkpoint, merge, every)
+    return start_stream(with_place(captures), store, checkpoint, merge, every, keeps_state=False)
 
 
 def followed_crawl(
