@@ -2,7 +2,7 @@
 
 import itertools
 import time
-from collections.abc import Generator, Iterator
+from collections.abc import Callable, Generator, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from gleanery.functions import urls
 from gleanery.scale import limits
 from gleanery.scale.joins import lookup
-from gleanery.scale.scratch import materialize, row_bound, write_scratch
+from gleanery.scale.scratch import materialize, row_bound, subset, write_scratch
 from gleanery.sources.batches import bounded_batches
 from gleanery.sources.chunks import CHUNK_BYTES, cut_chunks
 from gleanery.sources.compaction import compact_if_due
@@ -80,7 +80,7 @@ def fetch_urls(
     n_urls, pause = row_bound(requests), 0.0
     while row_bound(requests):
         moved = []
-        for wave in _waves(requests, transport.prepare(requests, kind, attempt), pace):
+        for wave in _waves(requests, lambda rows: transport.prepare(rows, kind, attempt), pace):
             time.sleep(pause)
             answers = _answers(wave, transport.client(), pace, next_capture_id(store))
             written = store.write_split(answers, *_TABLES)
@@ -99,10 +99,13 @@ def next_capture_id(store: Store) -> int:
     return store.next_batch * _IDS_PER_BATCH
 
 
-def _waves(requests: DataFrame, prepared: DataFrame, pace: Pace) -> Iterator[DataFrame]:
+def _waves(
+    requests: DataFrame, prepare: Callable[[DataFrame], DataFrame], pace: Pace
+) -> Iterator[DataFrame]:
     """Split a large host over time, since politeness forbids splitting it over tasks.
 
     Each host has as many waves as it needs, so all the small ones are done after the first.
+    Requests are dealt before they are prepared, and only those of later waves are set aside.
     """
     n_waves = None
     if row_bound(requests) > pace.urls_per_wave:
@@ -112,12 +115,13 @@ def _waves(requests: DataFrame, prepared: DataFrame, pace: Pace) -> Iterator[Dat
         )
         n_waves = large.agg(F.max("n_waves")).first()[0]
     if not n_waves:
-        yield prepared
+        yield prepare(requests)
         return
     wave = F.expr("pmod(hash(wanted_url), coalesce(n_waves, 1))")
-    dealt = lookup(prepared, large, "host").withColumn("wave", wave).hint("rebalance", "wave")
-    dealt = write_scratch(dealt, "wave")
-    yield from (dealt.where(f"wave = {number}") for number in range(n_waves))
+    dealt = write_scratch(lookup(requests, large, "host").withColumn("wave", wave))
+    yield prepare(subset(dealt, "wave = 0"))
+    later = write_scratch(prepare(subset(dealt, "wave > 0")).hint("rebalance", "wave"), "wave")
+    yield from (later.where(f"wave = {number}") for number in range(1, n_waves))
 
 
 def _answers(requests: DataFrame, client: Client, pace: Pace, first_id: int) -> DataFrame:
