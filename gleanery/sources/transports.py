@@ -17,7 +17,7 @@ from gleanery.operators.captures import captures_at, with_place
 from gleanery.scale import limits
 from gleanery.scale.joins import narrow
 from gleanery.scale.ordering import first_per_key
-from gleanery.scale.scratch import materialize
+from gleanery.scale.scratch import materialize, row_bound
 from gleanery.tables import CAPTURE_ORDER
 
 # Statuses of a server that is in trouble or asks to come back later.
@@ -207,9 +207,11 @@ class Replay(Transport):
         pass
 
     def _played(self, requests: DataFrame, order: list[str]) -> DataFrame:
-        """Add each URL's first capture. In a large crawl it is chosen without reading contents."""
-        if limits.is_light(self._captures):
-            played = first_per_key(self._captures.drop("host"), "url", order)
+        """Add each URL's first capture. Unless they are few, it is chosen without its content."""
+        are_few = row_bound(requests) < limits.few_rows(requests.sparkSession)
+        if are_few or limits.is_light(self._captures):
+            recorded = narrow(self._captures.drop("host"), "url", requests)
+            played = first_per_key(recorded, "url", order)
             return requests.join(played.hint("merge"), "url", "left")
         placed = with_place(self._captures).drop("host")
         tried = narrow(placed.select("url", "place", "error", *CAPTURE_ORDER), "url", requests)

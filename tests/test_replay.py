@@ -2,7 +2,9 @@
 
 import pytest
 
+from gleanery.scale import limits
 from gleanery.scale.scratch import materialize, write_scratch
+from gleanery.sources import transports
 from gleanery.sources.transports import NOT_RECORDED, Replay
 from gleanery.tables import CAPTURES
 from tests.site import capture
@@ -27,3 +29,12 @@ def test_a_capture_is_chosen_without_sorting_contents(spark, as_if_large, attemp
         ("http://h/plain", "only", None),
         ("http://h/unknown", None, NOT_RECORDED),
     ]
+
+
+def test_a_few_retries_take_one_pass_over_a_large_crawl(spark, monkeypatch):
+    monkeypatch.setattr(limits, "is_light", lambda rows: False)
+    monkeypatch.delattr(transports, "materialize")
+    rows = [capture(n, f"http://h/{n}", html=f"page {n}") for n in range(3)]
+    wanted = materialize(spark.createDataFrame([("http://h/1",)], ["url"]))
+    played = Replay(frame(spark, CAPTURES, rows)).prepare(wanted, "page", 2)
+    assert tuples(played, "url", "html") == [("http://h/1", "page 1")]
