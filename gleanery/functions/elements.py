@@ -6,8 +6,11 @@ Each function takes and gives a SQL expression, and null gives null. ``markup``
 
 _SPACE = r"\p{IsWhite_Space}"
 _LINE_EDGE = r"[()](?:br|div|h[1-6]|li|p|tr) \d++;"
-# The rest of the element whose start a pattern has matched as its first group.
-_REST = r"(.*?<\)\1)"
+# The rest of a node. Java runs through this far faster than through a possessive or lazy repeat.
+_NODE = "(?>[^<]*)"
+# The rest of the element whose number a pattern has matched as its first group.
+_END = r"\)[^ <]+ \1"
+_REST = rf"((?:<(?!{_END}){_NODE})*+<{_END})"
 
 
 def every(scope: str, selector: str) -> str:
@@ -23,36 +26,40 @@ def first(scope: str, selector: str) -> str:
 
 def first_cell(row: str, classes: str, after_classes: str | None = None) -> str:
     """The first ``td`` with exactly that class attribute, or the first after another such cell."""
-    cell = r"<\((td \d++;)(?=<\.\Q{}\E<)"
-    before = rf"\A(?>.*?<\(td \d++;<\.\Q{after_classes}\E(?=<)).*?" if after_classes else ""
+    cell = r"<\(td (\d+;)(?=<\.\Q{}\E<)"
+    if not after_classes:
+        return _first(row, cell.format(classes))
+    until = rf"(?:<(?!\(td \d+;<\.\Q{{}}\E<){_NODE})*+"
+    before = rf"\A{until.format(after_classes)}<{_NODE}{until.format(classes)}"
     return _first(row, before + cell.format(classes))
 
 
 def href(element: str) -> str:
     """The element's ``href``, empty if it has none."""
-    pattern = _pattern(r"\A(?:<\.[^<]*+)?<@([^<]*+)")
+    pattern = _pattern(rf"\A(?:<\.{_NODE})?<@([^<]*)")
     return _as_on_page(f"regexp_extract({element}, {pattern}, 1)")
 
 
 def raw_text(element: str) -> str:
     """All text nodes as they are, joined with nothing."""
-    return _as_on_page(_replaced(element, '<"|<[^<]*+'))
+    return _as_on_page(_replaced(element, '<(?:"|[^<]*)'))
 
 
 def stripped_text(element: str) -> str:
     """Every text node trimmed, joined with nothing."""
-    return _as_on_page(_replaced(element, f'<"{_SPACE}*+|<[^<]*+|(?<!{_SPACE}){_SPACE}++(?=<)'))
+    trailing = f"{_SPACE}(?<!{_SPACE}{{2}}){_SPACE}*+(?=<)"
+    return _as_on_page(_replaced(element, f'<(?:"{_SPACE}*|[^<]*)|{trailing}'))
 
 
 def own_text(element: str) -> str:
     """Like ``stripped_text``, but without the text of child elements."""
-    return stripped_text(_replaced(element, rf"<\(([^<]*+){_REST}"))
+    return stripped_text(_replaced(element, rf"<\([^ <]+ (\d+;){_REST}"))
 
 
 def rendered_text(element: str) -> str:
     """The text as a reader sees it: white space collapsed, and a line for each block."""
-    with_edges = _replaced(element, f'<"|<(?!{_LINE_EDGE})[^<]*+')
-    spaced = _replaced(with_edges, f"{_SPACE}{{2,}}+|[{_SPACE}&&[^ ]]", " ")
+    with_edges = _replaced(element, f'<(?:"|(?!{_LINE_EDGE})[^<]*)')
+    spaced = _replaced(with_edges, f"{_SPACE}(?:{_SPACE}+|(?<! ))", " ")
     lines = _replaced(spaced, f" ?(?:<{_LINE_EDGE} ?)++", r"\n")
     return _as_on_page(rf"btrim({lines}, ' \n')")
 
@@ -66,13 +73,14 @@ def _last_step(scope: str, selector: str) -> tuple[str, str]:
 
 
 def _start(step: str) -> str:
+    """The name stays outside the group, since Java skips ahead only to a long literal start."""
     name, *classes = step.split(".")
     tests = "".join(rf"(?=<\.(?:[^<]*\s)?{one}[\s<])" for one in classes)
-    return rf"<\(({name.lower() or '[^ ]++'} \d++;){tests}"
+    return rf"<\({name.lower() or '[^ ]++'} (\d+;){tests}"
 
 
 def _first(scope: str, start: str) -> str:
-    return f"get(regexp_extract_all({scope}, {_pattern(f'{start}{_REST}.*+')}, 2), 0)"
+    return f"get(regexp_extract_all({scope}, {_pattern(f'{start}{_REST}.*')}, 2), 0)"
 
 
 def _replaced(text: str, pattern: str, replacement: str = "") -> str:

@@ -45,12 +45,12 @@ def _target(found: str, *_) -> str:
 
 def _record_rows(table: str, profile: Profile) -> str:
     value = first_cell("line", profile.value_class, after_classes=profile.label_class)
-    return f"""transform({every(table, "tr")}, line -> struct(
+    return f"""transform({every(table, "tr")}, line -> transform(array({value}), shown -> struct(
         transform({every("line", "td")}, cell -> {stripped_text("cell")}) AS cells,
         {raw_text(first_cell("line", profile.label_class))} AS label,
-        {rendered_text(value)} AS value,
-        {own_text(value)} AS own_text
-    ))"""
+        {rendered_text("shown")} AS value,
+        {own_text("shown")} AS own_text
+    ))[0])"""
 
 
 # Each field is found by the profile's selector of the same name, and is null without a match.
