@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from gleanery.functions import urls
 from gleanery.operators.captures import Crawl
+from gleanery.plans.readings import read_once
 from gleanery.plans.restart import Retry
 from gleanery.profiles import REPOSITORY, Profile
 from gleanery.scale import limits
+from gleanery.scale.buckets import Buckets
 from gleanery.scale.scratch import at_scope_end, materialize, row_bound, scratch_scope
 from gleanery.sources.fetch import Pace, fetch_urls, next_capture_id
 from gleanery.sources.store import Store
@@ -48,14 +50,18 @@ class Patience:
 
 
 def logged_crawl(log: Store, profile: Profile = REPOSITORY) -> Crawl:
-    """The fetched captures. A busy server's answer is kept only for want of a better one."""
+    """The crawl that has been fetched into ``log``."""
+    return Crawl(_logged_captures(log), profile, log.read_if_any(CAPTURE_CHUNKS))
+
+
+def _logged_captures(log: Store) -> Buckets:
+    """A busy server's answer is kept only for want of a better one."""
     demoted = F.expr(f"if({_IS_BUSY}, timestamp'9999-01-01', fetched_at)")
-    captures = log.read_buckets(CAPTURES).map(lambda rows: rows.withColumn("fetched_at", demoted))
-    return Crawl(captures, profile, log.read_if_any(CAPTURE_CHUNKS))
+    return log.read_buckets(CAPTURES).map(lambda rows: rows.withColumn("fetched_at", demoted))
 
 
 class LiveCrawl(Crawl):
-    """Keeps its captures in ``log``, beside a table of the hosts that are down just now."""
+    """Keeps its captures in ``log``, beside their readings and the hosts that are down now."""
 
     def __init__(
         self, log: Store, transport: Transport, pace: Pace, patience: Patience, profile: Profile
@@ -67,7 +73,8 @@ class LiveCrawl(Crawl):
 
     def pages(self, wanted: DataFrame, column: str, fields: Sequence[str]) -> DataFrame:
         self._fetch(wanted, column, _PAGE_KINDS.get(column, "page"))
-        return logged_crawl(self.log, self.profile).pages(wanted, column, fields)
+        captures = _logged_captures(self.log)
+        return read_once(self.log, captures, wanted, column, fields, self.profile)
 
     def files(self, wanted: DataFrame, column: str, measured: bool) -> DataFrame:
         self._fetch(wanted, column, "file")
