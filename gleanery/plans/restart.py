@@ -1,7 +1,7 @@
 """A long harvest that saves as it goes, and after a stop goes on from its last save."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from time import sleep
 from typing import NamedTuple, TypeVar
@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.captures import Crawl
+from gleanery.operators.frontier import PAGE_STEP
 from gleanery.plans.harvest import Harvest, pages_to_read
 from gleanery.plans.page_store import crawl_for_saves
+from gleanery.scale.buckets import MAX_PUSHED_KEYS
 from gleanery.scale.ordering import numbered
 from gleanery.scale.scratch import row_bound, scratch_scope
 from gleanery.sources.store import Store
 from gleanery.tables import PLANNED_PAGES
 
+_FEW_SAVES = 5
 _log = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
@@ -59,9 +62,10 @@ def harvest_in_saves(
     """Harvest in ``saves`` batches, or those that a run has left; count the publications added."""
     left, n_added = open_saves(sources, store, run, saves, from_start), 0
     with scratch_scope():
-        crawl = crawl_for_saves(crawl, len(left))
+        is_shared = _gain_by_sharing(left)
+        crawl = crawl_for_saves(crawl, len(left) if is_shared else 1)
         for place, save in enumerate(left):
-            crawl.expect(len(left) - place)
+            crawl.expect(len(left) - place if is_shared else 1)
             with scratch_scope():
                 n_added += Harvest.of_frontier(save.pages, crawl, store).commit(save.label)
             _log.info("Saved %s; %d publications added since this start.", save.label, n_added)
@@ -93,6 +97,17 @@ def open_saves(
     ]
 
 
+def _gain_by_sharing(saves: Sequence[Save]) -> bool:
+    """Whether to bucket the crawl and read pages ahead for all ``saves``. A stop loses that work.
+
+    A few large saves gain nothing by it: each has too many keys to skip any bucket, and the scans
+    that they need between them cost less than the copy.
+    """
+    if 0 < len(saves) <= _FEW_SAVES:
+        return saves[0].pages.count() * PAGE_STEP <= MAX_PUSHED_KEYS
+    return True
+
+
 def _plan(frontier: DataFrame, run: str, saves: int) -> tuple[DataFrame, int]:
     pages = numbered(frontier, ["source_id", "listing_offset"], "page", start=0)
     n_saves = min(saves, row_bound(pages))
