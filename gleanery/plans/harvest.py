@@ -14,6 +14,7 @@ from gleanery.operators.holdings import Holdings
 from gleanery.plans.ledger import Ledger
 from gleanery.plans.page_store import open_crawl
 from gleanery.profiles import REPOSITORY, Profile
+from gleanery.scale import limits
 from gleanery.scale.joins import beside, lookup
 from gleanery.scale.ordering import first_per_key
 from gleanery.scale.scratch import mark_saved, materialize, materialize_wide, row_bound, subset
@@ -68,6 +69,10 @@ class Harvest:
     def __init__(self, listings: DataFrame, crawl: Crawl, store: Store):
         self._crawl, self._store, self._ledger = crawl, store, Ledger(store)
         self._held = self._ledger.holdings
+        with limits.small_python_batches(listings.sparkSession):
+            self._read_pages(listings, crawl)
+
+    def _read_pages(self, listings: DataFrame, crawl: Crawl) -> None:
         self._listings = materialize(listings)
         links = materialize(items.item_links(self._listings))
         self._linked = materialize_wide(items.join_item_pages(links, crawl), row_bound(links))
@@ -84,7 +89,8 @@ class Harvest:
     @classmethod
     def of_frontier(cls, frontier: DataFrame, crawl: Crawl, store: Store) -> Self:
         """The harvest of the listing pages that ``crawl`` has for ``frontier``."""
-        return cls(items.join_listing_pages(frontier, crawl), crawl, store)
+        with limits.small_python_batches(frontier.sparkSession):
+            return cls(items.join_listing_pages(frontier, crawl), crawl, store)
 
     def new_rejects(self) -> DataFrame:
         """The faults that the store does not list yet."""
@@ -173,7 +179,8 @@ class Harvest:
             CATALOG: catalog_rows(self._publications, outcomes, documents),
         }
         n_keys = row_bound(outcomes) + row_bound(self._linked)
-        self._ledger.commit(second, self._publications, written, n_keys, label)
+        with limits.small_python_batches(self._publications.sparkSession):
+            self._ledger.commit(second, self._publications, written, n_keys, label)
         return self.n_added
 
 
