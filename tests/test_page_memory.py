@@ -3,6 +3,7 @@
 import tracemalloc
 
 import pyarrow as pa
+import pytest
 
 from gleanery.functions.markup import outline
 from gleanery.operators.extraction import _outlines
@@ -19,3 +20,25 @@ def test_flattening_a_batch_takes_little_more_than_its_result():
         tracemalloc.stop()
     assert peak < 1.3 * outlines.nbytes
     assert outlines.to_pylist() == [text and outline(text) for text in texts]
+
+
+@pytest.mark.parametrize(
+    ("markup", "nodes"),
+    [
+        ("<script>{}</script>", "<!"),
+        ("<!--{}-->", "<!"),
+        ('<img src="data:,{}">', "<(img 1;<)img 1;"),
+        ('<a href="data:,{}"></a>', "<(a 1;<@data:,{}<)a 1;"),
+        ("<textarea>{}</textarea>", '<(textarea 1;<"{}<)textarea 1;'),
+    ],
+)
+def test_long_markup_is_read_whole_and_not_kept(markup, nodes):
+    tracemalloc.start()
+    try:
+        for n in range(200):
+            content = f"{n}{'x' * 20_000}"
+            assert outline(markup.format(content)) == f"{nodes.format(content)}<!"
+        kept, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kept < 500_000
