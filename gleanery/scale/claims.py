@@ -26,7 +26,7 @@ from gleanery.scale.joins import HotKeys, hot_keys, lookup
 from gleanery.scale.ordering import numbered
 from gleanery.scale.scratch import materialize, release, row_bound, write_scratch
 
-_KEYS = ("key_a", "key_b")
+_KEYS, _DIGESTS = ("key_a", "key_b"), ("digest_a", "digest_b")
 
 
 def first_come(rows: DataFrame, keys: tuple[str, str], order: Sequence[str]) -> DataFrame:
@@ -118,9 +118,11 @@ def _self_contained(rows: DataFrame, block: str) -> DataFrame:
 
 
 def _scan(blocks: DataFrame) -> DataFrame:
+    """Keys are remembered by their SHA-256, so long ones take no more memory than short ones."""
     schema = blocks.select(*_KEYS, "turn").schema
+    digests = (F.expr(f"unhex(sha2(concat_ws(':', '{key}', string({key})), 256))") for key in _KEYS)
     in_order = blocks.sortWithinPartitions("block", "turn")
-    return in_order.mapInArrow(_certain_winners, schema)
+    return in_order.withColumns(dict(zip(_DIGESTS, digests))).mapInArrow(_certain_winners, schema)
 
 
 def _certain_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,11 +134,11 @@ def _certain_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     current = None
     for batch in batches:
         wins = []
-        columns = batch.select(["block", *_KEYS, "first_block_a", "first_block_b"]).to_pydict()
-        for block, key_a, key_b, *first_blocks in zip(*columns.values()):
+        columns = batch.select(["block", *_DIGESTS, "first_block_a", "first_block_b"]).to_pydict()
+        for block, digest_a, digest_b, *first_blocks in zip(*columns.values()):
             if block != current:
                 current, taken, in_doubt = block, set(), set()
-            claimed = {(0, key_a), (1, key_b)}
+            claimed = {digest_a, digest_b}
             is_free = taken.isdisjoint(claimed)
             is_certain = min(first_blocks) == block and in_doubt.isdisjoint(claimed)
             if is_free:
